@@ -8,7 +8,7 @@ names the others that it builds on in a ``-- uses:`` line.
 import re
 from pathlib import Path
 
-_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+DEFINED = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
 def _in_order_of_use(name: str) -> list[str]:
@@ -17,7 +17,7 @@ def _in_order_of_use(name: str) -> list[str]:
 
 
 def _text(name: str) -> str:
-    return _FILES[name].read_text(encoding="utf-8")
+    return DEFINED[name].read_text(encoding="utf-8")
 
 
 def definition(name: str) -> str:

@@ -5,7 +5,7 @@ index. A site that delivers nothing keeps its old rows. A job's "Finished" audit
 written last and tell a restarted run to skip it; all earlier steps can safely be repeated.
 """
 
-import math
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from functools import partial
@@ -13,12 +13,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carefold.jobs.run import Run
 from carefold.operators.rows import repeat_rows
+from carefold.operators.skew import deal_out
 from carefold.plans import facts
 from carefold.plans.people import phone_attributes
 from carefold.plans.programs import program_history
 from carefold.plans.roster import conform_patients, patient_roster
-from carefold.jobs.run import Run
 from carefold.runtime.concurrency import CONCURRENT_JOBS, map_concurrently
 from carefold.runtime.scratch import staged
 from carefold.sinks import audit
@@ -26,7 +27,9 @@ from carefold.sources.landed import Sources
 from carefold.sources.schemas import CLINICAL_TABLES, SITE_TABLES
 
 STAGED_ROSTER = "temp_patients"
-COPIES_PER_TASK = 2_000_000
+ROWS_PER_FILE = 1_000_000
+
+log = logging.getLogger(__name__)
 
 EXTRACTS: dict[str, Callable[[Sources], DataFrame]] = {
     **{kind.table: partial(facts.extract_with_copies, kind=kind) for kind in facts.ALL_KINDS},
@@ -64,26 +67,25 @@ def quarantine(run: Run, table: str, rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def _validated_load(run: Run, table: str) -> Iterator[tuple[DataFrame, dict[str, int]]]:
-    """Stage and validate a table's extract; yield the rows to publish and their count per location."""
+    """Stage and validate a table's extract; yield the sound rows and their copies per location."""
     columns = dict.fromkeys([*run.index[table].schema.names, "location_uuid", "copies"])
     with run.audited(table) as counts, ExitStack() as scratch:
-        rows, _ = run.extract_sound_sites(
-            table, EXTRACTS[table], lambda extract: scratch.enter_context(staged(extract.select(*columns)))
-        )
+
+        def stage(extract: DataFrame) -> DataFrame:
+            return scratch.enter_context(staged(extract.select(*columns, F.monotonically_increasing_id().alias("row"))))
+
+        rows, _ = run.extract_sound_sites(table, EXTRACTS[table], stage)
         sound = quarantine(run, table, rows)
-        sizes = sound.groupBy("location_uuid").agg(F.sum("copies"), F.count("*")).collect()
-        counts.update((location, copies) for location, copies, _ in sizes)
-        # Repeats multiply a few staged rows, so the size of the files understates their work.
-        repeats = sum(copies - originals for _, copies, originals in sizes)
-        if repeats > COPIES_PER_TASK:
-            sound = sound.repartition(math.ceil(sum(counts.values()) / COPIES_PER_TASK))
-        yield repeat_rows(sound, "copies"), counts
+        counts.update(sound.groupBy("location_uuid").sum("copies").collect())
+        yield sound, counts
 
 
 def refresh_facts(run: Run, table: str) -> None:
     """Replace each site's pickups, visits, viral loads or programme states."""
-    with _validated_load(run, table) as (rows, _):
-        run.index[table].replace(rows)
+    with _validated_load(run, table) as (rows, counts):
+        # Rows are repeated only after the shuffle, in the tasks that write them.
+        arranged = deal_out(rows, "location_uuid", counts, ROWS_PER_FILE, spread_by="row")
+        run.index[table].replace(repeat_rows(arranged, "copies"), rebalance=False)
 
 
 def refresh_phones(run: Run) -> None:
@@ -94,7 +96,7 @@ def refresh_phones(run: Run) -> None:
     """
     with _validated_load(run, "person_attribute") as (rows, counts):
         members = run.index["patient"].read(counts.keys()).selectExpr("uuid AS patient_uuid")
-        superseded = members.union(rows.select("patient_uuid")).distinct()
+        superseded = members.union(rows.select("patient_uuid"))
         run.index["person_attribute"].upsert(rows, ["patient_uuid"], superseded)
 
 
@@ -132,9 +134,9 @@ def refresh(run: Run, tables: Sequence[str] = tuple(JOBS), at_once: int = CONCUR
     Jobs run side by side, except that phones wait for the patient table, which tells them
     who belongs to a site.
     """
-    run.log_missing_sites()
     due = [table for table in JOBS if table in tables and not run.has_finished(table)]
-    independent = [table for table in due if table != "person_attribute"]
-    map_concurrently(run.src.spark, lambda table: JOBS[table](run), independent, at_once)
+    log.info("refreshing %s for %d sites", ", ".join(due) or "nothing", len(run.src.site_locations))
+    steps = [Run.log_missing_sites, *(JOBS[table] for table in due if table != "person_attribute")]
+    map_concurrently(run.src.spark, lambda step: step(run), steps, at_once)
     if "person_attribute" in due:
         refresh_phones(run)

@@ -32,8 +32,9 @@ def identifier_keys(src: Sources) -> DataFrame:
 
 def phone_keys(src: Sources) -> DataFrame:
     """Live phones as a ``key`` of their last nine digits, which drops prefixes and remarks."""
-    digits = phones(src).select(*PERSON, F.right(F.regexp_replace("value", "[^0-9]+", ""), F.lit(PHONE_DIGITS)).alias("key"))
-    return digits.where((F.length("key") == PHONE_DIGITS) & (F.col("key") != "0" * PHONE_DIGITS))
+    key = F.substring(F.regexp_replace("value", "[^0-9]+", ""), -PHONE_DIGITS, PHONE_DIGITS)
+    complete_and_not_zeros = f"^(?!0+$).{{{PHONE_DIGITS}}}"
+    return phones(src).select(*PERSON, key.alias("key")).where(F.col("key").rlike(complete_and_not_zeros))
 
 
 def contact_keys(src: Sources) -> DataFrame:
@@ -69,7 +70,7 @@ def linked_records(src: Sources) -> DataFrame:
     by_contact = contact_keys(src).join(people, PERSON).select(
         node, F.concat("key", F.lit(":"), "field", F.col("birthdate").cast("string")).alias("key")
     )
-    components = materialize(connected_components(by_uuid.union(by_contact).dropna().distinct()))
+    components = materialize(connected_components(materialize(by_uuid.union(by_contact))))
     clusters = in_shared_groups(components, ["component"], "node", F.min("node").alias("master"))
     return materialize(
         clusters.selectExpr(

@@ -29,7 +29,7 @@ def similar_name_pairs(src: Sources, edits: int = MAX_EDITS) -> DataFrame:
     """
     name = F.concat("given", F.lit(" "), "family")
     people = materialize(named_records(src).select("record", F.col("birthdate").alias("group"), name.alias("text"))).dropna()
-    names = materialize(people.groupBy("group", "text").count())
+    names = people.groupBy("group", "text").count()
     repeated = names.where("count > 1").selectExpr("group", "text AS text_a", "text AS text_b", "0 AS distance")
     matches = close_pairs(names, edits).unionByName(repeated)
 

@@ -22,7 +22,10 @@ class Factor:
     @property
     def band(self) -> Column:
         """How many of the edges the value reaches."""
-        return F.size(F.filter(F.lit([float(edge) for edge in self.edges]), lambda edge: edge <= self.value.cast("double")))
+        value, band = self.value.cast("double"), F.lit(0)
+        for reached, edge in enumerate(self.edges, start=1):
+            band = F.when(value >= edge, reached).otherwise(band)
+        return band
 
 
 @dataclass(frozen=True)

@@ -21,19 +21,25 @@ def attendance_profiles(appointments: DataFrame) -> DataFrame:
     return settled.groupBy("source_db", "patient_id").agg(*((F.count_if(met) / F.count("*")).alias(name) for name, met in counted))
 
 
-def segment_profiles(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
-    """Add each patient's k-means ``segment``, numbered from the one that misses least.
+def _centres(profiles: DataFrame, segments: int) -> list[list[float]]:
+    """The k-means centres, or the profiles themselves if there are no more of them than segments.
 
     Shares are ratios of small counts, so most patients have the same as many others. The
     iterations therefore run on the distinct profiles, each weighted by its patients.
     """
-    profiles = materialize(profiles)
-    if profiles.isEmpty():
-        return profiles.withColumn("segment", F.lit(0))
     distinct = materialize(profiles.groupBy(SHARES).count().sortWithinPartitions(SHARES))
+    few = distinct.select(SHARES).take(segments + 1)
+    if len(few) <= segments:
+        return [list(point) for point in few] or [[0.0] * len(SHARES)]
     points = distinct.select(array_to_vector(F.array(*SHARES)).alias("features"), "count")
-    model = KMeans(k=segments, weightCol="count", maxIter=100, tol=1e-3, seed=1).fit(points)
-    centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda centre: (centre[1], centre))
+    model = KMeans(k=segments, weightCol="count", initSteps=segments, maxIter=100, tol=1e-3, seed=1).fit(points)
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
+def segment_profiles(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
+    """Add each patient's ``segment``: the nearest centre, numbered from the one that misses least."""
+    profiles = materialize(profiles)
+    centres = sorted(_centres(profiles, segments), key=lambda centre: (centre[SHARES.index("missed_share")], centre))
 
     def distance_to(centre: list[float]) -> Column:
         return sum((F.col(name) - value) ** 2 for name, value in zip(SHARES, centre, strict=True))

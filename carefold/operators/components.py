@@ -1,40 +1,51 @@
 """Connected components of things that are linked by sharing keys."""
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carefold.operators.skew import in_shared_groups
+from carefold.operators.skew import below_broadcast_threshold, in_shared_groups
 from carefold.runtime.scratch import materialize
 
 
-def _leader(node: str, shuffle: int) -> Column:
-    """The first of a group's nodes in an order that is random, but the same whenever it is computed."""
-    return F.min_by(node, F.struct(F.xxhash64(F.lit(shuffle), node), node))
+def _leaders(edges: DataFrame, draw: str) -> DataFrame:
+    """Each node's leader: the first of it and its neighbours in an order that ``draw`` shuffles."""
+    ends = edges.selectExpr("inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))")
+
+    def lot(name: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(draw), name).alias("lot"), F.col(name).alias("node"))
+
+    return ends.groupBy("node").agg(F.min(F.least(lot("node"), lot("other")))["node"].alias("component"))
+
+
+def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    merged = edges.join(leaders.toDF("a", "x"), "a").join(leaders.toDF("b", "y"), "b")
+    return merged.where("x != y").selectExpr("least(x, y) AS a", "greatest(x, y) AS b").distinct()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give a common ``component`` to the nodes that a chain of shared keys connects.
 
-    ``links`` has the distinct pairs of ``node`` and ``key``. Nodes that share no key are left out.
+    ``links`` has a ``node`` and a ``key`` that it holds, and is read twice. Nodes that share no
+    key are left out. The holders of a key are tied to the lowest of them, not to each other.
 
-    Each pass merges every node into the leader among itself and its neighbours, and forgets
-    the keys that then have one holder. With leaders drawn afresh in each pass, chains shrink by
-    a constant factor, so their length costs a logarithmic number of passes (Bögeholz, Brand and
-    Todor, "In-database connected component analysis", 2020). The links never grow, and holders
-    of one key are never paired.
+    Each pass then merges every node into its leader and drops the edges that this closes. With
+    leaders drawn afresh each time, chains shrink by a constant factor, so their length costs a
+    logarithmic number of passes, and the edges never grow (Bögeholz, Brand and Todor,
+    "In-database connected component analysis", 2020).
     """
+    holders = in_shared_groups(links, ["key"], "node", F.min("node").alias("a"))
+    edges = materialize(holders.where("a != node").selectExpr("a", "node AS b"))
     merges = []
-    for shuffle in count():
-        shared = materialize(in_shared_groups(links, ["key"], "node", _leader("node", shuffle).alias("leader")))
-        if shared.isEmpty():
+    while True:
+        leaders = _leaders(edges, draw=str(len(merges)))
+        # Spark can only split a join's skewed key, here a node with many edges, between two scans.
+        merges.append(leaders if below_broadcast_threshold(edges) else materialize(leaders))
+        edges = materialize(_contracted(edges, merges[-1]))
+        if edges.isEmpty():
             break
-        merges.append(materialize(shared.groupBy("node").agg(_leader("leader", shuffle).alias("component"))))
-        links = shared.join(merges[-1], "node").selectExpr("component AS node", "key").distinct()
 
-    components = merges.pop() if merges else shared.selectExpr("node", "node AS component")
+    components = merges.pop()
     for merge in reversed(merges):
-        later = components.toDF("component", "final")
-        components = merge.join(later, "component", "left").selectExpr("node", "coalesce(final, component) AS component")
+        later = merge.join(components.toDF("component", "final"), "component", "left")
+        components = later.selectExpr("node", "coalesce(final, component) AS component")
     return components

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,9 +40,10 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return table.coalesce(1) if records else table
 
 
-def labels_that_apply(conditions: dict[str, Column]) -> Column:
-    """One row for each label whose condition is true."""
-    return F.explode(F.array_compact(F.array(*(F.when(met, name) for name, met in conditions.items()))))
+def with_each_label(rows: DataFrame, column: str, conditions: dict[str, Column]) -> DataFrame:
+    """Each row once for every label whose condition is true, with that label in ``column``."""
+    labels = F.explode(F.array(*(F.when(met, name) for name, met in conditions.items())))
+    return rows.where(reduce(or_, conditions.values())).withColumn(column, labels).where(F.isnotnull(column))
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:

@@ -29,11 +29,11 @@ def _placements(edits: int) -> list[Placement]:
 
 def _piece_blocks(texts: DataFrame, placements: Sequence[Placement], pieces: int) -> DataFrame:
     listed = ", ".join(f"struct({a} AS longer_by, {b} AS piece, {c} AS moved_by)" for a, b, c in placements)
-    length = F.length("text") - F.col("longer_by")
+    length = F.col("size") - F.col("longer_by")
     start, stop = ((length * (F.col("piece") + side) / pieces).cast("int") for side in (0, 1))
     content = F.substring("text", start + F.col("moved_by") + 1, stop - start)
-    placed = texts.select("group", "text", F.expr(f"inline(array({listed}))"))
-    return placed.select(F.xxhash64("group", length, "piece", content).alias("block"), "group", "text")
+    placed = texts.select("*", F.expr(f"inline(array({listed}))"))
+    return placed.select(*texts.columns, F.xxhash64("group", length, "piece", content).alias("block"))
 
 
 def _deletion_blocks(texts: DataFrame, edits: int) -> DataFrame:
@@ -42,18 +42,28 @@ def _deletion_blocks(texts: DataFrame, edits: int) -> DataFrame:
         # The position past the end deletes nothing.
         positions = F.explode(F.sequence("position", F.length("rest") + 1))
         variants = variants.withColumn("position", positions).withColumn("rest", F.overlay("rest", F.lit(""), "position", 1))
-    return variants.select(F.xxhash64("group", "rest").alias("block"), "group", "text")
+    return variants.select(*texts.columns, F.xxhash64("group", "rest").alias("block"))
 
 
-def _verified(left: DataFrame, right: DataFrame, edits: int) -> DataFrame:
+def _summarised(texts: DataFrame) -> DataFrame:
+    """Add each text's length, and a bit for each character that it has an odd number of."""
+    parity = "aggregate(split(text, ''), 0L, (bits, letter) -> bits ^ shiftleft(1L, ascii(letter)))"
+    return texts.selectExpr("group", "text", "length(text) AS size", f"{parity} AS parity")
+
+
+def _verified(longer: DataFrame, shorter: DataFrame, edits: int) -> DataFrame:
+    others = shorter.withColumnsRenamed({"text": "other", "size": "other_size", "parity": "other_parity"})
+    # An edit flips at most two parity bits, which rules out most pairs before the costly distance.
+    plausible = F.expr(
+        f"bit_count(parity ^ other_parity) <= {2 * edits} AND (size > other_size OR size = other_size AND text > other)"
+    )
     return (
-        left.join(right.withColumnRenamed("text", "other"), ["block", "group"])
-        .where("text != other")
+        longer.join(others, ["block", "group"])
         .select(
             "group",
             F.least("text", "other").alias("text_a"),
             F.greatest("text", "other").alias("text_b"),
-            F.levenshtein("text", "other", edits).alias("distance"),
+            F.when(plausible, F.levenshtein("text", "other", edits)).alias("distance"),
         )
         .where("distance > 0")
     )
@@ -62,21 +72,21 @@ def _verified(left: DataFrame, right: DataFrame, edits: int) -> DataFrame:
 def close_pairs(texts: DataFrame, edits: int, crowded_block: int = CROWDED_BLOCK) -> DataFrame:
     """Every two different texts of one group that are at most ``edits`` edits apart.
 
-    ``texts`` has distinct rows of ``group`` and ``text``, and is read several times. The result
-    has ``group``, the lower ``text_a``, ``text_b`` and their ``distance``.
+    ``texts`` has distinct rows of ``group`` and ``text``. The result has
+    ``group``, the lower ``text_a``, ``text_b`` and their ``distance``.
 
     Cut a text into one more piece than there are edits, and one piece must survive in any close
     text, so only texts that share a piece are compared. Where a piece is very common, such as a
     popular given name, its texts are matched another way: close texts also become equal once up
     to ``edits`` characters are deleted from each, and few texts can share such a remainder.
     """
-    pieces = edits + 1
+    texts, pieces = materialize(_summarised(texts)), edits + 1
     cut = _piece_blocks(texts, [(0, piece, 0) for piece in range(pieces)], pieces)
     sought = _piece_blocks(texts, _placements(edits), pieces)
     crowded = materialize(cut.groupBy("block").count().where(F.col("count") > crowded_block))
     pairs = _verified(sought, cut.join(crowded, "block", "left_anti"), edits)
     if not crowded.isEmpty():
-        in_crowds = sought.join(crowded, "block", "left_semi").select("group", "text").distinct()
+        in_crowds = sought.join(crowded, "block", "left_semi").drop("block").distinct()
         # Each text is about to become some hundred rows, which adaptive execution cannot foresee.
         tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         remainders = _deletion_blocks(in_crowds.repartition(tasks, "text"), edits)

@@ -1,10 +1,14 @@
 """Joins that keep a hot key from landing in one task, and broadcasts of a checked size."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carefold.operators.rows import literal_rows
+
 BROADCAST_ROWS = 100_000
 """Most rows of a narrow table that are copied to every executor."""
 
@@ -84,3 +88,16 @@ def in_shared_groups(
         .where(F.bit_get(_SALTS, _SALT) == 1)
     )
     return salted.join(groups, [*keys, _SALT]).drop(_SALT, _SALTS)
+
+
+def deal_out(rows: DataFrame, key: str, work: Mapping[str, int], work_per_task: int, spread_by: str) -> DataFrame:
+    """Repartition so that each value of a text ``key`` has tasks of its own, as many as its ``work`` needs.
+
+    This is for work that the size of the rows does not show, and adaptive execution cannot see.
+    ``work`` must name every value.
+    """
+    tasks = [max(math.ceil(amount / work_per_task), 1) for amount in work.values()]
+    shares = zip(work, accumulate(tasks, initial=0), tasks, strict=False)
+    plan = literal_rows(rows.sparkSession, shares, f"{key} string, _first int, _tasks int")
+    task = F.col("_first") + F.pmod(F.hash(spread_by), F.col("_tasks"))
+    return rows.join(plan, key).repartitionById(max(sum(tasks), 1), task).select(rows.columns)

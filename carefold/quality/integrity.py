@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from carefold.functions.text import label
 from carefold.keys import ENCOUNTER, ENROLMENT, PATIENT
-from carefold.operators.rows import first_label, labels_that_apply, stack
+from carefold.operators.rows import first_label, stack, with_each_label
 from carefold.operators.totals import sums
 from carefold.plans.facts import ALL_KINDS, has_concept, type_fits_concept
 from carefold.plans.people import as_patient
@@ -13,9 +13,8 @@ from carefold.sources.landed import Sources
 
 
 def _failures(rows: DataFrame, key: str, rules: dict[str, Column]) -> DataFrame:
-    return rows.select(
-        "source_db", labels_that_apply(rules).alias("rule"), F.lit(key).alias("key_column"), F.col(key).alias("key")
-    )
+    failing = with_each_label(rows, "rule", rules)
+    return failing.select("source_db", "rule", F.lit(key).alias("key_column"), F.col(key).alias("key"))
 
 
 def integrity_failures(src: Sources) -> DataFrame:

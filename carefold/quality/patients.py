@@ -9,7 +9,7 @@ from carefold import codes
 from carefold.functions.clinical import is_active
 from carefold.keys import PATIENT
 from carefold.operators.ranking import rank_within
-from carefold.operators.rows import labels_that_apply
+from carefold.operators.rows import with_each_label
 from carefold.plans.facts import PICKUP, home_facts, per_patient
 from carefold.plans.roster import patient_outcomes
 from carefold.sources.landed import Sources
@@ -22,19 +22,16 @@ def status_conflicts(src: Sources, cut_off: date) -> DataFrame:
     last_pickups = per_patient(src, home_facts(src, PICKUP), [], F.max("day").alias("last_pickup"))
     is_dead = F.col("death") == 1
     recorded_dead = F.col("state").eqNullSafe(codes.DIED)
-    conflicts = labels_that_apply(
-        {
-            "dead_but_active": is_dead & is_active(),
-            "exited_but_active": F.isnotnull("state") & is_active(),
-            "death_without_state": is_dead & ~recorded_dead,
-            "state_without_death": recorded_dead & ~is_dead,
-            "pickup_after_death": F.col("last_pickup") > F.col("death_date"),
-        }
-    )
-    return (
-        patient_outcomes(src, cut_off)
-        .join(last_pickups, PATIENT, "left")
-        .select("source_db", "patient_id", conflicts.alias("conflict"), "estado", "state", "death_date")
+    conflicts = {
+        "dead_but_active": is_dead & is_active(),
+        "exited_but_active": F.isnotnull("state") & is_active(),
+        "death_without_state": is_dead & ~recorded_dead,
+        "state_without_death": recorded_dead & ~is_dead,
+        "pickup_after_death": F.col("last_pickup") > F.col("death_date"),
+    }
+    patients = patient_outcomes(src, cut_off).join(last_pickups, PATIENT, "left")
+    return with_each_label(patients, "conflict", conflicts).select(
+        "source_db", "patient_id", "conflict", "estado", "state", "death_date"
     )
 
 

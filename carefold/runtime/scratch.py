@@ -20,9 +20,8 @@ def shared_folder(spark: SparkSession) -> Folder:
     if path is None:
         if not runs_locally(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        path = tempfile.mkdtemp(prefix="carefold-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(path)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="carefold-"))
+        path = context.getCheckpointDir()
     return Folder(spark, path)
 
 
@@ -48,10 +47,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, but the copy is given up at the end of the block."""
-    folder = OwnFolder(shared_folder(rows.sparkSession), "carefold-stage")
+def scratch_folder(spark: SparkSession) -> Iterator[Folder]:
+    """A new empty folder for the length of a block."""
+    folder = OwnFolder(shared_folder(spark), "carefold-stage")
     try:
-        yield write_and_read(rows, folder.path)
+        yield folder
     finally:
         folder.remove()
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the copy is given up at the end of the block."""
+    with scratch_folder(rows.sparkSession) as folder:
+        yield write_and_read(rows, folder.path)

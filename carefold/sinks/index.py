@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from carefold.runtime.concurrency import map_concurrently
 from carefold.runtime.folders import Folder
 from carefold.runtime.scratch import scratch_path, write_and_read
-from carefold.sinks.schemas import CHANGE_MARKS, ERROR_LOG, INDEX_TABLES, REJECTS, TRANSFER_LOG
+from carefold.sinks.schemas import CHANGE_MARKS, ERROR_LOG, REJECTS, TRANSFER_LOG, index_schema
 from carefold.sinks.tables import Journal, PartitionedTable, conform
 from carefold.sources.landed import Sources
 
 
 def inherited_rows(old_index: DataFrame, table: str) -> DataFrame:
     """One table out of the stacked export of an earlier index, with null for what it lacks."""
-    schema = INDEX_TABLES[table]
+    schema = index_schema(table)
     absent = {name: F.lit(None) for name in schema.names if name not in old_index.columns}
     return conform(old_index.where(F.col("table_name") == table).withColumns(absent), schema)
 
@@ -32,9 +32,7 @@ class Index:
         self.change_marks = Journal(self.root / "change_marks", CHANGE_MARKS)
 
     def __getitem__(self, table: str) -> PartitionedTable:
-        if table not in INDEX_TABLES:
-            raise ValueError(f"unknown index table {table!r}; choose from {', '.join(INDEX_TABLES)}")
-        schema = INDEX_TABLES[table]
+        schema = index_schema(table)
         by_site = "location_uuid" if "location_uuid" in schema.types else None
         return PartitionedTable(self.root / table, schema, by_site)
 

@@ -52,3 +52,10 @@ REJECTS = Schema.of(
     patient_uuid="string", uuid="string", reject_reason="string",
 )
 CHANGE_MARKS = Schema.of(table_name="string", applied_from="timestamp_ntz", applied_to="timestamp_ntz")
+
+
+def index_schema(table: str) -> Schema:
+    """The schema of an index table. An unknown name is refused."""
+    if table not in INDEX_TABLES:
+        raise ValueError(f"unknown index table {table!r}; choose from {', '.join(INDEX_TABLES)}")
+    return INDEX_TABLES[table]

@@ -81,17 +81,21 @@ class PartitionedTable:
             return set() if rows.isEmpty() else {_WHOLE}
         return {value for (value,) in rows.select(self.partition_by).distinct().collect()}
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Replace the partitions that ``rows`` belong to and leave the others untouched.
 
-        Spark swaps the folders only after every task has succeeded.
+        Spark swaps the folders only after every task has succeeded. Rebalancing gathers each
+        small partition into one file and splits the large ones; turn it off for rows that are
+        already arranged so.
         """
         self._finish_pending()
-        self._publish(rows)
+        self._publish(rows, rebalance)
 
     def clear(self, partitions: Partitions) -> None:
         """Replace the given partitions with no rows."""
-        nothing = literal_rows(self.folder.spark, [], self.schema.without(self.partition_by).ddl)
+        if not partitions:
+            return
+        nothing = literal_rows(self.folder.spark, [], self.schema.without(self.partition_by or _WHOLE).ddl)
         for value, folder in self._stored_partitions().items():
             if value in partitions:
                 nothing.write.mode("overwrite").parquet(folder.path)
@@ -124,18 +128,19 @@ class PartitionedTable:
         ``keys`` include the partition column, and only the partitions concerned are rewritten.
         The arguments are read more than once, so pass results that are already computed.
         """
-        gone = (rows if superseded is None else superseded).select(*keys)
+        gone = rows if superseded is None else superseded.select(*keys).distinct()
         added = conform(rows, self.schema)
-        touched = self.partitions_of(gone)
+        touched = self.partitions_of(rows if superseded is None else superseded)
         if touched:
             self.rewrite(lambda stored: stored.join(gone, list(keys), "left_anti").unionByName(added), touched)
 
-    def _publish(self, rows: DataFrame) -> None:
+    def _publish(self, rows: DataFrame, rebalance: bool = True) -> None:
         column = self.partition_by or _WHOLE
         value = _swap(column, "", _EMPTY_FOLDER) if self.partition_by else F.lit(_WHOLE)
-        # Rebalancing gathers each small partition into one file and splits the large ones.
-        balanced = conform(rows, self.schema).withColumn(column, value).hint("rebalance", column)
-        writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        rows = conform(rows, self.schema).withColumn(column, value)
+        if rebalance:
+            rows = rows.hint("rebalance", column) if self.partition_by else rows.hint("rebalance")
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(column).parquet(self.folder.path)
 
     def _finish_pending(self) -> None:

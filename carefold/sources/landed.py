@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 from functools import cached_property
 
@@ -11,10 +12,12 @@ from pyspark.sql import functions as F
 
 from carefold.keys import LOCATION, PATIENT
 from carefold.operators.skew import below_broadcast_threshold, broadcast_if_small, hot_keys, salted_join
-from carefold.runtime.concurrency import map_concurrently
+from carefold.runtime.concurrency import SPARK_ERRORS, map_concurrently
 from carefold.sources.schemas import SOURCE_TABLES
 from carefold.sources.sites import default_locations
 
+log = logging.getLogger(__name__)
+
 
 class SchemaError(ValueError):
     """A source table is missing or does not match its declared schema."""
@@ -109,26 +112,29 @@ class Sources:
             raise SchemaError("; ".join(problems))
 
     def _problems(self, table: str) -> list[str]:
-        # An unreadable file is one database's failure, which the jobs contain and log.
-        reader = self.spark.read.option("ignoreCorruptFiles", True)
         try:
-            stored = reader.parquet(table_path(self.root, table))
+            return _violations(self.spark.read.parquet(table_path(self.root, table)), table)
         except AnalysisException:
             return [f"{table} is missing"]
-        schema = SOURCE_TABLES[table]
-        types = dict(stored.dtypes)
-        if "source_db" in types:
-            # Taken from folder names, all-digit database names would be inferred as numbers.
-            types["source_db"] = "string"
-        mismatches = [
-            f"{table}.{name} must be {kind}, but is {types.get(name, 'missing')}"
-            for name, kind in schema.types.items()
-            if types.get(name) != kind
-        ]
-        if mismatches:
-            return mismatches
-        # Parquet's null counts answer this without reading the rows of sound files.
-        null_key = " OR ".join(f"{name} IS NULL" for name in schema.required)
-        if stored.where(null_key).isEmpty():
+        except SPARK_ERRORS:
+            log.warning("%s has an unreadable file; the jobs will leave its database out", table)
             return []
-        return [f"{table} has nulls in one of {', '.join(schema.required)}"]
+
+
+def _violations(stored: DataFrame, table: str) -> list[str]:
+    schema = SOURCE_TABLES[table]
+    types = dict(stored.dtypes)
+    if "source_db" in types:
+        # Taken from folder names, all-digit database names would be inferred as numbers.
+        types["source_db"] = "string"
+    mismatches = [
+        f"{table}.{name} must be {kind}, but is {types.get(name, 'missing')}"
+        for name, kind in schema.types.items()
+        if types.get(name) != kind
+    ]
+    if mismatches:
+        return mismatches
+    # Parquet's null counts answer this without reading the rows of sound files.
+    if stored.where(" OR ".join(f"{name} IS NULL" for name in schema.required)).isEmpty():
+        return []
+    return [f"{table} has nulls in one of {', '.join(schema.required)}"]
