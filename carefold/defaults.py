@@ -6,7 +6,7 @@ CUT_OFF = date(2022, 4, 1)
 """Reporting date. Events count up to and including the midnight that starts it."""
 
 RUN_TIME = datetime(2022, 4, 1, 6)
-"""Time stamped on the audit rows of a refresh."""
+"""Time stamped on the audit rows of a dry run, so that its result is repeatable."""
 
 FIRST_MONTH = date(2019, 1, 1)
 """First month of the monthly reports."""

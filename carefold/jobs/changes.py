@@ -69,7 +69,7 @@ def merge_pickup_changes(run: Run, since: datetime | None = None) -> None:
             F.struct("date_created", "source_db", "obs_id"),
         )
         winners = sound.groupBy(_KEY).agg(newest.alias("newest")).select(*_KEY, "newest.*")
-        run.index[PICKUP.table].upsert(winners, _KEY, superseded=changes)
+        run.index[PICKUP.table].delete_and_insert(changes.select(_KEY), winners)
         mark = changes.agg(
             F.lit(PICKUP.table).alias("table_name"),
             wall_clock(since).alias("applied_from"),

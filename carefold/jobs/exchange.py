@@ -10,9 +10,9 @@ from carefold.plans.programs import program_history
 from carefold.runtime.concurrency import map_concurrently
 from carefold.runtime.folders import Folder
 from carefold.sinks.schemas import INDEX_TABLES
+from carefold.sinks.tables import to_folder_name
 from carefold.sources.landed import Sources
 
-EXPORTED_TABLES = ("drug_pickup", "patient_visit", "viral_load", "patient_program")
 ROSTER_DATES = ("birthdate", "data_inicio", "death_date")
 
 # RFC 4180 files with every value quoted, and nothing trimmed.
@@ -38,7 +38,7 @@ def facts_as_text(rows: DataFrame, table: str) -> DataFrame:
 
 def write_export(rows: DataFrame, table: str, target: Folder) -> None:
     """Replace the export of one table: CSV files in a folder per facility."""
-    text = facts_as_text(rows, table).withColumn("location", F.col("location_uuid"))
+    text = facts_as_text(rows, table).withColumn("location", to_folder_name(F.col("location_uuid")))
     writer = text.hint("rebalance", "location").write.mode("overwrite").partitionBy("location")
     writer.options(partitionOverwriteMode="static", **_CSV).csv((target / table).path)
 

@@ -2,6 +2,9 @@
 
 Each takes the folder of landed source tables and, optionally, the folder of the index. Without
 the latter it is a dry run on a scratch index that starts as the inherited one, ``old_index``.
+
+``run_time`` identifies a run in the logs, and giving the same one again resumes that run. It
+defaults to now, or in a dry run to the fixed ``RUN_TIME``.
 """
 
 from collections.abc import Sequence
@@ -23,7 +26,7 @@ from carefold.runtime.scratch import materialize, scratch_path, staged
 from carefold.sinks.audit import split_rejects
 from carefold.sinks.database import create_trial_table, publish_table, trial_database
 from carefold.sinks.index import Index
-from carefold.sinks.schemas import DATA_TABLES, INDEX_TABLES
+from carefold.sinks.schemas import DATA_TABLES, FACT_TABLES, INDEX_TABLES
 from carefold.sources.jdbc import Database, read_table
 from carefold.sources.landed import Sources
 
@@ -31,12 +34,18 @@ LATE_BACKUPS = ("tazimbra", "dolmarife_adultos", "fulmezia", "zundalira")
 
 
 def _start(
-    src: Sources, index_dir: str | None, inherited: Sequence[str], run_time: datetime, cut_off: date = CUT_OFF
+    src: Sources,
+    index_dir: str | None,
+    inherited: Sequence[str],
+    run_time: datetime | None = None,
+    cut_off: date = CUT_OFF,
 ) -> Run:
     index = Index(src.spark, index_dir)
-    if index_dir is None and inherited:
+    if index_dir is not None:
+        return Run(src, index, run_time or datetime.now(), cut_off)
+    if inherited:
         index.inherit(src["old_index"], inherited)
-    return Run(src, index, run_time, cut_off)
+    return Run(src, index, run_time or RUN_TIME, cut_off)
 
 
 def _refreshed(run: Run, table: str) -> DataFrame:
@@ -44,7 +53,7 @@ def _refreshed(run: Run, table: str) -> DataFrame:
     return run.index[table].read()
 
 
-def _refreshed_facts(src: Sources, index_dir: str | None, run_time: datetime, table: str) -> DataFrame:
+def _refreshed_facts(src: Sources, index_dir: str | None, run_time: datetime | None, table: str) -> DataFrame:
     return _refreshed(_start(src, index_dir, [table], run_time), table)
 
 
@@ -56,7 +65,7 @@ def consolidated_roster(
     spark: SparkSession,
     source_dir: str,
     index_dir: str | None = None,
-    run_time: datetime = RUN_TIME,
+    run_time: datetime | None = None,
     cut_off: date = CUT_OFF,
 ) -> DataFrame:
     """The roster of all sites. Databases without a home or without patients are logged."""
@@ -68,7 +77,7 @@ def consolidated_roster(
 
 
 def refresh_locations(
-    spark: SparkSession, source_dir: str, index_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, source_dir: str, index_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Register each listed database's facility in the index."""
     return _refreshed(_start(Sources(spark, source_dir), index_dir, [], run_time), "location")
@@ -78,7 +87,7 @@ def refresh_patients(
     spark: SparkSession,
     source_dir: str,
     index_dir: str | None = None,
-    run_time: datetime = RUN_TIME,
+    run_time: datetime | None = None,
     cut_off: date = CUT_OFF,
 ) -> DataFrame:
     """Replace each site's rows in the patient table with its roster."""
@@ -86,35 +95,35 @@ def refresh_patients(
 
 
 def refresh_drug_pickups(
-    spark: SparkSession, source_dir: str, index_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, source_dir: str, index_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Replace each site's pharmacy pickups in the index."""
     return _refreshed_facts(Sources(spark, source_dir), index_dir, run_time, "drug_pickup")
 
 
 def refresh_visits(
-    spark: SparkSession, source_dir: str, index_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, source_dir: str, index_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Replace each site's clinical visits in the index."""
     return _refreshed_facts(Sources(spark, source_dir), index_dir, run_time, "patient_visit")
 
 
 def refresh_viral_loads(
-    spark: SparkSession, source_dir: str, index_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, source_dir: str, index_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Replace each site's viral load results in the index."""
     return _refreshed_facts(Sources(spark, source_dir), index_dir, run_time, "viral_load")
 
 
 def refresh_programs(
-    spark: SparkSession, source_dir: str, index_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, source_dir: str, index_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Replace each site's treatment programme states in the index."""
     return _refreshed_facts(Sources(spark, source_dir), index_dir, run_time, "patient_program")
 
 
 def refresh_phones(
-    spark: SparkSession, source_dir: str, index_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, source_dir: str, index_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Replace the phone numbers of each site's people in the index."""
     run = _start(Sources(spark, source_dir), index_dir, ["patient", "person_attribute"], run_time)
@@ -125,7 +134,7 @@ def refresh_selected_sites(
     spark: SparkSession,
     source_dir: str,
     index_dir: str | None = None,
-    run_time: datetime = RUN_TIME,
+    run_time: datetime | None = None,
     databases: Sequence[str] = LATE_BACKUPS,
 ) -> DataFrame:
     """Replace the visits of a few databases, such as those whose backups came late."""
@@ -137,7 +146,7 @@ def refresh_whole_index(
     spark: SparkSession,
     source_dir: str,
     index_dir: str | None = None,
-    run_time: datetime = RUN_TIME,
+    run_time: datetime | None = None,
     cut_off: date = CUT_OFF,
 ) -> DataFrame:
     """Check the sources, refresh every index table, and return the transfer log."""
@@ -150,9 +159,9 @@ def refresh_whole_index(
 
 def resume_stopped_refresh(spark: SparkSession, source_dir: str, stop_at: str = "patient_visit") -> DataFrame:
     """Stop a dry run midway, restart it from what is stored, and count rows and audit entries."""
-    stopped = _start(Sources(spark, source_dir), None, DATA_TABLES, RUN_TIME)
+    stopped = _start(Sources(spark, source_dir), None, DATA_TABLES)
     drill.refresh_until(stopped, stop_at)
-    restarted = _start(Sources(spark, source_dir), stopped.index.root.path, [], RUN_TIME)
+    restarted = _start(Sources(spark, source_dir), stopped.index.root.path, [], stopped.run_time)
     refresh.refresh(restarted)
     return drill.index_inventory(restarted.index)
 
@@ -161,7 +170,7 @@ def site_error_log(
     spark: SparkSession,
     source_dir: str,
     index_dir: str | None = None,
-    run_time: datetime = RUN_TIME,
+    run_time: datetime | None = None,
     cut_off: date = CUT_OFF,
 ) -> DataFrame:
     """Log the listed databases that yield no patients, and the stage at which each fails."""
@@ -172,7 +181,7 @@ def site_error_log(
 
 
 def rejected_rows(
-    spark: SparkSession, source_dir: str, index_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, source_dir: str, index_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Validate the five fact loads without publishing them, and quarantine what cannot be stored."""
     run = _start(Sources(spark, source_dir), index_dir, [], run_time)
@@ -185,7 +194,7 @@ def upsert_pickup_changes(
     spark: SparkSession,
     source_dir: str,
     index_dir: str | None = None,
-    run_time: datetime = RUN_TIME,
+    run_time: datetime | None = None,
     since: datetime | None = CHANGES_SINCE,
 ) -> DataFrame:
     """Merge the pickups entered or voided since a given time into the index."""
@@ -196,7 +205,7 @@ def upsert_pickup_changes(
 
 def clear_sentinel_dates(spark: SparkSession, source_dir: str, index_dir: str | None = None) -> DataFrame:
     """Turn the placeholder dates in the index back into nulls, and return the tables concerned."""
-    index = _start(Sources(spark, source_dir), index_dir, list(repairs.SENTINEL_COLUMNS), RUN_TIME).index
+    index = _start(Sources(spark, source_dir), index_dir, list(repairs.SENTINEL_COLUMNS)).index
     repairs.clear_sentinel_dates(index)
     return _labelled({table: index[table].read() for table in repairs.SENTINEL_COLUMNS}).select(
         "table_name", "location_uuid", "patient_uuid", "uuid", "pickup_date", "date_visit",
@@ -206,14 +215,14 @@ def clear_sentinel_dates(spark: SparkSession, source_dir: str, index_dir: str |
 
 def repair_garbled_names(spark: SparkSession, source_dir: str, index_dir: str | None = None) -> DataFrame:
     """Repair the index's patient names that are UTF-8 read as Latin-1."""
-    return repairs.repair_garbled_names(_start(Sources(spark, source_dir), index_dir, ["patient"], RUN_TIME).index)
+    return repairs.repair_garbled_names(_start(Sources(spark, source_dir), index_dir, ["patient"]).index)
 
 
 def export_facts_with_sentinels(spark: SparkSession, source_dir: str, export_dir: str | None = None) -> DataFrame:
     """Export the facts as text with a placeholder for each missing value, and read them back."""
     target = Folder(spark, export_dir or scratch_path(spark, "export"))
     exchange.export_facts(Sources(spark, source_dir), target)
-    return _labelled({table: exchange.read_export(target, table) for table in exchange.EXPORTED_TABLES}).select(
+    return _labelled({table: exchange.read_export(target, table) for table in FACT_TABLES}).select(
         "table_name", "location_uuid", "patient_uuid", "uuid", "pickup_date", "date_visit",
         "next_scheduled", "data_cv", "viral_load_value", "viral_load_type", "origem_result",
         "estado", "data_admissao", "data_saida", "data_fim_tratamento",
@@ -239,7 +248,7 @@ def publish_to_index_database(
     spark: SparkSession,
     source_dir: str,
     index_dir: str | None = None,
-    run_time: datetime = RUN_TIME,
+    run_time: datetime | None = None,
     database: Database | None = None,
     table: str = "viral_load",
 ) -> DataFrame:
@@ -257,7 +266,7 @@ def publish_to_index_database(
             return materialize(publish_to_index_database(spark, source_dir, index_dir, run_time, trial, table))
     run = _start(Sources(spark, source_dir), index_dir, [], run_time)
     with staged(facts.extract(run.src, kinds[table])) as rows:
-        sound, rejected = split_rejects(rows, table, run_time)
+        sound, rejected = split_rejects(rows, table, run.run_time)
         run.index.rejects.append(run.entry(table, "database"), rejected)
         publish_table(sound, database, table)
     return read_table(spark, database, table, INDEX_TABLES[table])

@@ -96,8 +96,7 @@ def refresh_phones(run: Run) -> None:
     """
     with _validated_load(run, "person_attribute") as (rows, counts):
         members = run.index["patient"].read(counts.keys()).selectExpr("uuid AS patient_uuid")
-        superseded = members.union(rows.select("patient_uuid"))
-        run.index["person_attribute"].upsert(rows, ["patient_uuid"], superseded)
+        run.index["person_attribute"].delete_and_insert(members.union(rows.select("patient_uuid")), rows)
 
 
 JOBS: dict[str, Callable[[Run], None]] = {
@@ -131,12 +130,14 @@ def check_request(src: Sources, tables: Sequence[str]) -> None:
 def refresh(run: Run, tables: Sequence[str] = tuple(JOBS), at_once: int = CONCURRENT_JOBS) -> None:
     """Refresh those of the tables that this run has not finished yet.
 
-    Jobs run side by side, except that phones wait for the patient table, which tells them
-    who belongs to a site.
+    Facilities are registered before any row names them, and phones wait for the patient table,
+    which tells them who belongs to a site. The jobs in between run side by side.
     """
     due = [table for table in JOBS if table in tables and not run.has_finished(table)]
     log.info("refreshing %s for %d sites", ", ".join(due) or "nothing", len(run.src.site_locations))
-    steps = [Run.log_missing_sites, *(JOBS[table] for table in due if table != "person_attribute")]
-    map_concurrently(run.src.spark, lambda step: step(run), steps, at_once)
+    if "location" in due:
+        refresh_locations(run)
+    independent = [JOBS[table] for table in due if table not in ("location", "person_attribute")]
+    map_concurrently(run.src.spark, lambda job: job(run), [Run.log_missing_sites, *independent], at_once)
     if "person_attribute" in due:
         refresh_phones(run)

@@ -26,10 +26,16 @@ def sentinel_to_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def clear_sentinel_dates(index: Index) -> None:
-    """Turn the sentinel dates in the stored pickups, visits and programme states into nulls."""
+    """Turn the sentinel dates in the stored pickups, visits and programme states into nulls.
+
+    Only the facilities that have such dates are rewritten.
+    """
 
     def clear(table: str) -> None:
-        index[table].rewrite(lambda rows: sentinel_to_null(rows, SENTINEL_COLUMNS[table]))
+        stored, columns = index[table], SENTINEL_COLUMNS[table]
+        marked = stored.read().where(f"DATE '{codes.SENTINEL_DATE}' IN ({', '.join(columns)})")
+        if affected := stored.partitions_of(marked):
+            stored.rewrite(lambda rows: sentinel_to_null(rows, columns), affected)
 
     map_concurrently(index.spark, clear, SENTINEL_COLUMNS)
 
@@ -48,7 +54,6 @@ def repair_garbled_names(index: Index) -> DataFrame:
             (~mended.eqNullSafe(F.col("full_name"))).alias("repaired"),
         )
     )
-    affected = patients.partitions_of(report.where("repaired"))
-    if affected:
+    if affected := patients.partitions_of(report.where("repaired")):
         patients.rewrite(lambda rows: rows.withColumn("full_name", mended), affected)
     return report

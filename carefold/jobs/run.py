@@ -43,10 +43,10 @@ class Run:
     cut_off: date
     on_published: Callable[[str], None] = log_publication
 
-    def entry(self, *parts: str) -> str:
-        """The name under which a step of this run appends to the logs."""
+    def entry(self, *step: str) -> str:
+        """The name under which a step of this run appends to the logs. It differs with the choice of sites."""
         selection = [] if self.src.databases is None else [f"{zlib.crc32(repr(self.src.databases).encode()):08x}"]
-        return "-".join([f"{self.run_time:%Y%m%dT%H%M%S.%f}", *selection, *parts])
+        return audit.entry_name(self.run_time, *selection, *step)
 
     def rows_in(self, journal: Journal) -> DataFrame:
         """What this run has appended to one of the index's logs."""

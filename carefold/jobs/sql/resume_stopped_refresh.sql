@@ -8,9 +8,11 @@ WITH phones AS (
     UNION ALL SELECT 'patient', location_uuid FROM refresh_patients
     UNION ALL SELECT table_name, NULL FROM phones
     UNION ALL
-    SELECT table_name, NULL FROM old_index ANTI JOIN superseded USING (patient_uuid) WHERE table_name = 'person_attribute'
+    SELECT table_name, NULL
+    FROM old_index ANTI JOIN superseded USING (patient_uuid) WHERE table_name = 'person_attribute'
 ), counted AS (
-    SELECT table_name, coalesce(location_uuid, '') AS location_uuid, count(*) AS row_count FROM stored_rows GROUP BY 1, 2
+    SELECT table_name, coalesce(location_uuid, '') AS location_uuid, count(*) AS row_count
+    FROM stored_rows GROUP BY 1, 2
 )
 SELECT *, (
     SELECT count(*) FROM transfer_log l

@@ -20,7 +20,7 @@ from carefold.sources.landed import Sources
 def unduplicate(statuses: DataFrame, identities: DataFrame) -> DataFrame:
     """One row per treated person, represented by their record with the furthest appointment."""
     current = F.min_by(
-        F.struct(F.col("source_db").alias("current_db"), F.col("patient_id").alias("current_id"), "last_scheduled", "estado"),
+        F.expr("struct(source_db AS current_db, patient_id AS current_id, last_scheduled, estado)"),
         F.struct(F.isnull("days_overdue"), "days_overdue", "source_db", "patient_id"),
     )
     return (

@@ -28,7 +28,8 @@ def similar_name_pairs(src: Sources, edits: int = MAX_EDITS) -> DataFrame:
     namesakes of a popular name are expanded in shards, by many tasks.
     """
     name = F.concat("given", F.lit(" "), "family")
-    people = materialize(named_records(src).select("record", F.col("birthdate").alias("group"), name.alias("text"))).dropna()
+    described = named_records(src).select("record", F.col("birthdate").alias("group"), name.alias("text"))
+    people = materialize(described).dropna()
     names = people.groupBy("group", "text").count()
     repeated = names.where("count > 1").selectExpr("group", "text AS text_a", "text AS text_b", "0 AS distance")
     matches = close_pairs(names, edits).unionByName(repeated)

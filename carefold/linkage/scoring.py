@@ -67,11 +67,11 @@ def _profiles(src: Sources, keys: DataFrame) -> DataFrame:
 
 
 def _blocks(rows: DataFrame, rules: tuple[tuple[str, ...], ...]) -> DataFrame:
-    hashes = [
-        F.when(F.expr(" AND ".join(f"{part} IS NOT NULL" for part in rule)), F.xxhash64(F.lit(repr(rule)), *map(F.expr, rule)))
-        for rule in rules
-    ]
-    return rows.select("record", F.explode(F.array(*hashes)).alias("block")).dropna()
+    def block_of(rule: tuple[str, ...]) -> Column:
+        is_complete = F.expr(" AND ".join(f"{part} IS NOT NULL" for part in rule))
+        return F.when(is_complete, F.xxhash64(F.lit(repr(rule)), *map(F.expr, rule)))
+
+    return rows.select("record", F.explode(F.array(*map(block_of, rules))).alias("block")).dropna()
 
 
 def _candidate_pairs(profiles: DataFrame, keys: DataFrame) -> DataFrame:
@@ -109,7 +109,8 @@ def _compare(pairs: DataFrame, profiles: DataFrame, keys: DataFrame) -> DataFram
     x, y = F.col("x"), F.col("y")
     mistyped_date = F.levenshtein(x.birthdate.cast("string"), y.birthdate.cast("string"), 1) > 0
     levels = {
-        **{part: _level(x[part] == y[part], F.levenshtein(x[part], y[part], MAX_EDITS) > 0) for part in ("given", "family")},
+        "given": _level(x.given == y.given, F.levenshtein(x.given, y.given, MAX_EDITS) > 0),
+        "family": _level(x.family == y.family, F.levenshtein(x.family, y.family, MAX_EDITS) > 0),
         "birthdate": _level(x.birthdate == y.birthdate, mistyped_date | (F.year(x.birthdate) == F.year(y.birthdate))),
         "sex": _level(x.sex == y.sex),
         "address": _level(x.neighbourhood == y.neighbourhood, x.district == y.district),

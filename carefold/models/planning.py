@@ -96,10 +96,12 @@ def demand_forecast(src: Sources, first_month: date, months: int = FORECAST_MONT
 
     keeping = F.coalesce(F.try_divide(learnt("kept"), learnt("booked")), F.lit(0.0))
     unbooked = F.coalesce(F.try_divide(learnt("actual") - learnt("kept"), learnt("recent")), F.lit(1 / _RECENT_MONTHS))
-    forecasts = outlooks.withColumn("forecast", keeping * F.col("booked") + unbooked * F.col("recent")).where(origin == 0)
+    forecast = keeping * F.col("booked") + unbooked * F.col("recent")
+    forecasts = outlooks.withColumn("forecast", forecast).where(origin == 0)
+    month_start = F.add_months(F.lit(first_month), F.col("ahead")).alias("month_start")
     return (
         src.sites.select("source_db", ahead)
         .join(forecasts, ["source_db", "ahead"], "left")
-        .select("source_db", F.add_months(F.lit(first_month), F.col("ahead")).alias("month_start"), "actual", "forecast")
+        .select("source_db", month_start, "actual", "forecast")
         .fillna(0)
     )

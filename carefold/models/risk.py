@@ -24,7 +24,11 @@ _SHARE_EDGES = (0.15, 0.2, 0.25, 0.3, 0.35, 0.4, 0.47, 0.53, 0.6, 0.66, 0.72, 0.
 
 
 def _demographics(age: Column) -> dict[str, Factor]:
-    return {"male": Factor(sex(F.col("gender")) == "M"), "child": Factor(age < 15), "youth": Factor(age.between(15, 24))}
+    return {
+        "male": Factor(sex(F.col("gender")) == "M"),
+        "child": Factor(age < 15),
+        "youth": Factor(age.between(15, 24)),
+    }
 
 
 def _with_person(src: Sources, rows: DataFrame) -> DataFrame:

@@ -16,9 +16,9 @@ def attendance_profiles(appointments: DataFrame) -> DataFrame:
     """Each patient's shares of settled appointments that were late, missed, and over a month away."""
     outcome = F.col("outcome")
     is_long = F.datediff("due_date", "pickup_date") > SUPPLY_BANDS["monthly"][1]
-    counted = zip(SHARES, (outcome == "late", outcome == "missed", is_long), strict=True)
-    settled = appointments.where(outcome.isin(*SETTLED))
-    return settled.groupBy("source_db", "patient_id").agg(*((F.count_if(met) / F.count("*")).alias(name) for name, met in counted))
+    conditions = zip(SHARES, (outcome == "late", outcome == "missed", is_long), strict=True)
+    shares = [(F.count_if(met) / F.count("*")).alias(name) for name, met in conditions]
+    return appointments.where(outcome.isin(*SETTLED)).groupBy("source_db", "patient_id").agg(*shares)
 
 
 def _centres(profiles: DataFrame, segments: int) -> list[list[float]]:

@@ -41,7 +41,8 @@ def _deletion_blocks(texts: DataFrame, edits: int) -> DataFrame:
     for _ in range(edits):
         # The position past the end deletes nothing.
         positions = F.explode(F.sequence("position", F.length("rest") + 1))
-        variants = variants.withColumn("position", positions).withColumn("rest", F.overlay("rest", F.lit(""), "position", 1))
+        shortened = F.overlay("rest", F.lit(""), "position", 1)
+        variants = variants.withColumn("position", positions).withColumn("rest", shortened)
     return variants.select(*texts.columns, F.xxhash64("group", "rest").alias("block"))
 
 

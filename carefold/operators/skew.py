@@ -100,4 +100,5 @@ def deal_out(rows: DataFrame, key: str, work: Mapping[str, int], work_per_task:
     shares = zip(work, accumulate(tasks, initial=0), tasks, strict=False)
     plan = literal_rows(rows.sparkSession, shares, f"{key} string, _first int, _tasks int")
     task = F.col("_first") + F.pmod(F.hash(spread_by), F.col("_tasks"))
-    return rows.join(plan, key).repartitionById(max(sum(tasks), 1), task).select(rows.columns)
+    assigned = rows.join(F.broadcast(plan) if len(work) <= BROADCAST_ROWS else plan, key)
+    return assigned.repartitionById(max(sum(tasks), 1), task).select(rows.columns)

@@ -20,16 +20,15 @@ def enrolments(src: Sources) -> DataFrame:
     return src.at_home(live(src["patient_program"]).where(F.col("program_id") == codes.ART_PROGRAM))
 
 
-def program_states(src: Sources) -> DataFrame:
-    """Live states with their enrolment, for people who are live both as person and as patient."""
+def with_enrolment(src: Sources, states: DataFrame) -> DataFrame:
+    """The states of :func:`enrolments` whose holder is live both as person and as patient."""
     people = live(live_patients(src)).select(*PATIENT, F.col("uuid").alias("patient_uuid"))
-    enrolled = enrolments(src).drop("voided").join(people, PATIENT)
-    return live(src["patient_state"]).drop("voided").join(enrolled, ENROLMENT)
+    return states.join(enrolments(src).drop("voided").join(people, PATIENT), ENROLMENT)
 
 
 def program_history(src: Sources) -> DataFrame:
     """One row per state in the index's form. States of one enrolment share its ``uuid``."""
-    return src.tag_site(program_states(src)).select(
+    return src.tag_site(with_enrolment(src, live(src["patient_state"]))).select(
         "source_db",
         "patient_id",
         label(F.col("state"), codes.STATE_LABELS).alias("estado"),

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from carefold import codes
 from carefold.functions.text import label
+from carefold.jobs.refresh import EXTRACTS
 from carefold.jobs.repairs import sentinel_to_null
-from carefold.operators.rows import stack
+from carefold.operators.rows import first_label, stack
+from carefold.operators.totals import sum_if
 from carefold.plans.facts import ALL_KINDS, VIRAL_LOAD, has_concept, home_facts, with_patient_uuid, with_results
+from carefold.sinks.audit import reject_reason
 from carefold.sources.landed import Sources
 
 _FACT = ["uuid", "location_uuid", "table_name"]
@@ -61,3 +64,49 @@ def reconcile(src: Sources, stored: Mapping[str, DataFrame]) -> DataFrame:
         F.count_if("agrees").alias("unchanged"),
         F.count_if(F.col("stored") > 1).alias("repeated_in_index"),
     )
+
+
+def refresh_preview(src: Sources, stored: Mapping[str, DataFrame]) -> DataFrame:
+    """What refreshing the ``stored`` fact tables would do to each facility's rows, without doing it.
+
+    A refresh trusts whatever a site delivers, so ``shrinks`` is the sign of a truncated backup
+    that is about to replace a complete one.
+    """
+    parts = []
+    for table, rows in stored.items():
+        side = F.when(reject_reason(table).isNull(), "new_rows").otherwise("rejected_rows")
+        parts.append(EXTRACTS[table](src).select(F.lit(table), "location_uuid", side, "copies"))
+        parts.append(rows.select(F.lit(table), "location_uuid", F.lit("stored_rows"), F.lit(1)))
+    sides = ("stored_rows", "new_rows", "rejected_rows")
+    before, after = F.col("stored_rows"), F.col("new_rows")
+    effect = first_label({"kept": after == 0, "added": before == 0, "shrinks": after < before, "replaced": F.lit(True)})
+    return (
+        stack(part.toDF("table_name", "location_uuid", "side", "copies") for part in parts)
+        .groupBy("table_name", "location_uuid")
+        .agg(*(sum_if(F.col("side") == side, F.col("copies")).alias(side) for side in sides))
+        .withColumn("effect", effect)
+    )
+
+
+def facts_without_patient(stored: Mapping[str, DataFrame], patients: DataFrame) -> DataFrame:
+    """Per ``stored`` fact table and facility, the rows whose patient the index does not know.
+
+    Facts are not limited to the cohort, so a report that joins them to the patient table
+    silently loses these rows.
+    """
+    per_patient = (
+        stack(rows.withColumn("table_name", F.lit(table)) for table, rows in stored.items())
+        .groupBy("patient_uuid", "table_name", "location_uuid")
+        .count()
+    )
+    known = patients.selectExpr("uuid AS patient_uuid", "TRUE AS known").distinct()
+    unknown = F.isnull("known")
+    return (
+        per_patient.join(known, "patient_uuid", "left")
+        .groupBy("table_name", "location_uuid")
+        .agg(
+            F.sum("count").alias("stored_rows"),
+            sum_if(unknown, F.col("count")).alias("orphaned_rows"),
+            F.count_if(unknown & F.isnotnull("patient_uuid")).alias("unknown_patients"),
+        )
+    )

@@ -1,8 +1,13 @@
-"""Faults of data entry: forms typed twice, forms typed late, and catch-all records."""
+"""Faults of data entry: forms typed twice, late or not at all, and catch-all records."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carefold import codes
+from carefold.functions.dates import wall_clock
+from carefold.functions.text import label
 from carefold.keys import ENCOUNTER, PATIENT, PERSON
 from carefold.operators.rows import live
 from carefold.operators.skew import broadcast_if_small, in_shared_groups
@@ -13,6 +18,11 @@ from carefold.sources.landed import Sources
 
 LATE_ENTRY_DAYS = 28
 OVERUSE_PERCENT = 2
+SERVICES = {
+    "clinic": codes.CLINICAL_ENCOUNTERS,
+    "laboratory": (codes.LABORATORY_ENCOUNTER,),
+    "pharmacy": (codes.PHARMACY_ENCOUNTER,),
+}
 
 _OCCASION = [*PATIENT, "encounter_type", "encounter_datetime"]
 _ANSWER = ["concept_id", "value_coded", "value_datetime", "value_numeric"]
@@ -24,10 +34,13 @@ def _content_digests(answers: DataFrame) -> DataFrame:
     It is the XOR of the answers' SHA-256 digests, which needs no order and no list of them.
     """
     time_in_full = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-    distinct = answers.select(*ENCOUNTER, *_ANSWER).distinct()
+    # Packing the key hides that the answers arrive partitioned by encounter. Spark is then free
+    # to split a huge encounter in the join before, and reduces it in parallel here.
+    distinct = answers.select(F.struct(*ENCOUNTER).alias("encounter"), *_ANSWER).distinct()
     digests = distinct.withColumn("digest", F.sha2(F.to_json(F.struct(*_ANSWER), time_in_full), 256))
     words = [F.conv(F.substring("digest", start, 15), 16, 10).cast("long") for start in (1, 16, 31)]
-    return digests.groupBy(ENCOUNTER).agg(F.concat_ws(":", *map(F.bit_xor, words)).alias("content"))
+    content = F.concat_ws(":", *map(F.bit_xor, words)).alias("content")
+    return digests.groupBy("encounter").agg(content).select("encounter.*", "content")
 
 
 def double_entries(src: Sources) -> DataFrame:
@@ -78,3 +91,22 @@ def overused_records(obs: DataFrame, percent: int = OVERUSE_PERCENT) -> DataFram
         .where(F.col("observations") * 100 >= F.col("database_rows") * percent)
         .select("source_db", "person_id", "observations", "database_rows")
     )
+
+
+def silent_services(src: Sources, cut_off: date) -> DataFrame:
+    """When each service of each listed database last entered a form before the cut-off.
+
+    A pharmacy that stops entering looks, in every other report, like patients dropping out.
+    """
+    services = {code: service for service, types in SERVICES.items() for code in types}
+    entered = (
+        src["encounter"]
+        .where(F.col("date_created") < wall_clock(cut_off))
+        .groupBy("source_db", label(F.col("encounter_type"), services).alias("service"))
+        .agg(F.max("date_created").alias("last_entry"))
+    )
+    expected = src["site_db"].select("source_db", F.explode(F.lit(list(SERVICES))).alias("service"))
+    days_silent = F.datediff(F.lit(cut_off), "last_entry")
+    return expected.join(entered, ["source_db", "service"], "left").withColumns(
+        {"days_silent": days_silent, "is_silent": F.coalesce(days_silent > codes.GRACE_DAYS, F.lit(True))}
+    )

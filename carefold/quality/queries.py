@@ -12,6 +12,7 @@ from carefold.quality import drift, entry, integrity, patients
 from carefold.runtime.folders import Folder
 from carefold.runtime.scratch import scratch_path, write_and_read
 from carefold.sinks.index import stored_rows
+from carefold.sinks.schemas import FACT_TABLES
 from carefold.sources.landed import Sources
 
 
@@ -21,6 +22,24 @@ def reconcile_index(spark: SparkSession, source_dir: str, index_dir: str | None
     return drift.reconcile(src, {kind.table: stored_rows(src, index_dir, kind.table) for kind in ALL_KINDS})
 
 
+def refresh_preview(spark: SparkSession, source_dir: str, index_dir: str | None = None) -> DataFrame:
+    """Each facility's stored, new and rejected fact rows, to catch a truncated backup before it is loaded."""
+    src = Sources(spark, source_dir)
+    return drift.refresh_preview(src, {table: stored_rows(src, index_dir, table) for table in FACT_TABLES})
+
+
+def facts_without_patient(spark: SparkSession, source_dir: str, index_dir: str | None = None) -> DataFrame:
+    """How many of the index's facts belong to nobody in its patient table."""
+    src = Sources(spark, source_dir)
+    facts = {table: stored_rows(src, index_dir, table) for table in FACT_TABLES}
+    return drift.facts_without_patient(facts, stored_rows(src, index_dir, "patient"))
+
+
+def silent_services(spark: SparkSession, source_dir: str, cut_off: date = CUT_OFF) -> DataFrame:
+    """Whether each database's clinic, laboratory and pharmacy are still entering forms."""
+    return entry.silent_services(Sources(spark, source_dir), cut_off)
+
+
 def source_integrity_report(spark: SparkSession, source_dir: str, report_dir: str | None = None) -> DataFrame:
     """Write out the orphaned, contradictory and impossibly dated rows, and count them per database."""
     target = Folder(spark, report_dir or scratch_path(spark, "integrity")) / "integrity_failures"

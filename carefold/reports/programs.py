@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carefold.keys import ENROLMENT, PATIENT
+from carefold.operators.rows import live
 from carefold.plans.facts import PICKUP, home_facts
 from carefold.plans.people import as_patient, live_people
-from carefold.plans.programs import program_states
+from carefold.plans.programs import with_enrolment
 from carefold.runtime.scratch import materialize
 from carefold.sources.landed import Sources
 
@@ -16,14 +17,16 @@ EARLY_DEATH_DAYS = 180
 
 
 def _dated_states(src: Sources) -> DataFrame:
-    return program_states(src).where("state IS NOT NULL AND start_date IS NOT NULL")
+    """One row per enrolment, state and start, with the furthest end. Repeats go before the join."""
+    dated = live(src["patient_state"]).where("state IS NOT NULL AND start_date IS NOT NULL")
+    furthest = F.max(F.coalesce("end_date", F.lit(date.max))).alias("end_date")
+    return with_enrolment(src, dated.groupBy(*ENROLMENT, "state", "start_date").agg(furthest))
 
 
 def state_transitions(src: Sources) -> DataFrame:
     """How often each site's enrolments pass from one state to the next, and how long that takes."""
-    steps = _dated_states(src).select(*ENROLMENT, "patient_id", "state", "start_date").distinct()
     in_order = Window.partitionBy(ENROLMENT).orderBy("start_date", "state")
-    moves = steps.select(
+    moves = _dated_states(src).select(
         *PATIENT,
         F.col("state").alias("from_state"),
         F.lead("state").over(in_order).alias("to_state"),
@@ -42,9 +45,7 @@ def state_timeline(src: Sources) -> DataFrame:
     A span runs from ``span_start`` up to but not on ``span_end``; null means without limit.
     Of overlapping states the latest to start wins, then the highest code.
     """
-    spells = _dated_states(src).groupBy(*PATIENT, "start_date", "state").agg(
-        F.max(F.coalesce("end_date", F.lit(date.max))).alias("end_date")
-    )
+    spells = _dated_states(src).groupBy(*PATIENT, "start_date", "state").agg(F.max("end_date").alias("end_date"))
     # A patient's list has at most one entry per calendar day and state code.
     listed = spells.groupBy(PATIENT).agg(F.collect_list(F.struct("start_date", "state", "end_date")).alias("spells"))
     edges = F.array_union(F.col("spells.start_date"), F.array_remove("spells.end_date", F.lit(date.max)))

@@ -14,6 +14,7 @@ from carefold.operators.ranking import rank_within
 from carefold.operators.totals import sums, with_subtotals
 from carefold.plans.cohort import care_events, summarise_cohort
 from carefold.plans.roster import patient_outcomes, with_personal_details
+from carefold.sinks.tables import from_folder_name, to_folder_name
 from carefold.sources.landed import Sources
 
 MILESTONE_MONTHS = (6, 12, 24)
@@ -111,10 +112,11 @@ def tracing_list(src: Sources, cut_off: date) -> DataFrame:
 
 def write_tracing_lists(calls: DataFrame, path: str) -> DataFrame:
     """Write a folder per site whose files, taken by name, are in call order; return them read back."""
-    order = ["source_db", "call_order"]
-    writer = calls.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite")
-    writer.option("partitionOverwriteMode", "static").partitionBy("source_db").parquet(path)
-    return calls.sparkSession.read.schema(calls.schema).parquet(path).select(calls.columns)
+    order, site = ["source_db", "call_order"], F.col("source_db")
+    arranged = calls.withColumn("source_db", to_folder_name(site)).orderBy(order)
+    arranged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("source_db").parquet(path)
+    written = calls.sparkSession.read.schema(calls.schema).parquet(path)
+    return written.withColumn("source_db", from_folder_name(site)).select(calls.columns)
 
 
 def time_to_dropout(outcomes: DataFrame, cut_off: date) -> DataFrame:

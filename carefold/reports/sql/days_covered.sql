@@ -1,7 +1,8 @@
 -- uses: drug_pickups
 WITH supplied AS (
     SELECT DISTINCT source_db, patient_id,
-           unnest(range(pickup_date, least(next_scheduled, DATE '2022-04-01'), INTERVAL 1 DAY))::DATE AS day, 1 AS covered
+           unnest(range(pickup_date, least(next_scheduled, DATE '2022-04-01'), INTERVAL 1 DAY))::DATE AS day,
+           1 AS covered
     FROM drug_pickups WHERE next_scheduled > pickup_date
 ), calendar AS (
     SELECT source_db, patient_id,

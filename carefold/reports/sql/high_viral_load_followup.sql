@@ -5,7 +5,8 @@ WITH followed AS (
                 ELSE 'no_followup' END AS outcome
     FROM test_days h
     LEFT JOIN test_days t
-      ON t.source_db = h.source_db AND t.patient_id = h.patient_id AND t.data_cv BETWEEN h.data_cv + 60 AND h.data_cv + 365
+      ON t.source_db = h.source_db AND t.patient_id = h.patient_id
+     AND t.data_cv BETWEEN h.data_cv + 60 AND h.data_cv + 365
     WHERE h.high
     GROUP BY h.source_db, h.patient_id, h.data_cv
 )

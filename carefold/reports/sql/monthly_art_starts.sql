@@ -1,6 +1,7 @@
 -- uses: default_locations, art_cohort
 WITH months AS (
-    SELECT source_db, unnest(generate_series(DATE '2019-01-01', DATE '2022-03-01', INTERVAL 1 MONTH))::DATE AS month_start
+    SELECT source_db,
+           unnest(generate_series(DATE '2019-01-01', DATE '2022-03-01', INTERVAL 1 MONTH))::DATE AS month_start
     FROM default_locations
 )
 SELECT source_db, month_start,

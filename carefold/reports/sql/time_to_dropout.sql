@@ -1,7 +1,7 @@
 -- uses: consolidated_roster, retention_status
 WITH followed AS (
     SELECT source_db,
-           greatest(coalesce(if(estado = 'ACTIVO EM TARV', DATE '2022-04-01', last_scheduled) - data_inicio, 0), 0) AS span,
+           greatest(if(estado = 'ACTIVO EM TARV', DATE '2022-04-01', last_scheduled) - data_inicio, 0) AS span,
            estado <> 'ACTIVO EM TARV' AND death = 0 AND coalesce(state, 'ABANDONO') = 'ABANDONO' AS dropped
     FROM consolidated_roster JOIN retention_status USING (source_db, patient_id, estado, data_inicio)
 ), steps AS (

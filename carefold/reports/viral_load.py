@@ -52,8 +52,10 @@ def care_cascade(src: Sources, cut_off: date) -> DataFrame:
         F.count_if(tested).alias("tested"),
         F.count_if(tested & F.col("suppressed")).alias("suppressed"),
     )
-    totals = with_subtotals(facilities, ["location_uuid"], *sums("started", "active", "tested", "suppressed"))
-    return totals.withColumns(
+    # A row of zeros without a facility makes the total appear even when nobody has started.
+    zeros = src.spark.sql("VALUES (NULL, 0, 0, 0, 0)")
+    totals = with_subtotals(facilities.union(zeros), ["location_uuid"], *sums(*facilities.columns[1:]))
+    return totals.where("location_uuid IS NOT NULL").withColumns(
         {"coverage": F.try_divide("tested", "active"), "suppression": F.try_divide("suppressed", "tested")}
     )
 
@@ -73,7 +75,8 @@ def tests_due(src: Sources, cut_off: date) -> DataFrame:
         _cohort_with_results(src, cut_off)
         .where(is_active())
         .withColumn("next_test", next_test)
-        .selectExpr("source_db", "patient_id", "next_test.*", "data_cv AS last_test", "last_scheduled AS next_appointment")
+        .withColumnsRenamed({"data_cv": "last_test", "last_scheduled": "next_appointment"})
+        .select("source_db", "patient_id", "next_test.*", "last_test", "next_appointment")
         .where(F.col("due_date") <= cut_off)
     )
 

@@ -55,6 +55,11 @@ def without_patients(database: str, location_uuid: str) -> Failure:
     return Failure(database, LOADING_PATIENTS, NO_PATIENTS, "patient", location_uuid)
 
 
+def entry_name(run_time: datetime, *step: str) -> str:
+    """The name under which one step of a run appends to the logs."""
+    return "-".join([f"{run_time:%Y%m%dT%H%M%S.%f}", *step])
+
+
 def error_rows(spark: SparkSession, run_time: datetime, failures: Iterable[Failure]) -> DataFrame:
     """Rows for ``error_logs``."""
     rows = [

@@ -39,7 +39,8 @@ INDEX_TABLES = {
     ),
 }
 
-DATA_TABLES = tuple(name for name in INDEX_TABLES if name != "location")
+FACT_TABLES = ("drug_pickup", "patient_visit", "viral_load", "patient_program")
+DATA_TABLES = ("patient", *FACT_TABLES, "person_attribute")
 
 _LOG_ENTRY = Schema.of(
     process_date="timestamp_ntz", process_type="string", record_count="bigint",

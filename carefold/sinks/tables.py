@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from carefold.operators.rows import literal_rows
 from carefold.runtime.folders import Folder, OwnFolder
+from carefold.runtime.scratch import staged
 from carefold.sources.schemas import Schema
 
 Partitions = Collection[str | None]
 
 _WHOLE = "part"
-# Spark files null and empty text under the same folder name, so empty text is given its own.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-_EMPTY_FOLDER = "__EMPTY__"
+_IN_HEX = "__"
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
 
@@ -29,11 +29,32 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in schema.types.items()))
 
 
+def to_folder_name(value: Column) -> Column:
+    """Text as a partition value that reads back unchanged through :func:`from_folder_name`.
+
+    Spark files empty text under null, and not every file system keeps accents, so such rare
+    values are written in hexadecimal.
+    """
+    is_unsafe = (value == "") | (F.length(value) != F.octet_length(value)) | value.startswith(_IN_HEX)
+    return F.when(is_unsafe, F.concat(F.lit(_IN_HEX), F.hex(value))).otherwise(value)
+
+
+def from_folder_name(name: Column) -> Column:
+    """Undo :func:`to_folder_name`."""
+    decoded = F.unhex(F.substr(name, F.lit(len(_IN_HEX) + 1))).cast("string")
+    return F.when(name.startswith(_IN_HEX), decoded).otherwise(name)
+
+
 def partition_folders(table: Folder, column: str) -> dict[str | None, Folder]:
     """The folder of each value of the column that a table is partitioned by."""
-    special = {_NULL_FOLDER: None, _EMPTY_FOLDER: ""}
-    values = {name: unquote(name.partition("=")[2]) for name in table.names() if name.startswith(f"{column}=")}
-    return {special.get(value, value): table / name for name, value in values.items()}
+
+    def value_of(folder: str) -> str | None:
+        name = unquote(folder.partition("=")[2])
+        if name == _NULL_FOLDER:
+            return None
+        return bytes.fromhex(name.removeprefix(_IN_HEX)).decode() if name.startswith(_IN_HEX) else name
+
+    return {value_of(folder): table / folder for folder in table.names() if folder.startswith(f"{column}=")}
 
 
 def _scan(folder: Folder, schema: Schema) -> DataFrame:
@@ -42,10 +63,6 @@ def _scan(folder: Folder, schema: Schema) -> DataFrame:
     return folder.spark.read.schema(schema.ddl).parquet(folder.path).selectExpr(*schema.names)
 
 
-def _swap(column: str, old: str, new: str) -> Column:
-    return F.when(F.col(column) == old, new).otherwise(F.col(column))
-
-
 class PartitionedTable:
     """A table whose rows are replaced a partition at a time.
 
@@ -68,7 +85,7 @@ class PartitionedTable:
         rows = _scan(self.folder, self.schema)
         if self.partition_by is None:
             return rows
-        rows = rows.withColumn(self.partition_by, _swap(self.partition_by, _EMPTY_FOLDER, ""))
+        rows = rows.withColumn(self.partition_by, from_folder_name(F.col(self.partition_by)))
         if partitions is None:
             return rows
         value = F.col(self.partition_by)
@@ -122,21 +139,32 @@ class PartitionedTable:
         copy.unmark(_READY)
         copy.remove()
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], superseded: DataFrame | None = None) -> None:
-        """Delete the stored rows with the keys of ``superseded``, by default ``rows``, and add ``rows``.
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add ``rows``, one per key, in place of the stored rows with the same ``keys``.
 
-        ``keys`` include the partition column, and only the partitions concerned are rewritten.
-        The arguments are read more than once, so pass results that are already computed.
+        The keys include the partition column, and only the partitions concerned are rewritten.
+        ``rows`` is read more than once, so pass a result that is already computed.
         """
-        gone = rows if superseded is None else superseded.select(*keys).distinct()
-        added = conform(rows, self.schema)
-        touched = self.partitions_of(rows if superseded is None else superseded)
-        if touched:
-            self.rewrite(lambda stored: stored.join(gone, list(keys), "left_anti").unionByName(added), touched)
+        self._exchange(rows, keys, rows)
+
+    def delete_and_insert(self, doomed: DataFrame, rows: DataFrame) -> None:
+        """Delete the stored rows that equal a row of ``doomed`` in all its columns, and add ``rows``.
+
+        ``doomed`` has the partition column, and covers every partition that ``rows`` belong to.
+        """
+        with staged(doomed.distinct()) as keys:
+            self._exchange(keys, keys.columns, rows)
+
+    def _exchange(self, doomed: DataFrame, keys: Sequence[str], rows: DataFrame) -> None:
+        def exchanged(stored: DataFrame) -> DataFrame:
+            return stored.join(doomed, list(keys), "left_anti").unionByName(conform(rows, self.schema))
+
+        if touched := self.partitions_of(doomed):
+            self.rewrite(exchanged, touched)
 
     def _publish(self, rows: DataFrame, rebalance: bool = True) -> None:
         column = self.partition_by or _WHOLE
-        value = _swap(column, "", _EMPTY_FOLDER) if self.partition_by else F.lit(_WHOLE)
+        value = to_folder_name(F.col(column)) if self.partition_by else F.lit(_WHOLE)
         rows = conform(rows, self.schema).withColumn(column, value)
         if rebalance:
             rows = rows.hint("rebalance", column) if self.partition_by else rows.hint("rebalance")

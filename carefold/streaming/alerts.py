@@ -66,7 +66,8 @@ def watch_viral_loads(observations: DataFrame, home: Folder) -> StreamJob:
     alerts = Journal(home / "alerts", ALERTS)
     standing = PartitionedTable(home / "standing_results", RESULTS, "source_db")
     is_count = (F.col("concept_id") == codes.VIRAL_LOAD_COPIES) & (F.col("value_numeric") >= 0)
-    counts = live(observations).where(is_count & F.isnotnull("obs_datetime")).withColumnRenamed("value_numeric", "copies")
+    dated = live(observations).where(is_count & F.isnotnull("obs_datetime"))
+    counts = dated.withColumnRenamed("value_numeric", "copies")
 
     def advance(arrived: DataFrame, batch: int) -> None:
         with staged(arrived) as results:

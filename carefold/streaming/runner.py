@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from carefold.runtime.folders import Folder
-from carefold.runtime.session import default_settings
+from carefold.runtime.session import default_settings, runs_locally
 from carefold.sources.schemas import Schema
 
 _STATE_ON_DISK = {
@@ -42,8 +42,12 @@ class StreamJob:
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the job with the arguments of Spark's ``trigger``, such as ``processingTime``."""
+        spark, settings = self.home.spark, dict(_STATE_ON_DISK)
+        if runs_locally(spark):
+            # Every shuffle partition is a state store, and Spark's default number is meant for a cluster.
+            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self.apply_batch)
-        with default_settings(self.home.spark, _STATE_ON_DISK):
+        with default_settings(spark, settings):
             return writer.option("checkpointLocation", (self.home / "checkpoint").path).trigger(**trigger).start()
 
     def catch_up(self) -> None:

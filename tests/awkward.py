@@ -26,7 +26,9 @@ LOCATIONS = [
 HOME_OF = {"hospital_quelvora": 0, "dolmarife_adultos": 1, "dolmarife_infantil": 1, "007": 5, "Zeta b+c=d": 6}
 TEXTS = ["", " ", " a ", "Z", "ção", 'say "a", b; c', "two\nlines\r\nthree\r", "\\N", "back\\n\\", "#", "🙂", "￮"]
 NAMES = ["João", "JOAO", "João", "Joana", "Joan", "Ana", "Anna", "Hanna ", "-", "", "Conceição"]
-BIRTHDATES = [date(1990, 1, 1), date(2007, 10, 3), date(2007, 10, 5), date(1900, 1, 1), date(2030, 1, 1), date(2021, 10, 1)]
+BIRTHDATES = [
+    date(1900, 1, 1), date(1990, 1, 1), date(2007, 10, 3), date(2007, 10, 5), date(2021, 10, 1), date(2030, 1, 1),
+]
 DAYS = [
     date(2018, 8, 31), date(2019, 2, 28), date(2019, 10, 1), date(2020, 2, 29), date(2020, 4, 1), date(2020, 8, 31),
     date(2021, 4, 1), date(2021, 10, 1), date(2022, 1, 1), date(2022, 3, 1), date(2022, 4, 1), date(2022, 6, 30),
@@ -68,10 +70,12 @@ class _Draws(random.Random):
 
 def _add_metadata(add, draw, shift):
     for position, (name, uuid) in enumerate(LOCATIONS):
-        add("site_metadata", entry_id=position + shift, kind="location", name=name, uuid=uuid, description=draw.pick(TEXTS))
+        place = {"name": name, "uuid": uuid, "description": draw.pick(TEXTS)}
+        add("site_metadata", entry_id=position + shift, kind="location", **place)
     for entry, locale in enumerate(["pt", "PT", "pt", "pt_BR", "en", None, "pt"]):
         add("site_metadata", entry_id=entry, kind="form", name=draw.pick([*TEXTS, "2000/01/01"]))
-        add("site_metadata", entry_id=entry, kind="concept_name", name=draw.choice(["Malária", "TB", None]), locale=locale)
+        cause = draw.choice(["Malária", "TB", None])
+        add("site_metadata", entry_id=entry, kind="concept_name", name=cause, locale=locale)
 
 
 def _add_people(add, draw):
@@ -79,7 +83,7 @@ def _add_people(add, draw):
         return draw.maybe(draw.choice(NAMES).encode(draw.choice(["utf-8", "latin-1"]), "ignore"))
 
     for person in range(1, PEOPLE + 1):
-        flags = {"voided": draw.voided(), "patient_voided": draw.voided()} if person > 1 else {"voided": 0, "patient_voided": 0}
+        flags = {flag: draw.voided() if person > 1 else 0 for flag in ("voided", "patient_voided")}
         add(
             "person", person_id=person, uuid=draw.maybe(f"p{draw.randrange(500)}" if person != 2 else ""),
             gender=draw.pick(["F", "M", " m ", "f", "U", ""]), birthdate=draw.pick(BIRTHDATES), **flags,
@@ -87,11 +91,13 @@ def _add_people(add, draw):
     for row in range(2 * PEOPLE):
         owner = {"person_id": draw.patient(), "voided": draw.voided()}
         number = draw.randrange(300)
-        add("person_name", person_name_id=row, given_name=raw_name(), middle_name=raw_name(), family_name=raw_name(), **owner)
+        parts = {part: raw_name() for part in ("given_name", "middle_name", "family_name")}
+        add("person_name", person_name_id=row, **parts, **owner)
         fields = ("county_district", "address1", "address2", "address5", "address6")
         add("person_address", person_address_id=row, **{name: draw.pick(TEXTS) for name in fields}, **owner)
         card = draw.pick([f"t/{number}", f"T {number}", f"84{number:07}", "00-0", "sem cartão", ""])
-        add("patient_identifier", patient_identifier_id=row, patient_id=draw.patient(), identifier=card, voided=draw.voided())
+        holder = {"patient_id": draw.patient(), "voided": draw.voided()}
+        add("patient_identifier", patient_identifier_id=row, identifier=card, **holder)
         phone = draw.pick([f"84{number:07}", f"+258 84-{number:07} (tia)", "000000000", "8412", "  ", "", "\t"])
         for _ in range(draw.choice([0, 1, 1, 2])):
             add("person_attribute", person_attribute_type_id=draw.pick([9, 9, 9, 12]), value=phone, **owner)
@@ -100,8 +106,9 @@ def _add_people(add, draw):
 def _add_programs(add, draw, home):
     for enrolment in range(PEOPLE):
         add(
-            "patient_program", patient_program_id=enrolment, uuid=draw.maybe(f"g{enrolment}"), patient_id=draw.patient(),
-            program_id=draw.pick([2] * 6 + [1]), location_id=draw.pick([home] * 9 + [home + 1]), voided=draw.voided(),
+            "patient_program", patient_program_id=enrolment, uuid=draw.maybe(f"g{enrolment}"),
+            patient_id=draw.patient(), program_id=draw.pick([2] * 6 + [1]),
+            location_id=draw.pick([home] * 9 + [home + 1]), voided=draw.voided(),
             date_enrolled=draw.maybe(draw.time()), date_completed=draw.choice([None, draw.time()]),
         )
     for _ in range(3 * PEOPLE):
@@ -138,7 +145,8 @@ def _add_encounters(add, draw, home):
 
     for _ in range(10 * PEOPLE):
         patient, kind, time = draw.patient(), draw.pick([18, 18, 18, 6, 6, 9, 13, 53, 5]), draw.maybe(draw.time())
-        answers = [_draw_answer(draw, draw.choice(CONCEPTS.get(kind, [5096, 856])), time) for _ in range(draw.randrange(4))]
+        concepts = CONCEPTS.get(kind, [5096, 856])
+        answers = [_draw_answer(draw, draw.choice(concepts), time) for _ in range(draw.randrange(4))]
         for _ in range(draw.choice([1, 1, 1, 1, 2, 3])):
             encounter = next(encounter_ids)
             add(
@@ -161,7 +169,9 @@ def _inherited_rows(draw):
     names = ["JoÃ£o", "JoÃ\x83Â£o", "JoÃ£o João", "JoÃ£o €", "João", "Ana", "", "Ã", "í\xa0\x80"]
     texts = {
         "patient": {"full_name": names, "gender": ["F"], "identifier": TEXTS, "patientid": range(PEOPLE)},
-        "viral_load": {"viral_load_value": ["40", ""], "viral_load_type": ["Numerico"], "origem_result": ["2000/01/01"]},
+        "viral_load": {
+            "viral_load_value": ["40", ""], "viral_load_type": ["Numerico"], "origem_result": ["2000/01/01"],
+        },
         "patient_program": {"estado": ["ABANDONO", "2000/01/01"]},
         "person_attribute": {"person_attribute_type": ["telefone"], "value": TEXTS},
     }

@@ -95,7 +95,8 @@ class Clinics:
     def site(self, database, home, facility=None):
         facility = facility or database
         self.add("site_db", source_db=database, default_location=facility)
-        self.add("site_metadata", source_db=database, entry_id=home, kind="location", name=facility, uuid=f"at-{facility}")
+        place = {"name": facility, "uuid": f"at-{facility}"}
+        self.add("site_metadata", source_db=database, entry_id=home, kind="location", **place)
 
     def person(self, person_id, source_db="north", **values):
         defaults = {"uuid": f"{source_db}-{person_id}", "patient_voided": 0}

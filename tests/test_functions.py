@@ -29,7 +29,8 @@ def test_bytes_are_read_as_utf8_where_valid_and_as_latin1_otherwise(check):
 
 
 def test_garbling_is_undone_once_and_only_for_a_whole_name(check):
-    cases = {"JoÃ£o": "João", "JoÃ\x83Â£o": "JoÃ£o", "João": "João", "JoÃ£o é": "JoÃ£o é", "JoÃ£o €": "JoÃ£o €", None: None}
+    unchanged = {name: name for name in ("João", "JoÃ£o é", "JoÃ£o €", "", None)}
+    cases = {"JoÃ£o": "João", "JoÃ\x83Â£o": "JoÃ£o", **unchanged}
     check(text.ungarble, "string", cases)
 
 
@@ -38,7 +39,8 @@ def test_only_spaces_count_as_blank(check):
 
 
 def test_folding_agrees_with_canonical_decomposition_on_all_of_unicode(check):
-    characters = "".join(chr(point) for point in range(sys.maxunicode) if point < 0x250 or unicodedata.decomposition(chr(point)))
+    everything = map(chr, range(sys.maxunicode))
+    characters = "".join(each for each in everything if each < "ɐ" or unicodedata.decomposition(each))
     letters = [part for part in unicodedata.normalize("NFD", characters) if part.isascii() and part.isalpha()]
     check(text.fold_letters, "string", {characters: "".join(letters).lower(), " Zé-Maria ": "zemaria", None: None})
 
@@ -57,7 +59,8 @@ def test_age_is_rounded_to_the_nearest_year(check):
 
 
 def test_a_patient_is_active_through_the_last_day_of_grace(check):
-    cases = {day("2022-03-04"): codes.ACTIVE, day("2022-03-03"): codes.LOST, day("2040-01-01"): codes.ACTIVE, None: codes.LOST}
+    active = dict.fromkeys([day("2022-03-04"), day("2040-01-01")], codes.ACTIVE)
+    cases = {**active, day("2022-03-03"): codes.LOST, None: codes.LOST}
     check(lambda due: clinical.retention_label(due, F.lit(date(2022, 4, 1))), "date", cases)
 
 

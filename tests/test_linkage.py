@@ -15,8 +15,8 @@ def add_phone(clinics, person, number, source_db="north"):
 
 
 def add_card(clinics, person, number, source_db="north"):
-    row = next(clinics.ids)
-    clinics.add("patient_identifier", source_db=source_db, patient_identifier_id=row, patient_id=person, identifier=number)
+    key = {"patient_identifier_id": next(clinics.ids), "source_db": source_db}
+    clinics.add("patient_identifier", **key, patient_id=person, identifier=number)
 
 
 def test_links_chain_across_kinds_of_key_but_need_the_same_birthdate(clinics):
@@ -25,7 +25,7 @@ def test_links_chain_across_kinds_of_key_but_need_the_same_birthdate(clinics):
         clinics.person(person, birthdate="2015-06-01" if person == 5 else "1990-01-01")
     for person, number in {2: "t11/19", 3: "T 11-19", 6: "841234567", 7: "0000", 8: "0000"}.items():
         add_card(clinics, person, number)
-    for person, number in {3: "841234567", 4: "+258 84 123 4567", 5: "841234567", 7: "000000000", 8: "000000000"}.items():
+    for person, number in {3: "841234567", 4: "+258 84 123 4567", 5: "841234567", 7: "0" * 9, 8: "0" * 9}.items():
         add_phone(clinics, person, number)
     masters = identity.master_identities(clinics.sources())
     assert rows_of(masters, "person_id", "master_db", "master_id", "cluster_size") == [
@@ -56,7 +56,8 @@ def test_scores_find_planted_duplicates_and_tell_relatives_apart(clinics):
     def register(source_db, person, given, family, born, street, phone, card):
         clinics.person(person, source_db, birthdate=born, gender="FM"[person % 2])
         owner = {"source_db": source_db, "person_id": person}
-        clinics.add("person_name", person_name_id=person, given_name=given.encode(), family_name=family.encode(), **owner)
+        name = {"given_name": given.encode(), "family_name": family.encode()}
+        clinics.add("person_name", person_name_id=person, **name, **owner)
         clinics.add("person_address", person_address_id=person, address5=street, **owner)
         add_phone(clinics, person, phone, source_db)
         add_card(clinics, person, card, source_db)
@@ -68,7 +69,10 @@ def test_scores_find_planted_duplicates_and_tell_relatives_apart(clinics):
         details = {**households[person // 3], "given": word(), "born": born, "card": f"T/{person}1"}
         register("north", person, **details)
         if person in moved:
-            slips = {"given": details["given"][:-1], "born": born + timedelta(days=1), "street": word(), "phone": None, "card": f"S/{person}1"}
+            slips = {
+                "given": details["given"][:-1], "born": born + timedelta(days=1), "street": word(),
+                "phone": None, "card": f"S/{person}1",
+            }
             register("south", person, **{**details, **dict(draw.sample(sorted(slips.items()), 2))})
     clinics.person(600)
 

@@ -54,7 +54,8 @@ def test_later_encounters_change_no_risk(spark, awkward_dir, tmp_path, query):
 
 def test_the_demand_forecast_is_close_to_what_happened(spark, data_dir):
     months = queries.pickup_demand_forecast(spark, f"{data_dir}/sf0.1").toArrow()
-    assert_same_rows(months.drop_columns("forecast").to_pylist(), run_sql(f"{data_dir}/sf0.1", definition("monthly_demand")))
+    demand = run_sql(f"{data_dir}/sf0.1", definition("monthly_demand"))
+    assert_same_rows(months.drop_columns("forecast").to_pylist(), demand)
     months = months.to_pandas()
     assert (months["forecast"] >= 0).all()
     assert (months["forecast"] - months["actual"]).abs().sum() <= 0.12 * months["actual"].sum()
@@ -77,7 +78,8 @@ def test_dropout_odds_minimise_the_penalised_loss(spark, awkward_dir):
         return [1, is_male, age < 15, 15 <= age <= 24, row["telefone"] is None, row["data_inicio"] >= date(2021, 4, 1)]
 
     roster = run_sql(awkward_dir, definition("consolidated_roster"))
-    examples = [row for row in roster if not row["death"] and row["state"] in (None, "ABANDONO") and row["idade_actual"] in range(111)]
+    expected_in_care = [row for row in roster if not row["death"] and row["state"] in (None, "ABANDONO")]
+    examples = [row for row in expected_in_care if row["idade_actual"] in range(111)]
     design = np.array([terms(row) for row in examples], dtype=float)
     lost = np.array([row["estado"] != "ACTIVO EM TARV" for row in examples])
 
@@ -104,7 +106,8 @@ def test_a_factor_that_separates_the_labels_gets_finite_points(spark):
 
 def test_segments_are_tight_and_hold_their_nearest_patients(spark, data_dir):
     patients = queries.attendance_segments(spark, f"{data_dir}/sf0.01").toArrow()
-    assert_same_rows(patients.drop_columns("segment").to_pylist(), run_sql(f"{data_dir}/sf0.01", definition("attendance_profiles")))
+    profiles = run_sql(f"{data_dir}/sf0.01", definition("attendance_profiles"))
+    assert_same_rows(patients.drop_columns("segment").to_pylist(), profiles)
     patients = patients.to_pandas()
     points, means = patients[SHARES].to_numpy(), patients.groupby("segment")[SHARES].mean()
     distances = ((points[:, None] - means.to_numpy()) ** 2).sum(axis=2)
@@ -115,5 +118,6 @@ def test_segments_are_tight_and_hold_their_nearest_patients(spark, data_dir):
 
 
 def test_fewer_distinct_profiles_give_fewer_segments(spark):
-    profiles = literal_rows(spark, [(0.0, 1.0, 0.0)] * 3 + [(0.5, 0.0, 1.0)], ", ".join(f"{name} double" for name in SHARES))
+    schema = ", ".join(f"{name} double" for name in SHARES)
+    profiles = literal_rows(spark, [(0.0, 1.0, 0.0)] * 3 + [(0.5, 0.0, 1.0)], schema)
     assert rows_of(segment_profiles(profiles), "missed_share", "segment") == [(0, 0), (1, 1), (1, 1), (1, 1)]

@@ -39,7 +39,9 @@ def test_observations_are_scanned_once_filtered_and_pruned(plan_of, name):
 
 
 def test_a_patient_timeline_is_shuffled_once_for_all_its_windows(plan_of):
-    assert len(re.findall(r"Exchange hashpartitioning\(patient_id#\w+, source_db#\d+, \d+\)", plan_of("medicine_runout"))) == 2
+    by_patient = r"Exchange hashpartitioning\(patient_id#\w+, source_db#\d+, \d+\)"
+    pickups_and_people = 2
+    assert len(re.findall(by_patient, plan_of("medicine_runout"))) == pickups_and_people
 
 
 def test_single_facts_meet_their_person_under_a_salt(plan_of):
@@ -48,4 +50,5 @@ def test_single_facts_meet_their_person_under_a_salt(plan_of):
 
 def test_intermediate_results_go_to_the_clusters_checkpoint_folder(spark):
     (file,) = materialize(spark.range(1).coalesce(1)).inputFiles()
-    assert (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()).removeprefix("file:") in file
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert shared.removeprefix("file:") in file

@@ -38,7 +38,7 @@ def assert_logs_are_complete(index, folder):
 
 
 def test_a_whole_refresh_leaves_a_full_audit_trail(spark, awkward_dir, index):
-    log = queries.refresh_whole_index(spark, awkward_dir, index.root.path)
+    log = queries.refresh_whole_index(spark, awkward_dir, index.root.path, RUN_TIME)
     assert_logs_are_complete(index, awkward_dir)
     for status, minutes in rows_of(log, "process_status", "elapsed_time"):
         assert minutes is None if status == "Initiated" else minutes == round(minutes, 2) >= 0
@@ -62,7 +62,8 @@ def test_a_site_that_loads_nothing_keeps_its_rows_and_a_second_run_changes_none(
     index.inherit(src["old_index"], ["drug_pickup"])
     for days_later in (0, 1):
         refresh.refresh(run_of(src, index, days_later), ["drug_pickup"])
-        assert rows_of(index["drug_pickup"].read(), "location_uuid", "uuid") == [("at-north", "new"), ("at-south", "old")]
+        stored = rows_of(index["drug_pickup"].read(), "location_uuid", "uuid")
+        assert stored == [("at-north", "new"), ("at-south", "old")]
     assert rows_of(index.rejects.read(), "location_uuid", "reject_reason") == [("at-south", "missing uuid")] * 2
     assert rows_of(index.transfer_log.read(), "location_uuid", "record_count") == [("at-north", 1)] * 2
 
@@ -133,7 +134,8 @@ def test_a_second_export_replaces_the_first(spark, clinics, tmp_path):
     rows, target = clinics.sources()["old_index"], Folder(spark, str(tmp_path))
     exchange.write_export(rows, "drug_pickup", target)
     exchange.write_export(rows.where("location_uuid = 'south'"), "drug_pickup", target)
-    assert rows_of(exchange.read_export(target, "drug_pickup")) == [("2021/03/09", "2000/01/01", "2000/01/01", "south", "")]
+    exported = rows_of(exchange.read_export(target, "drug_pickup"))
+    assert exported == [("2021/03/09", "2000/01/01", "2000/01/01", "south", "")]
 
 
 def test_the_command_line_refreshes_chosen_sites_with_those_at_their_facility(clinics, index):
@@ -158,5 +160,6 @@ def test_the_command_line_lists_and_runs_queries(spark, clinics, tmp_path, capsy
     clinics.person(1)
     clinics.pickup(1, "2023-01-01", None)
     output = str(tmp_path / "cohort")
-    assert cli.main(["query", "art_cohort", "--source", clinics.folder(), "--cut-off", "2023-01-01", "--output", output]) == 0
+    options = ["--source", clinics.folder(), "--cut-off", "2023-01-01", "--output", output]
+    assert cli.main(["query", "art_cohort", *options]) == 0
     assert rows_of(spark.read.parquet(output), "patient_id") == [1]

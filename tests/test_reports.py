@@ -30,8 +30,10 @@ def test_leftover_medicine_is_carried_forward_but_days_without_are_not_made_up(c
 
 def test_a_pickup_without_supply_does_not_split_a_gap(clinics):
     clinics.person(1)
-    for came, due in [("2021-03-01", "2021-04-11"), ("2021-04-05", "2021-04-08"), ("2021-09-01", None), ("2022-03-27", "2023-01-01")]:
-        clinics.pickup(1, came, due)
+    clinics.pickup(1, "2021-03-01", "2021-04-11")
+    clinics.pickup(1, "2021-04-05", "2021-04-08")
+    clinics.pickup(1, "2021-09-01", None)
+    clinics.pickup(1, "2022-03-27", "2023-01-01")
     covered = adherence.days_covered(clinics.sources(), CUT_OFF)
     assert rows_of(covered, "period_days", "covered_days", "longest_gap") == [(365, 15, 350)]
 
@@ -41,9 +43,8 @@ def test_a_status_lapses_in_months_without_events(clinics):
     clinics.pickup(1, "2021-01-10", "2021-02-01")
     clinics.pickup(1, "2021-07-01", "2021-07-20")
     periods = history.status_periods(clinics.sources(), day("2021-01-01"), day("2021-12-01"))
-    assert [(start.month, end and end.month, status) for start, end, status in rows_of(periods, "valid_from", "valid_to", "estado")] == [
-        (2, 4, ACTIVE), (4, 7, LOST), (7, 9, ACTIVE), (9, None, LOST),
-    ]
+    months = periods.selectExpr("month(valid_from) AS first", "month(valid_to) AS next", "estado")
+    assert rows_of(months) == [(2, 4, ACTIVE), (4, 7, LOST), (7, 9, ACTIVE), (9, None, LOST)]
 
 
 def test_adding_a_month_to_the_history_twice_changes_nothing(spark, tmp_path):
@@ -60,10 +61,10 @@ def test_adding_a_month_to_the_history_twice_changes_nothing(spark, tmp_path):
 
 def test_each_sites_tracing_list_is_written_in_call_order(spark, awkward_dir, tmp_path):
     sizes = queries.tracing_list(spark, awkward_dir, str(tmp_path)).groupBy("source_db").count()
-    lists = [
-        [order for file in sorted(site.glob("*.parquet")) for order in pq.ParquetFile(file).read()["call_order"].to_pylist()]
-        for site in tmp_path.glob("*/source_db=*")
-    ]
+    lists = []
+    for site in tmp_path.glob("*/source_db=*"):
+        files = [pq.ParquetFile(file).read() for file in sorted(site.glob("*.parquet"))]
+        lists.append([order for file in files for order in file["call_order"].to_pylist()])
     assert sorted(lists) == [list(range(1, size + 1)) for size in rows_of(sizes, "count")]
 
 
@@ -77,7 +78,8 @@ def test_estimated_patients_are_within_five_percent_in_every_row(spark, folder):
 
 def test_estimated_quantiles_are_values_of_nearly_the_right_rank(spark, folder):
     estimated = {row[:2]: row for row in queries.approx_viral_load_quantiles(spark, folder).collect()}
-    groups = {(row["location_uuid"], row["test_year"]): row["counts"] for row in run_sql(folder, definition("viral_load_counts"))}
+    exact = run_sql(folder, definition("viral_load_counts"))
+    groups = {(row["location_uuid"], row["test_year"]): row["counts"] for row in exact}
     assert estimated.keys() == groups.keys()
     for key, values in groups.items():
         row = estimated[key]

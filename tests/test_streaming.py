@@ -69,7 +69,7 @@ def encounter(number, time, **values):
     return {**usual, "encounter_id": number, "encounter_datetime": time, **values}
 
 
-def appointment(number, encounter_id, due=None, **values):
+def answer(number, encounter_id, due=None, **values):
     usual = {"person_id": 1, "concept_id": 5096, "uuid": f"obs-{number}"}
     return {**usual, "obs_id": number, "encounter_id": encounter_id, "value_datetime": due, **values}
 
@@ -79,8 +79,8 @@ def test_a_pickup_is_loaded_once_whichever_half_comes_first(spark, clinics, home
     src = clinics.sources()
     pickups = run(
         lambda: loads.load_pickups(stream("encounter"), stream("obs"), src, home),
-        {"encounter": [encounter(1, "2040-01-01")], "obs": [appointment(2, 2), appointment(3, 99)]},
-        {"encounter": [encounter(2, "2019-01-01")], "obs": [appointment(1, 1), appointment(4, 1, uuid=None)]},
+        {"encounter": [encounter(1, "2040-01-01")], "obs": [answer(2, 2), answer(3, 99)]},
+        {"encounter": [encounter(2, "2019-01-01")], "obs": [answer(1, 1), answer(4, 1, uuid=None)]},
     )
     assert rows_of(pickups, "obs_id", "pickup_date") == [(1, day("2040-01-01")), (2, day("2019-01-01"))]
     assert rows_of(spark.read.parquet((home / "rejects").path), "reject_reason") == ["missing uuid"]
@@ -88,7 +88,7 @@ def test_a_pickup_is_loaded_once_whichever_half_comes_first(spark, clinics, home
 
 def test_only_the_first_copy_of_an_observation_is_kept(home, stream, run):
     def copies(*uuids, start):
-        return {"obs": [appointment(number, 1, uuid=uuid) for number, uuid in enumerate(uuids, start)][::-1]}
+        return {"obs": [answer(number, 1, uuid=uuid) for number, uuid in enumerate(uuids, start)][::-1]}
 
     kept = run(
         lambda: loads.load_distinct_observations(stream("obs"), home),
@@ -105,8 +105,8 @@ def test_a_nearer_appointment_arriving_later_does_not_lower_the_status(clinics,
     src = clinics.sources()
     statuses = run(
         lambda: status.track_retention(stream("obs"), src, CUT_OFF, home),
-        {"obs": [appointment(1, 1, "2022-03-04"), appointment(2, 2, "2022-03-03")]},
-        {"obs": [appointment(3, 1, "2022-02-01")]},
+        {"obs": [answer(1, 1, "2022-03-04"), answer(2, 2, "2022-03-03")]},
+        {"obs": [answer(3, 1, "2022-02-01")]},
     )
     assert rows_of(statuses, "patient_id", "appointments", "estado") == [(1, 2, ACTIVE), (2, 1, LOST)]
 
@@ -117,7 +117,9 @@ def test_a_mistyped_year_does_not_shut_out_late_forms(home, stream, run):
         {"encounter": [encounter(1, "2021-12-04 10:00"), encounter(2, "2041-01-01")]},
         {"encounter": [encounter(3, "2021-12-04"), encounter(4, None)]},
     )
-    assert rows_of(days, "activity_date", "encounters", "entered_late") == [(day("2021-12-04"), 2, 1), (day("2041-01-01"), 1, 0)]
+    assert rows_of(days, "activity_date", "encounters", "entered_late") == [
+        (day("2021-12-04"), 2, 1), (day("2041-01-01"), 1, 0),
+    ]
 
 
 def test_a_late_form_joins_two_episodes(home, stream, run):
@@ -134,7 +136,7 @@ def test_a_late_form_joins_two_episodes(home, stream, run):
 def test_alerts_follow_crossings_and_ignore_stale_results(home, stream, run):
     def results(*taken, start):
         rows = [
-            {"obs_id": number, "person_id": 1, "concept_id": 856, "obs_datetime": f"2021-0{month}-01", "value_numeric": copies}
+            answer(number, None, concept_id=856, obs_datetime=f"2021-0{month}-01", value_numeric=copies)
             for number, (month, copies) in enumerate(taken, start)
         ]
         return {"obs": rows}
@@ -156,7 +158,7 @@ def test_only_a_newer_backup_with_rows_replaces_a_listed_database(clinics, home,
     site_db = clinics.sources()["site_db"]
     stored = run(
         lambda: backups.follow_backups(home / "inbox" / "backup", site_db, home),
-        {"backup": backup("north", "2021-01-01", 1, 2) + backup("south", "2021-01-01", 1) + backup("other", "2021-01-01", 1)},
+        {"backup": [row for database in ("north", "south", "other") for row in backup(database, "2021-01-01", 1)]},
         {"backup": backup("north", "2022-01-01", 2, 3) + backup("south", "2022-01-01", None)},
         {"backup": backup("north", "2022-01-01", 4) + backup("south", "2020-01-01", 5)},
     )

@@ -30,11 +30,11 @@ def test_a_missing_table_reads_as_empty_with_its_schema(table):
 
 
 def test_partition_values_come_back_as_they_were(table, frame):
-    sites = [None, "", " ", "007", "A", "a", "a/b=%41+"]
+    sites = [None, "", " ", "007", "A", "__41", "a", "a/b=%41+", "são"]
     table.replace(frame(*((site, 1, "x") for site in sites)))
     assert rows_of(table.read(), "site") == sites
     assert rows_of(table.read([None, "007"]), "site") == [None, "007"]
-    table.clear(["", "a/b=%41+"])
+    table.clear(["", "__41", "a/b=%41+", "são"])
     assert rows_of(table.read(), "site") == [None, " ", "007", "A", "a"]
 
 
@@ -48,16 +48,17 @@ def test_other_partitions_are_neither_rewritten_nor_read(table, frame, tmp_path)
     assert untouched.exists()
 
 
-def test_an_upsert_inserts_updates_and_can_empty_a_partition(table, frame):
+def test_a_merge_inserts_updates_and_can_empty_a_partition(table, frame):
     table.replace(frame(("a", 1, "old"), ("a", 1, "old"), ("a", None, "old"), ("b", 1, "old"), (None, 1, "old")))
     rows = frame(("a", 1, "new"), ("c", 1, "new"))
-    table.upsert(rows, ["site", "key"], superseded=rows.union(frame(("b", 1, None))))
+    table.delete_and_insert(rows.union(frame(("b", 1, None))).drop("value"), rows)
     assert rows_of(table.read()) == [(None, 1, "old"), ("a", None, "old"), ("a", 1, "new"), ("c", 1, "new")]
 
 
 def test_a_failed_write_leaves_the_old_rows(table, frame):
     def failing(rows):
-        return rows.repartition(2).withColumn("value", F.when(F.col("site") == "b", F.raise_error("lost")).otherwise("new"))
+        value = F.when(F.col("site") == "b", F.raise_error("lost")).otherwise("new")
+        return rows.repartition(2).withColumn("value", value)
 
     old = [("a", 1, "old"), ("b", 1, "old")]
     table.replace(frame(*old))
