@@ -1,4 +1,4 @@
-"""The reporting calendar that the ready-made queries use unless they are given other dates."""
+"""The dates and databases that the ready-made queries use unless they are given others."""
 
 from datetime import date, datetime
 
@@ -19,3 +19,9 @@ CHANGES_SINCE = datetime(2019, 10, 1)
 
 TRAINING_END = date(2021, 10, 1)
 """Risk models learn from what happened before this day and score what comes after."""
+
+HOSPITALS = ("hospital_quelvora", "dolmarife_adultos", "dolmarife_infantil")
+"""The databases whose patients a site lookup fetches."""
+
+LATE_BACKUPS = ("tazimbra", "dolmarife_adultos", "fulmezia", "zundalira")
+"""The databases that a refresh of selected sites covers."""

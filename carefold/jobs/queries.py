@@ -13,7 +13,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carefold.defaults import CHANGES_SINCE, CUT_OFF, RUN_TIME
+from carefold.defaults import CHANGES_SINCE, CUT_OFF, LATE_BACKUPS, RUN_TIME
 from carefold.jobs import changes, drill, exchange, refresh, repairs
 from carefold.jobs.run import Run
 from carefold.operators.rows import stack
@@ -30,8 +30,6 @@ from carefold.sinks.schemas import DATA_TABLES, FACT_TABLES, INDEX_TABLES
 from carefold.sources.jdbc import Database, read_table
 from carefold.sources.landed import Sources
 
-LATE_BACKUPS = ("tazimbra", "dolmarife_adultos", "fulmezia", "zundalira")
-
 
 def _start(
     src: Sources,

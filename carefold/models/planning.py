@@ -55,12 +55,10 @@ def caseload_projection(src: Sources, cut_off: date, months: int = PROJECTED_MON
     )
 
 
-def demand_forecast(src: Sources, first_month: date, months: int = FORECAST_MONTHS) -> DataFrame:
-    """Each site's pharmacy attendance in the months from ``first_month``: forecast from before, and actual.
+def _attendance_patterns(src: Sources, first_month: date, months: int) -> DataFrame:
+    """Each site's pickups, counted by the months in which the patient came, was due, and came next.
 
-    Attendance has two parts: patients who keep an appointment that is already booked, and all
-    others, who come in proportion to the site's recent attendance. Both rates are learnt for
-    each distance ahead by standing at the start of each month of the past year, over all sites.
+    Months are numbered from ``first_month``, and a next pickup from then on is not known.
     """
 
     def month_of(day: Column | str) -> Column:
@@ -73,34 +71,55 @@ def demand_forecast(src: Sources, first_month: date, months: int = FORECAST_MONT
         month_of("due_date").alias("due"),
         F.when(came_next < 0, came_next).alias("came_next"),
     )
-    ahead = F.explode(F.sequence(F.lit(0), F.lit(months - 1))).alias("ahead")
+    return pickups.groupBy(pickups.columns).count()
+
+
+def _each_month_ahead(months: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(months - 1))).alias("ahead")
+
+
+def _outlooks(patterns: DataFrame, months: int) -> DataFrame:
+    """What each site knew at the start of each ``origin`` month about a month ``ahead``, and what happened."""
     origin, came, count = F.col("origin"), F.col("came"), F.col("count")
     target = origin + F.col("ahead")
-    booked = (came < origin) & (F.coalesce("came_next", origin) >= origin) & (F.col("due") == target)
-    outlooks = (
-        pickups.groupBy(pickups.columns)
-        .count()
-        .withColumn("origin", F.explode(F.sequence(F.lit(-LEARNING_MONTHS), F.lit(0))))
-        .select("*", ahead)
+    is_latest = (came < origin) & (F.coalesce("came_next", origin) >= origin)
+    is_booked = is_latest & (F.col("due") == target)
+    return (
+        patterns.withColumn("origin", F.explode(F.sequence(F.lit(-LEARNING_MONTHS), F.lit(0))))
+        .select("*", _each_month_ahead(months))
         .groupBy("source_db", "origin", "ahead")
         .agg(
-            sum_if(came == target, count).alias("actual"),
-            sum_if(booked, count).alias("booked"),
-            sum_if(booked & (F.col("came_next") == target), count).alias("kept"),
             sum_if(came.between(origin - _RECENT_MONTHS, origin - 1), count).alias("recent"),
+            sum_if(is_booked, count).alias("booked"),
+            sum_if(is_booked & (F.col("came_next") == target), count).alias("kept"),
+            sum_if(came == target, count).alias("actual"),
         )
     )
 
+
+def demand_forecast(src: Sources, first_month: date, months: int = FORECAST_MONTHS) -> DataFrame:
+    """Each site's pharmacy attendance in the months from ``first_month``: forecast from before, and actual.
+
+    Attendance has two parts: patients who keep an appointment that is already booked, and all
+    others, who come in proportion to the site's recent attendance. Both rates are learnt for
+    each distance ahead by standing at the start of each month of the past year, over all sites.
+    """
+    first_month = first_month.replace(day=1)
+    is_example = F.expr("origin + ahead < 0 AND recent > 0")
+
     def learnt(name: str) -> Column:
-        return F.sum(F.when((target < 0) & (F.col("recent") > 0), F.col(name))).over(Window.partitionBy("ahead"))
+        return F.sum(F.when(is_example, F.col(name))).over(Window.partitionBy("ahead"))
 
     keeping = F.coalesce(F.try_divide(learnt("kept"), learnt("booked")), F.lit(0.0))
     unbooked = F.coalesce(F.try_divide(learnt("actual") - learnt("kept"), learnt("recent")), F.lit(1 / _RECENT_MONTHS))
-    forecast = keeping * F.col("booked") + unbooked * F.col("recent")
-    forecasts = outlooks.withColumn("forecast", forecast).where(origin == 0)
+    forecasts = (
+        _outlooks(_attendance_patterns(src, first_month, months), months)
+        .withColumn("forecast", keeping * F.col("booked") + unbooked * F.col("recent"))
+        .where("origin = 0")
+    )
     month_start = F.add_months(F.lit(first_month), F.col("ahead")).alias("month_start")
     return (
-        src.sites.select("source_db", ahead)
+        src.sites.select("source_db", _each_month_ahead(months))
         .join(forecasts, ["source_db", "ahead"], "left")
         .select("source_db", month_start, "actual", "forecast")
         .fillna(0)

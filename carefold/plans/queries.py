@@ -6,14 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from carefold import codes
-from carefold.defaults import CUT_OFF
+from carefold.defaults import CUT_OFF, HOSPITALS
 from carefold.functions.dates import months_later
 from carefold.plans import cohort, facts, lookups, people, programs, roster
 from carefold.sinks.index import Index, stored_rows
 from carefold.sources.landed import Sources
 
-HOSPITALS = ("hospital_quelvora", "dolmarife_adultos", "dolmarife_infantil")
-
 
 def default_locations(spark: SparkSession, source_dir: str) -> DataFrame:
     """The facility that each listed database belongs to."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carefold.operators.rows import literal_rows, stack
 from carefold.sources.landed import SchemaError
-from carefold.sources.schemas import SOURCE_TABLES
+from carefold.sources.schemas import SOURCE_TABLES, Schema
 
 
 def stack_deliveries(spark: SparkSession, table: str, paths: Sequence[str]) -> DataFrame:
@@ -19,11 +19,11 @@ def stack_deliveries(spark: SparkSession, table: str, paths: Sequence[str]) -> D
     schema = SOURCE_TABLES[table]
     deliveries = [literal_rows(spark, [], schema.ddl)]
     for path in paths:
-        rows = spark.read.parquet(path)
-        known = {name: kind for name, kind in rows.dtypes if name in schema.types}
+        known = {name: kind for name, kind in spark.read.parquet(path).dtypes if name in schema.types}
         faulty = [name for name in schema.required if name not in known]
-        faulty += [name for name, kind in known.items() if kind != schema.types[name]]
+        faulty += [name for name, kind in known.items() if not schema.accepts(name, kind)]
         if faulty:
             raise SchemaError(f"{path} lacks or mistypes {', '.join(faulty)}")
-        deliveries.append(rows.select(*known))
+        delivered = Schema({name: schema.types[name] for name in known})
+        deliveries.append(spark.read.schema(delivered.ddl).parquet(path))
     return stack(deliveries)

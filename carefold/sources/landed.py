@@ -130,7 +130,7 @@ def _violations(stored: DataFrame, table: str) -> list[str]:
     mismatches = [
         f"{table}.{name} must be {kind}, but is {types.get(name, 'missing')}"
         for name, kind in schema.types.items()
-        if types.get(name) != kind
+        if not schema.accepts(name, types.get(name))
     ]
     if mismatches:
         return mismatches

@@ -4,6 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+# Stored types that Spark reads as a declared one without loss.
+_READABLE_AS = {
+    "bigint": ("tinyint", "smallint", "int"),
+    "int": ("tinyint", "smallint"),
+    "double": ("float",),
+    "timestamp_ntz": ("timestamp",),
+}
+
 
 @dataclass(frozen=True)
 class Schema:
@@ -27,6 +35,11 @@ class Schema:
         """The schema as Spark's readers take it."""
         return ", ".join(f"`{name}` {kind}" for name, kind in self.types.items())
 
+    def accepts(self, column: str, stored_type: str | None) -> bool:
+        """Whether values stored with the given type can be read as the declared column."""
+        declared = self.types[column]
+        return stored_type == declared or stored_type in _READABLE_AS.get(declared, ())
+
     def named(self, kind: str) -> list[str]:
         """Names of the columns of one type."""
         return [name for name in self.types if self.types[name] == kind]
