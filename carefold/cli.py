@@ -12,16 +12,18 @@ from pyspark.sql import SparkSession
 
 from carefold.catalog import QUERIES
 from carefold.jobs import refresh
-from carefold.jobs.landing import LANDED_TABLES, LandingZone, land_databases, land_dumps
+from carefold.jobs.bucketing import bucket_sources
+from carefold.jobs.delivery import deliver
+from carefold.jobs.landing import LandingZone, land_databases, land_dumps
 from carefold.jobs.run import Run
 from carefold.runtime.folders import Folder
 from carefold.runtime.session import build_session
-from carefold.sinks.database import publish_table
 from carefold.sinks.index import Index
 from carefold.sinks.schemas import DATA_TABLES, INDEX_TABLES
 from carefold.sources.dumps import read_site_list
 from carefold.sources.jdbc import Database
 from carefold.sources.landed import Sources
+from carefold.sources.schemas import LANDED_TABLES
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +45,11 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> None:
         land_databases(zone, connections, args.tables, args.run_time)
 
 
+def _bucket(spark: SparkSession, args: argparse.Namespace) -> None:
+    snapshot = bucket_sources(Sources(spark, args.source), args.database, args.buckets)
+    log.info("read the snapshot with --source %s", snapshot.root)
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     src, index = Sources(spark, args.source), Index(spark, args.index)
     refresh.check_request(src, args.jobs)
@@ -55,8 +62,9 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    index, database, run_time = Index(spark, args.index), _database(args.connection), datetime.now()
     for table in args.tables:
-        publish_table(Index(spark, args.index)[table].read(), _database(args.connection), table)
+        deliver(index[table].read(), database, table, index.rejects, run_time)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -76,7 +84,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--source", required=True, help="folder of the landed source tables")
+    shared.add_argument("--source", required=True, help="folder of the landed source tables, or catalog:DATABASE")
     shared.add_argument(
         "--run-time",
         type=datetime.fromisoformat,
@@ -94,6 +102,11 @@ def _parser() -> argparse.ArgumentParser:
     land.add_argument("--tables", nargs="+", choices=LANDED_TABLES, default=list(LANDED_TABLES))
     land.set_defaults(action=_land)
 
+    bucket = commands.add_parser("bucket", parents=[shared], help="snapshot the sources as bucketed catalog tables")
+    bucket.add_argument("--database", required=True, help="database in Spark's catalog that takes the new tables")
+    bucket.add_argument("--buckets", required=True, type=int, help="about one per 256 MB of observations")
+    bucket.set_defaults(action=_bucket)
+
     update = commands.add_parser("refresh", parents=[shared], help="refresh the index from the source folder")
     update.add_argument("--index", required=True, help="folder of the index")
     update.add_argument("--cut-off", type=date.fromisoformat, help="date of the roster; default: that of the run")
@@ -123,8 +136,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status: 2 if the request or its input is refused."""
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, query in QUERIES.items():
-            print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
+        print("\n".join(f"{name:30}{inspect.getdoc(query).splitlines()[0]}" for name, query in QUERIES.items()))
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("carefold").setLevel(logging.INFO)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from carefold.defaults import CHANGES_SINCE, CUT_OFF, LATE_BACKUPS, RUN_TIME
 from carefold.jobs import changes, drill, exchange, refresh, repairs
+from carefold.jobs.delivery import deliver
 from carefold.jobs.run import Run
 from carefold.operators.rows import stack
 from carefold.plans import facts
@@ -22,9 +23,8 @@ from carefold.plans.cohort import art_cohort
 from carefold.plans.roster import INDEX_NAMES, patient_roster
 from carefold.runtime.concurrency import map_concurrently
 from carefold.runtime.folders import Folder
-from carefold.runtime.scratch import materialize, scratch_path, staged
-from carefold.sinks.audit import split_rejects
-from carefold.sinks.database import create_trial_table, publish_table, trial_database
+from carefold.runtime.scratch import materialize, scratch_path
+from carefold.sinks.database import create_trial_table, trial_database
 from carefold.sinks.index import Index
 from carefold.sinks.schemas import DATA_TABLES, FACT_TABLES, INDEX_TABLES
 from carefold.sources.jdbc import Database, read_table
@@ -263,8 +263,5 @@ def publish_to_index_database(
             create_trial_table(spark, trial, table, INDEX_TABLES[table])
             return materialize(publish_to_index_database(spark, source_dir, index_dir, run_time, trial, table))
     run = _start(Sources(spark, source_dir), index_dir, [], run_time)
-    with staged(facts.extract(run.src, kinds[table])) as rows:
-        sound, rejected = split_rejects(rows, table, run.run_time)
-        run.index.rejects.append(run.entry(table, "database"), rejected)
-        publish_table(sound, database, table)
+    deliver(facts.extract(run.src, kinds[table]), database, table, run.index.rejects, run.run_time)
     return read_table(spark, database, table, INDEX_TABLES[table])

@@ -33,6 +33,7 @@ def clear_sentinel_dates(index: Index) -> None:
 
     def clear(table: str) -> None:
         stored, columns = index[table], SENTINEL_COLUMNS[table]
+        stored.recover()
         marked = stored.read().where(f"DATE '{codes.SENTINEL_DATE}' IN ({', '.join(columns)})")
         if affected := stored.partitions_of(marked):
             stored.rewrite(lambda rows: sentinel_to_null(rows, columns), affected)
@@ -46,6 +47,7 @@ def repair_garbled_names(index: Index) -> DataFrame:
     Only the facilities that have such names are rewritten.
     """
     patients = index["patient"]
+    patients.recover()
     mended = ungarble(F.col("full_name"))
     report = materialize(
         patients.read().select(

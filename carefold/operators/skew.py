@@ -21,12 +21,15 @@ _SALTS = "_salts"
 _BITS_IN_LONG = 64
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``rows``, computed once and broadcast if they are few; otherwise left to a shuffle join."""
+def local_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``rows`` as a local table that is computed once, if they are few; otherwise unchanged."""
     head = rows.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+    return rows if head.num_rows > max_rows else rows.sparkSession.createDataFrame(head, rows.schema)
+
+
+def broadcast_if_local(rows: DataFrame) -> DataFrame:
+    """Broadcast what :func:`local_if_small` has found small, and leave the rest to a shuffle join."""
+    return F.broadcast(rows) if rows.isLocal() else rows
 
 
 def below_broadcast_threshold(rows: DataFrame) -> bool:
@@ -45,7 +48,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], shares: int = KEY_SHARES) ->
     sampled = min(total, _SAMPLE_ROWS)
     filled = F.ceil(F.count("*") * (shares / sampled)).cast("int").alias(_SALTS)
     counted = rows.select(*keys).sample(sampled / total, seed=0).groupBy(*keys).agg(filled)
-    return counted.where(F.col(_SALTS) > 1).transform(broadcast_if_small)
+    return broadcast_if_local(local_if_small(counted.where(F.col(_SALTS) > 1)))
 
 
 def salted_join(

@@ -52,7 +52,7 @@ def order_program_history(history: DataFrame) -> DataFrame:
     tie = [*PATIENT, "recency"]
     ranks = rank_within(rows.groupBy(tie).count(), ["source_db"], ["patient_id", "recency"], "count")
     details = [name for name in history.columns if name not in PATIENT]
-    return rows.join(materialize(ranks), tie).select(
+    return rows.join(ranks, tie).select(
         "source_db", "patient_id", F.col("rank").alias("sort_rank"), *details
     )
 

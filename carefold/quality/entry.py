@@ -10,7 +10,7 @@ from carefold.functions.dates import wall_clock
 from carefold.functions.text import label
 from carefold.keys import ENCOUNTER, PATIENT, PERSON
 from carefold.operators.rows import live
-from carefold.operators.skew import broadcast_if_small, in_shared_groups
+from carefold.operators.skew import broadcast_if_local, in_shared_groups, local_if_small
 from carefold.operators.totals import sum_if
 from carefold.reports.estimates import QUANTILES
 from carefold.runtime.scratch import materialize
@@ -83,11 +83,11 @@ def entry_delays(obs: DataFrame) -> DataFrame:
 
 def overused_records(obs: DataFrame, percent: int = OVERUSE_PERCENT) -> DataFrame:
     """The records that hold at least ``percent`` of their database's observations."""
-    totals = broadcast_if_small(obs.groupBy("source_db").agg(F.count("*").alias("database_rows")))
+    totals = local_if_small(obs.groupBy("source_db").agg(F.count("*").alias("database_rows")))
     return (
         obs.groupBy(PERSON)
         .agg(F.count("*").alias("observations"))
-        .join(totals, "source_db")
+        .join(broadcast_if_local(totals), "source_db")
         .where(F.col("observations") * 100 >= F.col("database_rows") * percent)
         .select("source_db", "person_id", "observations", "database_rows")
     )

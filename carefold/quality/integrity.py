@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from carefold.functions.text import label
 from carefold.keys import ENCOUNTER, ENROLMENT, PATIENT
 from carefold.operators.rows import first_label, stack, with_each_label
+from carefold.operators.skew import broadcast_if_local
 from carefold.operators.totals import sums
 from carefold.plans.facts import ALL_KINDS, has_concept, type_fits_concept
 from carefold.plans.people import as_patient
@@ -61,7 +62,7 @@ def extract_loss_funnel(src: Sources) -> DataFrame:
         .agg(F.count("*").alias("observations"))
     )
     encounters = src["encounter"].withColumn("encounter_voided", F.expr(is_voided))
-    homes = src.sites.selectExpr("source_db", "location_id AS home_id")
+    homes = broadcast_if_local(src.sites).selectExpr("source_db", "location_id AS home_id")
     lost_early = first_label(
         {
             "no_site": F.isnull("home_id"),

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carefold.functions.dates import wall_clock
-from carefold.operators.rows import literal_rows
-from carefold.sinks.schemas import ERROR_LOG, INDEX_TABLES, TRANSFER_LOG
+from carefold.operators.rows import first_label, literal_rows
+from carefold.sinks.schemas import ERROR_LOG, REJECTS, TRANSFER_LOG, index_schema
 
 # Statuses, process types and messages that readers of the logs match on, spelling included.
 INITIATED = "Initiated"
@@ -89,15 +89,18 @@ def transfer_rows(
     return literal_rows(spark, rows, TRANSFER_LOG.ddl)
 
 
-def reject_reason(table: str) -> Column:
-    """Why a row cannot go into an index table: its first missing key. Null for a sound row."""
-    missing = [F.when(F.isnull(name), f"missing {name}") for name in INDEX_TABLES[table].required]
-    return F.coalesce(*missing, F.lit(None).cast("string"))
+def reject_reason(table: str, text_limits: Mapping[str, int] | None = None) -> Column:
+    """Why a row cannot be stored: a missing key, or text beyond a column's limit. Null for a sound row."""
+    missing = {f"missing {name}": F.isnull(name) for name in index_schema(table).required}
+    too_long = {f"{name} too long": F.length(name) > limit for name, limit in (text_limits or {}).items()}
+    return first_label({**missing, **too_long})
 
 
-def split_rejects(rows: DataFrame, table: str, run_time: datetime) -> tuple[DataFrame, DataFrame]:
+def split_rejects(
+    rows: DataFrame, table: str, run_time: datetime, text_limits: Mapping[str, int] | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The rows that an index table can store, unchanged, and the others with their reason."""
-    reason = reject_reason(table)
+    reason = reject_reason(table, text_limits)
     details = {"process_date": wall_clock(run_time), "table_name": F.lit(table), "reject_reason": reason}
-    absent = {name: F.lit(None) for name in ("uuid", "patient_uuid", "location_uuid") if name not in rows.columns}
-    return rows.where(reason.isNull()), rows.where(reason.isNotNull()).withColumns({**details, **absent})
+    absent = {name: F.lit(None) for name in REJECTS.names if name not in rows.columns}
+    return rows.where(reason.isNull()), rows.where(reason.isNotNull()).withColumns({**absent, **details})

@@ -74,11 +74,11 @@ class PartitionedTable:
         self.folder = folder
         self.schema = schema
         self.partition_by = partition_by
-        self._pending = Folder(folder.spark, f"{folder.path.rstrip('/')}.pending")
+        self._pending = folder / "_pending"
 
     def exists(self) -> bool:
         """Whether any partition has been published."""
-        return bool(self._stored_partitions())
+        return bool(self._stored_partitions() or self._unfinished_rewrites())
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """All rows, or those of some partitions. A table that does not exist yet is empty."""
@@ -105,13 +105,14 @@ class PartitionedTable:
         small partition into one file and splits the large ones; turn it off for rows that are
         already arranged so.
         """
-        self._finish_pending()
+        self.recover()
         self._publish(rows, rebalance)
 
     def clear(self, partitions: Partitions) -> None:
         """Replace the given partitions with no rows."""
         if not partitions:
             return
+        self.recover()
         nothing = literal_rows(self.folder.spark, [], self.schema.without(self.partition_by or _WHOLE).ddl)
         for value, folder in self._stored_partitions().items():
             if value in partitions:
@@ -120,10 +121,11 @@ class PartitionedTable:
     def rewrite(self, change: Callable[[DataFrame], DataFrame], partitions: Partitions | None = None) -> None:
         """Replace the stored rows, or those of some partitions, with ``change`` applied to them.
 
-        These rows exist nowhere else, so the result is first written beside the table. If the
-        application dies while folders are being swapped, the next write completes the swap.
+        These rows exist nowhere else, so the result is first written to a folder that readers
+        ignore. If the application dies while folders are being swapped, the next write completes
+        the swap from there.
         """
-        self._finish_pending()
+        self.recover()
         stored = set(self._stored_partitions())
         changed = conform(change(self.read(partitions)), self.schema)
         if not stored:
@@ -134,11 +136,17 @@ class PartitionedTable:
         copy.mark(_READY)
         rows = _scan(copy, self.schema)
         self._publish(rows)
+        copy.unmark(_READY)
         in_scope = stored if partitions is None else stored & set(partitions)
         self.clear(in_scope - set(self.partitions_of(rows)))
-        copy.unmark(_READY)
         copy.remove()
 
+    def recover(self) -> None:
+        """Complete a rewrite that was cut short. Every write starts with this."""
+        for copy in self._unfinished_rewrites():
+            self._publish(_scan(copy, self.schema))
+            copy.mark(_PUBLISHED)
+
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add ``rows``, one per key, in place of the stored rows with the same ``keys``.
 
@@ -171,12 +179,9 @@ class PartitionedTable:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(column).parquet(self.folder.path)
 
-    def _finish_pending(self) -> None:
-        for name in self._pending.names():
-            copy = self._pending / name
-            if (copy / _READY).exists() and not (copy / _PUBLISHED).exists():
-                self._publish(_scan(copy, self.schema))
-                copy.mark(_PUBLISHED)
+    def _unfinished_rewrites(self) -> list[Folder]:
+        copies = (self._pending / name for name in self._pending.names())
+        return [copy for copy in copies if (copy / _READY).exists() and not (copy / _PUBLISHED).exists()]
 
     def _stored_partitions(self) -> dict[str | None, Folder]:
         return partition_folders(self.folder, self.partition_by or _WHOLE)
@@ -200,9 +205,9 @@ class Journal:
         """Whether the append of that name ran to its end, even if it had no rows."""
         return (self._entry(entry) / "_SUCCESS").exists()
 
-    def read(self, entry: str | None = None) -> DataFrame:
-        """The rows of all appends, or of one."""
-        return _scan(self.folder if entry is None else self._entry(entry), self.schema)
+    def read(self) -> DataFrame:
+        """The rows of all appends."""
+        return _scan(self.folder, self.schema)
 
     def _entry(self, entry: str) -> Folder:
         return self.folder / f"entry={entry}"

@@ -5,17 +5,21 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Sequence
 from functools import cached_property
+from threading import RLock
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from carefold.keys import LOCATION, PATIENT
-from carefold.operators.skew import below_broadcast_threshold, broadcast_if_small, hot_keys, salted_join
+from carefold.operators.skew import below_broadcast_threshold, broadcast_if_local, hot_keys, local_if_small, salted_join
 from carefold.runtime.concurrency import SPARK_ERRORS, map_concurrently
 from carefold.sources.schemas import SOURCE_TABLES
 from carefold.sources.sites import default_locations
 
+CATALOG = "catalog:"
+"""Prefix of a source that is a database in Spark's catalog instead of a folder."""
+
 log = logging.getLogger(__name__)
 
 
@@ -29,23 +33,30 @@ def table_path(root: str, table: str) -> str:
 
 
 class Sources:
-    """The source tables under one folder, optionally narrowed to some databases."""
+    """The source tables of one folder or ``CATALOG`` database, optionally narrowed to some clinics."""
 
     def __init__(self, spark: SparkSession, root: str, databases: Iterable[str] | None = None) -> None:
         self.spark = spark
         self.root = root
         self.databases = None if databases is None else sorted(set(databases))
         self._scans: dict[str, DataFrame] = {}
+        # Jobs that run side by side share one listing of each table and one search for hot keys.
+        self._once = RLock()
 
     def __getitem__(self, table: str) -> DataFrame:
         """A table with its declared schema. Its files are listed once, so all uses agree."""
-        if table not in self._scans:
-            schema = SOURCE_TABLES[table]
-            rows = self.spark.read.schema(schema.ddl).parquet(table_path(self.root, table))
-            if self.databases is not None and "source_db" in schema.types:
-                rows = rows.where(F.col("source_db").isin(self.databases))
-            self._scans[table] = rows
-        return self._scans[table]
+        with self._once:
+            if table not in self._scans:
+                self._scans[table] = self._open(self.spark.read.schema(SOURCE_TABLES[table].ddl), table)
+        rows = self._scans[table]
+        if self.databases is None or "source_db" not in SOURCE_TABLES[table].types:
+            return rows
+        return rows.where(F.col("source_db").isin(self.databases))
+
+    def _open(self, reader: DataFrameReader, table: str) -> DataFrame:
+        if self.root.startswith(CATALOG):
+            return self.spark.table(f"{self.root.removeprefix(CATALOG)}.{table}")
+        return reader.parquet(table_path(self.root, table))
 
     def only(self, databases: Iterable[str]) -> Sources:
         """The same tables for the named databases; the folders of others are not read."""
@@ -72,7 +83,7 @@ class Sources:
     @cached_property
     def sites(self) -> DataFrame:
         """``source_db``, ``location_id`` and ``location_uuid`` of each database that has a home."""
-        return broadcast_if_small(self.homes.select("source_db", "location_id", "location_uuid"))
+        return local_if_small(self.homes.select("source_db", "location_id", "location_uuid"))
 
     @cached_property
     def site_locations(self) -> dict[str, str]:
@@ -81,11 +92,11 @@ class Sources:
 
     def at_home(self, rows: DataFrame) -> DataFrame:
         """The rows recorded at their own database's home."""
-        return rows.join(self.sites, LOCATION, "left_semi")
+        return rows.join(broadcast_if_local(self.sites), LOCATION, "left_semi")
 
     def tag_site(self, rows: DataFrame) -> DataFrame:
         """The rows of databases that are sites, with the site's ``location_uuid``."""
-        return rows.join(self.sites.drop("location_id"), "source_db")
+        return rows.join(broadcast_if_local(self.sites).drop("location_id"), "source_db")
 
     @cached_property
     def _busy_patients(self) -> DataFrame:
@@ -102,7 +113,9 @@ class Sources:
         """
         if below_broadcast_threshold(self["encounter"]) or below_broadcast_threshold(per_patient):
             return rows.join(per_patient, PATIENT, how)
-        return salted_join(rows, per_patient, PATIENT, self._busy_patients, spread_by, how)
+        with self._once:
+            busy = self._busy_patients
+        return salted_join(rows, per_patient, PATIENT, busy, spread_by, how)
 
     def validate(self, tables: Sequence[str]) -> None:
         """Raise :class:`SchemaError` for missing tables or columns, wrong types and null keys."""
@@ -113,7 +126,7 @@ class Sources:
 
     def _problems(self, table: str) -> list[str]:
         try:
-            return _violations(self.spark.read.parquet(table_path(self.root, table)), table)
+            return _violations(self._open(self.spark.read, table), table)
         except AnalysisException:
             return [f"{table} is missing"]
         except SPARK_ERRORS:

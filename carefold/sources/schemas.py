@@ -127,4 +127,5 @@ INHERITED_INDEX = Schema.of(
     estado="string", person_attribute_type="string", value="string",
 )
 
-SOURCE_TABLES = {**SITE_TABLES, **CLINICAL_TABLES, "old_index": INHERITED_INDEX}
+LANDED_TABLES = {**SITE_TABLES, **CLINICAL_TABLES}
+SOURCE_TABLES = {**LANDED_TABLES, "old_index": INHERITED_INDEX}

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from carefold.operators.rows import first_per_key
 
 
-def _loosely(name: str) -> Column:
-    return F.collate(F.rtrim(name), "UNICODE_CI_AI")
+def _reads_alike(one: str, other: str) -> Column:
+    name, setting = (F.collate(F.rtrim(column), "UNICODE_CI_AI") for column in (one, other))
+    # As an equality this would become a join key, and collated keys rule out a hash join.
+    return name.between(setting, setting)
 
 
 def default_locations(site_db: DataFrame, site_metadata: DataFrame) -> DataFrame:
@@ -19,7 +21,7 @@ def default_locations(site_db: DataFrame, site_metadata: DataFrame) -> DataFrame
     locations = site_metadata.where("kind = 'location' AND uuid IS NOT NULL").withColumnsRenamed(
         {"entry_id": "location_id", "uuid": "location_uuid"}
     )
-    matches = locations.join(site_db, "source_db").where(_loosely("name") == _loosely("default_location"))
+    matches = locations.join(site_db, "source_db").where(_reads_alike("name", "default_location"))
     return first_per_key(
         matches, ["source_db"], "location_id", ["location_id", "location_uuid", "name", "description"]
     )

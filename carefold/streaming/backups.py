@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carefold.operators.rows import first_label
-from carefold.operators.skew import broadcast_if_small
+from carefold.operators.skew import broadcast_if_local, local_if_small
 from carefold.runtime.folders import Folder
 from carefold.sinks.tables import Journal, PartitionedTable
 from carefold.sources.schemas import Schema
@@ -27,7 +27,7 @@ def backup_log(home: Folder) -> Journal:
     return Journal(home / "backup_log", BACKUP_LOG)
 
 
-def judge_backups(rows: DataFrame, site_db: DataFrame, earlier: DataFrame) -> DataFrame:
+def backup_outcomes(rows: DataFrame, site_db: DataFrame, earlier: DataFrame) -> DataFrame:
     """One row per backup among ``rows`` with its outcome, given the log of ``earlier`` batches."""
     backups = rows.groupBy("source_db", "backup_date", "delivery").agg(F.count("encounter_id").alias("encounters"))
     stored = earlier.where(F.col("outcome") == APPLIED).groupBy("source_db").agg(F.max("backup_date").alias("stored"))
@@ -57,9 +57,10 @@ def follow_backups(inbox: Folder, site_db: DataFrame, home: Folder) -> StreamJob
     delivered = watch(inbox, BACKUP).withColumn("delivery", F.regexp_extract("_metadata.file_path", "^.*/", 0))
 
     def apply(rows: DataFrame, batch: int) -> None:
-        outcomes = broadcast_if_small(judge_backups(rows, site_db, log.read().where(F.col("batch") < batch)))
-        chosen = outcomes.where(F.col("outcome") == APPLIED)
-        if not chosen.isEmpty():
+        outcomes = local_if_small(backup_outcomes(rows, site_db, log.read().where(F.col("batch") < batch)))
+        is_applied = F.col("outcome") == APPLIED
+        if not outcomes.where(is_applied).isEmpty():
+            chosen = broadcast_if_local(outcomes).where(is_applied)
             encounters = rows.where("encounter_id IS NOT NULL")
             table.replace(encounters.join(chosen, ["source_db", "backup_date", "delivery"], "left_semi"))
         log.append(str(batch), outcomes.withColumn("batch", F.lit(batch)).hint("rebalance"))

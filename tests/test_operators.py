@@ -12,7 +12,14 @@ from carefold.operators.components import connected_components
 from carefold.operators.ranking import rank_within
 from carefold.operators.rows import first_per_key, literal_rows, repeat_rows, stack
 from carefold.operators.similarity import close_pairs
-from carefold.operators.skew import broadcast_if_small, deal_out, hot_keys, in_shared_groups, salted_join
+from carefold.operators.skew import (
+    broadcast_if_local,
+    deal_out,
+    hot_keys,
+    in_shared_groups,
+    local_if_small,
+    salted_join,
+)
 from tests.support import rows_of
 
 ROWS = 9000
@@ -57,7 +64,7 @@ def test_group_summaries_reach_every_member_without_gathering_a_group(skewed):
 
 def test_only_few_rows_are_broadcast_and_none_is_lost(cluster):
     for limit, expected in ((10, True), (9, False)):
-        joined = cluster.range(100).join(broadcast_if_small(cluster.range(10), limit), "id")
+        joined = cluster.range(100).join(broadcast_if_local(local_if_small(cluster.range(10), limit)), "id")
         assert ("BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()) == expected
         assert joined.count() == 10
 

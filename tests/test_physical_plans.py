@@ -5,7 +5,10 @@ import re
 import pytest
 
 from carefold.catalog import QUERIES
+from carefold.jobs.bucketing import bucket_sources
 from carefold.runtime.scratch import materialize
+from carefold.sources.landed import Sources
+from tests.support import rows_of
 
 LAZY_QUERIES = [
     "conform_patients", "viral_loads", "monthly_active_patients", "cohort_retention", "days_covered",
@@ -15,12 +18,21 @@ LAZY_QUERIES = [
 
 
 @pytest.fixture(scope="module")
-def plan_of(spark, data_dir):
-    """Plans as they are when no table is small enough to be broadcast."""
+def cluster(spark):
+    """A session in which no table is small enough to be broadcast."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.maxMetadataStringLength", "2000")
-    return lambda name: QUERIES[name](session, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    return session
+
+
+def physical_plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture
+def plan_of(cluster, data_dir):
+    return lambda name: physical_plan(QUERIES[name](cluster, f"{data_dir}/sf0.001"))
 
 
 @pytest.mark.parametrize("name", LAZY_QUERIES)
@@ -48,6 +60,17 @@ def test_single_facts_meet_their_person_under_a_salt(plan_of):
     assert re.search(r"Join \[patient_id#\w+, source_db#\d+, _salt", plan_of("drug_pickups"))
 
 
+@pytest.mark.parametrize("name", ["conform_patients", "viral_loads"])
+def test_a_bucketed_snapshot_gives_the_same_rows_without_shuffling_observations(cluster, awkward_dir, tmp_path, name):
+    cluster.sql(f"CREATE DATABASE {name} LOCATION '{tmp_path}'")
+    snapshot = bucket_sources(Sources(cluster, awkward_dir), name, 4)
+    snapshot.validate(["obs"])
+    plain, bucketed = (QUERIES[name](cluster, source) for source in (awkward_dir, snapshot.root))
+    assert "Exchange hashpartitioning(encounter_id" in physical_plan(plain)
+    assert "Exchange hashpartitioning(encounter_id" not in physical_plan(bucketed)
+    assert rows_of(bucketed) == rows_of(plain)
+
+
 def test_intermediate_results_go_to_the_clusters_checkpoint_folder(spark):
     (file,) = materialize(spark.range(1).coalesce(1)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

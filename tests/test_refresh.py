@@ -9,11 +9,12 @@ import pytest
 from carefold import cli
 from carefold.defaults import CUT_OFF, RUN_TIME
 from carefold.definitions import definition
-from carefold.jobs import changes, drill, exchange, queries, refresh
+from carefold.jobs import changes, drill, exchange, queries, refresh, repairs
 from carefold.jobs.landing import LandingZone
 from carefold.jobs.run import Run
 from carefold.runtime.folders import Folder
 from carefold.sinks.index import Index
+from carefold.sinks.tables import PartitionedTable
 from carefold.sources.landed import SchemaError, Sources, table_path
 from tests.support import assert_same_rows, day, moment, rows_of, run_sql
 
@@ -128,6 +129,22 @@ def test_changes_are_merged_from_where_the_last_merge_ended(clinics, index):
     assert changes.applied_up_to(index) == moment("2022-02-02")
 
 
+def test_clearing_sentinels_loses_no_row_when_it_dies_midway(clinics, index, monkeypatch):
+    def die_with_the_folder_emptied(table, *_):
+        for file in Path(table.folder.path).glob("location_uuid=*/*.parquet"):
+            file.unlink()
+        raise OSError
+
+    dates = dict.fromkeys(["pickup_date", "next_scheduled"], "2000-01-01")
+    clinics.add("old_index", table_name="drug_pickup", location_uuid="here", **dates)
+    index.inherit(clinics.sources()["old_index"], ["drug_pickup"])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(PartitionedTable, "_publish", die_with_the_folder_emptied)
+        repairs.clear_sentinel_dates(index)
+    repairs.clear_sentinel_dates(index)
+    assert rows_of(index["drug_pickup"].read(), *dates) == [(day("2000-01-01"), None)]
+
+
 def test_a_second_export_replaces_the_first(spark, clinics, tmp_path):
     for database in ("north", "south"):
         clinics.add("old_index", table_name="drug_pickup", location_uuid=database, pickup_date="2021-03-09", uuid="")

@@ -69,9 +69,10 @@ def test_a_failed_write_leaves_the_old_rows(table, frame):
     assert rows_of(table.read()) == old
 
 
-def test_a_rewrite_that_dies_while_swapping_folders_is_completed_once(table, frame, monkeypatch):
+def test_a_rewrite_that_dies_while_swapping_folders_is_completed_once(table, frame, tmp_path, monkeypatch):
     def die_with_one_folder_gone(*_):
-        table.clear(["a"])
+        for file in tmp_path.glob("table/site=a/*.parquet"):
+            file.unlink()
         raise KeyboardInterrupt
 
     table.replace(frame(("a", 1, "old"), ("b", 1, "old")))
