@@ -1,7 +1,7 @@
 """A bucketed snapshot of the sources, for days on which many queries read the same data.
 
-Nearly every query joins observations to encounters, and shuffling those two tables is most of
-its cost. The snapshot pays for that shuffle once.
+Nearly every query joins observations to encounters, which is its largest shuffle. The snapshot
+pays for that shuffle once.
 """
 
 from carefold.keys import ENCOUNTER, ENROLMENT, PERSON

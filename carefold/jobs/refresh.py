@@ -42,7 +42,8 @@ EXTRACTS: dict[str, Callable[[Sources], DataFrame]] = {
 def refresh_locations(run: Run) -> None:
     """Register each site's home. Databases that are not resolved this time keep their entry."""
     homes = run.src.homes.withColumnsRenamed({"location_uuid": "uuid", "source_db": "db_name"})
-    with staged(homes) as rows:
+    # This audit has no rows; it only tells a restarted run that the job is done.
+    with run.audited("location"), staged(homes) as rows:
         run.index["location"].upsert(rows, ["db_name"])
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from carefold.functions.text import fold_letters
 from carefold.linkage.identity import records
 from carefold.operators.similarity import close_pairs
+from carefold.operators.skew import spread
 from carefold.plans.people import with_names
 from carefold.runtime.scratch import materialize
 from carefold.sources.landed import Sources
@@ -40,6 +41,7 @@ def similar_name_pairs(src: Sources, edits: int = MAX_EDITS) -> DataFrame:
     return (
         matches.join(others.drop("other").distinct(), ["group", "text_b"])
         .join(ones, ["group", "text_a"])
+        .transform(spread, "group", "text_b", "shard")
         .join(others, ["group", "text_b", "shard"])
         .where("distance > 0 OR one < other")
         .select(

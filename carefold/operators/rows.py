@@ -16,9 +16,7 @@ def live(rows: DataFrame) -> DataFrame:
     return rows.where("voided = 0")
 
 
-def first_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Column | str, columns: Sequence[str]
-) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str, columns: Sequence[str]) -> DataFrame:
     """The ``columns`` of each key's row with the lowest ``order``.
 
     This aggregates, so each task sends one row per key to the shuffle however many it reads.
@@ -50,8 +48,3 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Each row as often as its column ``times`` says, without that column."""
     copies = F.explode(F.array_repeat(F.lit(True), F.col(times).cast("int")))
     return rows.withColumn(times, copies).drop(times)
-
-
-def first_label(conditions: dict[str, Column]) -> Column:
-    """The first label whose condition is true, or null."""
-    return F.coalesce(*(F.when(met, name) for name, met in conditions.items()), F.lit(None).cast("string"))

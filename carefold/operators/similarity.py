@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carefold.operators.skew import spread
 from carefold.runtime.scratch import materialize
 
-CROWDED_BLOCK = 256
-"""Texts in a block from which listing each one's deletions is cheaper than comparing them."""
+CROWDED_BLOCK = 1024
+"""Most texts with one piece in common that are compared directly. More are matched by their deletions."""
 
 Placement = tuple[int, int, int]
 
@@ -58,8 +59,9 @@ def _verified(longer: DataFrame, shorter: DataFrame, edits: int) -> DataFrame:
     plausible = F.expr(
         f"bit_count(parity ^ other_parity) <= {2 * edits} AND (size > other_size OR size = other_size AND text > other)"
     )
+    # Spark's size estimates overlook that both sides have been multiplied, so it must not broadcast one.
     return (
-        longer.join(others, ["block", "group"])
+        longer.join(others.hint("merge"), ["block", "group"])
         .select(
             "group",
             F.least("text", "other").alias("text_a"),
@@ -73,8 +75,8 @@ def _verified(longer: DataFrame, shorter: DataFrame, edits: int) -> DataFrame:
 def close_pairs(texts: DataFrame, edits: int, crowded_block: int = CROWDED_BLOCK) -> DataFrame:
     """Every two different texts of one group that are at most ``edits`` edits apart.
 
-    ``texts`` has distinct rows of ``group`` and ``text``. The result has
-    ``group``, the lower ``text_a``, ``text_b`` and their ``distance``.
+    ``texts`` has distinct rows of ``group`` and ``text``. The result has ``group``, the lower
+    ``text_a``, ``text_b`` and their ``distance``.
 
     Cut a text into one more piece than there are edits, and one piece must survive in any close
     text, so only texts that share a piece are compared. Where a piece is very common, such as a
@@ -88,8 +90,6 @@ def close_pairs(texts: DataFrame, edits: int, crowded_block: int = CROWDED_BLOCK
     pairs = _verified(sought, cut.join(crowded, "block", "left_anti"), edits)
     if not crowded.isEmpty():
         in_crowds = sought.join(crowded, "block", "left_semi").drop("block").distinct()
-        # Each text is about to become some hundred rows, which adaptive execution cannot foresee.
-        tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        remainders = _deletion_blocks(in_crowds.repartition(tasks, "text"), edits)
+        remainders = _deletion_blocks(spread(in_crowds, "group", "text"), edits)
         pairs = pairs.union(_verified(remainders, remainders, edits))
     return pairs.distinct()

@@ -66,20 +66,16 @@ def salted_join(
     """
     parts = F.coalesce(_SALTS, F.lit(1))
     divided = rows.join(hot, list(keys), "left").withColumn(_SALT, F.pmod(F.hash(spread_by), parts))
-    replicated = lookup.join(hot, list(keys), "left").withColumn(
-        _SALT, F.explode(F.sequence(F.lit(0), parts - 1))
-    )
+    replicated = lookup.join(hot, list(keys), "left").withColumn(_SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
     return divided.drop(_SALTS).join(replicated.drop(_SALTS), [*keys, _SALT], how).drop(_SALT)
 
 
-def in_shared_groups(
-    rows: DataFrame, keys: Sequence[str], spread_by: str, *summaries: Column
-) -> DataFrame:
+def in_shared_groups(rows: DataFrame, keys: Sequence[str], spread_by: str, *summaries: Column) -> DataFrame:
     """Rows that share their non-null ``keys`` with another, with ``group_size`` and ``summaries``.
 
     A window would pull each group into one task. Here groups are summarised by partial
     aggregation, which also notes in a bit mask which of 64 salts their rows have. Each summary
-    is then sent to just those salts, so large groups are divided and small ones cost nothing more.
+    is then sent to just those salts, so large groups are divided and small ones not copied.
     """
     salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), F.lit(_BITS_IN_LONG)))
     occupied = F.bit_or(F.expr(f"shiftleft(1L, {_SALT})")).alias(_SALTS)
@@ -93,6 +89,11 @@ def in_shared_groups(
     return salted.join(groups, [*keys, _SALT]).drop(_SALT, _SALTS)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Repartition rows that are about to multiply, in a way that adaptive execution will not merge again."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def deal_out(rows: DataFrame, key: str, work: Mapping[str, int], work_per_task: int, spread_by: str) -> DataFrame:
     """Repartition so that each value of a text ``key`` has tasks of its own, as many as its ``work`` needs.
 

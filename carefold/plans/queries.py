@@ -13,11 +13,6 @@ from carefold.sinks.index import Index, stored_rows
 from carefold.sources.landed import Sources
 
 
-def default_locations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The facility that each listed database belongs to."""
-    return Sources(spark, source_dir).homes
-
-
 def art_cohort(spark: SparkSession, source_dir: str, cut_off: date = CUT_OFF) -> DataFrame:
     """Who has started antiretroviral therapy at each site, when, and on what evidence."""
     return cohort.art_cohort(Sources(spark, source_dir), cut_off)

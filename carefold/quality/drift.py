@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carefold import codes
-from carefold.functions.text import label
+from carefold.functions.text import first_label, label
 from carefold.jobs.refresh import EXTRACTS
 from carefold.jobs.repairs import sentinel_to_null
-from carefold.operators.rows import first_label, stack
+from carefold.operators.rows import stack
 from carefold.operators.totals import sum_if
 from carefold.plans.facts import ALL_KINDS, VIRAL_LOAD, has_concept, home_facts, with_patient_uuid, with_results
 from carefold.sinks.audit import reject_reason

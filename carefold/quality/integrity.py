@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carefold.functions.text import label
+from carefold.functions.text import first_label, label
 from carefold.keys import ENCOUNTER, ENROLMENT, PATIENT
-from carefold.operators.rows import first_label, stack, with_each_label
+from carefold.operators.rows import stack, with_each_label
 from carefold.operators.skew import broadcast_if_local
 from carefold.operators.totals import sums
 from carefold.plans.facts import ALL_KINDS, has_concept, type_fits_concept

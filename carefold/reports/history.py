@@ -47,7 +47,7 @@ def status_periods(src: Sources, first: date, last: date) -> DataFrame:
 
     lapse = next_month_start(F.date_add("furthest", codes.GRACE_DAYS + 1))
     lapses_unseen = (lapse > F.col("valid_from")) & (lapse < F.col("next_news"))
-    turning_points = F.array_compact(F.array("valid_from", F.when(lapses_unseen, lapse)))
+    turning_points = F.when(lapses_unseen, F.array("valid_from", lapse)).otherwise(F.array("valid_from"))
     return (
         in_cohort.withColumn("valid_from", F.explode(turning_points))
         .withColumn("estado", retention_label(F.col("furthest"), F.col("valid_from")))
@@ -101,7 +101,7 @@ class StatusHistory:
         opened = F.struct(
             day.alias("valid_from"), F.lit(None).cast("date").alias("valid_to"), F.col("latest").alias("estado")
         )
-        periods = F.array_compact(F.array(F.when(~is_new, kept), F.when(is_new | has_changed, opened)))
+        periods = F.when(is_new, F.array(opened)).when(has_changed, F.array(kept, opened)).otherwise(F.array(kept))
 
         def extend(stored: DataFrame) -> DataFrame:
             is_open = F.col("closed_by") == _OPEN

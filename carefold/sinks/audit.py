@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carefold.functions.dates import wall_clock
-from carefold.operators.rows import first_label, literal_rows
+from carefold.functions.text import first_label
+from carefold.operators.rows import literal_rows
 from carefold.sinks.schemas import ERROR_LOG, REJECTS, TRANSFER_LOG, index_schema
 
 # Statuses, process types and messages that readers of the logs match on, spelling included.

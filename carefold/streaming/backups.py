@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carefold.operators.rows import first_label
+from carefold.functions.text import first_label
 from carefold.operators.skew import broadcast_if_local, local_if_small
 from carefold.runtime.folders import Folder
 from carefold.sinks.tables import Journal, PartitionedTable

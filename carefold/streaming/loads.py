@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carefold.keys import PATIENT
 from carefold.operators.rows import live, stack
 from carefold.plans.facts import PICKUP, as_extract, encounter_facts
 from carefold.runtime.folders import Folder
@@ -35,7 +36,8 @@ def load_pickups(encounters: DataFrame, observations: DataFrame, src: Sources, h
             rejects.append(str(batch), rejected)
             pickups.append(str(batch), sound)
 
-    return StreamJob(home, encounter_facts(src.at_home(encounters), observations, PICKUP), append, pickups.read)
+    matched = encounter_facts(src.at_home(encounters), observations, PICKUP)
+    return StreamJob(home, matched.select(*PATIENT, "obs_id", "uuid", "day", "next_scheduled"), append, pickups.read)
 
 
 def load_distinct_observations(observations: DataFrame, home: Folder) -> StreamJob:

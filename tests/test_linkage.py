@@ -3,6 +3,8 @@
 import random
 from datetime import date, timedelta
 
+from pyspark.sql import functions as F
+
 from carefold.defaults import CUT_OFF
 from carefold.definitions import definition
 from carefold.linkage import identity, movement, queries
@@ -47,6 +49,16 @@ def test_a_dropout_is_found_at_the_first_other_facility(clinics):
     ]
 
 
+def test_many_namesakes_are_paired_by_many_tasks(spark, clinics):
+    for person in range(300):
+        clinics.person(person, birthdate="1990-01-01")
+        clinics.add("person_name", person_name_id=person, person_id=person, given_name=b"Sem", family_name=b"Nome")
+    pairs = queries.similar_name_pairs(spark, clinics.folder())
+    per_task = rows_of(pairs.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 300 * 299 // 2
+    assert max(per_task) < sum(per_task) / 3
+
+
 def test_scores_find_planted_duplicates_and_tell_relatives_apart(clinics):
     draw = random.Random(4)
 

@@ -11,7 +11,7 @@ from carefold.codes import ACTIVE, LOST
 from carefold.defaults import CUT_OFF
 from carefold.runtime.folders import Folder
 from carefold.sources.schemas import SOURCE_TABLES
-from carefold.streaming import alerts, backups, loads, status
+from carefold.streaming import alerts, backups, loads, queries, status
 from carefold.streaming.runner import watch
 from tests.support import arrow_table, day, rows_of
 
@@ -167,3 +167,17 @@ def test_only_a_newer_backup_with_rows_replaces_a_listed_database(clinics, home,
         (0, "north", "applied"), (0, "other", "unlisted"), (0, "south", "applied"), (1, "north", "applied"),
         (1, "south", "empty"), (2, "north", "not_newer"), (2, "south", "not_newer"),
     ]
+
+
+def test_a_backfilled_job_carries_on_and_is_not_backfilled_twice(spark, clinics, home, stream, tmp_path):
+    clinics.add("encounter", **encounter(1, "2021-01-01"))
+    history = clinics.folder()
+    queries.stream_daily_site_activity(spark, history, home.path)
+    with pytest.raises(FileExistsError):
+        queries.stream_daily_site_activity(spark, history, home.path)
+
+    late_form = {**clinics.tables["encounter"][0], "encounter_id": 2}
+    pq.write_table(arrow_table(SCHEMAS["encounter"], [late_form]), tmp_path / "inbox" / "encounter" / "late.parquet")
+    job = status.count_daily_activity(stream("encounter"), home)
+    job.catch_up()
+    assert rows_of(job.read(), "encounters") == [2]
