@@ -47,7 +47,10 @@ def test_a_stored_index_can_be_checked_and_looked_up_between_refreshes(spark, cl
     assert rows_of(queries.refresh_preview(spark, truncated, index)) == [
         ("drug_pickup", "at-north", 2, 1, 0, "shrinks"), ("viral_load", "at-north", 0, 1, 0, "added"),
     ]
-    assert rows_of(queries.reconcile_index(spark, truncated, index), "only_index", "unchanged") == [(1, 1)]
+    drift = queries.reconcile_index(spark, truncated, index)
+    assert rows_of(drift, "table_name", "only_source", "only_index", "unchanged") == [
+        ("drug_pickup", 0, 1, 1), ("viral_load", 1, 0, 0),
+    ]
     refresh_drug_pickups(spark, truncated, index)
     assert rows_of(pickups_for_patients(spark, truncated, index), "uuid") == ["kept"]
     assert patients_at_site(spark, truncated, index, ["north"]).isEmpty()
