@@ -24,9 +24,9 @@ from carefold.plans.roster import INDEX_NAMES, patient_roster
 from carefold.runtime.concurrency import map_concurrently
 from carefold.runtime.folders import Folder
 from carefold.runtime.scratch import materialize, scratch_path
-from carefold.sinks.database import create_trial_table, trial_database
 from carefold.sinks.index import Index
 from carefold.sinks.schemas import DATA_TABLES, FACT_TABLES, INDEX_TABLES
+from carefold.sinks.trial import create_trial_table, trial_database
 from carefold.sources.jdbc import Database, read_table
 from carefold.sources.landed import Sources
 

@@ -120,12 +120,16 @@ _INPUTS = {
 }
 
 
+def _in_job_order(tables: Sequence[str]) -> list[str]:
+    if unknown := [table for table in tables if table not in JOBS]:
+        raise ValueError(f"unknown jobs {', '.join(unknown)}; choose from {', '.join(JOBS)}")
+    return [table for table in JOBS if table in tables]
+
+
 def check_request(src: Sources, tables: Sequence[str]) -> None:
     """Refuse unknown jobs, and sources that break their schema, before anything is written."""
-    unknown = [table for table in tables if table not in JOBS]
-    if unknown:
-        raise ValueError(f"unknown jobs {', '.join(unknown)}; choose from {', '.join(JOBS)}")
-    src.validate(sorted({*SITE_TABLES, *(source for table in tables for source in _INPUTS[table])}))
+    inputs = {source for table in _in_job_order(tables) for source in _INPUTS[table]}
+    src.validate(sorted({*SITE_TABLES, *inputs}))
 
 
 def refresh(run: Run, tables: Sequence[str] = tuple(JOBS), at_once: int = CONCURRENT_JOBS) -> None:
@@ -134,7 +138,7 @@ def refresh(run: Run, tables: Sequence[str] = tuple(JOBS), at_once: int = CONCUR
     Facilities are registered before any row names them, and phones wait for the patient table,
     which tells them who belongs to a site. The jobs in between run side by side.
     """
-    due = [table for table in JOBS if table in tables and not run.has_finished(table)]
+    due = [table for table in _in_job_order(tables) if not run.has_finished(table)]
     log.info("refreshing %s for %d sites", ", ".join(due) or "nothing", len(run.src.site_locations))
     if "location" in due:
         refresh_locations(run)

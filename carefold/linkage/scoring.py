@@ -28,10 +28,13 @@ DIFFERENT, CLOSE, SAME = LEVELS = (0, 1, 2)
 
 # Records are compared if they agree in all parts of one of these. Each survives other mistakes.
 _PERSONAL_BLOCKS = (
+    ("least(given, family)", "greatest(given, family)", "birthdate"),
     ("given", "left(family, 2)", "birthdate"),
-    ("family", "left(given, 2)", "birthdate"),
-    ("given", "family", "birthdate"),
+    ("given", "right(family, 3)", "birthdate"),
+    ("left(given, 2)", "family", "birthdate"),
+    ("right(given, 3)", "family", "birthdate"),
     ("given", "family", "year(birthdate)"),
+    ("given", "family", "month(birthdate)", "day(birthdate)"),
     ("given", "family", "neighbourhood"),
     ("given", "birthdate", "neighbourhood"),
 )
@@ -75,10 +78,18 @@ def _blocks(rows: DataFrame, rules: tuple[tuple[str, ...], ...]) -> DataFrame:
 
 
 def _candidate_pairs(profiles: DataFrame, keys: DataFrame) -> DataFrame:
-    """Each record with the lowest record of every block that it is in: one pair per member, however large the block."""
+    """Each record with the lowest and the highest record of every block that it is in.
+
+    Every member of a block is compared, yet the pairs grow only in step with the block.
+    """
     members = _blocks(profiles, _PERSONAL_BLOCKS).union(_blocks(keys.join(profiles, "record"), _CONTACT_BLOCKS))
-    paired = in_shared_groups(members, ["block"], "record", F.min("record").alias("a"))
-    return paired.selectExpr("a", "record AS b", "TRUE AS is_candidate").where("a < b").distinct()
+    ends = F.array(F.min("record"), F.max("record")).alias("ends")
+    paired = in_shared_groups(materialize(members), ["block"], "record", ends).withColumn("other", F.explode("ends"))
+    return (
+        paired.where("record != other")
+        .selectExpr("least(record, other) AS a", "greatest(record, other) AS b", "TRUE AS is_candidate")
+        .distinct()
+    )
 
 
 def _random_pairs(profiles: DataFrame, population: int) -> DataFrame:
@@ -107,10 +118,11 @@ def _compare(pairs: DataFrame, profiles: DataFrame, keys: DataFrame) -> DataFram
         .join(profiles.selectExpr("record AS b", "struct(*) AS y"), "b")
     )
     x, y = F.col("x"), F.col("y")
+    swapped = (x.given == y.family) & (x.family == y.given)
     mistyped_date = F.levenshtein(x.birthdate.cast("string"), y.birthdate.cast("string"), 1) > 0
     levels = {
-        "given": _level(x.given == y.given, F.levenshtein(x.given, y.given, MAX_EDITS) > 0),
-        "family": _level(x.family == y.family, F.levenshtein(x.family, y.family, MAX_EDITS) > 0),
+        "given": _level(x.given == y.given, swapped | (F.levenshtein(x.given, y.given, MAX_EDITS) > 0)),
+        "family": _level(x.family == y.family, swapped | (F.levenshtein(x.family, y.family, MAX_EDITS) > 0)),
         "birthdate": _level(x.birthdate == y.birthdate, mistyped_date | (F.year(x.birthdate) == F.year(y.birthdate))),
         "sex": _level(x.sex == y.sex),
         "address": _level(x.neighbourhood == y.neighbourhood, x.district == y.district),
@@ -150,7 +162,10 @@ def fit_match_model(compared: DataFrame, population: int) -> MatchModel:
 
 
 def match_scores(src: Sources) -> DataFrame:
-    """Candidate pairs with each field's agreement, and the probability that they are one person."""
+    """Candidate pairs, and the probability that each is one person.
+
+    The ``_agreement`` columns explain a score: 0 for different, 1 for close, 2 for the same.
+    """
     keys = materialize(contact_keys(src).distinct().withColumn("record", F.struct("source_db", "person_id")))
     profiles = materialize(_profiles(src, keys))
     population = profiles.count()

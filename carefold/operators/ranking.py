@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 
 from carefold.runtime.scratch import materialize
 
-_RANGE = "_range"
+RANGE = "_range"
+
+
+def cut_into_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Add ``RANGE``, which numbers stretches of about equal size along ``order``.
+
+    The bounds are sampled. Write the result down before using it, so that a recomputed task
+    cannot see a different cut.
+    """
+    return rows.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id())
 
 
 def rank_within(
@@ -19,24 +28,21 @@ def rank_within(
     with the number of rows it stands for in the ``weight`` column.
 
     Rows are cut into ranges of even size and ranked inside their range; only one total per
-    range is added up along a group. Range bounds are sampled, so the cut is written down
-    before use and a recomputed task cannot see a different one.
+    range is added up along a group.
     """
     size = F.col(weight) if weight else F.lit(1)
-    ranged = materialize(
-        rows.repartitionByRange(*group, *order).withColumn(_RANGE, F.spark_partition_id())
-    )
+    ranged = materialize(cut_into_ranges(rows, *group, *order))
     whole_group = Window.partitionBy(*group)
     offsets = (
-        ranged.groupBy(_RANGE, *group)
+        ranged.groupBy(RANGE, *group)
         .agg(F.sum(size).alias("size"))
         .select(
-            _RANGE,
+            RANGE,
             *group,
-            (F.sum("size").over(whole_group.orderBy(_RANGE)) - F.col("size")).alias("_offset"),
+            (F.sum("size").over(whole_group.orderBy(RANGE)) - F.col("size")).alias("_offset"),
             F.sum("size").over(whole_group).alias("group_size"),
         )
     )
-    so_far = Window.partitionBy(_RANGE, *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(RANGE, *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     rank = F.col("_offset") + F.sum(size).over(so_far) - size + 1
-    return ranged.join(offsets, [_RANGE, *group]).select(*rows.columns, rank.alias("rank"), "group_size")
+    return ranged.join(offsets, [RANGE, *group]).select(*rows.columns, rank.alias("rank"), "group_size")

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carefold import codes
@@ -163,12 +163,9 @@ def extract_with_copies(src: Sources, kind: FactKind) -> DataFrame:
     The entries are counted instead of paired, and rows are only repeated as they are stored.
     """
     if kind is PICKUP:
-        crowded = _dated_encounters(src["encounter"], kind).groupBy(_INSTANT).count().where("count > 1")
-        facts = home_facts(src, kind).join(crowded, _INSTANT, "left")
-        counted = facts.withColumn("copies", F.coalesce("count", F.lit(1)))
+        entries = _dated_encounters(src["encounter"], kind)
     else:
-        # An instant with n facts yields n * n index rows, so a window's n is the small part.
-        facts = encounter_facts(src["encounter"], src["obs"], kind)
-        anywhere = facts.withColumn("copies", F.count("*").over(Window.partitionBy(_INSTANT)))
-        counted = src.at_home(anywhere)
-    return as_extract(src, counted, kind, "copies")
+        entries = encounter_facts(src["encounter"], src["obs"], kind)
+    shared_instants = entries.groupBy(_INSTANT).agg(F.count("*").alias("copies")).where("copies > 1")
+    facts = home_facts(src, kind).join(shared_instants, _INSTANT, "left").fillna({"copies": 1})
+    return as_extract(src, facts, kind, "copies")

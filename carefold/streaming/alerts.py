@@ -1,11 +1,12 @@
 """Alerts for viral loads that turn high or come down again."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from carefold import codes
 from carefold.functions.clinical import is_high_result
 from carefold.keys import PERSON
+from carefold.operators.ranking import RANGE, cut_into_ranges
 from carefold.operators.rows import live, stack
 from carefold.runtime.folders import Folder
 from carefold.runtime.scratch import staged
@@ -22,8 +23,9 @@ RESULTS = Schema.of(
     date_created="timestamp_ntz", obs_id="bigint", copies="double",
 )
 
+_ARRIVAL = ["date_created", "obs_id"]
 # A person's standing result is the greatest by these: the latest taken, then the last to arrive.
-_STANDING = ["obs_datetime", "date_created", "obs_id", "copies"]
+_STANDING = ["obs_datetime", *_ARRIVAL, "copies"]
 
 
 def standing_results(results: DataFrame) -> DataFrame:
@@ -35,23 +37,28 @@ def raise_alerts(results: DataFrame, standing: DataFrame) -> DataFrame:
     """The alerts that newly arrived ``results`` raise, given the results that stood before them.
 
     Each result is compared with the one that stood when it arrived, and is stale if that was
-    taken later. This running maximum is found in two steps, across a person's entry hours and
-    then within each hour, so that a catch-all record is not walked through by one task.
+    taken later. ``results`` are cut into ranges in order of arrival, and this running maximum is
+    found first across a person's ranges and then within each, so that no task has to walk
+    through all of a catch-all record.
     """
+
+    def standing_before(result: Column, in_order: WindowSpec) -> Column:
+        return F.max(result).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+
     result = F.struct(*_STANDING)
-    arrived = results.withColumn("hour", F.struct(F.to_date("date_created"), F.hour("date_created")))
-    earlier_hours = Window.partitionBy(PERSON).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    # The results that stood before have no range, and so come first.
+    across_ranges = Window.partitionBy(PERSON).orderBy(F.asc_nulls_first(RANGE))
     carried = (
-        stack([arrived, standing])
-        .groupBy(*PERSON, "hour")
+        stack([results, standing])
+        .groupBy(*PERSON, RANGE)
         .agg(F.max(result).alias("greatest"))
-        .select(*PERSON, "hour", F.max("greatest").over(earlier_hours).alias("carried"))
+        .select(*PERSON, RANGE, standing_before(F.col("greatest"), across_ranges).alias("carried"))
     )
-    same_hour = Window.partitionBy(*PERSON, "hour").orderBy("date_created", "obs_id")
-    previous = F.greatest("carried", F.max(result).over(same_hour.rowsBetween(Window.unboundedPreceding, -1)))
+    within_range = Window.partitionBy(*PERSON, RANGE).orderBy(_ARRIVAL)
+    previous = F.greatest("carried", standing_before(result, within_range))
     is_high = is_high_result(F.col("copies"))
     return (
-        arrived.join(carried, [*PERSON, "hour"])
+        results.join(carried, [*PERSON, RANGE])
         .withColumn("previous", previous)
         .where("previous IS NULL OR previous.obs_datetime <= obs_datetime")
         .where(is_high != is_high_result(F.col("previous.copies")))
@@ -70,11 +77,11 @@ def watch_viral_loads(observations: DataFrame, home: Folder) -> StreamJob:
     counts = dated.withColumnRenamed("value_numeric", "copies")
 
     def advance(arrived: DataFrame, batch: int) -> None:
-        with staged(arrived) as results:
+        with staged(cut_into_ranges(arrived, *PERSON, *_ARRIVAL)) as results:
             databases = standing.partitions_of(results)
             # Once its alerts are stored, a batch may already have moved the standing results on.
             if not alerts.has(str(batch)):
                 alerts.append(str(batch), raise_alerts(results, standing.read(databases)))
-            standing.rewrite(lambda stored: standing_results(stored.unionByName(results)), databases)
+            standing.rewrite(lambda stored: standing_results(stack([stored, results])), databases)
 
     return StreamJob(home, counts.select(RESULTS.names), advance, alerts.read)

@@ -8,7 +8,7 @@ import pytest
 from carefold.runtime.concurrency import SPARK_ERRORS, without_failing
 from carefold.runtime.scratch import shared_folder, staged
 from carefold.runtime.session import default_settings
-from carefold.sinks.database import trial_database
+from carefold.sinks.trial import trial_database
 
 
 def made_up_cluster(settings):

@@ -1,14 +1,19 @@
 """The streaming jobs on made-up deliveries, with every micro-batch run a second time."""
 
+import random
 from dataclasses import replace
+from datetime import datetime
 from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from carefold.codes import ACTIVE, LOST
 from carefold.defaults import CUT_OFF
+from carefold.operators.ranking import RANGE
+from carefold.operators.rows import literal_rows
 from carefold.runtime.folders import Folder
 from carefold.sources.schemas import SOURCE_TABLES
 from carefold.streaming import alerts, backups, loads, queries, status
@@ -151,6 +156,23 @@ def test_alerts_follow_crossings_and_ignore_stale_results(home, stream, run):
     ]
 
 
+def test_alerts_of_a_record_cut_into_ranges_equal_a_walk_through_it(spark):
+    draw, entered = random.Random(5), datetime(2022, 1, 1)
+    results = [
+        (1, "north", datetime(2000 + number // 9 + draw.randrange(3), 1, 1), entered, number, draw.choice([9.0, 1e3]))
+        for number in range(200)
+    ]
+    expected, latest, was_high = [], datetime.min, False
+    for _, _, taken, _, number, copies in results:
+        if taken >= latest:
+            expected += [number] if (copies >= 1000) != was_high else []
+            latest, was_high = taken, copies >= 1000
+
+    rows = literal_rows(spark, results, alerts.RESULTS.ddl)
+    raised = alerts.raise_alerts(rows.withColumn(RANGE, F.expr("obs_id div 7")), rows.limit(0))
+    assert rows_of(raised, "obs_id") == expected
+
+
 def test_only_a_newer_backup_with_rows_replaces_a_listed_database(clinics, home, run):
     def backup(database, made, *numbers):
         return [encounter(number, None, source_db=database, backup_date=made) for number in numbers]
