@@ -70,10 +70,11 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     query = QUERIES[args.name]
     accepted = inspect.signature(query).parameters
-    given = {name: value for name, value in (("index_dir", args.index), ("cut_off", args.cut_off)) if value}
+    folder = next((name for name in accepted if name.endswith("_dir") and name != "source_dir"), "folder")
+    given = {name: value for name, value in ((folder, args.folder), ("cut_off", args.cut_off)) if value}
     if unknown := given.keys() - accepted.keys():
         raise ValueError(f"{args.name} takes no {' or '.join(sorted(unknown))}")
-    if "run_time" in accepted:
+    if "run_time" in accepted and args.folder:
         given["run_time"] = args.run_time
     result = query(spark, args.source, **given)
     if args.output:
@@ -123,7 +124,7 @@ def _parser() -> argparse.ArgumentParser:
 
     query = commands.add_parser("query", parents=[shared], help="run a dataset, report, check or model")
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="see the list command")
-    query.add_argument("--index", help="folder of the index, for queries that use one")
+    query.add_argument("--folder", help="the query's index, export or stream folder; default: a scratch folder")
     query.add_argument("--cut-off", type=date.fromisoformat, help="reporting date")
     query.add_argument("--output", help="new folder for the result as Parquet; default: show the first rows")
     query.set_defaults(action=_query)

@@ -4,7 +4,7 @@ Each takes the folder of landed source tables and, optionally, the folder of the
 the latter it is a dry run on a scratch index that starts as the inherited one, ``old_index``.
 
 ``run_time`` identifies a run in the logs, and giving the same one again resumes that run. It
-defaults to now, or in a dry run to the fixed ``RUN_TIME``.
+defaults to now, or in a dry run to the fixed ``RUN_TIME``. ``cut_off`` defaults to its day.
 """
 
 from collections.abc import Sequence
@@ -36,14 +36,13 @@ def _start(
     index_dir: str | None,
     inherited: Sequence[str],
     run_time: datetime | None = None,
-    cut_off: date = CUT_OFF,
+    cut_off: date | None = None,
 ) -> Run:
-    index = Index(src.spark, index_dir)
-    if index_dir is not None:
-        return Run(src, index, run_time or datetime.now(), cut_off)
-    if inherited:
+    index, is_dry_run = Index(src.spark, index_dir), index_dir is None
+    if is_dry_run and inherited:
         index.inherit(src["old_index"], inherited)
-    return Run(src, index, run_time or RUN_TIME, cut_off)
+    run_time = run_time or (RUN_TIME if is_dry_run else datetime.now())
+    return Run(src, index, run_time, cut_off or run_time.date())
 
 
 def _refreshed(run: Run, table: str) -> DataFrame:
@@ -64,12 +63,12 @@ def consolidated_roster(
     source_dir: str,
     index_dir: str | None = None,
     run_time: datetime | None = None,
-    cut_off: date = CUT_OFF,
+    cut_off: date | None = None,
 ) -> DataFrame:
     """The roster of all sites. Databases without a home or without patients are logged."""
     run = _start(Sources(spark, source_dir), index_dir, [], run_time, cut_off)
     run.log_missing_sites()
-    roster = materialize(patient_roster(run.src, cut_off))
+    roster = materialize(patient_roster(run.src, run.cut_off))
     run.log_empty_sites(roster)
     return roster
 
@@ -86,7 +85,7 @@ def refresh_patients(
     source_dir: str,
     index_dir: str | None = None,
     run_time: datetime | None = None,
-    cut_off: date = CUT_OFF,
+    cut_off: date | None = None,
 ) -> DataFrame:
     """Replace each site's rows in the patient table with its roster."""
     return _refreshed(_start(Sources(spark, source_dir), index_dir, ["patient"], run_time, cut_off), "patient")
@@ -145,7 +144,7 @@ def refresh_whole_index(
     source_dir: str,
     index_dir: str | None = None,
     run_time: datetime | None = None,
-    cut_off: date = CUT_OFF,
+    cut_off: date | None = None,
 ) -> DataFrame:
     """Check the sources, refresh every index table, and return the transfer log."""
     src = Sources(spark, source_dir)
@@ -169,12 +168,12 @@ def site_error_log(
     source_dir: str,
     index_dir: str | None = None,
     run_time: datetime | None = None,
-    cut_off: date = CUT_OFF,
+    cut_off: date | None = None,
 ) -> DataFrame:
     """Log the listed databases that yield no patients, and the stage at which each fails."""
     run = _start(Sources(spark, source_dir), index_dir, [], run_time, cut_off)
     run.log_missing_sites()
-    run.log_empty_sites(art_cohort(run.src, cut_off))
+    run.log_empty_sites(art_cohort(run.src, run.cut_off))
     return run.rows_in(run.index.error_log)
 
 

@@ -1,7 +1,8 @@
 """The streaming jobs, backfilled from a folder of landed source tables.
 
-Each call replays the history into a new job under ``job_dir``, by default a scratch folder, and
-returns the job's table. The job can then carry on from there with what arrives in its inbox.
+The first call replays the history into a new job under ``job_dir``, by default a scratch folder.
+Later calls resume that job with what has arrived in ``job_dir/inbox/<table>``. Each returns the
+job's table.
 """
 
 from collections.abc import Callable, Sequence
@@ -23,10 +24,8 @@ from carefold.streaming.runner import StreamJob, watch
 def _backfilled(src: Sources, job_dir: str | None, tables: Sequence[str], build: Callable[..., StreamJob]) -> DataFrame:
     home = Folder(src.spark, job_dir or scratch_path(src.spark, "stream"))
     inbox = home / "inbox"
-    if inbox.exists():
-        raise FileExistsError(f"{home.path} has been backfilled already")
     job = build(*(watch(inbox / table, SOURCE_TABLES[table]) for table in tables), home=home)
-    replay(job, inbox, {table: in_entry_order(src[table]) for table in tables})
+    replay(job, inbox, tables, lambda table: in_entry_order(src[table]))
     return job.read()
 
 

@@ -1,12 +1,12 @@
 """Backfilling a streaming job from the landed history, in the order in which it was entered."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carefold.runtime.concurrency import map_concurrently
-from carefold.runtime.folders import Folder, OwnFolder
+from carefold.runtime.folders import Folder
 from carefold.sinks.tables import partition_folders
 from carefold.streaming.runner import StreamJob
 
@@ -23,18 +23,26 @@ def in_entry_order(rows: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
     return rows.withColumn(DELIVERY, sum(((day > last).cast("int") for last in last_days), F.lit(0)))
 
 
-def replay(job: StreamJob, inbox: Folder, tables: Mapping[str, DataFrame]) -> None:
-    """Feed each table to ``inbox / name`` a ``DELIVERY`` at a time, and let the job catch up after each."""
-    outbox = OwnFolder(inbox, "outbox")
+def replay(job: StreamJob, inbox: Folder, tables: Sequence[str], history: Callable[[str], DataFrame]) -> None:
+    """Feed each table's ``history`` to ``inbox / table`` a ``DELIVERY`` at a time, with the job catching up.
 
-    def split(name: str) -> None:
-        tables[name].write.partitionBy(DELIVERY).parquet((outbox / name).path)
+    The history is cut into deliveries only once. Calling this again sends those that are still
+    waiting, and lets the job catch up with whatever else has arrived.
+    """
 
-    map_concurrently(inbox.spark, split, tables)
-    waiting = {name: partition_folders(outbox / name, DELIVERY) for name in tables}
-    for number in sorted({number for deliveries in waiting.values() for number in deliveries}, key=int):
-        for name, deliveries in waiting.items():
+    def waiting_deliveries(table: str) -> dict[str | None, Folder]:
+        queue = job.home / "backfill" / table
+        if not (queue / "_SUCCESS").exists():
+            writer = history(table).write.mode("overwrite").option("partitionOverwriteMode", "static")
+            writer.partitionBy(DELIVERY).parquet(queue.path)
+        return partition_folders(queue, DELIVERY)
+
+    waiting = dict(zip(tables, map_concurrently(inbox.spark, waiting_deliveries, tables), strict=True))
+    numbers = sorted({number for deliveries in waiting.values() for number in deliveries}, key=int)
+    for number in numbers:
+        for table, deliveries in waiting.items():
             if number in deliveries:
-                deliveries[number].move_to(inbox / name / f"backfill-{number}")
+                deliveries[number].move_to(inbox / table / f"backfill-{number}")
+        job.catch_up()
+    if not numbers:
         job.catch_up()
-    outbox.remove()

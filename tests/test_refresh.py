@@ -180,3 +180,8 @@ def test_the_command_line_lists_and_runs_queries(spark, clinics, tmp_path, capsy
     options = ["--source", clinics.folder(), "--cut-off", "2023-01-01", "--output", output]
     assert cli.main(["query", "art_cohort", *options]) == 0
     assert rows_of(spark.read.parquet(output), "patient_id") == [1]
+
+    stored = ["--source", clinics.folder(), "--folder", str(tmp_path)]
+    assert cli.main(["query", "source_integrity_report", *stored]) == 0
+    assert (tmp_path / "integrity_failures").exists()
+    assert cli.main(["query", "art_cohort", *stored]) == 2

@@ -4,6 +4,7 @@ import random
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,7 +18,7 @@ from carefold.operators.rows import literal_rows
 from carefold.runtime.folders import Folder
 from carefold.sources.schemas import SOURCE_TABLES
 from carefold.streaming import alerts, backups, loads, queries, status
-from carefold.streaming.runner import watch
+from carefold.streaming.runner import StreamJob, watch
 from tests.support import arrow_table, day, rows_of
 
 SCHEMAS = {**SOURCE_TABLES, "backup": backups.BACKUP}
@@ -191,15 +192,15 @@ def test_only_a_newer_backup_with_rows_replaces_a_listed_database(clinics, home,
     ]
 
 
-def test_a_backfilled_job_carries_on_and_is_not_backfilled_twice(spark, clinics, home, stream, tmp_path):
-    clinics.add("encounter", **encounter(1, "2021-01-01"))
-    history = clinics.folder()
-    queries.stream_daily_site_activity(spark, history, home.path)
-    with pytest.raises(FileExistsError):
-        queries.stream_daily_site_activity(spark, history, home.path)
+def test_a_stopped_backfill_resumes_and_then_follows_its_inbox(spark, clinics, tmp_path, monkeypatch):
+    for entered in range(1, 7):
+        clinics.add("encounter", **encounter(entered, "2021-01-01", date_created=f"2021-01-0{entered}"))
+    count = partial(queries.stream_daily_site_activity, spark, clinics.folder(), str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(StreamJob, "catch_up", Mock(side_effect=Crash))
+        count()
+    assert rows_of(count(), "encounters") == [6]
 
-    late_form = {**clinics.tables["encounter"][0], "encounter_id": 2}
+    late_form = {**clinics.tables["encounter"][0], "encounter_id": 7}
     pq.write_table(arrow_table(SCHEMAS["encounter"], [late_form]), tmp_path / "inbox" / "encounter" / "late.parquet")
-    job = status.count_daily_activity(stream("encounter"), home)
-    job.catch_up()
-    assert rows_of(job.read(), "encounters") == [2]
+    assert rows_of(count(), "encounters") == [7]
