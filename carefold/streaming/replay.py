@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from carefold.runtime.concurrency import map_concurrently
 from carefold.runtime.folders import Folder
+from carefold.runtime.session import default_settings
 from carefold.sinks.tables import partition_folders
 from carefold.streaming.runner import StreamJob
 
 DELIVERY = "delivery"
 DELIVERIES = 3
 
+# With a file open for each delivery, tasks need not sort their rows by delivery first.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 def in_entry_order(rows: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
     """Number each row's ``DELIVERY``: consecutive spans of entry days with about as many rows each."""
@@ -37,7 +41,8 @@ def replay(job: StreamJob, inbox: Folder, tables: Sequence[str], history: Callab
             writer.partitionBy(DELIVERY).parquet(queue.path)
         return partition_folders(queue, DELIVERY)
 
-    waiting = dict(zip(tables, map_concurrently(inbox.spark, waiting_deliveries, tables), strict=True))
+    with default_settings(inbox.spark, _WRITE_UNSORTED):
+        waiting = dict(zip(tables, map_concurrently(inbox.spark, waiting_deliveries, tables), strict=True))
     numbers = sorted({number for deliveries in waiting.values() for number in deliveries}, key=int)
     for number in numbers:
         for table, deliveries in waiting.items():
