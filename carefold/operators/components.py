@@ -1,51 +1,64 @@
-"""Connected components of things that are linked by sharing keys."""
+"""Connected components of a graph, or of things that are linked by sharing keys."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carefold.operators.skew import below_broadcast_threshold, in_shared_groups
-from carefold.runtime.scratch import materialize
+from carefold.operators.skew import divided_join, in_shared_groups, mask_salt, once_per_salt, salt_mask
+from carefold.runtime.scratch import materialize, scratch_folder, staging, write_and_read
 
 
-def _leaders(edges: DataFrame, draw: str) -> DataFrame:
-    """Each node's leader: the first of it and its neighbours in an order that ``draw`` shuffles."""
+def _leaders(edges: DataFrame, draw: int) -> DataFrame:
+    """Each node's leader: the first of it and its neighbours, by value in even draws and by lot in odd ones."""
     ends = edges.selectExpr("inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))")
 
     def lot(name: str) -> Column:
         return F.struct(F.xxhash64(F.lit(draw), name).alias("lot"), F.col(name).alias("node"))
 
-    return ends.groupBy("node").agg(F.min(F.least(lot("node"), lot("other")))["node"].alias("component"))
+    leader = F.min(F.least(lot("node"), lot("other")))["node"] if draw % 2 else F.min(F.least("node", "other"))
+    return ends.groupBy("node").agg(leader.alias("component"), salt_mask(mask_salt("other")))
 
 
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    merged = edges.join(leaders.toDF("a", "x"), "a").join(leaders.toDF("b", "y"), "b")
+    """The edges between leaders. A node's edges are salted by their other end, so a hub is divided."""
+    copies = once_per_salt(leaders, "salt")
+    merged = (
+        edges.withColumns({"a_salt": mask_salt("b"), "b_salt": mask_salt("a")})
+        .join(copies.toDF("a", "x", "a_salt"), ["a", "a_salt"])
+        .join(copies.toDF("b", "y", "b_salt"), ["b", "b_salt"])
+    )
     return merged.where("x != y").selectExpr("least(x, y) AS a", "greatest(x, y) AS b").distinct()
 
 
+def components_of_edges(edges: DataFrame) -> DataFrame:
+    """Each ``node`` at an end of an edge from ``a`` to ``b``, with the lowest node it can reach as ``component``.
+
+    Loops and edges with a null end are ignored. Each pass merges every node into its leader and
+    drops the edges that this closes. Leaders by value close stars and cliques at once. Leaders by
+    lot shrink chains by a constant factor, so their length costs a logarithmic number of passes,
+    and the edges never grow (Bögeholz, Brand and Todor, "In-database connected component
+    analysis", 2020). Only the last two passes' edges are kept.
+    """
+    spark = edges.sparkSession
+    with staging(spark) as stage, scratch_folder(spark) as folder:
+        edges = write_and_read(edges.select("a", "b").where("a != b"), (folder / "0").path)
+        merges = []
+        while not merges or not edges.isEmpty():
+            merges.append(stage(_leaders(edges, draw=len(merges))))
+            edges = write_and_read(_contracted(edges, merges[-1]), (folder / str(len(merges) % 2)).path)
+
+        components, *earlier = (merge.select("node", "component") for merge in reversed(merges))
+        for merge in earlier:
+            later = divided_join(merge, components.toDF("component", "final"), ["component"], "node", "left")
+            components = stage(later.selectExpr("node", "coalesce(final, component) AS component"))
+        named = in_shared_groups(components, ["component"], "node", F.min("node").alias("lowest"))
+        return materialize(named.selectExpr("node", "lowest AS component"))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Give a common ``component`` to the nodes that a chain of shared keys connects.
 
     ``links`` has a ``node`` and a ``key`` that it holds, and is read twice. Nodes that share no
     key are left out. The holders of a key are tied to the lowest of them, not to each other.
-
-    Each pass then merges every node into its leader and drops the edges that this closes. With
-    leaders drawn afresh each time, chains shrink by a constant factor, so their length costs a
-    logarithmic number of passes, and the edges never grow (Bögeholz, Brand and Todor,
-    "In-database connected component analysis", 2020).
     """
     holders = in_shared_groups(links, ["key"], "node", F.min("node").alias("a"))
-    edges = materialize(holders.where("a != node").selectExpr("a", "node AS b"))
-    merges = []
-    while True:
-        leaders = _leaders(edges, draw=str(len(merges)))
-        # Spark can only split a join's skewed key, here a node with many edges, between two scans.
-        merges.append(leaders if below_broadcast_threshold(edges) else materialize(leaders))
-        edges = materialize(_contracted(edges, merges[-1]))
-        if edges.isEmpty():
-            break
-
-    components = merges.pop()
-    for merge in reversed(merges):
-        later = merge.join(components.toDF("component", "final"), "component", "left")
-        components = later.selectExpr("node", "coalesce(final, component) AS component")
-    return components
+    return components_of_edges(holders.selectExpr("a", "node AS b"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carefold.operators.rows import literal_rows
+from carefold.runtime.session import shuffle_partitions
 
 BROADCAST_ROWS = 100_000
 """Most rows of a narrow table that are copied to every executor."""
@@ -70,6 +71,36 @@ def salted_join(
     return divided.drop(_SALTS).join(replicated.drop(_SALTS), [*keys, _SALT], how).drop(_SALT)
 
 
+def mask_salt(spread_by: str) -> Column:
+    """One of the 64 salts that a :func:`salt_mask` has room for."""
+    return F.pmod(F.hash(spread_by), F.lit(_BITS_IN_LONG))
+
+
+def salt_mask(salt: Column) -> Column:
+    """An aggregate that notes, one bit each, which salts the rows of a group have."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), salt)).alias(_SALTS)
+
+
+def once_per_salt(groups: DataFrame, column: str) -> DataFrame:
+    """Each group once for every salt in its :func:`salt_mask`, with that salt in ``column``."""
+    salts = F.explode(F.sequence(F.lit(0), F.lit(_BITS_IN_LONG - 1)))
+    return groups.withColumn(column, salts).where(F.bit_get(_SALTS, column) == 1).drop(_SALTS)
+
+
+def divided_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left equi-join that divides every key's ``rows``, which are read twice, in up to 64 parts.
+
+    Unlike :func:`salted_join` it needs no list of hot keys, and starts no job of its own.
+    """
+    if below_broadcast_threshold(lookup):
+        return rows.join(lookup, list(keys), how)
+    occupied = rows.groupBy(*keys).agg(salt_mask(mask_salt(spread_by))).join(lookup, list(keys))
+    salted = rows.withColumn(_SALT, mask_salt(spread_by))
+    return salted.join(once_per_salt(occupied, _SALT), [*keys, _SALT], how).drop(_SALT)
+
+
 def in_shared_groups(rows: DataFrame, keys: Sequence[str], spread_by: str, *summaries: Column) -> DataFrame:
     """Rows that share their non-null ``keys`` with another, with ``group_size`` and ``summaries``.
 
@@ -77,21 +108,14 @@ def in_shared_groups(rows: DataFrame, keys: Sequence[str], spread_by: str, *summ
     aggregation, which also notes in a bit mask which of 64 salts their rows have. Each summary
     is then sent to just those salts, so large groups are divided and small ones not copied.
     """
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), F.lit(_BITS_IN_LONG)))
-    occupied = F.bit_or(F.expr(f"shiftleft(1L, {_SALT})")).alias(_SALTS)
-    groups = (
-        salted.groupBy(*keys)
-        .agg(F.count("*").alias("group_size"), occupied, *summaries)
-        .where("group_size > 1")
-        .withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(_BITS_IN_LONG - 1))))
-        .where(F.bit_get(_SALTS, _SALT) == 1)
-    )
-    return salted.join(groups, [*keys, _SALT]).drop(_SALT, _SALTS)
+    salted = rows.withColumn(_SALT, mask_salt(spread_by))
+    groups = salted.groupBy(*keys).agg(F.count("*").alias("group_size"), salt_mask(F.col(_SALT)), *summaries)
+    return salted.join(once_per_salt(groups.where("group_size > 1"), _SALT), [*keys, _SALT]).drop(_SALT)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Repartition rows that are about to multiply, in a way that adaptive execution will not merge again."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def deal_out(rows: DataFrame, key: str, work: Mapping[str, int], work_per_task: int, spread_by: str) -> DataFrame:

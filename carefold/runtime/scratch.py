@@ -4,13 +4,18 @@ Nothing here lives on an executor, so losing one never loses a result or changes
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carefold.runtime.folders import Folder, OwnFolder
-from carefold.runtime.session import runs_locally
+from carefold.runtime.session import default_settings, runs_locally
+
+Stage = Callable[[DataFrame], DataFrame]
+
+_RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -61,3 +66,15 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but the copy is given up at the end of the block."""
     with scratch_folder(rows.sparkSession) as folder:
         yield write_and_read(rows, folder.path)
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Stage]:
+    """A :func:`materialize` for the steps of a longer job, whose tables all go at the end of the block.
+
+    A step's shuffle files go as soon as its table is written, so a job needs local disk for its
+    largest step and not for the sum of them.
+    """
+    numbers = count()
+    with scratch_folder(spark) as folder, default_settings(spark, _RELEASE_SHUFFLE_FILES):
+        yield lambda rows: write_and_read(rows, (folder / str(next(numbers))).path)

@@ -31,6 +31,11 @@ def runs_locally(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session's owner wants a shuffle spread."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session's owner has not chosen, for the length of a block."""
