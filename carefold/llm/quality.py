@@ -36,7 +36,8 @@ MAX_EXAMPLES = 20_000
 _STEPS = 400
 _RATE = 0.05
 _PENALTY = 0.001
-_RANKING_PENALTY = 0.05
+_RANKING_PENALTY = 0.01
+_BOUND_WIDTH = 2
 _ROW_SHIFT = np.uint64(40)
 
 
@@ -135,7 +136,7 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
 
     trusted, mixed = (np.sort(np.concatenate(scores)) for scores in zip(ranked(0), ranked(1), strict=True))
     trusted_above, mixed_above = (1 - np.searchsorted(scores, trusted) / len(scores) for scores in (trusted, mixed))
-    best = np.argmin((mixed_above + len(trusted) ** -0.5 + len(mixed) ** -0.5) / trusted_above)
+    best = np.argmin((mixed_above + _BOUND_WIDTH * (len(trusted) ** -0.5 + len(mixed) ** -0.5)) / trusted_above)
     return float(mixed_above[best] / trusted_above[best])
 
 
