@@ -1,7 +1,7 @@
 """Removing passages that an earlier document already has, by seed and extend.
 
-1. Winnowing (Schleimer, Wilkerson and Aiken, 2003) gives every window of words one anchor, its
-   shortest-hashed run of a few words. Equal windows have equal anchors, so no repeat is missed.
+1. Winnowing (Schleimer, Wilkerson and Aiken, 2003) gives every window of words one anchor: its run
+   of a few words with the least hash. Equal windows have equal anchors, so no repeat is missed.
 2. Documents are joined on their anchors. Only shared anchors become seeds, which carry the words
    on either side.
 3. Each seed is extended both ways against the anchor's earliest seed. A window that this does not
@@ -192,7 +192,7 @@ def _repeated_windows(docs: DataFrame, lengths: _Lengths, seeds_per_task: int) -
         holders = in_shared_groups(anchors, ["anchor"], "doc_id", first)
         shared = stage(holders.groupBy("doc_id").agg(F.collect_list(route).alias("shared")))
         seeds = (
-            texts.join(shared, "doc_id")
+            texts.join(shared.hint("shuffle_hash"), "doc_id")
             .withColumn("version", F.xxhash64("text"))
             .mapInArrow(partial(_shared_seeds, lengths), _SEED)
             .transform(spread, "anchor", "part")
@@ -253,7 +253,7 @@ def remove_repeated_passages(
     return (
         id_and_text(docs)
         .withColumn("version", F.xxhash64("text"))
-        .join(repeated, ["doc_id", "version"], "left")
+        .join(repeated.hint("shuffle_hash"), ["doc_id", "version"], "left")
         .withColumn("cut", per_text(partial(_cut, min_words), _RESULT, "text", "matches"))
-        .select("doc_id", "cut.n_words", "cut.n_removed", "cut.repeats", F.coalesce("cut.cut_text", "text").alias("text"))
+        .selectExpr("doc_id", "cut.n_words", "cut.n_removed", "cut.repeats", "coalesce(cut.cut_text, text) AS text")
     )
