@@ -5,6 +5,7 @@ random pairs; how often it agrees for one person's records is estimated by expec
 maximisation. Uuids are left out on purpose, so that they can serve to check the result.
 """
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -17,9 +18,9 @@ from carefold.functions.text import fold_letters
 from carefold.keys import PERSON
 from carefold.linkage.identity import contact_keys
 from carefold.linkage.names import MAX_EDITS, named_records
-from carefold.operators.skew import in_shared_groups
+from carefold.operators.skew import in_shared_groups, multiplying_join
 from carefold.plans.people import first_addresses
-from carefold.runtime.scratch import materialize
+from carefold.runtime.scratch import Stage, materialize, staging
 from carefold.sources.landed import Sources
 
 FIELDS = ("given", "family", "birthdate", "sex", "address", "identifier", "phone")
@@ -44,6 +45,8 @@ _CONTACT_FIELDS = ("identifier", "phone")
 _RECORDS_PER_SHUFFLE = 10_000
 _MAX_ITERATIONS = 200
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class MatchModel:
@@ -77,18 +80,23 @@ def _blocks(rows: DataFrame, rules: tuple[tuple[str, ...], ...]) -> DataFrame:
     return rows.select("record", F.explode(F.array(*map(block_of, rules))).alias("block")).dropna()
 
 
-def _candidate_pairs(profiles: DataFrame, keys: DataFrame) -> DataFrame:
-    """Each record with the lowest and the highest record of every block that it is in.
+def _candidate_pairs(profiles: DataFrame, keys: DataFrame, stage: Stage) -> DataFrame:
+    """Every two records that share a block, however large it is.
 
-    Every member of a block is compared, yet the pairs grow only in step with the block.
+    Records that lie in exactly the same blocks form a class. Classes are paired first, so that the
+    many blocks of one person's records do not each make the same pairs again.
     """
-    members = _blocks(profiles, _PERSONAL_BLOCKS).union(_blocks(keys.join(profiles, "record"), _CONTACT_BLOCKS))
-    ends = F.array(F.min("record"), F.max("record")).alias("ends")
-    paired = in_shared_groups(materialize(members), ["block"], "record", ends).withColumn("other", F.explode("ends"))
+    blocked = _blocks(profiles, _PERSONAL_BLOCKS).union(_blocks(keys.join(profiles, "record"), _CONTACT_BLOCKS))
+    members = stage(in_shared_groups(stage(blocked.distinct()), ["block"], "record"))
+    classes = stage(members.groupBy("record").agg(F.bit_xor("block").alias("class")))
+    held = stage(members.join(classes, "record").select("block", "class").distinct())
+    neighbours = multiplying_join(held.toDF("block", "x"), held.toDF("block", "y"), ["block"], "y")
+    class_pairs = neighbours.where("x <= y").select("x", "y").distinct()
+    ones = multiplying_join(class_pairs, classes.toDF("one", "x"), ["x"], "one")
     return (
-        paired.where("record != other")
-        .selectExpr("least(record, other) AS a", "greatest(record, other) AS b", "TRUE AS is_candidate")
-        .distinct()
+        multiplying_join(ones, classes.toDF("other", "y"), ["y"], "other")
+        .where("x < y OR one < other")
+        .selectExpr("least(one, other) AS a", "greatest(one, other) AS b", "TRUE AS is_candidate")
     )
 
 
@@ -158,6 +166,8 @@ def fit_match_model(compared: DataFrame, population: int) -> MatchModel:
         earlier, is_match = is_match, 1 / (1 + np.exp(-prior - np.einsum("pfl,fl->p", has_level, weights)))
         if np.allclose(earlier, is_match, rtol=0, atol=1e-9):
             break
+    else:
+        log.warning("the match model has not converged in %d iterations", _MAX_ITERATIONS)
     return MatchModel(prior, dict(zip(FIELDS, weights.tolist(), strict=True)))
 
 
@@ -166,11 +176,12 @@ def match_scores(src: Sources) -> DataFrame:
 
     The ``_agreement`` columns explain a score: 0 for different, 1 for close, 2 for the same.
     """
-    keys = materialize(contact_keys(src).distinct().withColumn("record", F.struct("source_db", "person_id")))
-    profiles = materialize(_profiles(src, keys))
-    population = profiles.count()
-    pairs = materialize(_candidate_pairs(profiles, keys).union(_random_pairs(profiles, population)))
-    compared = materialize(_compare(pairs, profiles, keys))
+    with staging(src.spark) as stage:
+        keys = stage(contact_keys(src).distinct().withColumn("record", F.struct("source_db", "person_id")))
+        profiles = stage(_profiles(src, keys))
+        population = profiles.count()
+        pairs = stage(_candidate_pairs(profiles, keys, stage).union(_random_pairs(profiles, population)))
+        compared = materialize(_compare(pairs, profiles, keys))
     log_odds = fit_match_model(compared, population).log_odds()
     return compared.where("is_candidate").withColumn("log_odds", log_odds).selectExpr(
         "a.source_db AS db_a", "a.person_id AS id_a", "b.source_db AS db_b", "b.person_id AS id_b",

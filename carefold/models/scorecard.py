@@ -1,5 +1,6 @@
 """Logistic regression on banded factors: a score that a clinician can read off a card."""
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 MAX_CELLS = 200_000
 _MAX_STEPS = 100
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Factor:
@@ -68,6 +71,8 @@ def _newton(design: np.ndarray, totals: np.ndarray, positives: np.ndarray, penal
         fitted -= step
         if np.abs(step).max() < 1e-10:
             break
+    else:
+        log.warning("the scorecard has not converged in %d steps", _MAX_STEPS)
     return fitted
 
 

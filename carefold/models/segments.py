@@ -1,5 +1,7 @@
 """Grouping patients by how they keep pharmacy appointments."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -11,6 +13,10 @@ from carefold.runtime.scratch import materialize
 SEGMENTS = 4
 SHARES = ["late_share", "missed_share", "long_share"]
 
+_MAX_ITERATIONS = 100
+
+log = logging.getLogger(__name__)
+
 
 def attendance_profiles(appointments: DataFrame) -> DataFrame:
     """Each patient's shares of settled appointments that were late, missed, and over a month away."""
@@ -32,7 +38,10 @@ def _centres(profiles: DataFrame, segments: int) -> list[list[float]]:
     if len(few) <= segments:
         return [list(point) for point in few] or [[0.0] * len(SHARES)]
     points = distinct.select(array_to_vector(F.array(*SHARES)).alias("features"), "count")
-    model = KMeans(k=segments, weightCol="count", initSteps=segments, maxIter=100, tol=1e-3, seed=1).fit(points)
+    means = KMeans(k=segments, weightCol="count", initSteps=segments, maxIter=_MAX_ITERATIONS, tol=1e-3, seed=1)
+    model = means.fit(points)
+    if model.summary.numIter >= _MAX_ITERATIONS:
+        log.warning("the segments have not converged in %d iterations", _MAX_ITERATIONS)
     return [centre.tolist() for centre in model.clusterCenters()]
 
 

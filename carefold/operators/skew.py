@@ -33,10 +33,14 @@ def broadcast_if_local(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.isLocal() else rows
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of ``rows``, from the files and columns that they read."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def below_broadcast_threshold(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for ``rows`` lets it broadcast them without a hint."""
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], shares: int = KEY_SHARES) -> DataFrame:
@@ -118,6 +122,13 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
+def multiplying_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """An inner equi-join for keys with many rows on both sides. Up to 64 tasks share each key's product."""
+    salted = others.withColumn(_SALT, mask_salt(spread_by))
+    copied = rows.join(salted.select(*keys, _SALT).distinct(), list(keys))
+    return spread(copied, *keys, _SALT).join(salted, [*keys, _SALT]).drop(_SALT)
+
+
 def deal_out(rows: DataFrame, key: str, work: Mapping[str, int], work_per_task: int, spread_by: str) -> DataFrame:
     """Repartition so that each value of a text ``key`` has tasks of its own, as many as its ``work`` needs.
 

@@ -2,6 +2,7 @@
 
 import random
 from datetime import date, timedelta
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
@@ -100,9 +101,19 @@ def test_scores_recover_the_links_that_uuids_prove(spark, data_dir):
     for record in run_sql(folder, definition("linkage_records")):
         holders.setdefault(record["uuid"], []).append((record["source_db"], record["person_id"]))
     proven = [records for uuid, records in holders.items() if uuid and len(records) == 2]
-    partners = {}
-    for row in queries.record_match_scores(spark, folder).where("match_probability > 0.5").collect():
-        for record, other in ((row[:2], row[2:4]), (row[2:4], row[:2])):
-            partners.setdefault(record, {record}).add(other)
-    joined = [1 for one, other in proven if partners.get(one, set()) & partners.get(other, set())]
-    assert len(joined) >= 0.9 * len(proven) > 50
+    matches = queries.record_match_scores(spark, folder).where("match_probability > 0.5").collect()
+    pairs = {(row[:2], row[2:4]) for row in matches}
+    assert sum(tuple(sorted(records)) in pairs for records in proven) >= 0.9 * len(proven) > 50
+
+
+def test_every_pair_in_a_block_is_scored_once(clinics):
+    def register(person, given, born):
+        clinics.person(person, birthdate=born)
+        clinics.add("person_name", person_name_id=person, person_id=person, given_name=given, family_name=b"Sitoe")
+
+    for person in range(6):
+        register(person, b"Ana", "1990-01-01")
+    for person, born in enumerate(["1980-02-02", "1980-05-05", "1980-05-05", "1980-09-09"], 10):
+        register(person, b"Rui", born)
+    expected = [*combinations(range(6), 2), *combinations(range(10, 14), 2)]
+    assert rows_of(match_scores(clinics.sources()), "id_a", "id_b") == expected

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from carefold.definitions import definition
-from carefold.models import queries
+from carefold.linkage import scoring
+from carefold.models import queries, scorecard, segments
 from carefold.models.scorecard import Factor, fit_scorecard
 from carefold.models.segments import SHARES, segment_profiles
 from carefold.operators.rows import literal_rows
@@ -121,3 +122,14 @@ def test_fewer_distinct_profiles_give_fewer_segments(spark):
     schema = ", ".join(f"{name} double" for name in SHARES)
     profiles = literal_rows(spark, [(0.0, 1.0, 0.0)] * 3 + [(0.5, 0.0, 1.0)], schema)
     assert rows_of(segment_profiles(profiles), "missed_share", "segment") == [(0, 0), (1, 1), (1, 1), (1, 1)]
+
+
+def test_fits_that_run_out_of_steps_say_so(spark, monkeypatch, caplog):
+    for module, limit in ((scorecard, "_MAX_STEPS"), (segments, "_MAX_ITERATIONS"), (scoring, "_MAX_ITERATIONS")):
+        monkeypatch.setattr(module, limit, 1)
+    rows = spark.range(30)
+    fit_scorecard(rows, {"late": Factor(F.col("id"), [20])}, F.expr("id > 15"))
+    segment_profiles(rows.withColumns(dict.fromkeys(SHARES, F.col("id") / 30)))
+    levels = dict.fromkeys(scoring.FIELDS, F.expr("int(id % 3)"))
+    scoring.fit_match_model(rows.withColumns({**levels, "is_candidate": F.expr("id < 15")}), 30)
+    assert caplog.text.count("not converged") == 3

@@ -15,11 +15,14 @@ from carefold.operators.similarity import close_pairs
 from carefold.operators.skew import (
     broadcast_if_local,
     deal_out,
+    divided_join,
     hot_keys,
     in_shared_groups,
     local_if_small,
+    multiplying_join,
     salted_join,
 )
+from carefold.runtime.scratch import shared_folder
 from tests.support import rows_of
 
 ROWS = 9000
@@ -54,6 +57,20 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(cluster, skewe
     assert largest_task(salted) < ROWS / 10
 
 
+def test_a_divided_join_equals_a_plain_one_and_spreads_the_hot_key(skewed):
+    counts = skewed.groupBy("key").count().where("key % 2 = 0")
+    divided = divided_join(skewed, counts, ["key"], "id", "left")
+    assert rows_of(divided) == rows_of(skewed.join(counts, "key", "left"))
+    assert largest_task(divided) < ROWS / 8
+
+
+def test_the_product_of_one_key_is_shared_by_many_tasks(cluster):
+    ones, others = (cluster.range(300).selectExpr(f"id AS {name}", "id div 300 AS key") for name in "ab")
+    pairs = multiplying_join(ones, others, ["key"], "b")
+    assert pairs.distinct().count() == pairs.count() == 300 * 300
+    assert largest_task(pairs) < 300 * 300 / 5
+
+
 def test_group_summaries_reach_every_member_without_gathering_a_group(skewed):
     members = in_shared_groups(skewed.where("id != 4"), ["key"], "id", F.min("id").alias("first"))
     hot = [(row, ROWS // 3, 0) for row in range(0, ROWS, 3)]
@@ -93,9 +110,11 @@ def test_components_follow_long_chains_and_huge_groups(spark):
     links = [(node, f"step {step}") for step, pair in enumerate(pairwise(chain)) for node in pair]
     links += [(node, "placeholder") for node in range(1000, 4000)]
     links += [(5000, "twice"), (5000, "twice"), (5001, None), (5002, None), (5003, "pair"), (5004, "pair")]
+    tables_before = len(shared_folder(spark).names())
     components = connected_components(literal_rows(spark, links, "node bigint, key string"))
     groups = components.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-    assert rows_of(groups, "nodes") == [list(range(200)), list(range(1000, 4000)), [5003, 5004]]
+    assert rows_of(groups) == [(0, list(range(200))), (1000, list(range(1000, 4000))), (5003, [5003, 5004])]
+    assert len(shared_folder(spark).names()) == tables_before + 1
 
 
 @cache
