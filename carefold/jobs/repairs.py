@@ -18,6 +18,8 @@ SENTINEL_COLUMNS = {
     "patient_program": ["data_admissao", "data_saida", "data_fim_tratamento"],
 }
 
+_NAME_REPAIR = "name_repair"
+
 
 def sentinel_to_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace the sentinel date with null in the given columns."""
@@ -44,11 +46,11 @@ def clear_sentinel_dates(index: Index) -> None:
 def repair_garbled_names(index: Index) -> DataFrame:
     """Repair the stored names that are UTF-8 read as Latin-1, and report on every stored patient.
 
-    Only the facilities that have such names are rewritten.
+    Only the facilities that have such names are rewritten. If an earlier repair was cut short, it
+    is completed and no name is decoded again; the report then marks none as repaired.
     """
     patients = index["patient"]
-    patients.recover()
-    mended = ungarble(F.col("full_name"))
+    mended = F.col("full_name") if _NAME_REPAIR in patients.recover() else ungarble(F.col("full_name"))
     report = materialize(
         patients.read().select(
             "location_uuid", "patientid", "uuid",
@@ -57,5 +59,5 @@ def repair_garbled_names(index: Index) -> DataFrame:
         )
     )
     if affected := patients.partitions_of(report.where("repaired")):
-        patients.rewrite(lambda rows: rows.withColumn("full_name", mended), affected)
+        patients.rewrite(lambda rows: rows.withColumn("full_name", mended), affected, _NAME_REPAIR)
     return report

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 from functools import cached_property
 from uuid import uuid4
 
@@ -20,6 +21,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rstrip("/").rpartition("/")[2]
+
     @cached_property
     def _location(self) -> JavaObject:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -39,6 +45,10 @@ class Folder:
         children = self._file_system.listStatus(self._location)
         return sorted(child.getPath().getName() for child in children)
 
+    def modified_at(self) -> datetime:
+        """When the path was last written."""
+        return datetime.fromtimestamp(self._file_system.getFileStatus(self._location).getModificationTime() / 1000)
+
     def create(self) -> Folder:
         """Make the folder and its parents, if they are missing."""
         self._file_system.mkdirs(self._location)

@@ -20,6 +20,7 @@ Partitions = Collection[str | None]
 _WHOLE = "part"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _IN_HEX = "__"
+_EMPTIED = "_emptied"
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
 
@@ -110,42 +111,42 @@ class PartitionedTable:
 
     def clear(self, partitions: Partitions) -> None:
         """Replace the given partitions with no rows."""
-        if not partitions:
-            return
-        self.recover()
-        nothing = literal_rows(self.folder.spark, [], self.schema.without(self.partition_by or _WHOLE).ddl)
-        for value, folder in self._stored_partitions().items():
-            if value in partitions:
-                nothing.write.mode("overwrite").parquet(folder.path)
+        if partitions:
+            self.recover()
+            self._empty(partitions)
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame], partitions: Partitions | None = None) -> None:
+    def rewrite(
+        self, change: Callable[[DataFrame], DataFrame], partitions: Partitions | None = None, purpose: str = "rewrite"
+    ) -> None:
         """Replace the stored rows, or those of some partitions, with ``change`` applied to them.
 
         These rows exist nowhere else, so the result is first written to a folder that readers
-        ignore. If the application dies while folders are being swapped, the next write completes
-        the swap from there.
+        ignore, with the names of the partitions that it empties. If the application dies while
+        folders are being swapped, the next write completes the change from there.
         """
         self.recover()
-        stored = set(self._stored_partitions())
-        changed = conform(change(self.read(partitions)), self.schema)
+        stored = self._stored_partitions()
+        changed = change(self.read(partitions))
         if not stored:
             self._publish(changed)
             return
-        copy = OwnFolder(self._pending, "rewrite")
-        changed.write.mode("overwrite").parquet(copy.path)
+        copy = OwnFolder(self._pending, purpose)
+        self._write(changed, copy, rebalance=True)
+        in_scope = stored.keys() if partitions is None else stored.keys() & set(partitions)
+        for value in in_scope - self._table_at(copy)._stored_partitions().keys():
+            (copy / _EMPTIED / stored[value].name).create()
         copy.mark(_READY)
-        rows = _scan(copy, self.schema)
-        self._publish(rows)
+        self._complete(copy)
         copy.unmark(_READY)
-        in_scope = stored if partitions is None else stored & set(partitions)
-        self.clear(in_scope - set(self.partitions_of(rows)))
         copy.remove()
 
-    def recover(self) -> None:
-        """Complete a rewrite that was cut short. Every write starts with this."""
-        for copy in self._unfinished_rewrites():
-            self._publish(_scan(copy, self.schema))
+    def recover(self) -> set[str]:
+        """Complete the rewrites that were cut short, and return their purposes. Every write starts with this."""
+        unfinished = self._unfinished_rewrites()
+        for copy in unfinished:
+            self._complete(copy)
             copy.mark(_PUBLISHED)
+        return {copy.name.rpartition("-")[0] for copy in unfinished}
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add ``rows``, one per key, in place of the stored rows with the same ``keys``.
@@ -170,14 +171,31 @@ class PartitionedTable:
         if touched := self.partitions_of(doomed):
             self.rewrite(exchanged, touched)
 
+    def _table_at(self, folder: Folder) -> "PartitionedTable":
+        return PartitionedTable(folder, self.schema, self.partition_by)
+
+    def _complete(self, copy: Folder) -> None:
+        """The copy is already arranged by partition, so publishing it shuffles nothing."""
+        self._publish(self._table_at(copy).read(), False)
+        self._empty(partition_folders(copy / _EMPTIED, self.partition_by or _WHOLE))
+
+    def _empty(self, partitions: Partitions) -> None:
+        for value, folder in self._stored_partitions().items():
+            if value in partitions:
+                nothing = literal_rows(self.folder.spark, [], self.schema.without(self.partition_by or _WHOLE).ddl)
+                nothing.write.mode("overwrite").parquet(folder.path)
+
     def _publish(self, rows: DataFrame, rebalance: bool = True) -> None:
+        self._write(rows, self.folder, rebalance)
+
+    def _write(self, rows: DataFrame, folder: Folder, rebalance: bool) -> None:
         column = self.partition_by or _WHOLE
         value = to_folder_name(F.col(column)) if self.partition_by else F.lit(_WHOLE)
         rows = conform(rows, self.schema).withColumn(column, value)
         if rebalance:
             rows = rows.hint("rebalance", column) if self.partition_by else rows.hint("rebalance")
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(column).parquet(self.folder.path)
+        writer.partitionBy(column).parquet(folder.path)
 
     def _unfinished_rewrites(self) -> list[Folder]:
         copies = (self._pending / name for name in self._pending.names())

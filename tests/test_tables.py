@@ -1,5 +1,7 @@
 """Stored tables under replacement, failure and restart."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,6 +87,16 @@ def test_a_rewrite_that_dies_while_swapping_folders_is_completed_once(table, fra
     assert rows_of(table.read()) == [("a", 1, "rewritten"), ("b", 1, "replaced"), ("c", 1, "added")]
 
 
+@pytest.mark.parametrize("step", ["_publish", "_empty"])
+def test_recovery_also_empties_the_partitions_that_a_rewrite_deleted(table, frame, monkeypatch, step):
+    table.replace(frame(("a", 1, "kept"), ("b/%", 1, "deleted"), (None, 1, "deleted"), ("c", 1, "deleted")))
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(table, step, Mock(side_effect=KeyboardInterrupt))
+        table.rewrite(lambda rows: rows.where("value = 'kept'"), ["a", "b/%", None])
+    assert table.recover() == {"rewrite"}
+    assert rows_of(table.read(), "site") == ["a", "c"]
+
+
 def test_a_journal_keeps_other_appends_and_replaces_a_repeated_one(spark, tmp_path, frame):
     journal = Journal(Folder(spark, str(tmp_path / "log")), SCHEMA)
     journal.append("first", frame(("a", 1, "x")).select("value", "key", "site"))
