@@ -25,7 +25,7 @@ def land(spark, zone, tmp_path_factory):
         root = tmp_path_factory.mktemp("dumps")
         for database, lines in dumps.items():
             (root / database / table).mkdir(parents=True)
-            (root / database / table / "part.csv").write_text("\n".join(lines) + "\n", encoding="utf-8")
+            (root / database / table / "part.csv").write_text("\n".join(lines) + "\n", "utf-8", "surrogateescape")
         land_dumps(zone, Folder(spark, str(root)), listed or list(dumps), RUN_TIME, [table])
         return Sources(spark, zone.root.path)[table]
 
@@ -48,6 +48,28 @@ def test_text_survives_exactly(land):
     assert set(rows_of(landed, "source_db")) == {"1 a+b[x]"}
 
 
+def in_latin_1(text):
+    """Text that the ``land`` fixture writes as its Latin-1 bytes."""
+    return text.encode("latin-1").decode("utf-8", "surrogateescape")
+
+
+def test_each_value_is_decoded_on_its_own(land, zone):
+    header = "person_address_id,person_id,county_district,address1,address2,address5,address6,voided"
+    record = f"1,1,{in_latin_1('São João')},São João,汉 … \xa0,{in_latin_1('ÿ')},\\N,0"
+    landed = land("person_address", {"north": [header, record, in_latin_1("três,colunas,só")]})
+    columns = "county_district", "address1", "address2", "address5", "address6"
+    assert rows_of(landed, *columns) == [("São João", "São João", "汉 … \xa0", "ÿ", None)]
+    assert rows_of(zone.quarantine("person_address").read(), "record") == ["três,colunas,só"]
+    assert rows_of(land("person_attribute", {"north": [PHONES, in_latin_1("1,9,84 mãe,0")]}), "value") == ["84 mãe"]
+
+
+def test_a_site_whose_name_came_in_latin_1_is_resolved(spark, land, zone):
+    land("site_db", {"north": ["default_location", "São João"]})
+    place = in_latin_1("1,location,São João,\\N,\\N,at-north")
+    land("site_metadata", {"north": ["entry_id,kind,name,description,locale,uuid", place]})
+    assert Sources(spark, zone.root.path).site_locations == {"north": "at-north"}
+
+
 def test_bytes_survive_and_bad_hexadecimal_is_quarantined(land, zone):
     header = "person_name_id,person_id,given_name,middle_name,family_name,voided"
     landed = land("person_name", {"north": [header, r'1,1,4AE36F,"",\N,0', "2,1,4Z,41,41,0"]})
