@@ -1,35 +1,58 @@
 """Merging only the pickups that were entered or voided since the last load."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carefold.functions.dates import wall_clock
 from carefold.jobs.run import Run
 from carefold.keys import ENCOUNTER
+from carefold.operators.rows import literal_rows, stack
 from carefold.plans.facts import PICKUP, has_concept, has_type
 from carefold.plans.people import live_people
-from carefold.runtime.scratch import staged
+from carefold.runtime.scratch import staging
 from carefold.sinks.audit import split_rejects
 from carefold.sinks.index import Index
+from carefold.sinks.schemas import CHANGE_MARKS
 from carefold.sources.landed import Sources
 
 _KEY = ["uuid", "location_uuid"]
 
 
-def pickup_changes(src: Sources, since: datetime) -> DataFrame:
-    """Pickup observations that were, or whose encounter was, entered or voided from ``since`` on.
+def _start_of_period(since: Mapping[str, datetime]) -> Column:
+    starts = (part for name, time in since.items() for part in (F.lit(name), wall_clock(time)))
+    return F.create_map(*starts).cast("map<string, timestamp_ntz>")[F.col("source_db")]
 
-    ``stands`` tells whether the observation is a pickup now; if not, the change is a deletion.
+
+def changed_encounters(src: Sources, since: Mapping[str, datetime]) -> DataFrame:
+    """The pharmacy encounters that were, or whose appointment was, entered or voided since their database's time."""
+
+    def touched_from(time: Column) -> Column:
+        return (F.col("date_created") >= time) | (F.col("date_voided") >= time)
+
+    # The constant bound reaches the Parquet scans, which then skip older row groups.
+    is_recent = touched_from(wall_clock(min(since.values(), default=datetime.min)))
+    is_recent &= touched_from(_start_of_period(since))
+    tables = src["obs"].where(has_concept(PICKUP)), src["encounter"].where(has_type(PICKUP))
+    return stack(rows.where(is_recent).select(ENCOUNTER) for rows in tables).distinct()
+
+
+def pickup_changes(src: Sources, since: Mapping[str, datetime], changed_keys: DataFrame) -> DataFrame:
+    """Pickup observations that were, or whose encounter was, entered or voided since their database's time.
+
+    Only the rows of the :func:`changed_encounters` are joined. ``stands`` tells whether the
+    observation is a pickup now; if not, the change is a deletion.
     """
+    obs, encounter = (src[table].join(changed_keys, ENCOUNTER, "left_semi") for table in ("obs", "encounter"))
     touched = F.greatest("date_created", "date_voided")
-    answers = src["obs"].where(has_concept(PICKUP) & F.isnotnull("uuid")).select(
+    answers = obs.where(has_concept(PICKUP) & F.isnotnull("uuid")).select(
         *ENCOUNTER, "obs_id", "uuid", "date_created", "voided",
         F.to_date("value_datetime").alias("next_scheduled"),
         touched.alias("obs_touched"),
     )
-    encounters = src.at_home(src["encounter"].where(has_type(PICKUP))).select(
+    encounters = src.at_home(encounter.where(has_type(PICKUP))).select(
         *ENCOUNTER, "patient_id",
         F.when(F.col("voided") == 0, F.to_date("encounter_datetime")).alias("pickup_date"),
         touched.alias("encounter_touched"),
@@ -37,7 +60,7 @@ def pickup_changes(src: Sources, since: datetime) -> DataFrame:
     changed = (
         answers.join(encounters, ENCOUNTER)
         .withColumn("changed_at", F.greatest("obs_touched", "encounter_touched"))
-        .where(F.col("changed_at") >= wall_clock(since))
+        .where(F.col("changed_at") >= _start_of_period(since))
     )
     people = live_people(src).withColumn("person_is_live", F.lit(True))
     stands = (F.col("voided") == 0) & F.isnotnull("pickup_date") & F.col("person_is_live")
@@ -47,21 +70,24 @@ def pickup_changes(src: Sources, since: datetime) -> DataFrame:
     )
 
 
-def applied_up_to(index: Index) -> datetime | None:
-    """The time of the latest change that has been merged, if any has."""
+def applied_up_to(index: Index) -> dict[str, datetime]:
+    """For each database that has been merged, the time of its latest merged change."""
     marks = index.change_marks.read().where(F.col("table_name") == PICKUP.table)
-    return marks.agg(F.max("applied_to")).first()[0]
+    return dict(marks.groupBy("source_db").agg(F.max("applied_to")).collect())
 
 
 def merge_pickup_changes(run: Run, since: datetime | None = None) -> None:
-    """Apply the changes from ``since`` on, by default from where the last merge ended.
+    """Apply the changes from ``since`` on, by default from where each database's last merge ended.
 
-    Each changed key loses its stored rows and gets the most recently entered pickup that
-    still stands. Only the facilities with changes are rewritten.
+    Databases deliver at their own pace, so each has its own mark. Each changed key loses its
+    stored rows and gets the most recently entered pickup that still stands. Only the facilities
+    with changes are rewritten.
     """
-    since = since or applied_up_to(run.index) or datetime.min
+    marks = {} if since else applied_up_to(run.index)
+    starts = {name: since or marks.get(name, datetime.min) for name in run.src.site_locations}
     entry = run.entry(PICKUP.table, "changes")
-    with staged(pickup_changes(run.src, since)) as changes:
+    with staging(run.src.spark) as stage:
+        changes = stage(pickup_changes(run.src, starts, stage(changed_encounters(run.src, starts))))
         sound, rejected = split_rejects(changes.where("stands"), PICKUP.table, run.run_time)
         run.index.rejects.append(entry, rejected)
         newest = F.max_by(
@@ -70,9 +96,6 @@ def merge_pickup_changes(run: Run, since: datetime | None = None) -> None:
         )
         winners = sound.groupBy(_KEY).agg(newest.alias("newest")).select(*_KEY, "newest.*")
         run.index[PICKUP.table].delete_and_insert(changes.select(_KEY), winners)
-        mark = changes.agg(
-            F.lit(PICKUP.table).alias("table_name"),
-            wall_clock(since).alias("applied_from"),
-            F.coalesce(F.max("changed_at"), wall_clock(since)).alias("applied_to"),
-        )
-        run.index.change_marks.append(entry, mark)
+        latest = dict(changes.groupBy("source_db").agg(F.max("changed_at")).collect())
+    reached = [(PICKUP.table, name, start, latest.get(name, start)) for name, start in starts.items()]
+    run.index.change_marks.append(entry, literal_rows(run.src.spark, reached, CHANGE_MARKS.ddl))

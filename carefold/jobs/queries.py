@@ -14,18 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carefold.defaults import CHANGES_SINCE, CUT_OFF, LATE_BACKUPS, RUN_TIME
-from carefold.jobs import changes, drill, exchange, refresh, repairs
+from carefold.jobs import changes, drill, exchange, guard, refresh, repairs
 from carefold.jobs.delivery import deliver
 from carefold.jobs.run import Run
-from carefold.operators.rows import stack
+from carefold.operators.rows import repeat_rows, stack
 from carefold.plans import facts
 from carefold.plans.cohort import art_cohort
 from carefold.plans.roster import INDEX_NAMES, patient_roster
 from carefold.runtime.concurrency import map_concurrently
 from carefold.runtime.folders import Folder
-from carefold.runtime.scratch import materialize, scratch_path
+from carefold.runtime.scratch import materialize, scratch_path, staging
 from carefold.sinks.index import Index
-from carefold.sinks.schemas import DATA_TABLES, FACT_TABLES, INDEX_TABLES
+from carefold.sinks.schemas import DATA_TABLES, FACT_TABLES, INDEX_TABLES, REJECTS
+from carefold.sinks.tables import Journal
 from carefold.sinks.trial import create_trial_table, trial_database
 from carefold.sources.jdbc import Database, read_table
 from carefold.sources.landed import Sources
@@ -148,12 +149,28 @@ def refresh_whole_index(
 ) -> DataFrame:
     """Check the sources, refresh every index table, and return the transfer log."""
     src = Sources(spark, source_dir)
-    refresh.check_request(src, list(refresh.JOBS))
+    refresh.check_request(src, refresh.JOBS)
     run = _start(src, index_dir, DATA_TABLES, run_time, cut_off)
-    refresh.refresh(run)
+    refresh.refresh(refresh.without_broken_sites(run))
     return run.index.transfer_log.read()
 
 
+def hold_shrinking_loads(
+    spark: SparkSession,
+    source_dir: str,
+    index_dir: str | None = None,
+    run_time: datetime | None = None,
+    cut_off: date | None = None,
+    least_share: float = 0.9,
+    regardless: Sequence[str] = (),
+) -> DataFrame:
+    """Refresh the whole index, but hold back each facility whose load has shrunk, as a truncated backup's does."""
+    src = Sources(spark, source_dir)
+    refresh.check_request(src, refresh.JOBS)
+    run = refresh.without_broken_sites(_start(src, index_dir, DATA_TABLES, run_time, cut_off))
+    return guard.refresh_unless_shrunk(run, least_share, regardless)
+
+
 def resume_stopped_refresh(spark: SparkSession, source_dir: str, stop_at: str = "patient_visit") -> DataFrame:
     """Stop a dry run midway, restart it from what is stored, and count rows and audit entries."""
     stopped = _start(Sources(spark, source_dir), None, DATA_TABLES)
@@ -182,21 +199,45 @@ def rejected_rows(
 ) -> DataFrame:
     """Validate the five fact loads without publishing them, and quarantine what cannot be stored."""
     run = _start(Sources(spark, source_dir), index_dir, [], run_time)
-    extracts = {table: extract(run.src) for table, extract in refresh.EXTRACTS.items()}
-    map_concurrently(spark, lambda table: refresh.quarantine(run, table, extracts[table]), extracts)
+    with staging(spark) as stage:
+        loads = refresh.extracts(DATA_TABLES, stage)
+        map_concurrently(spark, lambda table: refresh.quarantine(run, table, loads[table](run.src)), loads)
     return run.rows_in(run.index.rejects)
 
 
+def load_past_refused_rows(
+    spark: SparkSession,
+    source_dir: str,
+    index_dir: str | None = None,
+    run_time: datetime | None = None,
+    database: Database | None = None,
+    unique_key: Sequence[str] = ("uuid",),
+) -> DataFrame:
+    """Load pickups into a table with a unique key, logging each refused row, and give every row's outcome.
+
+    The target is the index's table, or that of a relational ``database``.
+    """
+    run, table = _start(Sources(spark, source_dir), index_dir, [], run_time), facts.PICKUP.table
+    schema = INDEX_TABLES[table]
+    refused = Journal(run.index.root / f"refused_{table}", REJECTS.plus(**schema.types))
+    with staging(spark) as stage:
+        offered = repeat_rows(refresh.extracts([table], stage)[table](run.src), "copies")
+        deliver(offered, database or run.index, table, refused, run.run_time, unique_key, ("source_db", "obs_id"))
+    loaded = read_table(spark, database, table, schema) if database else run.index[table].read()
+    turned_away = run.rows_in(refused).select(*schema.names, F.col("reject_reason").alias("outcome"))
+    return stack([loaded.withColumn("outcome", F.lit("loaded")), turned_away])
+
+
 def upsert_pickup_changes(
     spark: SparkSession,
     source_dir: str,
     index_dir: str | None = None,
     run_time: datetime | None = None,
-    since: datetime | None = CHANGES_SINCE,
+    since: datetime | None = None,
 ) -> DataFrame:
-    """Merge the pickups entered or voided since a given time into the index."""
+    """Merge the pickups entered or voided since each database's last merge, or a given time, into the index."""
     run = _start(Sources(spark, source_dir), index_dir, ["drug_pickup"], run_time)
-    changes.merge_pickup_changes(run, since)
+    changes.merge_pickup_changes(run, since or (None if index_dir else CHANGES_SINCE))
     return run.index["drug_pickup"].read()
 
 

@@ -6,7 +6,7 @@ written last and tell a restarted run to skip it; all earlier steps can safely b
 """
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from functools import partial
 
@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 from carefold.jobs.run import Run
 from carefold.operators.rows import repeat_rows
 from carefold.operators.skew import deal_out
+from carefold.operators.totals import sum_if
 from carefold.plans import facts
 from carefold.plans.people import phone_attributes
 from carefold.plans.programs import program_history
 from carefold.plans.roster import conform_patients, patient_roster
 from carefold.runtime.concurrency import CONCURRENT_JOBS, map_concurrently
-from carefold.runtime.scratch import staged
+from carefold.runtime.scratch import Stage, materialize, staged, staging
 from carefold.sinks import audit
+from carefold.sinks.schemas import FACT_TABLES
 from carefold.sources.landed import Sources
 from carefold.sources.schemas import CLINICAL_TABLES, SITE_TABLES
 
@@ -31,12 +33,22 @@ ROWS_PER_FILE = 1_000_000
 
 log = logging.getLogger(__name__)
 
-EXTRACTS: dict[str, Callable[[Sources], DataFrame]] = {
-    **{kind.table: partial(facts.extract_with_copies, kind=kind) for kind in facts.ALL_KINDS},
-    "patient_program": lambda src: program_history(src).withColumn("copies", F.lit(1)),
-    "person_attribute": lambda src: phone_attributes(src).withColumn("copies", F.lit(1)),
-}
-"""New rows of each fact table, with the number of ``copies`` of each that the index holds."""
+Extract = Callable[[Sources], DataFrame]
+
+
+def extracts(tables: Collection[str], stage: Stage = materialize) -> dict[str, Extract]:
+    """For each fact or phone table among ``tables``, its new rows with the ``copies`` of each that the index holds.
+
+    Pickups, visits and viral loads share one join of observations to encounters, which ``stage`` stores.
+    """
+    kinds = [kind for kind in facts.ALL_KINDS if kind.table in tables]
+    shared = facts.SharedFacts(kinds, stage)
+    known = {
+        **{kind.table: partial(facts.extract_with_copies, kind=kind, shared=shared) for kind in kinds},
+        "patient_program": lambda src: program_history(src).withColumn("copies", F.lit(1)),
+        "person_attribute": lambda src: phone_attributes(src).withColumn("copies", F.lit(1)),
+    }
+    return {table: extract for table, extract in known.items() if table in tables}
 
 
 def refresh_locations(run: Run) -> None:
@@ -49,7 +61,7 @@ def refresh_locations(run: Run) -> None:
 
 def refresh_patients(run: Run) -> None:
     """Rebuild the roster, stage it, and replace each site's rows in the patient table."""
-    run.log_transfer("patient", audit.INITIATED, dict.fromkeys(run.src.site_locations.values(), 0))
+    run.log_transfer("patient", audit.INITIATED, dict.fromkeys(run.facilities, 0))
     with run.audited("patient") as counts:
         roster, skipped = run.extract_sound_sites(
             "patient", partial(patient_roster, cut_off=run.cut_off), partial(run.index.stage, STAGED_ROSTER)
@@ -67,23 +79,27 @@ def quarantine(run: Run, table: str, rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _validated_load(run: Run, table: str) -> Iterator[tuple[DataFrame, dict[str, int]]]:
+def _validated_load(run: Run, table: str, extract: Extract) -> Iterator[tuple[DataFrame, dict[str, int]]]:
     """Stage and validate a table's extract; yield the sound rows and their copies per location."""
     columns = dict.fromkeys([*run.index[table].schema.names, "location_uuid", "copies"])
     with run.audited(table) as counts, ExitStack() as scratch:
 
-        def stage(extract: DataFrame) -> DataFrame:
-            return scratch.enter_context(staged(extract.select(*columns, F.monotonically_increasing_id().alias("row"))))
+        def stage(new: DataFrame) -> DataFrame:
+            return scratch.enter_context(staged(new.select(*columns, F.monotonically_increasing_id().alias("row"))))
 
-        rows, _ = run.extract_sound_sites(table, EXTRACTS[table], stage)
+        rows, _ = run.extract_sound_sites(table, extract, stage)
         sound = quarantine(run, table, rows)
-        counts.update(sound.groupBy("location_uuid").sum("copies").collect())
+        storable = sum_if(audit.reject_reason(table).isNull(), F.col("copies"))
+        offered = dict(rows.groupBy("location_uuid").agg(storable).collect())
+        counts.update({location: count for location, count in offered.items() if count})
+        all_rejected = dict.fromkeys(offered.keys() - counts.keys(), audit.ALL_REJECTED)
+        run.log_facilities(f"{table}-rejected", table, all_rejected)
         yield sound, counts
 
 
-def refresh_facts(run: Run, table: str) -> None:
+def refresh_facts(run: Run, table: str, extract: Extract) -> None:
     """Replace each site's pickups, visits, viral loads or programme states."""
-    with _validated_load(run, table) as (rows, counts):
+    with _validated_load(run, table, extract) as (rows, counts):
         # Rows are repeated only after the shuffle, in the tasks that write them.
         arranged = deal_out(rows, "location_uuid", counts, ROWS_PER_FILE, spread_by="row")
         run.index[table].replace(repeat_rows(arranged, "copies"), rebalance=False)
@@ -95,21 +111,11 @@ def refresh_phones(run: Run) -> None:
     The phone table has no site column. A refreshed site therefore supersedes the phones of
     its patients in the index, and of everyone whose phone it delivers, patient or not.
     """
-    with _validated_load(run, "person_attribute") as (rows, counts):
+    table = "person_attribute"
+    with _validated_load(run, table, extracts([table])[table]) as (rows, counts):
         members = run.index["patient"].read(counts.keys()).selectExpr("uuid AS patient_uuid")
-        run.index["person_attribute"].delete_and_insert(members.union(rows.select("patient_uuid")), rows)
-
+        run.index[table].delete_and_insert(members.union(rows.select("patient_uuid")), rows)
 
-JOBS: dict[str, Callable[[Run], None]] = {
-    "location": refresh_locations,
-    "patient": refresh_patients,
-    "drug_pickup": partial(refresh_facts, table="drug_pickup"),
-    "patient_visit": partial(refresh_facts, table="patient_visit"),
-    "viral_load": partial(refresh_facts, table="viral_load"),
-    "patient_program": partial(refresh_facts, table="patient_program"),
-    "person_attribute": refresh_phones,
-}
-"""The job that refreshes each index table, in dependency order."""
 
 _INPUTS = {
     "location": (),
@@ -119,6 +125,9 @@ _INPUTS = {
     "person_attribute": ("person", "person_attribute"),
 }
 
+JOBS = tuple(_INPUTS)
+"""The index tables that can be refreshed, in dependency order."""
+
 
 def _in_job_order(tables: Sequence[str]) -> list[str]:
     if unknown := [table for table in tables if table not in JOBS]:
@@ -126,13 +135,23 @@ def _in_job_order(tables: Sequence[str]) -> list[str]:
     return [table for table in JOBS if table in tables]
 
 
+def _inputs_of(tables: Sequence[str]) -> list[str]:
+    return sorted({*SITE_TABLES, *(source for table in _in_job_order(tables) for source in _INPUTS[table])})
+
+
 def check_request(src: Sources, tables: Sequence[str]) -> None:
-    """Refuse unknown jobs, and sources that break their schema, before anything is written."""
-    inputs = {source for table in _in_job_order(tables) for source in _INPUTS[table]}
-    src.validate(sorted({*SITE_TABLES, *inputs}))
+    """Refuse unknown jobs, missing sources and wrong types, before anything is written."""
+    src.validate(_inputs_of(tables))
+
+
+def without_broken_sites(run: Run, tables: Sequence[str] = JOBS) -> Run:
+    """The run less the facilities of databases with null keys, which are logged. They keep their stored rows."""
+    broken, locations = run.src.null_keys(_inputs_of(tables)), run.src.site_locations
+    run.log_failures("keys", [audit.with_null_keys(name, table, locations[name]) for name, table in broken])
+    return run.without({locations[name] for name, _ in broken})
 
 
-def refresh(run: Run, tables: Sequence[str] = tuple(JOBS), at_once: int = CONCURRENT_JOBS) -> None:
+def refresh(run: Run, tables: Sequence[str] = JOBS, at_once: int = CONCURRENT_JOBS) -> None:
     """Refresh those of the tables that this run has not finished yet.
 
     Facilities are registered before any row names them, and phones wait for the patient table,
@@ -142,7 +161,10 @@ def refresh(run: Run, tables: Sequence[str] = tuple(JOBS), at_once: int = CONCUR
     log.info("refreshing %s for %d sites", ", ".join(due) or "nothing", len(run.src.site_locations))
     if "location" in due:
         refresh_locations(run)
-    independent = [JOBS[table] for table in due if table not in ("location", "person_attribute")]
-    map_concurrently(run.src.spark, lambda job: job(run), [Run.log_missing_sites, *independent], at_once)
+    with staging(run.src.spark) as stage:
+        loads = extracts(set(due) & set(FACT_TABLES), stage)
+        jobs = [Run.log_missing_sites, *([refresh_patients] if "patient" in due else [])]
+        jobs += [partial(refresh_facts, table=table, extract=extract) for table, extract in loads.items()]
+        map_concurrently(run.src.spark, lambda job: job(run), jobs, at_once)
     if "person_attribute" in due:
         refresh_phones(run)

@@ -3,9 +3,9 @@
 import logging
 import time
 import zlib
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from typing import TypeVar
 
@@ -34,7 +34,7 @@ class Run:
     """One refresh. Starting a run again with the same ``run_time`` and sites resumes it.
 
     ``on_published`` is called with a table's name once its rows are in place, before the
-    table is audited.
+    table is audited. The ``withheld`` facilities load nothing.
     """
 
     src: Sources
@@ -42,6 +42,20 @@ class Run:
     run_time: datetime
     cut_off: date
     on_published: Callable[[str], None] = log_publication
+    withheld: frozenset[str] = frozenset()
+
+    @property
+    def facilities(self) -> list[str]:
+        """The facilities that this run loads."""
+        return sorted(set(self.src.site_locations.values()) - self.withheld)
+
+    def without(self, facilities: Iterable[str]) -> "Run":
+        """The same run with further facilities withheld."""
+        return replace(self, withheld=self.withheld.union(facilities))
+
+    def databases_at(self, facilities: Collection[str]) -> list[str]:
+        """The sites whose home is one of the facilities."""
+        return sorted(name for name, location in self.src.site_locations.items() if location in facilities)
 
     def entry(self, *step: str) -> str:
         """The name under which a step of this run appends to the logs. It differs with the choice of sites."""
@@ -78,6 +92,15 @@ class Run:
             rows = audit.error_rows(self.src.spark, self.run_time, failures)
             self.index.error_log.append(self.entry(step), rows)
 
+    def log_facilities(self, step: str, table: str, reasons: Mapping[str, str]) -> None:
+        """Log why facilities load nothing into a table, once for each of their databases."""
+        failures = [
+            audit.Failure(name, audit.PROCESS_TYPES[table], reason, table, location)
+            for location, reason in reasons.items()
+            for name in self.databases_at([location])
+        ]
+        self.log_failures(step, failures)
+
     def log_missing_sites(self) -> None:
         """Log, once per run, the listed or requested databases that are no site."""
         if not self.index.error_log.has(self.entry("sites")):
@@ -97,25 +120,16 @@ class Run:
 
         Returns what ``stage`` returns, and the databases left out.
         """
-        locations = self.src.site_locations
-        facilities = sorted(set(locations.values()))
-
-        def at(chosen: Iterable[str]) -> list[str]:
-            return sorted(name for name, location in locations.items() if location in chosen)
 
         def extract_of(chosen: Sequence[str]) -> DataFrame:
-            return extract(self.src if chosen == facilities else self.src.only(at(chosen)))
+            databases = self.databases_at(chosen)
+            return extract(self.src if len(databases) == len(self.src.site_locations) else self.src.only(databases))
 
         staged, failed = without_failing(
-            self.src.spark, lambda chosen: stage(extract_of(chosen)), lambda one: extract_of([one]), facilities
+            self.src.spark, lambda chosen: stage(extract_of(chosen)), lambda one: extract_of([one]), self.facilities
         )
-        failures = [
-            audit.Failure(name, audit.PROCESS_TYPES[table], error, table, location)
-            for location, error in failed.items()
-            for name in at([location])
-        ]
-        self.log_failures(table, failures)
-        return staged, at(failed)
+        self.log_facilities(table, table, failed)
+        return staged, self.databases_at(self.withheld.union(failed))
 
 
 def missing_sites(src: Sources) -> list[audit.Failure]:

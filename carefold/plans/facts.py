@@ -4,9 +4,11 @@ A fact is a live observation of the right concept in a live, dated encounter of
 at the site's home, for a live person. Facts know no cut-off and no cohort.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +18,9 @@ from carefold.functions.clinical import result_type, result_value
 from carefold.functions.text import label
 from carefold.keys import ENCOUNTER, PATIENT
 from carefold.operators.rows import live
+from carefold.operators.skew import divided_join
 from carefold.plans.people import live_people
+from carefold.runtime.scratch import Stage, materialize
 from carefold.sources.landed import Sources
 
 
@@ -80,24 +84,27 @@ def type_fits_concept(*kinds: FactKind) -> Column:
     return reduce(or_, (has_concept(kind) & has_type(kind) for kind in kinds))
 
 
-def _dated_encounters(encounter: DataFrame, *kinds: FactKind) -> DataFrame:
-    return live(encounter).where(has_type(*kinds) & F.isnotnull("encounter_datetime"))
+def dated_encounters(encounter: DataFrame, *kinds: FactKind) -> DataFrame:
+    """The encounters, and their columns, from which facts of the kinds are made."""
+    dated = live(encounter).where(has_type(*kinds) & F.isnotnull("encounter_datetime"))
+    return dated.select(*ENCOUNTER, "patient_id", "encounter_type", "encounter_datetime", "location_id", "form_id")
+
+
+def fact_answers(obs: DataFrame, *kinds: FactKind) -> DataFrame:
+    """The observations, and their columns, from which facts of the kinds are made."""
+    return live(obs).where(has_concept(*kinds)).select(
+        *ENCOUNTER, "obs_id", "uuid", "concept_id", "value_coded", "value_numeric",
+        F.to_date("value_datetime").alias("next_scheduled"),
+    )
 
 
 def encounter_facts(encounter: DataFrame, obs: DataFrame, *kinds: FactKind) -> DataFrame:
     """Observations of the given kinds with their encounter, at any location and of any person.
 
-    Adds ``kind``, the encounter's ``day`` and ``next_scheduled``. Several kinds share one
-    join, and either table may be a stream.
+    Adds ``kind``, the encounter's ``day`` and ``next_scheduled``. Several kinds share one join.
     """
-    encounters = _dated_encounters(encounter, *kinds).select(
-        *ENCOUNTER, "patient_id", "encounter_type", "encounter_datetime", "location_id", "form_id"
-    )
-    answers = live(obs).where(has_concept(*kinds)).select(
-        *ENCOUNTER, "obs_id", "uuid", "concept_id", "value_coded", "value_numeric",
-        F.to_date("value_datetime").alias("next_scheduled"),
-    )
-    joined = answers.join(encounters, ENCOUNTER).where(type_fits_concept(*kinds))
+    encounters = dated_encounters(encounter, *kinds)
+    joined = fact_answers(obs, *kinds).join(encounters, ENCOUNTER).where(type_fits_concept(*kinds))
     names = {concept: kind.name for kind in kinds for concept in kind.concepts}
     return joined.withColumns({"kind": label(F.col("concept_id"), names), "day": F.to_date("encounter_datetime")})
 
@@ -155,17 +162,33 @@ def extract(src: Sources, kind: FactKind) -> DataFrame:
     return as_extract(src, home_facts(src, kind), kind)
 
 
-def extract_with_copies(src: Sources, kind: FactKind) -> DataFrame:
+class SharedFacts:
+    """The :func:`encounter_facts` of some kinds, joined and stored once for all jobs that ask."""
+
+    def __init__(self, kinds: Sequence[FactKind], stage: Stage = materialize) -> None:
+        self._kinds, self._stage = kinds, stage
+        self._stored: dict[str, DataFrame] = {}
+        self._once = Lock()
+
+    def of(self, src: Sources, kind: FactKind) -> DataFrame:
+        """The facts of one of the kinds, at any location of the databases of ``src``."""
+        selection = repr((src.root, src.databases))
+        with self._once:
+            if selection not in self._stored:
+                self._stored[selection] = self._stage(encounter_facts(src["encounter"], src["obs"], *self._kinds))
+        return self._stored[selection].where(has_concept(kind))
+
+
+def extract_with_copies(src: Sources, kind: FactKind, shared: SharedFacts | None = None) -> DataFrame:
     """:func:`extract` with ``copies``, the number of times that the index holds each row.
 
     The index repeats a fact once for every entry that its patient has at the same instant, at
     any location: pharmacy encounters for a pickup, and observations of its own kind otherwise.
     The entries are counted instead of paired, and rows are only repeated as they are stored.
+    A catch-all patient's paper forms all share midnight, so an instant's facts are divided.
     """
-    if kind is PICKUP:
-        entries = _dated_encounters(src["encounter"], kind)
-    else:
-        entries = encounter_facts(src["encounter"], src["obs"], kind)
+    anywhere = (shared or SharedFacts([kind])).of(src, kind)
+    entries = dated_encounters(src["encounter"], kind) if kind is PICKUP else anywhere
     shared_instants = entries.groupBy(_INSTANT).agg(F.count("*").alias("copies")).where("copies > 1")
-    facts = home_facts(src, kind).join(shared_instants, _INSTANT, "left").fillna({"copies": 1})
-    return as_extract(src, facts, kind, "copies")
+    facts = divided_join(src.at_home(anywhere), shared_instants, _INSTANT, "obs_id", "left")
+    return as_extract(src, facts.fillna({"copies": 1}), kind, "copies")

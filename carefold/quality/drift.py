@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carefold import codes
 from carefold.functions.text import first_label, label
-from carefold.jobs.refresh import EXTRACTS
+from carefold.jobs.refresh import extracts
 from carefold.jobs.repairs import sentinel_to_null
 from carefold.operators.rows import stack
 from carefold.operators.totals import sum_if
@@ -72,10 +72,10 @@ def refresh_preview(src: Sources, stored: Mapping[str, DataFrame]) -> DataFrame:
     A refresh trusts whatever a site delivers, so ``shrinks`` is the sign of a truncated backup
     that is about to replace a complete one.
     """
-    parts = []
+    parts, new_rows = [], extracts(stored)
     for table, rows in stored.items():
         side = F.when(reject_reason(table).isNull(), "new_rows").otherwise("rejected_rows")
-        parts.append(EXTRACTS[table](src).select(F.lit(table), "location_uuid", side, "copies"))
+        parts.append(new_rows[table](src).select(F.lit(table), "location_uuid", side, "copies"))
         parts.append(rows.select(F.lit(table), "location_uuid", F.lit("stored_rows"), F.lit(1)))
     sides = ("stored_rows", "new_rows", "rejected_rows")
     before, after = F.col("stored_rows"), F.col("new_rows")

@@ -1,6 +1,6 @@
 """Rows for the audit trail: what was loaded, which databases failed, and what was rejected."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from carefold.functions.dates import wall_clock
 from carefold.functions.text import first_label
 from carefold.operators.rows import literal_rows
+from carefold.operators.skew import in_shared_groups
+from carefold.runtime.scratch import Stage
 from carefold.sinks.schemas import ERROR_LOG, REJECTS, TRANSFER_LOG, index_schema
 
 # Statuses, process types and messages that readers of the logs match on, spelling included.
@@ -29,6 +31,9 @@ LOCATING = "get location info"
 LOADING_PATIENTS = "Load Patient Data"
 NO_LOCATION = "Unable to get location info from table Location, aborting"
 NO_PATIENTS = "Unknown"
+CHECKING_KEYS = "Check source keys"
+CHECKING_SIZES = "Check load sizes"
+ALL_REJECTED = "All rows were rejected"
 
 
 class Failure(NamedTuple):
@@ -56,6 +61,11 @@ def without_patients(database: str, location_uuid: str) -> Failure:
     return Failure(database, LOADING_PATIENTS, NO_PATIENTS, "patient", location_uuid)
 
 
+def with_null_keys(database: str, table: str, location_uuid: str) -> Failure:
+    """A site whose rows of a source table cannot all be told apart or joined."""
+    return Failure(database, CHECKING_KEYS, f"{table} has nulls in its keys", table, location_uuid)
+
+
 def entry_name(run_time: datetime, *step: str) -> str:
     """The name under which one step of a run appends to the logs."""
     return "-".join([f"{run_time:%Y%m%dT%H%M%S.%f}", *step])
@@ -97,11 +107,32 @@ def reject_reason(table: str, text_limits: Mapping[str, int] | None = None) -> C
     return first_label({**missing, **too_long})
 
 
-def split_rejects(
-    rows: DataFrame, table: str, run_time: datetime, text_limits: Mapping[str, int] | None = None
-) -> tuple[DataFrame, DataFrame]:
+def with_reject_reason(rows: DataFrame, table: str, text_limits: Mapping[str, int] | None = None) -> DataFrame:
+    """Add each row's :func:`reject_reason`."""
+    return rows.withColumn("reject_reason", reject_reason(table, text_limits))
+
+
+def reject_duplicates(judged: DataFrame, unique_key: Sequence[str], preference: Sequence[str], stage: Stage) -> DataFrame:
+    """Give a ``reject_reason`` to all but the first sound row, by ``preference``, of each value of a unique key.
+
+    As in a database, a key that holds a null equals no other. A key's rows may be any number.
+    """
+    numbered = stage(judged.withColumn("offer", F.monotonically_increasing_id()))
+    competes = F.expr(" AND ".join(["reject_reason IS NULL", *(f"{name} IS NOT NULL" for name in unique_key)]))
+    winner = F.min_by("offer", F.struct(*preference, "offer")).alias("winner")
+    rivals = in_shared_groups(numbered.where(competes), unique_key, "offer", winner)
+    losers = rivals.where("offer != winner").select("offer", F.lit(f"duplicate {', '.join(unique_key)}").alias("lost"))
+    marked = numbered.join(losers, "offer", "left").withColumn("reject_reason", F.coalesce("reject_reason", "lost"))
+    return marked.select(judged.columns)
+
+
+def as_rejects(judged: DataFrame, table: str, run_time: datetime) -> DataFrame:
+    """The rows that have a ``reject_reason``, with all columns of the rejects log."""
+    details = {"process_date": wall_clock(run_time), "table_name": F.lit(table)}
+    absent = {name: F.lit(None) for name in REJECTS.names if name not in judged.columns}
+    return judged.where("reject_reason IS NOT NULL").withColumns({**absent, **details})
+
+
+def split_rejects(rows: DataFrame, table: str, run_time: datetime) -> tuple[DataFrame, DataFrame]:
     """The rows that an index table can store, unchanged, and the others with their reason."""
-    reason = reject_reason(table, text_limits)
-    details = {"process_date": wall_clock(run_time), "table_name": F.lit(table), "reject_reason": reason}
-    absent = {name: F.lit(None) for name in REJECTS.names if name not in rows.columns}
-    return rows.where(reason.isNull()), rows.where(reason.isNotNull()).withColumns({**absent, **details})
+    return rows.where(reject_reason(table).isNull()), as_rejects(with_reject_reason(rows, table), table, run_time)

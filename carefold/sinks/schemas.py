@@ -52,7 +52,9 @@ REJECTS = Schema.of(
     process_date="timestamp_ntz", table_name="string", location_uuid="string",
     patient_uuid="string", uuid="string", reject_reason="string",
 )
-CHANGE_MARKS = Schema.of(table_name="string", applied_from="timestamp_ntz", applied_to="timestamp_ntz")
+CHANGE_MARKS = Schema.of(
+    table_name="string", source_db="string", applied_from="timestamp_ntz", applied_to="timestamp_ntz"
+)
 
 
 def index_schema(table: str) -> Schema:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Sequence
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 from threading import RLock
 
 from pyspark.errors import AnalysisException
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from carefold.keys import LOCATION, PATIENT
 from carefold.operators.skew import below_broadcast_threshold, broadcast_if_local, hot_keys, local_if_small, salted_join
-from carefold.runtime.concurrency import SPARK_ERRORS, map_concurrently
+from carefold.runtime.concurrency import SPARK_ERRORS, map_concurrently, without_failing
 from carefold.sources.schemas import SOURCE_TABLES
 from carefold.sources.sites import default_locations
 
@@ -118,12 +119,33 @@ class Sources:
         return salted_join(rows, per_patient, PATIENT, busy, spread_by, how)
 
     def validate(self, tables: Sequence[str]) -> None:
-        """Raise :class:`SchemaError` for missing tables or columns, wrong types and null keys."""
+        """Raise :class:`SchemaError` for missing tables or columns and wrong types. No rows are read."""
         found = map_concurrently(self.spark, self._problems, tables)
         problems = [problem for of_table in found for problem in of_table]
         if problems:
             raise SchemaError("; ".join(problems))
 
+    def null_key_rows(self, table: str) -> DataFrame:
+        """The rows of sites that lack a required value. Parquet's null counts spare reading sound files.
+
+        A row without a database belongs to no site, and asking for it would keep the filter from the scan.
+        """
+        lacking = map(F.isnull, SOURCE_TABLES[table].without("source_db").required)
+        return self[table].where(reduce(or_, lacking, F.lit(False)) & F.col("source_db").isin(list(self.site_locations)))
+
+    def null_keys(self, tables: Sequence[str]) -> list[tuple[str, str]]:
+        """Each site and table that has :meth:`null_key_rows`. Unreadable databases are left to the jobs."""
+        sites = sorted(self.site_locations)
+
+        def at_fault(table: str) -> list[tuple[str, str]]:
+            def among(names: Sequence[str]) -> DataFrame:
+                return self.null_key_rows(table).where(F.col("source_db").isin(list(names))).select("source_db").distinct()
+
+            found, _ = without_failing(self.spark, lambda names: among(names).collect(), lambda one: among([one]), sites)
+            return [(name, table) for (name,) in found]
+
+        return sorted(fault for of_table in map_concurrently(self.spark, at_fault, tables) for fault in of_table)
+
     def _problems(self, table: str) -> list[str]:
         try:
             return _violations(self._open(self.spark.read, table), table)
@@ -140,14 +162,8 @@ def _violations(stored: DataFrame, table: str) -> list[str]:
     if "source_db" in types:
         # Taken from folder names, all-digit database names would be inferred as numbers.
         types["source_db"] = "string"
-    mismatches = [
+    return [
         f"{table}.{name} must be {kind}, but is {types.get(name, 'missing')}"
         for name, kind in schema.types.items()
         if not schema.accepts(name, types.get(name))
     ]
-    if mismatches:
-        return mismatches
-    # Parquet's null counts answer this without reading the rows of sound files.
-    if stored.where(" OR ".join(f"{name} IS NULL" for name in schema.required)).isEmpty():
-        return []
-    return [f"{table} has nulls in one of {', '.join(schema.required)}"]

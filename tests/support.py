@@ -114,6 +114,23 @@ class Clinics:
     def pickup(self, patient_id, time, due, source_db="north", **answer):
         self.encounter(patient_id, 18, time, {"concept_id": 5096, "value_datetime": due, **answer}, source_db=source_db)
 
+    def treated(self, patient_id, start, due, source_db="north", **values):
+        """Add a person whose only pickup starts their therapy."""
+        self.person(patient_id, source_db, **values)
+        self.pickup(patient_id, start, due, source_db)
+
+    def visit(self, patient_id, time, due):
+        self.encounter(patient_id, 6, time, {"concept_id": 1410, "value_datetime": due})
+
+    def result(self, patient_id, time, copies):
+        self.encounter(patient_id, 13, time, {"concept_id": 856, "value_numeric": copies})
+
+    def death(self, person_id, time, cause="TB"):
+        number = next(self.ids)
+        self.add("site_metadata", entry_id=number, kind="concept_name", name=cause, locale="pt")
+        answer = {"concept_id": 5002, "obs_datetime": time, "value_coded_name_id": number}
+        self.add("obs", obs_id=number, person_id=person_id, **answer)
+
     def enrol(self, patient_id, time, *states, source_db="north"):
         """Add a treatment enrolment with one state per (code, start, end)."""
         key = {"patient_program_id": next(self.ids), "source_db": source_db}

@@ -6,9 +6,14 @@ import pytest
 
 from carefold.catalog import QUERIES
 from carefold.jobs.bucketing import bucket_sources
+from carefold.jobs.changes import changed_encounters
+from carefold.jobs.landing import LandingZone
+from carefold.jobs.refresh import extracts
+from carefold.plans.facts import VISIT, extract_with_copies
 from carefold.runtime.scratch import materialize
+from carefold.sinks.schemas import FACT_TABLES
 from carefold.sources.landed import Sources
-from tests.support import rows_of
+from tests.support import moment, rows_of
 
 LAZY_QUERIES = [
     "conform_patients", "viral_loads", "monthly_active_patients", "cohort_retention", "days_covered",
@@ -60,6 +65,35 @@ def test_single_facts_meet_their_person_under_a_salt(plan_of):
     assert re.search(r"Join \[patient_id#\w+, source_db#\d+, _salt", plan_of("drug_pickups"))
 
 
+def test_the_fact_refreshes_share_one_scan_of_the_observations(cluster, data_dir):
+    def stage(rows):
+        plans.append(physical_plan(rows))
+        return materialize(rows)
+
+    src, plans = Sources(cluster, f"{data_dir}/sf0.001"), []
+    plans += [physical_plan(extract(src)) for extract in extracts(FACT_TABLES, stage).values()]
+    assert "".join(plans).count("obs.parquet") == 1
+
+
+def test_the_facts_of_one_patient_and_instant_are_joined_by_many_tasks(cluster, clinics):
+    clinics.person(1)
+    for _ in range(400):
+        clinics.visit(1, "2021-01-01", None)
+    rows = extract_with_copies(Sources(cluster, clinics.folder()), VISIT)
+    assert re.search(r"Join \[patient_id#\w+, source_db#\d+, encounter_datetime#\d+, _salt", physical_plan(rows))
+    assert rows_of(rows, "copies") == [400] * 400
+
+
+def test_the_checks_for_changes_and_null_keys_reach_the_scans(cluster, awkward_dir, tmp_path):
+    zone = LandingZone(cluster, str(tmp_path))
+    for table in ("site_db", "site_metadata", "encounter", "obs"):
+        zone[table].replace(Sources(cluster, awkward_dir)[table])
+    src = Sources(cluster, str(tmp_path))
+    changed = physical_plan(changed_encounters(src, dict.fromkeys(src.site_locations, moment("2022-01-01"))))
+    assert len(re.findall(r"PushedFilters: .*GreaterThanOrEqual\(date_created", changed)) == 2
+    assert re.search(r"PushedFilters: .*IsNull\(concept_id\)", physical_plan(src.null_key_rows("obs")))
+
+
 @pytest.mark.parametrize("name", ["conform_patients", "viral_loads"])
 def test_a_bucketed_snapshot_gives_the_same_rows_without_shuffling_observations(cluster, awkward_dir, tmp_path, name):
     cluster.sql(f"CREATE DATABASE {name} LOCATION '{tmp_path}'")

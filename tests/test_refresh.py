@@ -1,12 +1,15 @@
 """The refresh jobs: what they store, what they log, and how they fail. All rows are made up."""
 
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date, timedelta
+from inspect import signature
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from carefold import cli
+from carefold.catalog import QUERIES
 from carefold.defaults import CUT_OFF, RUN_TIME
 from carefold.definitions import definition
 from carefold.jobs import changes, drill, exchange, queries, refresh, repairs
@@ -67,6 +70,7 @@ def test_a_site_that_loads_nothing_keeps_its_rows_and_a_second_run_changes_none(
         assert stored == [("at-north", "new"), ("at-south", "old")]
     assert rows_of(index.rejects.read(), "location_uuid", "reject_reason") == [("at-south", "missing uuid")] * 2
     assert rows_of(index.transfer_log.read(), "location_uuid", "record_count") == [("at-north", 1)] * 2
+    assert rows_of(index.error_log.read(), "source_db", "error_message") == [("south", "All rows were rejected")] * 2
 
 
 def test_phones_of_people_outside_the_cohort_do_not_pile_up(clinics, index):
@@ -99,34 +103,83 @@ def test_a_corrupt_database_is_logged_and_the_others_are_loaded(spark, clinics,
 
     landed = Sources(spark, zone.root.path)
     refresh.check_request(landed, ["drug_pickup"])
-    refresh.refresh(run_of(landed, index), ["drug_pickup"])
+    refresh.refresh(refresh.without_broken_sites(run_of(landed, index), ["drug_pickup"]), ["drug_pickup"])
     assert rows_of(index["drug_pickup"].read(), "location_uuid") == ["at-south"]
     assert rows_of(index.error_log.read(), "source_db", "table_name") == [("north", "drug_pickup")]
 
 
 def test_unknown_jobs_and_broken_sources_are_refused(spark, clinics):
-    clinics.person(None)
     folder = clinics.folder()
     spark.range(1).selectExpr("'one' AS obs_id").write.mode("overwrite").parquet(table_path(folder, "obs"))
     with pytest.raises(ValueError, match="unknown jobs pharmacy"):
         refresh.check_request(Sources(spark, folder), ["pharmacy"])
-    with pytest.raises(SchemaError, match=r"obs\.obs_id must be bigint, but is string.*person has nulls"):
+    with pytest.raises(SchemaError, match=r"obs\.obs_id must be bigint, but is string"):
         refresh.check_request(Sources(spark, folder), ["drug_pickup"])
 
 
+def test_null_keys_refuse_only_the_site_that_has_them(clinics, index):
+    for database in ("north", "south", "unlisted"):
+        clinics.treated(1, "2021-01-01", None, database)
+    clinics.person(None, "south")
+    clinics.pickup(1, "2021-01-01", None, "unlisted", concept_id=None)
+    assert cli.main(["refresh", "--source", clinics.folder(), "--index", index.root.path, "--jobs", "drug_pickup"]) == 0
+    assert rows_of(index["drug_pickup"].read(), "location_uuid") == ["at-north"]
+    assert rows_of(index.error_log.read(), "source_db", "error_message") == [("south", "person has nulls in its keys")]
+
+
+def test_a_facility_just_under_nine_tenths_is_held_with_its_phones(spark, clinics, index):
+    for database, delivered in {"north": 9, "south": 8}.items():
+        clinics.person(1, database)
+        clinics.add("person_attribute", source_db=database, person_id=1, person_attribute_type_id=9, value="84")
+        for number in range(10):
+            clinics.add("old_index", table_name="drug_pickup", location_uuid=f"at-{database}")
+            if number < delivered:
+                clinics.pickup(1, f"2021-01-1{number}", None, database)
+    index.inherit(clinics.sources()["old_index"], ["drug_pickup"])
+    report = queries.hold_shrinking_loads(spark, clinics.folder(), index.root.path, RUN_TIME)
+    assert rows_of(report.where("table_name = 'drug_pickup'")) == [
+        ("at-north", "drug_pickup", 10, 9, 0, False, False, 9), ("at-south", "drug_pickup", 10, 8, 0, True, True, 10),
+    ]
+    assert rows_of(index["person_attribute"].read(), "patient_uuid") == ["north-1"]
+    assert rows_of(index.error_log.read(), "error_message") == ["drug_pickup would shrink from 10 to 8 rows"]
+    assert set(rows_of(index.transfer_log.read(), "location_uuid")) == {"at-north"}
+
+
 def test_changes_are_merged_from_where_the_last_merge_ended(clinics, index):
     clinics.person(1)
     clinics.pickup(1, "2021-01-01", "2021-02-01", uuid="corrected")
     clinics.pickup(1, "2021-02-01", "2021-03-01", uuid="withdrawn")
     changes.merge_pickup_changes(run_of(clinics.sources(), index))
-    assert changes.applied_up_to(index) == moment("2022-01-01")
+    assert changes.applied_up_to(index)["north"] == moment("2022-01-01")
 
     for answer in clinics.tables["obs"]:
         answer.update(voided=1, date_voided="2022-02-01")
     clinics.pickup(1, "2021-01-01", "2021-04-01", uuid="corrected", date_created="2022-02-02")
     changes.merge_pickup_changes(run_of(clinics.sources(), index, 1))
     assert rows_of(index["drug_pickup"].read(), "uuid", "next_scheduled") == [("corrected", day("2021-04-01"))]
-    assert changes.applied_up_to(index) == moment("2022-02-02")
+    assert changes.applied_up_to(index)["north"] == moment("2022-02-02")
+
+
+def test_the_older_changes_of_a_late_database_are_still_merged(spark, clinics, index):
+    def merge(database, entered):
+        clinics.person(1, database)
+        clinics.pickup(1, "2022-03-01", None, database, date_created=entered)
+        return rows_of(queries.upsert_pickup_changes(spark, clinics.folder(), index.root.path), "location_uuid")
+
+    assert merge("north", "2022-03-20") == ["at-north"]
+    assert merge("south", "2022-03-10") == ["at-north", "at-south"]
+    assert moment("2022-03-20") in rows_of(index.change_marks.read().where("source_db = 'north'"), "applied_from")
+
+
+def test_a_name_repair_that_was_cut_short_decodes_each_name_once(clinics, index, monkeypatch):
+    twice_garbled = "João".encode().decode("latin-1").encode().decode("latin-1")
+    clinics.add("old_index", table_name="patient", location_uuid="here", full_name=twice_garbled)
+    index.inherit(clinics.sources()["old_index"], ["patient"])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(PartitionedTable, "_publish", Mock(side_effect=OSError))
+        repairs.repair_garbled_names(index)
+    repairs.repair_garbled_names(index)
+    assert rows_of(index["patient"].read(), "full_name") == ["JoÃ£o"]
 
 
 def test_clearing_sentinels_loses_no_row_when_it_dies_midway(clinics, index, monkeypatch):
@@ -185,3 +238,17 @@ def test_the_command_line_lists_and_runs_queries(spark, clinics, tmp_path, capsy
     assert cli.main(["query", "source_integrity_report", *stored]) == 0
     assert (tmp_path / "integrity_failures").exists()
     assert cli.main(["query", "art_cohort", *stored]) == 2
+
+
+def test_the_command_line_can_set_every_date_of_every_query(spark, clinics, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "--help"])
+    offered = capsys.readouterr().out
+    parameters = (parameter for query in QUERIES.values() for parameter in signature(query).parameters.values())
+    dates = {parameter.name for parameter in parameters if isinstance(parameter.default, date)}
+    assert all(f"--{name.replace('_', '-')}" in offered for name in {*dates, "since", "databases"})
+
+    clinics.treated(1, "2023-01-01", "2023-02-01")
+    options = ["--source", clinics.folder(), "--last-observed", "2023-01-31", "--output", str(tmp_path / "kept")]
+    assert cli.main(["query", "pickup_punctuality", *options]) == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "kept")), "outcome") == ["pending"]
