@@ -19,19 +19,20 @@ START_CONCEPTS = (codes.TREATMENT_PLAN, codes.RECORDED_START)
 APPOINTMENT_CONCEPTS = (codes.NEXT_VISIT, codes.NEXT_PICKUP)
 
 
-def _home_encounters(src: Sources, *types: int) -> DataFrame:
+def home_encounters(src: Sources, *types: int) -> DataFrame:
+    """The live encounters of the given types at each site's home."""
     encounters = live(src["encounter"]).where(F.col("encounter_type").isin(*types))
     return src.at_home(encounters).select(*ENCOUNTER, "patient_id", "encounter_type", "encounter_datetime")
 
 
 def observed_events(src: Sources, obs: DataFrame, concepts: tuple[int, ...]) -> DataFrame:
-    """The :func:`care_events` that observations record. ``obs`` may be a stream."""
+    """The :func:`care_events` that observations record."""
     concept = F.col("concept_id")
     is_plan = concept == codes.TREATMENT_PLAN
     started = is_plan & (F.col("value_coded") == codes.PLAN_STARTED)
     dated = ~is_plan & F.isnotnull("value_datetime")
     answers = live(obs).where(concept.isin(*concepts) & (started | dated))
-    encounters = _home_encounters(src, *codes.CARE_ENCOUNTERS, codes.SUMMARY_CARD_ENCOUNTER)
+    encounters = home_encounters(src, *codes.CARE_ENCOUNTERS, codes.SUMMARY_CARD_ENCOUNTER)
     seen_at = F.when(F.col("encounter_type").isin(*codes.CARE_ENCOUNTERS), F.col("encounter_datetime"))
     is_appointment = concept.isin(*APPOINTMENT_CONCEPTS)
     return answers.join(encounters, ENCOUNTER).select(
@@ -52,7 +53,7 @@ def care_events(
     ``EVIDENCE`` columns, or an ``appointment``. ``known_at`` is the time from which it counts.
     All kinds share one join of observations to encounters, the costliest step of the library.
     """
-    pickups = _home_encounters(src, codes.PHARMACY_ENCOUNTER)
+    pickups = home_encounters(src, codes.PHARMACY_ENCOUNTER)
     events = stack(
         [
             observed_events(src, src["obs"], concepts),

@@ -10,8 +10,9 @@ from carefold.operators.ranking import RANGE, cut_into_ranges
 from carefold.operators.rows import live, stack
 from carefold.runtime.folders import Folder
 from carefold.runtime.scratch import staged
-from carefold.sinks.tables import Journal, PartitionedTable
+from carefold.sinks.tables import Journal
 from carefold.sources.schemas import Schema
+from carefold.streaming.changelog import ChangeLog
 from carefold.streaming.runner import StreamJob
 
 ALERTS = Schema.of(
@@ -71,17 +72,14 @@ def raise_alerts(results: DataFrame, standing: DataFrame) -> DataFrame:
 def watch_viral_loads(observations: DataFrame, home: Folder) -> StreamJob:
     """Append an alert whenever a counted viral load crosses the threshold in either direction."""
     alerts = Journal(home / "alerts", ALERTS)
-    standing = PartitionedTable(home / "standing_results", RESULTS, "source_db")
+    standing = ChangeLog(home / "standing_results", RESULTS, PERSON, standing_results)
     is_count = (F.col("concept_id") == codes.VIRAL_LOAD_COPIES) & (F.col("value_numeric") >= 0)
     dated = live(observations).where(is_count & F.isnotnull("obs_datetime"))
     counts = dated.withColumnRenamed("value_numeric", "copies")
 
     def advance(arrived: DataFrame, batch: int) -> None:
         with staged(cut_into_ranges(arrived, *PERSON, *_ARRIVAL)) as results:
-            databases = standing.partitions_of(results)
-            # Once its alerts are stored, a batch may already have moved the standing results on.
-            if not alerts.has(str(batch)):
-                alerts.append(str(batch), raise_alerts(results, standing.read(databases)))
-            standing.rewrite(lambda stored: standing_results(stack([stored, results])), databases)
+            alerts.append(str(batch), raise_alerts(results, standing.before(batch, results)))
+            standing.append(batch, standing_results(results))
 
     return StreamJob(home, counts.select(RESULTS.names), advance, alerts.read)

@@ -20,6 +20,10 @@ BACKUP_LOG = Schema.of(
     batch="bigint", source_db="string", backup_date="date", delivery="string", encounters="bigint", outcome="string"
 )
 APPLIED = "applied"
+CONTINUED = "continued"
+"""The outcome of further files of the delivery that is stored."""
+
+_BACKUP_KEY = ["source_db", "backup_date", "delivery"]
 
 
 def backup_log(home: Folder) -> Journal:
@@ -29,40 +33,51 @@ def backup_log(home: Folder) -> Journal:
 
 def backup_outcomes(rows: DataFrame, site_db: DataFrame, earlier: DataFrame) -> DataFrame:
     """One row per backup among ``rows`` with its outcome, given the log of ``earlier`` batches."""
-    backups = rows.groupBy("source_db", "backup_date", "delivery").agg(F.count("encounter_id").alias("encounters"))
-    stored = earlier.where(F.col("outcome") == APPLIED).groupBy("source_db").agg(F.max("backup_date").alias("stored"))
-    is_empty = F.col("encounters") == 0
-    best_first = Window.partitionBy("source_db").orderBy(is_empty, F.desc("backup_date"), "delivery")
-    ignored = first_label(
+    backups = rows.groupBy(_BACKUP_KEY).agg(F.count("encounter_id").alias("encounters"))
+    backup = F.struct("backup_date", "delivery")
+    stored = earlier.where(F.col("outcome") == APPLIED).groupBy("source_db").agg(F.max(backup).alias("stored"))
+    is_empty, continues = F.col("encounters") == 0, backup.eqNullSafe(F.col("stored"))
+    best_first = Window.partitionBy("source_db").orderBy(is_empty, F.desc("backup_date"), ~continues, "delivery")
+    is_best = F.row_number().over(best_first) == 1
+    outcome = first_label(
         {
             "unlisted": F.isnull("listed"),
             "empty": is_empty,
             "undated": F.isnull("backup_date"),
-            "not_newer": (F.col("backup_date") <= F.col("stored")) | (F.row_number().over(best_first) > 1),
+            CONTINUED: is_best & continues,
+            "not_newer": (F.col("backup_date") <= F.col("stored.backup_date")) | ~is_best,
+            APPLIED: F.lit(True),
         }
     )
     return (
         backups.join(site_db.selectExpr("source_db", "TRUE AS listed"), "source_db", "left")
         .join(stored, "source_db", "left")
-        .select(*backups.columns, F.coalesce(ignored, F.lit(APPLIED)).alias("outcome"))
+        .select(*backups.columns, outcome.alias("outcome"))
     )
 
 
 def follow_backups(inbox: Folder, site_db: DataFrame, home: Folder) -> StreamJob:
     """Keep each listed database's encounters as its newest backup that is not empty has them.
 
-    A delivery is a folder under ``inbox``, which tells a backup from its second copy.
+    A delivery is a folder under ``inbox``, which tells a backup from its second copy. Its files
+    may arrive over several batches: the first replace the database's rows and the others add to them.
     """
-    table, log = PartitionedTable(home / "encounters", BACKUP, "source_db"), backup_log(home)
+    table, log = PartitionedTable(home / "encounters", BACKUP.plus(batch="bigint"), "source_db"), backup_log(home)
     delivered = watch(inbox, BACKUP).withColumn("delivery", F.regexp_extract("_metadata.file_path", "^.*/", 0))
 
     def apply(rows: DataFrame, batch: int) -> None:
-        outcomes = local_if_small(backup_outcomes(rows, site_db, log.read().where(F.col("batch") < batch)))
-        is_applied = F.col("outcome") == APPLIED
-        if not outcomes.where(is_applied).isEmpty():
-            chosen = broadcast_if_local(outcomes).where(is_applied)
-            encounters = rows.where("encounter_id IS NOT NULL")
-            table.replace(encounters.join(chosen, ["source_db", "backup_date", "delivery"], "left_semi"))
+        is_earlier = F.col("batch") < batch
+        outcomes = local_if_small(backup_outcomes(rows, site_db, log.read().where(is_earlier)))
+
+        def encounters_of(outcome: str) -> DataFrame:
+            chosen = broadcast_if_local(outcomes).where(F.col("outcome") == outcome)
+            encounters = rows.where("encounter_id IS NOT NULL").withColumn("batch", F.lit(batch))
+            return encounters.join(chosen, _BACKUP_KEY, "left_semi").drop("delivery")
+
+        if not outcomes.where(F.col("outcome") == APPLIED).isEmpty():
+            table.replace(encounters_of(APPLIED))
+        if unfinished := table.partitions_of(outcomes.where(F.col("outcome") == CONTINUED)):
+            table.rewrite(lambda stored: stored.where(is_earlier).unionByName(encounters_of(CONTINUED)), unfinished)
         log.append(str(batch), outcomes.withColumn("batch", F.lit(batch)).hint("rebalance"))
 
-    return StreamJob(home, delivered, apply, table.read)
+    return StreamJob(home, delivered, apply, lambda: table.read().drop("batch"))

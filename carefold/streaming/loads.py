@@ -1,64 +1,76 @@
 """Appending arriving rows exactly once."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carefold.keys import PATIENT
+from carefold.keys import ENCOUNTER
 from carefold.operators.rows import live, stack
-from carefold.plans.facts import PICKUP, as_extract, encounter_facts
+from carefold.operators.skew import divided_join
+from carefold.plans.facts import PICKUP, as_extract, dated_encounters, fact_answers
 from carefold.runtime.folders import Folder
-from carefold.runtime.scratch import staged
+from carefold.runtime.scratch import staged, staging
 from carefold.sinks.audit import split_rejects
 from carefold.sinks.schemas import REJECTS
 from carefold.sinks.tables import Journal
 from carefold.sources.landed import Sources
 from carefold.sources.schemas import SOURCE_TABLES, Schema
-from carefold.streaming.runner import StreamJob
+from carefold.streaming.changelog import ChangeLog
+from carefold.streaming.runner import StreamJob, batch_time
 
 PICKUPS = Schema.of(
     source_db="string", obs_id="bigint", pickup_date="date", next_scheduled="date",
     uuid="string", patient_uuid="string", location_uuid="string",
 )
+_ENCOUNTERS = Schema.of(encounter_id="bigint", source_db="string", patient_id="bigint", day="date")
+_ANSWERS = Schema.of(encounter_id="bigint", source_db="string", obs_id="bigint", uuid="string", next_scheduled="date")
 
 
 def load_pickups(encounters: DataFrame, observations: DataFrame, src: Sources, home: Folder) -> StreamJob:
     """Append each pickup once its encounter and its observation have both arrived, in either order.
 
-    Only pharmacy encounters at home and their appointments wait in the join's state.
+    Spark's state store is not used. Pharmacy encounters at home are kept in a table, and an
+    observation waits in another only until its encounter has come.
     """
     pickups, rejects = Journal(home / PICKUP.table, PICKUPS), Journal(home / "rejects", REJECTS)
+    known = ChangeLog(home / "encounters", _ENCOUNTERS, ENCOUNTER)
+    waiting = ChangeLog(home / "waiting", _ANSWERS, ENCOUNTER, lambda rows: rows.join(known.read(), ENCOUNTER, "anti"))
 
-    def append(facts: DataFrame, batch: int) -> None:
-        with staged(as_extract(src, facts, PICKUP)) as rows:
-            sound, rejected = split_rejects(rows, PICKUP.table, datetime.now())
+    def append(arrived: DataFrame, batch: int) -> None:
+        with staging(arrived.sparkSession) as stage:
+            arrived = stage(arrived)
+            new_encounters = arrived.where("day IS NOT NULL").select(_ENCOUNTERS.names)
+            new_answers = arrived.where("day IS NULL").select(_ANSWERS.names)
+            answers = stack([new_answers, waiting.before(batch, new_encounters).drop("batch")])
+            present = stack([new_encounters, known.before(batch, new_answers).drop("batch")])
+            joined = stage(divided_join(answers, present, ENCOUNTER, "obs_id", "left"))
+            extracted = stage(as_extract(src, joined.where("day IS NOT NULL"), PICKUP))
+            sound, rejected = split_rejects(extracted, PICKUP.table, batch_time(home, batch))
             rejects.append(str(batch), rejected)
             pickups.append(str(batch), sound)
+            known.append(batch, new_encounters)
+            waiting.append(batch, joined.where("day IS NULL"))
 
-    matched = encounter_facts(src.at_home(encounters), observations, PICKUP)
-    return StreamJob(home, matched.select(*PATIENT, "obs_id", "uuid", "day", "next_scheduled"), append, pickups.read)
+    at_home = dated_encounters(src.at_home(encounters), PICKUP).withColumn("day", F.to_date("encounter_datetime"))
+    appointments = fact_answers(observations, PICKUP).where("encounter_id IS NOT NULL")
+    halves = stack([at_home.select(_ENCOUNTERS.names), appointments.select(_ANSWERS.names)])
+    return StreamJob(home, halves, append, pickups.read)
 
 
 def load_distinct_observations(observations: DataFrame, home: Folder) -> StreamJob:
     """Append the first live observation of each uuid, and all that have none.
 
-    ``dropDuplicates`` would keep an arbitrary one of the copies within a batch, and send all
-    copies of a uuid to one task. So the state only counts each uuid's copies. A uuid whose
-    copies all lie in the current batch is new, and the first of them to be entered is kept.
+    Spark's state store is not used. A batch's copies are reduced to the first entered, and that is
+    kept unless the uuid column of the table already has it.
     """
     schema = SOURCE_TABLES["obs"]
-    kept = Journal(home / "observations", schema)
-    arrived = live(observations)
-    totals = arrived.where("uuid IS NOT NULL").groupBy("uuid").agg(F.count("*").alias("copies_ever"))
+    kept = ChangeLog(home / "observations", schema, ["uuid"])
 
-    def append(rows: DataFrame, batch: int) -> None:
-        is_copy = F.isnull("copies_ever")
-        entered = F.when(is_copy, F.struct("date_created", "source_db", "obs_id"))
-        firsts = rows.groupBy("uuid", F.when(F.isnull("uuid"), entered)).agg(
-            F.min_by(F.struct(*schema.names), entered).alias("first"),
-            (F.max("copies_ever") > F.count_if(is_copy)).alias("seen_before"),
-        )
-        kept.append(str(batch), firsts.where("seen_before IS NOT TRUE").select("first.*"))
+    def append(arrived: DataFrame, batch: int) -> None:
+        entered = F.struct("date_created", "source_db", "obs_id")
+        copies = arrived.groupBy("uuid", F.when(F.isnull("uuid"), entered))
+        with staged(copies.agg(F.min_by(F.struct(*schema.names), entered).alias("first")).select("first.*")) as firsts:
+            with_uuid = firsts.where("uuid IS NOT NULL")
+            unseen = with_uuid.join(kept.before(batch, with_uuid).select("uuid"), "uuid", "anti")
+            kept.append(batch, unseen.unionByName(firsts.where("uuid IS NULL")))
 
-    return StreamJob(home, stack([totals, arrived]), append, kept.read, "update")
+    return StreamJob(home, live(observations), append, kept.read)

@@ -10,8 +10,13 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from carefold.codes import VIRAL_LOAD_COPIES
 from carefold.defaults import CUT_OFF
+from carefold.operators.rows import live
+from carefold.plans.cohort import APPOINTMENT_CONCEPTS
+from carefold.plans.facts import PICKUP, has_type
 from carefold.runtime.folders import Folder
 from carefold.runtime.scratch import scratch_path
 from carefold.sources.landed import Sources
@@ -21,23 +26,37 @@ from carefold.streaming.replay import in_entry_order, replay
 from carefold.streaming.runner import StreamJob, watch
 
 
-def _backfilled(src: Sources, job_dir: str | None, tables: Sequence[str], build: Callable[..., StreamJob]) -> DataFrame:
-    home = Folder(src.spark, job_dir or scratch_path(src.spark, "stream"))
+def _backfilled(
+    spark: SparkSession, job_dir: str | None, build: Callable[..., StreamJob], **history: DataFrame
+) -> DataFrame:
+    """Run a job on each table's ``history``, which need hold only the rows and columns that the job reads."""
+    home = Folder(spark, job_dir or scratch_path(spark, "stream"))
     inbox = home / "inbox"
-    job = build(*(watch(inbox / table, SOURCE_TABLES[table]) for table in tables), home=home)
-    replay(job, inbox, tables, lambda table: in_entry_order(src[table]))
+    job = build(*(watch(inbox / table, SOURCE_TABLES[table]) for table in history), home=home)
+    replay(job, inbox, list(history), lambda table: in_entry_order(live(history[table])))
     return job.read()
 
 
+def _answers(src: Sources, concepts: Sequence[int], *columns: str) -> DataFrame:
+    asked = src["obs"].where(F.col("concept_id").isin(*concepts))
+    return asked.select("source_db", "concept_id", "voided", "date_created", *columns)
+
+
+def _forms(encounters: DataFrame, *columns: str) -> DataFrame:
+    return encounters.select("source_db", "encounter_type", "encounter_datetime", "voided", "date_created", *columns)
+
+
 def stream_pickups_to_index(spark: SparkSession, source_dir: str, job_dir: str | None = None) -> DataFrame:
     """Pickups, added exactly once as encounters and observations arrive, whichever comes first."""
     src = Sources(spark, source_dir)
-    return _backfilled(src, job_dir, ["encounter", "obs"], partial(loads.load_pickups, src=src))
+    forms = _forms(src["encounter"].where(has_type(PICKUP)), "encounter_id", "patient_id", "location_id")
+    answers = _answers(src, PICKUP.concepts, "encounter_id", "obs_id", "uuid", "value_datetime")
+    return _backfilled(spark, job_dir, partial(loads.load_pickups, src=src), encounter=forms, obs=answers)
 
 
 def stream_distinct_observations(spark: SparkSession, source_dir: str, job_dir: str | None = None) -> DataFrame:
     """Each observation once, although electronic transfers deliver it again from other databases."""
-    kept = _backfilled(Sources(spark, source_dir), job_dir, ["obs"], loads.load_distinct_observations)
+    kept = _backfilled(spark, job_dir, loads.load_distinct_observations, obs=Sources(spark, source_dir)["obs"])
     return kept.select("source_db", "obs_id", "uuid", "person_id", "concept_id", "obs_datetime", "date_created")
 
 
@@ -46,19 +65,24 @@ def stream_retention_status(
 ) -> DataFrame:
     """Each patient's furthest appointment and retention status, kept current as observations arrive."""
     src = Sources(spark, source_dir)
-    return _backfilled(src, job_dir, ["obs"], partial(status.track_retention, src=src, cut_off=cut_off))
+    answers = _answers(src, APPOINTMENT_CONCEPTS, "encounter_id", "value_datetime")
+    return _backfilled(spark, job_dir, partial(status.track_retention, src=src, cut_off=cut_off), obs=answers)
 
 
 def stream_daily_site_activity(spark: SparkSession, source_dir: str, job_dir: str | None = None) -> DataFrame:
     """Encounters per database, day and type, with past days corrected when late forms arrive."""
-    return _backfilled(Sources(spark, source_dir), job_dir, ["encounter"], status.count_daily_activity)
+    forms = _forms(Sources(spark, source_dir)["encounter"])
+    return _backfilled(spark, job_dir, status.count_daily_activity, encounter=forms)
 
 
 def stream_care_episodes(spark: SparkSession, source_dir: str, job_dir: str | None = None) -> DataFrame:
     """Each patient's episodes of care, joined when a late form closes the gap between two."""
-    return _backfilled(Sources(spark, source_dir), job_dir, ["encounter"], status.track_episodes)
+    forms = _forms(Sources(spark, source_dir)["encounter"], "patient_id")
+    return _backfilled(spark, job_dir, status.track_episodes, encounter=forms)
 
 
 def stream_viral_load_alerts(spark: SparkSession, source_dir: str, job_dir: str | None = None) -> DataFrame:
     """An alert whenever an arriving result shows a viral load turning high or coming down."""
-    return _backfilled(Sources(spark, source_dir), job_dir, ["obs"], alerts.watch_viral_loads)
+    src = Sources(spark, source_dir)
+    answers = _answers(src, [VIRAL_LOAD_COPIES], "obs_id", "person_id", "obs_datetime", "value_numeric")
+    return _backfilled(spark, job_dir, alerts.watch_viral_loads, obs=answers)

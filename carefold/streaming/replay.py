@@ -1,10 +1,13 @@
 """Backfilling a streaming job from the landed history, in the order in which it was entered."""
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carefold.operators.rows import literal_rows
+from carefold.operators.skew import estimated_bytes
 from carefold.runtime.concurrency import map_concurrently
 from carefold.runtime.folders import Folder
 from carefold.runtime.session import default_settings
@@ -12,19 +15,25 @@ from carefold.sinks.tables import partition_folders
 from carefold.streaming.runner import StreamJob
 
 DELIVERY = "delivery"
-DELIVERIES = 3
+FEWEST_DELIVERIES = 3
+DELIVERY_BYTES = 64 << 30
 
 # With a file open for each delivery, tasks need not sort their rows by delivery first.
 _WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 
-def in_entry_order(rows: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
-    """Number each row's ``DELIVERY``: consecutive spans of entry days with about as many rows each."""
-    day = F.unix_date(F.to_date("date_created"))
-    fractions = [part / deliveries for part in range(1, deliveries + 1)]
-    per_day = rows.groupBy(day.alias("day")).count()
-    last_days = per_day.agg(F.percentile("day", fractions, F.col("count"))).first()[0] or []
-    return rows.withColumn(DELIVERY, sum(((day > last).cast("int") for last in last_days), F.lit(0)))
+def in_entry_order(rows: DataFrame, delivery_bytes: int = DELIVERY_BYTES) -> DataFrame:
+    """Number each row's ``DELIVERY``: consecutive spans of entry days of about ``delivery_bytes`` each.
+
+    A day is never split. The table of days that is collected and broadcast is bounded by the calendar.
+    """
+    deliveries = max(estimated_bytes(rows) // delivery_bytes + 1, FEWEST_DELIVERIES)
+    day = F.coalesce(F.unix_date(F.to_date("date_created")), F.lit(0))
+    counts = dict(sorted(rows.groupBy(day).count().collect()))
+    *before, total = accumulate(counts.values(), initial=0)
+    numbered = zip(counts, (earlier * deliveries // total for earlier in before), strict=True)
+    calendar = literal_rows(rows.sparkSession, numbered, f"entry_day int, {DELIVERY} int")
+    return rows.join(F.broadcast(calendar), day == F.col("entry_day")).drop("entry_day")
 
 
 def replay(job: StreamJob, inbox: Folder, tables: Sequence[str], history: Callable[[str], DataFrame]) -> None:

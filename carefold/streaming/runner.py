@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +11,7 @@ from carefold.runtime.folders import Folder
 from carefold.runtime.session import default_settings, runs_locally
 from carefold.sources.schemas import Schema
 
+_CHECKPOINT = "checkpoint"
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -27,6 +29,19 @@ def watch(inbox: Folder, schema: Schema) -> DataFrame:
     return inbox.spark.readStream.schema(schema.ddl).option("recursiveFileLookup", True).parquet(inbox.create().path)
 
 
+def batch_time(home: Folder, batch: int) -> datetime:
+    """When Spark first planned a batch of the job at ``home``. A replay gets the same time."""
+    return (home / _CHECKPOINT / "offsets" / str(batch)).modified_at()
+
+
+def pin_setting(home: Folder, name: str, value: object) -> None:
+    """Record a setting on which the job's stored rows depend, and refuse to resume the job with another."""
+    recorded = home / "settings" / name
+    if other := set(recorded.names()) - {str(value)}:
+        raise ValueError(f"the job was built with {name} {other.pop()}; start one in a new folder for {value}")
+    recorded.mark(str(value))
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, what is done with each of its micro-batches, and how to ``read`` the result.
@@ -48,7 +63,7 @@ class StreamJob:
             settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self.apply_batch)
         with default_settings(spark, settings):
-            return writer.option("checkpointLocation", (self.home / "checkpoint").path).trigger(**trigger).start()
+            return writer.option("checkpointLocation", (self.home / _CHECKPOINT).path).trigger(**trigger).start()
 
     def catch_up(self) -> None:
         """Process what has arrived since the job last ran, then stop."""

@@ -1,7 +1,7 @@
 """Running summaries: retention status, daily activity and episodes of care."""
 
-from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,18 +9,18 @@ from pyspark.sql import functions as F
 from carefold import codes
 from carefold.functions.clinical import retention_label
 from carefold.functions.dates import wall_clock
-from carefold.keys import PATIENT
-from carefold.operators.rows import live
+from carefold.keys import ENCOUNTER, PATIENT
+from carefold.operators.rows import live, stack
 from carefold.operators.totals import sums
-from carefold.plans.cohort import APPOINTMENT_CONCEPTS, observed_events
+from carefold.plans.cohort import APPOINTMENT_CONCEPTS, home_encounters
 from carefold.plans.people import live_patients
 from carefold.quality.entry import LATE_ENTRY_DAYS
 from carefold.runtime.folders import Folder
-from carefold.runtime.scratch import staged
-from carefold.sinks.tables import PartitionedTable
+from carefold.runtime.scratch import materialize, staged
 from carefold.sources.landed import Sources
 from carefold.sources.schemas import Schema
-from carefold.streaming.runner import StreamJob
+from carefold.streaming.changelog import ChangeLog, newest_per_key
+from carefold.streaming.runner import StreamJob, pin_setting
 
 EPISODE_GAP_DAYS = 210
 
@@ -34,26 +34,30 @@ DAILY_ACTIVITY = Schema.of(
 EPISODES = Schema.of(source_db="string", patient_id="bigint", first_day="date", last_day="date", encounters="bigint")
 
 
-def _kept_current(home: Folder, totals: DataFrame, table: PartitionedTable, keys: Sequence[str]) -> StreamJob:
-    """Upsert the changed groups of a streaming aggregation. They are totals, so a replay is harmless."""
-
-    def upsert(changed: DataFrame, _: int) -> None:
-        with staged(changed) as rows:
-            table.upsert(rows, keys)
-
-    return StreamJob(home, totals, upsert, table.read, "update")
-
-
 def track_retention(observations: DataFrame, src: Sources, cut_off: date, home: Folder) -> StreamJob:
-    """Keep each patient's furthest appointment, and the status that it gives at the cut-off."""
-    booked = observed_events(src, observations, APPOINTMENT_CONCEPTS).where(F.col("booked_at") <= wall_clock(cut_off))
-    statuses = (
-        booked.groupBy(PATIENT)
-        .agg(F.count("*").alias("appointments"), F.max("appointment").alias("last_scheduled"))
-        .join(live_patients(src), PATIENT, "left_semi")
-        .withColumn("estado", retention_label(F.col("last_scheduled"), F.lit(cut_off)))
-    )
-    return _kept_current(home, statuses, PartitionedTable(home / "statuses", STATUSES, "source_db"), PATIENT)
+    """Keep each patient's furthest appointment, and the status that it gives at the cut-off.
+
+    A batch writes only the patients that it changes. The cut-off decides which appointments count
+    at all, so a job cannot be resumed with another.
+    """
+    pin_setting(home, "cut_off", cut_off)
+    table = ChangeLog(home / "statuses", STATUSES, PATIENT, partial(newest_per_key, keys=PATIENT))
+    in_time = home_encounters(src, *codes.CARE_ENCOUNTERS).where(F.col("encounter_datetime") <= wall_clock(cut_off))
+    encounters = materialize(in_time.select(*ENCOUNTER, "patient_id"))
+    patients = materialize(live_patients(src).select(PATIENT))
+    furthest = F.max("last_scheduled").alias("last_scheduled")
+
+    def upsert(arrived: DataFrame, batch: int) -> None:
+        counted = arrived.groupBy(ENCOUNTER).agg(F.count("*").alias("appointments"), furthest)
+        booked = counted.join(encounters, ENCOUNTER).groupBy(PATIENT).agg(*sums("appointments"), furthest)
+        with staged(booked.join(patients, PATIENT, "left_semi")) as news:
+            earlier = newest_per_key(table.before(batch, news), PATIENT)
+            totals = stack([news, earlier]).groupBy(PATIENT).agg(*sums("appointments"), furthest)
+            table.append(batch, totals.withColumn("estado", retention_label(F.col("last_scheduled"), F.lit(cut_off))))
+
+    answers = live(observations).where(F.col("concept_id").isin(*APPOINTMENT_CONCEPTS) & F.isnotnull("value_datetime"))
+    appointments = answers.select(*ENCOUNTER, F.to_date("value_datetime").alias("last_scheduled"))
+    return StreamJob(home, appointments, upsert, table.read)
 
 
 def count_daily_activity(encounters: DataFrame, home: Folder) -> StreamJob:
@@ -70,7 +74,8 @@ def count_daily_activity(encounters: DataFrame, home: Folder) -> StreamJob:
             F.max("date_created").alias("last_entry"),
         )
     )
-    return _kept_current(home, days, PartitionedTable(home / "daily_activity", DAILY_ACTIVITY), key)
+    table = ChangeLog(home / "daily_activity", DAILY_ACTIVITY, key, partial(newest_per_key, keys=key))
+    return StreamJob(home, days, lambda changed, batch: table.append(batch, changed), table.read, "update")
 
 
 def merge_episodes(spans: DataFrame, gap_days: int = EPISODE_GAP_DAYS) -> DataFrame:
@@ -90,9 +95,10 @@ def track_episodes(encounters: DataFrame, home: Folder, gap_days: int = EPISODE_
     """Keep each patient's unbroken episodes of care.
 
     Encounters only ever extend or join episodes, so the stored episodes are all the state there
-    is. Each notes the last batch that changed it, and a replayed batch passes those patients by.
+    is. A batch writes the episodes of its own patients anew, and no others.
     """
-    table = PartitionedTable(home / "episodes", EPISODES.plus(batch="bigint"), "source_db")
+    pin_setting(home, "gap_days", gap_days)
+    table = ChangeLog(home / "episodes", EPISODES, PATIENT, partial(newest_per_key, keys=PATIENT))
     contacts = (
         live(encounters)
         .where(F.col("encounter_type").isin(*codes.CARE_ENCOUNTERS) & F.isnotnull("encounter_datetime"))
@@ -102,13 +108,7 @@ def track_episodes(encounters: DataFrame, home: Folder, gap_days: int = EPISODE_
     def extend(arrived: DataFrame, batch: int) -> None:
         counted = arrived.groupBy(*PATIENT, "first_day").agg(F.count("*").alias("encounters"))
         with staged(counted.withColumn("last_day", F.col("first_day"))) as days:
+            earlier = newest_per_key(table.before(batch, days), PATIENT)
+            table.append(batch, merge_episodes(stack([days, earlier]), gap_days))
 
-            def merged(stored: DataFrame) -> DataFrame:
-                new = days.join(stored.where(F.col("batch") >= batch), PATIENT, "left_anti")
-                affected = stored.join(new, PATIENT, "left_semi").drop("batch").unionByName(new)
-                rebuilt = merge_episodes(affected, gap_days).withColumn("batch", F.lit(batch))
-                return stored.join(new, PATIENT, "left_anti").unionByName(rebuilt)
-
-            table.rewrite(merged, table.partitions_of(days))
-
-    return StreamJob(home, contacts, extend, lambda: table.read().drop("batch"))
+    return StreamJob(home, contacts, extend, table.read)

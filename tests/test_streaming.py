@@ -17,8 +17,9 @@ from carefold.operators.ranking import RANGE
 from carefold.operators.rows import literal_rows
 from carefold.runtime.folders import Folder
 from carefold.sources.schemas import SOURCE_TABLES
-from carefold.streaming import alerts, backups, loads, queries, status
-from carefold.streaming.runner import StreamJob, watch
+from carefold.streaming import alerts, backups, changelog, loads, queries, status
+from carefold.streaming.replay import in_entry_order
+from carefold.streaming.runner import StreamJob, batch_time, watch
 from tests.support import arrow_table, day, rows_of
 
 SCHEMAS = {**SOURCE_TABLES, "backup": backups.BACKUP}
@@ -39,8 +40,12 @@ def stream(home):
 
 
 @pytest.fixture
-def run(tmp_path):
-    """Hand a job its deliveries. It crashes after each, and is built anew from what is stored."""
+def run(tmp_path, monkeypatch):
+    """Hand a job its deliveries. It crashes after each, and is built anew from what is stored.
+
+    Its tables merge their batches as early as they can, so that merges are replayed too.
+    """
+    monkeypatch.setattr(changelog, "MERGED_EVERY", 2)
 
     def apply_and_crash(job, rows, batch, seen):
         job.apply_batch(rows, batch)
@@ -89,7 +94,9 @@ def test_a_pickup_is_loaded_once_whichever_half_comes_first(spark, clinics, home
         {"encounter": [encounter(2, "2019-01-01")], "obs": [answer(1, 1), answer(4, 1, uuid=None)]},
     )
     assert rows_of(pickups, "obs_id", "pickup_date") == [(1, day("2040-01-01")), (2, day("2019-01-01"))]
-    assert rows_of(spark.read.parquet((home / "rejects").path), "reject_reason") == ["missing uuid"]
+    rejects = spark.read.parquet((home / "rejects").path)
+    assert rows_of(rejects, "reject_reason", "process_date") == [("missing uuid", batch_time(home, 1))]
+    assert not (home / "checkpoint" / "state").exists()
 
 
 def test_only_the_first_copy_of_an_observation_is_kept(home, stream, run):
@@ -102,6 +109,7 @@ def test_only_the_first_copy_of_an_observation_is_kept(home, stream, run):
         copies("a", "A", "A", None, start=5),
     )
     assert rows_of(kept, "obs_id") == [1, 3, 4, 6, 8]
+    assert not (home / "checkpoint" / "state").exists()
 
 
 def test_a_nearer_appointment_arriving_later_does_not_lower_the_status(clinics, home, stream, run):
@@ -192,6 +200,31 @@ def test_only_a_newer_backup_with_rows_replaces_a_listed_database(clinics, home,
     ]
 
 
+def test_a_backup_that_arrives_over_two_batches_is_stored_whole(clinics, home, tmp_path):
+    def deliver(folder, number):
+        (tmp_path / "inbox" / folder).mkdir(parents=True, exist_ok=True)
+        rows = [encounter(number, None, source_db="north", backup_date="2022-01-01")]
+        pq.write_table(arrow_table(backups.BACKUP, rows), tmp_path / "inbox" / folder / f"{number}.parquet")
+        job = backups.follow_backups(home / "inbox", site_db, home)
+        replace(job, apply_batch=lambda *batch: [job.apply_batch(*batch) for _ in range(2)]).catch_up()
+        return rows_of(job.read(), "encounter_id")
+
+    site_db = clinics.sources()["site_db"]
+    assert [deliver("original", 1), deliver("original", 2), deliver("copy", 3)] == [[1], [1, 2], [1, 2]]
+
+
+def test_a_status_job_refuses_another_cut_off(clinics, home, stream):
+    status.track_retention(stream("obs"), clinics.sources(), CUT_OFF, home)
+    with pytest.raises(ValueError, match="built with cut_off 2022-04-01"):
+        status.track_retention(stream("obs"), clinics.sources(), day("2022-12-01"), home)
+
+
+def test_a_larger_history_is_cut_into_more_deliveries(spark):
+    rows = spark.range(1000).selectExpr("timestamp_ntz '2020-01-01' + make_dt_interval(int(id)) AS date_created")
+    assert in_entry_order(rows).select("delivery").distinct().count() == 3
+    assert in_entry_order(rows, delivery_bytes=400).select("delivery").distinct().count() >= 20
+
+
 def test_a_stopped_backfill_resumes_and_then_follows_its_inbox(spark, clinics, tmp_path, monkeypatch):
     for entered in range(1, 7):
         clinics.add("encounter", **encounter(entered, "2021-01-01", date_created=f"2021-01-0{entered}"))
