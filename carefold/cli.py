@@ -16,6 +16,7 @@ from carefold.jobs.bucketing import bucket_sources
 from carefold.jobs.delivery import deliver
 from carefold.jobs.landing import LandingZone, land_databases, land_dumps
 from carefold.jobs.run import Run
+from carefold.reports.editions import Editions
 from carefold.runtime.folders import Folder
 from carefold.runtime.session import build_session
 from carefold.sinks.index import Index
@@ -29,6 +30,19 @@ log = logging.getLogger(__name__)
 
 _CONNECTION_HELP = 'JSON file of JDBC options with a "url"; passwords do not belong on a command line'
 
+_QUERY_OPTIONS = {
+    "cut_off": {"type": date.fromisoformat, "help": "reporting date"},
+    "first_month": {"type": date.fromisoformat, "help": "first month of a monthly report"},
+    "last_observed": {"type": date.fromisoformat, "help": "last day on which pickups count"},
+    "training_end": {"type": date.fromisoformat, "help": "day before which a model learns"},
+    "since": {"type": datetime.fromisoformat, "help": "start of the changes to merge"},
+    "as_of": {"type": date.fromisoformat, "nargs": "+", "help": "days of the editions to publish"},
+    "months": {"type": int, "help": "length of the period that is compared"},
+    "databases": {"nargs": "+", "help": "the databases concerned"},
+    "least_share": {"type": float, "help": "share of its stored rows that a facility's load must reach"},
+    "regardless": {"nargs": "+", "help": "facilities to load even if they have shrunk"},
+}
+
 
 def _database(connection_file: str, name: str = "") -> Database:
     options = json.loads(Path(connection_file).read_text(encoding="utf-8"))
@@ -58,7 +72,8 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.sites:
         src = src.facilities_of(args.sites)
     log.info("to resume this run, repeat the command with --run-time %s", args.run_time.isoformat())
-    refresh.refresh(Run(src, index, args.run_time, args.cut_off or args.run_time.date()), args.jobs)
+    run = Run(src, index, args.run_time, args.cut_off or args.run_time.date())
+    refresh.refresh(refresh.without_broken_sites(run, args.jobs), args.jobs)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -67,11 +82,16 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
         deliver(index[table].read(), database, table, index.rejects, run_time)
 
 
+def _reports(spark: SparkSession, args: argparse.Namespace) -> None:
+    Editions(Folder(spark, args.target)).publish(Sources(spark, args.source, args.sites), args.as_of or date.today())
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     query = QUERIES[args.name]
     accepted = inspect.signature(query).parameters
     folder = next((name for name in accepted if name.endswith("_dir") and name != "source_dir"), "folder")
-    given = {name: value for name, value in ((folder, args.folder), ("cut_off", args.cut_off)) if value}
+    values = {folder: args.folder, **{name: getattr(args, name) for name in _QUERY_OPTIONS}}
+    given = {name: value for name, value in values.items() if value is not None}
     if unknown := given.keys() - accepted.keys():
         raise ValueError(f"{args.name} takes no {' or '.join(sorted(unknown))}")
     if "run_time" in accepted and args.folder:
@@ -122,10 +142,17 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--tables", nargs="+", choices=INDEX_TABLES, default=list(INDEX_TABLES))
     publish.set_defaults(action=_publish)
 
+    reports = commands.add_parser("reports", parents=[shared], help="store a dated edition of the main reports")
+    reports.add_argument("--target", required=True, help="folder of the editions")
+    reports.add_argument("--as-of", type=date.fromisoformat, help="day of the edition; default: today")
+    reports.add_argument("--sites", nargs="+", help="report only on these databases")
+    reports.set_defaults(action=_reports)
+
     query = commands.add_parser("query", parents=[shared], help="run a dataset, report, check or model")
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="see the list command")
     query.add_argument("--folder", help="the query's index, export or stream folder; default: a scratch folder")
-    query.add_argument("--cut-off", type=date.fromisoformat, help="reporting date")
+    for name, option in _QUERY_OPTIONS.items():
+        query.add_argument(f"--{name.replace('_', '-')}", **option)
     query.add_argument("--output", help="new folder for the result as Parquet; default: show the first rows")
     query.set_defaults(action=_query)
 

@@ -25,3 +25,9 @@ HOSPITALS = ("hospital_quelvora", "dolmarife_adultos", "dolmarife_infantil")
 
 LATE_BACKUPS = ("tazimbra", "dolmarife_adultos", "fulmezia", "zundalira")
 """The databases that a refresh of selected sites covers."""
+
+EDITION_DAYS = (date(2021, 9, 15), date(2022, 12, 15))
+"""The days as of which the reports are published."""
+
+TRIAL_SECRET = "release-2022"
+"""Key of the pseudonyms in a dry run of the research release. It is public, so a real release must bring its own."""

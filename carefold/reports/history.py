@@ -1,18 +1,19 @@
 """Retention status over time, as periods between monthly cut-offs."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carefold import codes
 from carefold.functions.clinical import is_active, retention_label
-from carefold.functions.dates import each_month, next_midnight, next_month_start
+from carefold.functions.dates import each_month, months_later, next_midnight, next_month_start
 from carefold.keys import PATIENT
 from carefold.operators.totals import sum_if
-from carefold.plans.cohort import care_events
+from carefold.plans.cohort import care_events, retention_status
 from carefold.plans.people import live_patients
 from carefold.runtime.folders import Folder
+from carefold.runtime.scratch import staged
 from carefold.sinks.tables import PartitionedTable
 from carefold.sources.landed import Sources
 from carefold.sources.schemas import Schema
@@ -78,11 +79,35 @@ class StatusHistory:
 
     def __init__(self, folder: Folder) -> None:
         self._table = PartitionedTable(folder, _PERIODS.plus(closed_by="string"), "closed_by")
+        self._cut_offs = folder / "_cut_offs"
 
     def read(self) -> DataFrame:
         """All periods."""
         return self._table.read().drop("closed_by")
 
+    def last_cut_off(self) -> date | None:
+        """The latest cut-off stored. Its marker is written last, so the periods themselves may be ahead of it."""
+        self._table.recover()
+        marked = map(date.fromisoformat, self._cut_offs.names())
+        return max(filter(None, [*marked, self.read().agg(F.max("valid_from")).first()[0]]), default=None)
+
+    def extend_to(self, src: Sources, first: date, cut_off: date) -> None:
+        """Store every monthly cut-off from ``first`` to ``cut_off`` that is missing. An older cut-off is refused."""
+        last = self.last_cut_off()
+        if last and cut_off < last:
+            raise ValueError(f"the history already reaches {last}; it cannot be extended to {cut_off}")
+        month = months_later(last.replace(day=1), 1) if last else first
+        month_before = (cut_off - timedelta(days=1)).replace(day=1)
+        if not last:
+            self.backfill(status_periods(src, month, month_before))
+        elif month < cut_off:
+            with staged(status_periods(src, month, month_before)) as skipped:
+                while month < cut_off:
+                    is_over = F.coalesce(F.col("valid_to") <= month, F.lit(False))
+                    self.add_month(skipped.where((F.col("valid_from") <= month) & ~is_over), month)
+                    month = months_later(month, 1)
+        self.add_month(retention_status(src, cut_off), cut_off)
+
     def backfill(self, periods: DataFrame) -> None:
         """Start the table from :func:`status_periods`, unless it has been started."""
         if not self._table.exists():
@@ -109,6 +134,7 @@ class StatusHistory:
             return _filed(merged, load).unionByName(stored.where(~is_open))
 
         self._table.rewrite(extend, [_OPEN, load])
+        self._cut_offs.mark(load)
 
 
 def _filed(periods: DataFrame, load: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carefold.keys import ENROLMENT, PATIENT
-from carefold.operators.rows import live
+from carefold.operators.rows import live, stack
 from carefold.plans.facts import PICKUP, home_facts
 from carefold.plans.people import as_patient, live_people
 from carefold.plans.programs import with_enrolment
@@ -39,24 +39,52 @@ def state_transitions(src: Sources) -> DataFrame:
     )
 
 
+def _in_force_from_each_edge(spells: DataFrame) -> DataFrame:
+    """For every day on which one of a patient's spells starts or ends, the greatest ``spell`` that covers it.
+
+    The edges are numbered, and a spell is filed under the aligned stretches of 1, 2, 4, ... edges
+    at either end of it. An edge then looks at one stretch of each size instead of at every spell.
+    """
+    ends = spells.select(*PATIENT, "spell", F.explode(F.array("spell.start_date", "end_date")).alias("span_start"))
+    numbered = ends.withColumn("edge", F.dense_rank().over(Window.partitionBy(PATIENT).orderBy("span_start")))
+    filed = (
+        numbered.groupBy(*PATIENT, "spell")
+        .agg(F.min("edge").alias("first"), F.max("edge").alias("end"))
+        .selectExpr("*", "explode(sequence(0, int(log2(end - first + 0.5)))) AS level")
+        .selectExpr("*", "shiftright(first - 1, level) + 1 AS low", "shiftright(end, level) - 1 AS high")
+        .where("low <= high")
+        .selectExpr(*PATIENT, "level", "explode(array(low, high)) AS stretch", "spell")
+        .groupBy(*PATIENT, "level", "stretch")
+        .agg(F.max("spell").alias("spell"))
+    )
+    return (
+        numbered.select(*PATIENT, "span_start", "edge", F.max("edge").over(Window.partitionBy(PATIENT)).alias("edges"))
+        .selectExpr("*", "explode(sequence(0, int(log2(edges)))) AS level")
+        .selectExpr("*", "shiftright(edge, level) AS stretch")
+        .join(filed, [*PATIENT, "level", "stretch"], "left")
+        .groupBy(*PATIENT, "span_start")
+        .agg(F.max("spell").alias("spell"))
+    )
+
+
 def state_timeline(src: Sources) -> DataFrame:
     """Each live person's whole calendar, cut into spans in which one programme state, or none, is in force.
 
     A span runs from ``span_start`` up to but not on ``span_end``; null means without limit.
     Of overlapping states the latest to start wins, then the highest code.
     """
-    spells = _dated_states(src).groupBy(*PATIENT, "start_date", "state").agg(F.max("end_date").alias("end_date"))
-    # A patient's list has at most one entry per calendar day and state code.
-    listed = spells.groupBy(PATIENT).agg(F.collect_list(F.struct("start_date", "state", "end_date")).alias("spells"))
-    edges = F.array_union(F.col("spells.start_date"), F.array_remove("spells.end_date", F.lit(date.max)))
-    day = F.col("span_start")
-    in_force = F.array_max(F.filter("spells", lambda spell: (spell.start_date <= day) & (day < spell.end_date)))
+    spells = (
+        _dated_states(src)
+        .where("start_date < end_date")
+        .groupBy(*PATIENT, F.struct("start_date", "state").alias("spell"))
+        .agg(F.max("end_date").alias("end_date"))
+    )
+    people = live_people(src).select(PATIENT)
+    edges = _in_force_from_each_edge(spells.join(people, PATIENT, "left_semi"))
     return (
-        live_people(src)
-        .join(listed, PATIENT, "left")
-        .withColumn("span_start", F.explode_outer(F.array_prepend(edges, F.lit(None).cast("date"))))
-        .select(*PATIENT, day, in_force["state"].alias("state_code"), in_force["start_date"].alias("state_since"))
-        .withColumn("span_end", F.lead(day).over(Window.partitionBy(PATIENT).orderBy(day)))
+        stack([people, edges])
+        .selectExpr(*PATIENT, "span_start", "spell.state AS state_code", "spell.start_date AS state_since")
+        .withColumn("span_end", F.lead("span_start").over(Window.partitionBy(PATIENT).orderBy("span_start")))
     )
 
 

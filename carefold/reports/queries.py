@@ -1,17 +1,21 @@
 """The programme reports, each from a folder of landed source tables."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carefold.defaults import CUT_OFF, FIRST_MONTH, LAST_OBSERVED_DAY
+from carefold.defaults import CUT_OFF, EDITION_DAYS, FIRST_MONTH, LAST_OBSERVED_DAY, TRIAL_SECRET
 from carefold.functions.dates import months_later
-from carefold.plans.cohort import art_cohort, retention_status
+from carefold.operators.rows import stack
+from carefold.plans.cohort import art_cohort
 from carefold.plans.people import death_records
 from carefold.plans.roster import patient_outcomes
 from carefold.reports import adherence, charts, estimates, history, programs, retention, viral_load
+from carefold.reports.editions import Editions
+from carefold.reports.release import deidentified_histories
 from carefold.runtime.folders import Folder
-from carefold.runtime.scratch import scratch_path
+from carefold.runtime.scratch import scratch_path, staging, write_and_read
 from carefold.sources.landed import Sources
 
 
@@ -43,11 +47,9 @@ def retention_history(
     first_month: date = FIRST_MONTH,
     cut_off: date = CUT_OFF,
 ) -> DataFrame:
-    """Add a month to the stored history of retention statuses, backfilling it on first use."""
-    src = Sources(spark, source_dir)
+    """Extend the stored history of retention statuses to the cut-off, with every month that it lacks."""
     stored = history.StatusHistory(Folder(spark, history_dir or scratch_path(spark, "history")) / "periods")
-    stored.backfill(history.status_periods(src, months_later(first_month, 1), months_later(cut_off, -1)))
-    stored.add_month(retention_status(src, cut_off), cut_off)
+    stored.extend_to(Sources(spark, source_dir), months_later(first_month, 1), cut_off)
     return stored.read()
 
 
@@ -159,3 +161,31 @@ def approx_patients_seen(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_viral_load_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """The estimated distribution of numeric viral loads per facility and year."""
     return estimates.viral_load_quantiles(Sources(spark, source_dir))
+
+
+def publish_reports_as_of(
+    spark: SparkSession, source_dir: str, editions_dir: str | None = None, as_of: Sequence[date] = EDITION_DAYS
+) -> DataFrame:
+    """Store the retention and pharmacy reports as of some days, and give each edition's main figures per site."""
+    src, stored = Sources(spark, source_dir), Editions(Folder(spark, editions_dir or scratch_path(spark, "editions")))
+    for day in as_of:
+        stored.publish(src, day)
+    return stack(stored.headlines(day, src.sites) for day in set(as_of))
+
+
+def deidentified_release(
+    spark: SparkSession,
+    source_dir: str,
+    release_dir: str | None = None,
+    secret: str | None = None,
+    least_group: int = 5,
+    cut_off: date = CUT_OFF,
+) -> DataFrame:
+    """Write the cohort's care histories for research: under pseudonyms, without exact dates or rare traits."""
+    if release_dir and not secret:
+        raise ValueError("a release that is kept needs a secret of its own")
+    target = Folder(spark, release_dir or scratch_path(spark, "release")) / f"release_{cut_off}"
+    with staging(spark) as stage:
+        rows = deidentified_histories(Sources(spark, source_dir), cut_off, secret or TRIAL_SECRET, least_group, stage)
+        # Ordered by pseudonym, the files say nothing about the order of the patients' ids.
+        return write_and_read(rows.repartition("pseudonym").sortWithinPartitions("pseudonym"), target.path)
