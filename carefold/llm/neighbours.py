@@ -1,125 +1,151 @@
-"""Largest inner products through hash-prefix forests (Bawa, Condie and Ganesan, "LSH Forest", 2005).
+"""Largest inner products through a hash-prefix forest (Bawa, Condie and Ganesan, "LSH Forest", 2005).
 
-The vectors are dealt into shards and the queries into blocks. Each shard has its own forest, every
-block visits every shard, and Spark merges the best matches. How far a search climbs the trees is
-measured against brute force for each visit: clustered embeddings need few candidates, and
-embeddings without structure need many.
+The trees stand in groves. The trees of a grove share the first bits of their hash strings, the
+trunk, and Spark partitions rows and queries by it. Below the trunk each task sorts its own
+:class:`~carefold.llm.prefix_forest.PrefixForest`. A crowded node is dealt into shards, and its
+queries into blocks that visit each shard.
+
+Nothing about recall is assumed. The trunks' length and number, and how far a search ascends below
+them, come from trial queries searched by brute force. Clustered embeddings get long trunks and few
+candidates; a small table, or one without structure, gets short trunks and many.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carefold.llm.arrays import ranges
-from carefold.llm.vectors import as_matrix, unit_rows, usable_vectors
-from carefold.operators.skew import spread
-from carefold.runtime.scratch import materialize
+from carefold.llm.prefix_forest import PrefixForest, hash_strings, on_equator, on_sphere
+from carefold.llm.vectors import Vectors, as_matrix, unit_rows, usable_vectors
+from carefold.operators.rows import stack
+from carefold.operators.skew import in_shared_groups, spread
+from carefold.runtime.scratch import Stage, materialize, staging
 
-_HASH_BITS = 48
 _SHARD_COMPONENTS = 1 << 23
 _QUERIES_AT_ONCE = 1024
 _TRIAL_QUERIES = 64
-
-
-class PrefixForest:
-    """Sorted arrays of sign-hash strings, one per tree, in which a node is the range that shares a prefix.
-
-    A string lies in the low bits of a key and its tree's number in the high bits, so one binary
-    search serves all trees. An extra coordinate puts the vectors on a sphere, where the angle to
-    a query follows the inner product (Neyshabur and Srebro, 2015).
-    """
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, trees: int, seed: int) -> None:
-        self.ids, self.vectors = ids, vectors
-        shape = (trees, vectors.shape[1] + 1, _HASH_BITS)
-        self.planes = np.random.default_rng(seed).standard_normal(shape, dtype=np.float32)
-        scaled = vectors / np.abs(vectors).max()
-        squares = np.square(scaled).sum(axis=1)
-        keys = self._hash(np.column_stack([scaled, np.sqrt(squares.max() - squares)]))
-        order = np.argsort(keys, axis=1)
-        self.keys, self.rows = np.take_along_axis(keys, order, axis=1).ravel(), order.astype(np.int32).ravel()
-
-    def _hash(self, points: np.ndarray) -> np.ndarray:
-        points, place_values = points.astype(np.float32), 2.0 ** np.arange(_HASH_BITS)
-        strings = np.stack([((points @ planes > 0) @ place_values).astype(np.int64) for planes in self.planes])
-        return strings + (np.arange(len(strings))[:, None] << _HASH_BITS)
-
-    def _query_keys(self, queries: np.ndarray) -> np.ndarray:
-        return self._hash(np.column_stack([unit_rows(queries), np.zeros(len(queries))])).T
-
-    def _nodes(self, keys: np.ndarray, depth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The start and size of the range that shares ``depth`` bits with each key."""
-        width = 1 << (_HASH_BITS - depth)
-        starts, ends = np.searchsorted(self.keys, [keys & -width, (keys & -width) + width])
-        return starts, ends - starts
-
-    def _descend(self, keys: np.ndarray, own_ids: np.ndarray) -> np.ndarray:
-        """For each query, the longest prefix that it shares with another row in any tree."""
-        beside = np.clip(np.searchsorted(self.keys, keys)[..., None] + np.arange(-2, 2), 0, len(self.keys) - 1)
-        shared = _shared_bits(self.keys[beside], keys[..., None])
-        return np.where(self.ids[self.rows[beside]] == own_ids[:, None, None], 0, shared).max(axis=(1, 2))
-
-    def _members(self, starts: np.ndarray, sizes: np.ndarray, own_id: int) -> np.ndarray:
-        is_member = np.zeros(len(self.ids), dtype=bool)
-        is_member[self.rows[ranges(starts, sizes)]] = True
-        members = np.flatnonzero(is_member)
-        return members[self.ids[members] != own_id]
-
-    def candidates(self, own_ids: np.ndarray, queries: np.ndarray, effort: int, k: int) -> Iterator[np.ndarray]:
-        """Ascend all trees in step until each query's nodes hold ``effort`` entries and ``k`` other rows."""
-        keys = self._query_keys(queries)
-        depths = self._descend(keys, own_ids)
-        starts, sizes = self._nodes(keys, depths[:, None])
-        while (climbing := (sizes.sum(axis=1) < effort) & (depths > 0)).any():
-            depths[climbing] -= 1
-            starts[climbing], sizes[climbing] = self._nodes(keys[climbing], depths[climbing, None])
-        for own_id, key, depth, *nodes in zip(own_ids, keys, depths, starts, sizes, strict=True):
-            while len(members := self._members(*nodes, own_id)) < k and depth > 0:
-                depth -= 1
-                nodes = self._nodes(key, depth)
-            yield members
-
-    def best(self, query: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` of ``rows`` with the largest inner products, and those products. Equal vectors tie exactly."""
-        scores = np.einsum("rc,c->r", self.vectors.take(rows, axis=0), query)
-        if len(rows) > k:
-            leading = scores >= np.partition(scores, -k)[-k]
-            rows, scores = rows[leading], scores[leading]
-        order = np.lexsort((self.ids[rows], -scores))[:k]
-        return rows[order], scores[order]
-
-    def effort_for(self, own_ids: np.ndarray, queries: np.ndarray, k: int, recall: float) -> int:
-        """The least effort at which these queries find the share ``recall`` of their true neighbours."""
-        places = np.argsort(self.rows.reshape(len(self.planes), -1), axis=1)
-        row_keys = np.take_along_axis(self.keys.reshape(places.shape), places, axis=1).T
-        needed = []
-        for own_id, query, key in zip(own_ids, queries, self._query_keys(queries), strict=True):
-            nearest, _ = self.best(query, np.flatnonzero(self.ids != own_id), k)
-            met_at = _shared_bits(row_keys[nearest], key).max(axis=1, keepdims=True)
-            _, sizes_below = self._nodes(key, np.minimum(met_at + 1, _HASH_BITS))
-            needed.extend((sizes_below * (met_at < _HASH_BITS)).sum(axis=1) + 1)
-        return int(np.quantile(needed or [0], recall, method="higher"))
-
-
-def _shared_bits(keys: np.ndarray, others: np.ndarray) -> np.ndarray:
-    _, differing = np.frexp(keys ^ others)
-    return np.maximum(_HASH_BITS - differing.astype(np.int64), 0)
-
-
-def _visit(shard: pa.Table, block: pa.Table, k: int, recall: float, trees: int, seed: int) -> Iterator[dict]:
-    forest = PrefixForest(shard["vec_id"].to_numpy(), as_matrix(shard["embedding"]), trees, seed)
-    block = block.sort_by("lot")
-    ids, queries = block["vec_id"].to_numpy(), as_matrix(block["embedding"])
-    effort = forest.effort_for(ids[:_TRIAL_QUERIES], queries[:_TRIAL_QUERIES], k, recall)
-    for start in range(0, len(ids), _QUERIES_AT_ONCE):
-        some = ids[start : start + _QUERIES_AT_ONCE], queries[start : start + _QUERIES_AT_ONCE]
-        for query_id, query, candidates in zip(*some, forest.candidates(*some, effort, k), strict=True):
-            rows, scores = forest.best(query, candidates, k)
-            yield {"query_id": query_id, "vec_id": forest.ids[rows], "score": scores}
+_TRUNK_TRIAL_QUERIES = 256
+_LONGEST_TRUNK = 32
+_MOST_GROVES = 512
+_VISIT = ("node", "shard", "block")
+
+
+class Trunks(NamedTuple):
+    """How many ``groves`` with trunks of how many ``bits``, and the share of true neighbours that they ``reach``."""
+
+    bits: int
+    groves: int
+    reach: float
+
+
+def plan_trunks(agreement: np.ndarray, reach: float, rows: int, queries: int, part_rows: int, longest: int) -> Trunks:
+    """The trunks that shuffle the fewest vectors, given each trial neighbour's chance of ``agreement`` in one bit."""
+
+    def shuffled(trunks: Trunks) -> int:
+        shards, blocks = (math.ceil(count / 2**trunks.bits / part_rows) for count in (rows, queries))
+        return trunks.groves * (rows * blocks + queries * shards)
+
+    options = [Trunks(0, 1, 1.0)]
+    for bits in range(1, longest + 1) if len(agreement) else ():
+        missed = 1 - agreement**bits
+        trials = (Trunks(bits, groves, 1 - float(np.mean(missed**groves))) for groves in range(1, _MOST_GROVES))
+        if not (enough := next((trunks for trunks in trials if trunks.reach >= reach), None)):
+            break
+        options.append(enough)
+    return min(options, key=shuffled)
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+@dataclass(frozen=True)
+class _Search:
+    k: int
+    recall: float
+    trees: int
+    part_rows: int
+    radius: float
+    seed: int
+
+    def lot(self) -> Column:
+        return F.xxhash64(F.lit(self.seed), "vec_id")
+
+    def trial_agreement(self, indexed: Vectors, queries: DataFrame) -> np.ndarray:
+        """For the true neighbours of a few random queries, the chance of sharing a hash bit with their query."""
+        trial = queries.orderBy(self.lot()).limit(_TRUNK_TRIAL_QUERIES).toArrow()
+        if not len(trial) or indexed.count <= self.part_rows:
+            return np.empty(0)
+        query_ids, directions = trial["vec_id"].to_numpy(), unit_rows(as_matrix(trial["embedding"]))
+
+        def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                cosines, kept = directions @ as_matrix(batch["embedding"]).T / self.radius, min(self.k + 1, len(batch))
+                nearest = np.argpartition(cosines, -kept, axis=1)[:, -kept:]
+                scores = np.take_along_axis(cosines, nearest, axis=1).ravel()
+                ids = batch["vec_id"].take(nearest.ravel())
+                yield pa.record_batch({"query_id": query_ids.repeat(kept), "vec_id": ids, "score": scores})
+
+        found = indexed.rows.mapInArrow(brute_force, "query_id long, vec_id long, score double")
+        cosines = _best(found.where("query_id != vec_id"), self.k).toArrow()["score"].to_numpy()
+        return 1 - np.arccos(np.clip(np.sort(cosines), -1, 1)) / np.pi
+
+    def _with_nodes(self, rows: DataFrame, trunks: Trunks, is_query: bool) -> DataFrame:
+        @F.arrow_udf("array<long>")
+        def nodes(embeddings: pa.Array) -> pa.Array:
+            vectors = as_matrix(embeddings)
+            points = on_equator(vectors) if is_query else on_sphere(vectors, self.radius)
+            shape = (trunks.groves, points.shape[1], trunks.bits)
+            keys = hash_strings(points, np.random.default_rng([self.seed, 1]).standard_normal(shape, dtype=np.float32))
+            return pa.ListArray.from_arrays(np.arange(len(points) + 1) * trunks.groves, keys.T.ravel())
+
+        return rows.withColumns({"nodes": nodes("embedding"), "is_query": F.lit(is_query), "lot": self.lot()})
+
+    def _visit(self, shard: pa.Table, block: pa.Table, recall: float) -> Iterator[dict]:
+        forest = PrefixForest(shard["vec_id"].to_numpy(), as_matrix(shard["embedding"]), self.trees, self.seed)
+        block = block.sort_by("lot")
+        ids, queries = block["vec_id"].to_numpy(), as_matrix(block["embedding"])
+        effort = forest.effort_for(ids[:_TRIAL_QUERIES], queries[:_TRIAL_QUERIES], self.k, recall)
+        for start in range(0, len(ids), _QUERIES_AT_ONCE):
+            some = ids[start : start + _QUERIES_AT_ONCE], queries[start : start + _QUERIES_AT_ONCE]
+            for query_id, query, candidates in zip(*some, forest.candidates(*some, effort, self.k), strict=True):
+                rows, scores = forest.best(query, candidates, self.k)
+                yield {"query_id": query_id, "vec_id": forest.ids[rows], "score": scores}
+
+    def run(self, rows: DataFrame, queries: DataFrame, trunks: Trunks, stage: Stage) -> DataFrame:
+        """Each query's best rows among those that share a trunk with it."""
+        both = stage(stack([self._with_nodes(rows, trunks, False), self._with_nodes(queries, trunks, True)]))
+        is_query = F.col("is_query")
+        parts = {"shards": F.count_if(~is_query), "blocks": F.count_if(is_query)}
+        members = in_shared_groups(
+            both.withColumn("node", F.explode("nodes")).drop("nodes"),
+            ["node"],
+            "vec_id",
+            *(F.ceil(count / self.part_rows).alias(name) for name, count in parts.items()),
+        ).where("shards > 0 AND blocks > 0")
+        for part, is_own in (("shard", ~is_query), ("block", is_query)):
+            own, every = F.array(F.pmod("lot", f"{part}s")), F.sequence(F.lit(0), F.col(f"{part}s") - 1)
+            members = members.withColumn(part, F.explode(F.when(is_own, own).otherwise(every)))
+
+        def search(visit: pa.Table) -> pa.Table:
+            shard, block = (visit.filter(visit["is_query"].to_numpy() == side) for side in (False, True))
+            found = list(self._visit(shard, block, self.recall / trunks.reach)) if len(shard) and len(block) else []
+            types = {"query_id": pa.int64(), "vec_id": pa.list_(pa.int64()), "score": pa.list_(pa.float64())}
+            return pa.Table.from_pylist(found, pa.schema(types))
+
+        found = (
+            spread(members.drop("group_size", *parts), *_VISIT)
+            .groupBy(*_VISIT)
+            .applyInArrow(search, "query_id long, vec_id array<long>, score array<double>")
+            .select("query_id", F.inline(F.arrays_zip("vec_id", "score")))
+        )
+        return _best(found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")), self.k)
 
 
 def nearest_neighbours(
@@ -138,34 +164,22 @@ def nearest_neighbours(
     fewer than ``k`` candidates gets them all. Only :func:`usable_vectors` take part, on either
     side, so a repeated id counts once and an empty table gives no rows.
 
-    Every row is indexed. ``recall`` is the share of true neighbours that a random 64 queries of
-    each block must find in each shard. A shard or block has about ``shard_rows`` rows at most.
+    Every row is indexed, in ``trees`` trees per grove. ``recall`` is the share of their true
+    neighbours that the trial queries must find: 256 for the trunks, and 64 in each task. A shard
+    or block has about ``shard_rows`` rows at most.
     """
-    indexed = usable_vectors(embeddings, materialize)
-    asking = usable_vectors(queries, materialize, indexed.width)
-    most_rows = min(shard_rows, math.ceil(_SHARD_COMPONENTS / indexed.width))
-    parts = {"shard": indexed.count // most_rows + 1, "block": asking.count // most_rows + 1}
-
-    def dealt(rows: DataFrame, own: str, visited: str) -> DataFrame:
-        return (
-            rows.withColumn("lot", F.xxhash64(F.lit(seed), "vec_id"))
-            .withColumn(own, F.pmod("lot", F.lit(parts[own])).cast("int"))
-            .withColumn(visited, F.explode(F.sequence(F.lit(0), F.lit(parts[visited] - 1))))
-            .transform(spread, *parts)
-        )
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.list_(pa.int64()), "score": pa.list_(pa.float64())})
-        found = list(_visit(shard, block, k, recall, trees, seed)) if len(shard) and len(block) else []
-        return pa.Table.from_pylist(found, schema)
-
-    shards, blocks = dealt(indexed.rows, "shard", "block"), dealt(asking.rows, "block", "shard")
-    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        shards.groupBy(*parts)
-        .cogroup(blocks.groupBy(*parts))
-        .applyInArrow(search, "query_id long, vec_id array<long>, score array<double>")
-        .select("query_id", F.inline(F.arrays_zip("vec_id", "score")))
-        .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+    with staging(embeddings.sparkSession) as stage:
+        indexed = usable_vectors(embeddings, stage)
+        waiting, count, _ = usable_vectors(queries, stage, indexed.width)
+        radius = indexed.rows.agg(F.max(F.aggregate("embedding", F.lit(0.0), lambda so_far, x: F.hypot(so_far, x))))
+        part_rows = min(shard_rows, math.ceil(_SHARD_COMPONENTS / indexed.width))
+        search = _Search(k, recall, trees, part_rows, radius.first()[0] or 1.0, seed)
+        agreement, longest, results = search.trial_agreement(indexed, waiting), _LONGEST_TRUNK, []
+        # Queries that find too few rows ascend into the trunks, at last to the root.
+        while (trunks := plan_trunks(agreement, math.sqrt(recall), indexed.count, count, part_rows, longest)).bits:
+            found = stage(search.run(indexed.rows, waiting, trunks, stage))
+            served = found.where(F.col("rank") == k).select("query_id")
+            results.append(found.join(served, "query_id", "left_semi"))
+            waiting = stage(waiting.join(served.toDF("vec_id"), "vec_id", "left_anti"))
+            count, longest = waiting.count(), trunks.bits // 2
+        return materialize(stack([*results, search.run(indexed.rows, waiting, trunks, stage)]))

@@ -4,7 +4,8 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from carefold.llm.neighbours import PrefixForest, nearest_neighbours
+from carefold.llm.neighbours import nearest_neighbours, plan_trunks
+from carefold.llm.prefix_forest import PrefixForest
 from carefold.llm.queries import nearest_embeddings
 from tests.llm.corpora import embeddings
 from tests.support import rows_of
@@ -37,6 +38,27 @@ def test_unequal_lengths_over_several_shards_and_blocks_reach_the_recall(spark):
     assert recall_of(found, vectors, range(0, 900, 2), 5) >= 0.95
 
 
+def test_clusters_are_searched_through_trunks_and_strays_ascend_to_the_root(spark, monkeypatch):
+    def planned(*arguments):
+        plans.append(plan_trunks(*arguments))
+        return plans[-1]
+
+    draw, plans = np.random.default_rng(4), []
+    clusters = np.repeat(draw.normal(size=(60, 24)), 10, axis=0) + draw.normal(scale=0.02, size=(600, 24))
+    vectors = np.vstack([clusters, draw.normal(size=(6, 24))])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = embeddings(spark, enumerate(vectors))
+    monkeypatch.setattr("carefold.llm.neighbours.plan_trunks", planned)
+    found = nearest_neighbours(table, table, k=4, trees=8, shard_rows=8)
+    assert recall_of(found, vectors, range(606), 4) >= 0.95
+    assert plans[0].bits >= 5 and plans[-1].bits == 0
+
+
+def test_the_shuffle_of_a_billion_clustered_vectors_stays_a_small_multiple():
+    trunks = plan_trunks(np.array([0.9, 0.95]), 0.98, rows=10**9, queries=5 * 10**7, part_rows=16_384, longest=32)
+    assert trunks.bits >= 12 and trunks.groves <= 16 and trunks.reach >= 0.98
+
+
 def test_clustered_vectors_need_few_candidates():
     draw = np.random.default_rng(2)
     vectors = np.repeat(draw.normal(size=(100, 32)), 40, axis=0) + draw.normal(scale=0.2, size=(4000, 32))
