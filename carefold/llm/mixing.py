@@ -39,7 +39,8 @@ def _by_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``source, weight`` with the weights of ``cycle`` repeated over the sources in code point order, null last."""
     ranked = rank_within(docs.select("source").distinct().withColumn("all", F.lit(0)), ["all"], [_source_key()])
-    return ranked.select("source", F.get(F.lit(list(cycle)), ((F.col("rank") - 1) % len(cycle)).cast("int")).alias("weight"))
+    turn = ((F.col("rank") - 1) % len(cycle)).cast("int")
+    return ranked.select("source", F.get(F.lit(list(cycle)), turn).alias("weight"))
 
 
 def _targets(sources: DataFrame, scale: float, max_copies: int) -> DataFrame:

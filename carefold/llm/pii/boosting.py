@@ -42,8 +42,8 @@ def fit_trees(rows: np.ndarray, labels: np.ndarray, trees: int = 50, depth: int
     """Grow each tree level by level on histograms of gradients and curvatures (Chen and Guestrin, 2016)."""
     width, cuts = rows.shape[1], np.array([_possible_cuts(column) for column in rows.T])
     bins = np.array([np.searchsorted(own, column) for own, column in zip(cuts, rows.T, strict=True)])
-    shape = (trees, 1 << depth)
-    model, margins = BoostedTrees(np.zeros(shape, dtype=np.int64), np.zeros(shape), np.zeros(shape)), np.zeros(len(rows))
+    shape, margins = (trees, 1 << depth), np.zeros(len(rows))
+    model = BoostedTrees(np.zeros(shape, dtype=np.int64), np.zeros(shape), np.zeros(shape))
     for tree in range(trees):
         predicted = sigmoid(margins)
         derivatives = labels - predicted, predicted * (1 - predicted)

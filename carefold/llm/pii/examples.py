@@ -30,7 +30,9 @@ _PERSONAL = {
         "(###) ###-####", "###-###-####", "###.###.####", "0^ ## ## ## ##", "0^# #### ####",
     ),
     "ssn": ("###-##-####",),
-    "iban": ("DE00##################", "DE00 #### #### #### #### ##", "GB00 &&&& #### #### #### ##", "NL00&&&&##########"),
+    "iban": (
+        "DE00##################", "DE00 #### #### #### #### ##", "GB00 &&&& #### #### #### ##", "NL00&&&&##########",
+    ),
     "secret": tuple(prefix + body for prefix in KEY_PREFIXES for body in ("#" + "&" * 16, "#" + "*" * 35)),
 }
 # Formats that are personal data only where a cue says so.

@@ -167,7 +167,11 @@ def fit_quality_model(positives: np.ndarray, unlabelled: np.ndarray, prior: floa
 
 
 def train_quality_model(
-    positives: DataFrame, unlabelled: DataFrame, prior: float | None = None, max_examples: int = MAX_EXAMPLES, seed: int = 0
+    positives: DataFrame,
+    unlabelled: DataFrame,
+    prior: float | None = None,
+    max_examples: int = MAX_EXAMPLES,
+    seed: int = 0,
 ) -> QualityModel:
     """Learn from at most ``max_examples`` random rows of each of two tables of ``doc_id, text``.
 

@@ -136,7 +136,8 @@ def _telling_subwords(examples: DataFrame, max_subwords: int) -> list[np.ndarray
     share = (F.sum("clean") + F.sum("toxic") + 2) / (clean + toxic + 4)
     gap = F.abs(F.sum("toxic") / toxic - F.sum("clean") / clean) / F.sqrt(share * (1 - share) * (1 / clean + 1 / toxic))
     telling = counted.agg(gap.alias("deviations")).where(F.col("deviations") >= _LEAST_DEVIATIONS)
-    return numbers(telling.orderBy(F.desc("deviations"), "bucket").limit(max_subwords).toArrow(), "bucket", "deviations")
+    clearest = telling.orderBy(F.desc("deviations"), "bucket").limit(max_subwords)
+    return numbers(clearest.toArrow(), "bucket", "deviations")
 
 
 def _bag_lists(buckets: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -28,7 +28,8 @@ def estimates(counted, scored, order):
     ngrams = Counter(trigram[-order:] for trigram in trigrams(counted))
     contexts = Counter(trigram[-order:-1] for trigram in trigrams(counted))
     seen = [(ngrams[trigram[-order:]], contexts[trigram[-order:-1]]) for trigram in trigrams(scored)]
-    return np.array([count / max(total, 1) for count, total in seen]), np.array([total.bit_length() for _, total in seen])
+    shares = [count / max(total, 1) for count, total in seen]
+    return np.array(shares), np.array([total.bit_length() for _, total in seen])
 
 
 def probabilities(counted, scored, weights, vocabulary_size):

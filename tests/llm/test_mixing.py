@@ -37,7 +37,7 @@ def test_every_source_of_the_sample_comes_within_half_a_document(spark, data_dir
 def test_the_sample_size_is_exact_and_inclusion_follows_the_odds(spark):
     docs = spark.range(200_000).selectExpr("id AS doc_id", "'word' AS text", "'hot' AS source")
     allocated = allocate_copies(docs, weights(spark, hot=1), 1.5, 2, odds=F.expr("if(doc_id % 2 = 0, 9, 1)"))
-    even, odd = (row[1] for row in rows_of(allocated.where("copies = 2").groupBy(F.expr("doc_id % 2")).count().toDF("a", "b")))
+    even, odd = (allocated.where(f"copies = 2 AND doc_id % 2 = {side}").count() for side in (0, 1))
     assert even + odd == 100_000
     assert even / 100_000 == pytest.approx(0.75, abs=0.01)
 
@@ -45,7 +45,8 @@ def test_the_sample_size_is_exact_and_inclusion_follows_the_odds(spark):
 def test_the_mix_repeats_whole_rows_as_allocated_in_any_order(spark):
     draw = random.Random(0)
     rows = [(row, "w " * draw.randint(1, 30), draw.choice("aab")) for row in range(200)]
-    rows += [*((300 + row, text, "a") for row, text in enumerate(ODD_TEXTS)), (None, "no id", "b"), rows[0], (400, "w", "c")]
+    rows += [(300 + row, text, "a") for row, text in enumerate(ODD_TEXTS)]
+    rows += [(None, "no id", "b"), rows[0], (400, "w", "c")]
     given, docs = weights(spark, a=1, b=1), documents(spark, rows)
     mixed, expected = mix_sources(docs, given, 1.2, 3), Counter()
     for row in allocate_copies(documents(spark, rows[::-1]), given, 1.2, 3).collect():

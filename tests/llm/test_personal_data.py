@@ -33,7 +33,7 @@ def plain_rules(text):
         ("card", r"[0-9]([\x20-]?[0-9])+", lambda found: is_card(digits(found))),
         ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda found: 8 <= len(digits(found)) <= 15),
     ]
-    return [(kind, *match.span()) for kind, rule, holds in rules for match in re.finditer(rule, text) if holds(match[0])]
+    return [(kind, *hit.span()) for kind, rule, holds in rules for hit in re.finditer(rule, text) if holds(hit[0])]
 
 
 @pytest.fixture(scope="module")
@@ -92,7 +92,8 @@ def test_odd_and_hostile_texts_are_read_to_the_end(spark, detector):
     long = [unit * 100_000 + " a@b.co" for unit in ("x", "7", "a.", "1 ", "+", "word ")]
     found = applied(spark, detector.find(), [*ODD_TEXTS, *long])
     assert [row.spans for row in found[: len(ODD_TEXTS)]] == [[]] * len(ODD_TEXTS)
-    assert [row.rule_spans for row in found[len(ODD_TEXTS) :]] == [[("email", len(text) - 6, len(text))] for text in long]
+    endings = [[("email", len(text) - 6, len(text))] for text in long]
+    assert [row.rule_spans for row in found[len(ODD_TEXTS) :]] == endings
     assert applied(spark, detector.find(), []) == []
 
 
