@@ -40,7 +40,8 @@ class Editions:
 
     def __init__(self, folder: Folder) -> None:
         columns = {name: kind for schema in REPORTS.values() for name, kind in schema.types.items()}
-        self._table = PartitionedTable(folder / "editions", Schema.of(as_of="string", report="string", **columns), "as_of")
+        schema = Schema.of(as_of="string", report="string", **columns)
+        self._table = PartitionedTable(folder / "editions", schema, "as_of")
 
     def publish(self, src: Sources, as_of: date) -> None:
         """Build one day's edition and store it in place of an earlier one of that day."""
@@ -60,10 +61,8 @@ class Editions:
 
     def headlines(self, as_of: date, sites: DataFrame) -> DataFrame:
         """An edition's main figures for each of the ``sites``, zeros included."""
-        outcome = F.col("outcome")
-        return stack([self._table.read([str(as_of)]), sites.select("source_db")]).groupBy(
-            F.lit(as_of).alias("as_of"), "source_db"
-        ).agg(
+        rows, outcome = stack([self._table.read([str(as_of)]), sites.select("source_db")]), F.col("outcome")
+        return rows.groupBy(F.lit(as_of).alias("as_of"), "source_db").agg(
             F.count("estado").alias("patients"),
             F.count_if(is_active()).alias("active"),
             F.count(outcome).alias("pickups"),

@@ -112,7 +112,9 @@ def with_reject_reason(rows: DataFrame, table: str, text_limits: Mapping[str, in
     return rows.withColumn("reject_reason", reject_reason(table, text_limits))
 
 
-def reject_duplicates(judged: DataFrame, unique_key: Sequence[str], preference: Sequence[str], stage: Stage) -> DataFrame:
+def reject_duplicates(
+    judged: DataFrame, unique_key: Sequence[str], preference: Sequence[str], stage: Stage
+) -> DataFrame:
     """Give a ``reject_reason`` to all but the first sound row, by ``preference``, of each value of a unique key.
 
     As in a database, a key that holds a null equals no other. A key's rows may be any number.

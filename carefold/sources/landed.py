@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Sequence
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from operator import or_
 from threading import RLock
 
@@ -125,23 +125,20 @@ class Sources:
         if problems:
             raise SchemaError("; ".join(problems))
 
-    def null_key_rows(self, table: str) -> DataFrame:
-        """The rows of sites that lack a required value. Parquet's null counts spare reading sound files.
+    def with_null_keys(self, table: str, *databases: str) -> DataFrame:
+        """Those of the databases whose table lacks a required value. Parquet's null counts spare reading sound files.
 
         A row without a database belongs to no site, and asking for it would keep the filter from the scan.
         """
-        lacking = map(F.isnull, SOURCE_TABLES[table].without("source_db").required)
-        return self[table].where(reduce(or_, lacking, F.lit(False)) & F.col("source_db").isin(list(self.site_locations)))
+        lacking = reduce(or_, map(F.isnull, SOURCE_TABLES[table].without("source_db").required), F.lit(False))
+        return self[table].where(lacking & F.col("source_db").isin(*databases)).select("source_db").distinct()
 
     def null_keys(self, tables: Sequence[str]) -> list[tuple[str, str]]:
-        """Each site and table that has :meth:`null_key_rows`. Unreadable databases are left to the jobs."""
-        sites = sorted(self.site_locations)
+        """Each site and table :meth:`with_null_keys`. Unreadable databases are left to the jobs."""
 
         def at_fault(table: str) -> list[tuple[str, str]]:
-            def among(names: Sequence[str]) -> DataFrame:
-                return self.null_key_rows(table).where(F.col("source_db").isin(list(names))).select("source_db").distinct()
-
-            found, _ = without_failing(self.spark, lambda names: among(names).collect(), lambda one: among([one]), sites)
+            among, sites = partial(self.with_null_keys, table), sorted(self.site_locations)
+            found, _ = without_failing(self.spark, lambda names: among(*names).collect(), among, sites)
             return [(name, table) for (name,) in found]
 
         return sorted(fault for of_table in map_concurrently(self.spark, at_fault, tables) for fault in of_table)

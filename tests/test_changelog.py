@@ -12,7 +12,8 @@ SCHEMA = Schema.of(key="int", value="int")
 
 
 def table_in(spark, path):
-    return changelog.ChangeLog(Folder(spark, str(path)), SCHEMA, ["key"], partial(changelog.newest_per_key, keys=["key"]))
+    newest = partial(changelog.newest_per_key, keys=["key"])
+    return changelog.ChangeLog(Folder(spark, str(path)), SCHEMA, ["key"], newest)
 
 
 def test_every_batch_can_be_replayed_across_merges(spark, tmp_path, monkeypatch):

@@ -34,7 +34,8 @@ def test_viral_loads_are_fetched_for_people_seen_in_the_last_month(clinics, resu
         clinics.person(person)
         clinics.encounter(person, 5, seen)
         store(clinics, "viral_load", f"north-{person}", viral_load_value="40")
-    assert result("viral_loads_for_patients", "patient_uuid", "viral_load_value") == [("north-1", "40"), ("north-2", "40")]
+    fetched = result("viral_loads_for_patients", "patient_uuid", "viral_load_value")
+    assert fetched == [("north-1", "40"), ("north-2", "40")]
 
 
 def test_programmes_are_fetched_without_their_exit_day_for_people_who_ever_left(clinics, result):

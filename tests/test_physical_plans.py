@@ -91,7 +91,7 @@ def test_the_checks_for_changes_and_null_keys_reach_the_scans(cluster, awkward_d
     src = Sources(cluster, str(tmp_path))
     changed = physical_plan(changed_encounters(src, dict.fromkeys(src.site_locations, moment("2022-01-01"))))
     assert len(re.findall(r"PushedFilters: .*GreaterThanOrEqual\(date_created", changed)) == 2
-    assert re.search(r"PushedFilters: .*IsNull\(concept_id\)", physical_plan(src.null_key_rows("obs")))
+    assert re.search(r"PushedFilters: .*IsNull\(concept_id\)", physical_plan(src.with_null_keys("obs", "north")))
 
 
 @pytest.mark.parametrize("name", ["conform_patients", "viral_loads"])

@@ -34,7 +34,8 @@ def test_each_edition_sees_only_its_own_past_and_survives_other_runs(spark, clin
 
 
 def test_rare_patients_lose_their_facility_and_the_rarest_are_withheld(spark, clinics):
-    for patient, (database, gender) in enumerate([("north", "F")] * 2 + [("north", "M"), ("south", "M"), ("south", "F")]):
+    people = [("north", "F"), ("north", "F"), ("north", "M"), ("south", "M"), ("south", "F")]
+    for patient, (database, gender) in enumerate(people):
         clinics.treated(patient, "2021-01-10", None, database, gender=gender)
     clinics.pickup(0, "2021-01-10 09:00", None)
     clinics.pickup(0, "2022-04-01", None)

@@ -76,7 +76,8 @@ def test_a_pickup_is_late_for_28_days_and_then_missed(clinics, report):
     clinics.pickup(4, "2022-07-01", None)
     rows = report(queries.pickup_punctuality, "patient_id", "days_late", "outcome")
     assert [row for row in rows if row[2] != "no_appointment"] == [
-        (0, 0, "on_time"), (1, 1, "late"), (2, 28, "late"), (3, 29, "missed"), (4, None, "pending"), (5, None, "missed"),
+        (0, 0, "on_time"), (1, 1, "late"), (2, 28, "late"), (3, 29, "missed"),
+        (4, None, "pending"), (5, None, "missed"),
     ]
     assert len(rows) == 10
 
@@ -124,7 +125,8 @@ def test_a_states_end_day_is_outside_it_and_uncovers_the_one_before(clinics, rep
     clinics.enrol(1, "2021-01-01", (8, "2021-01-03", "2021-01-06"), (9, "2021-01-03", "2021-01-04"))
     for number in range(1, 8):
         clinics.pickup(1, f"2021-01-0{number}", None)
-    assert [code for _, code in report(queries.state_at_pickup, "pickup_date", "state_code")] == [None, 6, 9, 8, 8, 6, 6]
+    codes = [code for _, code in report(queries.state_at_pickup, "pickup_date", "state_code")]
+    assert codes == [None, 6, 9, 8, 8, 6, 6]
 
 
 def test_nested_states_give_way_one_by_one(clinics, report):
@@ -174,9 +176,8 @@ def test_the_latest_usable_result_is_that_days_highest(clinics, report):
         clinics.result(patient, "2021-01-01", 999.0)
     for time, copies in [("2021-02-01", 1000.0), ("2021-02-01 12:00", 20.0), ("2021-03-01", -1.0), ("2022-04-01", 5.0)]:
         clinics.result(1, time, copies)
-    assert report(queries.latest_viral_load, "patient_id", "data_cv", "viral_load_value", "suppressed", "test_days") == [
-        (1, day("2021-02-01"), "1000", False, 2), (2, day("2021-01-01"), "999", True, 1),
-    ]
+    latest = report(queries.latest_viral_load, "patient_id", "data_cv", "viral_load_value", "suppressed", "test_days")
+    assert latest == [(1, day("2021-02-01"), "1000", False, 2), (2, day("2021-01-01"), "999", True, 1)]
 
 
 def test_each_step_of_the_cascade_needs_the_one_before(clinics, report):
