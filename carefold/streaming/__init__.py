@@ -1,6 +1,6 @@
 """Keeping tables current as the clinics' entries arrive.
 
 Forms are entered up to years late and carry mistyped future dates, so no job here uses a
-watermark: one wrong year would make Spark discard everything after it. State is kept on disk
+watermark: one wrong year would make Spark discard everything after it. State is kept in tables
 instead, and every sink can take a micro-batch twice, which makes a restart lose and repeat nothing.
 """
