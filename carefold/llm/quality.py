@@ -37,6 +37,8 @@ _STEPS = 400
 _RATE = 0.05
 _PENALTY = 0.001
 _RANKING_PENALTY = 0.01
+_RANKING_STEPS = 100
+_SPLITS = 5
 _BOUND_WIDTH = 2
 _ROW_SHIFT = np.uint64(40)
 
@@ -105,11 +107,11 @@ class QualityModel:
         return pa.array(sigmoid(_design(shape_features(texts), self.centre, self.spread) @ self.weights))
 
 
-def _descend(gradient: Callable[[np.ndarray], np.ndarray], size: int, penalty: float) -> np.ndarray:
+def _descend(gradient: Callable[[np.ndarray], np.ndarray], size: int, penalty: float, steps: int) -> np.ndarray:
     weights, is_penalised = np.zeros(size), np.arange(size) > 0
     optimiser = Adam([weights])
-    for step in range(_STEPS):
-        optimiser.step([gradient(weights) + penalty * is_penalised * weights], [_RATE * (1 - step / _STEPS)])
+    for step in range(steps):
+        optimiser.step([gradient(weights) + penalty * is_penalised * weights], [_RATE * (1 - step / steps)])
     return weights
 
 
@@ -119,8 +121,8 @@ def _risk(examples: np.ndarray, weights: np.ndarray, sign: int) -> tuple[float,
     return np.logaddexp(0, -margins).mean(), -sign * sigmoid(-margins) @ examples / len(examples)
 
 
-def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
-    """The share of positives among the unlabelled, by best-bin estimation.
+def _best_bin_estimate(positives: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of positives among the unlabelled, from one split of the examples.
 
     A model ranks examples by how much likelier they are positive than unlabelled, each half of
     them by a fit on the other. The top of the ranking is all but pure, so there the unlabelled are
@@ -131,7 +133,7 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
         def gradient(weights: np.ndarray) -> np.ndarray:
             return _risk(positives[half::2], weights, 1)[1] + _risk(unlabelled[half::2], weights, -1)[1]
 
-        weights = _descend(gradient, positives.shape[1], _RANKING_PENALTY)
+        weights = _descend(gradient, positives.shape[1], _RANKING_PENALTY, _RANKING_STEPS)
         return positives[1 - half :: 2] @ weights, unlabelled[1 - half :: 2] @ weights
 
     trusted, mixed = (np.sort(np.concatenate(scores)) for scores in zip(ranked(0), ranked(1), strict=True))
@@ -140,6 +142,12 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
     return float(mixed_above[best] / trusted_above[best])
 
 
+def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The median of the best-bin estimates of several random splits, since one split can be unlucky."""
+    shuffled = np.random.default_rng(0).permutation
+    return float(np.median([_best_bin_estimate(shuffled(positives), shuffled(unlabelled)) for _ in range(_SPLITS)]))
+
+
 def fit_non_negative_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
     """Minimise ``prior * R+(positives) + max(0, R-(unlabelled) - prior * R-(positives))``.
 
@@ -153,7 +161,7 @@ def fit_non_negative_risk(positives: np.ndarray, unlabelled: np.ndarray, prior:
             return prior * trusted - mixed
         return prior * _risk(positives, weights, 1)[1] + mixed - prior * trusted
 
-    return _descend(gradient, positives.shape[1], _PENALTY)
+    return _descend(gradient, positives.shape[1], _PENALTY, _STEPS)
 
 
 def fit_quality_model(positives: np.ndarray, unlabelled: np.ndarray, prior: float | None = None) -> QualityModel:
