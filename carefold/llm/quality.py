@@ -116,9 +116,16 @@ def _descend(gradient: Callable[[np.ndarray], np.ndarray], size: int, penalty: f
 
 
 def _risk(examples: np.ndarray, weights: np.ndarray, sign: int) -> tuple[float, np.ndarray]:
-    """The mean logistic loss of calling the examples positive (+1) or negative (-1), and its gradient."""
-    margins = sign * (examples @ weights)
-    return np.logaddexp(0, -margins).mean(), -sign * sigmoid(-margins) @ examples / len(examples)
+    """The mean sigmoid loss of calling the examples positive (+1) or negative (-1), and its gradient.
+
+    The loss is bounded, so a prior that is a little too high cannot pull the negatives over.
+    """
+    losses = sigmoid(-sign * (examples @ weights))
+    return losses.mean(), -sign * (losses * (1 - losses)) @ examples / len(examples)
+
+
+def _logistic_gradient(examples: np.ndarray, weights: np.ndarray, label: int) -> np.ndarray:
+    return (sigmoid(examples @ weights) - label) @ examples / len(examples)
 
 
 def _best_bin_estimate(positives: np.ndarray, unlabelled: np.ndarray) -> float:
@@ -130,8 +137,10 @@ def _best_bin_estimate(positives: np.ndarray, unlabelled: np.ndarray) -> float:
     """
 
     def ranked(half: int) -> tuple[np.ndarray, np.ndarray]:
+        ones, zeros = positives[half::2], unlabelled[half::2]
+
         def gradient(weights: np.ndarray) -> np.ndarray:
-            return _risk(positives[half::2], weights, 1)[1] + _risk(unlabelled[half::2], weights, -1)[1]
+            return _logistic_gradient(ones, weights, 1) + _logistic_gradient(zeros, weights, 0)
 
         weights = _descend(gradient, positives.shape[1], _RANKING_PENALTY, _RANKING_STEPS)
         return positives[1 - half :: 2] @ weights, unlabelled[1 - half :: 2] @ weights

@@ -73,6 +73,15 @@ def test_the_prior_is_estimated_and_junk_is_told_without_bad_examples(spark, qua
     assert good > 0.8 and max(repeated, spammed) < 0.2
 
 
+def test_a_prior_that_is_too_high_still_rejects_the_junk(spark):
+    draw = random.Random(6)
+    trusted, web = ([prose(draw, draw.randint(20, 120)) for _ in range(300)] for _ in range(2))
+    unlabelled = documents(spark, enumerate(web + ["buy " * draw.randint(20, 120) for _ in range(50)]))
+    model = train_quality_model(documents(spark, enumerate(trusted)), unlabelled, prior=0.9)
+    good, junk = scores(spark, model, [prose(draw, 70), "now " * 40])
+    assert good > 0.8 and junk < 0.2
+
+
 def test_a_clean_corpus_loses_nothing():
     trusted, web = np.random.default_rng(0).normal(size=(2, 500, len(FEATURES)))
     assert fit_quality_model(trusted, web).prior > 0.95
