@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carefold.runtime.scratch import materialize
+from carefold.runtime.scratch import Stage, materialize
 
 RANGE = "_range"
 
@@ -20,7 +20,11 @@ def cut_into_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
 
 
 def rank_within(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], weight: str | None = None
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    weight: str | None = None,
+    stage: Stage = materialize,
 ) -> DataFrame:
     """Add ``rank``, counted from 1 in each non-null ``group``, and the group's ``group_size``.
 
@@ -31,7 +35,7 @@ def rank_within(
     range is added up along a group.
     """
     size = F.col(weight) if weight else F.lit(1)
-    ranged = materialize(cut_into_ranges(rows, *group, *order))
+    ranged = stage(cut_into_ranges(rows, *group, *order))
     whole_group = Window.partitionBy(*group)
     offsets = (
         ranged.groupBy(RANGE, *group)

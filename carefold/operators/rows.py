@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_BUNDLE = 1 << 16
+
 
 def live(rows: DataFrame) -> DataFrame:
     """Rows that are not soft-deleted. A null flag does not count as live."""
@@ -45,6 +47,14 @@ def with_each_label(rows: DataFrame, column: str, conditions: dict[str, Column])
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
-    """Each row as often as its column ``times`` says, without that column."""
-    copies = F.explode(F.array_repeat(F.lit(True), F.col(times).cast("int")))
-    return rows.withColumn(times, copies).drop(times)
+    """Each row as often as its column ``times`` says, without that column.
+
+    Copies are made a bundle at a time, so that no array is as long as their number.
+    """
+    bundles = F.array_repeat(F.lit(True), F.ceil(F.col(times) / _BUNDLE).cast("int"))
+    in_bundle = F.least(F.col(times) - F.col("_bundle").cast("long") * _BUNDLE, F.lit(_BUNDLE)).cast("int")
+    return (
+        rows.select("*", F.posexplode(bundles).alias("_bundle", "_copy"))
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), in_bundle)))
+        .drop(times, "_bundle", "_copy")
+    )

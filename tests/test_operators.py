@@ -145,3 +145,9 @@ def test_the_first_row_is_taken_whole_with_its_nulls(spark):
 def test_stacking_matches_names_and_repeating_counts_copies(spark):
     frames = [literal_rows(spark, [("a", 2)], "name string, n int"), literal_rows(spark, [(1,), (0,)], "n int")]
     assert rows_of(repeat_rows(stack(frames), "n")) == [(None,), ("a",), ("a",)]
+
+
+def test_very_many_copies_are_counted_exactly(spark):
+    counts = [65_535, 65_536, 65_537, 200_000]
+    rows = literal_rows(spark, [(count, count) for count in [None, -1, *counts]], "wanted bigint, n bigint")
+    assert rows_of(repeat_rows(rows, "n").groupBy("wanted").count()) == [(count, count) for count in counts]
