@@ -11,21 +11,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carefold.llm.arrays import each_group, numbers, text_chunks, to_binary
+from carefold.llm.arrays import each_group, text_chunks, to_binary
 from carefold.llm.chosen_path import Forest, candidate_groups
 from carefold.llm.shingles import SIGNATURE_TOKENS, shingle_sets, signatures, similar_sets
-from carefold.llm.tiles import TILE, block_counts, grouped, into_tiles, unite
+from carefold.llm.tiles import TILE, grouped, into_tiles, unite
 from carefold.llm.words import hash_each, id_and_text
 from carefold.operators.components import components_of_edges
 from carefold.operators.rows import stack
 from carefold.operators.skew import divided_join, in_shared_groups
 from carefold.runtime.scratch import Stage, materialize, staging
 
-_SKETCH = "doc_id long, n_bytes long, n_shingles long, fingerprint long, signature binary"
+_SKETCH = "doc_id long, n_shingles long, fingerprint long, signature binary"
 _BLOCK_DOCUMENTS = 512
 _POOLED_DOCUMENTS = 4096
 _PIVOTS = 8
@@ -37,7 +36,6 @@ def _sketch(shingle_words: int, seed: int, batches: Iterator[pa.RecordBatch]) ->
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
-                "n_bytes": pc.binary_length(chunk["text"]).cast(pa.int64()),
                 "n_shingles": sets.sizes,
                 "fingerprint": hash_each(to_binary(*sets)).view(np.int64),
                 "signature": to_binary(signatures(sets, seed).ravel(), np.arange(len(chunk) + 1) * SIGNATURE_TOKENS),
@@ -58,19 +56,23 @@ def _cells(groups: DataFrame, stage: Stage) -> DataFrame:
     return judged.selectExpr("if(is_cell, pool, group) AS cell", "doc_id").distinct()
 
 
-def _confirm(members: DataFrame, *keys: str, texts: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+def _with_texts(cells: DataFrame, texts: DataFrame, block_bytes: int) -> DataFrame:
+    """Add each member's ``text``, and the ``share`` of a block that it fills. Only here is the corpus shuffled."""
+    share = F.greatest(F.octet_length("text") / block_bytes, F.lit(1 / _BLOCK_DOCUMENTS))
+    return texts.join(cells.hint("shuffle_hash"), "doc_id").withColumn("share", share)
+
+
+def _confirm(members: DataFrame, *keys: str, shingle_words: int, threshold: float) -> DataFrame:
     """Compare the full sets in each bounded group. A document's ``root`` is a pivot if it is connected to one."""
+    rows = members.select(*keys, "doc_id", "share", "blocks", "is_pivot", "text")
 
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in each_group(batches, *keys):
-            ids, is_pivot = numbers(group, "doc_id", "is_pivot")
-            order = np.lexsort((ids, ~is_pivot))
-            pairs = similar_sets(shingle_sets(group["text"].take(order), shingle_words), threshold)
-            roots = unite(np.arange(len(ids)), *pairs)
-            yield pa.record_batch({"cell": group["cell"], "doc_id": ids[order], "root": ids[order][roots]})
+            group = group.sort_by([("is_pivot", "descending"), ("doc_id", "ascending")])
+            roots = unite(np.arange(len(group)), *similar_sets(shingle_sets(group["text"], shingle_words), threshold))
+            yield group.drop_columns("text").append_column("root", group["doc_id"].take(roots))
 
-    with_texts = members.select(*keys, "doc_id", "is_pivot").join(texts, "doc_id")
-    return grouped(with_texts, *keys).mapInArrow(connect, "cell long, doc_id long, root long")
+    return grouped(rows, *keys).mapInArrow(connect, rows.drop("text").schema.toNullable().add("root", "long"))
 
 
 def _blocks(members: DataFrame) -> DataFrame:
@@ -82,18 +84,24 @@ def _blocks(members: DataFrame) -> DataFrame:
     return chosen.withColumn("block", F.explode(F.when(F.col("is_pivot"), every).otherwise(own)))
 
 
-def _tiles(divided: DataFrame, connected: DataFrame, stage: Stage) -> DataFrame:
-    """The tiles that finish cells of several blocks. A cell's core is its largest part connected so far."""
-    rooted = stage(divided.select("cell", "doc_id", "share").join(connected, ["cell", "doc_id"]).distinct())
-    parts = rooted.groupBy("cell", "root").count()
-    largest = stage(parts.groupBy("cell").agg(F.max_by("root", F.struct("count", "root")).alias("core")))
-    marked = stage(
-        divided_join(rooted, largest, ["cell"], "doc_id")
-        .groupBy("cell", "doc_id", "share")
+def _cores(divided: DataFrame) -> DataFrame:
+    """The cells of several blocks that are not all connected yet. The ``core`` is the root of their largest part."""
+    parts = divided.groupBy("cell", "root").agg(F.sum("share").alias("share"))
+    cells = parts.groupBy("cell").agg(
+        F.max_by("root", F.struct("share", "root")).alias("core"),
+        F.ceil(F.max("share")).alias("core_blocks"),
+        F.ceil(F.sum("share") - F.max("share")).alias("rim_blocks"),
+    )
+    return cells.where("rim_blocks > 0")
+
+
+def _tiles(divided: DataFrame, cores: DataFrame, members: DataFrame) -> DataFrame:
+    marked = (
+        divided_join(divided, cores, ["cell"], "doc_id")
+        .groupBy("cell", "doc_id", "blocks", "core_blocks", "rim_blocks")
         .agg(F.bool_or(F.col("root") == F.col("core")).alias("is_core"))
     )
-    sized = in_shared_groups(marked, ["cell"], "doc_id", *block_counts(F.col("share")))
-    return into_tiles(sized, "doc_id").withColumn("is_pivot", F.col("is_core"))
+    return into_tiles(marked.join(members, ["cell", "doc_id"]), "doc_id").withColumnRenamed("is_core", "is_pivot")
 
 
 def near_duplicates(
@@ -108,25 +116,22 @@ def near_duplicates(
     can link. A task compares about twice ``block_bytes`` of text at a time.
     """
     texts = id_and_text(docs)
-    confirm = partial(_confirm, texts=texts, shingle_words=shingle_words, threshold=forest.threshold)
+    confirm = partial(_confirm, shingle_words=shingle_words, threshold=forest.threshold)
     with staging(docs.sparkSession) as stage:
         sketches = stage(texts.mapInArrow(partial(_sketch, shingle_words, forest.seed), _SKETCH))
         comparable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
         same_set = comparable.select("doc_id", "fingerprint", F.xxhash64("signature").alias("digest"))
         links = [in_shared_groups(same_set, ["fingerprint", "digest"], "doc_id", F.min("doc_id").alias("root"))]
 
-        share = F.greatest(F.max("n_bytes") / block_bytes, F.lit(1 / _BLOCK_DOCUMENTS)).alias("share")
-        sets = stage(comparable.groupBy("fingerprint", "signature").agg(F.min("doc_id").alias("doc_id"), share))
-        cells = _cells(candidate_groups(sets.select("doc_id", "signature"), stage, forest), stage)
-        weighed = stage(cells.join(sets.select("doc_id", "share"), "doc_id"))
+        sets = stage(comparable.groupBy("fingerprint", "signature").agg(F.min("doc_id").alias("doc_id")))
+        cells = _cells(candidate_groups(sets.drop("fingerprint"), stage, forest), stage)
+        members = stage(_with_texts(cells, texts, block_bytes))
         summaries = F.ceil(F.sum("share")).alias("blocks"), F.min("doc_id").alias("first")
-        members = stage(in_shared_groups(weighed, ["cell"], "doc_id", *summaries))
-        links.append(stage(confirm(_blocks(members), "cell", "block")))
-        divided = members.where("blocks > 1")
-        if not divided.isEmpty():
-            tiles = stage(_tiles(divided, links[-1], stage))
-            if not tiles.isEmpty():
-                links.append(confirm(tiles, *TILE))
+        blocks = _blocks(in_shared_groups(members, ["cell"], "doc_id", *summaries))
+        links.append(stage(confirm(blocks, "cell", "block")))
+        divided = links[-1].where("blocks > 1")
+        if not divided.isEmpty() and not (cores := stage(_cores(divided))).isEmpty():
+            links.append(confirm(_tiles(divided, cores, members), *TILE))
 
         components = components_of_edges(stack(found.selectExpr("root AS a", "doc_id AS b") for found in links))
         labelled = sketches.join(components.toDF("doc_id", "component"), "doc_id", "left")
@@ -141,9 +146,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, forest: Forest
     """
     ids = near_duplicates(docs, shingle_words, forest).where("doc_id IS NOT NULL").groupBy("doc_id", "kept").count()
     surplus = materialize(ids.where("NOT kept OR count > 1"))
-    kept = docs.join(surplus.select("doc_id"), "doc_id", "left_anti")
+    kept = docs.join(surplus.select("doc_id").hint("shuffle_hash"), "doc_id", "left_anti")
     repeated = surplus.where("kept").select("doc_id")
     if not repeated.isEmpty():
         lowest = F.min_by(F.struct("*"), F.struct("text", F.to_json(F.struct("*")))).alias("row")
-        kept = kept.unionByName(docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(lowest).select("row.*"))
+        once = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(lowest)
+        kept = kept.unionByName(once.select("row.*"))
     return kept.select(*(f"`{name}`" for name in docs.columns))
