@@ -39,7 +39,8 @@ def _in_order(spans: list[Span]) -> list[Span]:
 def _resolve(text: str, accepted: list[tuple[float, Span]]) -> _Found:
     """All rule spans, and of overlapping accepted spans those that hide the most characters in expectation.
 
-    An accepted span may touch a rule span only to widen it.
+    An accepted span may touch a rule span only to widen it: one of its own kind, or any inside a
+    secret, whose random digits can look like a card number.
     """
     certain, added = [span for offset, line in hinted_lines(text) for span in rule_spans(line, offset)], []
     ruled, chosen = np.zeros(len(text), dtype=np.int8), np.zeros(len(text), dtype=bool)
@@ -47,7 +48,8 @@ def _resolve(text: str, accepted: list[tuple[float, Span]]) -> _Found:
         ruled[start:end] = KINDS.index(kind) + 1
     for _, span in sorted(accepted, key=lambda entry: (entry[0] * (entry[1].start - entry[1].end), entry[1])):
         inside = set(ruled[span.start : span.end].tolist())
-        if inside - {KINDS.index(span.kind) + 1} == {0} and not chosen[span.start : span.end].any():
+        may_overlap = span.kind == "secret" or inside <= {0, KINDS.index(span.kind) + 1}
+        if 0 in inside and may_overlap and not chosen[span.start : span.end].any():
             chosen[span.start : span.end] = True
             added.append(span)
     return _Found(_in_order(certain), _in_order(certain + added))

@@ -72,6 +72,7 @@ def test_redaction_hides_what_the_rules_miss_and_spares_look_alikes(spark, detec
         "paid with 4111 1111 1111 1112 then": "paid with [CARD] then",
         "her SSN is 078-05-1120.": "her SSN is [SSN].",
         'token = "0a1b2c3d4e5f60718293a4b5c6d7e8f901234567" is set': 'token = "[SECRET]" is set',
+        'token = "0a1b2c4111111111111111d3e4f5a6b7c8d9e0fa"': 'token = "[SECRET]"',
         "to DE89 3704 0044 0532 0130 00 please": "to [IBAN] please",
     }
     harmless = [
