@@ -36,6 +36,7 @@ MAX_EXAMPLES = 20_000
 _STEPS = 400
 _RATE = 0.05
 _PENALTY = 0.001
+_TOLERANCE = 0.02
 _RANKING_PENALTY = 0.01
 _RANKING_STEPS = 100
 _SPLITS = 5
@@ -116,10 +117,7 @@ def _descend(gradient: Callable[[np.ndarray], np.ndarray], size: int, penalty: f
 
 
 def _risk(examples: np.ndarray, weights: np.ndarray, sign: int) -> tuple[float, np.ndarray]:
-    """The mean sigmoid loss of calling the examples positive (+1) or negative (-1), and its gradient.
-
-    The loss is bounded, so a prior that is a little too high cannot pull the negatives over.
-    """
+    """The mean sigmoid loss of calling the examples positive (+1) or negative (-1), and its gradient."""
     losses = sigmoid(-sign * (examples @ weights))
     return losses.mean(), -sign * (losses * (1 - losses)) @ examples / len(examples)
 
@@ -161,12 +159,13 @@ def fit_non_negative_risk(positives: np.ndarray, unlabelled: np.ndarray, prior:
     """Minimise ``prior * R+(positives) + max(0, R-(unlabelled) - prior * R-(positives))``.
 
     The second term estimates the risk on the unseen negatives. Below zero it shows overfitting,
-    and the step then raises it instead.
+    and the step then raises it instead. As in the paper, a small tolerance applies. It is about the
+    error of the prior, which would otherwise keep the negatives' scores from falling.
     """
 
     def gradient(weights: np.ndarray) -> np.ndarray:
         (mixed_risk, mixed), (trusted_risk, trusted) = _risk(unlabelled, weights, -1), _risk(positives, weights, -1)
-        if mixed_risk < prior * trusted_risk:
+        if mixed_risk - prior * trusted_risk < -_TOLERANCE:
             return prior * trusted - mixed
         return prior * _risk(positives, weights, 1)[1] + mixed - prior * trusted
 
