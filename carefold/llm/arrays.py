@@ -7,12 +7,30 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 2 << 20
 """Text that a task expands into words at once. A longer document is still processed whole."""
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Make the session's Arrow batches small, unless its owner has chosen their size.
+
+    A batch is copied several times outside the executor's heap. Spark reads the setting only when
+    a plan runs, so it has to stay in force.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def release_memory() -> None:
+    """Give freed memory back. Workers outlive tasks, and Arrow and NumPy would each keep their own peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of consecutive segments starts, and where the last one ends."""
@@ -77,7 +95,9 @@ def text_slices(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]:
 
 def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows, cut by the size of their ``text`` column."""
-    return (batch[part] for batch in batches for part in text_slices(batch["text"], chunk_bytes))
+    for batch in batches:
+        yield from (batch[part] for part in text_slices(batch["text"], chunk_bytes))
+        release_memory()
 
 
 def per_text(function: Callable[..., pa.Array], returns: str, text: Column | str, *further: Column | str) -> Column:
@@ -85,8 +105,11 @@ def per_text(function: Callable[..., pa.Array], returns: str, text: Column | str
 
     @F.arrow_udf(returns)
     def in_chunks(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(*(column[part] for column in columns)) for part in text_slices(columns[0])])
+        results = [function(*(column[part] for column in columns)) for part in text_slices(columns[0])]
+        release_memory()
+        return pa.concat_arrays(results)
 
+    limit_batches(SparkSession.active())
     return in_chunks(text, *further)
 
 

@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carefold.llm.arrays import offsets_of, segment_sums, text_chunks
+from carefold.llm.arrays import limit_batches, offsets_of, segment_sums, text_chunks
 from carefold.llm.words import combine, hash_each, split_words
 from carefold.operators.rows import stack
 from carefold.operators.totals import sum_if
@@ -249,6 +249,7 @@ def language_model_scores(
     count and are scored each time. With nothing to learn from, every token is the unknown word and
     scores 0. ``chunk_bytes`` and ``shard_tokens`` size the tasks and do not affect the scores.
     """
+    limit_batches(docs.sparkSession)
     text = F.col("text").cast("string")
     # Chosen by text, so that exact copies never lie on both sides.
     is_deleted = F.pmod(F.xxhash64(text), F.lit(_DELETED_ONE_IN)) == 0

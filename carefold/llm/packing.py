@@ -12,16 +12,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carefold.llm.arrays import owners_of, ranges, text_chunks, to_binary
+from carefold.llm.arrays import owners_of, ranges, release_memory, text_chunks, to_binary
 from carefold.llm.token_ids import ID, Encoder
 from carefold.llm.words import id_and_text
 
 _PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _BYTES_PER_TOKEN = 3
-_ENCODED_AT_ONCE = 4 << 20
 _SEQUENCE_BITS = 32
 
 
@@ -64,7 +64,7 @@ def first_fit(sizes: Sequence[int], capacity: int) -> list[tuple[int, int]]:
 
 def _cut(definition: str, packing: Packing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     encoder, limit = Encoder(definition), packing.sequence_length
-    for chunk in text_chunks(batches, _ENCODED_AT_ONCE):
+    for chunk in text_chunks(batches):
         ids, offsets = encoder.encode(chunk["text"])
         ids, offsets = np.insert(ids, offsets[1:], packing.end_id), offsets + np.arange(len(offsets))
         tokens = np.diff(offsets)
@@ -103,8 +103,10 @@ def place_pieces(pieces: DataFrame, groups: int, packing: Packing) -> DataFrame:
     longest_first = [("length", "descending"), *((name, "ascending") for name in ("lot", *columns))]
 
     def pack(group: pa.Table) -> pa.Table:
-        group = group.sort_by(longest_first)
-        bins, offsets = np.array(first_fit(group["length"].to_pylist(), packing.sequence_length)).T
+        release_memory()
+        order = pc.sort_indices(group, longest_first).to_numpy()
+        placed = np.array(first_fit(group["length"].take(order).to_pylist(), packing.sequence_length))
+        bins, offsets = placed[np.argsort(order)].T
         sequences = pa.array((group["group"].to_numpy() << _SEQUENCE_BITS) + bins)
         return group.select(columns).append_column("sequence_id", sequences).append_column("offset", pa.array(offsets))
 

@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carefold.llm.arrays import offsets_of
+from carefold.llm.arrays import limit_batches, offsets_of
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -35,7 +35,8 @@ class Words(NamedTuple):
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
-    """Just the two columns that identify a document and say what it holds."""
+    """Just the two columns that identify a document and say what it holds, to be read in small batches."""
+    limit_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
