@@ -6,39 +6,45 @@ Weights are learnt by expectation maximisation on a tenth of the training texts,
 deleted from the estimates meanwhile.
 
 The model holds every n-gram of the training texts and never comes together in one place. Texts are
-encoded once, in chunks. For each order, every chunk sends its distinct n-grams and their counts to
-the shards that own them, and gets the corpus's counts back. A frequent n-gram thus costs its shard
-one entry per chunk.
+encoded once, in chunks, and for each order :mod:`carefold.llm.ngram_counts` tells every chunk the
+corpus's counts of its own n-grams.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carefold.llm.arrays import limit_batches, offsets_of, segment_sums, text_chunks
+from carefold.llm.ngram_counts import (
+    DELETED,
+    REQUEST,
+    RETAINED,
+    ROLES,
+    UNSEEN,
+    Hop,
+    count_ngrams,
+    pack,
+    unpack,
+    unpack_all,
+)
 from carefold.llm.words import combine, hash_each, split_words
 from carefold.operators.rows import stack
 from carefold.operators.totals import sum_if
 from carefold.runtime.scratch import materialize, staging
 from carefold.runtime.session import shuffle_partitions
 
-_UNSEEN, _RETAINED, _DELETED = _ROLES = (0, 1, 2)
 _START, _END = np.uint64(1), np.uint64(2)
 _DELETED_ONE_IN = 10
 _BUCKETS = 64
 _STEPS_PER_OCTAVE = 16
 
 _CHUNK = "role long, n_docs long, n_tokens long, doc_ids array<long>, lengths binary, vocabulary binary, codes binary"
-_REQUEST = "shard long, chunk long, role long, ngrams binary, counts binary"
-_REPLY = "chunk long, role long, shard long, n_distinct long, trained binary, retained binary"
 _SCORE = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 
 
@@ -53,23 +59,8 @@ class _Model:
     weights: tuple[np.ndarray, ...] = ()
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Unsigned numbers, compressed byte position by byte position, which halves what is shuffled."""
-    width = max((int(values.max(initial=0)).bit_length() + 7) // 8, 1)
-    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T
-    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    values = np.zeros((planes.shape[1], 8), dtype=np.uint8)
-    for position, plane in enumerate(planes):
-        values[:, position] = plane
-    return values.view("<u8").ravel()
-
-
 def _encode(chunk_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    by_role = (batch.filter(pc.equal(batch["role"], role)) for batch in batches for role in _ROLES)
+    by_role = (batch.filter(pc.equal(batch["role"], role)) for batch in batches for role in ROLES)
     for chunk in text_chunks(by_role, chunk_bytes):
         words = split_words(pc.ascii_lower(chunk["text"]))
         codes = np.insert(words.codes + 1, words.offsets[1:], 0)
@@ -79,15 +70,15 @@ def _encode(chunk_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
                 "n_docs": [len(chunk)],
                 "n_tokens": [len(codes)],
                 "doc_ids": pa.ListArray.from_arrays([0, len(chunk)], chunk["doc_id"]),
-                "lengths": [_pack(words.counts + 1)],
+                "lengths": [pack(words.counts + 1)],
                 "vocabulary": [np.append(_END, hash_each(words.vocabulary)).tobytes()],
-                "codes": [_pack(codes)],
+                "codes": [pack(codes)],
             }
         )
 
 
 def _doc_offsets(chunk: dict) -> np.ndarray:
-    return offsets_of(_unpack(chunk["lengths"]))
+    return offsets_of(unpack(chunk["lengths"]))
 
 
 def _preceding(values: np.ndarray, offsets: np.ndarray, at_start: int) -> np.ndarray:
@@ -99,51 +90,15 @@ def _preceding(values: np.ndarray, offsets: np.ndarray, at_start: int) -> np.nda
 
 def _ngrams(chunk: dict, order: int) -> np.ndarray:
     """The hash of the n-gram that ends at each token of a chunk."""
-    ngrams = tokens = np.frombuffer(chunk["vocabulary"], np.uint64)[_unpack(chunk["codes"])]
+    ngrams = tokens = np.frombuffer(chunk["vocabulary"], np.uint64)[unpack(chunk["codes"])]
     for _ in range(order - 1):
         ngrams = combine(_preceding(ngrams, _doc_offsets(chunk), _START), tokens)
     return ngrams
 
 
-def _requests(order: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each chunk's distinct n-grams, as gaps between sorted hashes, for the shard that owns their range."""
-    shard_starts = np.arange(shards, dtype=np.uint64) * np.uint64((2**64 - 1) // shards)
+def _requests(order: int, hop: Hop, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
-        ngrams, counts = np.unique(_ngrams(chunk, order), return_counts=True)
-        bounds = pairwise([*np.searchsorted(ngrams, shard_starts), len(ngrams)])
-        yield pa.RecordBatch.from_pylist(
-            [
-                {
-                    "shard": shard,
-                    "chunk": chunk["chunk"],
-                    "role": chunk["role"],
-                    "ngrams": _pack(np.diff(ngrams[start:end], prepend=shard_starts[shard])),
-                    "counts": _pack(counts[start:end]),
-                }
-                for shard, (start, end) in enumerate(bounds)
-                if start < end
-            ]
-        )
-
-
-def _replies(requests: pa.Table) -> pa.Table:
-    """Add up one shard's counts, and answer every request in the order of its n-grams."""
-    asked = [np.cumsum(_unpack(packed.as_py())) for packed in requests["ngrams"]]
-    sizes, roles = [len(ngrams) for ngrams in asked], requests["role"].to_numpy()
-    _, same = np.unique(np.concatenate(asked), return_inverse=True)
-    counts = np.concatenate([_unpack(packed.as_py()) for packed in requests["counts"]])
-    trained = np.bincount(same, counts * np.repeat(roles != _UNSEEN, sizes))
-    retained = np.bincount(same, counts * np.repeat(roles == _RETAINED, sizes))
-    entries = np.split(same, offsets_of(sizes)[1:-1])
-    for_tuning = [_pack(retained[own]) if role == _DELETED else None for own, role in zip(entries, roles, strict=True)]
-    return pa.table(
-        {
-            **{name: requests[name] for name in ("chunk", "role", "shard")},
-            "n_distinct": np.full(len(sizes), np.count_nonzero(trained)),
-            "trained": [_pack(trained[own]) for own in entries],
-            "retained": pa.array(for_tuning, pa.binary()),
-        }
-    )
+        yield hop.requests(chunk["chunk"], chunk["role"], *np.unique(_ngrams(chunk, order), return_counts=True))
 
 
 def _estimates(chunk: dict, replies: pa.Table, model: _Model) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -152,7 +107,7 @@ def _estimates(chunk: dict, replies: pa.Table, model: _Model) -> Iterator[tuple[
     for order in range(1, pc.max(replies["order"]).as_py() + 1):
         answers = replies.filter(pc.field("order") == order).sort_by("shard")[model.counts_column]
         _, same = np.unique(_ngrams(chunk, order), return_inverse=True)
-        counts = np.concatenate([_unpack(packed.as_py()) for packed in answers]).astype(float)[same]
+        counts = unpack_all(answers).astype(float)[same]
         yield counts, counts / np.maximum(contexts, 1), np.frexp(contexts)[1]
         contexts = _preceding(counts, _doc_offsets(chunk), model.n_docs)
 
@@ -220,23 +175,33 @@ def _counted(chunks: DataFrame, counts_column: str, is_counted: Column, vocabula
     return _Model(counts_column, totals[0] or 0, totals[1] or 0, vocabulary_size)
 
 
-def _learn(chunks: DataFrame, replies: Sequence[DataFrame]) -> _Model:
+def _learn(chunks: DataFrame, replies: Sequence[DataFrame], vocabulary_size: int) -> _Model:
     """Learn the weights one order at a time. Only a histogram is collected: 64 buckets by some 2,000 ratios."""
     role = F.col("role")
-    vocabulary_size = replies[0].select("shard", "n_distinct").distinct().agg(F.sum("n_distinct")).first()[0] or 0
-    model = _counted(chunks, "retained", role == _RETAINED, vocabulary_size)
-    deleted, *answers = (table.where(role == _DELETED) for table in (chunks, *replies))
+    model = _counted(chunks, "retained", role == RETAINED, vocabulary_size)
+    deleted, *answers = (table.where(role == DELETED) for table in (chunks, *replies))
     for order in range(1, len(replies) + 1):
         schema = "bucket long, ratio double, count_all long"
         evidence = _per_chunk(deleted, answers[:order], partial(_evidence, model), schema)
         histogram = evidence.groupBy("bucket", "ratio").sum("count_all").toArrow()
         columns = histogram.sort_by([("bucket", "ascending"), ("ratio", "ascending")]).columns
         model = replace(model, weights=(*model.weights, fit_weights(*(column.to_numpy() for column in columns))))
-    return replace(_counted(chunks, "trained", role != _UNSEEN, vocabulary_size), weights=model.weights)
+    return replace(_counted(chunks, "trained", role != UNSEEN, vocabulary_size), weights=model.weights)
+
+
+def _first_hop(chunks: DataFrame, shard_tokens: int, fan: int) -> Hop:
+    per_role = chunks.groupBy("role").agg(F.count("*").alias("chunks"), F.sum("n_tokens").alias("tokens"))
+    senders, tokens = (total or 0 for total in per_role.agg(F.max("chunks"), F.sum("tokens")).first())
+    return Hop(senders, max(tokens // shard_tokens, shuffle_partitions(chunks.sparkSession)), fan)
 
 
 def language_model_scores(
-    docs: DataFrame, is_training: Column, order: int = 3, chunk_bytes: int = 8 << 20, shard_tokens: int = 1 << 20
+    docs: DataFrame,
+    is_training: Column,
+    order: int = 3,
+    chunk_bytes: int = 8 << 20,
+    shard_tokens: int = 1 << 20,
+    fan: int = 2048,
 ) -> DataFrame:
     """Learn from the rows where ``is_training`` is true, and score every whole text.
 
@@ -247,25 +212,24 @@ def language_model_scores(
 
     A null text is just the end token. Ids are only passed on, so they may be null; repeated rows
     count and are scored each time. With nothing to learn from, every token is the unknown word and
-    scores 0. ``chunk_bytes`` and ``shard_tokens`` size the tasks and do not affect the scores.
+    scores 0. ``chunk_bytes``, ``shard_tokens`` and ``fan``, about the most chunks of one role whose
+    counts are merged at once, size the tasks and do not affect the scores.
     """
     limit_batches(docs.sparkSession)
     text = F.col("text").cast("string")
     # Chosen by text, so that exact copies never lie on both sides.
     is_deleted = F.pmod(F.xxhash64(text), F.lit(_DELETED_ONE_IN)) == 0
-    role = F.when(is_training, F.when(is_deleted, _DELETED).otherwise(_RETAINED)).otherwise(_UNSEEN)
+    role = F.when(is_training, F.when(is_deleted, DELETED).otherwise(RETAINED)).otherwise(UNSEEN)
     texts = docs.select(F.col("doc_id").cast("long"), text, role.cast("long").alias("role"))
     with staging(docs.sparkSession) as stage:
         encoded = texts.mapInArrow(partial(_encode, chunk_bytes), _CHUNK)
         chunks = stage(encoded.withColumn("chunk", F.monotonically_increasing_id()))
-        tokens = chunks.agg(F.sum("n_tokens")).first()[0] or 0
-        shards = max(tokens // shard_tokens, shuffle_partitions(docs.sparkSession))
-        replies = []
+        hop, counts = _first_hop(chunks, shard_tokens, fan), []
         for length in range(1, order + 1):
-            requests = chunks.drop("doc_ids").mapInArrow(partial(_requests, length, shards), _REQUEST)
-            answered = stage(requests.groupBy("shard").applyInArrow(_replies, _REPLY))
-            replies.append(answered.withColumn("order", F.lit(length)))
-        model = _learn(chunks, replies)
+            requests = chunks.drop("doc_ids").mapInArrow(partial(_requests, length, hop), REQUEST)
+            counts.append(count_ngrams(requests, hop, stage))
+        replies = [counted.replies.withColumn("order", F.lit(length)) for length, counted in enumerate(counts, 1)]
+        model = _learn(chunks, replies, counts[0].n_distinct())
         scores = materialize(_per_chunk(chunks, replies, partial(_scores, model), _SCORE))
     perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))
     return scores.withColumns({"train_tokens": F.lit(model.n_tokens).cast("long"), "perplexity": perplexity})

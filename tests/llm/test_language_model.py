@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from carefold.definitions import definition
 from carefold.llm.language_model import fit_weights, language_model_scores
+from carefold.llm.ngram_counts import Hop
 from carefold.llm.queries import text_likelihoods
-from tests.llm.corpora import ODD_TEXTS, documents, lowered_words, run_sql
+from tests.llm.corpora import ODD_TEXTS, documents, lowered_words, prose, run_sql
 from tests.support import assert_same_rows, rows_of
 
 
@@ -63,6 +64,26 @@ def test_scores_match_dictionaries_of_counts_and_beat_the_baseline(spark):
     assert sum(row.score for row in held_out) > 0.95 * sum(row.unigram_score for row in held_out)
 
 
+def test_relays_change_no_count_and_no_score(spark):
+    draw = random.Random(1)
+    docs = documents(spark, enumerate([*(prose(draw, draw.randrange(80)) for _ in range(200)), *ODD_TEXTS]))
+    direct, relayed = (
+        language_model_scores(docs, F.expr("doc_id % 8 != 0"), order=2, chunk_bytes=2000, shard_tokens=200, fan=fan)
+        for fan in (1000, 3)
+    )
+    assert rows_of(relayed) == rows_of(direct)
+
+
+def test_fan_in_and_fan_out_stay_bounded_for_any_number_of_chunks():
+    hops = [Hop(senders=12_000_000, shards=16_000_000, fan=2048)]
+    while hops[-1].relays > 1:
+        hops.append(hops[-1].onward())
+    assert len(hops) == 3 and math.prod(hop.ranges for hop in hops) >= 16_000_000
+    assert all(hop.ranges <= 2048 and hop.senders <= 2048 * hop.relays for hop in hops)
+    with pytest.raises(ValueError):
+        Hop(senders=2, shards=2, fan=1)
+
+
 def test_expectation_maximisation_finds_each_buckets_mixture():
     higher, lower = np.array([0.7, 0.3, 0.0]), np.array([0.1, 0.3, 0.6])
     tokens = np.concatenate([weight * higher + (1 - weight) * lower for weight in (0.2, 0.9)]) * 1e6
