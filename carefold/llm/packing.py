@@ -2,7 +2,8 @@
 
 A document is cut only where it is longer than a sequence. The pieces are dealt at random into
 groups of bounded size, and each group is packed on its own. A random group has the corpus's mix of
-lengths, so it packs about as tightly as the whole would.
+lengths, so it packs about as tightly as the whole would. The copies of a repeated row are numbered
+and dealt independently, so that they do not crowd one group and fill its sequences side by side.
 """
 
 import os
@@ -18,9 +19,12 @@ from pyspark.sql import functions as F
 
 from carefold.llm.arrays import owners_of, ranges, release_memory, text_chunks, to_binary
 from carefold.llm.token_ids import ID, Encoder
-from carefold.llm.words import id_and_text
+from carefold.llm.words import counted_texts
+from carefold.operators.skew import spread
 
 _PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
+_BUNDLE = "bundle struct<row_hash: long, first: long, last: long>"
+_BUNDLE_COPIES = 1024
 _BYTES_PER_TOKEN = 3
 _SEQUENCE_BITS = 32
 
@@ -62,6 +66,17 @@ def first_fit(sizes: Sequence[int], capacity: int) -> list[tuple[int, int]]:
     return [tree.place(size) for size in sizes]
 
 
+def _in_bundles(docs: DataFrame) -> DataFrame:
+    """Each distinct row once per ``bundle`` of its copy numbers. A row's many bundles go to different tasks."""
+    texts, is_common = counted_texts(docs), F.col("copies") > _BUNDLE_COPIES
+    firsts = F.explode(F.sequence(F.lit(1), "copies", F.lit(_BUNDLE_COPIES)))
+    common = spread(texts.where(is_common).withColumn("first", firsts), "doc_id", "first")
+    last = F.least("copies", F.col("first") + _BUNDLE_COPIES - 1).alias("last")
+    bundle = F.struct(F.xxhash64("doc_id", "text").alias("row_hash"), "first", last).alias("bundle")
+    bundled = texts.where(~is_common).withColumn("first", F.lit(1)).unionByName(common)
+    return bundled.select("doc_id", F.make_valid_utf8("text").alias("text"), bundle)
+
+
 def _cut(definition: str, packing: Packing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     encoder, limit = Encoder(definition), packing.sequence_length
     for chunk in text_chunks(batches):
@@ -78,17 +93,23 @@ def _cut(definition: str, packing: Packing, batches: Iterator[pa.RecordBatch]) -
                 "length": np.diff(bounds),
                 "doc_tokens": tokens[rows],
                 "ids": to_binary(ids, bounds),
+                "bundle": chunk["bundle"].take(rows),
             }
         )
 
 
 def cut_into_pieces(docs: DataFrame, packing: Packing) -> DataFrame:
-    """Each document's token ids and end id, in pieces no longer than a sequence."""
+    """Each document's token ids and end id, in pieces no longer than a sequence, each with a random ``lot``."""
     path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), packing.tokenizer)
     with open(path, encoding="utf-8") as file:
         definition = file.read()
-    texts = id_and_text(docs).withColumn("text", F.make_valid_utf8("text"))
-    return texts.mapInArrow(partial(_cut, definition, packing), _PIECE)
+    return (
+        _in_bundles(docs)
+        .mapInArrow(partial(_cut, definition, packing), f"{_PIECE}, {_BUNDLE}")
+        .withColumn("copy", F.explode(F.sequence("bundle.first", "bundle.last")))
+        .withColumn("lot", F.xxhash64(F.lit(packing.seed), "bundle.row_hash", "start", "copy"))
+        .drop("bundle", "copy")
+    )
 
 
 def count_groups(docs: DataFrame, packing: Packing) -> int:
@@ -98,8 +119,8 @@ def count_groups(docs: DataFrame, packing: Packing) -> int:
 
 
 def place_pieces(pieces: DataFrame, groups: int, packing: Packing) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces, whose ids may have been replaced by anything sortable."""
-    columns = pieces.columns
+    """Turn each piece's ``lot`` into ``sequence_id`` and ``offset``. Anything sortable may stand for its ids."""
+    columns = pieces.drop("lot").columns
     longest_first = [("length", "descending"), *((name, "ascending") for name in ("lot", *columns))]
 
     def pack(group: pa.Table) -> pa.Table:
@@ -111,10 +132,9 @@ def place_pieces(pieces: DataFrame, groups: int, packing: Packing) -> DataFrame:
         return group.select(columns).append_column("sequence_id", sequences).append_column("offset", pa.array(offsets))
 
     return (
-        pieces.withColumn("lot", F.xxhash64(F.lit(packing.seed), "doc_id", "start", "doc_tokens"))
-        .withColumn("group", F.pmod("lot", F.lit(groups)))
+        pieces.withColumn("group", F.pmod("lot", F.lit(groups)))
         .groupBy("group")
-        .applyInArrow(pack, f"{pieces.schema.toDDL()}, sequence_id long, offset long")
+        .applyInArrow(pack, f"{pieces.select(columns).schema.toDDL()}, sequence_id long, offset long")
     )
 
 

@@ -62,7 +62,7 @@ def packed_pieces(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
     docs, packing = read_table(spark, corpus_dir, "documents"), Packing()
     pieces = cut_into_pieces(docs, packing)
-    digested = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    digested = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "lot")
     return place_pieces(digested, count_groups(docs, packing), packing)
 
 
