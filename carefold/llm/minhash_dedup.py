@@ -18,7 +18,7 @@ from carefold.llm.arrays import each_group, text_chunks, to_binary
 from carefold.llm.chosen_path import Forest, candidate_groups
 from carefold.llm.shingles import SIGNATURE_TOKENS, shingle_sets, signatures, similar_sets
 from carefold.llm.tiles import TILE, grouped, into_tiles, unite
-from carefold.llm.words import hash_each, id_and_text
+from carefold.llm.words import distinct_texts, hash_each, id_and_text
 from carefold.operators.components import components_of_edges
 from carefold.operators.rows import stack
 from carefold.operators.skew import divided_join, in_shared_groups
@@ -115,17 +115,16 @@ def near_duplicates(
     with nothing and are kept. Rows that repeat an id share one component, which any of their texts
     can link. A task compares about twice ``block_bytes`` of text at a time.
     """
-    texts = id_and_text(docs)
     confirm = partial(_confirm, shingle_words=shingle_words, threshold=forest.threshold)
     with staging(docs.sparkSession) as stage:
-        sketches = stage(texts.mapInArrow(partial(_sketch, shingle_words, forest.seed), _SKETCH))
+        sketches = stage(id_and_text(docs).mapInArrow(partial(_sketch, shingle_words, forest.seed), _SKETCH))
         comparable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
         same_set = comparable.select("doc_id", "fingerprint", F.xxhash64("signature").alias("digest"))
         links = [in_shared_groups(same_set, ["fingerprint", "digest"], "doc_id", F.min("doc_id").alias("root"))]
 
         sets = stage(comparable.groupBy("fingerprint", "signature").agg(F.min("doc_id").alias("doc_id")))
         cells = _cells(candidate_groups(sets.drop("fingerprint"), stage, forest), stage)
-        members = stage(_with_texts(cells, texts, block_bytes))
+        members = stage(_with_texts(cells, distinct_texts(docs), block_bytes))
         summaries = F.ceil(F.sum("share")).alias("blocks"), F.min("doc_id").alias("first")
         blocks = _blocks(in_shared_groups(members, ["cell"], "doc_id", *summaries))
         links.append(stage(confirm(blocks, "cell", "block")))

@@ -36,7 +36,7 @@ from carefold.llm.arrays import (
     to_binary,
     whole_groups,
 )
-from carefold.llm.words import WORD, combine, count_words, id_and_text, run_hashes, split_words
+from carefold.llm.words import WORD, combine, count_words, distinct_texts, id_and_text, run_hashes, split_words
 from carefold.operators.skew import in_shared_groups, spread
 from carefold.runtime.scratch import materialize, staging
 
@@ -178,7 +178,7 @@ def _extend(lengths: _Lengths, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 def _repeated_windows(docs: DataFrame, lengths: _Lengths, seeds_per_task: int) -> DataFrame:
     """For each ``version`` of a document that repeats an earlier one, its ``matches``: runs of windows."""
-    texts = id_and_text(docs).dropna()
+    texts = distinct_texts(docs)
     with staging(docs.sparkSession) as stage:
         anchors = stage(texts.mapInArrow(partial(_anchors, lengths), "anchor long, doc_id long"))
         parts = F.ceil(F.col("group_size") / seeds_per_task)

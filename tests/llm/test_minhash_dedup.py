@@ -70,6 +70,13 @@ def test_dropping_keeps_one_whole_row_of_each_group(spark):
     assert rows_of(kept, "doc_id", "source") == [(None, "z"), (1, None), (5, "y"), (7, None), (8, None)]
 
 
+def test_a_row_that_is_repeated_very_often_is_compared_once(spark):
+    text = " ".join(fresh_words("often", 40))
+    docs = spark.range(200_000).selectExpr("least(id, 1) AS doc_id", f"concat('{text}', if(id = 0, ' x', '')) AS text")
+    found = near_duplicates(docs).groupBy("doc_id", "component_id").count()
+    assert rows_of(found) == [(0, 0, 1), (1, 0, 199_999)]
+
+
 def test_no_documents_give_no_rows(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
 

@@ -58,5 +58,11 @@ def test_repeats_are_maximal_and_the_rest_keeps_its_layout(spark):
     ]
 
 
+def test_a_row_that_is_repeated_very_often_sends_its_seeds_once(spark):
+    docs = spark.range(100_000).selectExpr("least(id, 1) AS doc_id", "'a b c d e f' AS text")
+    found = remove_repeated_passages(docs, min_words=3).groupBy("doc_id", "n_removed").count()
+    assert rows_of(found) == [(0, 0, 1), (1, 6, 99_999)]
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
