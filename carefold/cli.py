@@ -14,6 +14,7 @@ from carefold.catalog import QUERIES
 from carefold.jobs import refresh
 from carefold.jobs.bucketing import bucket_sources
 from carefold.jobs.delivery import deliver
+from carefold.jobs.erasure import erase
 from carefold.jobs.landing import LandingZone, land_databases, land_dumps
 from carefold.jobs.run import Run
 from carefold.reports.editions import Editions
@@ -76,6 +77,10 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     refresh.refresh(refresh.without_broken_sites(run, args.jobs), args.jobs)
 
 
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    erase(Index(spark, args.index), spark.read.parquet(args.request))
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     index, database, run_time = Index(spark, args.index), _database(args.connection), datetime.now()
     for table in args.tables:
@@ -136,6 +141,11 @@ def _parser() -> argparse.ArgumentParser:
     update.add_argument("--inherit", action="store_true", help="start missing tables from the source's old_index")
     update.set_defaults(action=_refresh)
 
+    erasure = commands.add_parser("erase", help="remove people from the index and keep them out of later loads")
+    erasure.add_argument("--index", required=True, help="folder of the index")
+    erasure.add_argument("--request", required=True, help="Parquet table with a patient_uuid column")
+    erasure.set_defaults(action=_erase)
+
     publish = commands.add_parser("publish", help="copy index tables to a relational database")
     publish.add_argument("--index", required=True, help="folder of the index")
     publish.add_argument("--connection", required=True, help=_CONNECTION_HELP)

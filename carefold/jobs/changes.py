@@ -88,7 +88,7 @@ def merge_pickup_changes(run: Run, since: datetime | None = None) -> None:
     entry = run.entry(PICKUP.table, "changes")
     with staging(run.src.spark) as stage:
         changes = stage(pickup_changes(run.src, starts, stage(changed_encounters(run.src, starts))))
-        sound, rejected = split_rejects(changes.where("stands"), PICKUP.table, run.run_time)
+        sound, rejected = split_rejects(run.index.without_erased(changes.where("stands")), PICKUP.table, run.run_time)
         run.index.rejects.append(entry, rejected)
         newest = F.max_by(
             F.struct("pickup_date", "next_scheduled", "patient_uuid"),

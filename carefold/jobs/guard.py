@@ -11,7 +11,7 @@ from carefold.jobs.refresh import Extract, extracts, refresh
 from carefold.jobs.run import Run
 from carefold.operators.rows import literal_rows
 from carefold.operators.totals import sum_if
-from carefold.plans.cohort import art_cohort
+from carefold.plans.cohort import treated_patients
 from carefold.runtime.concurrency import map_concurrently
 from carefold.runtime.scratch import staging
 from carefold.sinks import audit
@@ -61,7 +61,7 @@ def refresh_unless_shrunk(run: Run, least_share: float, regardless: Collection[s
     """
     with staging(run.src.spark) as stage:
         new_rows = {
-            "patient": lambda src: src.tag_site(art_cohort(src, run.cut_off)).withColumn("copies", F.lit(1)),
+            "patient": lambda src: src.tag_site(treated_patients(src, run.cut_off)).withColumn("copies", F.lit(1)),
             **extracts(FACT_TABLES, stage),
         }
         per_table = map_concurrently(run.src.spark, lambda table: _loads(run, table, new_rows[table]), _JUDGED_TABLES)

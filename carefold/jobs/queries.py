@@ -14,19 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carefold.defaults import CHANGES_SINCE, CUT_OFF, LATE_BACKUPS, RUN_TIME
-from carefold.jobs import changes, drill, exchange, guard, refresh, repairs
+from carefold.jobs import changes, drill, erasure, exchange, guard, refresh, repairs
 from carefold.jobs.delivery import deliver
 from carefold.jobs.run import Run
 from carefold.operators.rows import repeat_rows, stack
 from carefold.plans import facts
 from carefold.plans.cohort import art_cohort
+from carefold.plans.lookups import with_death_record
 from carefold.plans.roster import INDEX_NAMES, patient_roster
 from carefold.runtime.concurrency import map_concurrently
 from carefold.runtime.folders import Folder
 from carefold.runtime.scratch import materialize, scratch_path, staging
 from carefold.sinks.index import Index
-from carefold.sinks.schemas import DATA_TABLES, FACT_TABLES, INDEX_TABLES, REJECTS
-from carefold.sinks.tables import Journal
+from carefold.sinks.schemas import DATA_TABLES, FACT_TABLES, INDEX_TABLES, STAGED_TEXT_ROSTER
 from carefold.sinks.trial import create_trial_table, trial_database
 from carefold.sources.jdbc import Database, read_table
 from carefold.sources.landed import Sources
@@ -171,6 +171,34 @@ def hold_shrinking_loads(
     return guard.refresh_unless_shrunk(run, least_share, regardless)
 
 
+def erase_patients(
+    spark: SparkSession,
+    source_dir: str,
+    index_dir: str | None = None,
+    run_time: datetime | None = None,
+    cut_off: date | None = None,
+    request: DataFrame | None = None,
+) -> DataFrame:
+    """Erase people from the index, refresh it, and count each facility's erased, kept and final rows.
+
+    ``request`` is a table of ``patient_uuid``. Only a dry run may do without one, and then erases
+    everyone who has a death record.
+    """
+    if request is None and index_dir is not None:
+        raise ValueError("erasing from a real index needs a request; use the erase command")
+    src = Sources(spark, source_dir)
+    refresh.check_request(src, refresh.JOBS)
+    run = _start(src, index_dir, DATA_TABLES, run_time, cut_off)
+    counts = [erasure.rows_per_facility(run.index, "stored_rows")]
+    erasure.erase(run.index, with_death_record(src) if request is None else request)
+    counts.append(erasure.rows_per_facility(run.index, "kept_rows"))
+    refresh.refresh(refresh.without_broken_sites(run))
+    counts.append(erasure.rows_per_facility(run.index, "final_rows"))
+    erased = F.sum(F.col("stored_rows") - F.col("kept_rows")).alias("erased_rows")
+    totals = (F.sum(name).alias(name) for name in ("kept_rows", "final_rows"))
+    return stack(counts).fillna(0).groupBy("table_name", "location_uuid").agg(erased, *totals)
+
+
 def resume_stopped_refresh(spark: SparkSession, source_dir: str, stop_at: str = "patient_visit") -> DataFrame:
     """Stop a dry run midway, restart it from what is stored, and count rows and audit entries."""
     stopped = _start(Sources(spark, source_dir), None, DATA_TABLES)
@@ -201,7 +229,11 @@ def rejected_rows(
     run = _start(Sources(spark, source_dir), index_dir, [], run_time)
     with staging(spark) as stage:
         loads = refresh.extracts(DATA_TABLES, stage)
-        map_concurrently(spark, lambda table: refresh.quarantine(run, table, loads[table](run.src)), loads)
+
+        def validate(table: str) -> None:
+            refresh.quarantine(run, table, run.index.without_erased(loads[table](run.src)))
+
+        map_concurrently(spark, validate, loads)
     return run.rows_in(run.index.rejects)
 
 
@@ -218,10 +250,9 @@ def load_past_refused_rows(
     The target is the index's table, or that of a relational ``database``.
     """
     run, table = _start(Sources(spark, source_dir), index_dir, [], run_time), facts.PICKUP.table
-    schema = INDEX_TABLES[table]
-    refused = Journal(run.index.root / f"refused_{table}", REJECTS.plus(**schema.types))
+    schema, refused = INDEX_TABLES[table], run.index.refused(table)
     with staging(spark) as stage:
-        offered = repeat_rows(refresh.extracts([table], stage)[table](run.src), "copies")
+        offered = repeat_rows(run.index.without_erased(refresh.extracts([table], stage)[table](run.src)), "copies")
         deliver(offered, database or run.index, table, refused, run.run_time, unique_key, ("source_db", "obs_id"))
     loaded = read_table(spark, database, table, schema) if database else run.index[table].read()
     turned_away = run.rows_in(refused).select(*schema.names, F.col("reject_reason").alias("outcome"))
@@ -271,8 +302,9 @@ def stage_roster_as_text(
     spark: SparkSession, source_dir: str, index_dir: str | None = None, cut_off: date = CUT_OFF
 ) -> DataFrame:
     """Stage the roster with day-first text dates, and type them again from the staging table."""
-    text = exchange.roster_as_text(patient_roster(Sources(spark, source_dir), cut_off))
-    typed = exchange.roster_from_text(Index(spark, index_dir).stage("temp_patients_text", text))
+    index = Index(spark, index_dir)
+    text = exchange.roster_as_text(index.without_erased(patient_roster(Sources(spark, source_dir), cut_off)))
+    typed = exchange.roster_from_text(index.stage(STAGED_TEXT_ROSTER, text))
     converted = (*exchange.ROSTER_DATES, "death")
     return typed.select(
         "source_db",
@@ -303,5 +335,6 @@ def publish_to_index_database(
             create_trial_table(spark, trial, table, INDEX_TABLES[table])
             return materialize(publish_to_index_database(spark, source_dir, index_dir, run_time, trial, table))
     run = _start(Sources(spark, source_dir), index_dir, [], run_time)
-    deliver(facts.extract(run.src, kinds[table]), database, table, run.index.rejects, run.run_time)
+    rows = run.index.without_erased(facts.extract(run.src, kinds[table]))
+    deliver(rows, database, table, run.index.rejects, run.run_time)
     return read_table(spark, database, table, INDEX_TABLES[table])

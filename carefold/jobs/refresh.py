@@ -24,11 +24,10 @@ from carefold.plans.roster import conform_patients, patient_roster
 from carefold.runtime.concurrency import CONCURRENT_JOBS, map_concurrently
 from carefold.runtime.scratch import Stage, materialize, staged, staging
 from carefold.sinks import audit
-from carefold.sinks.schemas import FACT_TABLES
+from carefold.sinks.schemas import FACT_TABLES, STAGED_ROSTER
 from carefold.sources.landed import Sources
 from carefold.sources.schemas import CLINICAL_TABLES, SITE_TABLES
 
-STAGED_ROSTER = "temp_patients"
 ROWS_PER_FILE = 1_000_000
 
 log = logging.getLogger(__name__)

@@ -118,12 +118,13 @@ class Run:
     ) -> tuple[Result, list[str]]:
         """Stage an extract of all sites in one job, leaving out and logging any that make it fail.
 
-        Returns what ``stage`` returns, and the databases left out.
+        Erased people's rows count as never extracted. Returns what ``stage`` returns, and the databases left out.
         """
 
         def extract_of(chosen: Sequence[str]) -> DataFrame:
             databases = self.databases_at(chosen)
-            return extract(self.src if len(databases) == len(self.src.site_locations) else self.src.only(databases))
+            src = self.src if len(databases) == len(self.src.site_locations) else self.src.only(databases)
+            return self.index.without_erased(extract(src))
 
         staged, failed = without_failing(
             self.src.spark, lambda chosen: stage(extract_of(chosen)), lambda one: extract_of([one]), self.facilities

@@ -9,7 +9,7 @@ from carefold import codes
 from carefold.functions.dates import wall_clock
 from carefold.keys import ENROLMENT, PERSON
 from carefold.operators.rows import live
-from carefold.plans.people import as_person
+from carefold.plans.people import as_person, death_records
 from carefold.sources.landed import Sources
 
 # The columns that a lookup shows of each index table.
@@ -57,6 +57,11 @@ def seen_between(src: Sources, start: date, end: date) -> DataFrame:
     return _uuids_of(src, live(src["encounter"]).where((time >= wall_clock(start)) & (time < wall_clock(end))))
 
 
+def with_death_record(src: Sources) -> DataFrame:
+    """Request for everyone whose cause of death has been recorded."""
+    return _uuids_of(src, death_records(src))
+
+
 def ever_exited(src: Sources) -> DataFrame:
     """Request for everyone who has been transferred, suspended, lost or dead in any programme."""
     exits = live(src["patient_state"]).where(F.col("state").isin(*codes.EXIT_STATES))

@@ -2,14 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carefold.runtime.concurrency import map_concurrently
 from carefold.runtime.folders import Folder
-from carefold.runtime.scratch import scratch_path, write_and_read
-from carefold.sinks.schemas import CHANGE_MARKS, ERROR_LOG, REJECTS, TRANSFER_LOG, index_schema
-from carefold.sinks.tables import Journal, PartitionedTable, conform
+from carefold.runtime.scratch import scratch_path
+from carefold.sinks.schemas import (
+    CHANGE_MARKS,
+    DATA_TABLES,
+    ERASURES,
+    ERROR_LOG,
+    FACT_TABLES,
+    REJECTS,
+    STAGING_TABLES,
+    TRANSFER_LOG,
+    index_schema,
+)
+from carefold.sinks.tables import Journal, PartitionedTable, StagingTable, conform
 from carefold.sources.landed import Sources
 
 
@@ -20,6 +30,14 @@ def inherited_rows(old_index: DataFrame, table: str) -> DataFrame:
     return conform(old_index.where(F.col("table_name") == table).withColumns(absent), schema)
 
 
+def _person_of(rows: DataFrame) -> Column:
+    """A row's ``patient_uuid``, or the ``uuid`` of a row that is itself a patient, also among the rejects."""
+    if "patient_uuid" not in rows.columns:
+        return F.col("uuid")
+    is_stacked = {"table_name", "uuid"} <= set(rows.columns)
+    return F.expr("if(table_name = 'patient', uuid, patient_uuid)") if is_stacked else F.col("patient_uuid")
+
+
 class Index:
     """The index under ``root``; without one, a trial index in the cluster's scratch folder."""
 
@@ -30,6 +48,7 @@ class Index:
         self.error_log = Journal(self.root / "error_logs", ERROR_LOG)
         self.rejects = Journal(self.root / "rejects", REJECTS)
         self.change_marks = Journal(self.root / "change_marks", CHANGE_MARKS)
+        self.erasures = Journal(self.root / "erasures", ERASURES)
 
     def __getitem__(self, table: str) -> PartitionedTable:
         schema = index_schema(table)
@@ -38,7 +57,30 @@ class Index:
 
     def stage(self, name: str, rows: DataFrame) -> DataFrame:
         """Rewrite a staging table and return a scan of it."""
-        return write_and_read(rows, (self.root / name).path)
+        return StagingTable(self.root / name).overwrite(rows)
+
+    def refused(self, table: str) -> Journal:
+        """The whole rows that a fact table with a unique key has turned away."""
+        return Journal(self.root / f"refused_{table}", REJECTS.plus(**index_schema(table).types))
+
+    def tables_of_people(self) -> list[PartitionedTable]:
+        """Every stored table whose rows belong to a person: data, staging and rejects."""
+        data = [self[table] for table in DATA_TABLES]
+        staged = [StagingTable(self.root / name) for name in STAGING_TABLES]
+        rejected = [journal.as_table() for journal in (self.rejects, *map(self.refused, FACT_TABLES))]
+        return [table for table in (*data, *staged, *rejected) if table.exists() and table.schema.names]
+
+    def without_erased(self, rows: DataFrame) -> DataFrame:
+        """``rows`` less those of erased people. Every load passes through here."""
+        return self._join_erased(rows, "left_anti") if self.erasures.folder.exists() else rows
+
+    def only_erased(self, rows: DataFrame) -> DataFrame:
+        """The rows that :meth:`without_erased` leaves out."""
+        return self._join_erased(rows, "left_semi")
+
+    def _join_erased(self, rows: DataFrame, how: str) -> DataFrame:
+        erased = self.erasures.read().toDF("erased_uuid")
+        return rows.join(erased, _person_of(rows) == F.col("erased_uuid"), how)
 
     def inherit(self, old_index: DataFrame, tables: Sequence[str]) -> None:
         """Start those of the tables that do not exist yet from the export of an earlier index."""

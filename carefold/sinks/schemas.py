@@ -41,6 +41,7 @@ INDEX_TABLES = {
 
 FACT_TABLES = ("drug_pickup", "patient_visit", "viral_load", "patient_program")
 DATA_TABLES = ("patient", *FACT_TABLES, "person_attribute")
+STAGED_ROSTER, STAGED_TEXT_ROSTER = STAGING_TABLES = ("temp_patients", "temp_patients_text")
 
 _LOG_ENTRY = Schema.of(
     process_date="timestamp_ntz", process_type="string", record_count="bigint",
@@ -52,6 +53,7 @@ REJECTS = Schema.of(
     process_date="timestamp_ntz", table_name="string", location_uuid="string",
     patient_uuid="string", uuid="string", reject_reason="string",
 )
+ERASURES = Schema.of("patient_uuid", patient_uuid="string")
 CHANGE_MARKS = Schema.of(
     table_name="string", source_db="string", applied_from="timestamp_ntz", applied_to="timestamp_ntz"
 )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from carefold.operators.rows import literal_rows
 from carefold.runtime.folders import Folder, OwnFolder
-from carefold.runtime.scratch import staged
+from carefold.runtime.scratch import staged, write_and_read
 from carefold.sources.schemas import Schema
 
 Partitions = Collection[str | None]
@@ -148,6 +148,11 @@ class PartitionedTable:
             copy.mark(_PUBLISHED)
         return {copy.name.rpartition("-")[0] for copy in unfinished}
 
+    def leftovers(self) -> list["PartitionedTable"]:
+        """The copies that rewrites left behind when their application died."""
+        copies = (self._table_at(self._pending / name) for name in self._pending.names())
+        return [copy for copy in copies if copy.exists()]
+
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add ``rows``, one per key, in place of the stored rows with the same ``keys``.
 
@@ -205,6 +210,24 @@ class PartitionedTable:
         return partition_folders(self.folder, self.partition_by or _WHOLE)
 
 
+class StagingTable(PartitionedTable):
+    """A table of one partition that takes its columns from the rows last staged in it."""
+
+    def __init__(self, folder: Folder) -> None:
+        super().__init__(folder, Schema({}))
+        # While a rewrite is being published, only its copy is sure to have files.
+        parts = (place / f"{_WHOLE}={_WHOLE}" for place in (*self._unfinished_rewrites(), folder))
+        if filled := [part for part in parts if any(name.endswith(".parquet") for name in part.names())]:
+            self.schema = Schema(dict(folder.spark.read.parquet(filled[0].path).dtypes))
+
+    def overwrite(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole table, even if there are none, and return a scan of it."""
+        if self.schema.names:
+            self.recover()
+        self.schema = Schema(dict(rows.dtypes))
+        return write_and_read(rows, (self.folder / f"{_WHOLE}={_WHOLE}").path)
+
+
 class Journal:
     """An append-only table in which every append has a name and a folder of its own.
 
@@ -227,5 +250,9 @@ class Journal:
         """The rows of all appends."""
         return _scan(self.folder, self.schema)
 
+    def as_table(self) -> PartitionedTable:
+        """The same rows with a partition for each append, for the rare job that must change them."""
+        return PartitionedTable(self.folder, self.schema.plus(entry="string"), "entry")
+
     def _entry(self, entry: str) -> Folder:
         return self.folder / f"entry={entry}"
