@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from carefold.llm.arrays import owners_of, ranges, release_memory, text_chunks, to_binary
 from carefold.llm.token_ids import ID, Encoder
-from carefold.llm.words import counted_texts
+from carefold.llm.words import id_and_text, most_rows_per_id
 from carefold.operators.skew import spread
 
 _PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
@@ -67,13 +67,18 @@ def first_fit(sizes: Sequence[int], capacity: int) -> list[tuple[int, int]]:
 
 
 def _in_bundles(docs: DataFrame) -> DataFrame:
-    """Each distinct row once per ``bundle`` of its copy numbers. A row's many bundles go to different tasks."""
-    texts, is_common = counted_texts(docs), F.col("copies") > _BUNDLE_COPIES
-    firsts = F.explode(F.sequence(F.lit(1), "copies", F.lit(_BUNDLE_COPIES)))
-    common = spread(texts.where(is_common).withColumn("first", firsts), "doc_id", "first")
-    last = F.least("copies", F.col("first") + _BUNDLE_COPIES - 1).alias("last")
+    """Each distinct row once per ``bundle`` of its copy numbers.
+
+    Texts are shuffled only if an id repeats, and a second time only if one may have many bundles.
+    """
+    texts = id_and_text(docs)
+    most = most_rows_per_id(texts)
+    counted = texts.groupBy("doc_id", "text").count() if most > 1 else texts.withColumn("count", F.lit(1).cast("long"))
+    bundled = counted.withColumn("first", F.explode(F.sequence(F.lit(1), "count", F.lit(_BUNDLE_COPIES))))
+    if most > _BUNDLE_COPIES:
+        bundled = spread(bundled, "doc_id", "text", "first")
+    last = F.least("count", F.col("first") + _BUNDLE_COPIES - 1).alias("last")
     bundle = F.struct(F.xxhash64("doc_id", "text").alias("row_hash"), "first", last).alias("bundle")
-    bundled = texts.where(~is_common).withColumn("first", F.lit(1)).unionByName(common)
     return bundled.select("doc_id", F.make_valid_utf8("text").alias("text"), bundle)
 
 

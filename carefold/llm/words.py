@@ -40,17 +40,18 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
-def counted_texts(docs: DataFrame) -> DataFrame:
-    """Each distinct row of :func:`id_and_text` with its ``copies``. Texts are shuffled only if an id occurs twice."""
-    texts = id_and_text(docs)
-    if texts.groupBy("doc_id").count().where("count > 1").isEmpty():
-        return texts.withColumn("copies", F.lit(1).cast("long"))
-    return texts.groupBy("doc_id", "text").agg(F.count("*").alias("copies"))
+def most_rows_per_id(docs: DataFrame) -> int:
+    """How often the most frequent id, or null, occurs. No text is read."""
+    return docs.groupBy("doc_id").count().agg(F.max("count")).first()[0] or 0
 
 
 def distinct_texts(docs: DataFrame) -> DataFrame:
-    """:func:`id_and_text` without nulls and without repeated rows, which would multiply in a join on the id."""
-    return counted_texts(docs.where("doc_id IS NOT NULL")).drop("copies").dropna()
+    """:func:`id_and_text` without nulls and without repeated rows, which would multiply in a join on the id.
+
+    Texts are shuffled for this only if some id does occur twice.
+    """
+    texts = id_and_text(docs).where("doc_id IS NOT NULL")
+    return (texts.distinct() if most_rows_per_id(texts) > 1 else texts).dropna()
 
 
 def _word_lists(texts: pa.Array) -> pa.ListArray:
