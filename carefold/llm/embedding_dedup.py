@@ -3,7 +3,8 @@
 A vector joins its few nearest cells, so that a border seldom parts two duplicates, and a pair
 counts only in the lowest cell that holds both. Vectors within half the threshold angle of a
 centroid are that cell's core. By the triangle inequality they are all linked with each other,
-so they are counted instead of compared.
+so they are counted instead of compared. The cores of two centroids are compared with each other
+wherever that inequality cannot rule a link out.
 """
 
 import math
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carefold.llm.arrays import each_group, numbers
+from carefold.llm.arrays import each_group, numbers, offsets_of, ranges
 from carefold.llm.tiles import TILE, block_counts, grouped, into_tiles, unite
 from carefold.llm.vectors import Vectors, as_matrix, unit_rows, usable_vectors
 from carefold.operators.components import components_of_edges
@@ -24,6 +25,8 @@ from carefold.runtime.scratch import Stage, materialize, staging
 _CENTROID_COMPONENTS = 1 << 22
 _PRODUCTS_AT_ONCE = 1 << 20
 _ROUNDING = 1e-9
+# The cell of tiles that pair two cores. It is lower than any other, so their links always count.
+_BETWEEN_CORES = -1
 
 
 def _products(ones: np.ndarray, others: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -71,15 +74,50 @@ def fit_centroids(
 def _assign(
     centroids: np.ndarray, threshold: float, probes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Add each vector's nearest ``cells``; for a core vector all of them are its own."""
+    """Add each vector's nearest ``cells``, the very nearest as its ``home``, and its ``cosine`` to that."""
     probes, core_cosine = min(probes, len(centroids)), math.sqrt((1 + threshold) / 2) + _ROUNDING
     for batch in batches:
         for start, strip in _products(unit_rows(as_matrix(batch["embedding"])), centroids):
-            is_core = strip.max(axis=1) >= core_cosine
-            cells = np.argpartition(strip, -probes, axis=1)[:, -probes:].astype(np.int32)
-            cells[is_core] = strip[is_core].argmax(axis=1, keepdims=True)
-            lists = pa.ListArray.from_arrays(np.arange(len(cells) + 1) * probes, cells.ravel())
-            yield batch.slice(start, len(strip)).append_column("cells", lists).append_column("is_core", is_core)
+            cells, cosines = np.argpartition(strip, -probes, axis=1)[:, -probes:].astype(np.int32), strip.max(axis=1)
+            yield (
+                batch.slice(start, len(strip))
+                .append_column("cells", pa.ListArray.from_arrays(np.arange(len(cells) + 1) * probes, cells.ravel()))
+                .append_column("home", pa.array(strip.argmax(axis=1), pa.int32()))
+                .append_column("cosine", pa.array(cosines))
+                .append_column("is_core", pa.array(cosines >= core_cosine))
+            )
+
+
+def _reach_cores(
+    centroids: np.ndarray, least_cosines: np.ndarray, blocks: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Add each core vector's ``block``, and as its ``partners`` all blocks of the other cores within its reach."""
+    firsts = offsets_of(blocks)
+    for batch in batches:
+        for start, strip in _products(unit_rows(as_matrix(batch["embedding"])), centroids):
+            rows = batch.slice(start, len(strip))
+            homes, lots = numbers(rows, "home", "lot")
+            is_reached = (strip >= least_cosines) & (np.arange(len(centroids)) != homes[:, None])
+            cores = np.nonzero(is_reached)[1]
+            partners = pa.ListArray.from_arrays(offsets_of(is_reached @ blocks), ranges(firsts[cores], blocks[cores]))
+            own = pa.array(firsts[homes] + lots % blocks[homes])
+            yield rows.append_column("block", own).append_column("partners", partners)
+
+
+def _tiles_between_cores(assigned: DataFrame, centroids: np.ndarray, threshold: float, block_rows: int) -> DataFrame:
+    """Tiles in which a core vector meets every other core within the threshold angle plus that core's radius."""
+    members = assigned.where("is_core").withColumn("lot", F.xxhash64("vec_id"))
+    cores = members.groupBy("home").agg(F.count("*").alias("size"), F.min("cosine").alias("cosine"))
+    homes, sizes, cosines = numbers(cores.toArrow(), "home", "size", "cosine")
+    least_cosines, blocks = np.full(len(centroids), np.inf), np.zeros(len(centroids), dtype=np.int64)
+    reach = math.acos(threshold) + np.arccos(cosines - _ROUNDING)
+    least_cosines[homes], blocks[homes] = np.cos(np.minimum(reach, math.pi)) - _ROUNDING, np.ceil(sizes / block_rows)
+    schema = f"{members.schema.toNullable().toDDL()}, block long, partners array<long>"
+    return (
+        members.mapInArrow(partial(_reach_cores, centroids, least_cosines, blocks), schema)
+        .withColumns({"cell": F.lit(_BETWEEN_CORES), "partner": F.explode("partners")})
+        .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
+    )
 
 
 def _tile_links(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
@@ -99,9 +137,10 @@ def _tile_links(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
     return pa.record_batch({"vec_id": ids, "n_links": n_links, "root": ids[roots]}).filter(n_links > 0)
 
 
-def _links(assigned: DataFrame, stage: Stage, threshold: float, block_rows: int) -> DataFrame:
-    members = assigned.withColumn("cell", F.explode(F.array_distinct("cells")))
-    core_id = F.when(F.col("is_core"), F.col("vec_id"))
+def _links(assigned: DataFrame, centroids: np.ndarray, stage: Stage, threshold: float, block_rows: int) -> DataFrame:
+    members = assigned.withColumn("cell", F.explode("cells"))
+    is_own_core = F.col("is_core") & (F.col("cell") == F.col("home"))
+    core_id = F.when(is_own_core, F.col("vec_id"))
     core = [(F.count(core_id) - 1).alias("n_links"), F.min(core_id).alias("root")]
     # There is one row per centroid at most, and those are bounded.
     cells = F.broadcast(stage(members.groupBy("cell").agg(*block_counts(F.lit(1 / block_rows)), *core)))
@@ -109,9 +148,11 @@ def _links(assigned: DataFrame, stage: Stage, threshold: float, block_rows: int)
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_tile_links(tile, threshold) for tile in each_group(batches, *TILE))
 
-    tiles = into_tiles(members.join(cells.drop("n_links", "root"), "cell"), "vec_id")
+    columns = "vec_id", "embedding", "cells", "block", *TILE
+    in_cells = into_tiles(members.join(cells.drop("n_links", "root"), "cell"), "vec_id").select(*columns)
+    tiles = in_cells.unionByName(_tiles_between_cores(assigned, centroids, threshold, block_rows).select(*columns))
     compared = grouped(tiles, *TILE).mapInArrow(compare, "vec_id long, n_links long, root long")
-    return compared.unionByName(members.where("is_core").join(cells, "cell").select(compared.columns))
+    return compared.unionByName(members.where(is_own_core).join(cells, "cell").select(compared.columns))
 
 
 def embedding_duplicates(
@@ -139,9 +180,9 @@ def embedding_duplicates(
             centroids = fit_centroids(vectors, stage, threshold, sample_per_cell, iterations, seed)
         else:
             centroids = np.ones((1, 1))
-        schema = f"{vectors.rows.schema.toDDL()}, cells array<int>, is_core boolean"
+        schema = f"{vectors.rows.schema.toDDL()}, cells array<int>, home int, cosine double, is_core boolean"
         assigned = stage(vectors.rows.mapInArrow(partial(_assign, centroids, threshold, probes), schema))
-        links = stage(_links(assigned, stage, threshold, math.ceil(block_components / vectors.width)))
+        links = stage(_links(assigned, centroids, stage, threshold, math.ceil(block_components / vectors.width)))
         components = components_of_edges(links.selectExpr("root AS a", "vec_id AS b")).toDF("vec_id", "component")
         degrees = links.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
         linked = materialize(degrees.join(components, "vec_id"))

@@ -1,6 +1,7 @@
 """Duplicates within k-means cells against brute force."""
 
 import numpy as np
+import pytest
 
 from carefold.llm.embedding_dedup import embedding_duplicates
 from carefold.llm.queries import embedding_groups
@@ -28,6 +29,18 @@ def test_tight_and_loose_groups_match_brute_force_across_blocks(spark):
     assert rows_of(found) == brute_force(vectors)
 
 
+@pytest.mark.parametrize("block_rows", [70, 1000])
+def test_two_adjacent_groups_of_near_copies_keep_the_links_between_them(spark, block_rows):
+    draw, centres = np.random.default_rng(0), np.zeros((2, 32))
+    centres[:, :2] = [1, 0], [0.89, np.sqrt(1 - 0.89**2)]
+    copies = np.repeat(centres, 200, axis=0) + draw.normal(0, 0.01, (400, 32))
+    vectors = np.vstack([copies, draw.normal(size=(100, 32))])
+    expected = brute_force(vectors)
+    assert {component for _, _, component, _ in expected[:400]} == {0}
+    found = embedding_duplicates(embeddings(spark, enumerate(vectors)), block_components=32 * block_rows)
+    assert rows_of(found) == expected
+
+
 def test_the_sample_matches_brute_force(spark, data_dir):
     vectors = [row[1] for row in rows_of(spark.read.parquet(f"{data_dir}/sf0.01/embeddings.parquet"))]
     assert rows_of(embedding_groups(spark, f"{data_dir}/sf0.01")) == brute_force(np.array(vectors))
