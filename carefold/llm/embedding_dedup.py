@@ -1,6 +1,6 @@
 """Near duplicates by the cosine of their embeddings, within spherical k-means cells (Abbas et al., "SemDeDup", 2023).
 
-A vector joins its few nearest cells, so that a border seldom parts two duplicates, and a pair
+A vector joins as many nearest cells as trial pairs at the threshold need to share one, and a pair
 counts only in the lowest cell that holds both. Vectors within half the threshold angle of a
 centroid are that cell's core. By the triangle inequality they are all linked with each other,
 so they are counted instead of compared. The cores of two centroids are compared with each other
@@ -25,6 +25,7 @@ from carefold.runtime.scratch import Stage, materialize, staging
 _CENTROID_COMPONENTS = 1 << 22
 _PRODUCTS_AT_ONCE = 1 << 20
 _ROUNDING = 1e-9
+_TRIAL_PAIRS = 20_000
 # The cell of tiles that pair two cores. It is lower than any other, so their links always count.
 _BETWEEN_CORES = -1
 
@@ -71,6 +72,32 @@ def fit_centroids(
     return centroids
 
 
+def _probes_needed(
+    centroids: np.ndarray, threshold: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The fewest ``probes`` at which each vector shares a cell with a copy turned by the threshold angle."""
+    for batch in batches:
+        vectors, lots = unit_rows(as_matrix(batch["embedding"])), batch["lot"].to_numpy().view(np.uint64)
+        aside = np.array([np.random.default_rng(lot).normal(size=vectors.shape[1]) for lot in lots])
+        aside = unit_rows(aside - (aside * vectors).sum(axis=1, keepdims=True) * vectors)
+        turned = threshold * vectors + math.sqrt(1 - threshold**2) * aside
+        for strips in zip(_products(vectors, centroids), _products(turned, centroids), strict=True):
+            ranks = ((-strip).argsort(axis=1).argsort(axis=1) for _, strip in strips)
+            yield pa.record_batch({"probes": np.maximum(*ranks).min(axis=1) + 1})
+
+
+def choose_probes(vectors: Vectors, centroids: np.ndarray, threshold: float, recall: float, seed: int) -> int:
+    """The fewest nearest cells to join for a share ``recall`` of trial pairs at the threshold to meet in one."""
+    if min(centroids.shape) == 1:
+        return len(centroids)
+    drawn = vectors.rows.where(F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(vectors.count)) < _TRIAL_PAIRS)
+    turns = F.explode(F.sequence(F.lit(1), F.lit(math.ceil(_TRIAL_PAIRS / vectors.count))))
+    trials = drawn.withColumn("turn", turns).withColumn("lot", F.xxhash64("vec_id", "turn", F.lit(seed)))
+    needed = trials.mapInArrow(partial(_probes_needed, centroids, threshold), "probes long")
+    probes, pairs = numbers(needed.groupBy("probes").count().toArrow().sort_by("probes"), "probes", "count")
+    return int(probes[np.searchsorted(pairs.cumsum(), recall * pairs.sum())])
+
+
 def _assign(
     centroids: np.ndarray, threshold: float, probes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -129,8 +156,9 @@ def _tile_links(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
     for start, cosines in _products(vectors[left], vectors[right]):
         rows, columns = np.nonzero(cosines >= threshold)
         ones, others = left[start + rows], right[columns]
-        is_shared = (cells[ones, :, None] == cells[others, None, :]).any(axis=2)
-        counts_here = ~(is_shared & (cells[ones] < cell[0])).any(axis=1) & ((ones < others) | (low[0] != high[0]))
+        counts_here, others_cells = (ones < others) | (low[0] != high[0]), cells[others]
+        for joined in cells.T:
+            counts_here &= (joined[ones] >= cell[0]) | (joined[ones, None] != others_cells).all(axis=1)
         ones, others = ones[counts_here], others[counts_here]
         np.add.at(n_links, np.concatenate([ones, others]), 1)
         roots = unite(roots, ones, others)
@@ -163,6 +191,7 @@ def embedding_duplicates(
     iterations: int = 5,
     block_components: int = 1 << 21,
     seed: int = 0,
+    recall: float = 0.999,
 ) -> DataFrame:
     """Group vectors that links of cosine ``threshold`` or more connect, and keep the lowest id of each group.
 
@@ -172,7 +201,8 @@ def embedding_duplicates(
     all get that id's result. No link is below the threshold in double precision.
 
     The cells are fitted on about ``sample_per_cell`` vectors each, and every vector then joins its
-    ``probes`` nearest. A cell with more than ``block_components`` is compared by several tasks.
+    ``probes`` nearest, or more if it takes more to find a share ``recall`` of trial pairs exactly at
+    the threshold. A cell with more than ``block_components`` is compared by several tasks.
     """
     with staging(embeddings.sparkSession) as stage:
         vectors = usable_vectors(embeddings, stage)
@@ -180,6 +210,7 @@ def embedding_duplicates(
             centroids = fit_centroids(vectors, stage, threshold, sample_per_cell, iterations, seed)
         else:
             centroids = np.ones((1, 1))
+        probes = max(probes, choose_probes(vectors, centroids, threshold, recall, seed))
         schema = f"{vectors.rows.schema.toDDL()}, cells array<int>, home int, cosine double, is_core boolean"
         assigned = stage(vectors.rows.mapInArrow(partial(_assign, centroids, threshold, probes), schema))
         links = stage(_links(assigned, centroids, stage, threshold, math.ceil(block_components / vectors.width)))

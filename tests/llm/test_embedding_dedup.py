@@ -41,6 +41,15 @@ def test_two_adjacent_groups_of_near_copies_keep_the_links_between_them(spark, b
     assert rows_of(found) == expected
 
 
+def test_pairs_at_the_threshold_are_found_among_many_cells(spark):
+    ones, aside = np.random.default_rng(1).normal(size=(2, 20_000, 64))
+    ones /= np.linalg.norm(ones, axis=1, keepdims=True)
+    aside -= (aside * ones).sum(axis=1, keepdims=True) * ones
+    others = 0.9001 * ones + np.sqrt(1 - 0.9001**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    found = embedding_duplicates(embeddings(spark, enumerate(np.vstack([ones, others]))))
+    assert found.where("n_links > 0").count() >= 0.998 * 40_000
+
+
 def test_the_sample_matches_brute_force(spark, data_dir):
     vectors = [row[1] for row in rows_of(spark.read.parquet(f"{data_dir}/sf0.01/embeddings.parquet"))]
     assert rows_of(embedding_groups(spark, f"{data_dir}/sf0.01")) == brute_force(np.array(vectors))
