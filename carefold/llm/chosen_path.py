@@ -4,13 +4,16 @@ Every node chooses ``1 / threshold`` signature positions on average, and for eac
 documents on to the child named by their token there. Two documents at the threshold thus expect
 to share one node on every level, and less similar ones soon part. A node stops branching when it
 is small enough to compare exhaustively, or when its documents are so alike that it would not shrink.
+Shared paths die out with depth, so documents whose nodes go deep, as in a large family from one
+template, also meet in a leaf for every token that is rare among them.
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -49,13 +52,19 @@ class Forest:
             raise ValueError("threshold and recall must lie between 0 and 1")
 
     def trees(self) -> int:
-        """The number of independent trees, from the chance that a pair's shared paths die out in one."""
+        """The number of trees, from the chance that a pair's shared paths die out in all.
+
+        All trees read one signature, so they are only independent given the number of tokens in which the pair agrees.
+        """
+        equal = np.arange(1, SIGNATURE_TOKENS + 1)
+        ways = np.array([math.comb(SIGNATURE_TOKENS, tokens) for tokens in equal], dtype=float)
+        chances = ways * self.threshold**equal * (1 - self.threshold) ** (SIGNATURE_TOKENS - equal)
         fewest, chance_of_more = divmod(1 / self.threshold, 1)
-        extinct = 0.0
+        extinct = np.zeros(len(equal))
         for _ in range(self.depth):
-            lost = 1 - self.threshold * (1 - extinct)
+            lost = 1 - equal / SIGNATURE_TOKENS * (1 - extinct)
             extinct = lost**fewest * (1 - chance_of_more + chance_of_more * lost)
-        return math.ceil(math.log(1 - self.recall, extinct)) if extinct else 1
+        return bisect_left(range(1 << 31), True, 1, key=lambda trees: chances @ extinct**trees <= 1 - self.recall)
 
     def least_agreement(self) -> float:
         """A share of equal tokens that pairs at the threshold all but always reach."""
@@ -91,11 +100,20 @@ def _with_likeness(large: DataFrame, sets: DataFrame, stage: Stage, threshold: f
     return divided_join(large, stage(nodes.select("node", are_alike.alias("are_alike"))), ["node"], "doc_id")
 
 
+def _rare_token_leaves(deep: DataFrame, leaf_size: int) -> DataFrame:
+    """The leaves of a root that branches on every position. Tokens with more holders are left to the trees."""
+    positions = spread(deep, "doc_id").withColumn("at", F.explode(F.sequence(F.lit(0), F.lit(SIGNATURE_TOKENS - 1))))
+    token = F.substring("signature", F.col("at") * TOKEN.itemsize + 1, TOKEN.itemsize)
+    members = positions.select(F.xxhash64("at", token).alias("node"), "doc_id")
+    nodes = in_shared_groups(members, ["node"], "doc_id", F.min("doc_id").alias("first"))
+    return nodes.where(F.col("group_size") <= leaf_size)
+
+
 def _grow(sets: DataFrame, stage: Stage, forest: Forest) -> DataFrame:
     """The members of every ``node`` that stops branching, with its ``group_size`` and ``first`` document."""
     roots = F.explode(F.array(*(F.xxhash64(F.lit(forest.seed), F.lit(tree)) for tree in range(forest.trees()))))
     members, stopped = spread(sets, "doc_id").withColumn("node", roots), []
-    while True:
+    for depth in count(_LEVELS_PER_SHUFFLE, _LEVELS_PER_SHUFFLE):
         for _ in range(_LEVELS_PER_SHUFFLE):
             members = _children(members, forest.threshold)
         first = F.min("doc_id").alias("first")
@@ -109,6 +127,8 @@ def _grow(sets: DataFrame, stage: Stage, forest: Forest) -> DataFrame:
         branching = large.where("NOT are_alike").select("node", "doc_id")
         if branching.isEmpty():
             return stack(stopped)
+        if depth - _LEVELS_PER_SHUFFLE < forest.depth <= depth:
+            stopped.append(stage(_rare_token_leaves(sets.join(branching, "doc_id", "left_semi"), forest.leaf_size)))
         members = branching.join(sets, "doc_id")
 
 

@@ -3,12 +3,15 @@
 import random
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from carefold.definitions import definition
-from carefold.llm.chosen_path import Forest
+from carefold.llm.chosen_path import Forest, candidate_groups
 from carefold.llm.minhash_dedup import drop_near_duplicates, near_duplicates
 from carefold.llm.queries import near_duplicate_groups
+from carefold.llm.shingles import shingle_sets, signatures
+from carefold.runtime.scratch import staging
 from tests.llm.corpora import ODD_TEXTS, documents, fresh_words, lowered_words, lowest_reachable, run_sql
 from tests.support import assert_same_rows, rows_of
 
@@ -62,6 +65,19 @@ def test_pairs_at_the_threshold_are_found_and_those_just_below_never(spark):
     assert len(dropped) >= 497 and max(dropped) < 1000
 
 
+def test_pairs_at_the_threshold_meet_deep_in_a_family_of_templated_documents(spark):
+    texts = [
+        " ".join(fresh_words("template", 72) + fresh_words(f"pair{row // 2}-", 8) + fresh_words(f"own{row}-", 10))
+        for row in range(10_000)
+    ]
+    signed = [tokens.tobytes() for tokens in signatures(shingle_sets(pa.array(texts), 1), 0)]
+    with staging(spark) as stage:
+        sets = stage(spark.createDataFrame(pa.table({"doc_id": range(len(texts)), "signature": signed})))
+        groups = candidate_groups(sets, stage, Forest(leaf_size=32)).selectExpr("group", "doc_id DIV 2 AS pair")
+        met = groups.groupBy("group", "pair").count().where("count = 2").select("pair").distinct().count()
+    assert met >= 4995
+
+
 def test_dropping_keeps_one_whole_row_of_each_group(spark):
     rows = [(2, "a b", "x"), (1, "A b", None), (5, "c", "y"), (5, "c", "y"), (None, "c", "z"), (7, None), (8, None)]
     docs = documents(spark, rows)
