@@ -9,7 +9,7 @@ examples. So only subwords that go with the label get a vector, and the more cle
 faster it learns.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carefold.llm.arrays import numbers, offsets_of, owners_of, per_text, ranges, text_chunks
+from carefold.llm.arrays import limit_batches, numbers, offsets_of, owners_of, per_text, ranges, text_chunks
 from carefold.llm.training import Adam, labelled_texts
 from carefold.llm.words import combine, hash_each, split_words
 from carefold.runtime.scratch import staged
@@ -35,6 +35,9 @@ _LEAST_DEVIATIONS = 2.5
 # ASCII marks, which do not belong to a word at its ends.
 _MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
+# From each subword's logits and the bias to the examples' errors, summed per subword and, in a last row, in all.
+_ErrorSums = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 class _Sparse(NamedTuple):
     """A matrix of ``height`` rows, given by its non-zero entries."""
@@ -129,15 +132,15 @@ def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"bucket": used, "clean": holders[0, used], "toxic": holders[1, used]})
 
 
-def _telling_subwords(examples: DataFrame, max_subwords: int) -> list[np.ndarray]:
-    """The buckets whose shares of clean and toxic texts differ most, and by how many standard deviations."""
-    clean, toxic = (max(size, 1) for size in examples.selectExpr("count_if(label = 0)", "count_if(label = 1)").first())
+def _telling_subwords(examples: DataFrame, sizes: np.ndarray) -> list[np.ndarray]:
+    """All buckets whose shares of clean and toxic texts differ, by how many standard deviations, and their holders."""
+    clean, toxic = sizes.tolist()
     counted = examples.mapInArrow(_holders, "bucket long, clean int, toxic int").groupBy("bucket")
     share = (F.sum("clean") + F.sum("toxic") + 2) / (clean + toxic + 4)
     gap = F.abs(F.sum("toxic") / toxic - F.sum("clean") / clean) / F.sqrt(share * (1 - share) * (1 / clean + 1 / toxic))
-    telling = counted.agg(gap.alias("deviations")).where(F.col("deviations") >= _LEAST_DEVIATIONS)
-    clearest = telling.orderBy(F.desc("deviations"), "bucket").limit(max_subwords)
-    return numbers(clearest.toArrow(), "bucket", "deviations")
+    tested = counted.agg(gap.alias("deviations"), (F.sum("clean") + F.sum("toxic")).alias("holders"))
+    telling = tested.where(F.col("deviations") >= _LEAST_DEVIATIONS).toArrow().sort_by("bucket")
+    return numbers(telling, "bucket", "deviations", "holders")
 
 
 def _bag_lists(buckets: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,18 +157,40 @@ def _bag_lists(buckets: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterat
         )
 
 
-def _fit(model: ToxicityModel, examples: pa.Table, pace: np.ndarray, epochs: int) -> None:
-    """Minimise the cross entropy of the examples, with both classes weighing the same."""
-    labels, rows = examples["label"].to_numpy(), pc.list_parent_indices(examples["places"]).to_numpy()
-    places, shares = (pc.list_flatten(examples[name]).to_numpy() for name in ("places", "shares"))
-    bags, transposed = _Sparse(rows, places, shares, len(labels)), _Sparse(places, rows, shares, len(pace))
-    importance = 1 / (_CLASSES * np.bincount(labels)[labels, None])
+def _errors_of(bags: pa.Table | pa.RecordBatch, sizes: np.ndarray) -> _ErrorSums:
+    """The errors of bags that are at hand, with both classes, of the given ``sizes``, weighing the same."""
+    labels, rows = bags["label"].to_numpy(), pc.list_parent_indices(bags["places"]).to_numpy()
+    places, shares = (pc.list_flatten(bags[name]).to_numpy() for name in ("places", "shares"))
+    importance = 1 / (_CLASSES * sizes[labels, None])
+
+    def sums(weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+        predicted = _softmax(_Sparse(rows, places, shares, len(labels)).times(weights) + bias)
+        errors = (predicted - np.eye(_CLASSES)[labels]) * importance
+        return np.vstack([_Sparse(places, rows, shares, len(weights)).times(errors), errors.sum(axis=0)])
+
+    return sums
+
+
+def _errors_in_tasks(bags: DataFrame, sizes: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """The sums of :func:`_errors_of` for bags that are too large to collect."""
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(weights.size + _CLASSES)
+        for batch in batches:
+            sums += _errors_of(batch, sizes)(weights, bias).ravel()
+        yield pa.record_batch({"entry": np.flatnonzero(sums), "value": sums[sums != 0]})
+
+    summed = bags.mapInArrow(partial_sums, "entry long, value double").groupBy("entry").agg(F.sum("value").alias("sum"))
+    entries, values = numbers(summed.toArrow(), "entry", "sum")
+    return np.bincount(entries, values, weights.size + _CLASSES).reshape(-1, _CLASSES)
+
+
+def _fit(model: ToxicityModel, error_sums: _ErrorSums, pace: np.ndarray, epochs: int) -> None:
+    """Minimise the cross entropy of the examples."""
     optimiser = Adam([model.vectors, model.output, model.bias])
     for _ in range(epochs):
-        predicted = _softmax(bags.times(model.vectors @ model.output) + model.bias)
-        errors = (predicted - np.eye(_CLASSES)[labels]) * importance
-        per_subword = transposed.times(errors)
-        gradients = per_subword @ model.output.T, model.vectors.T @ per_subword, errors.sum(axis=0)
+        sums = error_sums(model.vectors @ model.output, model.bias)
+        gradients = sums[:-1] @ model.output.T, model.vectors.T @ sums[:-1], sums[-1]
         optimiser.step(gradients, [_VECTOR_RATE * pace[:, None], _OUTPUT_RATE, _BIAS_RATE])
 
 
@@ -173,7 +198,7 @@ def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_per_class: int = 3000,
-    max_subwords: int = 4096,
+    max_collected: int = 1 << 24,
     dimensions: int = 16,
     epochs: int = 100,
     seed: int = 0,
@@ -181,18 +206,26 @@ def train_toxicity_model(
     """Learn from ``docs`` (``doc_id, text``) that ``labels`` (``doc_id, toxic``) marks 0 or 1.
 
     At most ``max_per_class`` random documents of each class are used, whole. Tasks turn them into
-    bags of at most ``max_subwords``, and only those are collected. Copies of a text count once.
+    bags of all their telling subwords. Bags of up to ``max_collected`` entries in all are collected;
+    for more, tasks sum the gradients, which gives the same model. Copies of a text count once.
     Null texts, ids and labels and all other columns are ignored. Without examples all texts score 0.5.
     """
     labelled = labelled_texts(docs, labels, "toxic", max_per_class).dropna()
     distinct = labelled.select(F.make_valid_utf8("text").alias("text"), F.col("label").cast("int")).distinct()
     with staged(distinct.limit(_CLASSES * max_per_class)) as stored:
         examples = stored.repartition(stored.count() // _EXAMPLES_PER_TASK + 1)
-        buckets, deviations = _telling_subwords(examples, max_subwords)
+        sizes = np.maximum(tuple(examples.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()), 1)
+        buckets, deviations, holders = _telling_subwords(examples, sizes)
+        output = np.random.default_rng(seed).normal(scale=dimensions**-0.5, size=(dimensions, _CLASSES))
+        model = ToxicityModel(buckets, np.zeros((len(buckets), dimensions)), output, np.zeros(_CLASSES))
+        pace = np.square(deviations / deviations.max(initial=1))
         schema = "digest long, label int, places array<int>, shares array<float>"
-        bags = examples.mapInArrow(partial(_bag_lists, buckets), schema).toArrow()
-    output = np.random.default_rng(seed).normal(scale=dimensions**-0.5, size=(dimensions, _CLASSES))
-    model = ToxicityModel(buckets, np.zeros((len(buckets), dimensions)), output, np.zeros(_CLASSES))
-    pace = np.square(deviations / deviations.max(initial=1))
-    _fit(model, bags.sort_by([("digest", "ascending"), ("label", "ascending")]), pace, epochs)
+        bags = examples.mapInArrow(partial(_bag_lists, buckets), schema)
+        if holders.sum() <= max_collected:
+            collected = bags.toArrow().sort_by([("digest", "ascending"), ("label", "ascending")])
+            _fit(model, _errors_of(collected, sizes), pace, epochs)
+        else:
+            limit_batches(docs.sparkSession)
+            with staged(bags) as stored_bags:
+                _fit(model, partial(_errors_in_tasks, stored_bags, sizes), pace, epochs)
     return model

@@ -1,6 +1,7 @@
 """The quality and toxicity classifiers on rows that they did not learn from."""
 
 import random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -94,6 +95,28 @@ def test_unseen_misspellings_share_the_insults_subwords(spark, toxicity):
     assert min(found[:3]) > 0.5 > max(found[3:])
 
 
+def test_a_large_lexicon_keeps_its_rarer_insults(spark):
+    draw = random.Random(4)
+    # Random letters, made up for this test, stand for insults. The last 200 are a third as common as the others.
+    lexicon = ["".join(draw.choices(ascii_lowercase, k=7)) for _ in range(500)]
+    uses = draw.sample(lexicon[:300] * 36 + lexicon[300:] * 12, 13_200)
+    toxic = [" ".join([prose(draw, 40), *uses[row::1100]]) for row in range(1100)]
+    docs = documents(spark, enumerate(toxic + [prose(draw, 40) for _ in toxic]))
+    model = train_toxicity_model(docs, spark.range(2200).selectExpr("id AS doc_id", "int(id < 1100) AS toxic"))
+    found = np.array(scores(spark, model, [*lexicon[300:], *(prose(draw, 40) for _ in range(100))]))
+    assert ((found[:200] > 0.5).sum(), (found[200:] > 0.5).sum()) == (200, 0)
+
+
+def test_gradients_summed_in_tasks_give_the_same_model(spark):
+    draw = random.Random(5)
+    texts = [*(insulting(draw, INSULTS) for _ in range(100)), *(prose(draw, 80) for _ in range(500)), *ODD_TEXTS]
+    docs = documents(spark, enumerate(texts))
+    labels = spark.range(len(texts)).selectExpr("id AS doc_id", "int(id < 100) AS toxic")
+    collected, in_tasks = (train_toxicity_model(docs, labels, max_collected=most, epochs=4) for most in (10**6, 0))
+    for name in ("buckets", "vectors", "output", "bias"):
+        assert getattr(in_tasks, name) == pytest.approx(getattr(collected, name), abs=1e-3)
+
+
 @pytest.mark.parametrize("name", ["quality", "toxicity"])
 def test_odd_texts_get_a_probability_and_equal_texts_the_same(spark, request, name):
     found = scores(spark, request.getfixturevalue(name), ODD_TEXTS * 2)
