@@ -16,8 +16,11 @@ KINDS = (*RULE_KINDS, "ssn", "iban", "secret")
 SPANS = "array<struct<kind: string, start: long, end: long>>"
 SPAN_LISTS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
-HINT = r"[0-9@:=]|[\[(][aA][tT][\])]| [dD][oO][tT] "
-"""Every line with a span or a proposal matches this."""
+_AT = r"(?: ?@ ?| ?[\[(]at[\])] ?| at )"
+_DOT = r"(?:\.| ?[\[(]dot[\])] ?| dot )"
+
+HINT = rf"(?i)[0-9@:=]|{_AT}[^ ()\[\]]+{_DOT}[^ \n]"
+"""Every line with a span or a proposal matches this, also in Arrow, whose word characters are only those of ASCII."""
 
 
 class Span(NamedTuple):
@@ -63,8 +66,6 @@ _RULES = {
     "phone": (re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda found: 8 <= len(digits_of(found)) <= 15),
 }
 
-_AT = r"(?: ?@ ?| ?[\[(]at[\])] ?| at )"
-_DOT = r"(?:\.| ?[\[(]dot[\])] ?| dot )"
 _GENERATORS = [
     (kind, re.compile(pattern))
     for kind, pattern in (

@@ -3,14 +3,17 @@
 import hashlib
 import random
 import re
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from carefold.llm.pii.boosting import fit_calibration, fit_trees
 from carefold.llm.pii.detection import train_detector
 from carefold.llm.pii.examples import made_up_examples, made_up_sentence
-from carefold.llm.pii.spans import rule_spans
+from carefold.llm.pii.spans import HINT, hinted_lines, proposed_spans, rule_spans
 from carefold.llm.queries import personal_data, read_table
 from carefold.llm.training import sigmoid
 from tests.llm.corpora import ODD_TEXTS, documents
@@ -53,6 +56,20 @@ def test_the_fast_rules_match_the_plain_ones():
         assert list(rule_spans(text)) == plain_rules(text), text
 
 
+def test_the_prefilter_loses_no_proposal():
+    ats, dots = ["@", " at ", " AT ", "[at]", " (At) "], [".", " dot ", "[dot]", " [DOT] ", "(dot) ", " (dot]"]
+    addresses = list(map("".join, product(["jane", "é"], ats, ["example", "bü-ro", "汉"], dots, ["com", "рф"])))
+    for line in addresses:
+        hinted = [span for offset, kept in hinted_lines(f"so\n{line}") for span in proposed_spans(kept, offset)]
+        assert hinted == list(proposed_spans(line, 3)) != [], line
+    assert all(pc.match_substring_regex(pa.array(addresses), HINT).to_pylist())
+    assert not list(hinted_lines("We met at noon. Then we ate at the inn."))
+
+
+def test_a_spelt_out_address_is_hidden_on_a_line_without_digits(spark, detector):
+    assert applied(spark, detector.redact(), ["write to jane at example [dot] com now"]) == ["write to [EMAIL] now"]
+
+
 def test_the_sample_keeps_all_rule_spans_and_adds_few(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     for row in personal_data(spark, folder).join(read_table(spark, folder, "documents"), "doc_id").collect():
