@@ -1,10 +1,13 @@
 """Small corpora for the tests. All texts and vectors are made up."""
 
+import os
 import random
 import re
 
 import duckdb
 import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c ", "one", "İstanbul ΟΔΟΣ 汉字 😀 a\x00b", "x" * 300_000]
 
@@ -14,6 +17,8 @@ CLASHING_COLUMNS = [
     "version", "component_id", "rank", "weight",
 ]
 
+needs_tokenizers = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="set TOKENIZER_DIR to the vocabularies")
+
 
 def frame(spark, rows, **types):
     """A table of the given columns and types, and one more column for each clashing name."""
@@ -28,6 +33,23 @@ def documents(spark, rows):
     return frame(spark, rows, doc_id=pa.int64(), text=pa.string(), source=pa.string())
 
 
+def with_raw_text(spark, rows):
+    """Documents from tuples of id and bytes, which need not be UTF-8."""
+    return frame(spark, rows, doc_id=pa.int64(), text=pa.binary(), source=pa.string()).withColumn(
+        "text", F.col("text").cast("string")
+    )
+
+
+def tangled_texts(draw: random.Random, count: int) -> list[str]:
+    """Short texts made of what tokenizers treat specially: white space, contractions, marks and rare characters."""
+    parts = [
+        " ", " ", "  ", "\n", "\t", "\r\n", "\xa0", "\u3000", "\x1c", "\x85", "'", "'s", "'re", "'ll", "'S", "l", "e",
+        "a", "the", "aaa", "ing", "é", "e\u0301", "ß", "7", "000", "½", "!", "...", "--", "汉", "😀", "𝒳",
+        "\u088f", "\x00", "\ufffd", "<|endoftext|>", "<|endof", "text|>", "<s>", "<0x41>",
+    ]
+    return ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(count)]
+
+
 def embeddings(spark, rows):
     return frame(spark, rows, vec_id=pa.int64(), embedding=pa.list_(pa.float64()))
 
