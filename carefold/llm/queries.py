@@ -4,9 +4,14 @@ The folder holds ``documents``, ``embeddings`` and ``labels`` as Parquet. Where
 texts or token ids, its query returns their digests.
 """
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carefold.llm.alignment import align_tokens, link_counts, link_support
+from carefold.llm.bpe import decoded, encode_documents
+from carefold.llm.centroid_clustering import assign_clusters, fit_codebook
 from carefold.llm.embedding_dedup import embedding_duplicates
 from carefold.llm.language_model import language_model_scores
 from carefold.llm.minhash_dedup import near_duplicates
@@ -20,6 +25,7 @@ from carefold.llm.quality import MAX_EXAMPLES, QualityModel, train_quality_model
 from carefold.llm.substring_dedup import remove_repeated_passages
 from carefold.llm.toxicity import train_toxicity_model
 from carefold.llm.training import labelled_texts
+from carefold.runtime.scratch import staged
 
 QUALITY_THRESHOLD = 0.3
 TOXICITY_THRESHOLD = 0.5
@@ -129,3 +135,32 @@ def source_mix(spark: SparkSession, corpus_dir: str) -> DataFrame:
     docs = read_table(spark, corpus_dir, "documents")
     allocated = allocate_copies(docs, cyclic_weights(docs, SOURCE_WEIGHT_CYCLE), MIX_SCALE, MAX_COPIES)
     return allocated.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
+
+
+def embedding_clusters(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each vector's cluster among 16 after three rounds, with the distances and a digest of its centroid."""
+    embeddings = read_table(spark, corpus_dir, "embeddings")
+    codebook = fit_codebook(embeddings, clusters=16, rounds=3)
+    digests = [sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in codebook.centroids]
+    digest = F.lit(digests).cast("array<string>")[F.col("cluster")]
+    return assign_clusters(embeddings, codebook).withColumn("centroid_sha256", digest)
+
+
+def encoded_and_decoded(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's number of byte-level BPE tokens, and digests of its ids and of the text that they decode to."""
+    return encode_documents(read_table(spark, corpus_dir, "documents")).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(decoded("ids"), 256).alias("decoded_sha256"),
+    )
+
+
+def token_alignments(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How each document's tokens under two vocabularies line up, and how usual its links are in the corpus."""
+    aligned = align_tokens(read_table(spark, corpus_dir, "documents"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    with staged(aligned.withColumn("groups_sha256", digest).drop("groups")) as stored:
+        return link_support(stored, link_counts(stored)).select(
+            "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+        )
