@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carefold.operators.pruning import bloom_filtered
 from carefold.operators.rows import literal_rows
 from carefold.runtime.folders import Folder
 from carefold.sinks.tables import conform
@@ -55,13 +56,15 @@ class ChangeLog:
     def before(self, batch: int, wanted: DataFrame) -> DataFrame:
         """The rows, not merged, that earlier batches stored under the keys of the computed rows ``wanted``.
 
-        Files are sorted by a hash bucket of the key, so a small batch skips most of them.
+        Files are sorted by a hash bucket of the key, so a small batch skips most of them. A large one
+        reads them, but shuffles little more than the rows that it asks for.
         """
         stored = self._scan(_slots(batch))
         if batch:
             buckets = wanted.select(self._bucket()).distinct().toArrow().column(0).to_pylist()
             if len(buckets) < _BUCKETS // 16:
                 stored = stored.where(F.col("bucket").isin(buckets))
+            stored = bloom_filtered(stored, wanted.select(*self.keys))
         return stored.join(wanted.select(*self.keys).distinct(), list(self.keys), "left_semi").drop("bucket")
 
     def append(self, batch: int, rows: DataFrame) -> None:
