@@ -26,6 +26,9 @@ HOSPITALS = ("hospital_quelvora", "dolmarife_adultos", "dolmarife_infantil")
 LATE_BACKUPS = ("tazimbra", "dolmarife_adultos", "fulmezia", "zundalira")
 """The databases that a refresh of selected sites covers."""
 
+BAD_LOADS = ("tazimbra", "dolmarife_adultos")
+"""The databases whose load a dry run of a rollback takes back."""
+
 EDITION_DAYS = (date(2021, 9, 15), date(2022, 12, 15))
 """The days as of which the reports are published."""
 

@@ -45,3 +45,9 @@ def parse_day_first(text: Column) -> Column:
     """Read ``9/3/2021`` or ``09/03/2021`` as 9 March; text that is no real date gives null."""
     well_formed = text.rlike(r"\A\d{1,2}/\d{1,2}/\d{4}\z")
     return F.when(well_formed, F.try_to_date(text, "d/M/yyyy"))
+
+
+def parse_year_first(text: Column) -> Column:
+    """Read ``2021/3/9``, ``2021/03/09`` or ``2021-03-09`` as 9 March; text that is no real date gives null."""
+    well_formed = text.rlike(r"\A\d{4}([/-])\d{1,2}\1\d{1,2}\z")
+    return F.when(well_formed, F.translate(text, "/", "-").try_cast("date"))

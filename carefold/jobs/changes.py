@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from carefold.functions.dates import wall_clock
 from carefold.jobs.run import Run
 from carefold.keys import ENCOUNTER
+from carefold.operators.pruning import matching_rows
 from carefold.operators.rows import literal_rows, stack
 from carefold.plans.facts import PICKUP, has_concept, has_type
 from carefold.plans.people import live_people
@@ -45,7 +46,7 @@ def pickup_changes(src: Sources, since: Mapping[str, datetime], changed_keys: Da
     Only the rows of the :func:`changed_encounters` are joined. ``stands`` tells whether the
     observation is a pickup now; if not, the change is a deletion.
     """
-    obs, encounter = (src[table].join(changed_keys, ENCOUNTER, "left_semi") for table in ("obs", "encounter"))
+    obs, encounter = (matching_rows(src[table], changed_keys) for table in ("obs", "encounter"))
     touched = F.greatest("date_created", "date_voided")
     answers = obs.where(has_concept(PICKUP) & F.isnotnull("uuid")).select(
         *ENCOUNTER, "obs_id", "uuid", "date_created", "voided",
@@ -72,30 +73,31 @@ def pickup_changes(src: Sources, since: Mapping[str, datetime], changed_keys: Da
 
 def applied_up_to(index: Index) -> dict[str, datetime]:
     """For each database that has been merged, the time of its latest merged change."""
-    marks = index.change_marks.read().where(F.col("table_name") == PICKUP.table)
-    return dict(marks.groupBy("source_db").agg(F.max("applied_to")).collect())
+    return dict(index.change_marks.read().groupBy("source_db").agg(F.max("applied_to")).collect())
 
 
 def merge_pickup_changes(run: Run, since: datetime | None = None) -> None:
     """Apply the changes from ``since`` on, by default from where each database's last merge ended.
 
-    Databases deliver at their own pace, so each has its own mark. Each changed key loses its
-    stored rows and gets the most recently entered pickup that still stands. Only the facilities
-    with changes are rewritten.
+    Databases deliver at their own pace, so each has its own mark, which is published with the rows.
+    A change dated after the run is applied but moves no mark: one mistyped year would otherwise
+    hide all later changes. Each changed key loses its stored rows and gets the most recently
+    entered pickup that still stands. What is written follows the size of the changes.
     """
-    marks = {} if since else applied_up_to(run.index)
-    starts = {name: since or marks.get(name, datetime.min) for name in run.src.site_locations}
-    entry = run.entry(PICKUP.table, "changes")
-    with staging(run.src.spark) as stage:
+    locations, entry = run.src.site_locations, run.entry(PICKUP.table, "changes")
+    with staging(run.src.spark) as stage, run.index.change(entry) as index:
+        marks = {} if since else applied_up_to(index)
+        starts = {name: since or marks.get(name, datetime.min) for name in locations}
         changes = stage(pickup_changes(run.src, starts, stage(changed_encounters(run.src, starts))))
-        sound, rejected = split_rejects(run.index.without_erased(changes.where("stands")), PICKUP.table, run.run_time)
-        run.index.rejects.append(entry, rejected)
+        sound, rejected = split_rejects(index.without_erased(changes.where("stands")), PICKUP.table, run.run_time)
+        index.rejects.append(entry, rejected)
         newest = F.max_by(
             F.struct("pickup_date", "next_scheduled", "patient_uuid"),
             F.struct("date_created", "source_db", "obs_id"),
         )
         winners = sound.groupBy(_KEY).agg(newest.alias("newest")).select(*_KEY, "newest.*")
-        run.index[PICKUP.table].delete_and_insert(changes.select(_KEY), winners)
-        latest = dict(changes.groupBy("source_db").agg(F.max("changed_at")).collect())
-    reached = [(PICKUP.table, name, start, latest.get(name, start)) for name, start in starts.items()]
-    run.index.change_marks.append(entry, literal_rows(run.src.spark, reached, CHANGE_MARKS.ddl))
+        index[PICKUP.table].delete_and_insert(changes.select(_KEY), winners)
+        past = changes.where(F.col("changed_at") <= wall_clock(run.run_time))
+        latest = dict(past.groupBy("source_db").agg(F.max("changed_at")).collect())
+        reached = [(name, locations[name], start, latest.get(name, start)) for name, start in starts.items()]
+        index.change_marks.replace(literal_rows(run.src.spark, reached, CHANGE_MARKS.ddl), rebalance=False)

@@ -26,7 +26,7 @@ def refresh_until(run: Run, last_table: str) -> None:
             raise _Stopped
 
     with suppress(_Stopped):
-        refresh(replace(run, on_published=stop), at_once=1)
+        refresh(replace(run, on_written=stop), at_once=1)
 
 
 def index_inventory(index: Index) -> DataFrame:

@@ -14,11 +14,14 @@ from carefold.sinks.tables import PartitionedTable
 
 
 def _erase_from(index: Index, table: PartitionedTable) -> list[str]:
-    """Rewrite the partitions that hold erased people, and name the leftover copies that still do."""
+    """Rewrite the partitions that hold erased people, and name the leftovers that do or may still hold some."""
+    unfinished = [f"the _temporary or .spark-staging folders in {table.folder.path}"] * table.has_unfinished_files()
+    if not table.exists() or not table.schema.names:
+        return unfinished
     table.recover()
     if touched := table.partitions_of(index.only_erased(table.read())):
-        table.rewrite(index.without_erased, touched, "erasure")
-    return [copy.folder.path for copy in table.leftovers() if not index.only_erased(copy.read()).isEmpty()]
+        table.rewrite(index.without_erased, touched)
+    return unfinished + [copy.folder.path for copy in table.leftovers() if not index.only_erased(copy.read()).isEmpty()]
 
 
 def erase(index: Index, request: DataFrame) -> None:
@@ -27,8 +30,11 @@ def erase(index: Index, request: DataFrame) -> None:
     Uuids match exactly and a null matches nothing. The request is stored first, and every call
     applies all stored requests, so repeating a call that stopped midway completes it.
 
-    A copy that a crashed job left in ``_pending`` is not this job's to remove. If one holds an
-    erased person, the tables are still cleaned, and a ``ValueError`` then names the copy.
+    This is the one job that changes stored files. It publishes no version, but rewrites the loads
+    that all versions share, so neither reading nor returning to an earlier one brings anyone back.
+
+    What a killed job left behind is not this job's to remove. If a copy in ``_pending`` holds an
+    erased person, or half-written files may, the tables are still cleaned, and a ``ValueError`` then names those.
     """
     new = index.without_erased(request.selectExpr("CAST(patient_uuid AS string)").dropna().distinct())
     index.erasures.append(f"request-{uuid4().hex}", new)
@@ -39,6 +45,7 @@ def erase(index: Index, request: DataFrame) -> None:
 
 def rows_per_facility(index: Index, column: str) -> DataFrame:
     """The present number of rows of each data table and facility, in ``column``. No facility is the empty text."""
+    index = index.at()
     rows = stack(index[table].read().withColumn("table_name", F.lit(table)) for table in DATA_TABLES)
     located = rows.select("table_name", F.coalesce("location_uuid", F.lit("")).alias("location_uuid"))
     return materialize(located.groupBy(located.columns).agg(F.count("*").alias(column)))

@@ -1,75 +1,77 @@
 """Keeping a truncated backup from replacing a complete one."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from carefold.jobs.refresh import Extract, extracts, refresh
+from carefold.jobs.refresh import refresh
 from carefold.jobs.run import Run
 from carefold.operators.rows import literal_rows
-from carefold.operators.totals import sum_if
-from carefold.plans.cohort import treated_patients
 from carefold.runtime.concurrency import map_concurrently
-from carefold.runtime.scratch import staging
 from carefold.sinks import audit
-from carefold.sinks.schemas import FACT_TABLES
+from carefold.sinks.index import Index
+from carefold.sinks.schemas import FACILITY_TABLES
+
+LEAST_SHARE = 0.9
 
-_JUDGED_TABLES = ("patient", *FACT_TABLES)
 _REPORT = (
     "location_uuid string, table_name string, stored_rows bigint, new_rows bigint, rejected_rows bigint,"
     " shrunk boolean, held boolean, final_rows bigint"
 )
 
 
-class _Load(NamedTuple):
+class _Size(NamedTuple):
     location: str
     table: str
     stored: int
     new: int
     rejected: int
+    shrunk: bool
 
 
-def _stored_counts(run: Run, table: str) -> dict[str, int]:
-    return dict(run.index[table].read().groupBy("location_uuid").count().collect())
-
+def _stored_counts(index: Index, tables: Sequence[str]) -> dict[str, dict[str, int]]:
+    def count(table: str) -> dict[str, int]:
+        return dict(index[table].read().groupBy("location_uuid").count().collect())
 
-def _loads(run: Run, table: str, extract: Extract) -> list[_Load]:
-    is_sound, copies = audit.reject_reason(table).isNull(), F.col("copies")
+    return dict(zip(tables, map_concurrently(index.spark, count, tables), strict=True))
 
-    def counted(rows: DataFrame) -> dict[str, tuple[int, int]]:
-        totals = rows.groupBy("location_uuid").agg(sum_if(is_sound, copies), sum_if(~is_sound, copies))
-        return {location: (new, rejected) for location, new, rejected in totals.collect()}
 
-    stored, (offered, _) = _stored_counts(run, table), run.extract_sound_sites(table, extract, counted)
-    return [_Load(site, table, stored.get(site, 0), *offered.get(site, (0, 0))) for site in run.facilities]
+class ShrinkGuard:
+    """A review that holds back each facility that brings less than ``least_share`` of its stored rows in any table.
 
+    It judges the drafted loads by the counts taken as they were written, so no extract is built
+    twice. A facility that is held back is logged. Those named in ``regardless`` always pass.
+    """
 
-def _failure(run: Run, location: str, shrunk: list[_Load]) -> audit.Failure:
-    own = [load for load in shrunk if load.location == location]
-    counts = "; ".join(f"{load.table} would shrink from {load.stored} to {load.new} rows" for load in own)
-    return audit.Failure(run.databases_at([location])[0], audit.CHECKING_SIZES, counts, own[0].table, location)
+    def __init__(self, least_share: float = LEAST_SHARE, regardless: Collection[str] = ()) -> None:
+        self.least_share, self.regardless = Fraction(str(least_share)), set(regardless)
+        self.sizes: list[_Size] = []
+
+    def __call__(self, run: Run) -> Run:
+        tables = [table for table in FACILITY_TABLES if table in run.loads]
+        self.sizes = []
+        for table, stored in _stored_counts(run.index.at(run.draft.base.number), tables).items():
+            rejected = run.per_facility(run.loads[table].rejected)
+            for location, new in run.per_facility(run.loads[table].loaded).items():
+                before = stored.get(location, 0)
+                shrunk = new < self.least_share * before
+                self.sizes.append(_Size(location, table, before, new, rejected[location], shrunk))
+        held = sorted({size.location for size in self.sizes if size.shrunk} - self.regardless)
+        run.log_failures("held", [self._failure(run, location) for location in held])
+        return run.withdraw(held)
+
+    def _failure(self, run: Run, location: str) -> audit.Failure:
+        own = [size for size in self.sizes if size.shrunk and size.location == location]
+        counts = "; ".join(f"{size.table} would shrink from {size.stored} to {size.new} rows" for size in own)
+        return audit.Failure(run.databases_at([location])[0], audit.CHECKING_SIZES, counts, own[0].table, location)
 
 
 def refresh_unless_shrunk(run: Run, least_share: float, regardless: Collection[str] = ()) -> DataFrame:
-    """Refresh the facilities that bring at least ``least_share`` of their stored rows in every table.
-
-    All loads are counted before anything is written. A facility that falls short loads nothing and
-    is logged, unless it is named in ``regardless``. Returns the counts and verdicts per table.
-    """
-    with staging(run.src.spark) as stage:
-        new_rows = {
-            "patient": lambda src: src.tag_site(treated_patients(src, run.cut_off)).withColumn("copies", F.lit(1)),
-            **extracts(FACT_TABLES, stage),
-        }
-        per_table = map_concurrently(run.src.spark, lambda table: _loads(run, table, new_rows[table]), _JUDGED_TABLES)
-    loads = [load for of_table in per_table for load in of_table]
-    shrunk = [load for load in loads if load.new < Fraction(str(least_share)) * load.stored]
-    held = {load.location for load in shrunk} - set(regardless)
-    run.log_failures("held", [_failure(run, location, shrunk) for location in sorted(held)])
-    refresh(run.without(held))
-    final = {table: _stored_counts(run, table) for table in _JUDGED_TABLES}
-    report = [(*load, load in shrunk, load.location in held, final[load.table].get(load.location, 0)) for load in loads]
+    """Refresh the whole index under a :class:`ShrinkGuard`, and return its counts and verdicts per table."""
+    guard = ShrinkGuard(least_share, regardless)
+    held = refresh(run, review=guard).withheld
+    final = _stored_counts(run.index.at(), FACILITY_TABLES)
+    report = [(*size, size.location in held, final[size.table].get(size.location, 0)) for size in guard.sizes]
     return literal_rows(run.src.spark, report, _REPORT)

@@ -13,10 +13,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carefold.defaults import CHANGES_SINCE, CUT_OFF, LATE_BACKUPS, RUN_TIME
-from carefold.jobs import changes, drill, erasure, exchange, guard, refresh, repairs
-from carefold.jobs.delivery import deliver
+from carefold.defaults import BAD_LOADS, CHANGES_SINCE, CUT_OFF, LATE_BACKUPS, RUN_TIME
+from carefold.jobs import changes, drill, erasure, exchange, guard, refresh, repairs, rollback
+from carefold.jobs.delivery import LOADED, deliver
 from carefold.jobs.run import Run
+from carefold.jobs.workload import log_workload
 from carefold.operators.rows import repeat_rows, stack
 from carefold.plans import facts
 from carefold.plans.cohort import art_cohort
@@ -27,9 +28,11 @@ from carefold.runtime.folders import Folder
 from carefold.runtime.scratch import materialize, scratch_path, staging
 from carefold.sinks.index import Index
 from carefold.sinks.schemas import DATA_TABLES, FACT_TABLES, INDEX_TABLES, STAGED_TEXT_ROSTER
+from carefold.sinks.tables import partitions_of
 from carefold.sinks.trial import create_trial_table, trial_database
 from carefold.sources.jdbc import Database, read_table
 from carefold.sources.landed import Sources
+from carefold.sources.schemas import INHERITED_INDEX
 
 
 def _start(
@@ -46,6 +49,18 @@ def _start(
     return Run(src, index, run_time, cut_off or run_time.date())
 
 
+def _start_whole(
+    spark: SparkSession,
+    source_dir: str,
+    index_dir: str | None = None,
+    run_time: datetime | None = None,
+    cut_off: date | None = None,
+) -> Run:
+    src = Sources(spark, source_dir)
+    refresh.check_request(src, refresh.JOBS)
+    return refresh.without_broken_sites(_start(src, index_dir, DATA_TABLES, run_time, cut_off))
+
+
 def _refreshed(run: Run, table: str) -> DataFrame:
     refresh.refresh(run, [table])
     return run.index[table].read()
@@ -70,7 +85,7 @@ def consolidated_roster(
     run = _start(Sources(spark, source_dir), index_dir, [], run_time, cut_off)
     run.log_missing_sites()
     roster = materialize(patient_roster(run.src, run.cut_off))
-    run.log_empty_sites(roster)
+    run.log_empty_sites(partitions_of(roster, "source_db"))
     return roster
 
 
@@ -148,11 +163,32 @@ def refresh_whole_index(
     cut_off: date | None = None,
 ) -> DataFrame:
     """Check the sources, refresh every index table, and return the transfer log."""
-    src = Sources(spark, source_dir)
-    refresh.check_request(src, refresh.JOBS)
-    run = _start(src, index_dir, DATA_TABLES, run_time, cut_off)
-    refresh.refresh(refresh.without_broken_sites(run))
-    return run.index.transfer_log.read()
+    return refresh.refresh(_start_whole(spark, source_dir, index_dir, run_time, cut_off)).index.transfer_log.read()
+
+
+def site_workload_log(
+    spark: SparkSession,
+    source_dir: str,
+    index_dir: str | None = None,
+    run_time: datetime | None = None,
+    cut_off: date | None = None,
+) -> DataFrame:
+    """Refresh the whole index, and log the rows and bytes that each site costs each job."""
+    run = refresh.refresh(_start_whole(spark, source_dir, index_dir, run_time, cut_off))
+    log_workload(run)
+    return run.rows_in(run.index.workload_log)
+
+
+def roll_back_refresh(spark: SparkSession, source_dir: str, databases: Sequence[str] = BAD_LOADS) -> DataFrame:
+    """In a dry run, refresh the index, take back some databases' load, and count the rows of all three versions."""
+    run = _start_whole(spark, source_dir)
+    index, locations = run.index, run.src.site_locations
+    inherited = index.at()
+    refresh.refresh(run)
+    refreshed = index.at()
+    facilities = [locations[name] for name in databases if name in locations]
+    rollback.take_back(index, facilities, inherited.state.number, run.run_time)
+    return rollback.version_inventory(dict(enumerate([inherited, refreshed, index.at()])))
 
 
 def hold_shrinking_loads(
@@ -161,13 +197,11 @@ def hold_shrinking_loads(
     index_dir: str | None = None,
     run_time: datetime | None = None,
     cut_off: date | None = None,
-    least_share: float = 0.9,
+    least_share: float = guard.LEAST_SHARE,
     regardless: Sequence[str] = (),
 ) -> DataFrame:
     """Refresh the whole index, but hold back each facility whose load has shrunk, as a truncated backup's does."""
-    src = Sources(spark, source_dir)
-    refresh.check_request(src, refresh.JOBS)
-    run = refresh.without_broken_sites(_start(src, index_dir, DATA_TABLES, run_time, cut_off))
+    run = _start_whole(spark, source_dir, index_dir, run_time, cut_off)
     return guard.refresh_unless_shrunk(run, least_share, regardless)
 
 
@@ -186,19 +220,31 @@ def erase_patients(
     """
     if request is None and index_dir is not None:
         raise ValueError("erasing from a real index needs a request; use the erase command")
-    src = Sources(spark, source_dir)
-    refresh.check_request(src, refresh.JOBS)
-    run = _start(src, index_dir, DATA_TABLES, run_time, cut_off)
+    run = _start_whole(spark, source_dir, index_dir, run_time, cut_off)
     counts = [erasure.rows_per_facility(run.index, "stored_rows")]
-    erasure.erase(run.index, with_death_record(src) if request is None else request)
+    erasure.erase(run.index, with_death_record(run.src) if request is None else request)
     counts.append(erasure.rows_per_facility(run.index, "kept_rows"))
-    refresh.refresh(refresh.without_broken_sites(run))
+    refresh.refresh(run)
     counts.append(erasure.rows_per_facility(run.index, "final_rows"))
     erased = F.sum(F.col("stored_rows") - F.col("kept_rows")).alias("erased_rows")
     totals = (F.sum(name).alias(name) for name in ("kept_rows", "final_rows"))
     return stack(counts).fillna(0).groupBy("table_name", "location_uuid").agg(erased, *totals)
 
 
+def disclose_patient_records(
+    spark: SparkSession, source_dir: str, index_dir: str | None = None, request: DataFrame | None = None
+) -> DataFrame:
+    """Everything that the index holds on some people, for their access request or as a preview of their erasure.
+
+    ``request`` is a table of ``patient_uuid``, by default of everyone who has a death record. The rows of
+    all data tables are stacked under their ``table_name``, and a patient's own row gets a ``patient_uuid`` too.
+    """
+    run = _start(Sources(spark, source_dir), index_dir, DATA_TABLES)
+    found = run.index.rows_of_people(with_death_record(run.src) if request is None else request)
+    stacked = _labelled({**found, "patient": found["patient"].withColumn("patient_uuid", F.col("uuid"))})
+    return stacked.select(*dict.fromkeys([*INHERITED_INDEX.names, *stacked.columns]))
+
+
 def resume_stopped_refresh(spark: SparkSession, source_dir: str, stop_at: str = "patient_visit") -> DataFrame:
     """Stop a dry run midway, restart it from what is stored, and count rows and audit entries."""
     stopped = _start(Sources(spark, source_dir), None, DATA_TABLES)
@@ -218,7 +264,7 @@ def site_error_log(
     """Log the listed databases that yield no patients, and the stage at which each fails."""
     run = _start(Sources(spark, source_dir), index_dir, [], run_time, cut_off)
     run.log_missing_sites()
-    run.log_empty_sites(art_cohort(run.src, run.cut_off))
+    run.log_empty_sites(partitions_of(art_cohort(run.src, run.cut_off), "source_db"))
     return run.rows_in(run.index.error_log)
 
 
@@ -256,7 +302,7 @@ def load_past_refused_rows(
         deliver(offered, database or run.index, table, refused, run.run_time, unique_key, ("source_db", "obs_id"))
     loaded = read_table(spark, database, table, schema) if database else run.index[table].read()
     turned_away = run.rows_in(refused).select(*schema.names, F.col("reject_reason").alias("outcome"))
-    return stack([loaded.withColumn("outcome", F.lit("loaded")), turned_away])
+    return stack([loaded.withColumn("outcome", F.lit(LOADED)), turned_away])
 
 
 def upsert_pickup_changes(

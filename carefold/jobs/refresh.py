@@ -1,8 +1,8 @@
 """Refreshing the index from the landed sources.
 
-Every job computes its rows for all sites in one plan and stages them before it touches the
-index. A site that delivers nothing keeps its old rows. A job's "Finished" audit rows are
-written last and tell a restarted run to skip it; all earlier steps can safely be repeated.
+Every job computes its rows for all sites in one plan and stages them before it writes its table.
+A site that delivers nothing keeps its old rows. The jobs of a run fill one draft, which tells a
+restarted run what to skip, and which is published as one version when all have finished.
 """
 
 import logging
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from carefold.jobs.run import Run
 from carefold.operators.rows import repeat_rows
 from carefold.operators.skew import deal_out
-from carefold.operators.totals import sum_if
 from carefold.plans import facts
 from carefold.plans.people import phone_attributes
 from carefold.plans.programs import program_history
@@ -29,10 +28,13 @@ from carefold.sources.landed import Sources
 from carefold.sources.schemas import CLINICAL_TABLES, SITE_TABLES
 
 ROWS_PER_FILE = 1_000_000
+PHONES = "person_attribute"
 
 log = logging.getLogger(__name__)
 
 Extract = Callable[[Sources], DataFrame]
+Review = Callable[[Run], Run]
+"""Looks at a run whose facilities' tables are drafted, and returns it less the facilities that it withdraws."""
 
 
 def extracts(tables: Collection[str], stage: Stage = materialize) -> dict[str, Extract]:
@@ -45,7 +47,7 @@ def extracts(tables: Collection[str], stage: Stage = materialize) -> dict[str, E
     known = {
         **{kind.table: partial(facts.extract_with_copies, kind=kind, shared=shared) for kind in kinds},
         "patient_program": lambda src: program_history(src).withColumn("copies", F.lit(1)),
-        "person_attribute": lambda src: phone_attributes(src).withColumn("copies", F.lit(1)),
+        PHONES: lambda src: phone_attributes(src).withColumn("copies", F.lit(1)),
     }
     return {table: extract for table, extract in known.items() if table in tables}
 
@@ -53,20 +55,19 @@ def extracts(tables: Collection[str], stage: Stage = materialize) -> dict[str, E
 def refresh_locations(run: Run) -> None:
     """Register each site's home. Databases that are not resolved this time keep their entry."""
     homes = run.src.homes.withColumnsRenamed({"location_uuid": "uuid", "source_db": "db_name"})
-    # This audit has no rows; it only tells a restarted run that the job is done.
-    with run.audited("location"), staged(homes) as rows:
-        run.index["location"].upsert(rows, ["db_name"])
+    is_resolved = F.col("db_name").isin(list(run.src.site_locations))
+    with run.loading("location"):
+        run.index["location"].rewrite(lambda stored: stored.where(~is_resolved).unionByName(homes))
 
 
 def refresh_patients(run: Run) -> None:
     """Rebuild the roster, stage it, and replace each site's rows in the patient table."""
     run.log_transfer("patient", audit.INITIATED, dict.fromkeys(run.facilities, 0))
-    with run.audited("patient") as counts:
-        roster, skipped = run.extract_sound_sites(
-            "patient", partial(patient_roster, cut_off=run.cut_off), partial(run.index.stage, STAGED_ROSTER)
-        )
-        run.log_empty_sites(roster, skipped)
-        counts.update(roster.groupBy("location_uuid").count().collect())
+    with run.loading("patient") as load:
+        extract, stage = partial(patient_roster, cut_off=run.cut_off), partial(run.index.stage, STAGED_ROSTER)
+        roster = run.stage_extract("patient", extract, stage, load)
+        empty = {name for name, count in load.loaded.items() if not count and name not in load.failed}
+        run.log_empty_sites(run.src.site_locations.keys() - empty)
         run.index["patient"].replace(conform_patients(roster))
 
 
@@ -78,53 +79,54 @@ def quarantine(run: Run, table: str, rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _validated_load(run: Run, table: str, extract: Extract) -> Iterator[tuple[DataFrame, dict[str, int]]]:
-    """Stage and validate a table's extract; yield the sound rows and their copies per location."""
-    columns = dict.fromkeys([*run.index[table].schema.names, "location_uuid", "copies"])
-    with run.audited(table) as counts, ExitStack() as scratch:
+def validated_load(run: Run, table: str, extract: Extract) -> Iterator[tuple[DataFrame, dict[str, int]]]:
+    """A job that stages and validates a table's extract, and yields the sound rows and their copies per facility."""
+    columns = dict.fromkeys([*run.index[table].schema.names, "source_db", "location_uuid", "copies"])
+    with run.loading(table) as load, ExitStack() as scratch:
 
         def stage(new: DataFrame) -> DataFrame:
-            return scratch.enter_context(staged(new.select(*columns, F.monotonically_increasing_id().alias("row"))))
-
-        rows, _ = run.extract_sound_sites(table, extract, stage)
-        sound = quarantine(run, table, rows)
-        storable = sum_if(audit.reject_reason(table).isNull(), F.col("copies"))
-        offered = dict(rows.groupBy("location_uuid").agg(storable).collect())
-        counts.update({location: count for location, count in offered.items() if count})
-        all_rejected = dict.fromkeys(offered.keys() - counts.keys(), audit.ALL_REJECTED)
+            return scratch.enter_context(staged(new.withColumn("row", F.monotonically_increasing_id())))
+
+        rows = run.stage_extract(table, lambda src: extract(src).select(*columns), stage, load)
+        counts, rejecting = +run.per_facility(load.loaded), +run.per_facility(load.rejected)
+        all_rejected = dict.fromkeys(rejecting.keys() - counts.keys(), audit.ALL_REJECTED)
         run.log_facilities(f"{table}-rejected", table, all_rejected)
-        yield sound, counts
+        yield quarantine(run, table, rows), counts
 
 
 def refresh_facts(run: Run, table: str, extract: Extract) -> None:
     """Replace each site's pickups, visits, viral loads or programme states."""
-    with _validated_load(run, table, extract) as (rows, counts):
+    with validated_load(run, table, extract) as (rows, counts):
         # Rows are repeated only after the shuffle, in the tasks that write them.
         arranged = deal_out(rows, "location_uuid", counts, ROWS_PER_FILE, spread_by="row")
         run.index[table].replace(repeat_rows(arranged, "copies"), rebalance=False)
 
 
-def refresh_phones(run: Run) -> None:
-    """Replace the phones of each site's people.
+def superseded_people(run: Run, phones: DataFrame, facilities: Collection[str]) -> DataFrame:
+    """The ``patient_uuid`` of everyone whose stored phones give way to those that the facilities deliver.
 
-    The phone table has no site column. A refreshed site therefore supersedes the phones of
-    its patients in the index, and of everyone whose phone it delivers, patient or not.
+    The phone table has no site column. A site therefore supersedes the phones of its patients in
+    the index, and of everyone whose phone it delivers, patient or not.
     """
-    table = "person_attribute"
-    with _validated_load(run, table, extracts([table])[table]) as (rows, counts):
-        members = run.index["patient"].read(counts.keys()).selectExpr("uuid AS patient_uuid")
-        run.index[table].delete_and_insert(members.union(rows.select("patient_uuid")), rows)
+    return phones.select("patient_uuid").union(run.index["patient"].read(facilities).select("uuid"))
+
+
+def refresh_phones(run: Run) -> None:
+    """Replace the phones of each site's people. Other people's are neither shuffled nor rewritten."""
+    with validated_load(run, PHONES, extracts([PHONES])[PHONES]) as (rows, counts):
+        run.index[PHONES].delete_and_insert(superseded_people(run, rows, counts), rows)
 
 
-_INPUTS = {
+JOB_INPUTS = {
     "location": (),
     "patient": tuple(CLINICAL_TABLES),
     **{kind.table: ("person", "encounter", "obs") for kind in facts.ALL_KINDS},
     "patient_program": ("person", "patient_program", "patient_state"),
-    "person_attribute": ("person", "person_attribute"),
+    PHONES: ("person", "person_attribute"),
 }
+"""The clinical tables that each job reads."""
 
-JOBS = tuple(_INPUTS)
+JOBS = tuple(JOB_INPUTS)
 """The index tables that can be refreshed, in dependency order."""
 
 
@@ -135,7 +137,7 @@ def _in_job_order(tables: Sequence[str]) -> list[str]:
 
 
 def _inputs_of(tables: Sequence[str]) -> list[str]:
-    return sorted({*SITE_TABLES, *(source for table in _in_job_order(tables) for source in _INPUTS[table])})
+    return sorted({*SITE_TABLES, *(source for table in _in_job_order(tables) for source in JOB_INPUTS[table])})
 
 
 def check_request(src: Sources, tables: Sequence[str]) -> None:
@@ -150,20 +152,34 @@ def without_broken_sites(run: Run, tables: Sequence[str] = JOBS) -> Run:
     return run.without({locations[name] for name, _ in broken})
 
 
-def refresh(run: Run, tables: Sequence[str] = JOBS, at_once: int = CONCURRENT_JOBS) -> None:
-    """Refresh those of the tables that this run has not finished yet.
+def accept_all(run: Run) -> Run:
+    """The review that withdraws nothing."""
+    return run
+
 
-    Facilities are registered before any row names them, and phones wait for the patient table,
-    which tells them who belongs to a site. The jobs in between run side by side.
+def load_facilities(run: Run, tables: Collection[str], at_once: int = CONCURRENT_JOBS) -> None:
+    """Run side by side the jobs among ``tables`` that the draft has not finished, all but the phones'."""
+    due = set(tables) - run.loads.keys()
+    with staging(run.src.spark) as stage:
+        jobs = {"location": refresh_locations, "patient": refresh_patients}
+        for table, extract in extracts(due & set(FACT_TABLES), stage).items():
+            jobs[table] = partial(refresh_facts, table=table, extract=extract)
+        chosen = [Run.log_missing_sites, *(job for table, job in jobs.items() if table in due)]
+        map_concurrently(run.src.spark, lambda job: job(run), chosen, at_once)
+
+
+def refresh(run: Run, tables: Sequence[str] = JOBS, at_once: int = CONCURRENT_JOBS, review: Review = accept_all) -> Run:
+    """Refresh, as one version, those of the tables that this run has not finished yet, and return the finished run.
+
+    Phones come last: the patient table tells them who belongs to a site, and the ``review`` which sites load.
     """
-    due = [table for table in _in_job_order(tables) if not run.has_finished(table)]
+    tables = _in_job_order(tables)
+    due = [table for table in tables if not run.has_finished(table)]
     log.info("refreshing %s for %d sites", ", ".join(due) or "nothing", len(run.src.site_locations))
-    if "location" in due:
-        refresh_locations(run)
-    with staging(run.src.spark) as stage:
-        loads = extracts(set(due) & set(FACT_TABLES), stage)
-        jobs = [Run.log_missing_sites, *([refresh_patients] if "patient" in due else [])]
-        jobs += [partial(refresh_facts, table=table, extract=extract) for table, extract in loads.items()]
-        map_concurrently(run.src.spark, lambda job: job(run), jobs, at_once)
-    if "person_attribute" in due:
+    run = run.drafting(tables)
+    load_facilities(run, due, at_once)
+    run = review(run)
+    if PHONES in due and PHONES not in run.loads:
         refresh_phones(run)
+    run.publish()
+    return run

@@ -18,8 +18,6 @@ SENTINEL_COLUMNS = {
     "patient_program": ["data_admissao", "data_saida", "data_fim_tratamento"],
 }
 
-_NAME_REPAIR = "name_repair"
-
 
 def sentinel_to_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace the sentinel date with null in the given columns."""
@@ -34,30 +32,31 @@ def clear_sentinel_dates(index: Index) -> None:
     """
 
     def clear(table: str) -> None:
-        stored, columns = index[table], SENTINEL_COLUMNS[table]
-        stored.recover()
+        stored, columns = draft[table], SENTINEL_COLUMNS[table]
         marked = stored.read().where(f"DATE '{codes.SENTINEL_DATE}' IN ({', '.join(columns)})")
         if affected := stored.partitions_of(marked):
             stored.rewrite(lambda rows: sentinel_to_null(rows, columns), affected)
 
-    map_concurrently(index.spark, clear, SENTINEL_COLUMNS)
+    with index.change("clear-sentinel-dates") as draft:
+        map_concurrently(index.spark, clear, SENTINEL_COLUMNS)
 
 
 def repair_garbled_names(index: Index) -> DataFrame:
     """Repair the stored names that are UTF-8 read as Latin-1, and report on every stored patient.
 
-    Only the facilities that have such names are rewritten. If an earlier repair was cut short, it
-    is completed and no name is decoded again; the report then marks none as repaired.
+    Only the facilities that have such names are rewritten, and all are published together, so a
+    repair that is cut short and started again decodes no name twice.
     """
-    patients = index["patient"]
-    mended = F.col("full_name") if _NAME_REPAIR in patients.recover() else ungarble(F.col("full_name"))
-    report = materialize(
-        patients.read().select(
-            "location_uuid", "patientid", "uuid",
-            mended.alias("full_name"),
-            (~mended.eqNullSafe(F.col("full_name"))).alias("repaired"),
+    mended = ungarble(F.col("full_name"))
+    with index.change("repair-garbled-names") as draft:
+        patients = draft["patient"]
+        report = materialize(
+            patients.read().select(
+                "location_uuid", "patientid", "uuid",
+                mended.alias("full_name"),
+                (~mended.eqNullSafe(F.col("full_name"))).alias("repaired"),
+            )
         )
-    )
-    if affected := patients.partitions_of(report.where("repaired")):
-        patients.rewrite(lambda rows: rows.withColumn("full_name", mended), affected, _NAME_REPAIR)
+        if affected := patients.partitions_of(report.where("repaired")):
+            patients.rewrite(lambda rows: rows.withColumn("full_name", mended), affected)
     return report

@@ -3,45 +3,56 @@
 import logging
 import time
 import zlib
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date, datetime
-from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carefold.functions.dates import wall_clock
-from carefold.runtime.concurrency import without_failing
+from carefold.operators.totals import write_with_totals
+from carefold.runtime.concurrency import map_concurrently, without_failing
+from carefold.runtime.scratch import Stage
 from carefold.sinks import audit
 from carefold.sinks.index import Index
 from carefold.sinks.tables import Journal
+from carefold.sinks.versions import Draft, fingerprint
 from carefold.sources.landed import Sources
 
-Result = TypeVar("Result")
-
 log = logging.getLogger(__name__)
 
 
-def log_publication(table: str) -> None:
-    """Say that a table's new rows are in place."""
-    log.info("published %s", table)
+def log_progress(table: str) -> None:
+    """Say that a table's new rows have been written."""
+    log.info("wrote %s", table)
+
+
+@dataclass
+class TableLoad:
+    """What a job did with each database that it covered: rows ``loaded`` and ``rejected``, or that it ``failed``."""
+
+    loaded: dict[str, int] = field(default_factory=dict)
+    rejected: dict[str, int] = field(default_factory=dict)
+    failed: list[str] = field(default_factory=list)
+    seconds: float = 0.0
 
 
 @dataclass(frozen=True)
 class Run:
     """One refresh. Starting a run again with the same ``run_time`` and sites resumes it.
 
-    ``on_published`` is called with a table's name once its rows are in place, before the
-    table is audited. The ``withheld`` facilities load nothing.
+    Jobs write to a run that is :meth:`drafting`. ``on_written`` is called with a table's name once
+    its rows are written, before its job counts as finished. The ``withheld`` facilities load nothing.
     """
 
     src: Sources
     index: Index
     run_time: datetime
     cut_off: date
-    on_published: Callable[[str], None] = log_publication
+    on_written: Callable[[str], None] = log_progress
     withheld: frozenset[str] = frozenset()
 
     @property
@@ -57,6 +68,13 @@ class Run:
         """The sites whose home is one of the facilities."""
         return sorted(name for name, location in self.src.site_locations.items() if location in facilities)
 
+    def per_facility(self, counts: Mapping[str, int]) -> Counter[str]:
+        """The counts of some sites, added up by facility."""
+        totals = Counter()
+        for database, count in counts.items():
+            totals[self.src.site_locations[database]] += count
+        return totals
+
     def entry(self, *step: str) -> str:
         """The name under which a step of this run appends to the logs. It differs with the choice of sites."""
         selection = [] if self.src.databases is None else [f"{zlib.crc32(repr(self.src.databases).encode()):08x}"]
@@ -75,14 +93,55 @@ class Run:
         rows = audit.transfer_rows(self.src.spark, self.run_time, table, status, counts, seconds)
         self.index.transfer_log.append(self.entry(table, status), rows)
 
+    def drafting(self, work: object) -> "Run":
+        """The same run, writing to a draft of the index. It resumes one of the same ``work`` on the same landing."""
+        landing = self.src.landed and self.src.landed.state.number
+        name = self.entry("refresh", fingerprint((work, landing, self.cut_off, sorted(self.withheld))))
+        return replace(self, index=self.index.drafting(name, resumable=True))
+
+    @property
+    def draft(self) -> Draft:
+        """The version in the making."""
+        if not isinstance(self.index.state, Draft):
+            raise RuntimeError("jobs need a run that is drafting")
+        return self.index.state
+
+    @property
+    def loads(self) -> dict[str, TableLoad]:
+        """The jobs that the draft has finished, by table."""
+        return {table: TableLoad(**note) for table, note in dict(self.draft.finished).items()}
+
     @contextmanager
-    def audited(self, table: str) -> Iterator[dict[str, int]]:
-        """Time a load, and audit the counts per location that it fills in, if it succeeds."""
-        counts: dict[str, int] = {}
-        started = time.monotonic()
-        yield counts
-        self.on_published(table)
-        self.log_transfer(table, audit.FINISHED, counts, time.monotonic() - started)
+    def loading(self, table: str) -> Iterator[TableLoad]:
+        """Time a job and, if it succeeds, save its table and the figures that it fills in to the draft."""
+        draft, load, started = self.draft, TableLoad(), time.monotonic()
+        yield load
+        self.on_written(table)
+        draft.finish(table, [table], asdict(replace(load, seconds=time.monotonic() - started)))
+
+    def withdraw(self, facilities: Collection[str]) -> "Run":
+        """Take the facilities' drafted loads back, with their rejects, and return the run :meth:`without` them."""
+        run = self.without(facilities)
+        if facilities:
+            self.draft.withdraw(facilities)
+            others = ~F.col("location_uuid").isin(list(facilities))
+            self.index.rejects.as_table().rewrite(lambda rows: rows.where(others), list(map(self.entry, self.loads)))
+            if "patient" in self.loads:
+                run.log_transfer("patient", audit.INITIATED, dict.fromkeys(run._covered(self.loads["patient"]), 0))
+        return run
+
+    def _covered(self, load: TableLoad) -> dict[str, int]:
+        return {place: count for place, count in self.per_facility(load.loaded).items() if place not in self.withheld}
+
+    def publish(self) -> None:
+        """Make all drafted tables visible at once, and only then audit them as finished."""
+
+        def audit_load(table: str) -> None:
+            load = self.loads[table]
+            self.log_transfer(table, audit.FINISHED, +Counter(self._covered(load)), load.seconds)
+
+        self.draft.publish()
+        map_concurrently(self.src.spark, audit_load, self.loads)
 
     def log_failures(self, step: str, failures: Sequence[audit.Failure]) -> None:
         """Append a row per failed database to the error log."""
@@ -106,31 +165,38 @@ class Run:
         if not self.index.error_log.has(self.entry("sites")):
             self.log_failures("sites", missing_sites(self.src))
 
-    def log_empty_sites(self, patients: DataFrame, skipped: Iterable[str] = ()) -> None:
-        """Log the sites that have no row in ``patients``, except those already ``skipped``."""
-        present = {database for (database,) in patients.select("source_db").distinct().collect()}
+    def log_empty_sites(self, present: Iterable[str]) -> None:
+        """Log the sites that have no patients: all but those ``present``."""
         locations = self.src.site_locations
-        empty = sorted(locations.keys() - present - set(skipped))
+        empty = sorted(locations.keys() - set(present))
         self.log_failures("empty", [audit.without_patients(name, locations[name]) for name in empty])
 
-    def extract_sound_sites(
-        self, table: str, extract: Callable[[Sources], DataFrame], stage: Callable[[DataFrame], Result]
-    ) -> tuple[Result, list[str]]:
+    def stage_extract(
+        self, table: str, extract: Callable[[Sources], DataFrame], stage: Stage, load: TableLoad
+    ) -> DataFrame:
         """Stage an extract of all sites in one job, leaving out and logging any that make it fail.
 
-        Erased people's rows count as never extracted. Returns what ``stage`` returns, and the databases left out.
+        The ``load`` gets each site's figures, which are counted as the rows are written. A row
+        stands for its ``copies``, if it has that column. Erased people's rows count as never extracted.
         """
+        databases = self.databases_at(self.facilities)
 
         def extract_of(chosen: Sequence[str]) -> DataFrame:
-            databases = self.databases_at(chosen)
-            src = self.src if len(databases) == len(self.src.site_locations) else self.src.only(databases)
+            wanted = self.databases_at(chosen)
+            src = self.src if len(wanted) == len(self.src.site_locations) else self.src.only(wanted)
             return self.index.without_erased(extract(src))
 
-        staged, failed = without_failing(
-            self.src.spark, lambda chosen: stage(extract_of(chosen)), lambda one: extract_of([one]), self.facilities
-        )
+        def write(chosen: Sequence[str]) -> tuple[DataFrame, list[dict[str, int]]]:
+            rows, is_sound = extract_of(chosen), audit.reject_reason(table).isNull()
+            copies = F.col("copies") if "copies" in rows.columns else F.lit(1)
+            amounts = F.when(is_sound, copies), F.when(~is_sound, copies)
+            return write_with_totals(rows, stage, "source_db", databases, *amounts)
+
+        written, failed = without_failing(self.src.spark, write, lambda one: extract_of([one]), self.facilities)
+        staged, (load.loaded, load.rejected) = written
+        load.failed = self.databases_at(failed)
         self.log_facilities(table, table, failed)
-        return staged, self.databases_at(self.withheld.union(failed))
+        return staged
 
 
 def missing_sites(src: Sources) -> list[audit.Failure]:
@@ -140,7 +206,7 @@ def missing_sites(src: Sources) -> list[audit.Failure]:
     failures = []
     for name in sorted(set(src.databases or listed) - src.site_locations.keys()):
         if name not in listed:
-            failures.append(audit.unreachable(name, "The database is not in the site list"))
+            failures.append(audit.unreachable(name, "The database is not among the landed ones"))
         elif not listed[name]:
             failures.append(audit.unreachable(name, "The database has delivered nothing"))
         else:

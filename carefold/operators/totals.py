@@ -1,12 +1,15 @@
-"""Subtotals for reports."""
+"""Subtotals for reports, and totals that are taken while rows are written."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 ALL = "ALL"
 
+OBSERVED_VALUES = 256
+"""The most values of a key whose totals are observed. Each costs a comparison per row and amount."""
+
 
 def with_subtotals(details: DataFrame, summed: Sequence[str], *merges: Column, by: Sequence[str] = ()) -> DataFrame:
     """Merge ``details`` for every subset of the ``summed`` text columns, the others reading ``ALL``.
@@ -27,3 +30,26 @@ def sums(*names: str) -> list[Column]:
 def sum_if(condition: Column, value: Column) -> Column:
     """The sum of ``value`` over the rows that meet the condition; 0 if none does."""
     return F.sum(F.when(condition, value).otherwise(0))
+
+
+def write_with_totals(
+    rows: DataFrame, write: Callable[[DataFrame], DataFrame], key: str, values: Sequence[str], *amounts: Column
+) -> tuple[DataFrame, list[dict[str, int]]]:
+    """Store ``rows``, and return their scan and, for each of the ``amounts``, its sum under each of a key's ``values``.
+
+    The tasks that write the rows also add them up, and Spark counts a repeated task only once. So
+    nothing is read again, unless the values are more than ``OBSERVED_VALUES``.
+    """
+    names = [f"_amount_{number}" for number in range(len(amounts))]
+    if not 0 < len(values) <= OBSERVED_VALUES:
+        stored = write(rows)
+        found = {value: totals for value, *totals in stored.groupBy(key).agg(*map(F.sum, amounts)).collect()}
+        summed = [[found[value][number] if value in found else 0 for value in values] for number in range(len(names))]
+    else:
+        observation = Observation()
+        columns = dict(zip(names, amounts, strict=True), _place=F.array_position(F.lit(list(values)), F.col(key)))
+        per_value = ", ".join(f"sum(if(_place = {place + 1}, {{0}}, 0))" for place in range(len(values)))
+        arrays = (F.expr(f"array({per_value.format(name)})").alias(name) for name in names)
+        stored = write(rows.withColumns(columns).observe(observation, *arrays).drop(*columns))
+        summed = [observation.get[name] for name in names]
+    return stored, [{value: total or 0 for value, total in zip(values, totals, strict=True)} for totals in summed]

@@ -6,6 +6,7 @@ at the site's home, for a live person. Facts know no cut-off and no cohort.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 from operator import or_
 from threading import Lock
@@ -15,9 +16,11 @@ from pyspark.sql import functions as F
 
 from carefold import codes
 from carefold.functions.clinical import result_type, result_value
+from carefold.functions.dates import wall_clock
 from carefold.functions.text import label
 from carefold.keys import ENCOUNTER, PATIENT
-from carefold.operators.rows import live
+from carefold.operators.pruning import bloom_filtered
+from carefold.operators.rows import live, stack
 from carefold.operators.skew import divided_join
 from carefold.plans.people import live_people
 from carefold.runtime.scratch import Stage, materialize
@@ -118,6 +121,18 @@ def home_facts(src: Sources, *kinds: FactKind) -> DataFrame:
     return encounter_facts(src.at_home(src["encounter"]), src["obs"], *kinds)
 
 
+def home_facts_between(src: Sources, start: date, end: date, *kinds: FactKind, stage: Stage = materialize) -> DataFrame:
+    """The :func:`home_facts` from ``start`` up to, but not on, ``end``.
+
+    Only its encounter dates a fact, so no filter on the observations can tell those of the period.
+    A Bloom filter of the period's encounters drops nearly all others before they are shuffled.
+    """
+    time = F.col("encounter_datetime")
+    in_period = src.at_home(src["encounter"]).where((time >= wall_clock(start)) & (time < wall_clock(end)))
+    encounters = stage(live(in_period).where(has_type(*kinds)))
+    return encounter_facts(encounters, bloom_filtered(src["obs"], encounters.select(ENCOUNTER)), *kinds)
+
+
 def with_patient_uuid(src: Sources, facts: DataFrame) -> DataFrame:
     """The facts of live people, with ``patient_uuid`` and their site's ``location_uuid``."""
     return src.tag_site(src.join_by_patient(facts, live_people(src), spread_by="obs_id"))
@@ -162,6 +177,20 @@ def extract(src: Sources, kind: FactKind) -> DataFrame:
     return as_extract(src, home_facts(src, kind), kind)
 
 
+def period_extract(src: Sources, start: date, end: date) -> DataFrame:
+    """The rows that each kind's :func:`extract` has in one period, stacked under their ``table_name``."""
+    in_period = materialize(home_facts_between(src, start, end, *ALL_KINDS))
+    return stack(
+        as_extract(src, in_period.where(has_concept(kind)), kind)
+        .withColumnRenamed(kind.day_column, "fact_date")
+        .withColumn("table_name", F.lit(kind.table))
+        for kind in ALL_KINDS
+    ).select(
+        "table_name", "source_db", "obs_id", "patient_id", "fact_date", "next_scheduled",
+        "uuid", "patient_uuid", "location_uuid", *VIRAL_LOAD.value_columns,
+    )
+
+
 class SharedFacts:
     """The :func:`encounter_facts` of some kinds, joined and stored once for all jobs that ask."""
 

@@ -9,7 +9,7 @@ from carefold import codes
 from carefold.defaults import CUT_OFF, HOSPITALS
 from carefold.functions.dates import months_later
 from carefold.plans import cohort, facts, lookups, people, programs, roster
-from carefold.sinks.index import Index, stored_rows
+from carefold.sinks.index import Index, inherited_rows
 from carefold.sources.landed import Sources
 
 
@@ -74,6 +74,11 @@ def viral_loads(spark: SparkSession, source_dir: str) -> DataFrame:
     return facts.extract(Sources(spark, source_dir), facts.VIRAL_LOAD)
 
 
+def period_facts(spark: SparkSession, source_dir: str, cut_off: date = CUT_OFF, months: int = 3) -> DataFrame:
+    """The pickups, visits and viral loads of the months before the cut-off, as a quarterly return lists them."""
+    return facts.period_extract(Sources(spark, source_dir), months_later(cut_off, -months), cut_off)
+
+
 def ordered_program_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every state of every treatment enrolment, ranked by patient and newest enrolment."""
     return programs.order_program_history(programs.program_history(Sources(spark, source_dir)))
@@ -92,7 +97,9 @@ def patients_at_site(
 
 
 def _look_up(src: Sources, index_dir: str | None, table: str, request: DataFrame) -> DataFrame:
-    return lookups.rows_for_patients(table, stored_rows(src, index_dir, table), request)
+    if index_dir is None:
+        return lookups.rows_for_patients(table, inherited_rows(src["old_index"], table), request)
+    return Index(src.spark, index_dir).rows_of_people(request, [table])[table].select(lookups.SHOWN[table])
 
 
 def pickups_for_patients(spark: SparkSession, source_dir: str, index_dir: str | None = None) -> DataFrame:

@@ -11,28 +11,27 @@ from carefold.plans.facts import ALL_KINDS
 from carefold.quality import drift, entry, integrity, patients
 from carefold.runtime.folders import Folder
 from carefold.runtime.scratch import scratch_path, write_and_read
-from carefold.sinks.index import stored_rows
-from carefold.sinks.schemas import FACT_TABLES
+from carefold.sinks.index import stored_tables
+from carefold.sinks.schemas import FACILITY_TABLES, FACT_TABLES
 from carefold.sources.landed import Sources
 
 
 def reconcile_index(spark: SparkSession, source_dir: str, index_dir: str | None = None) -> DataFrame:
     """How far the stored index has drifted from the sites: missing, stale, changed and repeated facts."""
     src = Sources(spark, source_dir)
-    return drift.reconcile(src, {kind.table: stored_rows(src, index_dir, kind.table) for kind in ALL_KINDS})
+    return drift.reconcile(src, stored_tables(src, index_dir, [kind.table for kind in ALL_KINDS]))
 
 
 def refresh_preview(spark: SparkSession, source_dir: str, index_dir: str | None = None) -> DataFrame:
     """Each facility's stored, new and rejected fact rows, to catch a truncated backup before it is loaded."""
     src = Sources(spark, source_dir)
-    return drift.refresh_preview(src, {table: stored_rows(src, index_dir, table) for table in FACT_TABLES})
+    return drift.refresh_preview(src, stored_tables(src, index_dir, FACT_TABLES))
 
 
 def facts_without_patient(spark: SparkSession, source_dir: str, index_dir: str | None = None) -> DataFrame:
     """How many of the index's facts belong to nobody in its patient table."""
-    src = Sources(spark, source_dir)
-    facts = {table: stored_rows(src, index_dir, table) for table in FACT_TABLES}
-    return drift.facts_without_patient(facts, stored_rows(src, index_dir, "patient"))
+    stored = stored_tables(Sources(spark, source_dir), index_dir, FACILITY_TABLES)
+    return drift.facts_without_patient({table: stored[table] for table in FACT_TABLES}, stored["patient"])
 
 
 def silent_services(spark: SparkSession, source_dir: str, cut_off: date = CUT_OFF) -> DataFrame:

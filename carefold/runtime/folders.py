@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from dataclasses import dataclass
 from datetime import datetime
+from fnmatch import fnmatchcase
 from functools import cached_property
+from threading import Lock
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# A local disk lets a rename replace a file, so threads take turns at looking and renaming.
+_CREATING = Lock()
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -26,6 +32,11 @@ class Folder:
         """The last part of the path."""
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @property
+    def as_pattern(self) -> str:
+        """The path with the characters escaped that Spark's readers would take for a pattern."""
+        return "".join(f"\\{character}" if character in "*?[]{}\\" else character for character in self.path)
+
     @cached_property
     def _location(self) -> JavaObject:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -45,6 +56,32 @@ class Folder:
         children = self._file_system.listStatus(self._location)
         return sorted(child.getPath().getName() for child in children)
 
+    def glob(self, pattern: str) -> list[Folder]:
+        """The direct children whose names fit a pattern such as ``*.json``."""
+        return [self / name for name in self.names() if fnmatchcase(name, pattern)]
+
+    def holds(self, pattern: str) -> bool:
+        """Whether any path below the folder fits a pattern such as ``*/_temporary``."""
+        return bool(self._file_system.globStatus(Folder(self.spark, f"{self.as_pattern}/{pattern}")._location))
+
+    def read_text(self) -> str:
+        """The contents of the small file at the path."""
+        with closing(self._file_system.open(self._location)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_new(self, text: str) -> None:
+        """Put a small file at the path, where it appears whole. Raises ``FileExistsError`` if there is one."""
+        workplace = OwnFolder(Folder(self.spark, self.path.rpartition("/")[0]), "_writing")
+        try:
+            with closing(self._file_system.create((workplace / self.name)._location)) as stream:
+                stream.write(text.encode())
+            with _CREATING:
+                if self.exists():
+                    raise FileExistsError(self.path)
+                (workplace / self.name).move_to(self)
+        finally:
+            workplace.remove()
+
     def modified_at(self) -> datetime:
         """When the path was last written."""
         return datetime.fromtimestamp(self._file_system.getFileStatus(self._location).getModificationTime() / 1000)

@@ -18,6 +18,8 @@ from carefold.sinks.schemas import ERROR_LOG, REJECTS, TRANSFER_LOG, index_schem
 INITIATED = "Initiated"
 FINISHED = "Finished"
 FAILED = "Failed"
+UNCHANGED = "Unchanged"
+TAKEN_BACK = "Taken back"
 PROCESS_TYPES = {
     "patient": "Fetch Patients",
     "drug_pickup": "Fetch drug info",
@@ -33,6 +35,8 @@ NO_LOCATION = "Unable to get location info from table Location, aborting"
 NO_PATIENTS = "Unknown"
 CHECKING_KEYS = "Check source keys"
 CHECKING_SIZES = "Check load sizes"
+CHECKING_CHANGES = "Check for changes"
+TAKING_BACK = "Take back load"
 ALL_REJECTED = "All rows were rejected"
 
 
@@ -100,6 +104,14 @@ def transfer_rows(
     return literal_rows(spark, rows, TRANSFER_LOG.ddl)
 
 
+def facility_rows(
+    spark: SparkSession, run_time: datetime, process_type: str, status: str, facilities: Iterable[str], remark: str = ""
+) -> DataFrame:
+    """Rows for ``data_transfer_logs`` that concern all tables of each facility, and count no loaded rows."""
+    rows = [(run_time, process_type, 0, status, remark, "", location, None) for location in facilities]
+    return literal_rows(spark, rows, TRANSFER_LOG.ddl)
+
+
 def reject_reason(table: str, text_limits: Mapping[str, int] | None = None) -> Column:
     """Why a row cannot be stored: a missing key, or text beyond a column's limit. Null for a sound row."""
     missing = {f"missing {name}": F.isnull(name) for name in index_schema(table).required}

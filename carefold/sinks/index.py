@@ -1,25 +1,31 @@
-"""The central patient index: data tables partitioned by facility, and their audit trail."""
+"""The central patient index: versioned data tables, partitioned by facility, and their audit trail."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carefold.operators.pruning import matching_rows
 from carefold.runtime.concurrency import map_concurrently
 from carefold.runtime.folders import Folder
-from carefold.runtime.scratch import scratch_path
+from carefold.runtime.scratch import materialize, scratch_path
 from carefold.sinks.schemas import (
     CHANGE_MARKS,
     DATA_TABLES,
     ERASURES,
     ERROR_LOG,
-    FACT_TABLES,
+    PERSON_COLUMNS,
+    REFUSED,
     REJECTS,
+    SITE_STATES,
     STAGING_TABLES,
     TRANSFER_LOG,
+    WORKLOAD_LOG,
     index_schema,
 )
 from carefold.sinks.tables import Journal, PartitionedTable, StagingTable, conform
+from carefold.sinks.versioned import VersionedTable
+from carefold.sinks.versions import Store
 from carefold.sources.landed import Sources
 
 
@@ -38,37 +44,60 @@ def _person_of(rows: DataFrame) -> Column:
     return F.expr("if(table_name = 'patient', uuid, patient_uuid)") if is_stacked else F.col("patient_uuid")
 
 
-class Index:
-    """The index under ``root``; without one, a trial index in the cluster's scratch folder."""
+class Index(Store):
+    """The index under ``root``; without one, a trial index in the cluster's scratch folder.
+
+    To read several tables that belong together, take them from one :meth:`at`. The logs have no
+    versions: they also tell of loads that were taken back.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
-        self.spark = spark
-        self.root = Folder(spark, root or scratch_path(spark, "index"))
+        super().__init__(Folder(spark, root or scratch_path(spark, "index")))
         self.transfer_log = Journal(self.root / "data_transfer_logs", TRANSFER_LOG)
         self.error_log = Journal(self.root / "error_logs", ERROR_LOG)
+        self.workload_log = Journal(self.root / "workload_logs", WORKLOAD_LOG)
         self.rejects = Journal(self.root / "rejects", REJECTS)
-        self.change_marks = Journal(self.root / "change_marks", CHANGE_MARKS)
         self.erasures = Journal(self.root / "erasures", ERASURES)
 
-    def __getitem__(self, table: str) -> PartitionedTable:
+    def __getitem__(self, table: str) -> VersionedTable:
         schema = index_schema(table)
         by_site = "location_uuid" if "location_uuid" in schema.types else None
-        return PartitionedTable(self.root / table, schema, by_site)
+        return VersionedTable(self.root / table, self.state, schema, by_site, PERSON_COLUMNS.get(table))
+
+    @property
+    def change_marks(self) -> VersionedTable:
+        """How far each database's changes have been merged."""
+        return VersionedTable(self.root / "change_marks", self.state, CHANGE_MARKS, "location_uuid")
+
+    @property
+    def site_states(self) -> VersionedTable:
+        """What each site's sources held when a refresh of changed sites last loaded them."""
+        return VersionedTable(self.root / "site_states", self.state, SITE_STATES)
+
+    def rows_of_people(self, request: DataFrame, tables: Sequence[str] = DATA_TABLES) -> dict[str, DataFrame]:
+        """Each table's rows, at any facility and from one version, of the ``patient_uuid`` values in ``request``.
+
+        Files are sorted by person and carry Bloom filters, so a request for a few people reads few
+        row groups. Asking for someone twice does not repeat their rows.
+        """
+        index = self.pinned()
+        people = materialize(request.selectExpr("CAST(patient_uuid AS string)").dropna().distinct())
+        return {table: matching_rows(index[table].read(), people.toDF(PERSON_COLUMNS[table])) for table in tables}
 
     def stage(self, name: str, rows: DataFrame) -> DataFrame:
         """Rewrite a staging table and return a scan of it."""
         return StagingTable(self.root / name).overwrite(rows)
 
     def refused(self, table: str) -> Journal:
-        """The whole rows that a fact table with a unique key has turned away."""
-        return Journal(self.root / f"refused_{table}", REJECTS.plus(**index_schema(table).types))
+        """The whole rows that a data table has turned away by its own rules."""
+        return Journal(self.root / f"refused_{table}", REFUSED.plus(**index_schema(table).types))
 
     def tables_of_people(self) -> list[PartitionedTable]:
-        """Every stored table whose rows belong to a person: data, staging and rejects."""
-        data = [self[table] for table in DATA_TABLES]
+        """Every folder of rows that belong to a person: all loads of the data tables, staging and rejects."""
+        data = [load for table in DATA_TABLES for load in self[table].loads()]
         staged = [StagingTable(self.root / name) for name in STAGING_TABLES]
-        rejected = [journal.as_table() for journal in (self.rejects, *map(self.refused, FACT_TABLES))]
-        return [table for table in (*data, *staged, *rejected) if table.exists() and table.schema.names]
+        rejected = [journal.as_table() for journal in (self.rejects, *map(self.refused, DATA_TABLES))]
+        return [table for table in (*data, *staged, *rejected) if table.folder.exists()]
 
     def without_erased(self, rows: DataFrame) -> DataFrame:
         """``rows`` less those of erased people. Every load passes through here."""
@@ -83,11 +112,18 @@ class Index:
         return rows.join(erased, _person_of(rows) == F.col("erased_uuid"), how)
 
     def inherit(self, old_index: DataFrame, tables: Sequence[str]) -> None:
-        """Start those of the tables that do not exist yet from the export of an earlier index."""
-        missing = [table for table in tables if not self[table].exists()]
-        map_concurrently(self.spark, lambda table: self[table].replace(inherited_rows(old_index, table)), missing)
+        """Start those of the tables that do not exist yet from the export of an earlier index, as one version."""
+        with self.change("inherit") as index:
+
+            def start(table: str) -> None:
+                index[table].replace(self.without_erased(inherited_rows(old_index, table)))
+
+            map_concurrently(self.spark, start, [table for table in tables if not index[table].exists()])
 
 
-def stored_rows(src: Sources, index_dir: str | None, table: str) -> DataFrame:
-    """A table of the index at ``index_dir`` or, without one, of the inherited index."""
-    return Index(src.spark, index_dir)[table].read() if index_dir else inherited_rows(src["old_index"], table)
+def stored_tables(src: Sources, index_dir: str | None, tables: Sequence[str]) -> dict[str, DataFrame]:
+    """Tables of one version of the index at ``index_dir`` or, without one, of the inherited index."""
+    if index_dir is None:
+        return {table: inherited_rows(src["old_index"], table) for table in tables}
+    index = Index(src.spark, index_dir).at()
+    return {table: index[table].read() for table in tables}

@@ -40,7 +40,9 @@ INDEX_TABLES = {
 }
 
 FACT_TABLES = ("drug_pickup", "patient_visit", "viral_load", "patient_program")
-DATA_TABLES = ("patient", *FACT_TABLES, "person_attribute")
+FACILITY_TABLES = ("patient", *FACT_TABLES)
+DATA_TABLES = (*FACILITY_TABLES, "person_attribute")
+PERSON_COLUMNS = {**dict.fromkeys(DATA_TABLES, "patient_uuid"), "patient": "uuid"}
 STAGED_ROSTER, STAGED_TEXT_ROSTER = STAGING_TABLES = ("temp_patients", "temp_patients_text")
 
 _LOG_ENTRY = Schema.of(
@@ -53,9 +55,18 @@ REJECTS = Schema.of(
     process_date="timestamp_ntz", table_name="string", location_uuid="string",
     patient_uuid="string", uuid="string", reject_reason="string",
 )
+REFUSED = REJECTS.plus(delivered="string")
+WORKLOAD_LOG = Schema.of(
+    source_db="string", table_name="string", location_uuid="string", process_date="timestamp_ntz",
+    source_rows="bigint", source_bytes="bigint", loaded_rows="bigint", rejected_rows="bigint",
+)
 ERASURES = Schema.of("patient_uuid", patient_uuid="string")
 CHANGE_MARKS = Schema.of(
-    table_name="string", source_db="string", applied_from="timestamp_ntz", applied_to="timestamp_ntz"
+    source_db="string", location_uuid="string", applied_from="timestamp_ntz", applied_to="timestamp_ntz"
+)
+SITE_STATES = Schema.of(
+    source_db="string", location_uuid="string", cut_off="date", digests="map<string, string>",
+    landed_as="string", stored_as="string",
 )
 
 

@@ -4,20 +4,25 @@ Both are plain Hive-style folders that any Parquet reader understands, and both
 writer at a time.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from carefold.operators.rows import literal_rows
 from carefold.runtime.folders import Folder, OwnFolder
-from carefold.runtime.scratch import staged, write_and_read
+from carefold.runtime.scratch import write_and_read
 from carefold.sources.schemas import Schema
 
 Partitions = Collection[str | None]
 
-_WHOLE = "part"
+WHOLE = "part"
+"""The one partition of a table that has no partition column."""
+
+ROW_GROUP_ROWS = 1 << 17
+"""The most rows that a lookup in a clustered table has to read for one that it wants."""
+
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _IN_HEX = "__"
 _EMPTIED = "_emptied"
@@ -58,6 +63,23 @@ def partition_folders(table: Folder, column: str) -> dict[str | None, Folder]:
     return {value_of(folder): table / folder for folder in table.names() if folder.startswith(f"{column}=")}
 
 
+def partitions_of(rows: DataFrame, partition_by: str | None) -> Partitions:
+    """The partitions that ``rows`` belong to."""
+    if partition_by is None:
+        return set() if rows.isEmpty() else {WHOLE}
+    return {value for (value,) in rows.select(partition_by).distinct().collect()}
+
+
+def skipping_options(column: str) -> dict[str, str | int]:
+    """Writer options for small row groups, each with a Bloom filter of ``column`` sized to its values."""
+    return {
+        "parquet.block.row.count.limit": ROW_GROUP_ROWS,
+        f"parquet.bloom.filter.enabled#{column}": "true",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        "parquet.bloom.filter.max.bytes": 2 * ROW_GROUP_ROWS,
+    }
+
+
 def _scan(folder: Folder, schema: Schema) -> DataFrame:
     if not folder.exists():
         return literal_rows(folder.spark, [], schema.ddl)
@@ -69,17 +91,21 @@ class PartitionedTable:
 
     ``partition_by`` is a text column with few values, such as the site. Without one the whole
     table is one partition. Either way a partition is written by as many tasks as its size needs.
+    Files are sorted by ``cluster_by``, if given, so that a search for some of its values skips the rest.
     """
 
-    def __init__(self, folder: Folder, schema: Schema, partition_by: str | None = None) -> None:
+    def __init__(
+        self, folder: Folder, schema: Schema, partition_by: str | None = None, cluster_by: str | None = None
+    ) -> None:
         self.folder = folder
         self.schema = schema
         self.partition_by = partition_by
+        self.cluster_by = cluster_by
         self._pending = folder / "_pending"
 
     def exists(self) -> bool:
         """Whether any partition has been published."""
-        return bool(self._stored_partitions() or self._unfinished_rewrites())
+        return bool(self.stored_partitions() or self._unfinished_rewrites())
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """All rows, or those of some partitions. A table that does not exist yet is empty."""
@@ -95,9 +121,15 @@ class PartitionedTable:
 
     def partitions_of(self, rows: DataFrame) -> Partitions:
         """The partitions that ``rows`` belong to."""
-        if self.partition_by is None:
-            return set() if rows.isEmpty() else {_WHOLE}
-        return {value for (value,) in rows.select(self.partition_by).distinct().collect()}
+        return partitions_of(rows, self.partition_by)
+
+    def stored_partitions(self) -> dict[str | None, Folder]:
+        """The folder of each partition."""
+        return partition_folders(self.folder, self.partition_by or WHOLE)
+
+    def fill(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Write the first rows of a table that nobody reads yet."""
+        self._writer(rows, rebalance).mode("append").parquet(self.folder.path)
 
     def replace(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Replace the partitions that ``rows`` belong to and leave the others untouched.
@@ -109,15 +141,7 @@ class PartitionedTable:
         self.recover()
         self._publish(rows, rebalance)
 
-    def clear(self, partitions: Partitions) -> None:
-        """Replace the given partitions with no rows."""
-        if partitions:
-            self.recover()
-            self._empty(partitions)
-
-    def rewrite(
-        self, change: Callable[[DataFrame], DataFrame], partitions: Partitions | None = None, purpose: str = "rewrite"
-    ) -> None:
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], partitions: Partitions | None = None) -> None:
         """Replace the stored rows, or those of some partitions, with ``change`` applied to them.
 
         These rows exist nowhere else, so the result is first written to a folder that readers
@@ -125,90 +149,69 @@ class PartitionedTable:
         folders are being swapped, the next write completes the change from there.
         """
         self.recover()
-        stored = self._stored_partitions()
+        stored = self.stored_partitions()
         changed = change(self.read(partitions))
         if not stored:
             self._publish(changed)
             return
-        copy = OwnFolder(self._pending, purpose)
-        self._write(changed, copy, rebalance=True)
+        copy = OwnFolder(self._pending, "rewrite")
+        self._table_at(copy).fill(changed)
         in_scope = stored.keys() if partitions is None else stored.keys() & set(partitions)
-        for value in in_scope - self._table_at(copy)._stored_partitions().keys():
+        for value in in_scope - self._table_at(copy).stored_partitions().keys():
             (copy / _EMPTIED / stored[value].name).create()
         copy.mark(_READY)
         self._complete(copy)
         copy.unmark(_READY)
         copy.remove()
 
-    def recover(self) -> set[str]:
-        """Complete the rewrites that were cut short, and return their purposes. Every write starts with this."""
-        unfinished = self._unfinished_rewrites()
-        for copy in unfinished:
+    def recover(self) -> None:
+        """Complete the rewrites that were cut short. Every write starts with this."""
+        for copy in self._unfinished_rewrites():
             self._complete(copy)
             copy.mark(_PUBLISHED)
-        return {copy.name.rpartition("-")[0] for copy in unfinished}
 
     def leftovers(self) -> list["PartitionedTable"]:
         """The copies that rewrites left behind when their application died."""
         copies = (self._table_at(self._pending / name) for name in self._pending.names())
         return [copy for copy in copies if copy.exists()]
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add ``rows``, one per key, in place of the stored rows with the same ``keys``.
-
-        The keys include the partition column, and only the partitions concerned are rewritten.
-        ``rows`` is read more than once, so pass a result that is already computed.
-        """
-        self._exchange(rows, keys, rows)
-
-    def delete_and_insert(self, doomed: DataFrame, rows: DataFrame) -> None:
-        """Delete the stored rows that equal a row of ``doomed`` in all its columns, and add ``rows``.
-
-        ``doomed`` has the partition column, and covers every partition that ``rows`` belong to.
-        """
-        with staged(doomed.distinct()) as keys:
-            self._exchange(keys, keys.columns, rows)
-
-    def _exchange(self, doomed: DataFrame, keys: Sequence[str], rows: DataFrame) -> None:
-        def exchanged(stored: DataFrame) -> DataFrame:
-            return stored.join(doomed, list(keys), "left_anti").unionByName(conform(rows, self.schema))
-
-        if touched := self.partitions_of(doomed):
-            self.rewrite(exchanged, touched)
+    def has_unfinished_files(self) -> bool:
+        """Whether Spark's own working folders are still there, as after a write that was killed."""
+        return self.folder.holds("{_temporary,.spark-staging-*,*/_temporary,_pending/*/_temporary}")
 
     def _table_at(self, folder: Folder) -> "PartitionedTable":
-        return PartitionedTable(folder, self.schema, self.partition_by)
+        return PartitionedTable(folder, self.schema, self.partition_by, self.cluster_by)
 
     def _complete(self, copy: Folder) -> None:
         """The copy is already arranged by partition, so publishing it shuffles nothing."""
         self._publish(self._table_at(copy).read(), False)
-        self._empty(partition_folders(copy / _EMPTIED, self.partition_by or _WHOLE))
+        self._empty(partition_folders(copy / _EMPTIED, self.partition_by or WHOLE))
 
     def _empty(self, partitions: Partitions) -> None:
-        for value, folder in self._stored_partitions().items():
+        for value, folder in self.stored_partitions().items():
             if value in partitions:
-                nothing = literal_rows(self.folder.spark, [], self.schema.without(self.partition_by or _WHOLE).ddl)
+                nothing = literal_rows(self.folder.spark, [], self.schema.without(self.partition_by or WHOLE).ddl)
                 nothing.write.mode("overwrite").parquet(folder.path)
 
     def _publish(self, rows: DataFrame, rebalance: bool = True) -> None:
-        self._write(rows, self.folder, rebalance)
+        writer = self._writer(rows, rebalance).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.folder.path)
 
-    def _write(self, rows: DataFrame, folder: Folder, rebalance: bool) -> None:
-        column = self.partition_by or _WHOLE
-        value = to_folder_name(F.col(column)) if self.partition_by else F.lit(_WHOLE)
+    def _writer(self, rows: DataFrame, rebalance: bool) -> DataFrameWriter:
+        column = self.partition_by or WHOLE
+        value = to_folder_name(F.col(column)) if self.partition_by else F.lit(WHOLE)
         rows = conform(rows, self.schema).withColumn(column, value)
         if rebalance:
             rows = rows.hint("rebalance", column) if self.partition_by else rows.hint("rebalance")
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(column).parquet(folder.path)
+        if self.cluster_by is None:
+            return rows.write.partitionBy(column)
+        clustered = rows.sortWithinPartitions(column, self.cluster_by)
+        return clustered.write.partitionBy(column).options(**skipping_options(self.cluster_by))
 
     def _unfinished_rewrites(self) -> list[Folder]:
         copies = (self._pending / name for name in self._pending.names())
         return [copy for copy in copies if (copy / _READY).exists() and not (copy / _PUBLISHED).exists()]
 
-    def _stored_partitions(self) -> dict[str | None, Folder]:
-        return partition_folders(self.folder, self.partition_by or _WHOLE)
-
 
 class StagingTable(PartitionedTable):
     """A table of one partition that takes its columns from the rows last staged in it."""
@@ -216,7 +219,7 @@ class StagingTable(PartitionedTable):
     def __init__(self, folder: Folder) -> None:
         super().__init__(folder, Schema({}))
         # While a rewrite is being published, only its copy is sure to have files.
-        parts = (place / f"{_WHOLE}={_WHOLE}" for place in (*self._unfinished_rewrites(), folder))
+        parts = (place / f"{WHOLE}={WHOLE}" for place in (*self._unfinished_rewrites(), folder))
         if filled := [part for part in parts if any(name.endswith(".parquet") for name in part.names())]:
             self.schema = Schema(dict(folder.spark.read.parquet(filled[0].path).dtypes))
 
@@ -225,7 +228,7 @@ class StagingTable(PartitionedTable):
         if self.schema.names:
             self.recover()
         self.schema = Schema(dict(rows.dtypes))
-        return write_and_read(rows, (self.folder / f"{_WHOLE}={_WHOLE}").path)
+        return write_and_read(rows, (self.folder / f"{WHOLE}={WHOLE}").path)
 
 
 class Journal:

@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from carefold.keys import LOCATION, PATIENT
 from carefold.operators.skew import below_broadcast_threshold, broadcast_if_local, hot_keys, local_if_small, salted_join
 from carefold.runtime.concurrency import SPARK_ERRORS, map_concurrently, without_failing
-from carefold.sources.schemas import SOURCE_TABLES
+from carefold.runtime.folders import Folder
+from carefold.sinks.versioned import VersionedTable
+from carefold.sinks.versions import Store, fingerprint
+from carefold.sources.schemas import LANDED_TABLES, SOURCE_TABLES
 from carefold.sources.sites import default_locations
 
 CATALOG = "catalog:"
@@ -33,14 +36,29 @@ def table_path(root: str, table: str) -> str:
     return f"{root}/{table}.parquet"
 
 
+class LandedTables(Store):
+    """A folder that landing has filled: the source tables, with a partition for each database."""
+
+    def __getitem__(self, table: str) -> VersionedTable:
+        if table not in LANDED_TABLES:
+            raise ValueError(f"unknown source table {table!r}; choose from {', '.join(LANDED_TABLES)}")
+        return VersionedTable(self.root / table, self.state, LANDED_TABLES[table], "source_db")
+
+
 class Sources:
-    """The source tables of one folder or ``CATALOG`` database, optionally narrowed to some clinics."""
+    """The source tables of one folder or ``CATALOG`` database, optionally narrowed to some clinics.
+
+    A folder holds :class:`LandedTables`, which are all read as of the version that is the latest
+    now, or plain Parquet tables.
+    """
 
     def __init__(self, spark: SparkSession, root: str, databases: Iterable[str] | None = None) -> None:
         self.spark = spark
         self.root = root
         self.databases = None if databases is None else sorted(set(databases))
+        self.landed = None if root.startswith(CATALOG) else LandedTables(Folder(spark, root)).at()
         self._scans: dict[str, DataFrame] = {}
+        self._given: dict[str, DataFrame] = {}
         # Jobs that run side by side share one listing of each table and one search for hot keys.
         self._once = RLock()
 
@@ -49,19 +67,35 @@ class Sources:
         with self._once:
             if table not in self._scans:
                 self._scans[table] = self._open(self.spark.read.schema(SOURCE_TABLES[table].ddl), table)
-        rows = self._scans[table]
+        rows = self._given.get(table, self._scans[table])
         if self.databases is None or "source_db" not in SOURCE_TABLES[table].types:
             return rows
         return rows.where(F.col("source_db").isin(self.databases))
 
     def _open(self, reader: DataFrameReader, table: str) -> DataFrame:
-        if self.root.startswith(CATALOG):
+        if self.landed is None:
             return self.spark.table(f"{self.root.removeprefix(CATALOG)}.{table}")
+        if table in self.landed.state.tables:
+            return self.landed[table].read()
         return reader.parquet(table_path(self.root, table))
 
-    def only(self, databases: Iterable[str]) -> Sources:
+    def only(self, databases: Iterable[str] | None) -> Sources:
         """The same tables for the named databases; the folders of others are not read."""
-        return Sources(self.spark, self.root, databases)
+        narrowed = Sources(self.spark, self.root, databases)
+        narrowed.landed, narrowed._scans, narrowed._given = self.landed, self._scans, self._given
+        return narrowed
+
+    def with_tables(self, **tables: DataFrame) -> Sources:
+        """The same sources with some tables given as DataFrames, for example after cleaning them."""
+        changed = self.only(self.databases)
+        changed._given = {**self._given, **tables}
+        return changed
+
+    def landing_of(self, database: str) -> str | None:
+        """A text that changes whenever the database is landed again; None unless all tables come from landing."""
+        if self.landed is None or self._given or LANDED_TABLES.keys() - self.landed.state.tables.keys():
+            return None
+        return fingerprint([self.landed[table].contents([database]) for table in LANDED_TABLES])
 
     def facilities_of(self, databases: Iterable[str]) -> Sources:
         """The same tables for the named databases and those that share a facility with them.

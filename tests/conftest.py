@@ -5,6 +5,7 @@ import os
 import pytest
 
 from carefold.runtime.session import build_session
+from carefold.sinks.index import Index
 from tests.awkward import awkward_tables
 from tests.support import Clinics, write_tables
 
@@ -24,6 +25,20 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def cluster(spark):
+    """A session in which no table is small enough to be broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    return session
+
+
+@pytest.fixture
+def index(spark, tmp_path):
+    return Index(spark, str(tmp_path / "index"))
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     """The folder that holds sf0.001, sf0.01 and sf0.1."""

@@ -1,14 +1,19 @@
 """Building small source tables, and comparing results with SQL. All people here are made up."""
 
 from collections import Counter, defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from itertools import count
+from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from carefold.defaults import CUT_OFF, RUN_TIME
+from carefold.jobs.run import Run
+from carefold.sinks.schemas import DATA_TABLES
 from carefold.sources.landed import Sources, table_path
 from carefold.sources.schemas import SOURCE_TABLES
 
@@ -55,6 +60,37 @@ def _sort_key(row):
     return [(value is not None, value) for value in row]
 
 
+def run_of(src, index, days_later=0):
+    return Run(src, index, RUN_TIME + timedelta(days=days_later), CUT_OFF)
+
+
+def data_rows(index):
+    return [(table, *row) for table in DATA_TABLES for row in rows_of(index[table].read())]
+
+
+def stored_files(root):
+    """The size of each Parquet file under a folder."""
+    return {file: file.stat().st_size for file in Path(root).rglob("*.parquet")}
+
+
+def measured(frame):
+    """The rows of a query, and how many rows its scans produced and its shuffles moved."""
+    rows, totals = frame.collect(), SimpleNamespace(scanned=0, shuffled=0)
+    nodes = [frame._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        elif kind == "FileSourceScanExec":
+            totals.scanned += node.metrics().apply("numOutputRows").value()
+        elif kind == "ShuffleExchangeExec":
+            totals.shuffled += node.metrics().apply("shuffleRecordsWritten").value()
+        nodes.extend(node.children().apply(child) for child in range(node.children().size()))
+    return rows, totals
+
+
 def run_sql(folder, statement):
     with duckdb.connect() as database:
         for name in SOURCE_TABLES:
@@ -119,6 +155,9 @@ class Clinics:
         self.person(patient_id, source_db, **values)
         self.pickup(patient_id, start, due, source_db)
 
+    def phone(self, person_id, value, source_db="north"):
+        self.add("person_attribute", source_db=source_db, person_id=person_id, person_attribute_type_id=9, value=value)
+
     def visit(self, patient_id, time, due):
         self.encounter(patient_id, 6, time, {"concept_id": 1410, "value_datetime": due})
 

@@ -71,12 +71,31 @@ def test_a_stopped_erasure_is_completed_from_the_stored_request(spark, index, mo
 def test_a_crashed_jobs_copy_of_an_erased_person_is_reported(spark, index, monkeypatch):
     with monkeypatch.context() as patched, pytest.raises(OSError):
         patched.setattr(PartitionedTable, "_complete", crash)
-        index["drug_pickup"].rewrite(lambda rows: rows)
-    with pytest.raises(ValueError, match="drug_pickup/_pending/rewrite-"):
+        erase(index, request_for(spark, "GONE"))
+    with pytest.raises(ValueError, match="drug_pickup/load=.*/_pending/rewrite-"):
+        erase(index, request_for(spark, "gone"))
+    assert rows_of(index["drug_pickup"].read(), "patient_uuid") == [None, "stays"]
+
+
+@pytest.mark.parametrize("place", ["viral_load/load=rows-killed/_temporary/0", "rejects/entry=killed/_temporary/0"])
+def test_the_files_of_a_killed_write_are_reported(spark, index, place):
+    (index.root / place / "part.parquet").write_new("made up for the test: half a file")
+    with pytest.raises(ValueError, match=f"_temporary .*{place.partition('/')[0]}"):
         erase(index, request_for(spark, "gone"))
     assert rows_of(index["drug_pickup"].read(), "patient_uuid") == [None, "GONE", "stays"]
 
 
+def test_neither_inheriting_nor_an_earlier_draft_brings_anyone_back(spark, clinics, index):
+    with index.change("begun before the erasure") as draft:
+        draft["drug_pickup"].append(index["drug_pickup"].read())
+        erase(index, request_for(spark, "gone"))
+    for person in ("gone", "stays"):
+        clinics.add("old_index", table_name="patient", uuid=person)
+    index.inherit(clinics.sources()["old_index"], ["patient"])
+    assert tables_naming(index.root.path, "gone") == {"erasures"}
+    assert (index["drug_pickup"].read().count(), rows_of(index["patient"].read(), "uuid")) == (6, ["stays"])
+
+
 def test_a_real_index_is_never_erased_without_a_request(spark, clinics, tmp_path):
     with pytest.raises(ValueError, match="request"):
         queries.erase_patients(spark, clinics.folder(), str(tmp_path))

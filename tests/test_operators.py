@@ -8,6 +8,7 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from carefold.operators import totals
 from carefold.operators.components import connected_components
 from carefold.operators.ranking import rank_within
 from carefold.operators.rows import first_per_key, literal_rows, repeat_rows, stack
@@ -23,6 +24,7 @@ from carefold.operators.skew import (
     salted_join,
 )
 from carefold.runtime.scratch import shared_folder
+from carefold.runtime.scratch import materialize
 from tests.support import rows_of
 
 ROWS = 9000
@@ -151,3 +153,19 @@ def test_very_many_copies_are_counted_exactly(spark):
     counts = [65_535, 65_536, 65_537, 200_000]
     rows = literal_rows(spark, [(count, count) for count in [None, -1, *counts]], "wanted bigint, n bigint")
     assert rows_of(repeat_rows(rows, "n").groupBy("wanted").count()) == [(count, count) for count in counts]
+
+
+@pytest.mark.parametrize("observed_values", [0, 256])
+@pytest.mark.parametrize("size", [0, 10])
+def test_totals_are_the_same_whether_observed_or_counted_afterwards(spark, monkeypatch, observed_values, size):
+    def write(rows):
+        """Observed totals must do without the stored rows."""
+        stored = materialize(rows)
+        return stored.limit(0) if observed_values else stored
+
+    monkeypatch.setattr(totals, "OBSERVED_VALUES", observed_values)
+    rows = spark.range(size).selectExpr("if(id < 4, 'it\\'s', '{b}') AS site", "id").repartition(3)
+    amounts = F.col("id"), F.when(F.col("id") > 7, 1)
+    stored, summed = totals.write_with_totals(rows, write, "site", ["absent", "it's", "{b}"], *amounts)
+    assert stored.columns == ["site", "id"]
+    assert [list(sums.values()) for sums in summed] == ([[0, 6, 39], [0, 0, 2]] if size else [[0, 0, 0]] * 2)

@@ -22,15 +22,6 @@ LAZY_QUERIES = [
 ]
 
 
-@pytest.fixture(scope="module")
-def cluster(spark):
-    """A session in which no table is small enough to be broadcast."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.maxMetadataStringLength", "2000")
-    return session
-
-
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 

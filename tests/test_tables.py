@@ -36,7 +36,7 @@ def test_partition_values_come_back_as_they_were(table, frame):
     table.replace(frame(*((site, 1, "x") for site in sites)))
     assert rows_of(table.read(), "site") == sites
     assert rows_of(table.read([None, "007"]), "site") == [None, "007"]
-    table.clear(["", "__41", "a/b=%41+", "são"])
+    table.rewrite(lambda rows: rows.limit(0), ["", "__41", "a/b=%41+", "são"])
     assert rows_of(table.read(), "site") == [None, " ", "007", "A", "a"]
 
 
@@ -45,18 +45,11 @@ def test_other_partitions_are_neither_rewritten_nor_read(table, frame, tmp_path)
     (untouched,) = (tmp_path / "table" / "site=b").glob("*.parquet")
     untouched.write_text("made up for the test: reading this file would fail")
     table.replace(frame(("a", 3, "new")))
-    table.upsert(frame(("a", 4, "newer")), ["site", "key"])
+    table.rewrite(lambda rows: rows.union(frame(("a", 4, "newer"))), ["a"])
     assert rows_of(table.read(["a"])) == [("a", 3, "new"), ("a", 4, "newer")]
     assert untouched.exists()
 
 
-def test_a_merge_inserts_updates_and_can_empty_a_partition(table, frame):
-    table.replace(frame(("a", 1, "old"), ("a", 1, "old"), ("a", None, "old"), ("b", 1, "old"), (None, 1, "old")))
-    rows = frame(("a", 1, "new"), ("c", 1, "new"))
-    table.delete_and_insert(rows.union(frame(("b", 1, None))).drop("value"), rows)
-    assert rows_of(table.read()) == [(None, 1, "old"), ("a", None, "old"), ("a", 1, "new"), ("c", 1, "new")]
-
-
 def test_a_failed_write_leaves_the_old_rows(table, frame):
     def failing(rows):
         value = F.when(F.col("site") == "b", F.raise_error("lost")).otherwise("new")
@@ -93,7 +86,7 @@ def test_recovery_also_empties_the_partitions_that_a_rewrite_deleted(table, fram
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(table, step, Mock(side_effect=KeyboardInterrupt))
         table.rewrite(lambda rows: rows.where("value = 'kept'"), ["a", "b/%", None])
-    assert table.recover() == {"rewrite"}
+    table.recover()
     assert rows_of(table.read(), "site") == ["a", "c"]
 
 
