@@ -13,19 +13,27 @@ from pyspark.sql import SparkSession
 from carefold.catalog import QUERIES
 from carefold.jobs import refresh
 from carefold.jobs.bucketing import bucket_sources
-from carefold.jobs.delivery import deliver
+from carefold.jobs.changed_sites import Changes, refresh_changed
+from carefold.jobs.delivery import deliver, import_text
 from carefold.jobs.erasure import erase
+from carefold.jobs.guard import LEAST_SHARE, ShrinkGuard
+from carefold.jobs.intake import refresh_from_backups
 from carefold.jobs.landing import LandingZone, land_databases, land_dumps
+from carefold.jobs.rollback import take_back
 from carefold.jobs.run import Run
+from carefold.jobs.workload import log_workload
+from carefold.linkage.identity import master_identities
+from carefold.linkage.registry import Registry
 from carefold.reports.editions import Editions
 from carefold.runtime.folders import Folder
 from carefold.runtime.session import build_session
 from carefold.sinks.index import Index
 from carefold.sinks.schemas import DATA_TABLES, INDEX_TABLES
+from carefold.sinks.versions import Store
 from carefold.sources.dumps import read_site_list
 from carefold.sources.jdbc import Database
 from carefold.sources.landed import Sources
-from carefold.sources.schemas import LANDED_TABLES
+from carefold.sources.schemas import LANDED_TABLES, Schema
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +46,7 @@ _QUERY_OPTIONS = {
     "training_end": {"type": date.fromisoformat, "help": "day before which a model learns"},
     "since": {"type": datetime.fromisoformat, "help": "start of the changes to merge"},
     "as_of": {"type": date.fromisoformat, "nargs": "+", "help": "days of the editions to publish"},
-    "months": {"type": int, "help": "length of the period that is compared"},
+    "months": {"type": int, "help": "length of the period that is compared or extracted"},
     "databases": {"nargs": "+", "help": "the databases concerned"},
     "least_share": {"type": float, "help": "share of its stored rows that a facility's load must reach"},
     "regardless": {"nargs": "+", "help": "facilities to load even if they have shrunk"},
@@ -65,6 +73,11 @@ def _bucket(spark: SparkSession, args: argparse.Namespace) -> None:
     log.info("read the snapshot with --source %s", snapshot.root)
 
 
+def _review(args: argparse.Namespace) -> refresh.Review:
+    log.info("to resume this run, repeat the command with --run-time %s", args.run_time.isoformat())
+    return ShrinkGuard(args.least_share, args.regardless) if args.least_share else refresh.accept_all
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     src, index = Sources(spark, args.source), Index(spark, args.index)
     refresh.check_request(src, args.jobs)
@@ -72,9 +85,54 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
         index.inherit(src["old_index"], DATA_TABLES)
     if args.sites:
         src = src.facilities_of(args.sites)
-    log.info("to resume this run, repeat the command with --run-time %s", args.run_time.isoformat())
-    run = Run(src, index, args.run_time, args.cut_off or args.run_time.date())
-    refresh.refresh(refresh.without_broken_sites(run, args.jobs), args.jobs)
+    run = refresh.without_broken_sites(Run(src, index, args.run_time, args.cut_off or args.run_time.date()), args.jobs)
+    if args.changed_only:
+        finished = refresh_changed(run, Changes(run), _review(args))
+    else:
+        finished = refresh.refresh(run, args.jobs, review=_review(args))
+    if args.log_workload:
+        log_workload(finished)
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    backups, databases = Folder(spark, args.backups), read_site_list(spark, args.site_list)
+    zone, index = LandingZone(spark, args.source), Index(spark, args.index)
+    cut_off = args.cut_off or args.run_time.date()
+    finished = refresh_from_backups(backups, databases, zone, index, args.run_time, cut_off, _review(args))
+    if args.log_workload:
+        log_workload(finished)
+
+
+def _import(spark: SparkSession, args: argparse.Namespace) -> None:
+    folders, index = [Folder(spark, path) for path in args.files], Index(spark, args.index)
+    preference = Schema({name: kind or "string" for name, _, kind in (each.partition(":") for each in args.prefer)})
+    imported = import_text(folders, index, args.table, args.run_time, args.unique_key, preference)
+    imported.groupBy("outcome").count().orderBy("outcome").show(truncate=False)
+
+
+def _versions(spark: SparkSession, args: argparse.Namespace) -> None:
+    store = Store(Folder(spark, args.folder))
+    if args.superseded is not None:
+        for path in store.superseded_folders(args.superseded):
+            print(path)
+        return
+    for number in store.history.numbers():
+        published = store.history.file(number).modified_at()
+        print(f"{number:6}  {published:%Y-%m-%d %H:%M:%S}  {store.history.version(number).name}")
+
+
+def _take_back(spark: SparkSession, args: argparse.Namespace) -> None:
+    take_back(Index(spark, args.index), args.facilities, args.to_version, args.run_time)
+
+
+def _look_up(spark: SparkSession, args: argparse.Namespace) -> None:
+    found = Index(spark, args.index).at(args.version).rows_of_people(spark.read.parquet(args.request), args.tables)
+    for table, rows in found.items():
+        rows.write.parquet(f"{args.output}/{table}")
+
+
+def _number(spark: SparkSession, args: argparse.Namespace) -> None:
+    Registry(spark, args.registry).update(master_identities(Sources(spark, args.source)))
 
 
 def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -82,7 +140,7 @@ def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    index, database, run_time = Index(spark, args.index), _database(args.connection), datetime.now()
+    index, database, run_time = Index(spark, args.index).at(), _database(args.connection), datetime.now()
     for table in args.tables:
         deliver(index[table].read(), database, table, index.rejects, run_time)
 
@@ -108,19 +166,33 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--source", required=True, help="folder of the landed source tables, or catalog:DATABASE")
-    shared.add_argument(
+def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
+    """The options of commands that have a run time, that read sources, that work on the index, and that refresh it."""
+    timed = argparse.ArgumentParser(add_help=False)
+    timed.add_argument(
         "--run-time",
         type=datetime.fromisoformat,
         default=datetime.now().replace(microsecond=0),
         help="time that identifies the run in the logs; default: now",
     )
+    sourced = argparse.ArgumentParser(add_help=False, parents=[timed])
+    sourced.add_argument("--source", required=True, help="folder of the landed source tables, or catalog:DATABASE")
+    indexed = argparse.ArgumentParser(add_help=False)
+    indexed.add_argument("--index", required=True, help="folder of the index")
+    loading = argparse.ArgumentParser(add_help=False, parents=[sourced, indexed])
+    loading.add_argument("--cut-off", type=date.fromisoformat, help="date of the roster; default: that of the run")
+    loading.add_argument("--least-share", default=LEAST_SHARE, **_QUERY_OPTIONS["least_share"])
+    loading.add_argument("--regardless", default=(), **_QUERY_OPTIONS["regardless"])
+    loading.add_argument("--log-workload", action="store_true", help="also log the rows and bytes of each site")
+    return timed, sourced, indexed, loading
+
+
+def _parser() -> argparse.ArgumentParser:
+    timed, sourced, indexed, loading = _shared_options()
     parser = argparse.ArgumentParser(prog="carefold", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    land = commands.add_parser("land", parents=[shared], help="copy the clinics' tables into the source folder")
+    land = commands.add_parser("land", parents=[sourced], help="copy the clinics' tables into the source folder")
     land.add_argument("--site-list", required=True, help="text file with one database name per line")
     origin = land.add_mutually_exclusive_group(required=True)
     origin.add_argument("--dumps", help="folder of text dumps, as <database>/<table>/*.csv")
@@ -128,37 +200,68 @@ def _parser() -> argparse.ArgumentParser:
     land.add_argument("--tables", nargs="+", choices=LANDED_TABLES, default=list(LANDED_TABLES))
     land.set_defaults(action=_land)
 
-    bucket = commands.add_parser("bucket", parents=[shared], help="snapshot the sources as bucketed catalog tables")
+    bucket = commands.add_parser("bucket", parents=[sourced], help="snapshot the sources as bucketed catalog tables")
     bucket.add_argument("--database", required=True, help="database in Spark's catalog that takes the new tables")
     bucket.add_argument("--buckets", required=True, type=int, help="about one per 256 MB of observations")
     bucket.set_defaults(action=_bucket)
 
-    update = commands.add_parser("refresh", parents=[shared], help="refresh the index from the source folder")
-    update.add_argument("--index", required=True, help="folder of the index")
-    update.add_argument("--cut-off", type=date.fromisoformat, help="date of the roster; default: that of the run")
-    update.add_argument("--jobs", nargs="+", choices=refresh.JOBS, default=list(refresh.JOBS))
+    update = commands.add_parser("refresh", parents=[loading], help="refresh the index from the source folder")
+    scope = update.add_mutually_exclusive_group()
+    scope.add_argument("--jobs", nargs="+", choices=refresh.JOBS, default=list(refresh.JOBS))
+    scope.add_argument("--changed-only", action="store_true", help="skip the facilities whose sources are unchanged")
     update.add_argument("--sites", nargs="+", help="refresh only these databases")
     update.add_argument("--inherit", action="store_true", help="start missing tables from the source's old_index")
     update.set_defaults(action=_refresh)
 
-    erasure = commands.add_parser("erase", help="remove people from the index and keep them out of later loads")
-    erasure.add_argument("--index", required=True, help="folder of the index")
+    ingest = commands.add_parser("ingest", parents=[loading], help="land backups in the source folder, then refresh")
+    ingest.add_argument("--site-list", required=True, help="text file with one database name per line")
+    ingest.add_argument("--backups", required=True, help="folder of text dumps, as <database>/<table>/*.csv")
+    ingest.set_defaults(action=_ingest)
+
+    addition = commands.add_parser("import", parents=[timed, indexed], help="add all-text extracts to an index table")
+    addition.add_argument("--table", required=True, choices=DATA_TABLES)
+    addition.add_argument("--files", required=True, nargs="+", help="files, or folders whose files share a header")
+    addition.add_argument("--unique-key", nargs="+", default=["uuid"], help="columns that no two rows may share")
+    addition.add_argument("--prefer", nargs="*", default=[], metavar="COLUMN[:TYPE]", help="the lowest wins a key")
+    addition.set_defaults(action=_import)
+
+    versions = commands.add_parser("versions", help="list the versions of an index, source folder or registry")
+    versions.add_argument("folder")
+    versions.add_argument("--superseded", type=int, metavar="N", help="list the folders that the last N do not need")
+    versions.set_defaults(action=_versions)
+
+    undo = commands.add_parser("take-back", parents=[timed, indexed], help="return facilities to an earlier version")
+    undo.add_argument("--facilities", required=True, nargs="+", metavar="LOCATION_UUID")
+    undo.add_argument("--to-version", required=True, type=int)
+    undo.set_defaults(action=_take_back)
+
+    lookup = commands.add_parser("look-up", parents=[indexed], help="fetch some people's rows from the index")
+    lookup.add_argument("--request", required=True, help="Parquet table with a patient_uuid column")
+    lookup.add_argument("--tables", nargs="+", choices=DATA_TABLES, default=list(DATA_TABLES))
+    lookup.add_argument("--version", type=int, help="default: the latest")
+    lookup.add_argument("--output", required=True, help="folder that gets a new Parquet table for each index table")
+    lookup.set_defaults(action=_look_up)
+
+    number = commands.add_parser("number", parents=[sourced], help="update the registry of permanent person numbers")
+    number.add_argument("--registry", required=True, help="folder of the registry")
+    number.set_defaults(action=_number)
+
+    erasure = commands.add_parser("erase", parents=[indexed], help="remove people from all versions and later loads")
     erasure.add_argument("--request", required=True, help="Parquet table with a patient_uuid column")
     erasure.set_defaults(action=_erase)
 
-    publish = commands.add_parser("publish", help="copy index tables to a relational database")
-    publish.add_argument("--index", required=True, help="folder of the index")
+    publish = commands.add_parser("publish", parents=[indexed], help="copy index tables to a relational database")
     publish.add_argument("--connection", required=True, help=_CONNECTION_HELP)
     publish.add_argument("--tables", nargs="+", choices=INDEX_TABLES, default=list(INDEX_TABLES))
     publish.set_defaults(action=_publish)
 
-    reports = commands.add_parser("reports", parents=[shared], help="store a dated edition of the main reports")
+    reports = commands.add_parser("reports", parents=[sourced], help="store a dated edition of the main reports")
     reports.add_argument("--target", required=True, help="folder of the editions")
     reports.add_argument("--as-of", type=date.fromisoformat, help="day of the edition; default: today")
     reports.add_argument("--sites", nargs="+", help="report only on these databases")
     reports.set_defaults(action=_reports)
 
-    query = commands.add_parser("query", parents=[shared], help="run a dataset, report, check or model")
+    query = commands.add_parser("query", parents=[sourced], help="run a dataset, report, check or model")
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="see the list command")
     query.add_argument("--folder", help="the query's index, export or stream folder; default: a scratch folder")
     for name, option in _QUERY_OPTIONS.items():

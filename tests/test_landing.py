@@ -1,7 +1,10 @@
 """Landing text dumps and drifting extracts. The broken records here are made up for the tests."""
 
+from datetime import timedelta
+
 import pytest
 
+from carefold import cli
 from carefold.defaults import RUN_TIME
 from carefold.jobs.landing import LandingZone, land_dumps
 from carefold.operators.rows import literal_rows
@@ -9,9 +12,11 @@ from carefold.runtime.folders import Folder
 from carefold.sources.deliveries import stack_deliveries
 from carefold.sources.dumps import read_site_list
 from carefold.sources.landed import SchemaError, Sources
+from carefold.sources.schemas import LANDED_TABLES
 from tests.support import rows_of
 
 PHONES = "person_id,person_attribute_type_id,value,voided"
+JOINED = ["encounter", "obs"]
 
 
 @pytest.fixture
@@ -102,6 +107,93 @@ def test_landing_again_replaces_a_database_unless_its_dump_is_unreadable(land, z
     assert rows_of(zone.error_log.read(), "source_db") == ["reordered"]
 
 
+class Backups:
+    """Dump files of whole databases, in which every row says which backup it is from."""
+
+    def __init__(self, spark, root):
+        self.root, self.folder = root, Folder(spark, str(root))
+
+    def write(self, database, number, without=()):
+        lines = {
+            "site_db": ["home"],
+            "site_metadata": [rf"1,location,home,\N,\N,at-{database}"],
+            "person": [rf"1,{database}-1,F,\N,0,0"],
+            "encounter": [rf"{number},1,18,2022-01-05 00:00:00,1,\N,0,2022-01-05 00:00:00,\N"],
+            "obs": [rf"1,obs-{number},1,{number},5096,\N,\N,\N,\N,\N,0,2022-01-05 00:00:00,\N"],
+        }
+        for table in LANDED_TABLES.keys() - set(without):
+            header = ",".join(LANDED_TABLES[table].without("source_db").names)
+            (self.root / database / table).mkdir(parents=True, exist_ok=True)
+            (self.root / database / table / "part.csv").write_text("\n".join([header, *lines.get(table, [])]) + "\n")
+        return self
+
+    def land(self, zone, databases=("north",), run_time=RUN_TIME, **options):
+        land_dumps(zone, self.folder, databases, run_time, JOINED, at_once=1, **options)
+
+
+def landed_numbers(src):
+    return [rows_of(src[table], "source_db", "encounter_id") for table in JOINED]
+
+
+def stop_at(last_table):
+    def stop(table):
+        if table == last_table:
+            raise KeyboardInterrupt
+
+    return stop
+
+
+@pytest.mark.parametrize("last_table", JOINED)
+def test_readers_get_one_backup_wherever_a_landing_stops(spark, zone, tmp_path, last_table):
+    Backups(spark, tmp_path / "early").write("north", 1).land(zone, run_time=RUN_TIME - timedelta(days=1))
+    late, copied = Backups(spark, tmp_path / "late").write("north", 2), []
+    with pytest.raises(KeyboardInterrupt):
+        late.land(zone, on_copied=stop_at(last_table))
+    reader = Sources(spark, zone.root.path)
+    late.land(LandingZone(spark, zone.root.path), on_copied=copied.append)
+    assert copied == JOINED[JOINED.index(last_table) + 1 :]
+    assert landed_numbers(reader.only(["north"])) == [[("north", 1)]] * 2
+    assert landed_numbers(Sources(spark, zone.root.path)) == [[("north", 2)]] * 2
+
+
+def test_a_backup_that_is_replaced_during_a_landing_or_a_stop_is_never_mixed(spark, zone, tmp_path):
+    backups = Backups(spark, tmp_path / "backups").write("north", 1)
+    with pytest.raises(KeyboardInterrupt):
+        backups.land(zone, on_copied=stop_at("encounter"))
+    backups.write("north", 22).land(zone)
+    assert landed_numbers(Sources(spark, zone.root.path)) == [[("north", 22)]] * 2
+
+    backups.write("north", 333).land(zone, on_copied=lambda _: backups.write("north", 4444))
+    assert landed_numbers(Sources(spark, zone.root.path)) == [[("north", 22)]] * 2
+    assert rows_of(zone.error_log.read(), "error_message") == ["The backup changed while it was read"]
+
+
+def test_a_backup_with_a_missing_empty_or_unreadable_file_lands_not_at_all(spark, zone, tmp_path):
+    early, late = Backups(spark, tmp_path / "early"), Backups(spark, tmp_path / "late")
+    databases = ["complete", "garbled", "lacking", "truncated"]
+    for database in databases:
+        early.write(database, 1)
+        late.write(database, 2, without=["obs"] * (database == "lacking"))
+    (late.root / "garbled" / "obs" / "part.csv").write_text("made,up\n1,2\n")
+    (late.root / "truncated" / "obs" / "part.csv").write_text("")
+    for backups in (early, late):
+        backups.land(zone, databases)
+    expected = [("complete", 2), ("garbled", 1), ("lacking", 1), ("truncated", 1)]
+    assert landed_numbers(Sources(spark, zone.root.path)) == [expected] * 2
+    assert rows_of(zone.error_log.read(), "source_db") == databases[1:]
+    assert rows_of(zone.origins.read().where("backup LIKE '%late'"), "source_db") == ["complete"]
+
+
+def test_the_command_line_takes_backups_into_the_index(spark, zone, index, tmp_path):
+    backups = Backups(spark, tmp_path / "backups").write("north", 1).write("south", 1, ["obs"]).write("unlisted", 1)
+    (tmp_path / "sites.txt").write_text("north\nsouth\n", "utf-8")
+    folders = ["--backups", backups.folder.path, "--source", zone.root.path, "--index", index.root.path]
+    assert cli.main(["ingest", "--site-list", f"{tmp_path}/sites.txt", *folders, "--cut-off", "2022-04-01"]) == 0
+    assert rows_of(index["patient"].read(), "uuid") == ["north-1"]
+    assert rows_of(index["drug_pickup"].read(), "location_uuid", "uuid") == [("at-north", "obs-1")]
+    assert rows_of(zone.error_log.read(), "source_db", "error_message") == [("south", "The backup lacks obs")]
+
+
 def test_deliveries_are_stacked_by_name_and_checked(spark, tmp_path):
     deliveries = {
         "plain": ([("a", 1, "")], "source_db string, person_id bigint, value string"),

@@ -1,7 +1,7 @@
 """The refresh jobs: what they store, what they log, and how they fail. All rows are made up."""
 
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date
 from inspect import signature
 from pathlib import Path
 from unittest.mock import Mock
@@ -10,25 +10,14 @@ import pytest
 
 from carefold import cli
 from carefold.catalog import QUERIES
-from carefold.defaults import CUT_OFF, RUN_TIME
+from carefold.defaults import RUN_TIME
 from carefold.definitions import definition
 from carefold.jobs import changes, drill, exchange, queries, refresh, repairs
 from carefold.jobs.landing import LandingZone
-from carefold.jobs.run import Run
 from carefold.runtime.folders import Folder
-from carefold.sinks.index import Index
-from carefold.sinks.tables import PartitionedTable
+from carefold.sinks.versions import History
 from carefold.sources.landed import SchemaError, Sources, table_path
-from tests.support import assert_same_rows, day, moment, rows_of, run_sql
-
-
-@pytest.fixture
-def index(spark, tmp_path):
-    return Index(spark, str(tmp_path / "index"))
-
-
-def run_of(src, index, days_later=0):
-    return Run(src, index, RUN_TIME + timedelta(days=days_later), CUT_OFF)
+from tests.support import assert_same_rows, day, moment, rows_of, run_of, run_sql
 
 
 def assert_logs_are_complete(index, folder):
@@ -50,9 +39,12 @@ def test_a_whole_refresh_leaves_a_full_audit_trail(spark, awkward_dir, index):
 
 def test_a_restart_skips_finished_tables_and_doubles_nothing(spark, awkward_dir, index):
     drill.refresh_until(run_of(Sources(spark, awkward_dir), index), "patient_visit")
-    published = []
-    refresh.refresh(replace(run_of(Sources(spark, awkward_dir), index), on_published=published.append))
-    assert sorted(published) == ["patient_program", "patient_visit", "person_attribute", "viral_load"]
+    assert index.history.numbers() == [] and index.transfer_log.read().where("process_status = 'Finished'").isEmpty()
+    written = []
+    for _ in range(2):
+        refresh.refresh(replace(run_of(Sources(spark, awkward_dir), index), on_written=written.append))
+    assert index.history.numbers() == [0]
+    assert sorted(written) == ["patient_program", "patient_visit", "person_attribute", "viral_load"]
     assert_logs_are_complete(index, awkward_dir)
 
 
@@ -78,7 +70,7 @@ def test_phones_of_people_outside_the_cohort_do_not_pile_up(clinics, index):
     clinics.add("person_attribute", person_id=1, person_attribute_type_id=9, value="84")
     src = clinics.sources()
     for days_later in (0, 1):
-        refresh.refresh_phones(run_of(src, index, days_later))
+        refresh.refresh(run_of(src, index, days_later), ["person_attribute"])
     assert rows_of(index["person_attribute"].read()) == [("north-1", "telefone", "84")]
 
 
@@ -98,7 +90,7 @@ def test_a_corrupt_database_is_logged_and_the_others_are_loaded(spark, clinics,
     src, zone = clinics.sources(), LandingZone(spark, str(tmp_path / "landed"))
     for table in ("site_db", "site_metadata", "person", "encounter", "obs"):
         zone[table].replace(src[table])
-    (file,) = Path(table_path(zone.root.path, "obs"), "source_db=north").glob("*.parquet")
+    (file,) = Path(zone.root.path).glob("obs/*/source_db=north/*.parquet")
     file.write_text("made up for the test: not Parquet")
 
     landed = Sources(spark, zone.root.path)
@@ -131,6 +123,7 @@ def test_a_facility_just_under_nine_tenths_is_held_with_its_phones(spark, clinic
     for database, delivered in {"north": 9, "south": 8}.items():
         clinics.person(1, database)
         clinics.add("person_attribute", source_db=database, person_id=1, person_attribute_type_id=9, value="84")
+        clinics.pickup(1, "2021-02-01", None, database, uuid=None)
         for number in range(10):
             clinics.add("old_index", table_name="drug_pickup", location_uuid=f"at-{database}")
             if number < delivered:
@@ -138,11 +131,54 @@ def test_a_facility_just_under_nine_tenths_is_held_with_its_phones(spark, clinic
     index.inherit(clinics.sources()["old_index"], ["drug_pickup"])
     report = queries.hold_shrinking_loads(spark, clinics.folder(), index.root.path, RUN_TIME)
     assert rows_of(report.where("table_name = 'drug_pickup'")) == [
-        ("at-north", "drug_pickup", 10, 9, 0, False, False, 9), ("at-south", "drug_pickup", 10, 8, 0, True, True, 10),
+        ("at-north", "drug_pickup", 10, 9, 1, False, False, 9), ("at-south", "drug_pickup", 10, 8, 1, True, True, 10),
     ]
     assert rows_of(index["person_attribute"].read(), "patient_uuid") == ["north-1"]
     assert rows_of(index.error_log.read(), "error_message") == ["drug_pickup would shrink from 10 to 8 rows"]
     assert set(rows_of(index.transfer_log.read(), "location_uuid")) == {"at-north"}
+    assert rows_of(index.rejects.read(), "location_uuid") == ["at-north"]
+
+    command = ["refresh", "--source", clinics.folder(), "--index", index.root.path, "--jobs", "drug_pickup"]
+    for run_time, options, stored in [("2022-05-01", [], 10), ("2022-05-02", ["--regardless", "at-south"], 8)]:
+        assert cli.main([*command, "--run-time", run_time, *options]) == 0
+        assert index["drug_pickup"].read(["at-south"]).count() == stored
+
+
+def test_a_run_that_dies_between_publishing_and_auditing_only_audits_when_resumed(clinics, index, monkeypatch):
+    clinics.treated(1, "2021-01-01", None)
+    run = run_of(clinics.sources(), index)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(index.transfer_log, "append", Mock(side_effect=OSError))
+        refresh.refresh(run, ["drug_pickup"])
+    refresh.refresh(replace(run, on_written=pytest.fail), ["drug_pickup"])
+    assert (index.history.numbers(), rows_of(index.transfer_log.read(), "record_count")) == ([0], [1])
+
+
+def test_one_sites_phones_are_replaced_without_rewriting_the_others(clinics, index):
+    for database, people in {"north": 2, "south": 30}.items():
+        for person in range(people):
+            clinics.person(person, database)
+            clinics.phone(person, "old", database)
+    refresh.refresh(run_of(clinics.sources(), index), ["person_attribute"])
+    clinics.tables["person_attribute"][0]["value"] = "new"
+    refresh.refresh(run_of(clinics.sources().only(["north"]), index, 1), ["person_attribute"])
+    assert rows_of(index["person_attribute"].read(), "value") == ["new", *["old"] * 31]
+    assert sorted(load.read().count() for load in index["person_attribute"].loads()) == [2, 32]
+
+
+def test_the_workload_log_keeps_the_databases_of_a_facility_and_earlier_runs_apart(clinics, index):
+    clinics.site("annex", 1, facility="north")
+    clinics.treated(1, "2021-01-01", None, "annex")
+    clinics.treated(1, "2021-01-01", None)
+    clinics.pickup(1, "2021-01-01", None, uuid=None)
+    clinics.pickup(1, "2021-02-01", None, voided=1)
+    command = ["refresh", "--source", clinics.folder(), "--index", index.root.path, "--jobs", "drug_pickup"]
+    for run_time in ("2022-05-01", "2022-05-02", "2022-05-02"):
+        assert cli.main([*command, "--log-workload", "--run-time", run_time]) == 0
+    logged = index.workload_log.read().selectExpr("*", "source_bytes > 0 AS has_bytes")
+    expected = [("annex", 3, True, 1, 0), ("north", 7, True, 2, 2), ("south", 0, False, 0, 0)]
+    figures = rows_of(logged, "source_db", "source_rows", "has_bytes", "loaded_rows", "rejected_rows")
+    assert figures == sorted(expected * 2)
 
 
 def test_changes_are_merged_from_where_the_last_merge_ended(clinics, index):
@@ -171,29 +207,33 @@ def test_the_older_changes_of_a_late_database_are_still_merged(spark, clinics, i
     assert moment("2022-03-20") in rows_of(index.change_marks.read().where("source_db = 'north'"), "applied_from")
 
 
+def test_a_mistyped_year_hides_no_later_change(clinics, index):
+    clinics.person(1)
+    for days_later, entered in enumerate(["2099-01-01", "2022-03-20"]):
+        clinics.pickup(1, "2022-03-01", None, uuid=entered, date_created=entered)
+        changes.merge_pickup_changes(run_of(clinics.sources(), index, days_later))
+    assert rows_of(index["drug_pickup"].read(), "uuid") == ["2022-03-20", "2099-01-01"]
+
+
 def test_a_name_repair_that_was_cut_short_decodes_each_name_once(clinics, index, monkeypatch):
     twice_garbled = "João".encode().decode("latin-1").encode().decode("latin-1")
     clinics.add("old_index", table_name="patient", location_uuid="here", full_name=twice_garbled)
     index.inherit(clinics.sources()["old_index"], ["patient"])
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(PartitionedTable, "_publish", Mock(side_effect=OSError))
+        patch.setattr(History, "publish", Mock(side_effect=OSError))
         repairs.repair_garbled_names(index)
     repairs.repair_garbled_names(index)
     assert rows_of(index["patient"].read(), "full_name") == ["JoÃ£o"]
 
 
 def test_clearing_sentinels_loses_no_row_when_it_dies_midway(clinics, index, monkeypatch):
-    def die_with_the_folder_emptied(table, *_):
-        for file in Path(table.folder.path).glob("location_uuid=*/*.parquet"):
-            file.unlink()
-        raise OSError
-
     dates = dict.fromkeys(["pickup_date", "next_scheduled"], "2000-01-01")
     clinics.add("old_index", table_name="drug_pickup", location_uuid="here", **dates)
     index.inherit(clinics.sources()["old_index"], ["drug_pickup"])
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(PartitionedTable, "_publish", die_with_the_folder_emptied)
+        patch.setattr(History, "publish", Mock(side_effect=OSError))
         repairs.clear_sentinel_dates(index)
+    assert rows_of(index["drug_pickup"].read(), *dates) == [(day("2000-01-01"),) * 2]
     repairs.clear_sentinel_dates(index)
     assert rows_of(index["drug_pickup"].read(), *dates) == [(day("2000-01-01"), None)]
 
