@@ -13,24 +13,30 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carefold.llm.arrays import from_binary, limit_batches, numbers, offsets_of, run_offsets, text_chunks, to_binary
+from carefold.llm.arrays import (
+    from_binary,
+    limit_batches,
+    numbers,
+    offsets_of,
+    per_text,
+    run_offsets,
+    text_chunks,
+    to_binary,
+)
 from carefold.llm.byte_level import SPACE, WHITE_SPACE, read_characters, read_definition, vocabulary_file
-from carefold.llm.token_spans import TOKEN, ByteLevelSpans, SentencePieceSpans, exact_spans
+from carefold.llm.token_spans import TOKEN, ByteLevelSpans, SentencePieceSpans, exact_spans, ids_and_widths, word_spans
 from carefold.llm.words import id_and_text
 from carefold.runtime.scratch import materialize, staging
 
 COMMON_PAIRS = 1 << 19
 """The most id pairs whose counts are copied to every task, at 17 bytes each."""
 
-TOKEN_COLUMNS = ("a_ids", "a_widths", "b_ids", "b_widths")
+TOKEN_COLUMNS = ("a_tokens", "b_tokens")
 
-_ALIGNED = (
-    "doc_id long, a_ids array<int>, a_widths array<int>, b_ids array<int>, b_widths array<int>,"
-    " n_a long, n_b long, n_groups long, n_links long, groups string"
-)
+_ALIGNED = "a_tokens binary, b_tokens binary, n_a long, n_b long, n_groups long, n_links long, groups string"
 _CHUNK_BYTES = 1 << 20
 _WORDS_AT_ONCE = 4096
 _REMEMBERED_BYTES = 48 << 20
@@ -87,15 +93,16 @@ class Aligner:
         entries = pc.index_in(words, self._known["word"]).fill_null(-1).to_numpy().copy()
         new, learnt = words.filter(entries < 0), [self._known]
         entries[entries < 0] = len(self._known) + np.arange(len(new))
+        spans = word_spans if self.works_by_word else exact_spans
         for start in range(0, len(new), _WORDS_AT_ONCE):
             some = new[start : start + _WORDS_AT_ONCE]
-            a, b = (exact_spans(side, some) for side in self.sides)
+            a, b = (spans(side, some) for side in self.sides)
             learnt.append(pa.record_batch({"word": some, "a": a, "b": b}))
         self._known = pa.concat_batches(learnt)
         return self._known.take(entries)
 
     def _tokens(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each side, the ``TOKEN`` records of all texts and the texts' offsets into them."""
+        """For each side, each ``TOKEN`` of all texts and the texts' offsets into them."""
         spaced = pc.binary_join_element_wise(pc.if_else(pc.equal(texts, ""), "", " "), texts, "")
         data, bounds = from_binary(spaced.fill_null(""), np.uint8)
         offsets = self._word_offsets(data, bounds)
@@ -125,18 +132,19 @@ class Aligner:
     def align(self, texts: pa.Array) -> pa.RecordBatch:
         """The columns that :func:`align_tokens` gives each text, which must be valid UTF-8."""
         (a, a_offsets), (b, b_offsets) = self._tokens(texts.cast(pa.string()))
-        links = find_links(a["width"], b["width"])
+        (a_ids, a_widths), (b_ids, b_widths) = ids_and_widths(a), ids_and_widths(b)
+        links = find_links(a_widths, b_widths)
         first_links = np.searchsorted(links.a, a_offsets)
         first_groups = offsets_of(links.ends_group)[first_links]
         return pa.record_batch(
             {
-                **{f"a_{field}s": pa.ListArray.from_arrays(a_offsets, a[field]) for field in TOKEN.names},
-                **{f"b_{field}s": pa.ListArray.from_arrays(b_offsets, b[field]) for field in TOKEN.names},
+                "a_tokens": to_binary(a, a_offsets),
+                "b_tokens": to_binary(b, b_offsets),
                 "n_a": np.diff(a_offsets),
                 "n_b": np.diff(b_offsets),
                 "n_groups": np.diff(first_groups),
                 "n_links": np.diff(first_links),
-                "groups": self._listed(a["id"], b["id"], links, first_groups),
+                "groups": self._listed(a_ids, b_ids, links, first_groups),
             }
         )
 
@@ -146,9 +154,9 @@ def align_tokens(
 ) -> DataFrame:
     """Align a space and each row's whole text under a byte-level BPE vocabulary, A, and a SentencePiece model, B.
 
-    Returns ``doc_id``; each side's token ``ids`` and their ``widths`` in bytes; ``n_a``, ``n_b``,
-    ``n_groups`` and ``n_links``; and the ``groups`` written as ``a1,a2|b1;a3|b2,b3``. Relative
-    paths start at the folder that ``TOKENIZER_DIR`` names.
+    Returns ``doc_id``; ``a_tokens`` and ``b_tokens``, which :func:`token_spans` unpacks; ``n_a``,
+    ``n_b``, ``n_groups`` and ``n_links``; and the ``groups`` of ids written as ``a1,a2|b1;a3|b2,b3``.
+    Relative paths start at the folder that ``TOKENIZER_DIR`` names.
 
     A text has no tokens, and zero counts, if it is null or empty or if either side's tokens do not
     spell it, as with U+2581. Strings of special tokens are plain text, and bytes that are not UTF-8
@@ -162,13 +170,28 @@ def align_tokens(
             aligner = aligner or Aligner(a_definition, b_model)
             yield aligner.align(chunk["text"]).add_column(0, "doc_id", chunk["doc_id"])
 
-    return id_and_text(docs).withColumn("text", F.make_valid_utf8("text")).mapInArrow(align, _ALIGNED)
+    texts = id_and_text(docs).withColumn("text", F.make_valid_utf8("text"))
+    return texts.mapInArrow(align, f"doc_id long, {_ALIGNED}")
+
+
+def token_spans(tokens: Column | str) -> Column:
+    """One side's tokens as an array of ``id``, ``start`` and ``end``, in bytes of the space and the text."""
+
+    def unpack(packed: pa.Array) -> pa.Array:
+        values, offsets = from_binary(packed.fill_null(b""), TOKEN)
+        ids, widths = ids_and_widths(values)
+        ends = widths.cumsum() - np.repeat(offsets_of(widths)[offsets[:-1]], np.diff(offsets))
+        spans = pa.StructArray.from_arrays([ids.astype(np.int32), ends - widths, ends], ["id", "start", "end"])
+        return pa.ListArray.from_arrays(offsets, spans)
+
+    return per_text(unpack, "array<struct<id: int, start: long, end: long>>", tokens)
 
 
 def _linked_pairs(aligned: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """Both ids of every link in one number, and the rows' offsets into those."""
-    a_ids, a_widths, b_ids, b_widths = (aligned[name].flatten().to_numpy() for name in TOKEN_COLUMNS)
-    links, a_offsets = find_links(a_widths, b_widths), offsets_of(pc.list_value_length(aligned["a_ids"]).to_numpy())
+    (a, a_offsets), (b, _) = (from_binary(aligned[name], TOKEN) for name in TOKEN_COLUMNS)
+    (a_ids, a_widths), (b_ids, b_widths) = ids_and_widths(a), ids_and_widths(b)
+    links = find_links(a_widths, b_widths)
     return a_ids[links.a].astype(np.int64) << _ID_BITS | b_ids[links.b], np.searchsorted(links.a, a_offsets)
 
 

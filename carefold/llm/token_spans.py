@@ -18,9 +18,11 @@ from tokenizers import Tokenizer
 from carefold.llm.arrays import from_binary, offsets_of, owners_of, to_binary
 from carefold.llm.byte_level import character_offsets, token_bytes
 
-TOKEN = np.dtype([("id", "<i4"), ("width", "<i4")])
-"""A token's id, and the number of bytes that it covers."""
+TOKEN = np.dtype("<u4")
+"""A token: its id, and in the lowest ten bits the number of bytes that it covers."""
 
+_WIDTH_BITS = 10
+_PHRASE_WORDS = 32
 _SPACE_MARK = "▁"
 
 
@@ -33,6 +35,17 @@ class CoarseSpans(NamedTuple):
     is_exact: np.ndarray
 
 
+def ids_and_widths(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two parts of each ``TOKEN``."""
+    return tokens >> _WIDTH_BITS, (tokens & (1 << _WIDTH_BITS) - 1).astype(np.int64)
+
+
+def _checked(spellings: Sequence[bytes]) -> pa.Array:
+    if len(spellings) >> (32 - _WIDTH_BITS) or max(map(len, spellings)) >> _WIDTH_BITS:
+        raise ValueError("a vocabulary must have under four million tokens, each of under 1,024 bytes")
+    return pa.array(spellings, pa.binary())
+
+
 def _flattened(ids: Sequence[Sequence[int]], spans: Iterable[Sequence[tuple[int, int]]]) -> tuple[np.ndarray, ...]:
     """The number of tokens of each text, and all ids, starts and ends."""
     counts = np.fromiter(map(len, ids), np.int64, len(ids))
@@ -45,7 +58,7 @@ class ByteLevelSpans:
 
     def __init__(self, definition: str) -> None:
         settings = json.loads(definition)
-        self.spellings = pa.array(token_bytes(settings), pa.binary())
+        self.spellings = _checked(token_bytes(settings))
         self.cuts_before_spaces = all(token["special"] for token in settings["added_tokens"])
         plain = {**settings, "post_processor": None, "padding": None, "truncation": None}
         self._tokenizer = Tokenizer.from_str(json.dumps(plain))
@@ -74,7 +87,7 @@ class SentencePieceSpans:
             bytes([int(piece.strip("<>"), 16)]) if is_byte else piece.replace(_SPACE_MARK, " ").encode()
             for piece, is_byte in zip(pieces, self._is_byte, strict=True)
         ]
-        self.spellings = pa.array(spellings, pa.binary())
+        self.spellings = _checked(spellings)
         self.cuts_before_spaces = not any(b" " in spelling.lstrip(b" ") for spelling in spellings)
 
     def coarse(self, texts: pa.Array) -> CoarseSpans:
@@ -86,7 +99,7 @@ class SentencePieceSpans:
 
 
 def exact_spans(tokenizer: ByteLevelSpans | SentencePieceSpans, texts: pa.Array) -> pa.Array:
-    """For each binary text, which starts with a space, its ``TOKEN`` records; none if they do not spell it."""
+    """For each binary text, which starts with a space, each ``TOKEN``; none if they do not spell it."""
     counts, ids, ends, is_exact = tokenizer.coarse(texts)
     spelt, offsets = from_binary(tokenizer.spellings.take(ids), np.uint8)
     is_faithful = pc.equal(to_binary(spelt, offsets[offsets_of(counts)]), texts).to_numpy(zero_copy_only=False)
@@ -97,7 +110,23 @@ def exact_spans(tokenizer: ByteLevelSpans | SentencePieceSpans, texts: pa.Array)
     decoded = offsets_of(np.diff(offsets)[is_kept])
     last_exact = np.maximum.accumulate(np.arange(len(coarse)) * np.append(True, is_exact[is_kept]))
     cuts = coarse[last_exact] + decoded - decoded[last_exact]
-
-    tokens = np.empty(counts.sum(), dtype=TOKEN)
-    tokens["id"], tokens["width"] = ids[is_kept], np.diff(cuts)
-    return to_binary(tokens, offsets_of(counts))
+    return to_binary((ids[is_kept] << _WIDTH_BITS | np.diff(cuts)).astype(TOKEN), offsets_of(counts))
+
+
+def word_spans(tokenizer: ByteLevelSpans | SentencePieceSpans, words: pa.Array) -> pa.Array:
+    """:func:`exact_spans` for many short texts, which share the cost of a call by being joined into phrases.
+
+    Merging treats a word as it would on its own unless a token crosses its bounds. Such a word, or
+    one whose phrase is not spelt right, is encoded again alone.
+    """
+    data, bounds = from_binary(words, np.uint8)
+    firsts = np.append(np.arange(0, len(words), _PHRASE_WORDS), len(words))
+    tokens, offsets = from_binary(exact_spans(tokenizer, to_binary(data, bounds[firsts])), TOKEN)
+    is_spelt = np.repeat(np.diff(offsets) > 0, np.diff(firsts))
+    cuts, word_cuts = offsets_of(ids_and_widths(tokens)[1]), offsets_of(np.diff(bounds) * is_spelt)
+    places = np.searchsorted(cuts, word_cuts)
+    is_crossed, spans = cuts[places] != word_cuts, to_binary(tokens, places)
+    is_alone = ~is_spelt | is_crossed[:-1] | is_crossed[1:]
+    if not is_alone.any():
+        return spans
+    return pc.replace_with_mask(spans, is_alone, exact_spans(tokenizer, words.filter(is_alone)))

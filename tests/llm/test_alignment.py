@@ -2,6 +2,7 @@
 
 import json
 import random
+import struct
 from collections import Counter, defaultdict
 from hashlib import sha256
 from itertools import accumulate, pairwise
@@ -12,7 +13,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from carefold.llm import alignment, queries
-from carefold.llm.alignment import TOKEN_COLUMNS, Aligner, align_tokens, link_counts, link_support
+from carefold.llm.alignment import TOKEN_COLUMNS, Aligner, align_tokens, link_counts, link_support, token_spans
 from carefold.llm.byte_level import token_bytes, vocabulary_file
 from carefold.runtime.scratch import materialize
 from tests.llm.corpora import ODD_TEXTS, documents, needs_tokenizers, prose, tangled_texts, with_raw_text
@@ -47,7 +48,10 @@ class PlainAligner:
             "|".join(",".join(str(ids[side][n]) for n in sorted(set(owners[side][start:end]))) for side in (0, 1))
             for start, end in pairwise(cuts)
         ]
-        tokens = dict(zip(TOKEN_COLUMNS, (ids[0], widths[0], ids[1], widths[1]), strict=True))
+        tokens = {
+            name: b"".join(struct.pack("<I", token * 1024 + width) for token, width in zip(*side, strict=True))
+            for name, *side in zip(TOKEN_COLUMNS, ids, widths, strict=True)
+        }
         counts = {"n_a": len(ids[0]), "n_b": len(ids[1]), "n_groups": len(groups), "n_links": len(links)}
         return {**tokens, **counts, "groups": ";".join(groups)}, links
 
@@ -84,13 +88,15 @@ def test_spans_match_the_plain_version_with_words_remembered_and_forgotten(plain
         assert aligner.align(later_chunk).to_pylist() == [plain.align(text)[0] for text in texts]
 
 
-def test_cuts_inside_a_character_are_refined(plain):
+def test_cuts_inside_a_character_are_refined(spark, plain):
     aligner, text = Aligner(*plain.files), pa.array([" 𝒳".encode()])
     for side in aligner.sides:
         coarse = side.coarse(text)
         assert set(coarse.ends) <= {1, 5} and not coarse.is_exact.all()
-    (row,) = aligner.align(pa.array(["𝒳"])).to_pylist()
-    assert (row["b_widths"], sum(row["a_widths"]), row["n_links"]) == ([1] * 5, 5, 5)
+    aligned = align_tokens(documents(spark, [(1, "𝒳"), (2, None), (3, "the")]).coalesce(1))
+    by_byte = [(token, start, start + 1) for start, token in enumerate(plain.b.encode("𝒳"))]
+    spans = rows_of(aligned.select("doc_id", token_spans("b_tokens").alias("spans")))
+    assert spans == [(1, by_byte), (2, []), (3, [(*plain.b.encode("the"), 0, 4)])]
 
 
 @pytest.mark.parametrize("common_pairs", [0, 20, alignment.COMMON_PAIRS])
