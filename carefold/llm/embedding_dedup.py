@@ -20,12 +20,16 @@ from carefold.llm.arrays import each_group, numbers, offsets_of, ranges
 from carefold.llm.tiles import TILE, block_counts, grouped, into_tiles, unite
 from carefold.llm.vectors import Vectors, as_matrix, unit_rows, usable_vectors
 from carefold.operators.components import components_of_edges
+from carefold.operators.rows import literal_rows, stack
 from carefold.runtime.scratch import Stage, materialize, staging
 
 _CENTROID_COMPONENTS = 1 << 22
 _PRODUCTS_AT_ONCE = 1 << 20
 _ROUNDING = 1e-9
 _TRIAL_PAIRS = 20_000
+_STRIP_ROWS = 256
+_COMMON_CELLS = 8
+_LINKS = "vec_id long, n_links long, root long"
 # The cell of tiles that pair two cores. It is lower than any other, so their links always count.
 _BETWEEN_CORES = -1
 
@@ -147,15 +151,34 @@ def _tiles_between_cores(assigned: DataFrame, centroids: np.ndarray, threshold:
     )
 
 
+def owned_strips(
+    cells: np.ndarray, cell: int, left: np.ndarray, right: np.ndarray | None
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of row sets that cover the pairs of ``left`` and ``right``, or of ``left`` alone, that ``cell`` owns.
+
+    The members of a loose group all join the same ``cells``, and only the lowest of those counts their
+    pairs. So rows that share one of the tile's commonest lower cells are not multiplied at all.
+    """
+    members = np.bincount(cells[cells < cell])
+    common = [lower for lower in np.argsort(-members)[:_COMMON_CELLS] if members[lower] * _COMMON_CELLS >= len(cells)]
+    marks = (cells[:, :, None] == np.array(common, dtype=np.int64)).any(axis=1) @ (1 << np.arange(len(common)))
+    for mark in np.unique(marks[left]):
+        ones, others = left[marks[left] == mark], left if right is None else right
+        others = others[marks[others] & mark == 0]
+        step = min(max(_PRODUCTS_AT_ONCE // max(len(others), 1), 1), _STRIP_ROWS)
+        for start in range(0, len(ones), step):
+            yield ones[start : start + step], others[others > ones[start]] if right is None else others
+
+
 def _tile_links(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
     """For each vector with links in the tile, their number and one vector that it is connected with."""
     ids, block, cell, low, high = numbers(tile, "vec_id", "block", *TILE)
     vectors, cells = unit_rows(as_matrix(tile["embedding"])), tile["cells"].flatten().to_numpy().reshape(len(ids), -1)
-    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    left, right = np.flatnonzero(block == low), None if low[0] == high[0] else np.flatnonzero(block == high)
     n_links, roots = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
-    for start, cosines in _products(vectors[left], vectors[right]):
-        rows, columns = np.nonzero(cosines >= threshold)
-        ones, others = left[start + rows], right[columns]
+    for ones, others in owned_strips(cells, cell[0], left, right):
+        rows, columns = np.nonzero(vectors[ones] @ vectors[others].T >= threshold)
+        ones, others = ones[rows], others[columns]
         counts_here, others_cells = (ones < others) | (low[0] != high[0]), cells[others]
         for joined in cells.T:
             counts_here &= (joined[ones] >= cell[0]) | (joined[ones, None] != others_cells).all(axis=1)
@@ -179,7 +202,7 @@ def _links(assigned: DataFrame, centroids: np.ndarray, stage: Stage, threshold:
     columns = "vec_id", "embedding", "cells", "block", *TILE
     in_cells = into_tiles(members.join(cells.drop("n_links", "root"), "cell"), "vec_id").select(*columns)
     tiles = in_cells.unionByName(_tiles_between_cores(assigned, centroids, threshold, block_rows).select(*columns))
-    compared = grouped(tiles, *TILE).mapInArrow(compare, "vec_id long, n_links long, root long")
+    compared = grouped(tiles, *TILE).mapInArrow(compare, _LINKS)
     return compared.unionByName(members.where(is_own_core).join(cells, "cell").select(compared.columns))
 
 
@@ -198,22 +221,22 @@ def embedding_duplicates(
     Returns ``vec_id, n_links, component_id, kept`` for every row of ``embeddings``, whose other
     columns than ``vec_id`` and ``embedding`` are ignored. Rows that are not :func:`usable_vectors`
     link with nothing and are kept; a null id is its own null component. Rows that repeat an id
-    all get that id's result. No link is below the threshold in double precision.
+    all get that id's result. Only vectors with equally many components link, and none below the
+    threshold in double precision.
 
     The cells are fitted on about ``sample_per_cell`` vectors each, and every vector then joins its
     ``probes`` nearest, or more if it takes more to find a share ``recall`` of trial pairs exactly at
     the threshold. A cell with more than ``block_components`` is compared by several tasks.
     """
     with staging(embeddings.sparkSession) as stage:
-        vectors = usable_vectors(embeddings, stage)
-        if vectors.count:
+        found = [literal_rows(embeddings.sparkSession, [], _LINKS)]
+        for vectors in (each for each in usable_vectors(embeddings, stage).values() if each.count > 1):
             centroids = fit_centroids(vectors, stage, threshold, sample_per_cell, iterations, seed)
-        else:
-            centroids = np.ones((1, 1))
-        probes = max(probes, choose_probes(vectors, centroids, threshold, recall, seed))
-        schema = f"{vectors.rows.schema.toDDL()}, cells array<int>, home int, cosine double, is_core boolean"
-        assigned = stage(vectors.rows.mapInArrow(partial(_assign, centroids, threshold, probes), schema))
-        links = stage(_links(assigned, centroids, stage, threshold, math.ceil(block_components / vectors.width)))
+            nearest = max(probes, choose_probes(vectors, centroids, threshold, recall, seed))
+            schema = f"{vectors.rows.schema.toDDL()}, cells array<int>, home int, cosine double, is_core boolean"
+            assigned = stage(vectors.rows.mapInArrow(partial(_assign, centroids, threshold, nearest), schema))
+            found.append(_links(assigned, centroids, stage, threshold, math.ceil(block_components / vectors.width)))
+        links = stage(stack(found))
         components = components_of_edges(links.selectExpr("root AS a", "vec_id AS b")).toDF("vec_id", "component")
         degrees = links.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
         linked = materialize(degrees.join(components, "vec_id"))

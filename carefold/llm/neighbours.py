@@ -8,11 +8,14 @@ queries into blocks that visit each shard.
 Nothing about recall is assumed. The trunks' length and number, and how far a search ascends below
 them, come from trial queries searched by brute force. Clustered embeddings get long trunks and few
 candidates; a small table, or one without structure, gets short trunks and many.
+
+Angles stand for inner products only among vectors of similar length. So rows are indexed in bands
+by their norm, longest first, and a query skips the bands that are too short to beat what it has.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 
 from carefold.llm.prefix_forest import PrefixForest, hash_strings, on_equator, on_sphere
 from carefold.llm.vectors import Vectors, as_matrix, unit_rows, usable_vectors
-from carefold.operators.rows import stack
+from carefold.operators.rows import literal_rows, stack
 from carefold.operators.skew import in_shared_groups, spread
 from carefold.runtime.scratch import Stage, materialize, staging
 
@@ -33,6 +36,10 @@ _TRUNK_TRIAL_QUERIES = 256
 _LONGEST_TRUNK = 32
 _MOST_GROVES = 512
 _VISIT = ("node", "shard", "block")
+_FOUND = "query_id long, rank int, vec_id long, score double"
+_NORM_RATIO = 2
+_FEWEST_IN_BAND = 256
+_ROUNDING = 1e-9
 
 
 class Trunks(NamedTuple):
@@ -71,8 +78,8 @@ class _Search:
     recall: float
     trees: int
     part_rows: int
-    radius: float
     seed: int
+    radius: float = 1.0
 
     def lot(self) -> Column:
         return F.xxhash64(F.lit(self.seed), "vec_id")
@@ -148,6 +155,61 @@ class _Search:
         return _best(found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")), self.k)
 
 
+def _norm() -> Column:
+    return F.aggregate("embedding", F.lit(0.0), lambda so_far, component: F.hypot(so_far, component))
+
+
+class Band(NamedTuple):
+    """The ``count`` rows whose norms lie from ``low`` to ``high``."""
+
+    low: float
+    high: float
+    count: int
+
+
+def norm_bands(rows: DataFrame) -> list[Band]:
+    """Bands, longest first, whose norms differ by a factor of two at most, unless they have very few rows.
+
+    They are made of steps of a quarter of that factor, of which double precision has under 10,000.
+    """
+    norms = rows.select(_norm().alias("norm"))
+    steps = norms.groupBy(F.rint(4 * F.log2("norm"))).agg(F.min("norm"), F.max("norm"), F.count("*")).collect()
+    bands = []
+    for _, low, high, count in sorted(steps, reverse=True):
+        if bands and (_NORM_RATIO * low >= bands[-1].high or bands[-1].count + count <= _FEWEST_IN_BAND):
+            bands[-1] = Band(low, bands[-1].high, bands[-1].count + count)
+        else:
+            bands.append(Band(low, high, count))
+    return bands
+
+
+def _search_band(search: _Search, indexed: Vectors, waiting: DataFrame, stage: Stage) -> DataFrame:
+    """Queries that find too few rows ascend into the trunks, at last to the root."""
+    agreement, longest, results = search.trial_agreement(indexed, waiting), _LONGEST_TRUNK, []
+    reach = math.sqrt(search.recall)
+    while (trunks := plan_trunks(agreement, reach, indexed.count, waiting.count(), search.part_rows, longest)).bits:
+        found = stage(search.run(indexed.rows, waiting, trunks, stage))
+        served = found.where(F.col("rank") == search.k).select("query_id")
+        results.append(found.join(served, "query_id", "left_semi"))
+        waiting, longest = stage(waiting.join(served.toDF("vec_id"), "vec_id", "left_anti")), trunks.bits // 2
+    return stack([*results, search.run(indexed.rows, waiting, trunks, stage)])
+
+
+def _search_bands(search: _Search, indexed: Vectors, waiting: DataFrame, stage: Stage) -> DataFrame:
+    best = None
+    for band in norm_bands(indexed.rows):
+        if best is not None:
+            last = best.where(F.col("rank") == search.k).selectExpr("query_id AS vec_id", "score")
+            can_improve = F.isnull("score") | (F.col("score") <= _norm() * band.high * (1 + _ROUNDING))
+            waiting = stage(waiting.join(last, "vec_id", "left").where(can_improve).drop("score"))
+            if waiting.isEmpty():
+                break
+        rows = Vectors(indexed.rows.where(_norm().between(band.low, band.high)), band.count, indexed.width)
+        found = _search_band(replace(search, radius=band.high), rows, waiting, stage)
+        best = stage(found if best is None else _best(stack([best, found]), search.k))
+    return best
+
+
 def nearest_neighbours(
     embeddings: DataFrame,
     queries: DataFrame,
@@ -162,24 +224,17 @@ def nearest_neighbours(
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. A query never finds
     its own id. Scores are exact in double precision, ties go to the smaller id, and a query with
     fewer than ``k`` candidates gets them all. Only :func:`usable_vectors` take part, on either
-    side, so a repeated id counts once and an empty table gives no rows.
+    side, so a repeated id counts once and an empty table gives no rows. A query's candidates are
+    the rows with as many components as it has.
 
     Every row is indexed, in ``trees`` trees per grove. ``recall`` is the share of their true
     neighbours that the trial queries must find: 256 for the trunks, and 64 in each task. A shard
     or block has about ``shard_rows`` rows at most.
     """
     with staging(embeddings.sparkSession) as stage:
-        indexed = usable_vectors(embeddings, stage)
-        waiting, count, _ = usable_vectors(queries, stage, indexed.width)
-        radius = indexed.rows.agg(F.max(F.aggregate("embedding", F.lit(0.0), lambda so_far, x: F.hypot(so_far, x))))
-        part_rows = min(shard_rows, math.ceil(_SHARD_COMPONENTS / indexed.width))
-        search = _Search(k, recall, trees, part_rows, radius.first()[0] or 1.0, seed)
-        agreement, longest, results = search.trial_agreement(indexed, waiting), _LONGEST_TRUNK, []
-        # Queries that find too few rows ascend into the trunks, at last to the root.
-        while (trunks := plan_trunks(agreement, math.sqrt(recall), indexed.count, count, part_rows, longest)).bits:
-            found = stage(search.run(indexed.rows, waiting, trunks, stage))
-            served = found.where(F.col("rank") == k).select("query_id")
-            results.append(found.join(served, "query_id", "left_semi"))
-            waiting = stage(waiting.join(served.toDF("vec_id"), "vec_id", "left_anti"))
-            count, longest = waiting.count(), trunks.bits // 2
-        return materialize(stack([*results, search.run(indexed.rows, waiting, trunks, stage)]))
+        indexed, waiting = usable_vectors(embeddings, stage), usable_vectors(queries, stage)
+        results = [literal_rows(embeddings.sparkSession, [], _FOUND)]
+        for width in sorted(indexed.keys() & waiting.keys()):
+            search = _Search(k, recall, trees, min(shard_rows, math.ceil(_SHARD_COMPONENTS / width)), seed)
+            results.append(_search_bands(search, indexed[width], waiting[width].rows, stage))
+        return materialize(stack(results))

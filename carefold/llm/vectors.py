@@ -19,23 +19,19 @@ class Vectors(NamedTuple):
     width: int
 
 
-def usable_vectors(embeddings: DataFrame, stage: Stage, width: int | None = None) -> Vectors:
-    """The rows that have an id and a direction.
+def usable_vectors(embeddings: DataFrame, stage: Stage) -> dict[int, Vectors]:
+    """The rows that have an id and a direction, by their number of components.
 
     Vectors that are null, empty or zero, or that hold a null or non-finite component, are left
-    out. So are those of another length than ``width``, by default the most common length. Of
-    several vectors under one id, the lowest in array order stands for it.
+    out. Of several vectors under one id, the lowest in array order stands for it.
     """
     vector, infinity = F.col("embedding"), float("inf")
     lowest, highest = F.array_min(vector), F.array_max(vector)
     is_finite = (lowest > -infinity) & (highest < infinity) & ~F.exists(vector, F.isnull)
     sound = embeddings.where(F.isnotnull("vec_id") & is_finite & ((lowest != 0) | (highest != 0)))
     rows = stage(sound.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min(vector).alias("embedding")))
-    lengths = rows.groupBy(F.size(vector).alias("width")).count()
-    if width is not None:
-        lengths = lengths.where(F.col("width") == width)
-    width, count = lengths.orderBy(F.desc("count"), "width").first() or (1, 0)
-    return Vectors(rows.where(F.size(vector) == width), count, width)
+    counts = sorted(rows.groupBy(F.size(vector)).count().collect())
+    return {width: Vectors(rows.where(F.size(vector) == width), count, width) for width, count in counts}
 
 
 def as_matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from carefold.llm.embedding_dedup import embedding_duplicates
+from carefold.llm.embedding_dedup import embedding_duplicates, owned_strips
 from carefold.llm.queries import embedding_groups
 from carefold.llm.tiles import TILE, into_tiles
 from tests.llm.corpora import embeddings, lowest_reachable
@@ -63,6 +63,18 @@ def test_a_chain_is_one_group_and_odd_vectors_link_with_nothing(spark):
     assert rows_of(found) == [(None, 0, None, True), *linked, *((row, 0, row, True) for row in range(10, 18))]
 
 
+def test_vectors_of_each_length_are_linked_among_themselves(spark):
+    rows = [(0, [1, 0]), (1, [2, 0]), (2, [0, 1]), (20, [1, 2, 3]), (21, [1, 2, 3]), (40, [1])]
+    found = embedding_duplicates(embeddings(spark, rows), iterations=1)
+    assert rows_of(found, "n_links", "component_id") == [(0, 2), (0, 40), (1, 0), (1, 0), (1, 20), (1, 20)]
+
+
+def test_a_group_that_joins_several_cells_together_is_multiplied_in_one():
+    cells, rows = np.tile([5, 3, 8], (4000, 1)), np.arange(4000)
+    products = [sum(len(a) * len(b) for a, b in owned_strips(cells, cell, rows, None)) for cell in (3, 5, 8)]
+    assert products == [pytest.approx(4000 * 3999 / 2, rel=0.07), 0, 0]
+
+
 def test_no_vectors_give_no_rows(spark):
     assert embedding_duplicates(embeddings(spark, [])).count() == 0
 

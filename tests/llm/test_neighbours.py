@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from carefold.llm.neighbours import nearest_neighbours, plan_trunks
+from carefold.llm.neighbours import nearest_neighbours, norm_bands, plan_trunks
 from carefold.llm.prefix_forest import PrefixForest
 from carefold.llm.queries import nearest_embeddings
 from tests.llm.corpora import embeddings
@@ -78,6 +78,28 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert rows_of(found) == [(0, 1, 2, 2.0), (0, 2, 3, 2.0), (0, 3, 1, -1.0)]
 
 
+def test_vectors_of_each_length_find_each_other(spark):
+    table = embeddings(spark, [(0, [1, 0]), (1, [2, 0]), (2, [0, 1]), (20, [1, 2, 3]), (21, [1, 2, 3]), (40, [1])])
+    found = nearest_neighbours(table, table.where("vec_id % 20 = 0"))
+    assert rows_of(found) == [(0, 1, 1, 2.0), (0, 2, 2, 0.0), (20, 1, 21, 14.0)]
+
+
+def test_a_long_vector_gets_a_band_of_its_own_and_short_ones_are_not_searched(spark, monkeypatch):
+    def planned(agreement, reach, rows, *further):
+        searched.append(rows)
+        return plan_trunks(agreement, reach, rows, *further)
+
+    draw, searched = np.random.default_rng(5), []
+    vectors = np.repeat(draw.normal(size=(40, 16)), 20, axis=0) + draw.normal(scale=0.1, size=(800, 16))
+    vectors *= np.repeat([10, 1, 0.1], [1, 499, 300])[:, None] / np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = embeddings(spark, enumerate(vectors))
+    assert [band.count for band in norm_bands(table)] == [1, 499, 300]
+    monkeypatch.setattr("carefold.llm.neighbours.plan_trunks", planned)
+    found = nearest_neighbours(table, table.where("vec_id < 500 AND vec_id % 5 = 0"), k=5)
+    assert recall_of(found, vectors, range(0, 500, 5), 5) >= 0.95
+    assert searched == [1, 499]
+
+
 def test_many_copies_rank_by_id(spark):
     table = embeddings(spark, enumerate([np.random.default_rng(3).normal(size=37)] * 301))
     found = nearest_neighbours(table, table.where("vec_id = 1"), k=3, shard_rows=100)
