@@ -2,21 +2,29 @@
 
 Trusted documents are the positives, and the web corpus is an unlabelled mix of good and bad. The
 share of good ones in it, the class prior, is estimated first (Garg et al., 2021). The model then
-minimises the non-negative unbiased risk of Kiryo et al. (2017). It judges a text by its shape, not
-by its language or topic.
+minimises the non-negative unbiased risk of Kiryo et al. (2017).
+
+A text is judged by its shape, by its hashed character n-grams, and by how many of those no trusted
+documents have. A crawl need not hold gibberish for the model to have to know it, so a few trusted
+texts join the unlabelled ones with their letters scrambled.
 """
 
+import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from carefold.llm.arrays import from_binary, owners_of, per_text, ranges, run_offsets, segment_sums
-from carefold.llm.training import Adam, bounded_sample, sigmoid
+from carefold.llm.letter_grams import HASHED_FEATURES, Lexicon, learn_lexicon, scrambled
+from carefold.llm.training import Adam, bounded_sample, drawn_rows, sigmoid
 from carefold.llm.words import run_hashes, split_words
+from carefold.runtime.scratch import staged
 
 # The characters whose shares of a text are features.
 _CHARACTER_CLASSES = {
@@ -28,8 +36,9 @@ _CHARACTER_CLASSES = {
 }
 FEATURES = (
     "log_words", "log_word_length", *_CHARACTER_CLASSES,
-    "words_without_letters", "shouted_words", "doubled_words", "repeated_trigrams",
+    "words_without_letters", "shouted_words", "doubled_words", "repeated_trigrams", "unfamiliar_grams",
 )
+"""The features that have a usual value. A row of features may go on with hashed ones."""
 
 MAX_EXAMPLES = 20_000
 
@@ -42,6 +51,9 @@ _RANKING_STEPS = 100
 _SPLITS = 5
 _BOUND_WIDTH = 2
 _ROW_SHIFT = np.uint64(40)
+_UNLABELLED_PER_SCRAMBLED = 12
+
+log = logging.getLogger(__name__)
 
 
 def _distinct_per_row(rows: np.ndarray, hashes: np.ndarray, n_rows: int) -> np.ndarray:
@@ -50,7 +62,7 @@ def _distinct_per_row(rows: np.ndarray, hashes: np.ndarray, n_rows: int) -> np.n
 
 
 def shape_features(texts: pa.Array) -> np.ndarray:
-    """One row of ``FEATURES`` per whole text. A null text is an empty one."""
+    """All but the last of the ``FEATURES`` of each whole text. A null text is an empty one."""
     texts = texts.fill_null("")
     words, (characters, bounds) = split_words(texts), from_binary(texts, np.uint8)
     classes = np.full(256, len(_CHARACTER_CLASSES), dtype=np.uint8)
@@ -84,8 +96,9 @@ def shape_features(texts: pa.Array) -> np.ndarray:
 
 def _design(features: np.ndarray, centre: np.ndarray, spread: np.ndarray) -> np.ndarray:
     """How far each feature lies above and below its usual value, so that either side can count against a text."""
-    deviation = np.arcsinh((features - centre) / spread)
-    return np.column_stack([np.ones(len(features)), np.maximum(deviation, 0), np.maximum(-deviation, 0)])
+    deviation, hashed = np.hsplit(features - centre, [len(FEATURES)])
+    deviation = np.arcsinh(deviation / spread[: len(FEATURES)])
+    return np.column_stack([np.ones(len(features)), np.maximum(deviation, 0), np.maximum(-deviation, 0), hashed])
 
 
 @dataclass(frozen=True)
@@ -96,16 +109,20 @@ class QualityModel:
     spread: np.ndarray
     weights: np.ndarray
     prior: float
+    lexicon: Lexicon = field(default_factory=Lexicon)
 
     def score(self, text: Column | str = "text") -> Column:
         """From 0 to 1, how likely each whole text is good.
 
-        It depends on the text alone, so repeated rows score alike, and a null text as an empty one.
+        It depends on the text alone, so repeated rows score alike. A null or blank text has nothing
+        to learn from and scores 0. Bytes that are not UTF-8 are read as U+FFFD.
         """
-        return per_text(self._score, "double", text)
+        return per_text(self._score, "double", F.make_valid_utf8(text))
 
     def _score(self, texts: pa.Array) -> pa.Array:
-        return pa.array(sigmoid(_design(shape_features(texts), self.centre, self.spread) @ self.weights))
+        features = np.column_stack([shape_features(texts), self.lexicon.features(texts)])
+        has_words = features[:, FEATURES.index("log_words")] > 0
+        return pa.array(has_words * sigmoid(_design(features, self.centre, self.spread) @ self.weights))
 
 
 def _descend(gradient: Callable[[np.ndarray], np.ndarray], size: int, penalty: float, steps: int) -> np.ndarray:
@@ -155,31 +172,35 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
     return float(np.median([_best_bin_estimate(shuffled(positives), shuffled(unlabelled)) for _ in range(_SPLITS)]))
 
 
-def fit_non_negative_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
-    """Minimise ``prior * R+(positives) + max(0, R-(unlabelled) - prior * R-(positives))``.
+def non_negative_gradient(
+    positives: np.ndarray, unlabelled: np.ndarray, prior: float, weights: np.ndarray
+) -> np.ndarray:
+    """The gradient of ``prior * R+(positives) + max(0, R-(unlabelled) - prior * R-(positives))``.
 
     The second term estimates the risk on the unseen negatives. Below zero it shows overfitting,
     and the step then raises it instead. As in the paper, a small tolerance applies. It is about the
     error of the prior, which would otherwise keep the negatives' scores from falling.
     """
+    (mixed_risk, mixed), (trusted_risk, trusted) = _risk(unlabelled, weights, -1), _risk(positives, weights, -1)
+    if mixed_risk - prior * trusted_risk < -_TOLERANCE:
+        return prior * trusted - mixed
+    return prior * _risk(positives, weights, 1)[1] + mixed - prior * trusted
 
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        (mixed_risk, mixed), (trusted_risk, trusted) = _risk(unlabelled, weights, -1), _risk(positives, weights, -1)
-        if mixed_risk - prior * trusted_risk < -_TOLERANCE:
-            return prior * trusted - mixed
-        return prior * _risk(positives, weights, 1)[1] + mixed - prior * trusted
-
-    return _descend(gradient, positives.shape[1], _PENALTY, _STEPS)
 
-
-def fit_quality_model(positives: np.ndarray, unlabelled: np.ndarray, prior: float | None = None) -> QualityModel:
-    """Fit on rows of ``FEATURES``. With fewer than two of either kind nothing is learnt, and all texts score 0.5."""
+def fit_quality_model(
+    positives: np.ndarray, unlabelled: np.ndarray, prior: float | None = None, gibberish: np.ndarray | None = None
+) -> QualityModel:
+    """Fit on rows of ``FEATURES``. With fewer than two of either kind nothing is learnt, and texts score 0.5."""
     if min(len(positives), len(unlabelled)) < 2:
-        return QualityModel(np.zeros(len(FEATURES)), np.ones(len(FEATURES)), np.zeros(2 * len(FEATURES) + 1), 0.5)
+        log.warning("too few trusted or unlabelled documents: every text with a word gets the quality score 0.5")
+        width = positives.shape[1]
+        return QualityModel(np.zeros(width), np.ones(width), np.zeros(1 + len(FEATURES) + width), 0.5)
     centre, spread = np.median(positives, axis=0), unlabelled.std(axis=0) + 0.05
     positives, unlabelled = _design(positives, centre, spread), _design(unlabelled, centre, spread)
     prior = estimate_prior(positives, unlabelled) if prior is None else prior
-    return QualityModel(centre, spread, fit_non_negative_risk(positives, unlabelled, prior), prior)
+    mixed = unlabelled if gibberish is None else np.vstack([unlabelled, _design(gibberish, centre, spread)])
+    gradient = partial(non_negative_gradient, positives, mixed, prior * len(unlabelled) / len(mixed))
+    return QualityModel(centre, spread, _descend(gradient, mixed.shape[1], _PENALTY, _STEPS), prior)
 
 
 def train_quality_model(
@@ -195,11 +216,20 @@ def train_quality_model(
     is given. Other columns are ignored, and a repeated row counts each time.
     """
 
-    def as_lists(texts: pa.Array) -> pa.Array:
-        return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(FEATURES), shape_features(texts).ravel())
+    def examples(docs: DataFrame, most: int, draw: int, is_trusted: bool = False, scramble: bool = False) -> np.ndarray:
+        width = len(FEATURES) + HASHED_FEATURES
+
+        def as_lists(texts: pa.Array) -> pa.Array:
+            texts = scrambled(texts) if scramble else texts
+            features = np.column_stack([shape_features(texts), lexicon.features(texts, is_trusted)])
+            return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * width, features.astype(np.float32).ravel())
 
-    def examples(docs: DataFrame, draw: int) -> np.ndarray:
-        sample = bounded_sample(docs, per_text(as_lists, "array<double>", "text"), max_examples, draw)
-        return sample.flatten().to_numpy().reshape(-1, len(FEATURES))
+        sample = bounded_sample(docs, per_text(as_lists, "array<float>", F.make_valid_utf8("text")), most, draw)
+        return sample.flatten().to_numpy().astype(float).reshape(-1, width)
 
-    return fit_quality_model(examples(positives, seed), examples(unlabelled, seed + 1), prior)
+    with staged(drawn_rows(positives.select("doc_id", "text"), max_examples, seed)) as trusted:
+        lexicon = learn_lexicon(trusted)
+        mixed = examples(unlabelled, max_examples, seed + 1)
+        gibberish = examples(trusted, len(mixed) // _UNLABELLED_PER_SCRAMBLED, seed + 2, scramble=True)
+        model = fit_quality_model(examples(trusted, max_examples, seed, is_trusted=True), mixed, prior, gibberish)
+    return replace(model, lexicon=lexicon)

@@ -9,6 +9,7 @@ examples. So only subwords that go with the label get a vector, and the more cle
 faster it learns.
 """
 
+import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -38,6 +39,8 @@ _MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 # From each subword's logits and the bias to the examples' errors, summed per subword and, in a last row, in all.
 _ErrorSums = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
+log = logging.getLogger(__name__)
+
 
 class _Sparse(NamedTuple):
     """A matrix of ``height`` rows, given by its non-zero entries."""
@@ -208,13 +211,20 @@ def train_toxicity_model(
     At most ``max_per_class`` random documents of each class are used, whole. Tasks turn them into
     bags of all their telling subwords. Bags of up to ``max_collected`` entries in all are collected;
     for more, tasks sum the gradients, which gives the same model. Copies of a text count once.
-    Null texts, ids and labels and all other columns are ignored. Without examples all texts score 0.5.
+    Null texts, ids and labels and all other columns are ignored. Without examples all texts score 0.5,
+    which a threshold of 0.5 takes as toxic, and a warning says so.
     """
     labelled = labelled_texts(docs, labels, "toxic", max_per_class).dropna()
     distinct = labelled.select(F.make_valid_utf8("text").alias("text"), F.col("label").cast("int")).distinct()
-    with staged(distinct.limit(_CLASSES * max_per_class)) as stored:
-        examples = stored.repartition(stored.count() // _EXAMPLES_PER_TASK + 1)
-        sizes = np.maximum(tuple(examples.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()), 1)
+    with staged(distinct) as stored:
+        most, count = _CLASSES * max_per_class, stored.count()
+        # Only ids that have several texts can exceed the bound.
+        bounded = stored if count <= most else stored.orderBy(F.xxhash64("text"), "label").limit(most)
+        examples = bounded.repartition(min(count, most) // _EXAMPLES_PER_TASK + 1)
+        sizes = examples.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
+        if not all(sizes):
+            log.warning("%d clean and %d toxic examples: the toxicity scores mean nothing", *sizes)
+        sizes = np.maximum(tuple(sizes), 1)
         buckets, deviations, holders = _telling_subwords(examples, sizes)
         output = np.random.default_rng(seed).normal(scale=dimensions**-0.5, size=(dimensions, _CLASSES))
         model = ToxicityModel(buckets, np.zeros((len(buckets), dimensions)), output, np.zeros(_CLASSES))

@@ -16,10 +16,14 @@ def lot(seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), identity), 11) / 2**53
 
 
+def drawn_rows(docs: DataFrame, rows: int, seed: int) -> DataFrame:
+    """About ``rows`` documents, by their :func:`lot`; all, if they are no more."""
+    return docs.where(lot(seed) < rows / max(docs.count(), 1))
+
+
 def bounded_sample(docs: DataFrame, example: Column, max_rows: int, seed: int) -> pa.Array:
     """The ``example`` of a repeatable random ``max_rows`` documents at most; of all, if they are no more."""
-    drawn = docs.where(lot(seed) < max_rows / max(docs.count(), 1))
-    examples = drawn.select(lot(seed).alias("lot"), example.alias("example"))
+    examples = drawn_rows(docs, max_rows, seed).select(lot(seed).alias("lot"), example.alias("example"))
     return examples.orderBy("lot", "example").limit(max_rows).toArrow()["example"].combine_chunks()
 
 

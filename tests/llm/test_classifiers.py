@@ -1,15 +1,21 @@
 """The quality and toxicity classifiers on rows that they did not learn from."""
 
 import random
-from string import ascii_lowercase
+import re
+from collections import Counter
+from functools import reduce
+from string import ascii_lowercase, punctuation
 
 import numpy as np
 import pytest
+import xxhash
 
-from carefold.llm.quality import FEATURES, fit_quality_model, train_quality_model
-from carefold.llm.queries import quality_scores, read_table, toxicity_scores
+from carefold.llm.quality import FEATURES, fit_quality_model, non_negative_gradient, train_quality_model
+from carefold.llm.queries import QUALITY_THRESHOLD, quality_model, quality_scores, read_table, toxicity_scores
 from carefold.llm.toxicity import train_toxicity_model
-from tests.llm.corpora import ODD_TEXTS, documents, prose
+from carefold.llm.training import sigmoid
+from carefold.llm.words import combine
+from tests.llm.corpora import ODD_TEXTS, documents, prose, words_of
 from tests.support import rows_of
 
 # Invented insults, made up for these tests.
@@ -83,6 +89,45 @@ def test_a_prior_that_is_too_high_still_rejects_the_junk(spark):
     assert good > 0.8 and junk < 0.2
 
 
+def test_good_documents_with_scrambled_letters_are_rejected(spark, data_dir):
+    folder, draw = f"{data_dir}/sf0.01", random.Random(7)
+    docs = read_table(spark, folder, "documents")
+    good = rows_of(docs.join(read_table(spark, folder, "labels"), "doc_id").where("quality = 1"), "text")
+    scrambled = [re.sub("[a-z]", lambda _: draw.choice(ascii_lowercase), text) for text in good]
+    passes = np.array(scores(spark, quality_model(docs, folder), good + scrambled)) >= QUALITY_THRESHOLD
+    assert passes[: len(good)].mean() > 0.99 and passes[len(good) :].mean() < 0.05
+
+
+@pytest.mark.parametrize(("prior", "is_negative"), [(0.3, False), (1.0, True)])
+def test_the_gradient_is_that_of_the_non_negative_risk(prior, is_negative):
+    def risks(weights):
+        on_negatives = sigmoid(unlabelled @ weights).mean() - prior * sigmoid(positives @ weights).mean()
+        return prior * sigmoid(-positives @ weights).mean() + on_negatives, -on_negatives
+
+    draw = np.random.default_rng(0)
+    positives, unlabelled, weights = draw.normal(1, 1, (50, 3)), draw.normal(0, 1, (80, 3)), np.array([0.5, 0.2, 0.4])
+    assert (risks(weights)[1] > 0.1) == is_negative
+    slopes = [np.subtract(risks(weights + step), risks(weights - step))[int(is_negative)] for step in np.eye(3) * 1e-6]
+    assert non_negative_gradient(positives, unlabelled, prior, weights) == pytest.approx(np.divide(slopes, 2e-6))
+
+
+def test_toxicity_scores_match_a_plain_average_of_subword_vectors(spark, toxicity):
+    def word_vector(word):
+        points = [np.array([ord(character)], dtype=np.uint64) for character in f" {word} "]
+        grams = [points[start : start + size] for size in range(3, 7) for start in range(len(points) - size + 1)]
+        hashes = [xxhash.xxh3_64_intdigest(word.encode()), *(int(reduce(combine, gram)[0]) for gram in grams)]
+        return sum(vectors.get(number % 2**21, np.zeros(16)) for number in hashes)
+
+    def plain_score(text):
+        counts = Counter(word.lower().strip(punctuation) for word in words_of(text))
+        mean = np.average([word_vector(word) for word in counts], axis=0, weights=np.sqrt(list(counts.values())))
+        return sigmoid(np.diff(mean @ toxicity.output + toxicity.bias)[0])
+
+    draw, vectors = random.Random(8), dict(zip(toxicity.buckets.tolist(), toxicity.vectors, strict=True))
+    texts = [insulting(draw, INSULTS), prose(draw, 40), prose(draw, 300) + " Grumpkin!", "zwob, été -- a a a"]
+    assert scores(spark, toxicity, texts) == pytest.approx([plain_score(text) for text in texts], abs=1e-9)
+
+
 def test_a_clean_corpus_loses_nothing():
     trusted, web = np.random.default_rng(0).normal(size=(2, 500, len(FEATURES)))
     assert fit_quality_model(trusted, web).prior > 0.95
@@ -130,8 +175,10 @@ def test_the_end_of_a_long_text_counts(spark, toxicity):
     assert before < 0.5 < after
 
 
-def test_without_examples_every_text_scores_one_half(spark):
+def test_without_examples_texts_score_one_half_with_a_warning(spark, caplog):
     nothing, no_labels = documents(spark, []), spark.createDataFrame([], "doc_id long, toxic int")
-    for model in (train_quality_model(nothing, nothing), train_toxicity_model(nothing, no_labels)):
-        assert scores(spark, model, [None, "a text"]) == pytest.approx([0.5, 0.5])
+    models = train_quality_model(nothing, nothing), train_toxicity_model(nothing, no_labels)
+    assert "quality score 0.5" in caplog.text and "toxicity scores mean nothing" in caplog.text
+    for model, without_words in zip(models, (0, 0.5), strict=True):
+        assert scores(spark, model, [None, " ", "a text"]) == pytest.approx([without_words, without_words, 0.5])
         assert scores(spark, model, []) == []
