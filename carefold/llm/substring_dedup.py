@@ -37,12 +37,17 @@ from carefold.llm.arrays import (
     whole_groups,
 )
 from carefold.llm.words import WORD, combine, count_words, distinct_texts, id_and_text, run_hashes, split_words
+from carefold.operators.pruning import bloom_filtered
 from carefold.operators.skew import in_shared_groups, spread
 from carefold.runtime.scratch import materialize, staging
 
-_SEED = "anchor long, part long, is_divided boolean, doc_id long, version long, start long, lead long, words binary"
+_SEED = (
+    "anchor long, part long, copies long, is_divided boolean, doc_id long, version long, start long, lead long,"
+    " words binary"
+)
 _MATCH = "doc_id long, version long, start long, windows long, unsettled long"
 _RESULT = "struct<n_words: long, n_removed: long, repeats: array<struct<start: long, end: long>>, cut_text: string>"
+_MOST_COPIES_IN_PLACE = 64
 _WORD_AND_GAP = re.compile(WORD.encode() + rb"\s*")
 
 
@@ -101,7 +106,7 @@ def _anchors(lengths: _Lengths, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 
 def _shared_seeds(lengths: _Lengths, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The seeds of each text's ``shared`` anchors. A seed that a text repeats is sent once."""
+    """The seeds of each text's ``shared`` anchors, each once, with the number of parts that need ``copies``."""
     for chunk in text_chunks(batches):
         words = split_words(chunk["text"])
         hashes = words.hashes()
@@ -114,18 +119,18 @@ def _shared_seeds(lengths: _Lengths, batches: Iterator[pa.RecordBatch]) -> Itera
         listed = _in_row(owners_of(pc.list_value_length(chunk["shared"]).to_numpy()), anchor)
         entry = pc.index_in(_in_row(seeds.row, seeds.anchor)[once], pa.array(listed)).fill_null(-1).to_numpy()
         once, entry = once[entry >= 0], entry[entry >= 0]
-        copies = np.where(is_first, parts, 1)[entry]
-        sent = _Seeds(*(np.repeat(field[once], copies) for field in seeds))
+        sent = _Seeds(*(field[once] for field in seeds))
         yield pa.record_batch(
             {
                 "anchor": sent.anchor.view(np.int64),
-                "part": ranges(np.where(is_first, 0, part)[entry], copies),
-                "is_divided": np.repeat(parts[entry] > 1, copies),
+                "part": np.where(is_first, 0, part)[entry],
+                "copies": np.where(is_first, parts, 1)[entry],
+                "is_divided": parts[entry] > 1,
                 "doc_id": chunk["doc_id"].take(sent.row),
                 "version": chunk["version"].take(sent.row),
                 "start": sent.start - words.offsets[sent.row],
                 "lead": sent.lead,
-                "words": to_binary(hashes[ranges(sent.start, sent.length)].astype(np.uint32), offsets_of(sent.length)),
+                "words": to_binary(hashes[ranges(sent.start, sent.length)], offsets_of(sent.length)),
             }
         )
 
@@ -141,10 +146,10 @@ def _extend(lengths: _Lengths, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     flank, width = lengths.flank, lengths.window + lengths.flank
     for seeds, offsets in whole_groups(batches, "anchor", "part"):
         doc_id, start, lead, is_divided = numbers(seeds, "doc_id", "start", "lead", "is_divided")
-        words, bounds = from_binary(seeds["words"], np.uint32)
+        words, bounds = from_binary(seeds["words"], np.uint64)
         columns = np.arange(width) - (flank - lead)[:, None]
         has_word = (columns >= 0) & (columns < np.diff(bounds)[:, None])
-        aligned = np.zeros(has_word.shape, dtype=np.uint32)
+        aligned = np.zeros(has_word.shape, dtype=np.uint64)
         aligned[has_word] = words
 
         earliest = np.repeat(offsets[:-1], np.diff(offsets))
@@ -155,7 +160,7 @@ def _extend(lengths: _Lengths, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         is_repeat = is_covered & (doc_id > doc_id[earliest])[:, None]
 
         rows, shifts = np.nonzero(has_word[:, : flank + 1] & has_word[:, lengths.window - 1 :] & ~is_covered)
-        hashes = run_hashes(words.astype(np.uint64), lengths.window)[bounds[rows] + columns[rows, shifts]]
+        hashes = run_hashes(words, lengths.window)[bounds[rows] + columns[rows, shifts]]
         _, same = np.unique(hashes, return_inverse=True)
         lowest = np.full(len(hashes), np.iinfo(np.int64).max)
         np.minimum.at(lowest, same, doc_id[rows])
@@ -176,6 +181,23 @@ def _extend(lengths: _Lengths, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             )
 
 
+def _routed_seeds(texts: DataFrame, shared: DataFrame, lengths: _Lengths) -> DataFrame:
+    """Each seed once for every ``part`` of its anchor that needs it.
+
+    Spark makes the copies, row by row. The seeds of a text that needs many are first spread over tasks.
+    """
+
+    def seeds_of(routes: DataFrame) -> DataFrame:
+        holders = bloom_filtered(texts, routes.select("doc_id")).join(routes.hint("shuffle_hash"), "doc_id")
+        return holders.withColumn("version", F.xxhash64("text")).mapInArrow(partial(_shared_seeds, lengths), _SEED)
+
+    is_much_copied = F.exists("shared", lambda route: route.is_first & (route.parts > _MOST_COPIES_IN_PLACE))
+    seeds = seeds_of(shared.where(~is_much_copied))
+    if not shared.where(is_much_copied).isEmpty():
+        seeds = seeds.union(spread(seeds_of(shared.where(is_much_copied)), "anchor", "start"))
+    return seeds.withColumn("part", F.explode(F.sequence("part", F.col("part") + F.col("copies") - 1))).drop("copies")
+
+
 def _repeated_windows(docs: DataFrame, lengths: _Lengths, seeds_per_task: int) -> DataFrame:
     """For each ``version`` of a document that repeats an earlier one, its ``matches``: runs of windows."""
     texts = distinct_texts(docs)
@@ -191,13 +213,8 @@ def _repeated_windows(docs: DataFrame, lengths: _Lengths, seeds_per_task: int) -
         first = F.min("doc_id").alias("first")
         holders = in_shared_groups(anchors, ["anchor"], "doc_id", first)
         shared = stage(holders.groupBy("doc_id").agg(F.collect_list(route).alias("shared")))
-        seeds = (
-            texts.join(shared.hint("shuffle_hash"), "doc_id")
-            .withColumn("version", F.xxhash64("text"))
-            .mapInArrow(partial(_shared_seeds, lengths), _SEED)
-            .transform(spread, "anchor", "part")
-            .sortWithinPartitions("anchor", "part", "doc_id", "version", "start")
-        )
+        seeds = spread(_routed_seeds(texts, shared, lengths), "anchor", "part")
+        seeds = seeds.sortWithinPartitions("anchor", "part", "doc_id", "version", "start")
         found = stage(seeds.mapInArrow(partial(_extend, lengths), _MATCH))
         late = in_shared_groups(found.where("unsettled IS NOT NULL"), ["unsettled"], "doc_id", first)
         matches = found.where("unsettled IS NULL").unionByName(late.where("doc_id > first").select(found.columns))

@@ -49,6 +49,12 @@ def test_common_passages_long_and_odd_texts_match_brute_force(spark):
     assert kept_words(found) == brute_force(texts, 50)
 
 
+def test_a_passage_that_needs_very_many_tasks_matches_brute_force(spark):
+    texts = [f"a{row} b c d e f g h{row % 3} i" for row in range(300)]
+    found = remove_repeated_passages(documents(spark, enumerate(texts)), 5, 2, seeds_per_task=1)
+    assert kept_words(found) == brute_force(texts, 5)
+
+
 def test_repeats_are_maximal_and_the_rest_keeps_its_layout(spark):
     rows = [(1, "a b c a b c"), (2, "c d e"), (3, "x\ny a b c d e z\tw"), (3, "q c d e"), (None, "a b c"), (4, None)]
     found = remove_repeated_passages(documents(spark, rows), min_words=3)
