@@ -3,7 +3,8 @@
 Equal sets are tied together at once. The distinct sets go through the trees of
 :mod:`carefold.llm.chosen_path`, overlapping candidate groups are pooled into cells so that a text
 travels about once, and each cell is confirmed on the full sets. Tasks report only which documents
-are connected, never all pairs.
+are connected, never all pairs. Where a cell is too large for that, as with pages from one template,
+an exact prefix filter first cuts it into the parts within which links can lie.
 """
 
 from collections.abc import Iterator
@@ -14,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carefold.llm.arrays import each_group, text_chunks, to_binary
+from carefold.llm.arrays import each_group, numbers, text_chunks, to_binary
 from carefold.llm.chosen_path import Forest, candidate_groups
-from carefold.llm.shingles import SIGNATURE_TOKENS, shingle_sets, signatures, similar_sets
+from carefold.llm.shingles import SIGNATURE_TOKENS, rare_prefixes, shingle_sets, signatures, similar_sets
 from carefold.llm.tiles import TILE, grouped, into_tiles, unite
 from carefold.llm.words import distinct_texts, hash_each, id_and_text
 from carefold.operators.components import components_of_edges
@@ -28,6 +29,7 @@ _SKETCH = "doc_id long, n_shingles long, fingerprint long, signature binary"
 _BLOCK_DOCUMENTS = 512
 _POOLED_DOCUMENTS = 4096
 _PIVOTS = 8
+_MOST_UNFILTERED_BLOCKS = 3
 
 
 def _sketch(shingle_words: int, seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,6 +86,36 @@ def _blocks(members: DataFrame) -> DataFrame:
     return chosen.withColumn("block", F.explode(F.when(F.col("is_pivot"), every).otherwise(own)))
 
 
+def _prefixes(shingle_words: int, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every block of a cell has the same pivots, so all agree on which shingles are rare."""
+    for group in each_group(batches, "cell", "block"):
+        is_pivot, block = numbers(group, "is_pivot", "block")
+        rows, hashes, leads = rare_prefixes(shingle_sets(group["text"], shingle_words), is_pivot, threshold)
+        held = group.select(["cell", "doc_id"]).take(rows).append_column("shingle", pa.array(hashes.view(np.int64)))
+        yield held.append_column("leads", pa.array(leads)).filter(~is_pivot[rows] | (block[rows] == 0))
+
+
+def _narrowed(divided: DataFrame, blocks: DataFrame, stage: Stage, shingle_words: int, threshold: float) -> DataFrame:
+    """The rows of ``divided`` that :func:`rare_prefixes` leaves a partner, with their part of a cell as their ``cell``.
+
+    Documents that lead with no shared shingle cannot link with each other. Like connected ones they
+    need no comparing, so they get one common ``root``: null.
+    """
+    texts = grouped(blocks.select("cell", "block", "doc_id", "is_pivot", "text"), "cell", "block")
+    schema = "cell long, doc_id long, shingle long, leads boolean"
+    held = stage(texts.mapInArrow(partial(_prefixes, shingle_words, threshold), schema))
+    summaries = F.min("doc_id").alias("first"), F.bool_or("leads").alias("is_led")
+    shared = in_shared_groups(held, ["shingle", "cell"], "doc_id", *summaries).where("is_led")
+    ties = stage(shared.groupBy("cell", "doc_id", "first").agg(F.bool_or("leads").alias("leads")))
+    parts = components_of_edges(ties.selectExpr("struct(cell, first AS doc_id) AS a", "struct(cell, doc_id) AS b"))
+    return (
+        divided.join(parts.selectExpr("node.*", "xxhash64(component) AS part"), ["cell", "doc_id"])
+        .join(ties.groupBy("cell", "doc_id").agg(F.bool_or("leads").alias("leads")), ["cell", "doc_id"])
+        .withColumns({"cell": F.col("part"), "root": F.when(F.col("leads"), F.col("root"))})
+        .select(divided.columns)
+    )
+
+
 def _cores(divided: DataFrame) -> DataFrame:
     """The cells of several blocks that are not all connected yet. The ``core`` is the root of their largest part."""
     parts = divided.groupBy("cell", "root").agg(F.sum("share").alias("share"))
@@ -98,10 +130,11 @@ def _cores(divided: DataFrame) -> DataFrame:
 def _tiles(divided: DataFrame, cores: DataFrame, members: DataFrame) -> DataFrame:
     marked = (
         divided_join(divided, cores, ["cell"], "doc_id")
-        .groupBy("cell", "doc_id", "blocks", "core_blocks", "rim_blocks")
-        .agg(F.bool_or(F.col("root") == F.col("core")).alias("is_core"))
+        .groupBy("cell", "whole_cell", "doc_id", "blocks", "core_blocks", "rim_blocks")
+        .agg(F.bool_or(F.expr("root <=> core")).alias("is_core"))
     )
-    return into_tiles(marked.join(members, ["cell", "doc_id"]), "doc_id").withColumnRenamed("is_core", "is_pivot")
+    with_texts = marked.join(members.withColumnRenamed("cell", "whole_cell"), ["whole_cell", "doc_id"])
+    return into_tiles(with_texts, "doc_id").withColumnRenamed("is_core", "is_pivot")
 
 
 def near_duplicates(
@@ -128,8 +161,13 @@ def near_duplicates(
         summaries = F.ceil(F.sum("share")).alias("blocks"), F.min("doc_id").alias("first")
         blocks = _blocks(in_shared_groups(members, ["cell"], "doc_id", *summaries))
         links.append(stage(confirm(blocks, "cell", "block")))
-        divided = links[-1].where("blocks > 1")
+        divided = links[-1].where("blocks > 1").withColumn("whole_cell", F.col("cell"))
         if not divided.isEmpty() and not (cores := stage(_cores(divided))).isEmpty():
+            crowded = cores.where(F.col("rim_blocks") > _MOST_UNFILTERED_BLOCKS).select("cell")
+            if not crowded.isEmpty():
+                parts = _narrowed(divided, blocks.join(crowded, "cell"), stage, shingle_words, forest.threshold)
+                divided = stage(divided.join(crowded, "cell", "left_anti").unionByName(parts))
+                cores = stage(_cores(divided))
             links.append(confirm(_tiles(divided, cores, members), *TILE))
 
         components = components_of_edges(stack(found.selectExpr("root AS a", "doc_id AS b") for found in links))

@@ -71,3 +71,19 @@ def similar_sets(sets: ShingleSets, threshold: float) -> tuple[np.ndarray, np.nd
     ratio = Fraction(threshold).limit_denominator(1_000_000)
     is_similar = common * ratio.denominator >= (sets.sizes[:, None] + sets.sizes - common) * ratio.numerator
     return np.nonzero(np.triu(is_similar & (common > 0), 1))
+
+
+def rare_prefixes(sets: ShingleSets, is_sample: np.ndarray, threshold: float) -> tuple[np.ndarray, ...]:
+    """The row and hash of each set's rarest shingles, and whether one is among the even fewer that lead.
+
+    Two sets at the ``threshold`` share one of these that leads in the smaller set (Xiao et al., 2008).
+    That holds for any order that all sets follow; here shingles go by how many sample sets have them.
+    """
+    rows, ratio = owners_of(sets.sizes), Fraction(threshold).limit_denominator(1_000_000)
+    sampled = np.sort(sets.hashes[is_sample[rows]])
+    holders = np.searchsorted(sampled, sets.hashes, side="right") - np.searchsorted(sampled, sets.hashes)
+    hashes, sizes = sets.hashes[np.lexsort((holders, rows))], sets.sizes[rows]
+    remaining = sets.offsets[rows + 1] - np.arange(len(rows))
+    is_rare = remaining * ratio.denominator >= sizes * ratio.numerator
+    leads = remaining * (ratio.denominator + ratio.numerator) >= sizes * 2 * ratio.numerator
+    return rows[is_rare], hashes[is_rare], leads[is_rare]

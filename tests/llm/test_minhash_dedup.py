@@ -3,14 +3,17 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from carefold.definitions import definition
+from carefold.llm import minhash_dedup
 from carefold.llm.chosen_path import Forest, candidate_groups
 from carefold.llm.minhash_dedup import drop_near_duplicates, near_duplicates
 from carefold.llm.queries import near_duplicate_groups
-from carefold.llm.shingles import shingle_sets, signatures
+from carefold.llm.shingles import rare_prefixes, shingle_sets, signatures, similar_sets
+from carefold.llm.tiles import grouped
 from carefold.runtime.scratch import staging
 from tests.llm.corpora import ODD_TEXTS, documents, fresh_words, lowered_words, lowest_reachable, run_sql
 from tests.support import assert_same_rows, rows_of
@@ -78,6 +81,29 @@ def test_pairs_at_the_threshold_meet_deep_in_a_family_of_templated_documents(spa
     assert met >= 4995
 
 
+def test_the_prefix_filter_loses_no_similar_pair():
+    draw = random.Random(2)
+    texts = [" ".join(draw.sample("abcdefghijklmno", draw.randint(1, 15))) for _ in range(400)]
+    sets = shingle_sets(pa.array(texts), 1)
+    rows, hashes, leads = rare_prefixes(sets, np.arange(400) < 5, 0.8)
+    rare, leading = ([set(hashes[(rows == row) & among]) for row in range(400)] for among in (True, leads))
+    assert all(rare[a] & leading[b] or rare[b] & leading[a] for a, b in zip(*similar_sets(sets, 0.8), strict=True))
+
+
+def test_a_templated_family_is_not_compared_pair_by_pair_and_keeps_its_few_links(spark, monkeypatch):
+    def counting(rows, *keys):
+        shuffled.append(rows.count())
+        return grouped(rows, *keys)
+
+    family, shuffled = 6000, []
+    texts = [" ".join(fresh_words("template", 120) + fresh_words(f"own{row}-", 20)) for row in range(family)]
+    texts += [text + " more" for text in texts[:50]]
+    monkeypatch.setattr(minhash_dedup, "grouped", counting)
+    found = near_duplicates(documents(spark, enumerate(texts)), 1).where("NOT kept")
+    assert rows_of(found, "doc_id", "component_id") == [(family + row, row) for row in range(50)]
+    assert sum(shuffled) < 2.5 * family
+
+
 def test_dropping_keeps_one_whole_row_of_each_group(spark):
     rows = [(2, "a b", "x"), (1, "A b", None), (5, "c", "y"), (5, "c", "y"), (None, "c", "z"), (7, None), (8, None)]
     docs = documents(spark, rows)
