@@ -75,6 +75,7 @@ def _pareto_rank(odds: Column, seed: int) -> Column:
 def _cutoffs(ranked: DataFrame, plan: DataFrame) -> DataFrame:
     """Add each source's ``cutoff``: the words of the ranks below it come nearest to its ``remainder``.
 
+    Where several rows have the very rank at which that is reached, ``tied_draws`` of them are drawn too.
     The cutoff is found digit by digit from histograms, so no source is ever sorted or in one task.
     """
     in_order = Window.partitionBy("key").orderBy("digits")
@@ -85,16 +86,18 @@ def _cutoffs(ranked: DataFrame, plan: DataFrame) -> DataFrame:
                 _by_source(ranked.where("size > 0"), plan.select("key", "cutoff"))
                 .where(F.shiftright("lot", shift + _DIGIT_BITS) == F.col("cutoff"))
                 .groupBy("key", F.shiftright("lot", shift).alias("digits"))
-                .agg(F.sum("size").alias("words"))
+                .agg(F.sum("size").alias("words"), F.count("*").alias("ties"))
                 .withColumn("before", F.sum("words").over(in_order) - F.col("words"))
                 .withColumnRenamed("key", "bin_key")
             )
             crosses = F.expr("key = bin_key AND before <= remainder AND remainder < before + words")
             narrowed = {"cutoff": F.col("digits"), "remainder": F.col("remainder") - F.col("before")}
-            located = plan.drop("words").join(histogram, crosses, "left")
+            located = plan.drop("words", "ties").join(histogram, crosses, "left")
             plan = stage(located.withColumns(narrowed).drop("bin_key", "digits", "before"))
-        cutoff = F.coalesce(F.col("cutoff") + (F.col("remainder") * 2 >= F.col("words")).cast("long"), F.lit(0))
-        return materialize(plan.select("key", "source_size", "target", "whole_copies", cutoff.alias("cutoff")))
+        draws = F.floor(F.col("remainder") / F.col("words") * F.col("ties") + 0.5)
+        cutoff = F.zeroifnull(F.col("cutoff") + (draws == F.col("ties")).cast("long")).alias("cutoff")
+        tied_draws = F.zeroifnull(draws % F.col("ties")).alias("tied_draws")
+        return materialize(plan.select("key", "source_size", "target", "whole_copies", cutoff, tied_draws))
 
 
 def _ranked(docs: DataFrame, odds: Column | None, seed: int, *carried: Column | str) -> DataFrame:
@@ -120,8 +123,14 @@ def _plan(ranked: DataFrame, weights: DataFrame, scale: float, max_copies: int)
 
 
 def _with_copies(ranked: DataFrame, plan: DataFrame) -> DataFrame:
-    is_drawn = (F.col("lot") < F.col("cutoff")).cast("long")
-    return _by_source(ranked, plan).withColumn("copies", F.col("whole_copies") + is_drawn)
+    """Only the rows that tie at a cutoff, such as the copies of a repeated row, are shuffled to be counted off."""
+    allocated = _by_source(ranked, plan).withColumn("is_drawn", F.col("lot") < F.col("cutoff"))
+    if not plan.where("tied_draws > 0").isEmpty():
+        is_tied = F.expr("lot = cutoff AND tied_draws > 0 AND size > 0")
+        tied = materialize(allocated.where(is_tied).withColumn("copy", F.monotonically_increasing_id()))
+        counted = rank_within(tied, ["key"], ["doc_id", "copy"]).withColumn("is_drawn", F.expr("rank <= tied_draws"))
+        allocated = allocated.where(~is_tied).unionByName(counted.select(allocated.columns))
+    return allocated.withColumn("copies", F.col("whole_copies") + F.col("is_drawn").cast("long"))
 
 
 def allocate_copies(
@@ -136,8 +145,9 @@ def allocate_copies(
 
     A null source is a source of its own, and one without a positive weight gets nothing. A null
     text has size 0. Documents without positive odds rank last. The draw depends on ``seed`` and the
-    id, or the text where the id is null, so reruns agree, and repeated rows and other ties are drawn
-    together or not at all. Other columns matter only to ``odds``. No rows give no rows.
+    id, or the text where the id is null, so reruns agree. Repeated rows and other ties are drawn
+    together, unless the target is reached among them: then as many as it needs are, lowest ids first.
+    Other columns matter only to ``odds``. No rows give no rows.
     """
     ranked = materialize(_ranked(docs, odds, seed, "source"))
     allocated = _with_copies(ranked, _plan(ranked, weights, scale, max_copies))

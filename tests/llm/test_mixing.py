@@ -1,5 +1,6 @@
 """Targets, whole copies and the Pareto draw."""
 
+import math
 import random
 from collections import Counter
 
@@ -42,6 +43,27 @@ def test_the_sample_size_is_exact_and_inclusion_follows_the_odds(spark):
     assert even / 100_000 == pytest.approx(0.75, abs=0.01)
 
 
+def test_the_draw_matches_a_plain_sort_by_pareto_rank(spark):
+    sizes = random.Random(1).choices(range(1, 60), k=300)
+    docs = documents(spark, [(row, "w " * size, "a") for row, size in enumerate(sizes)])
+    hashes = dict(docs.select("doc_id", F.xxhash64(F.lit(0), F.col("doc_id").cast("string"))).collect())
+
+    def rank(row):
+        uniform = hashes[row] % 2**64 / 2**64
+        return uniform / (1 - uniform) / math.log1p(sizes[row])
+
+    order = sorted(range(300), key=rank)
+    count = min(range(301), key=lambda count: abs(sum(sizes[row] for row in order[:count]) - 0.4 * sum(sizes)))
+    allocated = allocate_copies(docs, weights(spark, a=1), 1.4, 2)
+    assert rows_of(allocated.where("copies = 2"), "doc_id") == sorted(order[:count])
+
+
+def test_the_copies_of_one_row_meet_the_target(spark):
+    docs, given = documents(spark, [(1, "three more words", "a")] * 1000), weights(spark, a=1)
+    assert Counter(rows_of(allocate_copies(docs, given, 1.5, 2), "copies")) == {1: 500, 2: 500}
+    assert mix_sources(docs, given, 1.5, 2).count() == 1500
+
+
 def test_the_mix_repeats_whole_rows_as_allocated_in_any_order(spark):
     draw = random.Random(0)
     rows = [(row, "w " * draw.randint(1, 30), draw.choice("aab")) for row in range(200)]
