@@ -18,7 +18,12 @@ class BoostedTrees:
     leaves: np.ndarray
 
     def margins(self, rows: np.ndarray) -> np.ndarray:
-        """The log odds of each row."""
+        """The log odds of each row. Rows repeat, and those that a random projection finds equal descend once."""
+        projected = np.einsum("rc,c->r", rows, np.random.default_rng(0).random(rows.shape[1]))
+        _, distinct, same = np.unique(projected, return_index=True, return_inverse=True)
+        return self._descend(rows[distinct])[same]
+
+    def _descend(self, rows: np.ndarray) -> np.ndarray:
         trees, leaf_count = np.arange(len(self.leaves)), self.leaves.shape[1]
         nodes = np.ones((len(rows), len(trees)), dtype=np.int64)
         for _ in range(leaf_count.bit_length() - 1):

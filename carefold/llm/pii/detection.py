@@ -2,7 +2,8 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice
+from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -11,20 +12,43 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carefold.llm.arrays import per_text
+from carefold.llm.arrays import offsets_of, per_text
 from carefold.llm.pii.boosting import BoostedTrees, fit_calibration, fit_trees
-from carefold.llm.pii.features import span_features
-from carefold.llm.pii.spans import HINT, KINDS, SPAN_LISTS, SPANS, Span, hinted_lines, proposed_spans, rule_spans
+from carefold.llm.pii.features import CONTEXT, span_features
+from carefold.llm.pii.spans import (
+    HINT,
+    KINDS,
+    SPAN_LISTS,
+    SPANS,
+    Proposals,
+    Span,
+    hinted_lines,
+    proposed_spans,
+    rule_spans,
+)
 from carefold.llm.training import bounded_sample, sigmoid
 from carefold.runtime.scratch import staged
 
-_JUDGED_AT_ONCE = 4096
+_JUDGED_AT_ONCE = 1 << 15
 _CALIBRATION_ONE_IN = 4
 _MISS_COST = 3
 
 
-def _proposals(text: str) -> Iterator[Span]:
-    return (span for offset, line in hinted_lines(text) for span in proposed_spans(line, offset))
+class _Sheet:
+    """Some texts end to end, kept apart by more line breaks than a span's context reaches, and their ``proposals``."""
+
+    def __init__(self, texts: Sequence[str]) -> None:
+        text = ("\n" * CONTEXT).join(["", *texts, ""])
+        self._firsts = offsets_of([len(each) + CONTEXT for each in texts]) + CONTEXT
+        self.points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        self.proposals = proposed_spans(text, self.points)
+
+    def in_texts(self, spans: Proposals) -> Iterator[tuple[int, Span]]:
+        """The number of each span's text, and the span as it lies there."""
+        numbers = np.searchsorted(self._firsts, spans.starts, side="right") - 1
+        bounds = (side - self._firsts[numbers] for side in (spans.starts, spans.ends))
+        for number, kind, start, end in np.column_stack([numbers, spans.kinds, *bounds]).tolist():
+            yield number, Span(KINDS[kind], start, end)
 
 
 class _Found(NamedTuple):
@@ -89,14 +113,16 @@ class Detector:
         return F.coalesce(per_text(self._redact, "string", F.make_valid_utf8(text)), text)
 
     def _spans(self, texts: dict[int, str]) -> dict[int, _Found]:
-        accepted = {row: [] for row in texts}
-        proposals = ((row, span) for row, text in texts.items() for span in _proposals(text))
-        while some := list(islice(proposals, _JUDGED_AT_ONCE)):
-            margins = self.trees.margins(np.array([span_features(texts[row], span) for row, span in some], dtype=float))
-            for (row, span), probability in zip(some, sigmoid(np.polyval(self.calibration, margins)), strict=True):
-                if probability >= self.thresholds[span.kind]:
-                    accepted[row].append((probability, span))
-        return {row: _resolve(text, accepted[row]) for row, text in texts.items()}
+        sheet, accepted = _Sheet(list(texts.values())), [[] for _ in texts]
+        thresholds = np.array([self.thresholds[kind] for kind in KINDS])
+        for start in range(0, len(sheet.proposals.starts), _JUDGED_AT_ONCE):
+            some = sheet.proposals.take(slice(start, start + _JUDGED_AT_ONCE))
+            probabilities = sigmoid(np.polyval(self.calibration, self.trees.margins(span_features(sheet.points, some))))
+            chosen = probabilities >= thresholds[some.kinds]
+            located = sheet.in_texts(some.take(chosen))
+            for probability, (number, span) in zip(probabilities[chosen], located, strict=True):
+                accepted[number].append((probability, span))
+        return {row: _resolve(text, spans) for (row, text), spans in zip(texts.items(), accepted, strict=True)}
 
     def _find(self, texts: pa.Array) -> pa.Array:
         found, fields = self._spans(_hinted(texts)), pa.struct(dict.fromkeys(_Found._fields, SPAN_LISTS))
@@ -109,13 +135,17 @@ class Detector:
         return pa.array(map(changed.get, range(len(texts))), pa.string())
 
 
-def _labelled_proposals(texts: pa.Array, annotations: pa.Array) -> pa.Array:
-    """Per text a row for each proposal: whether it is exactly an annotated span, its kind, and its features."""
-    examples = []
-    for text, annotated in zip(texts.to_pylist(), annotations.to_pylist(), strict=True):
-        truth = {Span(**span) for span in annotated or ()}
-        rows = ([span in truth, KINDS.index(span.kind), *span_features(text, span)] for span in _proposals(text or ""))
-        examples.append([list(map(float, row)) for row in rows])
+def _labelled_proposals(most: int, texts: pa.Array, annotations: pa.Array) -> pa.Array:
+    """Per text a row for each of ``most`` random proposals: whether it is an annotated span, its kind and features."""
+    sheet = _Sheet(texts.fill_null("").to_pylist())
+    located, examples = list(sheet.in_texts(sheet.proposals)), [[] for _ in texts]
+    bounds = np.searchsorted([number for number, _ in located], range(len(texts) + 1))
+    drawn = [np.random.default_rng(0).permutation(range(*own))[:most] for own in pairwise(bounds)]
+    chosen = np.sort(np.concatenate(drawn)).astype(np.int64)
+    truths = [{Span(**span) for span in annotated or ()} for annotated in annotations.to_pylist()]
+    features = span_features(sheet.points, sheet.proposals.take(chosen)).tolist() if len(chosen) else []
+    for (number, span), own in zip((located[at] for at in chosen), features, strict=True):
+        examples[number].append([float(span in truths[number]), float(KINDS.index(span.kind)), *own])
     return pa.array(examples, pa.list_(pa.list_(pa.float64())))
 
 
@@ -130,11 +160,12 @@ def _threshold(probabilities: np.ndarray, labels: np.ndarray) -> float:
 def train_detector(examples: DataFrame, max_texts: int = 5000, max_proposals: int = 200, seed: int = 0) -> Detector:
     """Learn from annotated texts: ``doc_id``, ``text`` and its true ``spans`` of ``kind, start, end``.
 
-    At most ``max_texts`` random texts are used, with ``max_proposals`` of each, and only the
-    proposals' features are collected. A quarter of the texts is held out to calibrate the trees
+    At most ``max_texts`` random texts are used, with a random ``max_proposals`` of each, and only
+    the proposals' features are collected. A quarter of the texts is held out to calibrate the trees
     and choose the thresholds. Examples that give no proposals are refused.
     """
-    proposals = F.slice(per_text(_labelled_proposals, "array<array<double>>", "text", "spans"), 1, max_proposals)
+    labelled = partial(_labelled_proposals, max_proposals)
+    proposals = per_text(labelled, "array<array<double>>", F.make_valid_utf8("text"), "spans")
     with staged(examples.select("doc_id", "text", "spans")) as stored:
         per_example = bounded_sample(stored, proposals, max_texts, seed)
     is_held_out = per_example.value_parent_indices().to_numpy() % _CALIBRATION_ONE_IN == 0

@@ -1,17 +1,21 @@
 """Annotated sentences to train on where no annotated corpus exists. Every value in them is made up.
 
 Personal data in many formats stands among look-alikes, with and without a word that announces it.
+The words in between come from the corpus itself if one is given.
 """
 
 import random
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import cycle, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carefold.llm.pii.features import CUES, HARMLESS_CUES, KEY_PREFIXES
 from carefold.llm.pii.spans import KINDS, SPAN_LISTS, SPANS, Span, digits_of, iban_remainder, passes_luhn
+from carefold.llm.training import bounded_sample
 
 # In a format, each of these characters stands for a random one of its alphabet, and ~ for a word.
 _ALPHABETS = {
@@ -46,9 +50,14 @@ _HARMLESS = (
     "^ ### ### ###", "^###.####", "978-#-###-#####-#", "978##########", "16###########", "^# ^# ^# ^# ^# ^# ^# ^#",
     "19## 19## 20## 20##", "^#.### ^#.### ^#.###", "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%", "https://~.com/~/~-20##/~",
     "~ at ~.com", "~: ~~", "~ = ~_~", "~_~_~_v#_~", "~@^.#.#", "^#####", "^#######", "#" * 24, "SK##&&&&&&&&&&",
+    "^##-^## (20##)", "^#(^):^###-^###", "10.####/~.20##.####", "^##.###.###", "^## ^## ^## ^## ^## ^##", "^#.######",
 )
 _LABELLED_HARMLESS = ("################", "##################", "###-#######-#######")
 
+_PASSAGES, _PASSAGE_WORDS = 1000, 32
+# A word of letters alone, which cannot itself be personal data of a kind that is looked for.
+_PLAIN_WORD = r"(?<!\S)(\p{L}{1,24}[.,:;!?]?)(?!\S)"
+
 
 def _word(draw: random.Random) -> str:
     return "".join(draw.choice("bdfhlmnrstç") + draw.choice("aeiouaeioué") for _ in range(draw.randint(1, 4)))
@@ -67,7 +76,7 @@ def _personal(kind: str, draw: random.Random) -> str:
     return f"{value[:2]}{98 - iban_remainder(value):02}{value[4:]}" if kind == "iban" else value
 
 
-def _mention(draw: random.Random) -> tuple[str | None, str, str]:
+def _mention(draw: random.Random, words: Iterator[str]) -> tuple[str | None, str, str]:
     """A kind or none, a cue or none, and a value."""
     chance, harmless = draw.random(), draw.choice(("", draw.choice(HARMLESS_CUES)))
     if chance < 0.45:
@@ -79,15 +88,19 @@ def _mention(draw: random.Random) -> tuple[str | None, str, str]:
         return draw.choice(((kind, draw.choice(CUES[kind]), value), (None, harmless, value)))
     if chance < 0.74:
         return None, draw.choice(HARMLESS_CUES), _filled(draw.choice(_LABELLED_HARMLESS), draw)
+    if chance < 0.8:
+        long_word = draw.choice((max(islice(words, 3), key=len), _filled("~~~", draw)))
+        return None, draw.choice(CUES["secret"]), long_word
     return None, harmless, _filled(draw.choice(_HARMLESS), draw)
 
 
-def made_up_sentence(seed: int) -> tuple[str, list[Span]]:
-    """A repeatable sentence, and the personal data in it."""
+def made_up_sentence(seed: int, passages: Sequence[Sequence[str]] = ()) -> tuple[str, list[Span]]:
+    """A repeatable sentence, planted in one of the ``passages`` or among invented words, and its personal data."""
     draw, text, spans = random.Random(seed), "", []
+    words = cycle(passages[seed % len(passages)]) if passages else iter(lambda: _word(draw), None)
     for _ in range(3):
-        kind, cue, value = _mention(draw)
-        text += "".join(_word(draw) + " " for _ in range(draw.choice((0, 1, 3, 6, 8))))
+        kind, cue, value = _mention(draw, words)
+        text += "".join(word + " " for word in islice(words, draw.choice((0, 1, 3, 6, 8))))
         opening, closing = draw.choice(((" ", ""), (": ", ""), (" is ", ""), (' = "', '"'), ("=", "")))
         text += cue + opening if cue else ""
         if kind:
@@ -96,13 +109,21 @@ def made_up_sentence(seed: int) -> tuple[str, list[Span]]:
     return text, spans
 
 
-def made_up_examples(spark: SparkSession, count: int = 4000) -> DataFrame:
+def made_up_examples(spark: SparkSession, count: int = 4000, passages: Sequence[Sequence[str]] = ()) -> DataFrame:
     """``count`` sentences as ``doc_id, text, spans``."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, spans = zip(*map(made_up_sentence, batch["id"].to_pylist()), strict=True)
+            texts, spans = zip(*(made_up_sentence(seed, passages) for seed in batch["id"].to_pylist()), strict=True)
             yield pa.record_batch({"doc_id": batch["id"], "text": list(texts), "spans": pa.array(spans, SPAN_LISTS)})
 
     schema = f"doc_id long, text string, spans {SPANS}"
     return spark.range(count, numPartitions=count // 1000 + 1).mapInArrow(write, schema)
+
+
+def planted_examples(docs: DataFrame, count: int = 4000, seed: int = 0) -> DataFrame:
+    """:func:`made_up_examples` planted in a stretch of 32 plain words from each of 1,000 random documents at most."""
+    words = F.regexp_extract_all(F.make_valid_utf8("text"), F.lit(_PLAIN_WORD))
+    start = F.pmod(F.hash("text"), F.greatest(F.size(words) - _PASSAGE_WORDS, F.lit(1))) + 1
+    passages = bounded_sample(docs, F.slice(words, start, _PASSAGE_WORDS), _PASSAGES, seed).to_pylist()
+    return made_up_examples(docs.sparkSession, count, [passage for passage in passages if passage])

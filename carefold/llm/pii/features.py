@@ -1,10 +1,19 @@
-"""What the trees see of a proposed span: its format, and the text on either side."""
+"""What the trees see of a proposed span: its format, and the text on either side.
+
+A table of numbers has more proposals than characters, so features are computed for whole arrays
+of spans, from running counts and from the positions of patterns.
+"""
 
 import math
 import re
 from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
 
-from carefold.llm.pii.spans import KINDS, Span, iban_remainder, is_octet, passes_luhn
+from carefold.llm.arrays import offsets_of, ranges
+from carefold.llm.pii.spans import KINDS, Proposals, iban_remainder, is_among, is_digit, is_octet
 
 # Words that tend to announce each kind of personal data, and words that announce harmless numbers.
 CUES = {
@@ -18,65 +27,143 @@ CUES = {
 }
 HARMLESS_CUES = (
     "order", "invoice", "tracking", "isbn", "serial", "sku", "version", "build", "commit", "sha", "md5", "checksum",
-    "uuid", "timestamp", "total", "page",
+    "uuid", "timestamp", "total", "page", "pages", "pp", "vol", "doi",
 )
 # How the access keys of well-known services begin.
 KEY_PREFIXES = ("AKIA", "AIza", "ghp_", "sk-", "sk_live_", "xoxb-")
 
-_CONTEXT = 32
-_CUE_PATTERNS = {
-    kind: re.compile(rf"(?<![^\W_])(?:{'|'.join(words)})(?![^\W\d_])")
-    for kind, words in {**CUES, "harmless": HARMLESS_CUES}.items()
-}
-_DATE = re.compile(r"(19|20)\d\d[-./]\d\d?[-./]\d\d?\b|\b\d\d?[-./]\d\d?[-./](19|20)\d\d|^(19|20)\d\d-(19|20)\d\d$")
+CONTEXT = 32
+"""The characters on each side of a span that its features depend on."""
+
+_CUE_KINDS = {word: KINDS.index(kind) for kind in CUES for word in CUES[kind]}
+_CUE_KINDS |= dict.fromkeys(HARMLESS_CUES, len(KINDS))
+_CUE = re.compile(rf"(?=[a-z])(?<![^\W_])(?:{'|'.join(_CUE_KINDS)})(?![^\W\d_])")
+_YEAR = r"(?:19|20)\d\d"
+_DATE = re.compile(rf"(?<!\d)(?:{_YEAR}[-./]\d\d?[-./]\d\d?|\d\d?[-./]\d\d?[-./]{_YEAR}|{_YEAR}-{_YEAR})(?!\d)")
+_SPELT_DOT = re.compile(r"dot\b(?<!\wdot)")
+_KEY_PREFIX = re.compile("|".join(KEY_PREFIXES))
+# What the characters next to a span may look like: part of a word, more of a number, or an assignment.
+_BEFORE = (r"\w\Z", r"\d[-./:]\Z", r"\d\)? \Z", r"[:=] ?['\"]?\Z")
+_AFTER = (r"\A\w", r"\A[-./:]\d", r"\A\)? \(?\d", r"\A \d{2,4}\b(?![-./])", r"\A\)")
+_NEIGHBOURS = 8
 
 
 def _entropy(value: str) -> float:
     return -sum(count * math.log2(count / len(value)) for count in Counter(value).values()) / len(value)
 
 
-def _format(kind: str, value: str) -> list[float]:
-    groups = re.findall("[0-9]+", value)
-    digits, sizes = "".join(groups), [len(group) for group in groups] or [0]
-    return [
-        *(kind == other for other in KINDS),
-        len(value),
-        len(digits),
-        *(len(re.findall(letters, value)) / len(value) for letters in ("[0-9]", "[a-z]", "[A-Z]", "[0-9a-fA-F]")),
-        *(value.count(mark) for mark in " .-/:(+@["),
-        value.count("(") == value.count(")"),
-        len(set(value) & set(" ./-")),
-        len(groups),
-        sizes[0],
-        sizes[len(sizes) // 2],
-        sizes[-1],
-        min(sizes),
-        max(sizes),
-        int(digits[:1] or -1),
-        kind == "card" and passes_luhn(digits),
-        kind == "iban" and iban_remainder(value) == 1,
-        kind == "ip" and all(map(is_octet, groups)),
-        bool(_DATE.search(value)),
-        bool(re.search(r"(?i)\bdot\b", value)),
-        value.startswith(KEY_PREFIXES),
-        _entropy(value),
-    ]
+def _has_only_octets(value: str) -> bool:
+    return all(map(is_octet, re.findall("[0-9]+", value)))
 
 
-def _distance_to(cue: re.Pattern, before: str) -> int:
-    return min((len(before) - match.end() for match in cue.finditer(before)), default=_CONTEXT)
+def _shape(character: str) -> str:
+    if character.isalnum():
+        return "0" if character.isdecimal() else "a"
+    return character if character.isascii() else "\n"
 
 
-def _context(kind: str, before: str, after: str) -> list[float]:
-    return [
-        _distance_to(_CUE_PATTERNS[kind], before),
-        _distance_to(_CUE_PATTERNS["harmless"], before),
-        *(bool(re.search(rf"{end}\Z", before[-4:])) for end in (r"\w", r"\d[-./:]", r"\d\)? ", r"[:=] ?['\"]?")),
-        *(bool(re.match(start, after)) for start in (r"\w", r"[-./:]\d", r"\)? \(?\d", r" \d{2,4}\b(?![-./])")),
-    ]
+class _Surroundings:
+    """Some spans, with just the characters that lie in or near one."""
+
+    def __init__(self, points: np.ndarray, spans: Proposals) -> None:
+        reach = np.maximum.accumulate(spans.ends + CONTEXT)
+        lows = np.maximum(spans.starts - CONTEXT, np.append(0, reach[:-1]))
+        left_out = reach - np.cumsum(reach - lows)
+        self.points = points[ranges(lows, reach - lows)]
+        self.text = self.points.tobytes().decode("utf-32-le")
+        self.lowered = self.text.translate({ord(each): each.lower()[0] for each in set(self.text)})
+        self.kinds, self.starts, self.ends = spans.kinds, spans.starts - left_out, spans.ends - left_out
+
+    def count(self, flags: np.ndarray) -> np.ndarray:
+        """How many of each span's characters are flagged."""
+        so_far = offsets_of(flags)
+        return so_far[self.ends] - so_far[self.starts]
+
+    def contains(self, pattern: re.Pattern) -> np.ndarray:
+        """Whether a match lies within each span."""
+        beyond = len(self.text) + 1
+        starts, ends = np.array([*(match.span() for match in pattern.finditer(self.lowered)), (beyond, beyond)]).T
+        return ends[np.searchsorted(starts, self.starts)] <= self.ends
 
+    def of_kind(self, kind: str, measure: Callable[[str], float]) -> np.ndarray:
+        """A measure of the spans of one of the rarer kinds; 0 for the others."""
+        measures = np.zeros(len(self.kinds))
+        for span in np.flatnonzero(self.kinds == KINDS.index(kind)):
+            measures[span] = measure(self.text[self.starts[span] : self.ends[span]])
+        return measures
 
-def span_features(text: str, span: Span) -> list[float]:
-    """The same number of features for any span of any text."""
-    before, after = text[max(span.start - _CONTEXT, 0) : span.start], text[span.end : span.end + _CONTEXT]
-    return _format(span.kind, text[span.start : span.end]) + _context(span.kind, before.lower(), after)
+    def characters(self) -> Iterator[np.ndarray]:
+        """The length, and how much of it is digits, letters and each mark."""
+        lengths, digits = self.ends - self.starts, self.count(is_digit(self.points))
+        letters = (self.count((self.points >= ord(low)) & (self.points <= ord(high))) for low, high in ("az", "AZ"))
+        hexadecimal = digits + self.count(is_among(self.points, "abcdefABCDEF"))
+        marks = {mark: self.count(self.points == ord(mark)) for mark in " .-/:()+@["}
+        yield from (lengths, digits, *(count / lengths for count in (digits, *letters, hexadecimal)))
+        yield from (marks["("] == marks.pop(")"), sum(marks[mark] > 0 for mark in " ./-"), *marks.values())
+
+    def digit_groups(self) -> Iterator[np.ndarray]:
+        """The number of groups of digits, and the size of the first, middle, last, shortest and longest."""
+        edges = np.diff(is_digit(self.points), prepend=False, append=False)
+        group_starts, group_ends = np.append(np.flatnonzero(edges), [0, 0]).reshape(-1, 2).T
+        passed = offsets_of(edges)
+        first = passed[self.starts + 1] // 2
+        counts = (passed[self.ends] + 1) // 2 - first
+        listed = np.maximum(counts, 1)
+        groups, at = ranges(first, listed), offsets_of(listed)[:-1]
+        ends = np.minimum(group_ends[groups], np.repeat(self.ends, listed))
+        sizes = np.maximum(ends - np.maximum(group_starts[groups], np.repeat(self.starts, listed)), 0)
+        yield from (counts, sizes[at], sizes[at + listed // 2], sizes[at + listed - 1])
+        yield from (np.minimum.reduceat(sizes, at), np.maximum.reduceat(sizes, at))
+
+    def digit_values(self) -> Iterator[np.ndarray]:
+        """The first digit, and whether a card number passes the Luhn check."""
+        flags = is_digit(self.points)
+        values, so_far = self.points[flags].astype(np.int64) - ord("0"), offsets_of(flags)
+        first, end = so_far[self.starts], so_far[self.ends]
+        doubled, parity = 2 * values - 9 * (values > 4), np.arange(len(values)) % 2
+        sums = np.array([offsets_of(np.where(parity == side, doubled, values)) for side in (0, 1)])
+        yield np.where(end > first, np.append(values, 0)[first], -1)
+        yield (self.kinds == KINDS.index("card")) & ((sums[end % 2, end] - sums[end % 2, first]) % 10 == 0)
+
+    def cue_distances(self) -> Iterator[np.ndarray]:
+        """How far back the last cue of a span's own kind ends, and the last harmless one; ``CONTEXT`` without one."""
+        bounds = np.full((2, len(KINDS) + 1, len(self.text) + 1), -CONTEXT, dtype=np.int32)
+        for cue in _CUE.finditer(self.lowered):
+            bounds[:, _CUE_KINDS[cue[0]], cue.end() : cue.end() + CONTEXT] = [[cue.start()], [cue.end()]]
+        for kinds in (self.kinds, len(KINDS)):
+            start, end = bounds[:, kinds, self.starts]
+            yield np.where(start > self.starts - CONTEXT, self.starts - end, CONTEXT)
+
+    def neighbours(self) -> Iterator[np.ndarray]:
+        """Which patterns the characters on each side fit. Each distinct shape of them is tried once."""
+        shapes = np.frombuffer(self.text.translate({ord(each): _shape(each) for each in set(self.text)}).encode(), "u1")
+        windows = np.lib.stride_tricks.sliding_window_view(shapes, _NEIGHBOURS)
+
+        def fitting(patterns: Sequence[str], firsts: np.ndarray) -> Iterator[np.ndarray]:
+            coded = pa.array(windows[firsts].view("<u8").ravel()).dictionary_encode()
+            texts = [number.to_bytes(_NEIGHBOURS, "little").decode() for number in coded.dictionary.to_pylist()]
+            for search in (re.compile(pattern).search for pattern in patterns):
+                yield np.array([search(text) is not None for text in texts])[coded.indices.to_numpy()]
+
+        yield from fitting(_BEFORE, self.starts - _NEIGHBOURS)
+        yield from fitting(_AFTER, self.ends)
+
+
+def span_features(points: np.ndarray, spans: Proposals) -> np.ndarray:
+    """A row of features for each of at least one span in code ``points`` with ``CONTEXT`` to spare at each end."""
+    near = _Surroundings(points, spans)
+    columns = [
+        *(spans.kinds == kind for kind in range(len(KINDS))),
+        *near.characters(),
+        *near.digit_groups(),
+        *near.digit_values(),
+        near.of_kind("iban", iban_remainder) == 1,
+        near.of_kind("ip", _has_only_octets),
+        near.of_kind("secret", _entropy),
+        near.contains(_DATE),
+        near.contains(_SPELT_DOT),
+        np.isin(near.starts, [match.start() for match in _KEY_PREFIX.finditer(near.text)]),
+        *near.cue_distances(),
+        *near.neighbours(),
+    ]
+    return np.stack(columns, dtype=np.float32).T

@@ -7,6 +7,7 @@ import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import regex
 
@@ -31,6 +32,28 @@ class Span(NamedTuple):
     end: int
 
 
+class Proposals(NamedTuple):
+    """Many spans in the order of their ``starts``, with their ``kinds`` as places in ``KINDS``."""
+
+    kinds: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+    def take(self, chosen: slice | np.ndarray) -> "Proposals":
+        """Some of the spans."""
+        return Proposals(*(field[chosen] for field in self))
+
+
+def is_digit(points: np.ndarray) -> np.ndarray:
+    """Which code points are ASCII digits."""
+    return (points >= ord("0")) & (points <= ord("9"))
+
+
+def is_among(points: np.ndarray, characters: str) -> np.ndarray:
+    """Which code points are one of a few characters."""
+    return np.logical_or.reduce([points == ord(character) for character in characters])
+
+
 def digits_of(text: str) -> str:
     """Only the ASCII digits."""
     return re.sub("[^0-9]", "", text)
@@ -77,8 +100,6 @@ _GENERATORS = [
         ("secret", r"""[:=] ?["']?([^\s"',;]{6,})"""),
     )
 ]
-_DIGIT_GROUP = re.compile(r"[+(]?([0-9]+)")
-_GROUP_GAP = re.compile(r"\)?[ ./-]?")
 _DIGIT_COUNTS = {"phone": range(7, 16), "card": range(13, 20), "ssn": range(9, 10)}
 _MOST_GROUPS = 6
 
@@ -100,15 +121,33 @@ def rule_spans(line: str, offset: int = 0) -> Iterator[Span]:
                 yield Span(kind, offset + match.start(), offset + match.end())
 
 
-def proposed_spans(line: str, offset: int = 0) -> Iterator[Span]:
-    """Whatever might be personal data, including every run of adjacent digit groups of a plausible length."""
+def pattern_spans(line: str, offset: int = 0) -> Iterator[Span]:
+    """Whatever looks like an address, an account number or a key."""
     for kind, pattern in _GENERATORS:
         for match in pattern.finditer(line):
             yield Span(kind, offset + match.start(1), offset + match.end(1))
-    runs, end = [], 0
-    for group in _DIGIT_GROUP.finditer(line):
-        earlier = runs[1 - _MOST_GROUPS :] if _GROUP_GAP.fullmatch(line, end, group.start()) else []
-        runs = [(start, digits + len(group[1])) for start, digits in (*earlier, (group.start(), 0))]
-        end = group.end()
+
+
+def _digit_runs(points: np.ndarray) -> Iterator[np.ndarray]:
+    """The kinds, starts and ends of all runs of adjacent digit groups of a plausible length.
+
+    A group may open with a plus or a parenthesis. Between two may lie a closing one and then a separator.
+    """
+    firsts, ends = np.flatnonzero(np.diff(is_digit(points), prepend=False, append=False)).reshape(-1, 2).T
+    starts, digits = firsts - is_among(points[np.maximum(firsts - 1, 0)], "+("), np.append(0, np.cumsum(ends - firsts))
+    closed = ends[:-1] + (points[ends[:-1]] == ord(")"))
+    breaks = np.append(0, np.cumsum(closed + is_among(points[closed], " ./-") != starts[1:]))
+    for more in range(min(_MOST_GROUPS, len(starts))):
+        first = np.flatnonzero(breaks[more:] == breaks[: len(breaks) - more])
+        sizes = digits[first + more + 1] - digits[first]
         for kind, counts in _DIGIT_COUNTS.items():
-            yield from (Span(kind, offset + start, offset + end) for start, digits in runs if digits in counts)
+            fitting = first[(sizes >= counts.start) & (sizes < counts.stop)]
+            yield np.array([np.full(len(fitting), KINDS.index(kind)), starts[fitting], ends[fitting + more]], np.int32)
+
+
+def proposed_spans(text: str, points: np.ndarray) -> Proposals:
+    """Whatever might be personal data in a text, which is also given as its code ``points``."""
+    matches = (span for offset, line in hinted_lines(text) for span in pattern_spans(line, offset))
+    patterned = np.fromiter(((KINDS.index(kind), *bounds) for kind, *bounds in matches), np.dtype((np.int32, 3)))
+    spans = Proposals(*np.hstack([patterned.T, *_digit_runs(points)]))
+    return spans.take(np.argsort(spans.starts, kind="stable"))

@@ -19,7 +19,7 @@ from carefold.llm.mixing import allocate_copies, cyclic_weights
 from carefold.llm.neighbours import nearest_neighbours
 from carefold.llm.packing import Packing, count_groups, cut_into_pieces, place_pieces
 from carefold.llm.pii.detection import train_detector
-from carefold.llm.pii.examples import made_up_examples
+from carefold.llm.pii.examples import planted_examples
 from carefold.llm.pii.spans import RULE_KINDS
 from carefold.llm.quality import MAX_EXAMPLES, QualityModel, train_quality_model
 from carefold.llm.substring_dedup import remove_repeated_passages
@@ -91,8 +91,8 @@ def personal_data(spark: SparkSession, corpus_dir: str) -> DataFrame:
     def counted(kind: str) -> Column:
         return F.size(F.filter("found.rule_spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
 
-    found = train_detector(made_up_examples(spark)).find("text").alias("found")
-    return read_table(spark, corpus_dir, "documents").select("doc_id", found).select(
+    docs = read_table(spark, corpus_dir, "documents")
+    return docs.select("doc_id", train_detector(planted_examples(docs)).find("text").alias("found")).select(
         "doc_id",
         *map(counted, RULE_KINDS),
         F.sha2(listed("found.rule_spans"), 256).alias("base_sha256"),

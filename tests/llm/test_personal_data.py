@@ -3,7 +3,7 @@
 import hashlib
 import random
 import re
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,8 @@ import pytest
 from carefold.llm.pii.boosting import fit_calibration, fit_trees
 from carefold.llm.pii.detection import train_detector
 from carefold.llm.pii.examples import made_up_examples, made_up_sentence
-from carefold.llm.pii.spans import HINT, hinted_lines, proposed_spans, rule_spans
+from carefold.llm.pii.features import CONTEXT, span_features
+from carefold.llm.pii.spans import HINT, KINDS, hinted_lines, passes_luhn, pattern_spans, proposed_spans, rule_spans
 from carefold.llm.queries import personal_data, read_table
 from carefold.llm.training import sigmoid
 from tests.llm.corpora import ODD_TEXTS, documents
@@ -56,12 +57,58 @@ def test_the_fast_rules_match_the_plain_ones():
         assert list(rule_spans(text)) == plain_rules(text), text
 
 
+def plain_digit_runs(text):
+    groups = list(re.finditer(r"[+(]?([0-9]+)", text))
+    for first in range(len(groups)):
+        for run in (groups[first:end] for end in range(first + 1, min(first + 6, len(groups)) + 1)):
+            digits = sum(len(group[1]) for group in run)
+            if all(re.fullmatch(r"\)?[ ./-]?", text[one.end() : other.start()]) for one, other in pairwise(run)):
+                fits = {"phone": 7 <= digits <= 15, "card": 13 <= digits <= 19, "ssn": digits == 9}
+                yield from ((kind, run[0].start(), run[-1].end()) for kind in fits if fits[kind])
+
+
+def test_proposals_and_features_of_whole_arrays_match_those_of_single_spans():
+    pieces = [*"  ..--/+()\né", "1", "07", "555", "4111", "2021-03-04", "card ", "Tel: ", "page ", "a@b.c", "key=sk-x"]
+    text = "\n" * CONTEXT + "".join(random.Random(1).choices(pieces, k=6000)) + "\n" * CONTEXT
+    points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    proposals = proposed_spans(text, points)
+    spans = [(KINDS[kind], start, end) for kind, start, end in zip(*proposals, strict=True)]
+    assert sorted(spans) == sorted([*pattern_spans(text), *plain_digit_runs(text)])
+
+    together, first_of_groups = span_features(points, proposals), 24
+    for number, (kind, start, end) in enumerate(spans):
+        assert span_features(points, proposals.take([number])).tolist() == [together[number].tolist()]
+        groups = re.findall("[0-9]+", text[start:end])
+        digits, sizes = "".join(groups), [len(group) for group in groups] or [0]
+        expected = [len(groups), sizes[0], sizes[len(sizes) // 2], sizes[-1], min(sizes), max(sizes)]
+        expected += [int(digits[:1] or -1), kind == "card" and passes_luhn(digits)]
+        assert together[number, first_of_groups:][: len(expected)].tolist() == expected
+
+
+def test_formats_that_training_never_saw(spark, detector):
+    personal = [
+        "ring 0161 496 0123 today", "mobile: 07700-900123", "fax +49 (0)30/1234567", "card no. 3056 930902 5904",
+        "mail first.last+tag(at)uni-x.ac.uk", "password: Tr0ub4dor&3", "from fe80::1ff:fe23:4567:890a on",
+        "account FR14 2004 1010 0505 0001 3M02 606", "ssn 078 05 1120", "bearer eyJhbGciOiJIUzI1NiJ9eyJzdWIiOiIx",
+    ]
+    harmless = [
+        "won 6-4 3-6 7-6 6-2 in Paris", "at 48.858370 2.294481 exactly", "arXiv:2107.06499v2 shows", "CVE-2021-44228",
+        "some 1 234 567,89 euros", "from 08.30-17.00 daily", "size 1920x1080 or 3840x2160", "ISSN 0317-8471",
+        "Note: everything else stays", "ratio = 3.14159265", "in 2018/2019 and 2020/21", "RFC 7230-7235 define it",
+        "on 20210304 at 103000", "Nature 521, 436-444 (2015)", "the secret: patience", "color: #a1b2c3;",
+    ]
+    found = [bool(row.spans) for row in applied(spark, detector.find(), personal + harmless)]
+    missed = [text for text, hit in zip(personal, found, strict=False) if not hit]
+    alarms = [text for text, hit in zip(harmless, found[len(personal) :], strict=True) if hit]
+    assert len(missed) <= len(personal) / 3 and len(alarms) <= len(harmless) / 4, (missed, alarms)
+
+
 def test_the_prefilter_loses_no_proposal():
     ats, dots = ["@", " at ", " AT ", "[at]", " (At) "], [".", " dot ", "[dot]", " [DOT] ", "(dot) ", " (dot]"]
     addresses = list(map("".join, product(["jane", "é"], ats, ["example", "bü-ro", "汉"], dots, ["com", "рф"])))
     for line in addresses:
-        hinted = [span for offset, kept in hinted_lines(f"so\n{line}") for span in proposed_spans(kept, offset)]
-        assert hinted == list(proposed_spans(line, 3)) != [], line
+        hinted = [span for offset, kept in hinted_lines(f"so\n{line}") for span in pattern_spans(kept, offset)]
+        assert hinted == list(pattern_spans(line, 3)) != [], line
     assert all(pc.match_substring_regex(pa.array(addresses), HINT).to_pylist())
     assert not list(hinted_lines("We met at noon. Then we ate at the inn."))
 
@@ -95,6 +142,7 @@ def test_redaction_hides_what_the_rules_miss_and_spares_look_alikes(spark, detec
     harmless = [
         "commit 0a1b2c3d4e5f60718293a4b5c6d7e8f901234567 fixed it", "order 4111111111111112 has shipped",
         "on 2021-03-04 at 10:30, in 1914-1918", "Apache License, Version 2.0.", "ISBN 978-3-161-48410-0", None, "",
+        "See pages 123-145 (2019).", "The key: understanding how it works",
     ]
     assert applied(spark, detector.redact(), [*cases, *harmless]) == [*cases.values(), *harmless]
 
