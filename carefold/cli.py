@@ -21,6 +21,7 @@ from carefold.jobs.intake import refresh_from_backups
 from carefold.jobs.landing import LandingZone, land_databases, land_dumps
 from carefold.jobs.rollback import take_back
 from carefold.jobs.run import Run
+from carefold.jobs.upgrade import upgrade_index
 from carefold.jobs.workload import log_workload
 from carefold.linkage.identity import master_identities
 from carefold.linkage.registry import Registry
@@ -38,6 +39,7 @@ from carefold.sources.schemas import LANDED_TABLES, Schema
 log = logging.getLogger(__name__)
 
 _CONNECTION_HELP = 'JSON file of JDBC options with a "url"; passwords do not belong on a command line'
+_CHANGED_HELP = "skip the facilities whose sources are unchanged"
 
 _QUERY_OPTIONS = {
     "cut_off": {"type": date.fromisoformat, "help": "reporting date"},
@@ -45,6 +47,7 @@ _QUERY_OPTIONS = {
     "last_observed": {"type": date.fromisoformat, "help": "last day on which pickups count"},
     "training_end": {"type": date.fromisoformat, "help": "day before which a model learns"},
     "since": {"type": datetime.fromisoformat, "help": "start of the changes to merge"},
+    "since_version": {"type": int, "help": "version of the index to compare with"},
     "as_of": {"type": date.fromisoformat, "nargs": "+", "help": "days of the editions to publish"},
     "months": {"type": int, "help": "length of the period that is compared or extracted"},
     "databases": {"nargs": "+", "help": "the databases concerned"},
@@ -73,9 +76,9 @@ def _bucket(spark: SparkSession, args: argparse.Namespace) -> None:
     log.info("read the snapshot with --source %s", snapshot.root)
 
 
-def _review(args: argparse.Namespace) -> refresh.Review:
+def _review(args: argparse.Namespace) -> refresh.Review | None:
     log.info("to resume this run, repeat the command with --run-time %s", args.run_time.isoformat())
-    return ShrinkGuard(args.least_share, args.regardless) if args.least_share else refresh.accept_all
+    return ShrinkGuard(args.least_share, args.regardless) if args.least_share else None
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -97,8 +100,8 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     backups, databases = Folder(spark, args.backups), read_site_list(spark, args.site_list)
     zone, index = LandingZone(spark, args.source), Index(spark, args.index)
-    cut_off = args.cut_off or args.run_time.date()
-    finished = refresh_from_backups(backups, databases, zone, index, args.run_time, cut_off, _review(args))
+    times = args.run_time, args.cut_off or args.run_time.date()
+    finished = refresh_from_backups(backups, databases, zone, index, *times, _review(args), args.changed_only)
     if args.log_workload:
         log_workload(finished)
 
@@ -131,6 +134,16 @@ def _look_up(spark: SparkSession, args: argparse.Namespace) -> None:
         rows.write.parquet(f"{args.output}/{table}")
 
 
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    index = Index(spark, args.index).at(args.version)
+    for table in args.tables:
+        index[table].read().write.parquet(f"{args.output}/{table}", partitionBy=index[table].partition_by)
+
+
+def _upgrade(spark: SparkSession, args: argparse.Namespace) -> None:
+    upgrade_index(Folder(spark, args.index))
+
+
 def _number(spark: SparkSession, args: argparse.Namespace) -> None:
     Registry(spark, args.registry).update(master_identities(Sources(spark, args.source)))
 
@@ -208,7 +221,7 @@ def _parser() -> argparse.ArgumentParser:
     update = commands.add_parser("refresh", parents=[loading], help="refresh the index from the source folder")
     scope = update.add_mutually_exclusive_group()
     scope.add_argument("--jobs", nargs="+", choices=refresh.JOBS, default=list(refresh.JOBS))
-    scope.add_argument("--changed-only", action="store_true", help="skip the facilities whose sources are unchanged")
+    scope.add_argument("--changed-only", action="store_true", help=_CHANGED_HELP)
     update.add_argument("--sites", nargs="+", help="refresh only these databases")
     update.add_argument("--inherit", action="store_true", help="start missing tables from the source's old_index")
     update.set_defaults(action=_refresh)
@@ -216,6 +229,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest = commands.add_parser("ingest", parents=[loading], help="land backups in the source folder, then refresh")
     ingest.add_argument("--site-list", required=True, help="text file with one database name per line")
     ingest.add_argument("--backups", required=True, help="folder of text dumps, as <database>/<table>/*.csv")
+    ingest.add_argument("--changed-only", action="store_true", help=_CHANGED_HELP)
     ingest.set_defaults(action=_ingest)
 
     addition = commands.add_parser("import", parents=[timed, indexed], help="add all-text extracts to an index table")
@@ -237,11 +251,18 @@ def _parser() -> argparse.ArgumentParser:
 
     lookup = commands.add_parser("look-up", parents=[indexed], help="fetch some people's rows from the index")
     lookup.add_argument("--request", required=True, help="Parquet table with a patient_uuid column")
-    lookup.add_argument("--tables", nargs="+", choices=DATA_TABLES, default=list(DATA_TABLES))
-    lookup.add_argument("--version", type=int, help="default: the latest")
-    lookup.add_argument("--output", required=True, help="folder that gets a new Parquet table for each index table")
     lookup.set_defaults(action=_look_up)
 
+    export = commands.add_parser("export", parents=[indexed], help="copy one version as plain Parquet tables")
+    export.set_defaults(action=_export)
+    for reading, tables in ((lookup, DATA_TABLES), (export, INDEX_TABLES)):
+        reading.add_argument("--tables", nargs="+", choices=tables, default=list(tables))
+        reading.add_argument("--version", type=int, help="default: the latest")
+        reading.add_argument("--output", required=True, help="folder that gets a new Parquet table for each table")
+
+    upgrade = commands.add_parser("upgrade", parents=[indexed], help="give versions to an index that has none")
+    upgrade.set_defaults(action=_upgrade)
+
     number = commands.add_parser("number", parents=[sourced], help="update the registry of permanent person numbers")
     number.add_argument("--registry", required=True, help="folder of the registry")
     number.set_defaults(action=_number)

@@ -26,7 +26,7 @@ from carefold.sources.schemas import LANDED_TABLES
 
 
 class SiteState(NamedTuple):
-    """A site as it was loaded: the ``digests`` of its sources, and which folders held those and its facility's rows."""
+    """A site as it was loaded: the ``digests`` of its sources, and the folders of those, its rows and the phones."""
 
     source_db: str
     location_uuid: str
@@ -34,17 +34,23 @@ class SiteState(NamedTuple):
     digests: Mapping[str, str]
     landed_as: str | None
     stored_as: str
+    phones_as: str = ""
 
 
 def _stored_as(index: Index, facility: str) -> str:
     return fingerprint([index[table].contents([facility]) for table in FACILITY_TABLES])
 
 
+def _phones_as(index: Index) -> str:
+    return fingerprint(index[refresh.PHONES].contents())
+
+
 class Changes:
     """How a run's sources differ from those that the index was last loaded from.
 
     ``tables`` names the changed source tables of each site. The ``stale`` facilities need every
-    job, and the ``outdated`` ones only their patients at the new cut-off.
+    job, and the ``outdated`` ones only their patients at the new cut-off. Work ``is_due`` also if
+    only the phones, which all sites share, have been changed by another job.
     """
 
     def __init__(self, run: Run) -> None:
@@ -56,6 +62,8 @@ class Changes:
         dated = {state.location_uuid for state in self.recorded.values() if state.cut_off != run.cut_off}
         self.outdated = dated.intersection(run.facilities) - self.stale
         self.unchanged = set(run.facilities) - self.stale - self.outdated
+        phones = {state.phones_as for state in self.recorded.values() if state.location_uuid in self.unchanged}
+        self.is_due = bool(self.stale or self.outdated or phones - {_phones_as(self._index)})
 
     def _present_digests(self) -> dict[str, Mapping[str, str]]:
         """A database that has not been landed again is not even read."""
@@ -72,11 +80,11 @@ class Changes:
         return sorted(table for table in LANDED_TABLES if now.get(table) != before.get(table))
 
     def _is_stale(self, facility: str) -> bool:
-        """Also if a database has joined or left the facility, or another job has changed its rows."""
+        """Also if a database is unreadable, has joined or left the facility, or another job has changed its rows."""
         databases = self._run.databases_at([facility])
         loaded = {name: state.stored_as for name, state in self.recorded.items() if state.location_uuid == facility}
         is_as_loaded = loaded == dict.fromkeys(databases, _stored_as(self._index, facility))
-        return not is_as_loaded or any(self.tables[name] for name in databases)
+        return not is_as_loaded or any(self.tables[name] or name not in self.digests for name in databases)
 
     def record(self, run: Run) -> None:
         """Note in a run's draft the state of the facilities that it has reloaded without a failure."""
@@ -87,7 +95,9 @@ class Changes:
             for name in run.databases_at([facility]):
                 folders = run.src.landing_of(name) if name in self.digests else None, _stored_as(run.index, facility)
                 states[name] = SiteState(name, facility, run.cut_off, self.digests.get(name, {}), *folders)
-        if loaded:
+        for name in run.databases_at(loaded | self.unchanged):
+            states[name] = states[name]._replace(phones_as=_phones_as(run.index))
+        if states != self.recorded:
             run.index.site_states.replace(literal_rows(run.src.spark, states.values(), SITE_STATES.ddl))
 
 
@@ -106,15 +116,16 @@ def _reconcile_phones(run: Run, unchanged: Collection[str]) -> None:
             run.index[table].synchronize(refresh.superseded_people(run, rows, delivering), rows)
 
 
-def refresh_changed(run: Run, changes: Changes, review: refresh.Review = refresh.accept_all) -> Run:
+def refresh_changed(run: Run, changes: Changes, review: refresh.Review | None = None) -> Run:
     """Reload the facilities with ``changes`` as one version, audit the others as unchanged, and return the run."""
-    drafted = run.drafting(sorted((name, sorted(digests.items())) for name, digests in changes.digests.items()))
+    sources = sorted((name, sorted(digests.items())) for name, digests in changes.digests.items())
+    drafted = run.drafting((sources, review))
     if changes.outdated:
         refresh.load_facilities(drafted.without(changes.unchanged), ["patient"])
     if changes.stale:
         refresh.load_facilities(drafted.without(changes.unchanged | changes.outdated), refresh.JOBS)
-    if changes.stale or changes.outdated:
-        drafted = review(drafted)
+    if changes.is_due:
+        drafted = review(drafted) if review else drafted
         if refresh.PHONES not in drafted.loads:
             _reconcile_phones(drafted, changes.unchanged)
         changes.record(drafted)

@@ -1,6 +1,7 @@
 """Keeping a truncated backup from replacing a complete one."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -38,6 +39,7 @@ def _stored_counts(index: Index, tables: Sequence[str]) -> dict[str, dict[str, i
     return dict(zip(tables, map_concurrently(index.spark, count, tables), strict=True))
 
 
+@dataclass
 class ShrinkGuard:
     """A review that holds back each facility that brings less than ``least_share`` of its stored rows in any table.
 
@@ -45,9 +47,9 @@ class ShrinkGuard:
     twice. A facility that is held back is logged. Those named in ``regardless`` always pass.
     """
 
-    def __init__(self, least_share: float = LEAST_SHARE, regardless: Collection[str] = ()) -> None:
-        self.least_share, self.regardless = Fraction(str(least_share)), set(regardless)
-        self.sizes: list[_Size] = []
+    least_share: float = LEAST_SHARE
+    regardless: Sequence[str] = ()
+    sizes: list[_Size] = field(default_factory=list, init=False, repr=False)
 
     def __call__(self, run: Run) -> Run:
         tables = [table for table in FACILITY_TABLES if table in run.loads]
@@ -56,9 +58,9 @@ class ShrinkGuard:
             rejected = run.per_facility(run.loads[table].rejected)
             for location, new in run.per_facility(run.loads[table].loaded).items():
                 before = stored.get(location, 0)
-                shrunk = new < self.least_share * before
+                shrunk = new < Fraction(str(self.least_share)) * before
                 self.sizes.append(_Size(location, table, before, new, rejected[location], shrunk))
-        held = sorted({size.location for size in self.sizes if size.shrunk} - self.regardless)
+        held = sorted({size.location for size in self.sizes if size.shrunk} - set(self.regardless))
         run.log_failures("held", [self._failure(run, location) for location in held])
         return run.withdraw(held)
 
@@ -68,7 +70,7 @@ class ShrinkGuard:
         return audit.Failure(run.databases_at([location])[0], audit.CHECKING_SIZES, counts, own[0].table, location)
 
 
-def refresh_unless_shrunk(run: Run, least_share: float, regardless: Collection[str] = ()) -> DataFrame:
+def refresh_unless_shrunk(run: Run, least_share: float, regardless: Sequence[str] = ()) -> DataFrame:
     """Refresh the whole index under a :class:`ShrinkGuard`, and return its counts and verdicts per table."""
     guard = ShrinkGuard(least_share, regardless)
     held = refresh(run, review=guard).withheld

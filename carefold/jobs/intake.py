@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from carefold import codes
 from carefold.jobs import refresh
+from carefold.jobs.changed_sites import Changes, refresh_changed
 from carefold.jobs.landing import LandingZone, land_dumps
 from carefold.jobs.run import Run
 from carefold.runtime.folders import Folder
@@ -22,17 +23,20 @@ def refresh_from_backups(
     index: Index,
     run_time: datetime,
     cut_off: date,
-    review: refresh.Review = refresh.accept_all,
+    review: refresh.Review | None = None,
+    changed_only: bool = False,
 ) -> Run:
     """Land the listed databases' backups, refresh the whole index from one version of the landing, and return the run.
 
     A database without a complete backup is loaded from its earlier landing. Wherever the job stops,
-    starting it again with the same ``run_time`` goes on from there.
+    starting it again with the same ``run_time`` goes on from there. With ``changed_only``, the
+    cost of a night follows the sites that have sent a new backup.
     """
     land_dumps(zone, backups, databases, run_time)
     src = Sources(zone.spark, zone.root.path, databases)
     refresh.check_request(src, refresh.JOBS)
-    return refresh.refresh(refresh.without_broken_sites(Run(src, index, run_time, cut_off)), review=review)
+    run = refresh.without_broken_sites(Run(src, index, run_time, cut_off))
+    return refresh_changed(run, Changes(run), review) if changed_only else refresh.refresh(run, review=review)
 
 
 def site_summary(zone: LandingZone, index: Index) -> DataFrame:

@@ -34,6 +34,12 @@ from carefold.sources.jdbc import Database, read_table
 from carefold.sources.landed import Sources
 from carefold.sources.schemas import INHERITED_INDEX
 
+_FACT_COLUMNS = (
+    "location_uuid", "patient_uuid", "uuid", "pickup_date", "date_visit", "next_scheduled", "data_cv",
+    "viral_load_value", "viral_load_type", "origem_result", "estado", "data_admissao", "data_saida",
+    "data_fim_tratamento",
+)
+
 
 def _start(
     src: Sources,
@@ -191,6 +197,24 @@ def roll_back_refresh(spark: SparkSession, source_dir: str, databases: Sequence[
     return rollback.version_inventory(dict(enumerate([inherited, refreshed, index.at()])))
 
 
+def index_change_feed(
+    spark: SparkSession, source_dir: str, index_dir: str | None = None, since_version: int | None = None
+) -> DataFrame:
+    """The facts that the index has gained or lost since a version, so that a copy can follow it without reloading.
+
+    By default that is the version before the latest, and a dry run first refreshes the inherited
+    facts. Only the facilities that were written since are read.
+    """
+    run = _start(Sources(spark, source_dir), index_dir, FACT_TABLES)
+    if index_dir is None:
+        since_version = run.index.at().state.number
+        refresh.refresh(run, FACT_TABLES)
+    now = run.index.at()
+    before = run.index.at(now.state.number - 1 if since_version is None else since_version)
+    changed = _labelled({table: now[table].changes_since(before[table]) for table in FACT_TABLES})
+    return changed.select("table_name", *_FACT_COLUMNS, "copies_added")
+
+
 def hold_shrinking_loads(
     spark: SparkSession,
     source_dir: str,
@@ -337,11 +361,8 @@ def export_facts_with_sentinels(spark: SparkSession, source_dir: str, export_dir
     """Export the facts as text with a placeholder for each missing value, and read them back."""
     target = Folder(spark, export_dir or scratch_path(spark, "export"))
     exchange.export_facts(Sources(spark, source_dir), target)
-    return _labelled({table: exchange.read_export(target, table) for table in FACT_TABLES}).select(
-        "table_name", "location_uuid", "patient_uuid", "uuid", "pickup_date", "date_visit",
-        "next_scheduled", "data_cv", "viral_load_value", "viral_load_type", "origem_result",
-        "estado", "data_admissao", "data_saida", "data_fim_tratamento",
-    )
+    exported = _labelled({table: exchange.read_export(target, table) for table in FACT_TABLES})
+    return exported.select("table_name", *_FACT_COLUMNS)
 
 
 def stage_roster_as_text(

@@ -34,7 +34,10 @@ log = logging.getLogger(__name__)
 
 Extract = Callable[[Sources], DataFrame]
 Review = Callable[[Run], Run]
-"""Looks at a run whose facilities' tables are drafted, and returns it less the facilities that it withdraws."""
+"""Looks at a run whose facilities' tables are drafted, and returns it less the facilities that it withdraws.
+
+A run is resumed only under a review with the same ``repr``.
+"""
 
 
 def extracts(tables: Collection[str], stage: Stage = materialize) -> dict[str, Extract]:
@@ -152,11 +155,6 @@ def without_broken_sites(run: Run, tables: Sequence[str] = JOBS) -> Run:
     return run.without({locations[name] for name, _ in broken})
 
 
-def accept_all(run: Run) -> Run:
-    """The review that withdraws nothing."""
-    return run
-
-
 def load_facilities(run: Run, tables: Collection[str], at_once: int = CONCURRENT_JOBS) -> None:
     """Run side by side the jobs among ``tables`` that the draft has not finished, all but the phones'."""
     due = set(tables) - run.loads.keys()
@@ -168,7 +166,9 @@ def load_facilities(run: Run, tables: Collection[str], at_once: int = CONCURRENT
         map_concurrently(run.src.spark, lambda job: job(run), chosen, at_once)
 
 
-def refresh(run: Run, tables: Sequence[str] = JOBS, at_once: int = CONCURRENT_JOBS, review: Review = accept_all) -> Run:
+def refresh(
+    run: Run, tables: Sequence[str] = JOBS, at_once: int = CONCURRENT_JOBS, review: Review | None = None
+) -> Run:
     """Refresh, as one version, those of the tables that this run has not finished yet, and return the finished run.
 
     Phones come last: the patient table tells them who belongs to a site, and the ``review`` which sites load.
@@ -176,9 +176,9 @@ def refresh(run: Run, tables: Sequence[str] = JOBS, at_once: int = CONCURRENT_JO
     tables = _in_job_order(tables)
     due = [table for table in tables if not run.has_finished(table)]
     log.info("refreshing %s for %d sites", ", ".join(due) or "nothing", len(run.src.site_locations))
-    run = run.drafting(tables)
+    run = run.drafting((tables, review))
     load_facilities(run, due, at_once)
-    run = review(run)
+    run = review(run) if review else run
     if PHONES in due and PHONES not in run.loads:
         refresh_phones(run)
     run.publish()

@@ -32,6 +32,12 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def difference(rows: DataFrame, others: DataFrame, surplus: str) -> DataFrame:
+    """Each row that the two do not hold equally often, with the ``surplus`` of ``rows``, which may be negative."""
+    signed = rows.withColumn(surplus, F.lit(1)).unionByName(others.withColumn(surplus, F.lit(-1)))
+    return signed.groupBy(rows.columns).agg(F.sum(surplus).alias(surplus)).where(F.col(surplus) != 0)
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few Python values, such as log lines, as a table that needs one task and no Python worker."""
     struct = StructType.fromDDL(schema)

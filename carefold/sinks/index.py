@@ -14,6 +14,7 @@ from carefold.sinks.schemas import (
     DATA_TABLES,
     ERASURES,
     ERROR_LOG,
+    INDEX_TABLES,
     PERSON_COLUMNS,
     REFUSED,
     REJECTS,
@@ -28,6 +29,8 @@ from carefold.sinks.versioned import VersionedTable
 from carefold.sinks.versions import Store
 from carefold.sources.landed import Sources
 
+_UNVERSIONED = "{" + ",".join(INDEX_TABLES) + "}/{location_uuid=*,part=*,load=rows-unversioned}"
+
 
 def inherited_rows(old_index: DataFrame, table: str) -> DataFrame:
     """One table out of the stacked export of an earlier index, with null for what it lacks."""
@@ -44,6 +47,13 @@ def _person_of(rows: DataFrame) -> Column:
     return F.expr("if(table_name = 'patient', uuid, patient_uuid)") if is_stacked else F.col("patient_uuid")
 
 
+def index_table(store: Store, table: str) -> VersionedTable:
+    """An index table: partitioned by facility and clustered by person, where it has those."""
+    schema = index_schema(table)
+    by_site = "location_uuid" if "location_uuid" in schema.types else None
+    return VersionedTable(store.root / table, store.state, schema, by_site, PERSON_COLUMNS.get(table))
+
+
 class Index(Store):
     """The index under ``root``; without one, a trial index in the cluster's scratch folder.
 
@@ -53,6 +63,8 @@ class Index(Store):
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         super().__init__(Folder(spark, root or scratch_path(spark, "index")))
+        if not self.history.numbers() and self.root.holds(_UNVERSIONED):
+            raise ValueError(f"{self.root.path} is an index without versions; run the upgrade command first")
         self.transfer_log = Journal(self.root / "data_transfer_logs", TRANSFER_LOG)
         self.error_log = Journal(self.root / "error_logs", ERROR_LOG)
         self.workload_log = Journal(self.root / "workload_logs", WORKLOAD_LOG)
@@ -60,9 +72,7 @@ class Index(Store):
         self.erasures = Journal(self.root / "erasures", ERASURES)
 
     def __getitem__(self, table: str) -> VersionedTable:
-        schema = index_schema(table)
-        by_site = "location_uuid" if "location_uuid" in schema.types else None
-        return VersionedTable(self.root / table, self.state, schema, by_site, PERSON_COLUMNS.get(table))
+        return index_table(self, table)
 
     @property
     def change_marks(self) -> VersionedTable:

@@ -66,7 +66,7 @@ CHANGE_MARKS = Schema.of(
 )
 SITE_STATES = Schema.of(
     source_db="string", location_uuid="string", cut_off="date", digests="map<string, string>",
-    landed_as="string", stored_as="string",
+    landed_as="string", stored_as="string", phones_as="string",
 )
 
 

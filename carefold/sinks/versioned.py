@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carefold.operators.pruning import matching_rows
-from carefold.operators.rows import literal_rows, stack
+from carefold.operators.rows import difference, literal_rows, stack
 from carefold.runtime.folders import Folder, OwnFolder
 from carefold.runtime.scratch import staged, staging
 from carefold.sinks.tables import WHOLE, PartitionedTable, Partitions, conform, from_folder_name, partitions_of
@@ -68,6 +68,16 @@ class VersionedTable:
         """The partitions that ``rows`` belong to."""
         return partitions_of(rows, self.partition_by)
 
+    def changed_partitions(self, earlier: VersionedTable) -> set[str | None]:
+        """The partitions that have been written since an ``earlier`` version. No file is read."""
+        now, before = self.contents(), earlier.contents()
+        return {value for value in now.keys() | before.keys() if now.get(value) != before.get(value)}
+
+    def changes_since(self, earlier: VersionedTable) -> DataFrame:
+        """Each row of which there are more or fewer than in an ``earlier`` version, with the ``copies_added``."""
+        changed = self.changed_partitions(earlier)
+        return difference(self.read(changed), earlier.read(changed), "copies_added")
+
     def load(self, name: str) -> Load:
         """The rows in one of the table's folders."""
         return Load(self.folder / name, self.schema.plus(**_POSITION.types), self.partition_by, self.cluster_by)
@@ -117,9 +127,8 @@ class VersionedTable:
         """Make ``rows``, which are read twice, all that is stored under ``keys``. Only differing keys are written."""
         with staging(self.folder.spark) as stage:
             stored = matching_rows(self.read(), stage(keys.distinct()))
-            signed = stack([conform(rows, self.schema).withColumn("_new", F.lit(True)), stored])
-            surplus = signed.groupBy(self.schema.names).agg((2 * F.count("_new") - F.count("*")).alias("_surplus"))
-            differing = stage(surplus.where("_surplus != 0").select(keys.columns).distinct())
+            unequal = difference(conform(rows, self.schema), stored, "_surplus")
+            differing = stage(unequal.select(keys.columns).distinct())
             if not differing.isEmpty():
                 self.delete_and_insert(differing, rows.join(differing, keys.columns, "left_semi"))
 
@@ -188,5 +197,5 @@ class VersionedTable:
         return (self._positioned(contents) if has_deletes else self._scan("rows", contents)).select(self.schema.names)
 
 
-def _is_crowded(layers: Iterable[tuple[str, ...]]) -> bool:
-    return sum(map(len, layers)) >= MOST_LAYERS
+def _is_crowded(layers: Layers) -> bool:
+    return len(layers.rows) + len(layers.deletes) >= MOST_LAYERS

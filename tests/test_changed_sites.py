@@ -102,6 +102,14 @@ def test_a_facility_is_stale_when_its_rows_or_its_databases_change(clinics, load
     assert (changes.stale, changes.tables) == ({"at-north"}, {"north": [], "south": []})
 
 
+def test_phones_that_another_job_has_changed_are_put_right(clinics, loaded):
+    refresh.refresh(run_of(clinics.sources().only(["north"]), loaded, 1), ["person_attribute"])
+    assert rows_of(loaded["person_attribute"].read(), "value") == ["north phone"]
+    assert refreshed(run_of(clinics.sources(), loaded, 2)).stale == set()
+    assert rows_of(loaded["person_attribute"].read(), "value") == ["north phone", "south phone"]
+    assert not Changes(run_of(clinics.sources(), loaded, 3)).is_due
+
+
 def test_a_database_that_was_not_landed_again_is_not_read(spark, clinics, index, tmp_path):
     clinics.treated(1, "2022-01-05", None)
     src, zone = clinics.sources(), LandingZone(spark, str(tmp_path / "landed"))

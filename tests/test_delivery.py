@@ -93,7 +93,8 @@ def test_each_line_of_an_extract_gets_the_first_outcome_that_applies(spark, inde
 
 
 def test_the_command_line_matches_columns_by_name(index, extract):
-    files = [extract("uuid,patient_uuid,n", "a,p,10", "b,p,1"), extract("n,note,patient_uuid,uuid", "9,x,q,a")]
+    files = [extract("uuid,patient_uuid,n", "a,p,10", "b,p,1")]
+    files += [extract("n,n.º,offer,patient_uuid,uuid", "9,x,y,q,a")]
     command = ["import", "--index", index.root.path, "--table", TABLE, "--prefer", "n:int", "--files"]
     assert cli.main([*command, *(folder.path for folder in files)]) == 0
     assert rows_of(index[TABLE].read(), "uuid", "patient_uuid", "pickup_date") == [("a", "q", None), ("b", "p", None)]

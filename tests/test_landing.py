@@ -188,11 +188,18 @@ def test_the_command_line_takes_backups_into_the_index(spark, zone, index, tmp_p
     backups = Backups(spark, tmp_path / "backups").write("north", 1).write("south", 1, ["obs"]).write("unlisted", 1)
     (tmp_path / "sites.txt").write_text("north\nsouth\n", "utf-8")
     folders = ["--backups", backups.folder.path, "--source", zone.root.path, "--index", index.root.path]
-    assert cli.main(["ingest", "--site-list", f"{tmp_path}/sites.txt", *folders, "--cut-off", "2022-04-01"]) == 0
+    command = ["ingest", "--site-list", f"{tmp_path}/sites.txt", *folders, "--cut-off", "2022-04-01", "--changed-only"]
+    assert cli.main([*command, "--run-time", "2022-04-01"]) == 0
     assert rows_of(index["patient"].read(), "uuid") == ["north-1"]
     assert rows_of(index["drug_pickup"].read(), "location_uuid", "uuid") == [("at-north", "obs-1")]
     assert rows_of(zone.error_log.read(), "source_db", "error_message") == [("south", "The backup lacks obs")]
 
+    before = zone.at(), index.at()
+    backups.write("south", 2)
+    assert cli.main([*command, "--run-time", "2022-04-02"]) == 0
+    assert zone["obs"].changed_partitions(before[0]["obs"]) == {"south"}
+    assert index["drug_pickup"].changed_partitions(before[1]["drug_pickup"]) == {"at-south"}
+
 
 def test_deliveries_are_stacked_by_name_and_checked(spark, tmp_path):
     deliveries = {

@@ -139,9 +139,11 @@ def test_a_facility_just_under_nine_tenths_is_held_with_its_phones(spark, clinic
     assert rows_of(index.rejects.read(), "location_uuid") == ["at-north"]
 
     command = ["refresh", "--source", clinics.folder(), "--index", index.root.path, "--jobs", "drug_pickup"]
-    for run_time, options, stored in [("2022-05-01", [], 10), ("2022-05-02", ["--regardless", "at-south"], 8)]:
+    forced = ["--regardless", "at-south"]
+    for run_time, options, stored in [("2022-05-01", [], 10), ("2022-05-01", forced, 10), ("2022-05-02", forced, 8)]:
         assert cli.main([*command, "--run-time", run_time, *options]) == 0
         assert index["drug_pickup"].read(["at-south"]).count() == stored
+    assert rows_of(index.transfer_log.read().where("location_uuid = 'at-south'"), "record_count") == [8]
 
 
 def test_a_run_that_dies_between_publishing_and_auditing_only_audits_when_resumed(clinics, index, monkeypatch):

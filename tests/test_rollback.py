@@ -10,7 +10,9 @@ from carefold.jobs import changes, refresh
 from carefold.jobs.erasure import erase
 from carefold.jobs.rollback import take_back
 from carefold.operators.rows import literal_rows
-from carefold.sinks.schemas import DATA_TABLES
+from carefold.runtime.folders import Folder
+from carefold.sinks.schemas import DATA_TABLES, INDEX_TABLES
+from carefold.sinks.tables import PartitionedTable
 from tests.support import data_rows, rows_of, run_of, stored_files
 
 
@@ -74,3 +76,13 @@ def test_changes_that_were_taken_back_are_merged_again(clinics, index):
     assert index["drug_pickup"].read().count() == 1
     changes.merge_pickup_changes(run_of(clinics.sources(), index, 2))
     assert index["drug_pickup"].read().count() == 3
+
+
+def test_an_index_without_versions_is_refused_until_it_is_upgraded_and_can_be_exported_again(spark, tmp_path):
+    schema, root = INDEX_TABLES["drug_pickup"], f"{tmp_path}/index"
+    rows = literal_rows(spark, [(None, None, "p", place, "old") for place in ("here", None)], schema.ddl)
+    PartitionedTable(Folder(spark, f"{root}/drug_pickup"), schema, "location_uuid").replace(rows)
+    export = ["export", "--index", root, "--tables", "drug_pickup", "--output", f"{tmp_path}/plain"]
+    upgrade = ["upgrade", "--index", root]
+    assert [cli.main(command) for command in (export, upgrade, upgrade, export)] == [2, 0, 2, 0]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/plain/drug_pickup"), *schema.names) == rows_of(rows)
