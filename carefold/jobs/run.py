@@ -192,7 +192,9 @@ class Run:
             amounts = F.when(is_sound, copies), F.when(~is_sound, copies)
             return write_with_totals(rows, stage, "source_db", databases, *amounts)
 
-        written, failed = without_failing(self.src.spark, write, lambda one: extract_of([one]), self.facilities)
+        written, failed = without_failing(
+            self.src.spark, write, lambda one: extract_of([one]), self.facilities, all_may_fail=bool(self.withheld)
+        )
         staged, (load.loaded, load.rejected) = written
         load.failed = self.databases_at(failed)
         self.log_facilities(table, table, failed)

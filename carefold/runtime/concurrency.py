@@ -59,11 +59,12 @@ def without_failing(
     action: Callable[[Sequence[Item]], Result],
     probe: Callable[[Item], DataFrame],
     items: Sequence[Item],
+    all_may_fail: bool = False,
 ) -> tuple[Result, dict[Item, str]]:
     """Run ``action`` on all items together; if that fails, on those whose ``probe`` can be read.
 
-    Returns the result and the items left out. An error that no item or every item causes is
-    not an item's fault, and is raised.
+    Returns the result and the items left out. An error that no item causes is raised. So is one
+    that every item causes, which is hardly their fault, unless they are so few that ``all_may_fail``.
     """
 
     def read_through(item: Item) -> None:
@@ -73,6 +74,6 @@ def without_failing(
         return action(items), {}
     except SPARK_ERRORS:
         failed = failures_among(spark, read_through, items)
-        if len(failed) in (0, len(items)):
+        if not failed or (len(failed) == len(items) and not all_may_fail):
             raise
     return action([item for item in items if item not in failed]), failed

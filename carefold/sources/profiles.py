@@ -33,7 +33,9 @@ def _summaries(
 
     if not databases:
         return {}
-    rows, unreadable = without_failing(src.spark, lambda some: of(some).collect(), lambda one: of([one]), databases)
+    rows, unreadable = without_failing(
+        src.spark, lambda some: of(some).collect(), lambda one: of([one]), databases, all_may_fail=True
+    )
     found = {name: {} for name in databases if name not in unreadable}
     for name, table, value in rows:
         found[name][table] = value

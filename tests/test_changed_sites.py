@@ -110,7 +110,7 @@ def test_phones_that_another_job_has_changed_are_put_right(clinics, loaded):
     assert not Changes(run_of(clinics.sources(), loaded, 3)).is_due
 
 
-def test_a_database_that_was_not_landed_again_is_not_read(spark, clinics, index, tmp_path):
+def test_a_database_is_read_only_if_it_was_landed_again_and_logged_if_that_fails(spark, clinics, index, tmp_path):
     clinics.treated(1, "2022-01-05", None)
     src, zone = clinics.sources(), LandingZone(spark, str(tmp_path / "landed"))
     with zone.change("by-hand") as landing:
@@ -120,3 +120,9 @@ def test_a_database_that_was_not_landed_again_is_not_read(spark, clinics, index,
     (file,) = Path(zone.root.path).glob("obs/*/*/*.parquet")
     file.write_text("made up for the test: reading this file would fail")
     assert Changes(run_of(Sources(spark, zone.root.path), index)).unchanged == {"at-north", "at-south"}
+
+    zone["person"].replace(src["person"])
+    run = run_of(Sources(spark, zone.root.path), index, 1)
+    assert refreshed(run).stale == Changes(run).stale == {"at-north"}
+    assert ("north", "drug_pickup") in rows_of(run.rows_in(index.error_log), "source_db", "table_name")
+    assert index["drug_pickup"].read().count() == 1

@@ -182,6 +182,8 @@ def test_a_backup_with_a_missing_empty_or_unreadable_file_lands_not_at_all(spark
     assert landed_numbers(Sources(spark, zone.root.path)) == [expected] * 2
     assert rows_of(zone.error_log.read(), "source_db") == databases[1:]
     assert rows_of(zone.origins.read().where("backup LIKE '%late'"), "source_db") == ["complete"]
+    late.land(zone, databases, RUN_TIME + timedelta(days=1))
+    assert (zone.history.numbers(), rows_of(zone.error_log.read(), "source_db")) == ([0, 1], sorted(databases[1:] * 2))
 
 
 def test_the_command_line_takes_backups_into_the_index(spark, zone, index, tmp_path):
