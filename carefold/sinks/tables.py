@@ -71,12 +71,16 @@ def partitions_of(rows: DataFrame, partition_by: str | None) -> Partitions:
 
 
 def skipping_options(column: str) -> dict[str, str | int]:
-    """Writer options for small row groups, each with a Bloom filter of ``column`` sized to its values."""
+    """Writer options for small row groups, each with a dictionary or a Bloom filter of the values of ``column``.
+
+    A search tries up to a thousand values on each filter, so the filters are made to err very rarely.
+    """
     return {
         "parquet.block.row.count.limit": ROW_GROUP_ROWS,
         f"parquet.bloom.filter.enabled#{column}": "true",
+        f"parquet.bloom.filter.fpp#{column}": "0.0001",
         "parquet.bloom.filter.adaptive.enabled": "true",
-        "parquet.bloom.filter.max.bytes": 2 * ROW_GROUP_ROWS,
+        "parquet.bloom.filter.max.bytes": 4 * ROW_GROUP_ROWS,
     }
 
 

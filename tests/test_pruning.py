@@ -8,6 +8,7 @@ from carefold import cli
 from carefold.operators.pruning import LISTED_KEYS, bloom_filtered, matching_rows
 from carefold.operators.rows import literal_rows
 from carefold.plans import facts
+from carefold.plans.queries import programs_for_patients
 from carefold.runtime.folders import Folder
 from carefold.runtime.scratch import materialize
 from carefold.sinks import tables
@@ -49,12 +50,28 @@ def test_files_are_sorted_by_person_in_small_row_groups(index):
 
 @pytest.mark.parametrize("people", [1, 12])
 def test_a_few_people_cost_a_row_group_each(index, people):
-    """Sorting alone would leave a row group in each facility; the stored Bloom filters rule out the other two."""
+    """Sorting alone would leave a row group in each facility; their dictionaries rule out the other two."""
     rows, figures = measured(look_up(index, people))
     assert sorted(int(row.uuid) for row in rows) == [n for n in range(PICKUPS) if n % PEOPLE < people]
     assert figures.scanned <= people * (GROUP_ROWS + 1)
 
 
+def test_stored_bloom_filters_skip_row_groups_that_have_no_dictionary(cluster, tmp_path, monkeypatch):
+    """Each patient has one row, so Parquet makes no dictionary, and the request touches every range of uuids."""
+    monkeypatch.setattr(tables, "ROW_GROUP_ROWS", GROUP_ROWS)
+    index, people = Index(cluster, str(tmp_path)), cluster.range(PICKUPS + 300).selectExpr("id", "md5(string(id)) uuid")
+    index.inherit(people.where(F.col("id") < PICKUPS).withColumn("table_name", F.lit("patient")), ["patient"])
+    request = people.where(F.col("id") >= PICKUPS - 1).selectExpr("uuid AS patient_uuid")
+    rows, figures = measured(index.rows_of_people(request, ["patient"])["patient"])
+    assert len(rows) == 1 and figures.scanned < PICKUPS / 10
+
+
+def test_a_lookup_in_a_stored_index_equals_one_in_the_inherited_rows(cluster, awkward_dir, tmp_path):
+    Index(cluster, str(tmp_path)).inherit(Sources(cluster, awkward_dir)["old_index"], ["patient_program"])
+    stored, inherited = (programs_for_patients(cluster, awkward_dir, folder) for folder in (str(tmp_path), None))
+    assert stored.columns == inherited.columns and rows_of(stored) == rows_of(inherited) != []
+
+
 def test_a_large_request_gives_the_same_rows_and_shuffles_few_others(index):
     rows, figures = measured(look_up(index, LISTED_KEYS + 1))
     assert sorted(int(row.uuid) for row in rows) == [n for n in range(PICKUPS) if n % PEOPLE <= LISTED_KEYS]
