@@ -41,8 +41,8 @@ def _stored_as(index: Index, facility: str) -> str:
     return fingerprint([index[table].contents([facility]) for table in FACILITY_TABLES])
 
 
-def _phones_as(index: Index) -> str:
-    return fingerprint(index[refresh.PHONES].contents())
+def _phones_as(run: Run, index: Index) -> str:
+    return fingerprint((index[refresh.PHONES].contents(), sorted(run.src.site_locations)))
 
 
 class Changes:
@@ -50,7 +50,7 @@ class Changes:
 
     ``tables`` names the changed source tables of each site. The ``stale`` facilities need every
     job, and the ``outdated`` ones only their patients at the new cut-off. Work ``is_due`` also if
-    only the phones, which all sites share, have been changed by another job.
+    only the phones, which all sites share, are out of step: another job has changed them, or a site has left.
     """
 
     def __init__(self, run: Run) -> None:
@@ -63,7 +63,7 @@ class Changes:
         self.outdated = dated.intersection(run.facilities) - self.stale
         self.unchanged = set(run.facilities) - self.stale - self.outdated
         phones = {state.phones_as for state in self.recorded.values() if state.location_uuid in self.unchanged}
-        self.is_due = bool(self.stale or self.outdated or phones - {_phones_as(self._index)})
+        self.is_due = bool(self.stale or self.outdated or phones - {_phones_as(run, self._index)})
 
     def _present_digests(self) -> dict[str, Mapping[str, str]]:
         """A database that has not been landed again is not even read."""
@@ -96,7 +96,7 @@ class Changes:
                 folders = run.src.landing_of(name) if name in self.digests else None, _stored_as(run.index, facility)
                 states[name] = SiteState(name, facility, run.cut_off, self.digests.get(name, {}), *folders)
         for name in run.databases_at(loaded | self.unchanged):
-            states[name] = states[name]._replace(phones_as=_phones_as(run.index))
+            states[name] = states[name]._replace(phones_as=_phones_as(run, run.index))
         if states != self.recorded:
             run.index.site_states.replace(literal_rows(run.src.spark, states.values(), SITE_STATES.ddl))
 

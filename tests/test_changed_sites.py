@@ -108,6 +108,8 @@ def test_phones_that_another_job_has_changed_are_put_right(clinics, loaded):
     assert refreshed(run_of(clinics.sources(), loaded, 2)).stale == set()
     assert rows_of(loaded["person_attribute"].read(), "value") == ["north phone", "south phone"]
     assert not Changes(run_of(clinics.sources(), loaded, 3)).is_due
+    clinics.tables["site_db"].pop()
+    assert Changes(run_of(clinics.sources(), loaded, 3)).is_due
 
 
 def test_a_database_is_read_only_if_it_was_landed_again_and_logged_if_that_fails(spark, clinics, index, tmp_path):
