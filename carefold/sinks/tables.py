@@ -80,7 +80,8 @@ def skipping_options(column: str) -> dict[str, str | int]:
         f"parquet.bloom.filter.enabled#{column}": "true",
         f"parquet.bloom.filter.fpp#{column}": "0.0001",
         "parquet.bloom.filter.adaptive.enabled": "true",
-        "parquet.bloom.filter.max.bytes": 4 * ROW_GROUP_ROWS,
+        # Four bytes a row, rounded up to a power of two, which Parquet would round down to.
+        "parquet.bloom.filter.max.bytes": 4 << (ROW_GROUP_ROWS - 1).bit_length(),
     }
 
 
