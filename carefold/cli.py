@@ -239,7 +239,7 @@ def _parser() -> argparse.ArgumentParser:
     addition.add_argument("--prefer", nargs="*", default=[], metavar="COLUMN[:TYPE]", help="the lowest wins a key")
     addition.set_defaults(action=_import)
 
-    versions = commands.add_parser("versions", help="list the versions of an index, source folder or registry")
+    versions = commands.add_parser("versions", help="list the versions of an index, or of another job's folder")
     versions.add_argument("folder")
     versions.add_argument("--superseded", type=int, metavar="N", help="list the folders that the last N do not need")
     versions.set_defaults(action=_versions)

@@ -3,10 +3,7 @@
 from carefold.runtime.folders import Folder
 from carefold.sinks.index import index_table
 from carefold.sinks.schemas import INDEX_TABLES
-from carefold.sinks.tables import PartitionedTable
-from carefold.sinks.versions import Layers, Store
-
-_FIRST_LOAD = "load=rows-unversioned"
+from carefold.sinks.versions import Store
 
 
 def upgrade_index(root: Folder) -> None:
@@ -19,11 +16,4 @@ def upgrade_index(root: Folder) -> None:
         raise ValueError(f"{root.path} has versions already")
     with store.change("upgrade") as draft:
         for name in INDEX_TABLES:
-            table = index_table(draft, name)
-            plain, load = PartitionedTable(table.folder, table.schema, table.partition_by), table.load(_FIRST_LOAD)
-            plain.recover()
-            for folder in (*plain.stored_partitions().values(), *table.folder.glob("_pending")):
-                folder.move_to(load.folder / folder.name)
-            if moved := load.stored_partitions():
-                layers = {value: Layers((f"{_FIRST_LOAD}/{folder.name}",)) for value, folder in moved.items()}
-                draft.state.record(name, layers)
+            index_table(draft, name).adopt()

@@ -11,7 +11,7 @@ from carefold.plans.cohort import retention_status
 from carefold.reports import adherence
 from carefold.runtime.folders import Folder
 from carefold.runtime.scratch import staged
-from carefold.sinks.tables import PartitionedTable
+from carefold.sinks.versioned import SingleTable
 from carefold.sources.landed import Sources
 from carefold.sources.schemas import Schema
 
@@ -36,12 +36,16 @@ REPORTS = {
 
 
 class Editions:
-    """The ``REPORTS`` as of any number of days. A day's reports share one partition, so they change together."""
+    """The ``REPORTS`` as of any number of days.
+
+    A day's reports are written once and appear together, as one version. A reader who began on the
+    edition that they replace can finish it.
+    """
 
     def __init__(self, folder: Folder) -> None:
         columns = {name: kind for schema in REPORTS.values() for name, kind in schema.types.items()}
         schema = Schema.of(as_of="string", report="string", **columns)
-        self._table = PartitionedTable(folder / "editions", schema, "as_of")
+        self._table = SingleTable(folder, "editions", schema, "as_of").table
 
     def publish(self, src: Sources, as_of: date) -> None:
         """Build one day's edition and store it in place of an earlier one of that day."""
@@ -53,7 +57,7 @@ class Editions:
                 "dispensing_intervals": adherence.dispensing_intervals(days),
             }
             edition = stack(rows.withColumn("report", F.lit(name)) for name, rows in reports.items())
-            self._table.rewrite(lambda _: edition.withColumn("as_of", F.lit(str(as_of))), [str(as_of)])
+            self._table.replace(edition.withColumn("as_of", F.lit(str(as_of))), [str(as_of)])
 
     def read(self, report: str, as_of: date) -> DataFrame:
         """One report of one day; empty if that day has no edition."""

@@ -14,12 +14,13 @@ from carefold.plans.cohort import care_events, retention_status
 from carefold.plans.people import live_patients
 from carefold.runtime.folders import Folder
 from carefold.runtime.scratch import staged
-from carefold.sinks.tables import PartitionedTable
+from carefold.sinks.versioned import SingleTable
 from carefold.sources.landed import Sources
 from carefold.sources.schemas import Schema
 
 _PERIODS = Schema.of(source_db="string", patient_id="bigint", valid_from="date", valid_to="date", estado="string")
 _OPEN = "open"
+_THROUGH = "through-"
 
 
 def status_periods(src: Sources, first: date, last: date) -> DataFrame:
@@ -74,32 +75,31 @@ class StatusHistory:
     """A stored table of status periods that grows a month at a time.
 
     Open periods have a partition of their own, and closed ones are filed under the load that
-    closed them, so adding a month never rewrites the past.
+    closed them, so adding a month never rewrites the past. A month is one version, named for its
+    cut-off: no reader sees a period closed without its successor.
     """
 
     def __init__(self, folder: Folder) -> None:
-        self._table = PartitionedTable(folder, _PERIODS.plus(closed_by="string"), "closed_by")
-        self._cut_offs = folder / "_cut_offs"
+        self._store = SingleTable(folder, "periods", _PERIODS.plus(closed_by="string"), "closed_by")
 
     def read(self) -> DataFrame:
         """All periods."""
-        return self._table.read().drop("closed_by")
+        return self._store.table.read().drop("closed_by")
 
     def last_cut_off(self) -> date | None:
-        """The latest cut-off stored. Its marker is written last, so the periods themselves may be ahead of it."""
-        self._table.recover()
-        marked = map(date.fromisoformat, self._cut_offs.names())
-        return max(filter(None, [*marked, self.read().agg(F.max("valid_from")).first()[0]]), default=None)
+        """The latest cut-off stored. Only a history that has just been given versions is read to find it."""
+        latest = self._store.history.version()
+        if latest.name.startswith(_THROUGH):
+            return date.fromisoformat(latest.name.removeprefix(_THROUGH))
+        return self.read().agg(F.max("valid_from")).first()[0] if latest.tables else None
 
     def extend_to(self, src: Sources, first: date, cut_off: date) -> None:
         """Store every monthly cut-off from ``first`` to ``cut_off`` that is missing. An older cut-off is refused."""
-        last = self.last_cut_off()
-        if last and cut_off < last:
-            raise ValueError(f"the history already reaches {last}; it cannot be extended to {cut_off}")
+        last = self._last_cut_off_up_to(cut_off)
         month = months_later(last.replace(day=1), 1) if last else first
         month_before = (cut_off - timedelta(days=1)).replace(day=1)
-        if not last:
-            self.backfill(status_periods(src, month, month_before))
+        if not last and month < cut_off:
+            self.backfill(status_periods(src, month, month_before), month_before)
         elif month < cut_off:
             with staged(status_periods(src, month, month_before)) as skipped:
                 while month < cut_off:
@@ -108,10 +108,11 @@ class StatusHistory:
                     month = months_later(month, 1)
         self.add_month(retention_status(src, cut_off), cut_off)
 
-    def backfill(self, periods: DataFrame) -> None:
-        """Start the table from :func:`status_periods`, unless it has been started."""
-        if not self._table.exists():
-            self._table.replace(_filed(periods, "backfill"))
+    def backfill(self, periods: DataFrame, last: date) -> None:
+        """Start the table from the :func:`status_periods` up to ``last``, unless it has been started."""
+        with self._store.change(f"{_THROUGH}{last}") as draft:
+            if not draft.table.exists():
+                draft.table.replace(_filed(periods, "backfill"))
 
     def add_month(self, statuses: DataFrame, cut_off: date) -> None:
         """Close the periods whose status differs at a new cut-off, and open their successors.
@@ -133,8 +134,15 @@ class StatusHistory:
             merged = stored.where(is_open).join(latest, PATIENT, "full").select(*PATIENT, F.inline(periods))
             return _filed(merged, load).unionByName(stored.where(~is_open))
 
-        self._table.rewrite(extend, [_OPEN, load])
-        self._cut_offs.mark(load)
+        with self._store.change(f"{_THROUGH}{load}") as draft:
+            self._last_cut_off_up_to(cut_off)
+            draft.table.rewrite(extend, [_OPEN, load])
+
+    def _last_cut_off_up_to(self, cut_off: date) -> date | None:
+        last = self.last_cut_off()
+        if last and cut_off < last:
+            raise ValueError(f"the history already reaches {last}; it cannot be extended to {cut_off}")
+        return last
 
 
 def _filed(periods: DataFrame, load: str) -> DataFrame:

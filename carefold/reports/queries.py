@@ -48,7 +48,7 @@ def retention_history(
     cut_off: date = CUT_OFF,
 ) -> DataFrame:
     """Extend the stored history of retention statuses to the cut-off, with every month that it lacks."""
-    stored = history.StatusHistory(Folder(spark, history_dir or scratch_path(spark, "history")) / "periods")
+    stored = history.StatusHistory(Folder(spark, history_dir or scratch_path(spark, "history")))
     stored.extend_to(Sources(spark, source_dir), months_later(first_month, 1), cut_off)
     return stored.read()
 

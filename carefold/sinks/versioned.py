@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from carefold.operators.rows import difference, literal_rows, stack
 from carefold.runtime.folders import Folder, OwnFolder
 from carefold.runtime.scratch import staged, staging
 from carefold.sinks.tables import WHOLE, PartitionedTable, Partitions, conform, from_folder_name, partitions_of
-from carefold.sinks.versions import Contents, Draft, History, Layers, Version
+from carefold.sinks.versions import Contents, Draft, History, Layers, Store, Version
 from carefold.sources.schemas import Schema
 
 MOST_LAYERS = 64
@@ -21,6 +21,7 @@ MOST_LAYERS = 64
 
 # Where a row was first written. The columns are stored only in files that an erasure has rewritten.
 _POSITION = Schema.of(_file="bigint", _row="bigint")
+_ADOPTED = "load=rows-unversioned"
 
 
 def _with_positions(rows: DataFrame, partition_by: str | None) -> DataFrame:
@@ -140,6 +141,17 @@ class VersionedTable:
                 raise ValueError(f"that version is no longer kept: {(self.folder / gone[0]).path} is gone")
         self._record({**dict.fromkeys(self.contents(partitions), Layers()), **restored})
 
+    def adopt(self) -> None:
+        """Make the partitions of a plain table in the same folder the first load. No row is copied.
+
+        If this stops midway, calling it again completes it.
+        """
+        plain, load = PartitionedTable(self.folder, self.schema, self.partition_by), self.load(_ADOPTED)
+        plain.recover()
+        for folder in (*plain.stored_partitions().values(), *self.folder.glob("_pending")):
+            folder.move_to(load.folder / folder.name)
+        self._record({value: Layers((f"{_ADOPTED}/{part.name}",)) for value, part in load.stored_partitions().items()})
+
     def _record(self, changes: Contents) -> None:
         if changes:
             self.state.record(self.folder.name, changes)
@@ -197,5 +209,24 @@ class VersionedTable:
         return (self._positioned(contents) if has_deletes else self._scan("rows", contents)).select(self.schema.names)
 
 
+class SingleTable(Store):
+    """A store of one table, for a job whose output has nothing else to keep in step with.
+
+    A plain partitioned table of that ``name`` becomes version 0 when the store is first opened.
+    """
+
+    def __init__(self, root: Folder, name: str, schema: Schema, partition_by: str) -> None:
+        super().__init__(root)
+        self._table = VersionedTable(root / name, self.history, schema, partition_by)
+        if not self.history.numbers():
+            with self.change("upgrade") as draft:
+                draft.table.adopt()
+
+    @property
+    def table(self) -> VersionedTable:
+        """The table as this version or draft of the store has it."""
+        return replace(self._table, state=self.state)
+
+
 def _is_crowded(layers: Layers) -> bool:
     return len(layers.rows) + len(layers.deletes) >= MOST_LAYERS

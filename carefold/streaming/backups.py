@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from carefold.functions.text import first_label
 from carefold.operators.skew import broadcast_if_local, local_if_small
 from carefold.runtime.folders import Folder
-from carefold.sinks.tables import Journal, PartitionedTable
+from carefold.sinks.tables import Journal
+from carefold.sinks.versioned import SingleTable
 from carefold.sources.schemas import Schema
 from carefold.streaming.runner import StreamJob, watch
 
@@ -61,23 +62,19 @@ def follow_backups(inbox: Folder, site_db: DataFrame, home: Folder) -> StreamJob
 
     A delivery is a folder under ``inbox``, which tells a backup from its second copy. Its files
     may arrive over several batches: the first replace the database's rows and the others add to them.
+    A batch is one version, so its rows are written once, appear together, and are not added again by a replay.
     """
-    table, log = PartitionedTable(home / "encounters", BACKUP.plus(batch="bigint"), "source_db"), backup_log(home)
+    store, log = SingleTable(home, "encounters", BACKUP, "source_db"), backup_log(home)
     delivered = watch(inbox, BACKUP).withColumn("delivery", F.regexp_extract("_metadata.file_path", "^.*/", 0))
 
     def apply(rows: DataFrame, batch: int) -> None:
-        is_earlier = F.col("batch") < batch
-        outcomes = local_if_small(backup_outcomes(rows, site_db, log.read().where(is_earlier)))
-
-        def encounters_of(outcome: str) -> DataFrame:
-            chosen = broadcast_if_local(outcomes).where(F.col("outcome") == outcome)
-            encounters = rows.where("encounter_id IS NOT NULL").withColumn("batch", F.lit(batch))
-            return encounters.join(chosen, _BACKUP_KEY, "left_semi").drop("delivery")
-
-        if not outcomes.where(F.col("outcome") == APPLIED).isEmpty():
-            table.replace(encounters_of(APPLIED))
-        if unfinished := table.partitions_of(outcomes.where(F.col("outcome") == CONTINUED)):
-            table.rewrite(lambda stored: stored.where(is_earlier).unionByName(encounters_of(CONTINUED)), unfinished)
+        outcomes = local_if_small(backup_outcomes(rows, site_db, log.read().where(F.col("batch") < batch)))
+        encounters = rows.where("encounter_id IS NOT NULL")
+        with store.change(f"batch-{batch}", resumable=True) as draft:
+            for outcome, write in {APPLIED: draft.table.replace, CONTINUED: draft.table.append}.items():
+                chosen = broadcast_if_local(outcomes).where(F.col("outcome") == outcome)
+                if not draft.state.is_published and not outcomes.where(F.col("outcome") == outcome).isEmpty():
+                    write(encounters.join(chosen, _BACKUP_KEY, "left_semi"))
         log.append(str(batch), outcomes.withColumn("batch", F.lit(batch)).hint("rebalance"))
 
-    return StreamJob(home, delivered, apply, lambda: table.read().drop("batch"))
+    return StreamJob(home, delivered, apply, store.table.read)
