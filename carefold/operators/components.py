@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carefold.operators.skew import divided_join, in_shared_groups, mask_salt, once_per_salt, salt_mask
+from carefold.operators.skew import divided_join, in_shared_groups, join_on_salt, mask_salt, once_per_salt, salt_mask
 from carefold.runtime.scratch import materialize, scratch_folder, staging, write_and_read
 
 
@@ -21,11 +21,9 @@ def _leaders(edges: DataFrame, draw: int) -> DataFrame:
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The edges between leaders. A node's edges are salted by their other end, so a hub is divided."""
     copies = once_per_salt(leaders, "salt")
-    merged = (
-        edges.withColumns({"a_salt": mask_salt("b"), "b_salt": mask_salt("a")})
-        .join(copies.toDF("a", "x", "a_salt"), ["a", "a_salt"])
-        .join(copies.toDF("b", "y", "b_salt"), ["b", "b_salt"])
-    )
+    salted = edges.withColumns({"a_salt": mask_salt("b"), "b_salt": mask_salt("a")})
+    from_leaders = join_on_salt(salted, copies.toDF("a", "x", "a_salt"), ["a"], "a_salt", "b")
+    merged = join_on_salt(from_leaders, copies.toDF("b", "y", "b_salt"), ["b"], "b_salt", "a", counted=edges)
     return merged.where("x != y").selectExpr("least(x, y) AS a", "greatest(x, y) AS b").distinct()
 
 

@@ -16,7 +16,12 @@ BROADCAST_ROWS = 100_000
 KEY_SHARES = 4096
 """A key is hot if it holds more than one of this many equal shares of the rows."""
 
+WIDE_SHUFFLE = 256
+"""From this many tasks on, a 64th of a hot key may be much more than a task's share."""
+
 _SAMPLE_ROWS = 1_000_000
+_PART = "_part"
+_PARTS = "_parts"
 _SALT = "_salt"
 _SALTS = "_salts"
 _BITS_IN_LONG = 64
@@ -51,9 +56,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], shares: int = KEY_SHARES) ->
     """
     total = max(rows.count(), 1)
     sampled = min(total, _SAMPLE_ROWS)
-    filled = F.ceil(F.count("*") * (shares / sampled)).cast("int").alias(_SALTS)
+    filled = F.ceil(F.count("*") * (shares / sampled)).cast("int").alias(_PARTS)
     counted = rows.select(*keys).sample(sampled / total, seed=0).groupBy(*keys).agg(filled)
-    return broadcast_if_local(local_if_small(counted.where(F.col(_SALTS) > 1)))
+    return broadcast_if_local(local_if_small(counted.where(F.col(_PARTS) > 1)))
 
 
 def salted_join(
@@ -67,12 +72,12 @@ def salted_join(
     """An inner or left equi-join in which the rows of each :func:`hot_keys` key are divided.
 
     ``spread_by`` names a column that varies within a key. Only the lookup rows of hot keys are
-    replicated, once per part.
+    replicated, once per part. ``hot`` may have been found by only some of the ``keys``.
     """
-    parts = F.coalesce(_SALTS, F.lit(1))
-    divided = rows.join(hot, list(keys), "left").withColumn(_SALT, F.pmod(F.hash(spread_by), parts))
-    replicated = lookup.join(hot, list(keys), "left").withColumn(_SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
-    return divided.drop(_SALTS).join(replicated.drop(_SALTS), [*keys, _SALT], how).drop(_SALT)
+    parts, hot_by = F.coalesce(_PARTS, F.lit(1)), [key for key in keys if key in hot.columns]
+    divided = rows.join(hot, hot_by, "left").withColumn(_PART, F.pmod(F.xxhash64(spread_by), parts).cast("int"))
+    replicated = lookup.join(hot, hot_by, "left").withColumn(_PART, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return divided.drop(_PARTS).join(replicated.drop(_PARTS), [*keys, _PART], how).drop(_PART)
 
 
 def mask_salt(spread_by: str) -> Column:
@@ -91,18 +96,40 @@ def once_per_salt(groups: DataFrame, column: str) -> DataFrame:
     return groups.withColumn(column, salts).where(F.bit_get(_SALTS, column) == 1).drop(_SALTS)
 
 
+def join_on_salt(
+    salted: DataFrame,
+    copies: DataFrame,
+    keys: Sequence[str],
+    salt: str,
+    spread_by: str,
+    how: str = "inner",
+    counted: DataFrame | None = None,
+) -> DataFrame:
+    """Join rows that have their :func:`mask_salt` in the column ``salt`` to groups copied :func:`once_per_salt`.
+
+    In a ``WIDE_SHUFFLE`` the rows are counted and sampled first, and each salt of a hot key is divided
+    again until its parts are a task's share. Other keys are not copied for that. ``counted`` can give
+    the same keys from a table that is cheaper to read.
+    """
+    tasks = shuffle_partitions(salted.sparkSession)
+    if tasks < WIDE_SHUFFLE:
+        return salted.join(copies, [*keys, salt], how).drop(salt)
+    hot = hot_keys(salted if counted is None else counted, keys, min(tasks // _BITS_IN_LONG, KEY_SHARES))
+    return salted_join(salted, copies, [*keys, salt], hot, spread_by, how).drop(salt)
+
+
 def divided_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """An inner or left equi-join that divides every key's ``rows``, which are read twice, in up to 64 parts.
+    """An inner or left equi-join that divides every key's ``rows``, which are read again, by :func:`join_on_salt`.
 
-    Unlike :func:`salted_join` it needs no list of hot keys, and starts no job of its own.
+    Unlike :func:`salted_join` it needs no list of hot keys.
     """
     if below_broadcast_threshold(lookup):
         return rows.join(lookup, list(keys), how)
     occupied = rows.groupBy(*keys).agg(salt_mask(mask_salt(spread_by))).join(lookup, list(keys))
     salted = rows.withColumn(_SALT, mask_salt(spread_by))
-    return salted.join(once_per_salt(occupied, _SALT), [*keys, _SALT], how).drop(_SALT)
+    return join_on_salt(salted, once_per_salt(occupied, _SALT), keys, _SALT, spread_by, how)
 
 
 def in_shared_groups(rows: DataFrame, keys: Sequence[str], spread_by: str, *summaries: Column) -> DataFrame:
@@ -114,7 +141,7 @@ def in_shared_groups(rows: DataFrame, keys: Sequence[str], spread_by: str, *summ
     """
     salted = rows.withColumn(_SALT, mask_salt(spread_by))
     groups = salted.groupBy(*keys).agg(F.count("*").alias("group_size"), salt_mask(F.col(_SALT)), *summaries)
-    return salted.join(once_per_salt(groups.where("group_size > 1"), _SALT), [*keys, _SALT]).drop(_SALT)
+    return join_on_salt(salted, once_per_salt(groups.where("group_size > 1"), _SALT), keys, _SALT, spread_by)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -123,8 +150,9 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def multiplying_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    """An inner equi-join for keys with many rows on both sides. Up to 64 tasks share each key's product."""
-    salted = others.withColumn(_SALT, mask_salt(spread_by))
+    """An inner equi-join for keys with many rows on both sides. All tasks can share one key's product."""
+    salts = max(shuffle_partitions(rows.sparkSession), _BITS_IN_LONG)
+    salted = others.withColumn(_SALT, F.pmod(F.hash(spread_by), F.lit(salts)))
     copied = rows.join(salted.select(*keys, _SALT).distinct(), list(keys))
     return spread(copied, *keys, _SALT).join(salted, [*keys, _SALT]).drop(_SALT)
 

@@ -8,8 +8,8 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from carefold.operators import totals
-from carefold.operators.components import connected_components
+from carefold.operators import skew, totals
+from carefold.operators.components import components_of_edges, connected_components
 from carefold.operators.ranking import rank_within
 from carefold.operators.rows import first_per_key, literal_rows, repeat_rows, stack
 from carefold.operators.similarity import close_pairs
@@ -23,8 +23,7 @@ from carefold.operators.skew import (
     multiplying_join,
     salted_join,
 )
-from carefold.runtime.scratch import shared_folder
-from carefold.runtime.scratch import materialize
+from carefold.runtime.scratch import materialize, shared_folder
 from tests.support import rows_of
 
 ROWS = 9000
@@ -81,6 +80,28 @@ def test_group_summaries_reach_every_member_without_gathering_a_group(skewed):
     assert largest_task(members) < ROWS / 8
 
 
+@pytest.fixture
+def wide_shuffle(monkeypatch):
+    """Two salts for sixteen tasks stand in for 64 salts and 512 tasks."""
+    monkeypatch.setattr(skew, "_BITS_IN_LONG", 2)
+    monkeypatch.setattr(skew, "WIDE_SHUFFLE", 8)
+
+
+def test_a_hot_key_gets_more_tasks_than_there_are_salts(cluster, wide_shuffle):
+    rows = cluster.range(ROWS).selectExpr("id", "if(id % 10 > 0, 0, nullif(id div 20, 7)) AS key")
+    counts = rows.groupBy("key").count().where("key % 2 = 0")
+    plain, divided = rows.join(counts, "key", "left"), divided_join(rows, counts, ["key"], "id", "left")
+    assert (divided.columns, rows_of(divided)) == (plain.columns, rows_of(plain))
+    members = in_shared_groups(rows, ["key"], "id")
+    assert rows_of(members) == rows_of(rows.join(rows.groupBy("key").count(), "key"))
+    assert max(largest_task(divided), largest_task(members)) < ROWS / 4
+
+
+def test_hubs_at_either_end_keep_their_components_in_a_wide_shuffle(cluster, wide_shuffle):
+    edges = cluster.range(2, 2000).selectExpr("if(id % 2 = 0, 0, id) AS a", "if(id % 2 = 0, id, 1) AS b")
+    assert rows_of(components_of_edges(edges)) == [(node, node % 2) for node in range(2000)]
+
+
 def test_only_few_rows_are_broadcast_and_none_is_lost(cluster):
     for limit, expected in ((10, True), (9, False)):
         joined = cluster.range(100).join(broadcast_if_local(local_if_small(cluster.range(10), limit)), "id")
