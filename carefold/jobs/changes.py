@@ -46,7 +46,7 @@ def pickup_changes(src: Sources, since: Mapping[str, datetime], changed_keys: Da
     Only the rows of the :func:`changed_encounters` are joined. ``stands`` tells whether the
     observation is a pickup now; if not, the change is a deletion.
     """
-    obs, encounter = (matching_rows(src[table], changed_keys) for table in ("obs", "encounter"))
+    obs, encounter = (matching_rows(src[table], changed_keys, is_serial=True) for table in ("obs", "encounter"))
     touched = F.greatest("date_created", "date_voided")
     answers = obs.where(has_concept(PICKUP) & F.isnotnull("uuid")).select(
         *ENCOUNTER, "obs_id", "uuid", "date_created", "voided",

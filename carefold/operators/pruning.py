@@ -2,7 +2,8 @@
 
 Spark broadcasts a small side of a join, and adds a Bloom filter of its own only if the keys are
 under 10 MB too. These functions cover the sizes on either side of that: keys few enough to be
-listed in the scan, and up to some thirty million. None of them changes a join's result.
+listed in the scan, up to some thirty million, and beyond that serial ids in blocks of neighbours.
+None of them changes a join's result.
 """
 
 import math
@@ -23,9 +24,21 @@ FILTER_WORDS = 1 << 21
 _KEYS_PER_WORD = 6
 _MOST_KEYS_PER_WORD = 16
 _BITS_PER_KEY = 4
+_BLOCK_BITS = range(2, 26, 2)
 
 
-def _word_and_bits(keys: Sequence[Column | str], words: int) -> tuple[Column, Column]:
+def in_blocks(key: Sequence[Column], bits: int) -> list[Column]:
+    """A key that starts with a serial id, made equal for each block of ``2 ** bits`` neighbouring ids."""
+    return [F.shiftright(key[0], bits), *key[1:]] if bits else list(key)
+
+
+def _finest_blocks(wanted: DataFrame, key: Sequence[Column], room: int) -> tuple[int, int] | None:
+    """The fewest bits at which the keys lie :func:`in_blocks` that number about ``room`` at most, and that number."""
+    counts = wanted.agg(*(F.approx_count_distinct(F.xxhash64(*in_blocks(key, bits))) for bits in _BLOCK_BITS)).first()
+    return next(((bits, count) for bits, count in zip(_BLOCK_BITS, counts, strict=True) if count <= room), None)
+
+
+def _word_and_bits(keys: Sequence[Column], words: int) -> tuple[Column, Column]:
     """All bits of a key lie in one word of the filter, so a probe is a single lookup."""
     digest, one = F.xxhash64(*keys), F.lit(1).cast("long")
     places = (F.shiftright(digest, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))
@@ -33,22 +46,30 @@ def _word_and_bits(keys: Sequence[Column | str], words: int) -> tuple[Column, Co
     return F.pmod(F.shiftright(digest, 32), F.lit(words)), bits
 
 
-def bloom_filtered(rows: DataFrame, wanted: DataFrame, max_words: int = FILTER_WORDS) -> DataFrame:
+def bloom_filtered(
+    rows: DataFrame, wanted: DataFrame, max_words: int = FILTER_WORDS, is_serial: bool = False
+) -> DataFrame:
     """The ``rows`` that equal a row of ``wanted`` in all its columns, and about 2% of the others.
 
     The filter is a table of words, built by an aggregation and probed by a broadcast join, so it
     stays in generated code. ``rows`` is returned as it is if either side is small enough to be
     broadcast itself, or if the keys would swamp the filter. Pass a ``wanted`` that is already computed.
+
+    A key ``is_serial`` if its first column is an id that counts up. The ids of one period lie close
+    together, so if there are too many, the filter holds blocks of them and lets their neighbours through.
     """
     if below_broadcast_threshold(wanted) or below_broadcast_threshold(rows):
         return rows
     count, types = wanted.count(), dict(rows.dtypes)
+    key, block_bits = [F.col(name).try_cast(types[name]) for name in wanted.columns], 0
     if count > _MOST_KEYS_PER_WORD * max_words:
-        return rows
+        if not (is_serial and (blocks := _finest_blocks(wanted, key, _KEYS_PER_WORD * max_words))):
+            return rows
+        block_bits, count = blocks
     words = min(math.ceil(count / _KEYS_PER_WORD) or 1, max_words)
-    word, bits = _word_and_bits([F.col(name).try_cast(types[name]) for name in wanted.columns], words)
+    word, bits = _word_and_bits(in_blocks(key, block_bits), words)
     filled = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    word, bits = _word_and_bits(wanted.columns, words)
+    word, bits = _word_and_bits(in_blocks([F.col(name) for name in wanted.columns], block_bits), words)
     are_all_set = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
     return rows.join(F.broadcast(filled), are_all_set, "left_semi")
 
@@ -63,12 +84,12 @@ def _few_values(wanted: DataFrame) -> list[str | int] | None:
     return None if len(values) > LISTED_KEYS or None in values else values
 
 
-def matching_rows(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+def matching_rows(rows: DataFrame, wanted: DataFrame, is_serial: bool = False) -> DataFrame:
     """The ``rows`` that equal a row of the computed table ``wanted`` in all its columns. A null equals nothing.
 
     A few keys are listed in the scan, which then skips the row groups whose ranges or stored Bloom
     filters rule out all values of the first column. More go through :func:`bloom_filtered`.
     """
-    values = _few_values(wanted)
-    likely = bloom_filtered(rows, wanted) if values is None else rows.where(F.col(wanted.columns[0]).isin(values))
+    values, first = _few_values(wanted), F.col(wanted.columns[0])
+    likely = bloom_filtered(rows, wanted, is_serial=is_serial) if values is None else rows.where(first.isin(values))
     return likely.join(wanted, wanted.columns, "left_semi").select(rows.columns)

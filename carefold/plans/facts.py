@@ -130,7 +130,7 @@ def home_facts_between(src: Sources, start: date, end: date, *kinds: FactKind, s
     time = F.col("encounter_datetime")
     in_period = src.at_home(src["encounter"]).where((time >= wall_clock(start)) & (time < wall_clock(end)))
     encounters = stage(live(in_period).where(has_type(*kinds)))
-    return encounter_facts(encounters, bloom_filtered(src["obs"], encounters.select(ENCOUNTER)), *kinds)
+    return encounter_facts(encounters, bloom_filtered(src["obs"], encounters.select(ENCOUNTER), is_serial=True), *kinds)
 
 
 def with_patient_uuid(src: Sources, facts: DataFrame) -> DataFrame:

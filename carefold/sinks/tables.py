@@ -4,6 +4,7 @@ Both are plain Hive-style folders that any Parquet reader understands, and both
 writer at a time.
 """
 
+import math
 from collections.abc import Callable, Collection
 from urllib.parse import unquote
 
@@ -23,6 +24,9 @@ WHOLE = "part"
 ROW_GROUP_ROWS = 1 << 17
 """The most rows that a lookup in a clustered table has to read for one that it wants."""
 
+PAGE_ROWS = 1 << 12
+"""The rows of a row group that a lookup of a few values can read on their own."""
+
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _IN_HEX = "__"
 _EMPTIED = "_emptied"
@@ -70,18 +74,20 @@ def partitions_of(rows: DataFrame, partition_by: str | None) -> Partitions:
     return {value for (value,) in rows.select(partition_by).distinct().collect()}
 
 
-def skipping_options(column: str) -> dict[str, str | int]:
+def skipping_options(column: str, error_rate: float = 1e-4) -> dict[str, str | int]:
     """Writer options for small row groups, each with a dictionary or a Bloom filter of the values of ``column``.
 
-    A search tries up to a thousand values on each filter, so the filters are made to err very rarely.
+    A search tries a thousand values or more on each filter, so the filters are made to err very rarely.
     """
+    # Parquet's filters set eight bits for a value.
+    filter_bytes = math.ceil(-ROW_GROUP_ROWS / math.log(1 - error_rate ** (1 / 8)))
     return {
         "parquet.block.row.count.limit": ROW_GROUP_ROWS,
         f"parquet.bloom.filter.enabled#{column}": "true",
-        f"parquet.bloom.filter.fpp#{column}": "0.0001",
+        f"parquet.bloom.filter.fpp#{column}": str(error_rate),
         "parquet.bloom.filter.adaptive.enabled": "true",
-        # Four bytes a row, rounded up to a power of two, which Parquet would round down to.
-        "parquet.bloom.filter.max.bytes": 4 << (ROW_GROUP_ROWS - 1).bit_length(),
+        # Rounded up to a power of two, which Parquet would round down to.
+        "parquet.bloom.filter.max.bytes": 1 << filter_bytes.bit_length(),
     }
 
 
@@ -210,8 +216,8 @@ class PartitionedTable:
             rows = rows.hint("rebalance", column) if self.partition_by else rows.hint("rebalance")
         if self.cluster_by is None:
             return rows.write.partitionBy(column)
-        clustered = rows.sortWithinPartitions(column, self.cluster_by)
-        return clustered.write.partitionBy(column).options(**skipping_options(self.cluster_by))
+        clustered = rows.sortWithinPartitions(column, self.cluster_by).write.partitionBy(column)
+        return clustered.options(**skipping_options(self.cluster_by)).option("parquet.page.row.count.limit", PAGE_ROWS)
 
     def _unfinished_rewrites(self) -> list[Folder]:
         copies = (self._pending / name for name in self._pending.names())

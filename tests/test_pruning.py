@@ -56,6 +56,13 @@ def test_a_few_people_cost_a_row_group_each(index, people):
     assert figures.scanned <= people * (GROUP_ROWS + 1)
 
 
+def test_one_person_costs_a_page_of_a_large_row_group(cluster, index, tmp_path):
+    whole = Index(cluster, str(tmp_path))
+    whole["drug_pickup"].replace(index["drug_pickup"].read())
+    rows, figures = measured(look_up(whole, 1))
+    assert len(rows) == 10 and figures.scanned <= 2 * tables.PAGE_ROWS + 2
+
+
 def test_stored_bloom_filters_skip_row_groups_that_have_no_dictionary(cluster, tmp_path, monkeypatch):
     """Each patient has one row, so Parquet makes no dictionary, and the request touches every range of uuids."""
     monkeypatch.setattr(tables, "ROW_GROUP_ROWS", GROUP_ROWS)
@@ -104,6 +111,15 @@ def test_a_bloom_filter_loses_no_row_and_gives_way_when_it_is_too_small(cluster)
     assert bloom_filtered(rows, wanted.where(F.lit(False))).count() == 0
 
 
+def test_serial_ids_that_would_swamp_a_filter_are_kept_in_blocks(cluster):
+    rows = cluster.range(-100_000, 100_000).selectExpr("id div 2 AS number", "string(id & 1) AS side")
+    is_wanted = "side = '0' AND number >= 40000 OR number < -45000 OR number % 9973 = 0"
+    wanted = rows.where(is_wanted).selectExpr("int(number)", "side")
+    kept = bloom_filtered(rows, wanted, max_words=100, is_serial=True)
+    assert rows_of(kept.where(is_wanted)) == rows_of(wanted)
+    assert kept.count() < wanted.count() + 0.04 * rows.count()
+
+
 def test_a_periods_facts_are_joined_without_shuffling_the_other_observations(cluster, data_dir):
     src, start, end = Sources(cluster, f"{data_dir}/sf0.01"), day("2022-01-01"), day("2022-04-01")
     plain = facts.home_facts(src, *facts.ALL_KINDS).where((F.col("day") >= start) & (F.col("day") < end))
