@@ -3,18 +3,19 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carefold.operators.pruning import bloom_filtered
 from carefold.operators.rows import literal_rows
 from carefold.runtime.folders import Folder
+from carefold.sinks.keyed import DIGEST, KeyedFiles
 from carefold.sinks.tables import conform
 from carefold.sources.schemas import Schema
 
 MERGED_EVERY = 8
 
-_BUCKETS = 4096
+# Marks a folder whose rows carry digests. One from before release 0.3 has none, and is read whole until merged.
+_KEYED = "_KEYED"
 _THROUGH = "_THROUGH_"
 
 
@@ -40,12 +41,14 @@ class ChangeLog:
     Every eighth batch is merged with the seven before it, every 64th with the seven merged folders
     before it, and so on. A row is thus rewritten, and a reader opens, a logarithmic number of
     folders. A batch only overwrites a folder that no longer counts, so it can fail or be replayed.
+    ``keys`` and ``is_serial`` are those of :class:`~carefold.sinks.keyed.KeyedFiles`.
     """
 
     folder: Folder
     schema: Schema
     keys: Sequence[str]
     merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    is_serial: bool = False
 
     def read(self) -> DataFrame:
         """The table as the last complete batch left it."""
@@ -56,33 +59,29 @@ class ChangeLog:
     def before(self, batch: int, wanted: DataFrame) -> DataFrame:
         """The rows, not merged, that earlier batches stored under the keys of the computed rows ``wanted``.
 
-        Files are sorted by a hash bucket of the key, so a small batch skips most of them. A large one
-        reads them, but shuffles little more than the rows that it asks for.
+        A batch reads only the row groups that hold its keys. One with too many keys to list reads them
+        all, but shuffles little more than the rows that it asks for.
         """
-        stored = self._scan(_slots(batch))
-        if batch:
-            buckets = wanted.select(self._bucket()).distinct().toArrow().column(0).to_pylist()
-            if len(buckets) < _BUCKETS // 16:
-                stored = stored.where(F.col("bucket").isin(buckets))
-            stored = bloom_filtered(stored, wanted.select(*self.keys))
-        return stored.join(wanted.select(*self.keys).distinct(), list(self.keys), "left_semi").drop("bucket")
+        keyed = {slot for slot in _slots(batch) if (self.folder / slot / _KEYED).exists()}
+        stored = self._scan(_slots(batch) - keyed).drop(DIGEST)
+        if keyed:
+            stored = stored.unionByName(self._files.likely_rows(self._scan(keyed), wanted))
+        return stored.join(wanted.select(*self.keys).distinct(), list(self.keys), "left_semi")
 
     def append(self, batch: int, rows: DataFrame) -> None:
         """Store a batch's rows. Every batch must call this, even without rows."""
         rows, (slot,) = conform(rows, self.schema).withColumn("batch", F.lit(batch)), _slots(batch + 1) - _slots(batch)
         if absorbed := _slots(batch) - _slots(batch + 1):
-            rows = self.merge(self._scan(absorbed).drop("bucket").unionByName(rows)).withColumn("batch", F.lit(batch))
-        stored = conform(rows.withColumn("bucket", self._bucket()), self._stored_schema())
-        stored.sortWithinPartitions("bucket").write.mode("overwrite").parquet((self.folder / slot).path)
+            rows = self.merge(self._scan(absorbed).drop(DIGEST).unionByName(rows)).withColumn("batch", F.lit(batch))
+        self._files.write(conform(rows, self.schema.plus(batch="bigint")), (self.folder / slot).path)
+        (self.folder / slot).mark(_KEYED)
         (self.folder / slot).mark(f"{_THROUGH}{batch}")
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(_BUCKETS))
-
-    def _stored_schema(self) -> Schema:
-        return self.schema.plus(batch="bigint", bucket="int")
+    @property
+    def _files(self) -> KeyedFiles:
+        return KeyedFiles(self.keys, self.is_serial)
 
     def _scan(self, slots: set[str]) -> DataFrame:
-        spark, ddl = self.folder.spark, self._stored_schema().ddl
+        spark, ddl = self.folder.spark, self.schema.plus(batch="bigint", **{DIGEST: "bigint"}).ddl
         paths = [(self.folder / slot).path for slot in sorted(slots)]
         return spark.read.schema(ddl).parquet(*paths) if paths else literal_rows(spark, [], ddl)

@@ -1,5 +1,7 @@
 """Appending arriving rows exactly once."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,10 +34,13 @@ def load_pickups(encounters: DataFrame, observations: DataFrame, src: Sources, h
     observation waits in another only until its encounter has come.
     """
     pickups, rejects = Journal(home / PICKUP.table, PICKUPS), Journal(home / "rejects", REJECTS)
-    known = ChangeLog(home / "encounters", _ENCOUNTERS, ENCOUNTER)
-    waiting = ChangeLog(home / "waiting", _ANSWERS, ENCOUNTER, lambda rows: rows.join(known.read(), ENCOUNTER, "anti"))
+    known = ChangeLog(home / "encounters", _ENCOUNTERS, ENCOUNTER, is_serial=True)
+
+    def unmatched(answers: DataFrame, batch: int) -> DataFrame:
+        return answers.join(known.before(batch + 1, answers), ENCOUNTER, "anti")
 
     def append(arrived: DataFrame, batch: int) -> None:
+        waiting = ChangeLog(home / "waiting", _ANSWERS, ENCOUNTER, partial(unmatched, batch=batch), is_serial=True)
         with staging(arrived.sparkSession) as stage:
             arrived = stage(arrived)
             new_encounters = arrived.where("day IS NOT NULL").select(_ENCOUNTERS.names)

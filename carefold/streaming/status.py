@@ -10,14 +10,14 @@ from carefold import codes
 from carefold.functions.clinical import retention_label
 from carefold.functions.dates import wall_clock
 from carefold.keys import ENCOUNTER, PATIENT
-from carefold.operators.pruning import bloom_filtered
 from carefold.operators.rows import live, stack
 from carefold.operators.totals import sums
 from carefold.plans.cohort import APPOINTMENT_CONCEPTS, home_encounters
 from carefold.plans.people import live_patients
 from carefold.quality.entry import LATE_ENTRY_DAYS
 from carefold.runtime.folders import Folder
-from carefold.runtime.scratch import materialize, staged, staging
+from carefold.runtime.scratch import staged, staging
+from carefold.sinks.keyed import KeyedFiles
 from carefold.sources.landed import Sources
 from carefold.sources.schemas import Schema
 from carefold.streaming.changelog import ChangeLog, newest_per_key
@@ -38,22 +38,23 @@ EPISODES = Schema.of(source_db="string", patient_id="bigint", first_day="date",
 def track_retention(observations: DataFrame, src: Sources, cut_off: date, home: Folder) -> StreamJob:
     """Keep each patient's furthest appointment, and the status that it gives at the cut-off.
 
-    A batch shuffles and writes only the encounters and patients that it concerns. The cut-off decides
-    which appointments count at all, so a job cannot be resumed with another.
+    A batch looks up, shuffles and writes only the encounters and patients that it concerns. The cut-off
+    decides which appointments count at all, so a job cannot be resumed with another.
     """
     pin_setting(home, "cut_off", cut_off)
     table = ChangeLog(home / "statuses", STATUSES, PATIENT, partial(newest_per_key, keys=PATIENT))
     in_time = home_encounters(src, *codes.CARE_ENCOUNTERS).where(F.col("encounter_datetime") <= wall_clock(cut_off))
-    encounters = materialize(in_time.select(*ENCOUNTER, "patient_id"))
-    patients = materialize(live_patients(src).select(PATIENT))
+    by_encounter, by_patient = KeyedFiles(ENCOUNTER, is_serial=True), KeyedFiles(PATIENT)
+    encounters = by_encounter.materialize(in_time.select(*ENCOUNTER, "patient_id"))
+    patients = by_patient.materialize(live_patients(src).select(PATIENT))
     furthest = F.max("last_scheduled").alias("last_scheduled")
 
     def upsert(arrived: DataFrame, batch: int) -> None:
         with staging(arrived.sparkSession) as stage:
             counted = stage(arrived.groupBy(ENCOUNTER).agg(F.count("*").alias("appointments"), furthest))
-            booked = counted.join(bloom_filtered(encounters, counted.select(ENCOUNTER)), ENCOUNTER)
+            booked = counted.join(by_encounter.likely_rows(encounters, counted), ENCOUNTER)
             booked = stage(booked.groupBy(PATIENT).agg(*sums("appointments"), furthest))
-            news = stage(booked.join(bloom_filtered(patients, booked.select(PATIENT)), PATIENT))
+            news = stage(booked.join(by_patient.likely_rows(patients, booked), PATIENT))
             earlier = newest_per_key(table.before(batch, news), PATIENT)
             totals = stack([news, earlier]).groupBy(PATIENT).agg(*sums("appointments"), furthest)
             table.append(batch, totals.withColumn("estado", retention_label(F.col("last_scheduled"), F.lit(cut_off))))
