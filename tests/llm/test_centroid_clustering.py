@@ -5,11 +5,13 @@ from fractions import Fraction
 from hashlib import sha256
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
+from carefold.definitions import definition
 from carefold.llm import queries
 from carefold.llm.centroid_clustering import Codebook, Grid, assign_clusters, fit_codebook
-from tests.llm.corpora import embeddings
+from tests.llm.corpora import embeddings, run_sql
 from tests.support import assert_same_rows, rows_of
 
 PLANE = Grid(width=2)
@@ -101,3 +103,10 @@ def test_the_query_matches_the_plain_version(spark, data_dir):
     centroids, assigned = plain_clustering(vectors, 16)
     expected = [{**row, "centroid_sha256": digest(",".join(map(str, centroids[row["cluster"]])))} for row in assigned]
     assert_same_rows(queries.embedding_clusters(spark, folder).toArrow().to_pylist(), expected)
+
+
+def test_the_query_matches_its_sql_definition(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    table = pq.read_table(f"{folder}/embeddings.parquet")
+    expected = run_sql(folder, definition("integer_clusters"), embeddings=table)
+    assert_same_rows(queries.embedding_clusters(spark, folder).toArrow().to_pylist(), expected)
