@@ -3,6 +3,7 @@
 A row of tokens is a word's encoding exactly if each two neighbours are the encoding of their own
 bytes (van Antwerpen and Neubeck, 2024). So a cheap guess, the longest token that fits at each
 point, can be proved pair by pair, and only the words where the proof fails need to be merged.
+The same proof lets a word of any length be merged in small pieces.
 
 Words lie end to end in one array of bytes. Their tokens are kept in an array of the same length,
 each at its first byte.
@@ -24,6 +25,10 @@ _ABSENT = (1 << _BITS) - 1
 _SCATTER = np.uint64(0x9E3779B97F4A7C15)
 # Words advance in step, a token or a merge at a time, so that much of a word is taken at once.
 _STRETCH_BYTES = 64
+# Merging in step takes a pass for each merge, and a heap some 200 bytes of memory for each byte.
+_IN_STEP_BYTES = 256
+_SPANS_AT_ONCE = 2048
+_HEAP_BYTES = 1 << 14
 
 
 class PairTable:
@@ -82,10 +87,7 @@ class MergeRules:
 
     def propose(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Cover each word from the left with the longest tokens that fit, a stretch at a time."""
-        stretches = -(-np.diff(bounds) // _STRETCH_BYTES)
-        words = owners_of(stretches)
-        starts = bounds[words] + ranges(np.zeros_like(stretches), stretches) * _STRETCH_BYTES
-        ends, tokens = np.minimum(starts + _STRETCH_BYTES, bounds[words + 1]), np.full(len(data), NO_TOKEN)
+        (starts, ends), tokens = _stretches(bounds), np.full(len(data), NO_TOKEN)
         while len(starts):
             tokens[starts] = self._longest_tokens(data, starts, ends)
             starts = starts + self.widths[tokens[starts]]
@@ -134,7 +136,7 @@ class MergeRules:
     def _merge_in_step(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, tokens: np.ndarray) -> None:
         """Apply each word's leftmost merge of the lowest rank, again and again, and put the results in ``tokens``."""
         places = ranges(starts, sizes)
-        ids = self.byte_ids[data[places]]
+        ids, tokens[places] = self.byte_ids[data[places]], NO_TOKEN
         while len(ids):
             offsets, ranks = offsets_of(sizes), self.ranks.get(ids, np.roll(ids, -1))
             ranks[offsets[1:] - 1] = _ABSENT
@@ -167,19 +169,67 @@ class MergeRules:
                     heapq.heappush(queue, (merge, left))
         return tokens[:-1]
 
+    def _merge_from_left(self, word: np.ndarray) -> np.ndarray:
+        """The same with a small heap. Each piece takes back as much of the one before as it needs to fit on."""
+        tokens = np.full(len(word), NO_TOKEN)
+
+        def token_start(at_most: int) -> int:
+            return next((at for at in range(at_most, 0, -1) if tokens[at] != NO_TOKEN), 0)
+
+        for done in range(0, len(word), _HEAP_BYTES):
+            start, back, fits = done, _STRETCH_BYTES, False
+            while not fits:
+                start, back = token_start(start - back), 2 * back
+                tokens[start : done + _HEAP_BYTES] = self._merge_by_queue(word[start : done + _HEAP_BYTES])
+                fits = not start or self.are_compatible(tokens[[token_start(start - 1)]], tokens[[start]])[0]
+        return tokens
+
+    def _merge_spans(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, tokens: np.ndarray) -> None:
+        """Put in ``tokens`` the encoding that each span has on its own."""
+        is_long = ends - starts > _IN_STEP_BYTES
+        for start, end in zip(starts[is_long], ends[is_long], strict=True):
+            tokens[start:end] = self._merge_from_left(data[start:end])
+        short = np.flatnonzero(~is_long)
+        for some in np.split(short, range(_SPANS_AT_ONCE, len(short), _SPANS_AT_ONCE)):
+            self._merge_in_step(data, starts[some], ends[some] - starts[some], tokens)
+
+    def merge(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The exact tokens of words, without a proposal.
+
+        Stretches are merged on their own. Where two of them meet in tokens that are not compatible,
+        the tokens around the seam are merged again, twice as many each time, until every seam holds.
+        """
+        (starts, ends), tokens, reach = _stretches(bounds), np.full(len(data), NO_TOKEN), 2
+        while len(starts):
+            self._merge_spans(data, starts, ends, tokens)
+            cuts = np.append(np.flatnonzero(tokens != NO_TOKEN), len(data))
+            seams = np.searchsorted(cuts, np.setdiff1d(np.append(starts, ends), bounds))
+            seams = seams[~self.are_compatible(tokens[cuts[seams - 1]], tokens[cuts[seams]])]
+            next_words = np.searchsorted(bounds, cuts[seams])
+            starts = np.maximum(cuts.take(seams - reach, mode="clip"), bounds[next_words - 1])
+            ends = np.minimum(cuts.take(seams + reach, mode="clip"), bounds[next_words])
+            overlaps = np.flatnonzero(starts[1:] < ends[:-1])
+            starts, ends, reach = np.delete(starts, overlaps + 1), np.delete(ends, overlaps), 2 * reach
+        return tokens
+
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The exact tokens of the words that lie between consecutive ``bounds`` of ``data``."""
         tokens = self.propose(data, bounds)
         failing = self.failing_words(tokens, bounds)
-        starts, sizes = bounds[failing], np.diff(bounds)[failing]
-        tokens[ranges(starts, sizes)] = NO_TOKEN
-        is_long = sizes > _STRETCH_BYTES
-        self._merge_in_step(data, starts[~is_long], sizes[~is_long], tokens)
-        for start, size in zip(starts[is_long], sizes[is_long], strict=True):
-            tokens[start : start + size] = self._merge_by_queue(data[start : start + size])
+        sizes = np.diff(bounds)[failing]
+        places = ranges(bounds[failing], sizes)
+        tokens[places] = self.merge(data[places], offsets_of(sizes))
         return tokens
 
 
+def _stretches(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the words' stretches."""
+    counts = -(-np.diff(bounds) // _STRETCH_BYTES)
+    words = owners_of(counts)
+    starts = bounds[words] + ranges(np.zeros_like(counts), counts) * _STRETCH_BYTES
+    return starts, np.minimum(starts + _STRETCH_BYTES, bounds[words + 1])
+
+
 def _prefix_tree(tokens: dict[bytes, int]) -> tuple[PairTable, np.ndarray]:
     """The child of each node by the next byte, and the token that ends at each node. Single bytes number themselves."""
     prefixes = sorted({spelling[:size] for spelling in tokens for size in range(2, len(spelling) + 1)})

@@ -3,13 +3,14 @@
 import random
 import string
 from hashlib import sha256
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from carefold.llm import queries
+from carefold.llm import merge_rules, queries
 from carefold.llm.arrays import from_binary
 from carefold.llm.bpe import TOKENIZER, SpeculativeEncoder, decoded, encode_documents
 from carefold.llm.byte_level import vocabulary_file
@@ -40,9 +41,12 @@ def small_tokenizer(path, merges):
     return tokenizer
 
 
+@pytest.mark.parametrize("sizes", [{}, {"_STRETCH_BYTES": 3, "_IN_STEP_BYTES": 20, "_HEAP_BYTES": 11}])
 @pytest.mark.parametrize("seed", range(8))
-def test_any_ordered_merges_encode_as_the_library_does(tmp_path, seed):
+def test_any_ordered_merges_encode_as_the_library_does(tmp_path, monkeypatch, seed, sizes):
     """Random merges of two letters overlap all the time, and make tokens that no text ever gives."""
+    for name, size in sizes.items():
+        monkeypatch.setattr(merge_rules, name, size)
     draw, tokens, merges = random.Random(seed), ["a", "b"], []
     while len(merges) < 4 * seed:
         pair = draw.choice(tokens[:9]), draw.choice(tokens)
@@ -75,6 +79,16 @@ def test_tangled_and_long_texts_encode_as_the_library_does(encoder, library):
     assert encoder.encode(pa.array(texts)).to_pylist() == ids_by(library, texts)
 
 
+@needs_tokenizers
+@pytest.mark.parametrize("parts", ["ACGT", "汉字的一是不", ["a"], ["abc"], ["-"], ["=" * 37, "-" * 90], ["0", "0" * 50]])
+def test_a_huge_word_is_exact_without_a_huge_heap(encoder, library, monkeypatch, parts):
+    word = " " + "".join(random.Random(3).choices(parts, k=100_000 // len(parts[-1])))
+    heap = Mock(wraps=encoder.rules._merge_by_queue)
+    monkeypatch.setattr(encoder.rules, "_merge_by_queue", heap)
+    assert encoder.encode(pa.array([word])).to_pylist() == ids_by(library, [word])
+    assert all(len(call.args[0]) < 20_000 for call in heap.call_args_list)
+
+
 @needs_tokenizers
 def test_exactly_the_wrong_proposals_fail_their_check(encoder, library):
     words = sorted({f" {word.strip('.')}" for word in prose(random.Random(1), 3000).split()})
