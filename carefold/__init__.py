@@ -1,3 +1,3 @@
 """Carefold folds the records of many HIV clinics into one patient index, on Spark."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
