@@ -20,8 +20,8 @@ WIDE_SHUFFLE = 256
 """From this many tasks on, a 64th of a hot key may be much more than a task's share."""
 
 _SAMPLE_ROWS = 1_000_000
-_PART = "_part"
-_PARTS = "_parts"
+_PART = "_salt_part"
+_PARTS = "_salt_parts"
 _SALT = "_salt"
 _SALTS = "_salts"
 _BITS_IN_LONG = 64
