@@ -8,6 +8,7 @@ as is needed to carry embeddings or a teacher's logits from one vocabulary to th
 import json
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -38,7 +39,7 @@ TOKEN_COLUMNS = ("a_tokens", "b_tokens")
 
 _ALIGNED = "a_tokens binary, b_tokens binary, n_a long, n_b long, n_groups long, n_links long, groups string"
 _CHUNK_BYTES = 1 << 20
-_WORDS_AT_ONCE = 4096
+_BYTES_AT_ONCE = 1 << 16
 _REMEMBERED_BYTES = 48 << 20
 _ID_BITS = 32
 # What follows an id in the text of the groups: another of its side, the other side, another group, or nothing.
@@ -94,8 +95,9 @@ class Aligner:
         new, learnt = words.filter(entries < 0), [self._known]
         entries[entries < 0] = len(self._known) + np.arange(len(new))
         spans = word_spans if self.works_by_word else exact_spans
-        for start in range(0, len(new), _WORDS_AT_ONCE):
-            some = new[start : start + _WORDS_AT_ONCE]
+        _, firsts = np.unique(offsets_of(pc.binary_length(new).to_numpy())[:-1] // _BYTES_AT_ONCE, return_index=True)
+        for start, end in pairwise([*firsts, len(new)]):
+            some = new[start:end]
             a, b = (spans(side, some) for side in self.sides)
             learnt.append(pa.record_batch({"word": some, "a": a, "b": b}))
         self._known = pa.concat_batches(learnt)

@@ -24,6 +24,12 @@ TOKEN = np.dtype("<u4")
 _WIDTH_BITS = 10
 _PHRASE_WORDS = 32
 _SPACE_MARK = "▁"
+_WINDOW_BYTES = 1 << 16
+_OVERLAP_BYTES = 1 << 10
+# How far the edge of a window can change where a tokenizer sees a word begin.
+_EDGE_BYTES = 32
+# Takes up the space that a text must start with, so that it does not merge with a window's first letters.
+_WINDOW_LEAD = b" \0"
 
 
 class CoarseSpans(NamedTuple):
@@ -56,6 +62,8 @@ def _flattened(ids: Sequence[Sequence[int]], spans: Iterable[Sequence[tuple[int,
 class ByteLevelSpans:
     """A byte-level BPE tokenizer that takes the strings of special tokens as plain text."""
 
+    merges_pairs = True
+
     def __init__(self, definition: str) -> None:
         settings = json.loads(definition)
         self.spellings = _checked(token_bytes(settings))
@@ -90,6 +98,15 @@ class SentencePieceSpans:
         self.spellings = _checked(spellings)
         self.cuts_before_spaces = not any(b" " in spelling.lstrip(b" ") for spelling in spellings)
 
+    @property
+    def merges_pairs(self) -> bool:
+        """False for a unigram model, the only kind that weighs whole encodings and so can name a second best."""
+        try:
+            self._processor.nbest_encode("a", nbest_size=2)
+        except RuntimeError:
+            return True
+        return False
+
     def coarse(self, texts: pa.Array) -> CoarseSpans:
         """From the pieces' spans, which leave out the first space. The last byte of a character gets all its span."""
         unspaced = [text[1:] for text in texts.to_pylist()]
@@ -113,7 +130,44 @@ def exact_spans(tokenizer: ByteLevelSpans | SentencePieceSpans, texts: pa.Array)
     return to_binary((ids[is_kept] << _WIDTH_BITS | np.diff(cuts)).astype(TOKEN), offsets_of(counts))
 
 
+def _window_spans(tokenizer: ByteLevelSpans | SentencePieceSpans, word: bytes) -> bytes:
+    """:func:`exact_spans` for one huge word, in overlapping windows that are joined at a token which both have.
+
+    Pair merging gives a row of tokens exactly if it gives each two neighbours, and those all lie in
+    one window. If two windows share no token or one is not spelt right, the word is encoded whole.
+    """
+    is_character = np.append(np.frombuffer(word, np.uint8) & 0xC0 != 0x80, True)
+
+    def window(start: int) -> tuple[np.ndarray, np.ndarray]:
+        lead, end = _WINDOW_LEAD if start else b"", min(start + _WINDOW_BYTES, len(word))
+        text = lead + word[start : end + is_character[end : end + 4].argmax()]
+        tokens = from_binary(exact_spans(tokenizer, pa.array([text])), TOKEN)[0]
+        return tokens, start - len(lead) + offsets_of(ids_and_widths(tokens)[1])
+
+    settled, (tokens, cuts) = [], window(0)
+    while cuts[-1] < len(word):
+        start = cuts[is_character[cuts] & (cuts <= cuts[-1] - _OVERLAP_BYTES)].max(initial=cuts[0])
+        later, later_cuts = window(start)
+        _, here, there = np.intersect1d(cuts[:-1] << 32 | tokens, later_cuts[:-1] << 32 | later, return_indices=True)
+        is_inside = (cuts[here] >= start + _EDGE_BYTES) & (cuts[here + 1] <= cuts[-1] - _EDGE_BYTES)
+        if not is_inside.any():
+            return exact_spans(tokenizer, pa.array([word]))[0].as_py()
+        here, there = here[is_inside][0], there[is_inside][0]
+        settled.append(tokens[:here])
+        tokens, cuts = later[there:], later_cuts[there:]
+    return np.concatenate([*settled, tokens]).tobytes()
+
+
 def word_spans(tokenizer: ByteLevelSpans | SentencePieceSpans, words: pa.Array) -> pa.Array:
+    """:func:`exact_spans` for words of any length. The libraries need some 250 bytes for each that they are given."""
+    is_huge = pc.greater(pc.binary_length(words), _WINDOW_BYTES)
+    if not is_huge.true_count or not tokenizer.merges_pairs:
+        return _phrase_spans(tokenizer, words)
+    huge = pa.array([_window_spans(tokenizer, word) for word in words.filter(is_huge).to_pylist()], pa.binary())
+    return pc.replace_with_mask(_phrase_spans(tokenizer, pc.if_else(is_huge, _WINDOW_LEAD, words)), is_huge, huge)
+
+
+def _phrase_spans(tokenizer: ByteLevelSpans | SentencePieceSpans, words: pa.Array) -> pa.Array:
     """:func:`exact_spans` for many short texts, which share the cost of a call by being joined into phrases.
 
     Merging treats a word as it would on its own unless a token crosses its bounds. Such a word, or

@@ -6,6 +6,7 @@ import struct
 from collections import Counter, defaultdict
 from hashlib import sha256
 from itertools import accumulate, pairwise
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -88,6 +89,22 @@ def test_spans_match_the_plain_version_with_words_remembered_and_forgotten(plain
         assert aligner.align(later_chunk).to_pylist() == [plain.align(text)[0] for text in texts]
 
 
+def test_texts_without_spaces_are_exact_though_the_tokenizers_see_only_windows(plain, monkeypatch):
+    monkeypatch.setattr("carefold.llm.token_spans._WINDOW_BYTES", 900)
+    monkeypatch.setattr("carefold.llm.token_spans._OVERLAP_BYTES", 300)
+    aligner, draw = Aligner(*plain.files), random.Random(4)
+    for side in aligner.sides:
+        side.coarse = Mock(wraps=side.coarse)
+    alphabets = ["ACGT", "汉字的一是不。😀𝒳", "a", ["abc"], "-", "\n", " ", "0", ["'s", "'", "ll", "\n\n", "é", "1", "\0"]]
+    texts = ["".join(draw.choices(parts, k=5000)) + ending for parts in alphabets for ending in ("", " and more")]
+    assert aligner.align(pa.array(texts)).to_pylist() == [plain.align(text)[0] for text in texts]
+    seen = [text for side in aligner.sides for call in side.coarse.call_args_list for text in call.args[0].to_pylist()]
+    assert max(map(len, seen)) < 1000
+
+    misspelt = ["▁" + texts[0], texts[0] + "▁" + texts[2]]
+    assert aligner.align(pa.array(misspelt))["n_a"].to_pylist() == [0, 0]
+
+
 def test_cuts_inside_a_character_are_refined(spark, plain):
     aligner, text = Aligner(*plain.files), pa.array([" 𝒳".encode()])
     for side in aligner.sides:
