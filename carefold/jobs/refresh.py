@@ -21,7 +21,7 @@ from carefold.plans.people import phone_attributes
 from carefold.plans.programs import program_history
 from carefold.plans.roster import conform_patients, patient_roster
 from carefold.runtime.concurrency import CONCURRENT_JOBS, map_concurrently
-from carefold.runtime.scratch import Stage, materialize, staged, staging
+from carefold.runtime.scratch import COMPACT, Stage, materialize, staged, staging
 from carefold.sinks import audit
 from carefold.sinks.schemas import FACT_TABLES, STAGED_ROSTER
 from carefold.sources.landed import Sources
@@ -88,7 +88,7 @@ def validated_load(run: Run, table: str, extract: Extract) -> Iterator[tuple[Dat
     with run.loading(table) as load, ExitStack() as scratch:
 
         def stage(new: DataFrame) -> DataFrame:
-            return scratch.enter_context(staged(new.withColumn("row", F.monotonically_increasing_id())))
+            return scratch.enter_context(staged(new.withColumn("row", F.monotonically_increasing_id()), COMPACT))
 
         rows = run.stage_extract(table, lambda src: extract(src).select(*columns), stage, load)
         counts, rejecting = +run.per_facility(load.loaded), +run.per_facility(load.rejected)
@@ -158,7 +158,7 @@ def without_broken_sites(run: Run, tables: Sequence[str] = JOBS) -> Run:
 def load_facilities(run: Run, tables: Collection[str], at_once: int = CONCURRENT_JOBS) -> None:
     """Run side by side the jobs among ``tables`` that the draft has not finished, all but the phones'."""
     due = set(tables) - run.loads.keys()
-    with staging(run.src.spark) as stage:
+    with staging(run.src.spark, COMPACT) as stage:
         jobs = {"location": refresh_locations, "patient": refresh_patients}
         for table, extract in extracts(due & set(FACT_TABLES), stage).items():
             jobs[table] = partial(refresh_facts, table=table, extract=extract)

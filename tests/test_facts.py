@@ -1,8 +1,10 @@
 """The fact extracts on made-up patients, with results worked out by hand."""
 
+from carefold.operators.skew import KEY_SHARES
 from carefold.plans.facts import PICKUP, VIRAL_LOAD, VISIT, extract, extract_with_copies
 from carefold.plans.programs import order_program_history, program_history
-from tests.support import rows_of
+from carefold.sources.landed import Sources
+from tests.support import measured, rows_of
 
 NEXT_VISIT = {"concept_id": 1410}
 
@@ -31,6 +33,16 @@ def test_the_index_repeats_a_fact_per_entry_at_the_same_instant(clinics):
     assert rows_of(extract_with_copies(src, VIRAL_LOAD), "viral_load_value", "copies") == [("", 2), ("40", 2)]
 
 
+def test_a_fact_that_is_alone_at_its_instant_is_shuffled_only_to_find_its_patient(cluster, clinics):
+    clinics.person(1)
+    for year in [*range(1001, 2001), 2020, 2020, 2020]:
+        clinics.visit(1, f"{year}-01-01", None)
+    rows, figures = measured(extract_with_copies(Sources(cluster, clinics.folder()), VISIT))
+    assert sorted(row.copies for row in rows) == [1] * 1000 + [3] * 3
+    # The only patient is hot, so their own row is sent to every share.
+    assert figures.shuffled - KEY_SHARES < 1.2 * len(rows)
+
+
 def test_programme_history_is_ranked_per_site_with_shared_ranks(clinics):
     clinics.person(1)
     clinics.person(2)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carefold import cli
-from carefold.operators.pruning import LISTED_KEYS, bloom_filtered, matching_rows
+from carefold.operators.pruning import LISTED_KEYS, bloom_filtered, matching_rows, sparse_left_join
 from carefold.operators.rows import literal_rows
 from carefold.plans import facts
 from carefold.plans.queries import programs_for_patients
@@ -111,6 +111,14 @@ def test_a_bloom_filter_loses_no_row_and_gives_way_when_it_is_too_small(cluster)
     assert bloom_filtered(rows, wanted.where(F.lit(False))).count() == 0
 
 
+def test_a_sparse_join_keeps_repeats_and_nulls_and_shuffles_few_rows_without_a_partner(cluster):
+    rows = cluster.range(20_000).selectExpr("id", "nullif(id div 2, 0) AS key")
+    lookup = cluster.range(200).selectExpr("nullif(id div 2 * 100, 0) AS key", "id AS partner")
+    joined, figures = measured(sparse_left_join(rows, lookup, ["key"], "id"))
+    assert sorted(joined, key=repr) == sorted(rows.join(lookup, "key", "left").collect(), key=repr)
+    assert figures.shuffled < 4000
+
+
 def test_serial_ids_that_would_swamp_a_filter_are_kept_in_blocks(cluster):
     rows = cluster.range(-100_000, 100_000).selectExpr("id div 2 AS number", "string(id & 1) AS side")
     is_wanted = "side = '0' AND number >= 40000 OR number < -45000 OR number % 9973 = 0"
