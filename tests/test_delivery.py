@@ -14,9 +14,11 @@ from carefold.jobs.erasure import erase
 from carefold.operators.rows import literal_rows
 from carefold.runtime.folders import Folder
 from carefold.runtime.scratch import materialize
+from carefold.sinks.audit import reject_duplicates
+from carefold.sinks.index import Index
 from carefold.sinks.key_index import KeyIndex
 from carefold.sources.schemas import Schema
-from tests.support import day, rows_of, stored_files
+from tests.support import day, measured, rows_of, stored_files
 
 TABLE = "drug_pickup"
 HEADER = "obs_id,source_db,uuid,patient_uuid,location_uuid,pickup_date,next_scheduled"
@@ -110,6 +112,28 @@ def test_new_keys_are_checked_without_reading_the_table(spark, index):
     assert rows_of(keys.stored_among(pickups(spark, ("c", "1"), ("c", "3")), materialize), "uuid") == ["1"]
 
 
+def test_new_keys_are_checked_without_copying_them(cluster, tmp_path):
+    table, staged = Index(cluster, str(tmp_path))[TABLE], []
+    table.replace(pickups(cluster, ("a", "7")))
+
+    def stage(rows):
+        staged.append(materialize(rows))
+        return staged[-1]
+
+    offered = cluster.range(5000).selectExpr("string(id) AS uuid")
+    assert rows_of(KeyIndex(table, ["uuid"]).stored_among(offered, stage), "uuid") == ["7"]
+    assert sum(rows.count() for rows in staged if "uuid" in rows.columns) < 200
+
+
+def test_only_rows_that_may_share_a_key_are_shuffled_to_refuse_duplicates(cluster):
+    key = "CASE WHEN id < 3 THEN 'thrice' WHEN id > 4 THEN string(id) END AS uuid"
+    rows = cluster.range(5000).selectExpr("id", key, "if(id = 0, 'bad value', NULL) AS reject_reason")
+    judged, figures = measured(reject_duplicates(rows, ["uuid"], ["id"], materialize))
+    assert sorted(row.id for row in judged) == list(range(5000))
+    assert {row.id: row.reject_reason for row in judged if row.reject_reason} == {0: "bad value", 2: "duplicate uuid"}
+    assert figures.shuffled < 200
+
+
 def test_a_key_whose_row_is_gone_may_be_used_again_but_not_by_an_erased_person(cluster, index):
     def offered(*uuids):
         return pickups(cluster, *(("a", uuid) for uuid in uuids))
